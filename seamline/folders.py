@@ -39,10 +39,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
-    def holds_data(self) -> bool:
-        """Whether any part file directly inside has content."""
+    def filled_parts(self) -> list[str]:
+        """The part files directly inside that are not empty, sorted."""
         system, pattern = (self / "part-*")._resolve()
-        return any(status.getLen() > 0 for status in system.globStatus(pattern))
+        return sorted(status.getPath().getName() for status in system.globStatus(pattern) if status.getLen() > 0)
 
     def read_note(self, name: str) -> str | None:
         """The text of a small file in this folder, or ``None`` if there is no such file."""
@@ -57,15 +57,20 @@ class Folder:
 
     def write_note(self, name: str, text: str) -> None:
         """Create a small file that appears whole or not at all."""
-        system, path = (self / name)._resolve()
-        draft = path.suffix(".draft")
-        stream = system.create(draft, False)
+        draft = f"_{name}.draft"
+        system, path = (self / draft)._resolve()
+        stream = system.create(path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not system.rename(draft, path):
-            raise OSError(f"could not create {self / name}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Rename an entry of this folder."""
+        system, path = (self / name)._resolve()
+        if not system.rename(path, (self / new_name)._resolve()[1]):
+            raise OSError(f"could not rename {self / name} to {new_name}")
 
     def remove(self) -> None:
         """Remove the folder now. Only for folders that this run created."""

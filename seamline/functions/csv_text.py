@@ -103,21 +103,16 @@ def _format_double(number: str) -> str:
 def _spell_out(magnitude: str) -> str:
     """Plain digits for a magnitude that the JVM prints with an exponent.
 
-    There, older JVMs can also print digits that are not needed. So every shorter prefix of the
-    printed digits is tried, as it is and plus one, and the first that reads back the same wins.
-    Each one-element ``transform`` below only gives a name to an intermediate result.
+    There, JVMs before version 19 can print digits that are not needed, such as 1.9999999999999998E23
+    for 2e23. The JSON library that ships with Spark does not, except that it always prints two.
     """
-    printed = f"""array(struct(
-        replace(substring_index(string({magnitude}), 'E', 1), '.') AS digits,
-        int(substring_index(string({magnitude}), 'E', -1)) + 1 AS point))"""
-    nearer_first = "if(substring(printed.digits, kept + 1, 1) >= '5', array(1, 0), array(0, 1))"
-    candidates = f"""flatten(transform(sequence(1, least(length(printed.digits), 17)), kept -> transform(
-        {nearer_first},
-        carry -> struct(string(bigint(left(printed.digits, kept)) + carry) AS digits, printed.point - kept AS power))))"""
-    shortest = f"filter({candidates}, tried -> double(tried.digits || 'E' || tried.power) = {magnitude})[0]"
-    padded = "lpad(best.digits, greatest(length(best.digits), 1 - best.power), '0')"
-    plain = f"""if(
-        best.power >= 0,
-        best.digits || repeat('0', best.power),
-        left({padded}, length({padded}) + best.power) || '.' || right({padded}, -best.power))"""
-    return f"transform(transform({printed}, printed -> {shortest}), best -> {plain})[0]"
+    one_digit = f"format_string('%.0E', {magnitude})"
+    shortest = f"reflect('com.fasterxml.jackson.core.io.NumberOutput', 'toString', {magnitude}, true)"
+    printed = f"if(double({one_digit}) = {magnitude}, {one_digit}, {shortest})"
+    digits = "trim(TRAILING '0' FROM replace(substring_index(printed, 'E', 1), '.'))"
+    point = "(int(substring_index(printed, 'E', -1)) + 1)"
+    return f"""transform(array({printed}), printed -> CASE
+        WHEN {point} <= 0 THEN '0.' || repeat('0', -{point}) || {digits}
+        WHEN {point} >= length({digits}) THEN rpad({digits}, {point}, '0')
+        ELSE left({digits}, {point}) || '.' || substring({digits}, {point} + 1)
+    END)[0]"""

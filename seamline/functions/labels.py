@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from seamline.functions.names import ColumnOrName, as_column
+from seamline.functions.names import ColumnOrName, Constant, as_column, literals
 
 
 def first_that_applies(cases: Iterable[tuple[Column, Any]]) -> Column:
@@ -24,10 +24,10 @@ def if_else(condition: Column, if_true: Any, if_false: Any) -> Column:
     return F.when(condition, if_true).when(~condition, if_false)
 
 
-def recode(label: ColumnOrName, targets: Mapping[str, Any]) -> Column:
+def recode(label: ColumnOrName, targets: Mapping[str, Constant]) -> Column:
     """Translate labels by exact match; a label that is not listed becomes null."""
-    pairs = [F.lit(side) for pair in targets.items() for side in pair]
-    return F.try_element_at(F.create_map(*pairs), as_column(label))
+    pairs = literals(side for pair in targets.items() for side in pair)
+    return F.try_element_at(F.expr(f"map({pairs})"), as_column(label))
 
 
 def classify(text: ColumnOrName, labels_by_pattern: Mapping[str, str]) -> Column:
@@ -36,7 +36,7 @@ def classify(text: ColumnOrName, labels_by_pattern: Mapping[str, str]) -> Column
     return first_that_applies((text.rlike(pattern), label) for pattern, label in labels_by_pattern.items())
 
 
-def is_one_of(label: ColumnOrName, allowed: Iterable[Any]) -> Column:
+def is_one_of(label: ColumnOrName, allowed: Iterable[Constant]) -> Column:
     """Membership that is false for null, so that its negation keeps null rows."""
     return F.nvl(as_column(label).isin(list(allowed)), F.lit(False))
 

@@ -1,9 +1,13 @@
-"""Referring to columns whose names hold dots, spaces, braces or other punctuation."""
+"""Naming columns and spelling constants safely, whatever punctuation they hold."""
+
+import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+Constant = str | int | float | bool
 
 
 def quoted(name: str) -> str:
@@ -14,3 +18,15 @@ def quoted(name: str) -> str:
 def as_column(value: ColumnOrName) -> Column:
     """The column with exactly this name, or the expression itself."""
     return F.expr(quoted(value)) if isinstance(value, str) else value
+
+
+def literal(value: Constant) -> str:
+    """``value`` as a SQL constant. Braces are escaped because Spark expands ``${...}`` in SQL text."""
+    if isinstance(value, str):
+        return "'" + re.sub(r"([\\'{])", r"\\\1", value) + "'"
+    return f"double('{value}')" if isinstance(value, float) else str(value)
+
+
+def literals(values: Iterable[Constant]) -> str:
+    """A comma-separated list of constants. One parse is much quicker than one JVM call for each."""
+    return ", ".join(map(literal, values))

@@ -4,9 +4,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 
 @dataclass(frozen=True)
 class Grid:
@@ -28,15 +25,15 @@ class Grid:
         """The part of the grid at or before ``time``."""
         return Grid(self.first, min(self.last, time), self.step)
 
-    def holds(self, time: str) -> Column:
-        """Whether the column named ``time`` is one of the points."""
-        return F.expr(f"{time} BETWEEN {self.first} AND {self.last} AND pmod({time}, {self.step}) = {self.first % self.step}")
+    def holds(self, time: str) -> str:
+        """SQL: ``time`` is one of the points."""
+        return f"({time} >= {self.first} AND {time} <= {self.last} AND pmod({time}, {self.step}) = {self.first % self.step})"
 
-    def count_before(self, time: str) -> Column:
-        """How many points lie before the column named ``time``; all of them if it is null."""
-        steps = f"ceil((CAST({time} AS BIGINT) - ({self.first})) / {self.step})"
-        return F.expr(f"CAST(greatest(0, least({len(self.points)}, {steps})) AS INT)")
+    def count_before(self, time: str) -> str:
+        """SQL: how many points lie before ``time``; all of them if it is null."""
+        steps = f"({time} + {self.step - 1 - self.first}L) DIV {self.step}"
+        return f"int(greatest(0, least({len(self.points)}, {steps})))"
 
-    def as_array(self) -> Column:
-        """The points as one constant array."""
-        return F.expr(f"CAST(array({', '.join(map(str, self.points))}) AS ARRAY<INT>)")
+    def as_array(self) -> str:
+        """SQL: the points as a constant array."""
+        return f"CAST(array({', '.join(map(str, self.points))}) AS ARRAY<INT>)"

@@ -12,7 +12,7 @@ from seamline.operators.joins import upsert
 from seamline.operators.reshape import require_single_cells
 from seamline.plans import assumptions, baseline
 from seamline.plans.study import Study
-from seamline.scratch import stage
+from seamline.scratch import stage_and_measure
 from seamline.sinks.csv import read_back
 from seamline.sources import layouts
 
@@ -20,7 +20,7 @@ from seamline.sources import layouts
 def update_assumptions(run: Run) -> DataFrame:
     """Harmonize both sources, upsert the result into the assumptions table and publish it as CSV."""
     run.tables.check("assumptions", *BASELINE_INPUTS)
-    return _harmonize_into(run, Study(run.tables), run.tables["assumptions"], ["row_id"])
+    return publish_assumptions(run, Study(run.tables).aligned, run.tables["assumptions"], ["row_id"])
 
 
 def update_assumptions_from_files(run: Run) -> DataFrame:
@@ -28,18 +28,15 @@ def update_assumptions_from_files(run: Run) -> DataFrame:
     run.tables.check("powertrain_map", "passenger_map")
     runs, outlook, old_rows = load_latest(run, layouts.SIMULATION, layouts.OUTLOOK, layouts.ASSUMPTIONS)
     study = Study(run.tables.replacing(sim_runs=runs, outlook=outlook))
-    return _harmonize_into(run, study, old_rows, ["file_id", "line_no"])
-
-
-def _harmonize_into(run: Run, study: Study, old_rows: DataFrame, ordinals: list[str]) -> DataFrame:
-    study.stage("aligned")
-    run.reject(unanchored_series=baseline.unanchored_series(study.aligned))
-    return publish_assumptions(run, study.aligned, old_rows, ordinals)
+    return publish_assumptions(run, study.aligned, old_rows, ["file_id", "line_no"])
 
 
 def publish_assumptions(run: Run, aligned: DataFrame, old_rows: DataFrame, ordinals: list[str]) -> DataFrame:
     """Write the updated table: in each file the kept rows by their ``ordinals``, then the new ones."""
-    by_year = require_single_cells(stage(assumptions.spliced_by_year(aligned)), V.SERIES_KEYS)
+    by_year, counts = stage_and_measure(assumptions.spliced_by_year(aligned), doubled="count_if(doubled)")
+    if counts["doubled"]:
+        require_single_cells(by_year, V.SERIES_KEYS)
+    run.reject(unanchored_series=baseline.unanchored_series(by_year))
     updated = upsert(old_rows, assumptions.new_rows(by_year), V.ASSUMPTION_LABELS)
     order = [F.asc_nulls_last(name) for name in (*ordinals, *V.SERIES_KEYS)]
     run.write_csv("assumptions", updated, ASSUMPTIONS_CSV, order)

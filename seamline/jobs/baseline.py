@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+from seamline import vocabulary as V
 from seamline.jobs.run import Run
 from seamline.plans import baseline, review
 from seamline.plans.study import Study
+from seamline.scratch import stage
 
 BASELINE_INPUTS = ("sim_runs", "outlook", "powertrain_map", "passenger_map")
 
@@ -12,10 +14,10 @@ BASELINE_INPUTS = ("sim_runs", "outlook", "powertrain_map", "passenger_map")
 def splice_sources(run: Run, pairing: baseline.Pairing = baseline.BASE) -> DataFrame:
     """Splice the simulation to the outlook, rejecting the series that have no anchor ratio."""
     run.tables.check(*BASELINE_INPUTS)
-    study = Study(run.tables, pairing)
-    study.stage("aligned")
-    run.reject(unanchored_series=baseline.unanchored_series(study.aligned))
-    return baseline.harmonized_baseline(study.aligned)
+    attempted = baseline.attempted_splices(Study(run.tables, pairing).aligned)
+    attempted = stage(attempted.select(*V.SERIES_KEYS, "anchored", "year", "value"))
+    run.reject(unanchored_series=baseline.unanchored_series(attempted.where(f"year = {V.GRID.first}")))
+    return baseline.as_baseline(attempted.where("anchored"))
 
 
 def splice_advanced_case(run: Run) -> DataFrame:

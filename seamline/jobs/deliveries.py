@@ -6,6 +6,7 @@ from seamline.jobs.run import Run
 from seamline.scratch import stage
 from seamline.sources.deliveries import Deliveries
 from seamline.sources.layouts import LAYOUTS, Layout
+from seamline.sources.profiles import file_catalog
 from seamline.sources.records import parse, records, rejects
 
 
@@ -25,7 +26,14 @@ def _load(run: Run, deliveries: Deliveries, layouts: list[Layout]) -> list[DataF
     return [records(parsed, layout) for layout in layouts]
 
 
+def load_deliveries(run: Run) -> DataFrame:
+    """Write the records of all files as one table per kind, with the quarantine and a catalogue of the files."""
+    deliveries = run.deliveries()
+    for kind, accepted in zip(LAYOUTS, _load(run, deliveries, list(LAYOUTS.values()))):
+        run.write(kind, accepted)
+    return run.write("catalog", file_catalog(deliveries))
+
+
 def validate_deliveries(run: Run) -> DataFrame:
     """Quarantine every rejected file and record, of all kinds, with its reason."""
-    run.reject(quarantine=rejects(parse(run.deliveries(), list(LAYOUTS.values()))))
-    return run.edition.read("quarantine")
+    return run.write("quarantine", rejects(parse(run.deliveries(), list(LAYOUTS.values()))))

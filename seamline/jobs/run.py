@@ -7,8 +7,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from seamline.operators.integrity import stop_on
-from seamline.parallel import together
-from seamline.sinks.csv import CsvFormat, write_csv
+from seamline.parallel import Starter, background
+from seamline.sinks.csv import CsvFormat, name_parts, write_csv
 from seamline.sinks.editions import Edition, new_edition
 from seamline.sources.deliveries import Deliveries
 from seamline.sources.tables import Tables
@@ -19,12 +19,13 @@ class Run:
     """One execution of a job.
 
     ``strict`` stops the run on any rejected row. ``deliveries_folder`` is read in place of the
-    ``csv_files`` table. ``csv_parts`` fixes the number of files per published CSV table, which is
-    otherwise one per task.
+    ``csv_files`` table. ``csv_parts`` asks for that many files per published CSV table, named after
+    it, in place of one part file per task.
     """
 
     tables: Tables
     edition: Edition
+    start: Starter
     strict: bool = False
     deliveries_folder: str | None = None
     csv_parts: int | None = None
@@ -52,13 +53,18 @@ class Run:
         elif across_files:
             df = df.repartitionByRange(*order)
         write_csv(df, self.edition.path(name), form, order)
+        if self.csv_parts:
+            name_parts(self.spark, self.edition.path(name), name)
 
     def reject(self, **rejected: DataFrame) -> None:
-        """Write the rows that were set aside, one table per name. A strict run then stops on any."""
-        stored = together(self.spark, *(partial(self.write, name, rows) for name, rows in rejected.items()))
+        """Write the rows that were set aside, one table per name, while the job goes on.
+
+        A strict run waits for them instead, and stops if there are any.
+        """
+        writes = {name: self.start(partial(self.write, name, rows)) for name, rows in rejected.items()}
         if self.strict:
-            for name, rows in zip(rejected, stored):
-                stop_on(rows, f"nothing was published, because of the rows in {self.edition.path(name)}")
+            for name, write in writes.items():
+                stop_on(write.result(), f"nothing was published, because of the rows in {self.edition.path(name)}")
 
 
 Job = Callable[[Run], DataFrame]
@@ -66,5 +72,5 @@ Job = Callable[[Run], DataFrame]
 
 def execute(job: Job, tables: Tables, output: str, **options) -> DataFrame:
     """Run a job with the ``options`` of ``Run``, and publish what it writes as the next edition of ``output``."""
-    with new_edition(tables.spark, output) as edition:
-        return job(Run(tables, edition, **options))
+    with new_edition(tables.spark, output) as edition, background(tables.spark) as start:
+        return job(Run(tables, edition, start, **options))

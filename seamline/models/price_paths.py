@@ -9,7 +9,7 @@ from seamline import vocabulary as V
 from seamline.functions.numeric import is_positive_finite
 from seamline.operators.reshape import pivot_wider
 from seamline.plans.baseline import BASE
-from seamline.scratch import stage
+from seamline.scratch import stage_and_measure
 
 PATH_YEARS = [2030, 2040, 2050]
 INDEXES = [f"index_{year}" for year in PATH_YEARS]
@@ -27,24 +27,19 @@ def price_paths(outlook_means: DataFrame) -> DataFrame:
 
 def cluster_paths(paths: DataFrame, n_clusters: int = 4) -> DataFrame:
     """Add ``cluster_no``, by k-means. No cluster is empty unless there are too few distinct paths."""
-    paths = stage(paths)
-    if paths.isEmpty():
+    # The sketch is exact for small counts, which are the only ones that matter here.
+    paths, seen = stage_and_measure(paths, n_distinct=f"theta_sketch_estimate(theta_sketch_agg(xxhash64({', '.join(INDEXES)})))")
+    n_clusters = min(n_clusters, seen["n_distinct"])
+    if n_clusters < 2:
         return paths.withColumn("cluster_no", F.lit(0))
     points = paths.withColumn("features", array_to_vector(F.array(*INDEXES)))
     k_means = KMeans(k=n_clusters, maxIter=100, predictionCol="cluster_no", seed=0)
     model = k_means.fit(points)
-
-    def n_used() -> int:
-        return sum(size > 0 for size in model.summary.clusterSizes)
-
-    if n_used() < n_clusters:
+    for seed in range(MAX_RESTARTS):
+        if all(model.summary.clusterSizes):
+            break
         # Many equal paths can starve the default seeding. Distinct paths, weighted, cannot.
-        weighted = stage(points.groupBy("features").count())
-        attainable = min(n_clusters, weighted.count())
-        for seed in range(MAX_RESTARTS):
-            model = k_means.setParams(initMode="random", weightCol="count", seed=seed).fit(weighted)
-            if n_used() == attainable:
-                break
+        model = k_means.setParams(initMode="random", weightCol="count", seed=seed).fit(points.groupBy("features").count())
     return model.transform(points).drop("features")
 
 

@@ -97,8 +97,7 @@ def union_by_name(*tables: DataFrame) -> DataFrame:
 
 def upsert(base: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace whole rows that share a key with an update, and insert the updates for new keys."""
-    updated_keys = select_columns(updates, keys).distinct()
-    return union_by_name(join_on(base, updated_keys, keys, "anti"), updates)
+    return union_by_name(join_on(base, updates, keys, "anti"), updates)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

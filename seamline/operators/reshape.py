@@ -5,16 +5,17 @@ input's partitioning stays usable by the next step.
 """
 
 from collections.abc import Mapping, Sequence
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seamline.functions.names import as_column
+from seamline.functions.names import Constant, literal, literals
 from seamline.functions.numeric import complete_mean
 from seamline.operators.columns import require_columns
 from seamline.operators.integrity import stop_on
 
+SLOTS_PER_MASK = 64
+
 
 def group_means(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """``n_rows`` and each measure's unweighted mean per group; one missing value nulls the mean."""
@@ -22,7 +23,7 @@ def group_means(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) ->
     return df.groupBy(*keys).agg(F.expr("count(*) AS n_rows"), *means)
 
 
-def pivot_longer(df: DataFrame, label: str, labels: Sequence[Any], /, **sources: Sequence[str]) -> DataFrame:
+def pivot_longer(df: DataFrame, label: str, labels: Sequence[Constant], /, **sources: Sequence[str]) -> DataFrame:
     """One row per input row and label, empty cells included.
 
     Each keyword names an output column and lists the input columns it is taken from, in the order
@@ -37,22 +38,33 @@ def pivot_longer(df: DataFrame, label: str, labels: Sequence[Any], /, **sources:
         for output, names in sources.items()
     ]
     kept = [name for name in df.columns if name not in stacked]
-    slots = df.select("*", F.posexplode(F.lit(list(labels))).alias("_slot", label))
+    slots = df.selectExpr("*", f"posexplode(array({literals(labels)})) AS (_slot, {label})")
     return slots.selectExpr(*kept, label, *cells)
 
 
-def pivot_wider(df: DataFrame, keys: Sequence[str], label: str, value: str, columns: Mapping[Any, str]) -> DataFrame:
+def pivot_wider(df: DataFrame, keys: Sequence[str], label: str, value: str, columns: Mapping[Constant, str]) -> DataFrame:
     """One row per key and one column per listed label; rows with other labels are left out.
 
     ``doubled`` marks keys for which two rows claim one cell. Their cells mean nothing, so callers
     either set those keys aside or pass the result to ``require_single_cells``. The labels are
     declared, which saves the scan that would discover them.
     """
-    slots = df.withColumn("_slot", F.array_position(F.lit(list(columns)), as_column(label))).where("_slot > 0")
-    numbered = list(enumerate(columns.values(), start=1))
-    cells = [F.expr(f"max(if(_slot = {slot}, {value}, NULL)) AS {name}") for slot, name in numbered]
-    doubled = " OR ".join(f"count_if(_slot = {slot}) > 1" for slot, _ in numbered)
-    return slots.groupBy(*keys).agg(*cells, F.expr(f"{doubled} AS doubled"))
+    listed = df.where(f"{label} IN ({literals(columns)})")
+    slots = listed.selectExpr("*", f"int(array_position(array({literals(columns)}), {label})) - 1 AS _slot")
+    cells = [f"max(if(_slot = {slot}, {value}, NULL)) AS {name}" for slot, name in enumerate(columns.values())]
+    n_claimed = " + ".join(f"bit_count({mask})" for mask in slot_masks("_slot", len(columns)))
+    return slots.groupBy(*keys).agg(*map(F.expr, cells), F.expr(f"count(*) > {n_claimed} AS doubled"))
+
+
+def slot_masks(slot: str, n_slots: int) -> list[str]:
+    """SQL aggregates for the set of slot numbers in a group, as bit masks of ``SLOTS_PER_MASK`` each.
+
+    Unlike ``collect_set`` they have a fixed size, so the aggregate stays a compiled hash aggregate.
+    """
+    return [
+        f"bit_or(if({slot} DIV {SLOTS_PER_MASK} = {mask}, shiftleft(1L, {slot} % {SLOTS_PER_MASK}), 0L))"
+        for mask in range(n_slots // SLOTS_PER_MASK + 1)
+    ]
 
 
 def require_single_cells(pivoted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -63,16 +75,15 @@ def require_single_cells(pivoted: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def clone_category(df: DataFrame, column: str, source: str, copy: str) -> DataFrame:
     """Keep every row, and repeat those labelled ``source`` under the label ``copy``."""
-    label = as_column(column)
-    labels = F.when(label == source, F.lit([source, copy])).otherwise(F.array(label))
-    return df.withColumn(column, F.explode(labels))
+    labels = f"if({column} = {literal(source)}, array({literals([source, copy])}), array({column}))"
+    return df.withColumn(column, F.expr(f"explode({labels})"))
 
 
 def derive_share_rows(
     df: DataFrame, column: str, source: str, derived: str, share: float, measures: Sequence[str]
 ) -> DataFrame:
     """Keep every row, and add for each ``source`` row a ``derived`` row worth ``share`` of it."""
-    copies = F.when(as_column(column) == source, F.lit([False, True])).otherwise(F.lit([False]))
-    relabelled = F.when(as_column("_derived"), derived).otherwise(as_column(column))
-    scaled = {name: F.expr(f"if(_derived, {name} * {share}D, {name})") for name in measures}
-    return df.withColumn("_derived", F.explode(copies)).withColumns({column: relabelled, **scaled}).drop("_derived")
+    changed = {name: f"{name} * if(_derived, {literal(share)}, 1) AS {name}" for name in measures}
+    changed[column] = f"if(_derived, {literal(derived)}, {column}) AS {column}"
+    copies = df.selectExpr("*", f"explode(if({column} = {literal(source)}, array(false, true), array(false))) AS _derived")
+    return copies.selectExpr(*(changed.get(name, name) for name in df.columns))

@@ -6,14 +6,19 @@ that holds a third of all rows therefore reaches its task as a few dozen points.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seamline.functions.names import as_column
 from seamline.functions.numeric import nan_to_null
 from seamline.grid import Grid
+from seamline.operators.reshape import SLOTS_PER_MASK, slot_masks
 
-BITS_PER_MASK = 64
+WHOLE_SERIES = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+
+
+def over_series(keys: Sequence[str], time: str, frame: str = "") -> str:
+    """SQL for a window over each series in time order. Windows that differ only in frame share one sort."""
+    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {time} {frame})"
 
 
 def line_sql(time: str, time0: str, value0: str, time1: str, value1: str) -> str:
@@ -27,16 +32,12 @@ def complete_grid(df: DataFrame, keys: Sequence[str], time: str, grid: Grid) ->
     ``added`` tells them apart. Times off the grid stay. The rows themselves are never shuffled:
     only a bit mask per series is, which says where on the grid the series has rows.
     """
-    placed = df.withColumn("_slot", F.when(grid.holds(time), grid.count_before(time)))
-    masks = ", ".join(
-        f"bit_or(if(_slot DIV {BITS_PER_MASK} = {word}, shiftleft(1L, _slot % {BITS_PER_MASK}), 0L))"
-        for word in range(len(grid.points) // BITS_PER_MASK + 1)
-    )
+    placed = df.selectExpr(*keys, f"if({grid.holds(time)}, {grid.count_before(time)}, NULL) AS _slot")
     absent = (
         placed.groupBy(*keys)
-        .agg(F.expr(f"array({masks}) AS _present"))
-        .select("*", F.posexplode(grid.as_array()).alias("_slot", time))
-        .where(f"bit_get(_present[_slot DIV {BITS_PER_MASK}], _slot % {BITS_PER_MASK}) = 0")
+        .agg(F.expr(f"array({', '.join(slot_masks('_slot', len(grid.points)))}) AS _present"))
+        .selectExpr("*", f"posexplode({grid.as_array()}) AS (_slot, {time})")
+        .where(f"bit_get(_present[_slot DIV {SLOTS_PER_MASK}], _slot % {SLOTS_PER_MASK}) = 0")
         .selectExpr(*keys, time, "true AS added")
     )
     return df.withColumn("added", F.lit(False)).unionByName(absent, allowMissingColumns=True)
@@ -65,27 +66,26 @@ def fill_series(
     measures: Sequence[str],
     grid: Grid | None = None,
     hold_ends: bool = False,
-    inherited: Sequence[str] = (),
 ) -> DataFrame:
     """Fill each measure's nulls linearly in time, adding the grid times that a series lacks.
 
     ``points`` has one row per series and non-null time. Beyond the first and last known time the
     nearest known value is held if ``hold_ends`` is set, and the measure is null otherwise. With
-    fewer than two known times it is null throughout, at the known time too. Added rows copy the
-    ``inherited`` columns and are null in all other ones.
+    fewer than two known times it is null throughout, at the known time too. Added rows are
+    null in all other columns.
 
     One sort finds every point's known neighbours. Each point then generates the grid times up to
     the next point, so the added rows pass through neither the shuffle nor the window.
     """
     rows = _with_known_neighbours(points, keys, time, measures)
-    rows = rows.withColumn("_time", as_column(time) if grid is None else F.explode(_times_to_emit(time, grid)))
+    rows = rows.selectExpr("*", f"explode({_times_to_emit(time, grid)}) AS _time" if grid else f"{time} AS _time")
 
     def output(name: str) -> str:
         if name == time:
             return "_time"
         if name in measures:
             return _filled_sql(name, hold_ends)
-        return name if name in keys or name in inherited else f"if(_time = {time}, {name}, NULL)"
+        return name if name in keys else f"if(_time = {time}, {name}, NULL)"
 
     return rows.selectExpr(*(f"{output(name)} AS {name}" for name in points.columns))
 
@@ -96,27 +96,25 @@ def _with_known_neighbours(points: DataFrame, keys: Sequence[str], time: str, me
     ``lead ... IGNORE NULLS`` is linear in the series' length, where a frame that runs to the end
     of the partition would be recomputed for every row.
     """
-    order = f"PARTITION BY {', '.join(keys)} ORDER BY {time}"
-    so_far = f"{order} ROWS UNBOUNDED PRECEDING"
-    whole = f"{order} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    windows = [f"lag({time}) OVER ({order}) AS _previous", f"lead({time}) OVER ({order}) AS _next"]
+    in_order, so_far, whole = (over_series(keys, time, frame) for frame in ("", "ROWS UNBOUNDED PRECEDING", WHOLE_SERIES))
+    windows = [f"lag({time}) {in_order} AS _previous", f"lead({time}) {in_order} AS _next"]
     for name in measures:
         known_time = f"if({name} IS NULL, NULL, {time})"
         windows += [
-            f"max({known_time}) OVER ({so_far}) AS _time0_{name}",
-            f"last({name}) IGNORE NULLS OVER ({so_far}) AS _value0_{name}",
-            f"lead({known_time}) IGNORE NULLS OVER ({order}) AS _time1_{name}",
-            f"lead({name}) IGNORE NULLS OVER ({order}) AS _value1_{name}",
-            f"count({name}) OVER ({whole}) AS _known_{name}",
+            f"max({known_time}) {so_far} AS _time0_{name}",
+            f"last({name}) IGNORE NULLS {so_far} AS _value0_{name}",
+            f"lead({known_time}) IGNORE NULLS {in_order} AS _time1_{name}",
+            f"lead({name}) IGNORE NULLS {in_order} AS _value1_{name}",
+            f"count({name}) {whole} AS _known_{name}",
         ]
     return points.selectExpr("*", *windows)
 
 
-def _times_to_emit(time: str, grid: Grid) -> Column:
+def _times_to_emit(time: str, grid: Grid) -> str:
     """A point's own time and the grid times before the next point; the first also takes earlier ones."""
-    start = F.when(F.expr("_previous IS NULL"), 0).otherwise(grid.count_before(time))
-    on_grid = F.slice(grid.as_array(), start + 1, grid.count_before("_next") - start)
-    return F.when(grid.holds(time), on_grid).otherwise(F.array_append(on_grid, as_column(time)))
+    start = f"if(_previous IS NULL, 0, {grid.count_before(time)})"
+    on_grid = f"slice({grid.as_array()}, {start} + 1, {grid.count_before('_next')} - {start})"
+    return f"concat({on_grid}, if({grid.holds(time)}, array(), array({time})))"
 
 
 def _filled_sql(measure: str, hold_ends: bool) -> str:

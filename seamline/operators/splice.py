@@ -9,7 +9,6 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from seamline.functions.names import as_column
 from seamline.functions.numeric import divide
 from seamline.grid import Grid
 from seamline.operators.columns import rename_columns
@@ -54,18 +53,14 @@ def align_sources(
     points = stacked.repartition(*keys).groupBy(*keys, time).agg(*merged, *to_fill)
     filled = fill_series(points, keys, time, columns("secondary"), grid.until(anchor), hold_ends=True)
 
-    completed = F.expr("_own IS NOT NULL") | grid.holds(time)
+    completed = f"(_own IS NOT NULL OR {grid.holds(time)})"
     series = Window.partitionBy(*keys)
-    at_anchor = as_column(time) == anchor
-    ratios = {
-        f"ratio_{name}": F.max(F.when(at_anchor, divide(f"trusted_{name}", f"secondary_{name}"))).over(series)
-        for name in measures.values()
-    }
-    wide = (
-        filled.withColumns({name: F.when(completed, as_column(name)) for name in columns("secondary")})
-        .withColumns({"in_secondary": completed & F.max("_own").over(series).isNotNull(), **ratios})
-        .drop("_own")
-    )
+    at_anchor = F.expr(f"{time} = {anchor} AND {completed}")
+    added = {"in_secondary": F.expr(completed) & F.isnotnull(F.max("_own").over(series))}
+    for name in measures.values():
+        added[f"secondary_{name}"] = F.expr(f"if({completed}, secondary_{name}, NULL)")
+        added[f"ratio_{name}"] = F.max(F.when(at_anchor, divide(f"trusted_{name}", f"secondary_{name}"))).over(series)
+    wide = filled.withColumns(added).drop("_own")
     roles = {role: columns(role) for role in ("observed", "secondary", "trusted", "ratio")}
     return pivot_longer(wide, "variable", list(measures), **roles)
 
@@ -81,16 +76,12 @@ def compare_sources(aligned: DataFrame, secondary_name: str, trusted_name: str)
 
 
 def splice(aligned: DataFrame, time: str, grid: Grid, anchor: int) -> DataFrame:
-    """The grid times of every series that has a ratio, with the spliced ``value``.
+    """Every secondary series on the grid, with the spliced ``value`` and whether it is ``anchored``.
 
-    Up to the anchor that is secondary times ratio. After it, it is the trusted value, and times
-    without one are left out.
+    Up to the anchor the value is secondary times ratio. After it, it is the trusted value, and
+    times without one are left out. A series without a ratio is not anchored: its rows are kept so
+    that the caller can report it, and must not be used.
     """
-    usable = F.expr(f"ratio IS NOT NULL AND ({time} <= {anchor} OR trusted IS NOT NULL)")
-    value = F.expr(f"if({time} <= {anchor}, nanvl(secondary * ratio, NULL), trusted)")
-    return aligned.where(usable & grid.holds(time)).withColumn("value", value)
-
-
-def unanchored(aligned: DataFrame, time: str, anchor: int) -> DataFrame:
-    """The secondary points up to the anchor that cannot be scaled, for want of a ratio."""
-    return aligned.where(f"in_secondary AND ratio IS NULL AND {time} <= {anchor}")
+    kept = aligned.where(f"in_secondary AND {grid.holds(time)} AND ({time} <= {anchor} OR trusted IS NOT NULL)")
+    value = f"if({time} <= {anchor}, nanvl(secondary * ratio, NULL), trusted) AS value"
+    return kept.selectExpr("*", value, "ratio IS NOT NULL AS anchored")

@@ -1,18 +1,34 @@
-"""Submitting independent Spark actions at the same time."""
+"""Running independent Spark actions side by side, so that one's last tasks don't leave the cluster idle."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Action = Callable[[], Any]
+Starter = Callable[[Action], Future]
 
-def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run the actions side by side, so that one's last tasks don't leave the cluster idle.
 
-    Returns their results in order. If any fails, all are waited for and the first error is raised.
-    """
-    with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [future.result() for future in futures]
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Starter]:
+    """A function that starts actions. The block ends when all have, and fails if any did."""
+    started = []
+    with ThreadPoolExecutor() as pool:
+
+        def start(action: Action) -> Future:
+            started.append(pool.submit(inheritable_thread_target(spark)(action)))
+            return started[-1]
+
+        yield start
+    for future in started:
+        future.result()
+
+
+def together(spark: SparkSession, *actions: Action) -> list[Any]:
+    """The results of the actions, in order."""
+    with background(spark) as start:
+        started = [start(action) for action in actions]
+    return [future.result() for future in started]

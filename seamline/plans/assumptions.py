@@ -12,7 +12,7 @@ from seamline.operators.joins import join_on, latest_per_key, lookup, strict_loo
 from seamline.operators.ordering import with_neighbours
 from seamline.operators.reshape import pivot_longer, pivot_wider
 from seamline.operators.splice import splice
-from seamline.plans.baseline import spliced_series
+from seamline.plans.baseline import attempted_splices
 from seamline.plans.labels import with_light_trucks, with_model_labels, with_other_costs
 
 CELLS = list(V.YEAR_COLUMNS.values())
@@ -30,13 +30,14 @@ def cells_by_year(assumptions: DataFrame) -> DataFrame:
 
 
 def spliced_by_year(aligned: DataFrame) -> DataFrame:
-    """One row per spliced series with a column per grid year, and the pivot's ``doubled`` flag."""
-    return pivot_wider(spliced_series(aligned), V.SERIES_KEYS, "year", "value", V.YEAR_COLUMNS)
+    """One row per attempted splice with a column per grid year, and the pivot's ``doubled`` flag."""
+    return pivot_wider(attempted_splices(aligned), [*V.SERIES_KEYS, "anchored"], "year", "value", V.YEAR_COLUMNS)
 
 
 def new_rows(by_year: DataFrame) -> DataFrame:
     """The assumptions rows that the spliced series give, light trucks and other costs included."""
-    return with_model_labels(with_other_costs(with_light_trucks(by_year), CELLS)).select(*V.ASSUMPTION_LABELS, *CELLS)
+    rows = with_other_costs(with_light_trucks(by_year.where("anchored")), CELLS)
+    return with_model_labels(rows).selectExpr(*V.ASSUMPTION_LABELS, *CELLS)
 
 
 def change_report(assumptions: DataFrame, updates: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ def change_report(assumptions: DataFrame, updates: DataFrame) -> DataFrame:
     change_type = "CASE WHEN old_value IS NULL THEN 'added' WHEN new_value IS NULL THEN 'lost' ELSE 'replaced' END"
     return (
         join_on(new, old, V.ASSUMPTION_LABELS, "left")
-        .select("*", F.posexplode(V.GRID.as_array()).alias("slot", "year"))
+        .selectExpr("*", f"posexplode({V.GRID.as_array()}) AS (slot, year)")
         .selectExpr("*", "nanvl(old_cells[slot], NULL) AS old_value", "new_cells[slot] AS new_value")
         .where("old_value IS NOT NULL OR new_value IS NOT NULL")
         .selectExpr(
@@ -113,8 +114,8 @@ def spliced_to_revisions(assumptions: DataFrame, revisions: DataFrame, anchor: i
         list(V.REVISED_YEAR_COLUMNS),
         secondary=[f"{name}_old" for name in REVISED_CELLS],
         trusted=[f"{name}_new" for name in REVISED_CELLS],
-    ).withColumn("trusted", nan_to_null("trusted"))
-    spliced = splice(aligned, "year", V.REVISED_GRID, anchor)
+    ).withColumns({"trusted": nan_to_null("trusted"), "in_secondary": F.lit(True)})
+    spliced = splice(aligned, "year", V.REVISED_GRID, anchor).where("anchored")
     return Screened(
         accepted=spliced.select("row_id", *V.ASSUMPTION_LABELS, "year", "ratio", "value"),
         rejected=pairs.where("ratio IS NULL").selectExpr(

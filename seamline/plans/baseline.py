@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from seamline import vocabulary as V
 from seamline.operators.series import fill_series
-from seamline.operators.splice import align_sources, shared_points, splice, unanchored
+from seamline.operators.splice import align_sources, shared_points, splice
 from seamline.plans.labels import with_light_trucks, with_model_labels
 
 
@@ -41,14 +41,23 @@ def align(simulation_means: DataFrame, outlook_means: DataFrame, pairing: Pairin
     )
 
 
+def attempted_splices(aligned: DataFrame) -> DataFrame:
+    """Every simulated series spliced to the outlook, or marked as not ``anchored``."""
+    return splice(aligned, "year", V.GRID, V.ANCHOR_YEAR)
+
+
 def spliced_series(aligned: DataFrame) -> DataFrame:
     """The aligned rows that make up the baseline, with their ``value``; light trucks not yet copied."""
-    return splice(aligned, "year", V.GRID, V.ANCHOR_YEAR)
+    return attempted_splices(aligned).where("anchored")
 
 
 def harmonized_baseline(aligned: DataFrame) -> DataFrame:
     """The spliced series under the model's eight labels, one row per grid year."""
-    return with_light_trucks(with_model_labels(spliced_series(aligned))).select(*V.ASSUMPTION_LABELS, "year", "value")
+    return as_baseline(spliced_series(aligned))
+
+
+def as_baseline(spliced: DataFrame) -> DataFrame:
+    return with_light_trucks(with_model_labels(spliced)).select(*V.ASSUMPTION_LABELS, "year", "value")
 
 
 def anchor_ratios(aligned: DataFrame) -> DataFrame:
@@ -59,10 +68,15 @@ def anchor_ratios(aligned: DataFrame) -> DataFrame:
     )
 
 
-def unanchored_series(aligned: DataFrame) -> DataFrame:
-    """The simulated series that the baseline leaves out, with the number and first of their lost years."""
-    lost = unanchored(aligned, "year", V.ANCHOR_YEAR).groupBy(*V.SERIES_KEYS)
-    return with_light_trucks(lost.agg(F.expr("count(*) AS n_rows"), F.expr("min(year) AS first_year")))
+def unanchored_rows(aligned: DataFrame) -> DataFrame:
+    """The simulated years up to the anchor that cannot be scaled, for want of a ratio."""
+    lost = aligned.where(f"in_secondary AND ratio IS NULL AND year <= {V.ANCHOR_YEAR}")
+    return with_light_trucks(lost).select(*V.SERIES_KEYS, "year")
+
+
+def unanchored_series(one_row_per_series: DataFrame) -> DataFrame:
+    """The keys of the attempted splices that the baseline leaves out."""
+    return with_light_trucks(one_row_per_series.where("NOT anchored").select(*V.SERIES_KEYS))
 
 
 def extended_baseline(aligned: DataFrame) -> DataFrame:

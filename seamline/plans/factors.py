@@ -4,7 +4,7 @@ Means are unweighted at both levels, first over vehicles and then over size clas
 is a ratio of such means. The two levels cannot be merged without changing the weights.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seamline import vocabulary as V
@@ -13,7 +13,7 @@ from seamline.functions.numeric import complete_mean, divide
 from seamline.operators.joins import broadcast_if_small, join_on
 from seamline.operators.reshape import pivot_longer
 from seamline.operators.scenarios import rounded_ratios, scenario_levels
-from seamline.operators.series import fill_series
+from seamline.operators.series import WHOLE_SERIES, fill_series, over_series
 from seamline.plans.labels import by_variable, with_light_trucks, with_subsector
 from seamline.plans.simulation import CASES
 
@@ -53,33 +53,28 @@ def pair_cases(simulation_means: DataFrame, size_class_map: DataFrame) -> DataFr
     """Each year of each gap-free High series, with the Low series' values and the subsector beside it.
 
     The cases are set side by side before the grid is filled in, when there are a third as many
-    rows. A region and technology have only a few hundred such rows, and partitioning by those two
-    also serves the roll-up to subsectors.
+    rows, and one shuffle serves both steps. A year off the grid belongs only to a case that has it.
     """
-    progress = F.col("progress")
-    vehicle = Window.partitionBy(*V.VEHICLE_KEYS).orderBy("year")
-    whole_series = vehicle.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     cells = [
-        F.max(F.when(progress == case, F.col(name))).alias(f"{case.lower()}_{name}")
+        F.expr(f"max(if(progress = '{case}', {name}, NULL)) AS {case.lower()}_{name}")
         for case in CASES
         for name in ("n_rows", *V.MEASURES.values())
     ]
     points = (
-        with_subsector(with_light_trucks(simulation_means), size_class_map)
-        .repartition("region", "technology")
-        .groupBy(*V.VEHICLE_KEYS, "status", "subsector", "year")
+        simulation_means.repartition(*V.VEHICLE_KEYS)
+        .groupBy(*V.VEHICLE_KEYS, "year")
         .agg(*cells)
-        .withColumn("has_high", F.count("high_n_rows").over(whole_series) > 0)
-        .where("has_high")
+        .selectExpr("*", f"count(high_n_rows) {over_series(V.VEHICLE_KEYS, 'year', WHOLE_SERIES)} AS n_high_years")
+        .where("n_high_years > 0")
     )
     measures = _per_measure("low") + _per_measure("high")
-    filled = fill_series(points, V.VEHICLE_KEYS, "year", measures, V.GRID, True, inherited=["status", "subsector"])
+    filled = fill_series(points, V.VEHICLE_KEYS, "year", measures, V.GRID, hold_ends=True)
     on_grid = V.GRID.holds("year")
-    in_low = on_grid | F.isnotnull("low_n_rows")
-    return filled.where(on_grid | F.isnotnull("high_n_rows")).select(
-        *(*V.VEHICLE_KEYS, "status", "subsector", "year", *_per_measure("high")),
-        *(F.when(in_low, F.col(name)).alias(name) for name in _per_measure("low")),
+    paired = filled.where(f"{on_grid} OR high_n_rows > 0").selectExpr(
+        *(*V.VEHICLE_KEYS, "year", *_per_measure("high")),
+        *(f"if({on_grid} OR low_n_rows > 0, {name}, NULL) AS {name}" for name in _per_measure("low")),
     )
+    return with_subsector(with_light_trucks(paired), size_class_map)
 
 
 def simulation_factors(paired: DataFrame) -> DataFrame:

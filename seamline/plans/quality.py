@@ -11,7 +11,7 @@ from seamline.operators.crosswalk import suggest_labels
 from seamline.operators.joins import broadcast_if_small, join_on, union_by_name
 from seamline.operators.medians import exact_medians
 from seamline.operators.reshape import pivot_longer
-from seamline.operators.series import fill_series, line_sql
+from seamline.operators.series import fill_series, line_sql, over_series
 from seamline.plans.outlook import SCENARIO_KEYS
 from seamline.plans.simulation import CASE_KEYS, CASES, PERFORMANCE
 from seamline.scratch import stage
@@ -24,13 +24,12 @@ def integrity_violations(unanchored: DataFrame, unusable_high: DataFrame, unclas
     """One row per rule and series that fails it, from the rejects of the baseline and both factor plans."""
     high_rules = "array(if(lacks_low_value, 'no_low_value', NULL), if(subsector_status = 'ok', NULL, 'simulation_class'))"
     failing_rows = union_by_name(
+        unanchored.selectExpr("'no_anchor' AS rule_name", *V.SERIES_KEYS, "year"),
         unusable_high.selectExpr(f"explode(array_compact({high_rules})) AS rule_name", *V.SERIES_KEYS, "year"),
         unclassified.selectExpr("'outlook_class' AS rule_name", *V.SERIES_KEYS, "year"),
     )
-    failing_series = failing_rows.groupBy("rule_name", *V.SERIES_KEYS).agg(
-        F.expr("count(*) AS n_rows"), F.expr("min(year) AS first_year")
-    )
-    return failing_series.unionByName(unanchored.withColumn("rule_name", F.lit("no_anchor")))
+    series = failing_rows.groupBy("rule_name", *V.SERIES_KEYS)
+    return series.agg(F.expr("count(*) AS n_rows"), F.expr("min(year) AS first_year"))
 
 
 def row_accounting(runs: DataFrame, crosswalk: DataFrame) -> DataFrame:
@@ -114,7 +113,7 @@ def series_gaps(outlook: DataFrame) -> DataFrame:
         F.expr("if(count(value) > 0, year, NULL) AS known_year"),
         F.expr("year IS NOT NULL AND min(value) != max(value) AS conflicting"),
     )
-    gap = f"known_year - lag(known_year) OVER (PARTITION BY {', '.join(keys)} ORDER BY known_year) AS gap"
+    gap = f"known_year - lag(known_year) {over_series(keys, 'known_year')} AS gap"
     summaries = [
         "sum(n_rows) AS n_rows",
         "int(count(known_year)) AS n_known_years",
@@ -132,7 +131,7 @@ def interpolation_errors(outlook: DataFrame) -> DataFrame:
     keys = V.RAW_OUTLOOK_KEYS
     usable = outlook.where(F.isnotnull("year") & is_positive_finite("value"))
     points = usable.groupBy(*keys, "year").agg(F.avg("value").alias("value"))
-    series = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY year)"
+    series = over_series(keys, "year")
     neighbours = [f"{shift}({name}) {series}" for shift in ("lag", "lead") for name in ("year", "value")]
     return (
         points.selectExpr("*", f"abs({line_sql('year', *neighbours)} - value) / value AS error")

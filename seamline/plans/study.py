@@ -60,7 +60,9 @@ class Study:
 
     @cached_property
     def aligned(self) -> DataFrame:
-        return baseline.align(self.simulation_means, self.outlook_means, self.pairing)
+        # The outlook is planned while the simulation waits for its crosswalk to be measured.
+        means = together(self.tables.spark, lambda: self.simulation_means, lambda: self.outlook_means)
+        return baseline.align(*means, self.pairing)
 
     @cached_property
     def paired_cases(self) -> DataFrame:
@@ -81,7 +83,7 @@ class Study:
     @cached_property
     def violations(self) -> DataFrame:
         return quality.integrity_violations(
-            baseline.unanchored_series(self.aligned),
+            baseline.unanchored_rows(self.aligned),
             factors.unusable_high_rows(self.paired_cases),
             factors.unclassified_outlook(self.classified_outlook),
         )

@@ -71,7 +71,7 @@ def filter_compare(spark: SparkSession, folder: str) -> DataFrame:
 def filter_in_list(spark: SparkSession, folder: str) -> DataFrame:
     """The outlook's figures for the model's vehicles in the model's years."""
     figures = Tables(spark, folder)["outlook"].drop("received_at")
-    return figures.where(F.col("vehicle_detail").isin(*V.OUTLOOK_TECHNOLOGIES) & V.GRID.holds("year"))
+    return figures.where(F.col("vehicle_detail").isin(*V.OUTLOOK_TECHNOLOGIES)).where(V.GRID.holds("year"))
 
 
 def filter_not_pattern(spark: SparkSession, folder: str) -> DataFrame:

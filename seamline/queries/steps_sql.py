@@ -137,7 +137,9 @@ COMPARE_SOURCES = source_comparison("High", "Advanced")
 
 SCENARIO_FACTORS = f"""
 SELECT {SERIES}, year, {FACTORS_FROM_LEVELS}
-FROM (SELECT *, value AS level FROM ({OUTLOOK_SERIES}) WHERE scenario IN ('Mid', 'Advanced', 'Conservative'))
+FROM (
+    SELECT {SERIES}, year, scenario, {mean_of_all("value")} AS level FROM ({OUTLOOK_SERIES})
+    WHERE scenario IN ('Mid', 'Advanced', 'Conservative') GROUP BY ALL)
 GROUP BY {SERIES}, year"""
 
 APPEND_CONTROL_ROWS = SCENARIO_TABLE_UPDATE

@@ -2,6 +2,13 @@
 
 from pyspark.sql import SparkSession
 
+# These two cannot be changed once the session exists. Recording a Python call site for every
+# column, and a class loader for every session, slow down planning and code generation.
+STARTUP_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+}
+
 # Applied only where spark-submit or the cluster has not chosen a value.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -13,9 +20,9 @@ DEFAULTS = {
 }
 
 
-def open_session(app_name: str) -> SparkSession:
+def open_session(builder: SparkSession.Builder) -> SparkSession:
     """A session that splits skewed joins and keeps streaming state off the heap."""
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    spark = builder.config(map=STARTUP_SETTINGS).getOrCreate()
     for key, value in DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -48,10 +48,21 @@ def write_csv(df: DataFrame, location: str, form: CsvFormat, order: Sequence[Col
     start = F.when(F.expr(_FIRST_IN_PARTITION), head).otherwise("")
     ordered.select(F.concat(start, format_record(form.schema))).write.option("maxRecordsPerFile", 0).text(location)
     folder = Folder(df.sparkSession, location)
-    if not folder.holds_data():
+    if not folder.filled_parts():
         folder.write_note("part-header-only.txt", head)
 
 
+def name_parts(spark: SparkSession, location: str, stem: str) -> None:
+    """Call the files that ``write_csv`` has just written ``<stem>.csv``, numbered if there are several.
+
+    This is a separate step for small outputs, because an object store renames by copying.
+    """
+    folder = Folder(spark, location)
+    parts = folder.filled_parts()
+    for number, part in enumerate(parts):
+        folder.rename(part, f"{stem}.csv" if len(parts) == 1 else f"{stem}-{number:05d}.csv")
+
+
 def read_back(spark: SparkSession, location: str, form: CsvFormat) -> DataFrame:
     """The text that ``write_csv`` left in a folder, as ``head_no`` and ``line_text``.
 

@@ -1,7 +1,7 @@
 """A stored table that is updated key by key, without being rewritten for every batch."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +25,7 @@ class KeyedTable:
     schema: StructType
     keys: Sequence[str]
     max_updates: int = 16
+    _own_editions: list[Edition] = field(default_factory=list, init=False, repr=False)
 
     def note(self) -> dict | None:
         """What was noted with the last update; ``None`` if the table has never been written."""
@@ -47,7 +48,17 @@ class KeyedTable:
         with new_edition(self.spark, self.location, full_copy=full_copy, lists_keys=lists_keys, **note) as edition:
             if lists_keys:
                 edition.write("keys", keys.select(*self.keys))
-            return edition.write("rows", rows)
+            written = edition.write("rows", rows)
+        if full_copy:
+            self._remove_own_editions(keep=live)
+        self._own_editions.append(edition)
+        return written
+
+    def _remove_own_editions(self, keep: list[Edition]) -> None:
+        """Stop a long run from filling the disk. What has only just been superseded may still be being read."""
+        for edition in [edition for edition in self._own_editions if edition not in keep]:
+            edition.folder.remove()
+            self._own_editions.remove(edition)
 
     def _live_editions(self) -> list[Edition]:
         """The last full copy and the updates after it, oldest first."""

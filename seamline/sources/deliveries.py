@@ -14,12 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seamline.folders import Folder
+from seamline.functions.names import literal
 from seamline.operators.joins import latest_per_key
 from seamline.scratch import stage
 
 LINES_PER_PIECE = 2000
 
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _PREAMBLE_AND_HEADER = r"\A((?:#[^\n]*+|\n)*+)([^\n]*+)"
 
 
@@ -63,20 +64,21 @@ class Deliveries:
         return cls(table.select(*labels, "received_at"), pieces)
 
     @classmethod
-    def from_folder(cls, spark: SparkSession, location: str, lines_per_piece: int = LINES_PER_PIECE) -> Deliveries:
-        """Files laid out as ``<location>/<kind>/<region>/<name>``, of any size.
+    def from_folder(
+        cls, spark: SparkSession, location: str, kind: str | None = None, lines_per_piece: int = LINES_PER_PIECE
+    ) -> Deliveries:
+        """Files laid out as ``<location>/<kind>/<region>/<name>``, or all of the given ``kind``.
 
         A file's ``received_at`` is its modification time, and its ``file_id`` a hash of those last
         three parts of its path. A large file is read by many tasks.
         """
         text = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
         runs = stage(_runs_of_lines(text, lines_per_piece))
-        runs = runs.unionByName(_empty_files(text, runs))
-        runs = runs.selectExpr(
-            "*", "transform(slice(split(path, '/'), -3, 3), part -> url_decode(replace(part, '+', '%2B'))) AS parts"
-        ).selectExpr("xxhash64(parts) AS file_id", "parts[1] AS region", "parts[0] AS kind", "received_at", "run", "lines")
-        files = runs.select("file_id", "region", "kind", "received_at").distinct()
-        return cls(files, _separate_heads(_number_runs(runs)))
+        parts = "transform(slice(split(path, '/'), -3, 3), part -> url_decode(replace(part, '+', '%2B'))) AS parts"
+        labels = ["xxhash64(parts) AS file_id", "parts[1] AS region", f"{literal(kind) if kind else 'parts[0]'} AS kind"]
+        runs = runs.unionByName(_empty_files(text, runs)).selectExpr("*", parts)
+        files = runs.selectExpr(*labels, "received_at").distinct()
+        return cls(files, _separate_heads(_number_runs(runs.selectExpr(*labels, "run", "lines"))))
 
     def latest(self) -> Deliveries:
         """Only each region's last file of each kind, whatever it holds; ties go to the highest id."""

@@ -32,7 +32,7 @@ def ingest_runs(feed: Feed) -> DataFrame:
         return feed.spark.read.schema(checked.schema).parquet(*batches, recursiveFileLookup=True)
 
     def append(batch: DataFrame) -> None:
-        new_runs = batch.dropDuplicates(["run_id"])
+        new_runs = batch.distinct()
         if batches:
             lowest, highest = batch.agg(F.min("run_id"), F.max("run_id")).first()
             known = taken_in().where(F.col("run_id").between(lowest, highest))
