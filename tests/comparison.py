@@ -1,5 +1,7 @@
 """Comparing tables as bags of rows, with null, NaN and the infinities kept apart."""
 
+import contextlib
+import io
 from pathlib import Path
 
 import duckdb
@@ -49,3 +51,9 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
 def rows(df: DataFrame) -> list[tuple]:
     """All rows as tuples, sorted with nulls first."""
     return sorted(map(tuple, df.collect()), key=lambda row: [(cell is not None, cell) for cell in row])
+
+
+def plan_text(df: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as output:
+        df.explain()
+    return output.getvalue()
