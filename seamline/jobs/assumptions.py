@@ -8,7 +8,7 @@ from seamline.jobs.baseline import BASELINE_INPUTS
 from seamline.jobs.deliveries import load_latest
 from seamline.jobs.formats import ASSUMPTIONS_CSV
 from seamline.jobs.run import Run
-from seamline.operators.joins import upsert
+from seamline.operators.merges import upsert
 from seamline.operators.reshape import require_single_cells
 from seamline.plans import assumptions, baseline
 from seamline.plans.study import Study

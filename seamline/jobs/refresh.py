@@ -39,10 +39,10 @@ def refresh_baseline(tables: Tables, location: str, until: datetime | None = Non
     )
     if seen["last"] is not None:
         end = seen["last"] + 1
-        inputs = {name: _received(tables[name], None, end) for name in SOURCES}
+        study = Study(tables.replacing(**{name: _received(tables[name], None, end) for name in SOURCES}))
         if start is not None:
-            inputs = {name: rows.join(touched.select("region"), "region", "semi") for name, rows in inputs.items()}
-        rows = harmonized_baseline(Study(tables.replacing(**inputs)).aligned)
+            study.restrict_to(touched)
+        rows = harmonized_baseline(study.aligned)
         stored.replace(rows.withColumn("refreshed", F.lit(start is not None)), keys=touched, read_before_micros=end)
     return stored.read()
 

@@ -14,9 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seamline.errors import IntegrityError
 from seamline.functions.numeric import is_positive_finite
 from seamline.models.holdout import split
-from seamline.operators.joins import join_on
+from seamline.operators.joins import join_skewed
 from seamline.scratch import stage, stage_and_measure
 
 EFFECTS = {
@@ -48,7 +49,7 @@ class PriceModel:
     def predict(self, runs: DataFrame) -> DataFrame:
         """Add ``predicted_msrp``, which is finite and positive whatever the labels."""
         for name, table in self.effects.items():
-            runs = join_on(runs, table, EFFECTS[name], "left")
+            runs = join_skewed(runs, table, EFFECTS[name], "left")
         terms = [f"{math.log(self.median_price)}D", *(f"coalesce({name}, 0)" for name in self.effects)]
         return runs.withColumn("predicted_msrp", F.expr(f"exp({' + '.join(terms)})")).drop(*self.effects)
 
@@ -61,9 +62,9 @@ def impute_prices(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
         distinct.withColumn("split", split(is_positive_finite("msrp"), "missing")),
         median_price="approx_percentile(if(split = 'train', msrp, NULL), 0.5, 1000)",
     )
-    if seen["median_price"] is None:
-        raise ValueError("no training run has a price")
-    model = PriceModel.fit(labelled.where("split = 'train'"), seen["median_price"])
+    if seen["median_price"] is None and not labelled.isEmpty():
+        raise IntegrityError("no training run has a price")
+    model = PriceModel.fit(labelled.where("split = 'train'"), seen["median_price"] or 1.0)
     predictions = model.predict(labelled).select("run_id", "split", "msrp", "predicted_msrp")
     errors = predictions.where("split = 'test'").selectExpr(
         "count(*) AS n_test_runs",

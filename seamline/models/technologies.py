@@ -34,20 +34,26 @@ def classify_technologies(runs: DataFrame, crosswalk: DataFrame, max_depth: int
         distinct.withColumn("split", split(F.isnotnull("technology"), "unlabelled")),
         technologies="sort_array(collect_set(if(split = 'train', technology, NULL)))",
     )
-    if not seen["technologies"]:
-        raise ValueError("no training run has a known technology")
-    technologies = F.lit(list(seen["technologies"]))
-    examples = examples.withColumn("features", array_to_vector(F.array(*FIGURES, *CATEGORIES)))
+    predictions = _predict(examples, list(seen["technologies"]), max_depth)
+    predictions = predictions.select("run_id", "split", "technology", "predicted_technology", "confidence")
+    return predictions, _accuracy(predictions.where("split = 'test'"))
+
 
+def _predict(examples: DataFrame, known: list[str], max_depth: int) -> DataFrame:
+    """Fit a tree to the training examples and apply it to all. With nothing to learn from, nothing is proposed."""
+    if not known:
+        return examples.selectExpr("*", "string(NULL) AS predicted_technology", "0D AS confidence")
+    technologies = F.lit(known)
+    examples = examples.withColumn("features", array_to_vector(F.array(*FIGURES, *CATEGORIES)))
     label = F.array_position(technologies, F.col("technology")) - 1
     tree = DecisionTreeClassifier(maxDepth=max_depth, maxBins=64, minInstancesPerNode=5, seed=0)
     model = tree.fit(examples.where("split = 'train'").select("features", label.alias("label")))
-    predictions = model.transform(examples).select(
-        *("run_id", "split", "technology"),
-        F.get(technologies, F.col("prediction").cast("int")).alias("predicted_technology"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+    return model.transform(examples).withColumns(
+        {
+            "predicted_technology": F.get(technologies, F.col("prediction").cast("int")),
+            "confidence": F.array_max(vector_to_array("probability")),
+        }
     )
-    return predictions, _accuracy(predictions.where("split = 'test'"))
 
 
 def _features() -> list[Column]:

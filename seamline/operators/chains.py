@@ -5,9 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seamline.operators.joins import join_skewed, will_be_broadcast
 from seamline.scratch import stage, stage_and_measure
 
-JUMPS_PER_PASS = 3
+# A jump that needs no shuffle costs much less than staging does, so small tables make several per pass.
+JUMPS_PER_PASS_IF_BROADCAST = 3
 
 
 def resolve_chains(links: DataFrame, scope: Sequence[str], source: Sequence[str], target: Sequence[str]) -> DataFrame:
@@ -37,7 +39,7 @@ def resolve_chains(links: DataFrame, scope: Sequence[str], source: Sequence[str]
     )
     while True:
         moving = chains.where("status IS NULL")
-        for _ in range(JUMPS_PER_PASS):
+        for _ in range(JUMPS_PER_PASS_IF_BROADCAST if will_be_broadcast(_as_steps(chains)) else 1):
             moving = _jump(moving, chains)
         chains, counts = stage_and_measure(
             chains.where("status IS NOT NULL").withColumn("just_ended", F.lit(False)).unionByName(moving),
@@ -54,14 +56,18 @@ def resolve_chains(links: DataFrame, scope: Sequence[str], source: Sequence[str]
     )
 
 
+def _as_steps(chains: DataFrame) -> DataFrame:
+    return chains.selectExpr("start AS reached", "struct(reached, status, n_steps) AS ahead")
+
+
 def _jump(moving: DataFrame, chains: DataFrame) -> DataFrame:
-    """Extend each open chain by the chain that starts where it stands. Structs match null to null."""
-    ahead = chains.selectExpr("start AS reached", "struct(reached, status, n_steps) AS ahead")
+    """Extend each open chain by the chain that starts where it stands."""
     step = """CASE
         WHEN status IS NOT NULL THEN struct(reached, status, 0L AS n_steps)
         ELSE coalesce(ahead, struct(reached, 'resolved' AS status, 0L AS n_steps))
     END"""
-    return moving.join(ahead, "reached", "left").withColumn("step", F.expr(step)).selectExpr(
+    stepped = join_skewed(moving, _as_steps(chains), ["reached"], "left").withColumn("step", F.expr(step))
+    return stepped.selectExpr(
         "start",
         "step.reached",
         "step.status",

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seamline.operators.joins import join_on, union_by_name
+from seamline.operators.joins import join_skewed, union_by_name
 from seamline.scratch import stage_and_measure
 
 CUTS_PER_PASS = 50
@@ -36,7 +36,7 @@ def clipped_means(
         if not counts["unsettled"]:
             break
         unsettled = state.where("NOT settled").select(*keys, "low", "high", "n_cuts")
-        kept = join_on(values, unsettled, keys).where("_value BETWEEN low AND high")
+        kept = join_skewed(values, unsettled, keys).where("_value BETWEEN low AND high")
 
     summaries = [
         "max(n_before) AS n_values",

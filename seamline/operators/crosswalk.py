@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from seamline.functions.labels import ascii_lower, matches, recode
 from seamline.functions.names import as_column
 from seamline.operators.integrity import Screened
-from seamline.operators.joins import JoinKeys, join_on, lookup
+from seamline.operators.joins import JoinKeys, join_on, join_skewed
+from seamline.operators.lookups import lookup
 from seamline.operators.reshape import group_means
 
 
@@ -39,7 +40,7 @@ def audit_crosswalk(mapping: DataFrame, source: Sequence[str], target: str) -> D
     """Each distinct source and target pair, with its ``n_rows`` and its source's ``n_targets``."""
     pairs = mapping.groupBy(*source, target).agg(F.expr("count(*) AS n_rows"))
     targets = pairs.groupBy(*source).agg(F.expr("count(*) AS n_targets"))
-    return join_on(pairs, targets, source)
+    return join_skewed(pairs, targets, source)
 
 
 def rollup_by_mapping(

@@ -1,4 +1,4 @@
-"""Equi-joins in which null keys match each other, and the lookups and merges built on them.
+"""Equi-joins in which null keys match each other, and ways to keep hot keys out of one task.
 
 A missing size class is a category like any other here. With plain equality an upsert would keep
 the old row for it beside the new one.
@@ -11,25 +11,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seamline.operators.columns import rename_columns, require_columns, select_columns
-from seamline.operators.integrity import stop_on
 
 # Column names shared by both sides, or left names mapped to right names.
 JoinKeys = Sequence[str] | Mapping[str, str]
 
+SUFFIXES = ("_left", "_right")
 MAX_BROADCAST_ROWS = 50_000
 MAX_BROADCAST_BYTES = 8 << 20
 
 
-def _key_pairs(on: JoinKeys) -> dict[str, str]:
+def key_pairs(on: JoinKeys) -> dict[str, str]:
     return dict(on) if isinstance(on, Mapping) else {key: key for key in on}
 
 
 def join_on(
-    left: DataFrame,
-    right: DataFrame,
-    on: JoinKeys,
-    how: str = "inner",
-    suffixes: tuple[str, str] = ("_left", "_right"),
+    left: DataFrame, right: DataFrame, on: JoinKeys, how: str = "inner", suffixes: tuple[str, str] = SUFFIXES
 ) -> DataFrame:
     """An ``inner``, ``left``, ``semi`` or ``anti`` join that keeps the left side's key columns.
 
@@ -37,17 +33,50 @@ def join_on(
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"unsupported join type {how!r}")
-    pairs = _key_pairs(on)
+    pairs = key_pairs(on)
     require_columns(left, pairs)
     right_keys = {name: f"_key{place}" for place, name in enumerate(pairs.values())}
+    condition = F.expr(" AND ".join(f"{ours} <=> {right_keys[theirs]}" for ours, theirs in pairs.items()))
     if how in ("semi", "anti"):
-        right = select_columns(right, list(right_keys))
+        return left.join(select_columns(right, right_keys), condition, how)
     shared = [name for name in right.columns if name in left.columns and name not in right_keys]
     if shared:
         left = rename_columns(left, {name: name + suffixes[0] for name in shared if name not in pairs})
     right = rename_columns(right, right_keys | {name: name + suffixes[1] for name in shared})
-    condition = " AND ".join(f"{ours} <=> {right_keys[theirs]}" for ours, theirs in pairs.items())
-    return left.join(right, F.expr(condition), how).drop(*right_keys.values())
+    return left.join(right, condition, how).drop(*right_keys.values())
+
+
+def join_skewed(
+    left: DataFrame, right: DataFrame, on: JoinKeys, how: str = "inner", suffixes: tuple[str, str] = SUFFIXES
+) -> DataFrame:
+    """``join_on`` for a left side in which one key may hold much of the table; ``right`` has few rows per key.
+
+    If Spark will broadcast ``right`` there is nothing to do. Otherwise each key that exceeds one
+    shuffle partition's share of ``left`` is salted into as many parts as it has shares, and its
+    right rows are copied to each part. There are fewer such keys than partitions, which bounds the
+    broadcast list of them. The salt is the input partition's number, so a retry repeats it.
+    """
+    if will_be_broadcast(right):
+        return join_on(left, right, on, how, suffixes)
+    pairs = key_pairs(on)
+    n_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sizes = left.groupBy(*pairs).agg(F.expr("count(*) AS _rows"))
+    parts = F.ceil(F.col("_rows") * n_partitions / sizes.agg(F.sum("_rows")).scalar()).alias("_parts")
+    hot_keys = F.broadcast(sizes.select(*pairs, parts).where("_parts > 1"))
+
+    salted = join_on(left, hot_keys, list(pairs), "left").withColumn(
+        "_salt", F.expr("spark_partition_id() % coalesce(_parts, 1)")
+    )
+    copied = join_on(right, hot_keys, {theirs: ours for ours, theirs in pairs.items()}, "left").withColumn(
+        "_salt", F.expr("explode(sequence(0, coalesce(_parts, 1) - 1))")
+    )
+    return join_on(salted.drop("_parts"), copied.drop("_parts"), pairs | {"_salt": "_salt"}, how, suffixes).drop("_salt")
+
+
+def will_be_broadcast(df: DataFrame) -> bool:
+    """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -63,52 +92,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     return F.broadcast(df.sparkSession.createDataFrame(probe, df.schema))
 
 
-def lookup(df: DataFrame, mapping: DataFrame, on: JoinKeys, values: Sequence[str]) -> DataFrame:
-    """Attach ``values`` from ``mapping`` and a ``status``, without ever losing or doubling a row.
-
-    The status is ``unmatched``, ``ambiguous`` (several matches, even equal ones), ``incomplete``
-    (the match lacks a value) or ``ok``. Only ``ok`` rows get values. The mapping is reduced to
-    one row per key first, so a key repeated on both sides cannot multiply rows.
-    """
-    keys = list(_key_pairs(on).values())
-    matches = mapping.groupBy(*keys).agg(
-        F.expr("count(*) AS _matches"), *(F.expr(f"max({name}) AS {name}") for name in values)
-    )
-    any_missing = " OR ".join(f"{name} IS NULL" for name in values)
-    verdict = f"CASE WHEN _matches > 1 THEN 'ambiguous' WHEN {any_missing} THEN 'incomplete' ELSE 'ok' END"
-    answers = matches.selectExpr(
-        *keys, f"{verdict} AS status", *(f"if({verdict} = 'ok', {name}, NULL) AS {name}" for name in values)
-    )
-    return join_on(df, answers, on, "left").fillna({"status": "unmatched"})
-
-
-def strict_lookup(df: DataFrame, mapping: DataFrame, on: JoinKeys, values: Sequence[str]) -> DataFrame:
-    """``lookup`` that raises at once unless every row is ``ok``. Unused bad mapping rows are fine."""
-    used_keys = select_columns(df, list(_key_pairs(on))).distinct()
-    failures = lookup(used_keys, mapping, on, values).where("status != 'ok'").drop(*values)
-    stop_on(failures, "some keys lack exactly one complete match")
-    return lookup(df, mapping, on, values).drop("status")
-
-
 def union_by_name(*tables: DataFrame) -> DataFrame:
     """All rows of all tables, repeats kept; a column that a table lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
-
-
-def upsert(base: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace whole rows that share a key with an update, and insert the updates for new keys."""
-    return union_by_name(join_on(base, updates, keys, "anti"), updates)
-
-
-def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """For each key the one row that comes last by ``order``, reduced on the map side."""
-    others = [name for name in df.columns if name not in keys]
-    winner = F.expr(f"max_by(struct({', '.join(others)}), struct({', '.join(order)})) AS _row")
-    return df.groupBy(*keys).agg(winner).selectExpr(*(name if name in keys else f"_row.{name}" for name in df.columns))
-
-
-def superseding(incoming: DataFrame, held: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's latest incoming row, if it comes after the one row that ``held`` may have for the key."""
-    stamp = f"struct({', '.join(order)})"
-    compared = join_on(latest_per_key(incoming, keys, order), held.selectExpr(*keys, f"{stamp} AS _held"), keys, "left")
-    return compared.where(f"_held IS NULL OR {stamp} > _held").drop("_held")

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seamline.operators.joins import join_on
+from seamline.operators.joins import join_skewed
 from seamline.scratch import stage_and_measure
 
 MAX_ROWS_PER_BUCKET = 100_000
@@ -66,5 +66,5 @@ def _buckets_holding_rank(histogram: DataFrame, keys: Sequence[str]) -> DataFram
 
 
 def _narrow(values: DataFrame, brackets: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
-    inside = join_on(values, brackets, keys).where("_value BETWEEN _low AND _high")
+    inside = join_skewed(values, brackets, keys).where("_value BETWEEN _low AND _high")
     return _buckets_holding_rank(_cumulative_histogram(inside, [*keys, "n_values", "_middle", "_rank"], bucket), keys)

@@ -4,11 +4,12 @@ Raw rows are always reduced to one point per series and time before any window s
 that holds a third of all rows therefore reaches its task as a few dozen points.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seamline.functions.names import literals
 from seamline.functions.numeric import nan_to_null
 from seamline.grid import Grid
 from seamline.operators.reshape import SLOTS_PER_MASK, slot_masks
@@ -128,27 +129,30 @@ def _filled_sql(measure: str, hold_ends: bool) -> str:
     END, NULL)"""
 
 
-def fill_wide_series(df: DataFrame, columns_by_time: dict[int, str], hold_ends: bool = False) -> DataFrame:
+def fill_wide_series(df: DataFrame, columns_by_time: Mapping[int, str], hold_ends: bool = False) -> DataFrame:
     """``fill_series`` for a table that holds one series per row; adds ``n_known``. No shuffle."""
-    ordered = sorted(columns_by_time.items())
-    cells = ", ".join(f"struct({time} AS time, nanvl({name}, NULL) AS value)" for time, name in ordered)
-    neighbours = """transform(_cells, cell -> if(
-        cell.value IS NULL,
-        struct(
-            try_element_at(filter(_known, known -> known.time < cell.time), -1) AS earlier,
-            try_element_at(filter(_known, known -> known.time > cell.time), 1) AS later),
-        NULL))"""
-    between = line_sql("cell.time", "gap.earlier.time", "gap.earlier.value", "gap.later.time", "gap.later.value")
-    filled = f"""zip_with(_cells, {neighbours}, (cell, gap) -> CASE
-        WHEN size(_known) < 2 THEN NULL
-        WHEN gap IS NULL THEN cell.value
-        WHEN gap.earlier IS NOT NULL AND gap.later IS NOT NULL THEN nanvl({between}, NULL)
-        WHEN {hold_ends} THEN coalesce(gap.earlier.value, gap.later.value)
+    times, cells = zip(*sorted(columns_by_time.items()))
+    others = [name for name in df.columns if name not in cells]
+    all_times = f"array({literals(times)})"
+    # For a gap, the number of known points before it, which is also the index of the next one.
+    nexts = f"zip_with({all_times}, _cells, (t, cell) -> if(cell IS NULL, size(filter(_times, t0 -> t0 < t)), NULL))"
+    between = line_sql(f"{all_times}[slot]", "_times[next - 1]", "_values[next - 1]", "_times[next]", "_values[next]")
+    filled = f"""transform({nexts}, (next, slot) -> CASE
+        WHEN next IS NULL THEN _cells[slot]
+        WHEN next > 0 AND next < size(_times) THEN nanvl({between}, NULL)
+        WHEN {hold_ends} THEN _values[greatest(next - 1, 0)]
     END)"""
-    others = [name for name in df.columns if name not in columns_by_time.values()]
     return (
-        df.selectExpr(*others, f"array({cells}) AS _cells")
-        .selectExpr("*", "filter(_cells, cell -> cell.value IS NOT NULL) AS _known")
-        .selectExpr(*others, "size(_known) AS n_known", f"{filled} AS _filled")
-        .selectExpr(*others, "n_known", *(f"_filled[{slot}] AS {name}" for slot, (_, name) in enumerate(ordered)))
+        df.selectExpr(*others, f"array({', '.join(f'nanvl({name}, NULL)' for name in cells)}) AS _cells")
+        .selectExpr(
+            "*",
+            f"filter({all_times}, (t, slot) -> _cells[slot] IS NOT NULL) AS _times",
+            "array_compact(_cells) AS _values",
+        )
+        .selectExpr(
+            *others,
+            "size(_times) AS n_known",
+            f"CASE WHEN size(_times) < 2 THEN NULL WHEN size(_times) = {len(times)} THEN _cells ELSE {filled} END AS _filled",
+        )
+        .selectExpr(*others, "n_known", *(f"_filled[{slot}] AS {name}" for slot, name in enumerate(cells)))
     )

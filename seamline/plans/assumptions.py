@@ -8,7 +8,9 @@ from seamline.functions.numeric import divide, nan_to_null
 from seamline.operators.crosswalk import rollup_by_mapping
 from seamline.operators.currency import rebase_currency
 from seamline.operators.integrity import Screened
-from seamline.operators.joins import join_on, latest_per_key, lookup, strict_lookup, upsert
+from seamline.operators.joins import join_on, join_skewed
+from seamline.operators.lookups import lookup, strict_lookup
+from seamline.operators.merges import latest_per_key, upsert
 from seamline.operators.ordering import with_neighbours
 from seamline.operators.reshape import pivot_longer, pivot_wider
 from seamline.operators.splice import splice
@@ -78,10 +80,7 @@ def in_model_dollars(assumptions: DataFrame, price_index: DataFrame) -> DataFram
 
 def with_model_names(assumptions: DataFrame, technology_map: DataFrame, strict: bool = False) -> DataFrame:
     """Each row's names inside the energy model and the lookup's ``status``; ``strict`` allows only ok."""
-    if strict:
-        named = strict_lookup(assumptions, technology_map, TECHNOLOGY_KEYS, MODEL_NAMES).withColumn("status", F.lit("ok"))
-    else:
-        named = lookup(assumptions, technology_map, TECHNOLOGY_KEYS, MODEL_NAMES)
+    named = (strict_lookup if strict else lookup)(assumptions, technology_map, TECHNOLOGY_KEYS, MODEL_NAMES)
     return named.select("row_id", "region", "status", *MODEL_NAMES)
 
 
@@ -106,7 +105,7 @@ def spliced_to_revisions(assumptions: DataFrame, revisions: DataFrame, anchor: i
     """Each revised row's old history, scaled to meet its winning revision at the anchor, then the revision."""
     old = assumptions.select("row_id", *V.ASSUMPTION_LABELS, *REVISED_CELLS)
     at_anchor = V.REVISED_YEAR_COLUMNS[anchor]
-    pairs = join_on(old, winning_revisions(revisions), V.ASSUMPTION_LABELS, suffixes=("_old", "_new"))
+    pairs = join_skewed(old, winning_revisions(revisions), V.ASSUMPTION_LABELS, suffixes=("_old", "_new"))
     pairs = pairs.withColumn("ratio", divide(f"{at_anchor}_new", f"{at_anchor}_old"))
     aligned = pivot_longer(
         pairs,

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from seamline import vocabulary as V
 from seamline.functions.labels import recode
-from seamline.operators.joins import lookup
+from seamline.operators.joins import join_on
+from seamline.operators.lookups import lookup
 from seamline.operators.reshape import clone_category, derive_share_rows, pivot_longer
 
 
@@ -39,6 +40,6 @@ def by_variable(df: DataFrame) -> DataFrame:
 
 
 def with_subsector(df: DataFrame, size_class_map: DataFrame) -> DataFrame:
-    """Look up the ``subsector`` that the row's region puts its size class in, with a ``status``."""
+    """Look up the ``subsector`` that each series' region puts its size class in, with a ``status``."""
     cars = size_class_map.where(F.col("mode") == V.MODE).withColumnRenamed("rev_size_class", "subsector")
-    return lookup(df, cars, ["region", "size_class"], ["subsector"])
+    return lookup(df, cars, ["region", "size_class"], ["subsector"], join=join_on)

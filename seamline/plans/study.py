@@ -38,9 +38,19 @@ class Study:
         for name, table in zip(names, staged):
             setattr(self, name, table)
 
+    def restrict_to(self, regions: DataFrame) -> None:
+        """Leave all other regions out of what is planned afterwards.
+
+        The filter is put on the means, where no region is hot. Spark moves it down to the scans if
+        it can broadcast the regions, so raw rows are never shuffled by region.
+        """
+        self.simulation_means = self.simulation_means.join(regions.select("region"), "region", "semi")
+        self.outlook_means = self.outlook_means.join(regions.select("region"), "region", "semi")
+
     @cached_property
     def crosswalk(self) -> DataFrame:
-        return broadcast_if_small(crosswalks.passenger_crosswalk(self.tables["powertrain_map"], self.tables["passenger_map"]))
+        composed = crosswalks.passenger_crosswalk(self.tables["powertrain_map"], self.tables["passenger_map"])
+        return broadcast_if_small(composed)
 
     @cached_property
     def runs(self) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from seamline import vocabulary as V
 from seamline.functions import labels, numeric, units
-from seamline.operators import columns, joins, reshape, scenarios, series
+from seamline.operators import columns, joins, lookups, reshape, scenarios, series
 from seamline.plans import assumptions, baseline, controls, crosswalks, factors, outlook, review, simulation
 from seamline.plans.labels import by_variable, with_light_trucks, with_other_costs
 from seamline.plans.study import Study
@@ -89,7 +89,7 @@ def left_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every run with each bridge technology that is listed for its powertrain, if any."""
     tables = Tables(spark, folder)
     bridges = tables["powertrain_map"].select("vehicle_detail", "bridge_tech")
-    return joins.join_on(tables["sim_runs"].select(*RUN_LABELS), bridges, {"powertrain": "vehicle_detail"}, "left")
+    return joins.join_skewed(tables["sim_runs"].select(*RUN_LABELS), bridges, {"powertrain": "vehicle_detail"}, "left")
 
 
 def left_join_suffixed(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,20 +97,21 @@ def left_join_suffixed(spark: SparkSession, folder: str) -> DataFrame:
     tables = Tables(spark, folder)
     old = tables["assumptions"].select("row_id", *V.ASSUMPTION_LABELS, "y2050")
     new = assumptions.winning_revisions(tables["assumption_revisions"]).select(*V.ASSUMPTION_LABELS, "y2050")
-    return joins.join_on(old, new, V.ASSUMPTION_LABELS, "left", suffixes=("_old", "_new"))
+    return joins.join_skewed(old, new, V.ASSUMPTION_LABELS, "left", suffixes=("_old", "_new"))
 
 
 def strict_left_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every revision with the one that prevails for its key; fails unless there is exactly one."""
     revisions = Tables(spark, folder)["assumption_revisions"].select(*assumptions.REVISION_ORDER, *V.ASSUMPTION_LABELS)
     winners = assumptions.winning_revisions(revisions).withColumnRenamed("revision_id", "winner_id")
-    return joins.strict_lookup(revisions, winners, V.ASSUMPTION_LABELS, ["winner_id"]).select("revision_id", "winner_id")
+    matched = lookups.strict_lookup(revisions, winners, V.ASSUMPTION_LABELS, ["winner_id"])
+    return matched.select("revision_id", "winner_id")
 
 
 def inner_join(spark: SparkSession, folder: str) -> DataFrame:
     """Assumptions rows with each energy carrier that the technology mapping gives them."""
     tables = Tables(spark, folder)
-    matched = joins.join_on(tables["assumptions"], tables["technology_map"], assumptions.TECHNOLOGY_KEYS)
+    matched = joins.join_skewed(tables["assumptions"], tables["technology_map"], assumptions.TECHNOLOGY_KEYS)
     return matched.select("row_id", "region", "category", "carrier")
 
 
@@ -124,7 +125,7 @@ def anti_join(spark: SparkSession, folder: str) -> DataFrame:
     """The assumptions rows that no revision touches."""
     tables = Tables(spark, folder)
     revised_keys = tables["assumption_revisions"].select(*V.ASSUMPTION_LABELS).distinct()
-    return joins.join_on(tables["assumptions"], revised_keys, V.ASSUMPTION_LABELS, "anti")
+    return joins.join_skewed(tables["assumptions"], revised_keys, V.ASSUMPTION_LABELS, "anti")
 
 
 def group_mean(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seamline.operators.joins import join_on, union_by_name
+from seamline.operators.joins import join_skewed, union_by_name
 from seamline.sinks.editions import Edition, new_edition, sealed_editions
 
 
@@ -80,5 +80,5 @@ class KeyedTable:
         rows = [rows.withColumn("_layer", F.lit(place)) for place, (rows, _) in enumerate(layers)]
         named = [keys.select(*self.keys, F.lit(place).alias("_layer")) for place, (_, keys) in enumerate(layers)]
         last_named = union_by_name(*named[1:]).groupBy(*self.keys).agg(F.max("_layer").alias("_last"))
-        merged = join_on(union_by_name(*rows), last_named, self.keys, "left")
+        merged = join_skewed(union_by_name(*rows), last_named, self.keys, "left")
         return merged.where("_layer = coalesce(_last, 0)").select(*self.schema.names)

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from seamline.folders import Folder
 from seamline.functions.names import literal
-from seamline.operators.joins import latest_per_key
+from seamline.operators.joins import join_skewed
+from seamline.operators.merges import latest_per_key
 from seamline.scratch import stage
 
 LINES_PER_PIECE = 2000
@@ -126,28 +127,24 @@ def _number_runs(runs: DataFrame) -> DataFrame:
 
 
 def _separate_heads(runs: DataFrame) -> DataFrame:
-    """Turn numbered runs into pieces: find each file's header, and give every run a copy of it."""
-    first_data = "int(array_position(transform(lines, line -> line != '' AND NOT startswith(line, '#')), true))"
-    headers = (
-        runs.withColumn("place", F.expr(first_data))
-        .groupBy("file_id")
-        .agg(F.expr("min(if(place > 0, struct(run_start + place AS body_start, lines[place - 1] AS header), NULL)) AS found"))
-        .select("file_id", "found.*")
-    )
-    runs = runs.join(headers, "file_id")
-    leading = "slice(lines, 1, coalesce(body_start - 1 - run_start, size(lines)))"
-    preambles = (
-        runs.where("body_start IS NULL OR run_start < body_start")
-        .selectExpr("file_id", f"struct(run_start, {leading} AS lines) AS part")
-        .groupBy("file_id")
-        .agg(F.expr("array_join(flatten(sort_array(collect_list(part)).lines), chr(10)) AS preamble"))
+    """Turn numbered runs into pieces: give every run a copy of its file's head, and cut the head's lines off."""
+    headed = join_skewed(runs, stage(_heads(runs)), ["file_id"])
+    return headed.withColumn("first_line_no", F.greatest("run_start", "body_start")).selectExpr(
+        *("file_id", "region", "kind", "preamble", "header", "first_line_no"),
+        "run_start = 1 AS is_first",
+        "slice(lines, first_line_no - run_start + 1, if(header IS NULL, 0, size(lines))) AS lines",
     )
+
+
+def _heads(runs: DataFrame) -> DataFrame:
+    """Each file's ``preamble``, its ``header``, and ``body_start``, the number of the line after that."""
+    first_data = "int(array_position(transform(lines, line -> line != '' AND NOT startswith(line, '#')), true))"
+    found = "min(if(place > 0, struct(run_start + place AS body_start, lines[place - 1] AS header), NULL)) AS found"
+    headers = runs.withColumn("place", F.expr(first_data)).groupBy("file_id").agg(F.expr(found))
+    leading = join_skewed(runs, stage(headers.select("file_id", "found.*")), ["file_id"])
+    part = "struct(run_start, slice(lines, 1, coalesce(body_start - 1 - run_start, size(lines))) AS lines)"
     return (
-        runs.join(preambles, "file_id")
-        .withColumn("first_line_no", F.greatest("run_start", "body_start"))
-        .selectExpr(
-            *("file_id", "region", "kind", "preamble", "header", "first_line_no"),
-            "run_start = 1 AS is_first",
-            "slice(lines, first_line_no - run_start + 1, if(header IS NULL, 0, size(lines))) AS lines",
-        )
+        leading.where("body_start IS NULL OR run_start < body_start")
+        .groupBy("file_id", "header", "body_start")
+        .agg(F.expr(f"array_join(flatten(sort_array(collect_list({part})).lines), chr(10)) AS preamble"))
     )

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seamline import vocabulary as V
-from seamline.operators.joins import superseding, union_by_name
+from seamline.operators.joins import join_skewed, union_by_name
+from seamline.operators.merges import superseding
 from seamline.parallel import together
 from seamline.plans import factors
 from seamline.plans.baseline import BASE
@@ -77,7 +78,7 @@ def ingest_outlook_files(feed: Feed) -> DataFrame:
         deliveries = Deliveries.from_table(batch)
         newer = superseding(deliveries.files, current.read(), ["region"], order)
         with staged_for_block(parse(deliveries, [OUTLOOK])) as parsed:
-            accepted = records(parsed, OUTLOOK).join(newer.select("file_id"), "file_id", "semi")
+            accepted = join_skewed(records(parsed, OUTLOOK), newer, ["file_id"], "semi")
             together(feed.spark, lambda: quarantine.replace(rejects(parsed)), lambda: stored.replace(accepted, keys=newer))
         current.replace(newer)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seamline import vocabulary as V
-from seamline.operators.joins import superseding
+from seamline.operators.merges import superseding
 from seamline.plans.assumptions import CELLS, REVISED_CELLS, REVISION_ORDER
 from seamline.streaming.feed import Feed
 

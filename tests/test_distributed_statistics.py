@@ -72,7 +72,9 @@ def walk(links: dict, name: str | None) -> tuple:
         visited.append(target)
 
 
-def test_chains_of_any_length(spark):
+@pytest.mark.parametrize("broadcast_threshold", ["10m", -1])
+def test_chains_of_any_length(spark, configure, broadcast_threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
     rng = random.Random(3)
     names = [None, *map(str, range(40))]
     edges = [(scope, name, rng.choice(names)) for scope in range(6) for name in rng.sample(names, 38) + rng.sample(names, 1)]

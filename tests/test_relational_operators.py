@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seamline import IntegrityError, SchemaError
-from seamline.operators import columns, joins, reshape
+from seamline.operators import columns, joins, lookups, merges, reshape
 from seamline.operators.crosswalk import compose_crosswalk, rollup_by_mapping
 from seamline.operators.currency import rebase_currency
 from seamline.operators.scenarios import rounded_ratios, scenario_levels
@@ -54,13 +54,26 @@ class TestJoins:
         assert rows(joined) == expected
         assert joined.columns == (["key", "value"] if how in ("semi", "anti") else ["key", "value_left", "value_right"])
 
+    @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+    def test_salting_splits_hot_keys_and_changes_no_row(self, spark, configure, how):
+        configure("spark.sql.autoBroadcastJoinThreshold", -1)
+        configure("spark.sql.adaptive.enabled", False)
+        key = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS key"
+        left = spark.range(6000, numPartitions=12).selectExpr("id", key)
+        right = spark.range(3000).selectExpr("nullif(id DIV 2 * 2, 0) AS code", "id AS x")
+
+        joined = joins.join_skewed(left, right, {"key": "code"}, how)
+        assert rows(joined) == rows(joins.join_on(left, right, {"key": "code"}, how))
+        tasks_per_hot_key = joined.selectExpr("key", "spark_partition_id() AS task").where("key IS NULL OR key = -1")
+        assert min(n for _, n in rows(tasks_per_hot_key.groupBy("key").agg(F.count_distinct("task")))) > 1
+
     @pytest.fixture
     def mapping(self, spark):
         return frame(spark, "key string, name string", [("one", "a"), ("twice", "b"), ("twice", "b"), ("blank", None), (None, "c")])
 
     def test_a_lookup_explains_each_failure_and_keeps_the_row_count(self, spark, mapping):
         wanted = frame(spark, "key string", [("one",), ("twice",), ("blank",), ("absent",), (None,)])
-        assert rows(joins.lookup(wanted, mapping, ["key"], ["name"])) == [
+        assert rows(lookups.lookup(wanted, mapping, ["key"], ["name"])) == [
             (None, "ok", "c"),
             ("absent", "unmatched", None),
             ("blank", "incomplete", None),
@@ -71,21 +84,21 @@ class TestJoins:
     @pytest.mark.parametrize("key", ["absent", "blank", "twice"])
     def test_a_strict_lookup_raises_before_any_action_and_names_the_key(self, spark, mapping, key):
         with pytest.raises(IntegrityError, match=key):
-            joins.strict_lookup(frame(spark, "key string", [("one",), (key,)]), mapping, ["key"], ["name"])
+            lookups.strict_lookup(frame(spark, "key string", [("one",), (key,)]), mapping, ["key"], ["name"])
 
     def test_bad_mapping_rows_that_nothing_uses_are_allowed(self, spark, mapping):
-        assert rows(joins.strict_lookup(frame(spark, "key string", [("one",)]), mapping, ["key"], ["name"])) == [("one", "a")]
+        assert rows(lookups.strict_lookup(frame(spark, "key string", [("one",)]), mapping, ["key"], ["name"])) == [("one", "ok", "a")]
 
     def test_an_upsert_replaces_whole_rows_and_can_be_repeated(self, spark):
         base = frame(spark, "key string, early int, late int", [("a", 1, 1), (None, 2, 2), (None, 3, 3)])
         updates = frame(spark, "key string, early int", [(None, 8), ("c", 9)])
-        merged = joins.upsert(base, updates, ["key"])
-        assert rows(merged) == rows(joins.upsert(merged, updates, ["key"])) == [(None, 8, None), ("a", 1, 1), ("c", 9, None)]
+        merged = merges.upsert(base, updates, ["key"])
+        assert rows(merged) == rows(merges.upsert(merged, updates, ["key"])) == [(None, 8, None), ("a", 1, 1), ("c", 9, None)]
 
     def test_only_later_rows_supersede(self, spark):
         incoming = frame(spark, "key string, at int", [("old", 1), ("same", 2), ("new", 3), ("new", 4), (None, 1)])
         held = frame(spark, "key string, at int", [("old", 2), ("same", 2), ("new", 2)])
-        assert rows(joins.superseding(incoming, held, ["key"], ["at"])) == [(None, 1), ("new", 4)]
+        assert rows(merges.superseding(incoming, held, ["key"], ["at"])) == [(None, 1), ("new", 4)]
 
     @pytest.mark.parametrize(("max_rows", "is_broadcast"), [(100, True), (99, False)])
     def test_a_mapping_is_broadcast_only_if_it_passes_the_size_check(self, spark, configure, max_rows, is_broadcast):
