@@ -6,6 +6,7 @@ from seamline.jobs.release import harmonize
 from seamline.jobs.run import execute
 from seamline.plans.study import Study
 from seamline.sinks.editions import current_edition
+from seamline.sinks.keyed_table import KeyedTable
 from seamline.sources.tables import Tables
 from seamline.streaming.feed import Feed
 
@@ -13,6 +14,7 @@ __all__ = [
     "Feed",
     "Grid",
     "IntegrityError",
+    "KeyedTable",
     "SchemaError",
     "Study",
     "Tables",

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime, timezone
@@ -80,6 +81,8 @@ QUERIES = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and print where its output is. The exit code is 1 if the input is refused."""
     options = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("seamline").setLevel(logging.INFO)
     spark = open_session(SparkSession.builder.appName("seamline"))
     try:
         print(options.command(spark, options))
@@ -126,7 +129,9 @@ def _parser() -> argparse.ArgumentParser:
 
     def add(name: str, command: Callable, summary: str, choices: Mapping[str, Callable]) -> argparse.ArgumentParser:
         listing = "".join(f"\n  {key}\n      {choice.__doc__.splitlines()[0]}" for key, choice in choices.items())
-        sub = commands.add_parser(name, help=summary, description=summary, formatter_class=argparse.RawTextHelpFormatter)
+        sub = commands.add_parser(
+            name, help=summary, description=summary, formatter_class=argparse.RawTextHelpFormatter
+        )
         if choices:
             sub.add_argument("name", choices=choices, metavar="NAME", help="one of the names below")
             sub.epilog = f"names:{listing}"
@@ -144,7 +149,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch, help="(default: %(default)s)")
     stream.add_argument("--interval", help="keep running and look for new files this often, such as '5 minutes'")
     refresh = add("refresh", _refresh, "bring a stored baseline up to date", {})
-    refresh.add_argument("--until", type=_instant, help="take in only rows received before this time (default zone: UTC)")
+    refresh.add_argument(
+        "--until", type=_instant, help="take in only rows received before this time (default zone: UTC)"
+    )
     for sub in (run, stream, refresh):
         sub.add_argument("--mappings", help="a folder of <table>.csv files that replace the input's mapping tables")
     return parser

@@ -39,10 +39,10 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
-    def filled_parts(self) -> list[str]:
-        """The part files directly inside that are not empty, sorted."""
+    def part_sizes(self) -> dict[str, int]:
+        """The bytes in each part file directly inside, in order of name."""
         system, pattern = (self / "part-*")._resolve()
-        return sorted(status.getPath().getName() for status in system.globStatus(pattern) if status.getLen() > 0)
+        return dict(sorted((status.getPath().getName(), status.getLen()) for status in system.globStatus(pattern)))
 
     def read_note(self, name: str) -> str | None:
         """The text of a small file in this folder, or ``None`` if there is no such file."""
@@ -73,7 +73,7 @@ class Folder:
             raise OSError(f"could not rename {self / name} to {new_name}")
 
     def remove(self) -> None:
-        """Remove the folder now. Only for folders that this run created."""
+        """Remove the folder or file now. Only for those that this run created."""
         system, path = self._resolve()
         system.delete(path, True)
 

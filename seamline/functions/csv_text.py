@@ -36,7 +36,8 @@ def is_soundly_quoted(line: str) -> str:
 
 def split_fields(line: str) -> str:
     """SQL: the line's fields, still quoted. Most lines have no quote and skip the pattern."""
-    return f"""if(contains({line}, '"'), regexp_extract_all(',' || {line}, r'{_FIELD_AFTER_COMMA}'), split({line}, ','))"""
+    around_quotes = f"regexp_extract_all(',' || {line}, r'{_FIELD_AFTER_COMMA}')"
+    return f"""if(contains({line}, '"'), {around_quotes}, split({line}, ','))"""
 
 
 def unquote(field: str) -> str:

@@ -27,7 +27,8 @@ class Grid:
 
     def holds(self, time: str) -> str:
         """SQL: ``time`` is one of the points."""
-        return f"({time} >= {self.first} AND {time} <= {self.last} AND pmod({time}, {self.step}) = {self.first % self.step})"
+        in_step = f"pmod({time}, {self.step}) = {self.first % self.step}"
+        return f"({time} >= {self.first} AND {time} <= {self.last} AND {in_step})"
 
     def count_before(self, time: str) -> str:
         """SQL: how many points lie before ``time``; all of them if it is null."""

@@ -1,17 +1,21 @@
 """Jobs that fit a model, and write beside its predictions what is needed to judge them."""
 
+import logging
+
 from pyspark.sql import DataFrame
 
 from seamline.jobs.run import Run
 from seamline.models import price_paths, prices, technologies
 from seamline.plans.study import Study
 
+log = logging.getLogger(__name__)
+
 
 def impute_prices(run: Run) -> DataFrame:
     """Predict every run's price, and write the error on the held-out runs."""
     run.tables.check("sim_runs")
     predictions, errors = prices.impute_prices(run.tables["sim_runs"])
-    run.write("test_error", errors)
+    log.info("price model: %s", run.write("test_error", errors).first())
     return predictions
 
 
@@ -19,7 +23,7 @@ def classify_technologies(run: Run) -> DataFrame:
     """Predict every run's technology, and write the accuracy on the held-out runs."""
     run.tables.check("sim_runs", "powertrain_map", "passenger_map")
     predictions, accuracy = technologies.classify_technologies(run.tables["sim_runs"], Study(run.tables).crosswalk)
-    run.write("test_accuracy", accuracy)
+    log.info("technology classifier: %s", run.write("test_accuracy", accuracy).where("technology IS NULL").first())
     return predictions
 
 

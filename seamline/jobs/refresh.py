@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,10 +16,14 @@ from seamline.sinks.keyed_table import KeyedTable
 from seamline.sources.tables import Tables
 
 SOURCES = ("sim_runs", "outlook")
-STORED_COLUMNS = ", ".join(f"{name} string" for name in V.ASSUMPTION_LABELS) + ", year int, value double, refreshed boolean"
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
+def stored_baseline(spark: SparkSession, location: str) -> KeyedTable:
+    columns = [*(f"{name} string" for name in V.ASSUMPTION_LABELS), "year int", "value double", "refreshed boolean"]
+    return KeyedTable(spark, location, StructType.fromDDL(", ".join(columns)), ["region"])
+
+
 def refresh_baseline(tables: Tables, location: str, until: datetime | None = None) -> DataFrame:
     """Take in the rows received since the last call, all or those before ``until``; returns the stored baseline.
 
@@ -29,7 +33,7 @@ def refresh_baseline(tables: Tables, location: str, until: datetime | None = Non
     call that stops is simply made again.
     """
     tables.check(*BASELINE_INPUTS)
-    stored = KeyedTable(tables.spark, location, StructType.fromDDL(STORED_COLUMNS), ["region"])
+    stored = stored_baseline(tables.spark, location)
     start = (stored.note() or {}).get("read_before_micros")
     end = None if until is None else (until - EPOCH) // timedelta(microseconds=1)
 
@@ -39,11 +43,14 @@ def refresh_baseline(tables: Tables, location: str, until: datetime | None = Non
     )
     if seen["last"] is not None:
         end = seen["last"] + 1
-        study = Study(tables.replacing(**{name: _received(tables[name], None, end) for name in SOURCES}))
-        if start is not None:
-            study.restrict_to(touched)
-        rows = harmonized_baseline(study.aligned)
-        stored.replace(rows.withColumn("refreshed", F.lit(start is not None)), keys=touched, read_before_micros=end)
+    elif start is not None:
+        return stored.read()
+
+    study = Study(tables.replacing(**{name: _received(tables[name], None, end) for name in SOURCES}))
+    if start is not None:
+        study.restrict_to(touched)
+    rows = harmonized_baseline(study.aligned).withColumn("refreshed", F.lit(start is not None))
+    stored.replace(rows, keys=touched, read_before_micros=end)
     return stored.read()
 
 

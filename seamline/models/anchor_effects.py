@@ -31,7 +31,9 @@ def estimate_anchor_ratios(aligned: DataFrame) -> DataFrame:
     region = "OVER (PARTITION BY region, variable)"
     region_effect = f"coalesce(sum(log_ratio - technology_effect) {region}, 0) / (count(log_ratio) {region} + 1)"
     return series.withColumn("technology_effect", F.nvl(first_that_applies(by_variable), F.lit(0.0))).selectExpr(
-        *V.SERIES_KEYS, "log_ratio IS NOT NULL AS observed", f"exp({region_effect} + technology_effect) AS estimated_ratio"
+        *V.SERIES_KEYS,
+        "log_ratio IS NOT NULL AS observed",
+        f"exp({region_effect} + technology_effect) AS estimated_ratio",
     )
 
 

@@ -28,7 +28,8 @@ def price_paths(outlook_means: DataFrame) -> DataFrame:
 def cluster_paths(paths: DataFrame, n_clusters: int = 4) -> DataFrame:
     """Add ``cluster_no``, by k-means. No cluster is empty unless there are too few distinct paths."""
     # The sketch is exact for small counts, which are the only ones that matter here.
-    paths, seen = stage_and_measure(paths, n_distinct=f"theta_sketch_estimate(theta_sketch_agg(xxhash64({', '.join(INDEXES)})))")
+    n_distinct = f"theta_sketch_estimate(theta_sketch_agg(xxhash64({', '.join(INDEXES)})))"
+    paths, seen = stage_and_measure(paths, n_distinct=n_distinct)
     n_clusters = min(n_clusters, seen["n_distinct"])
     if n_clusters < 2:
         return paths.withColumn("cluster_no", F.lit(0))
@@ -39,10 +40,12 @@ def cluster_paths(paths: DataFrame, n_clusters: int = 4) -> DataFrame:
         if all(model.summary.clusterSizes):
             break
         # Many equal paths can starve the default seeding. Distinct paths, weighted, cannot.
-        model = k_means.setParams(initMode="random", weightCol="count", seed=seed).fit(points.groupBy("features").count())
+        k_means.setParams(initMode="random", weightCol="count", seed=seed)
+        model = k_means.fit(points.groupBy("features").count())
     return model.transform(points).drop("features")
 
 
 def cluster_profiles(clustered: DataFrame) -> DataFrame:
     """Each cluster's size and mean path."""
-    return clustered.groupBy("cluster_no").agg(F.expr("count(*) AS n_paths"), *(F.avg(name).alias(name) for name in INDEXES))
+    means = [F.avg(name).alias(name) for name in INDEXES]
+    return clustered.groupBy("cluster_no").agg(F.expr("count(*) AS n_paths"), *means)

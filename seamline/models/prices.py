@@ -39,11 +39,12 @@ class PriceModel:
 
     @classmethod
     def fit(cls, training: DataFrame, median_price: float) -> PriceModel:
-        plausible = training.where(F.col("msrp").between(median_price / UNIT_ERROR_FACTOR, median_price * UNIT_ERROR_FACTOR))
+        lowest, highest = median_price / UNIT_ERROR_FACTOR, median_price * UNIT_ERROR_FACTOR
+        plausible = training.where(F.col("msrp").between(lowest, highest))
         model = cls(median_price, {})
         for name, keys in EFFECTS.items():
             effect = F.expr(f"sum(ln(msrp / predicted_msrp)) / (count(*) + {PRIOR_RUNS}) AS {name}")
-            model = cls(median_price, {**model.effects, name: stage(model.predict(plausible).groupBy(*keys).agg(effect))})
+            model.effects[name] = stage(model.predict(plausible).groupBy(*keys).agg(effect))
         return model
 
     def predict(self, runs: DataFrame) -> DataFrame:

@@ -15,8 +15,8 @@ QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 def price_quantiles(runs: DataFrame, accuracy: int = 1000) -> DataFrame:
     """Estimated price quantiles of like vehicles, each off by at most ``1 / accuracy`` in rank."""
     quantiles = F.percentile_approx("msrp", list(QUANTILES.values()), accuracy)
-    groups = runs.where(is_positive_finite("msrp")).groupBy(*V.PEER_KEYS)
-    return groups.agg(F.expr("count(*) AS n_rows"), *(quantiles[slot].alias(name) for slot, name in enumerate(QUANTILES)))
+    estimates = [quantiles[slot].alias(name) for slot, name in enumerate(QUANTILES)]
+    return runs.where(is_positive_finite("msrp")).groupBy(*V.PEER_KEYS).agg(F.expr("count(*) AS n_rows"), *estimates)
 
 
 def distinct_coverage(runs: DataFrame, log_sketch_size: int = 14) -> DataFrame:

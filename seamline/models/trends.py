@@ -28,7 +28,8 @@ def extrapolate_trends(aligned: DataFrame) -> DataFrame:
     fits = points.groupBy(*V.SERIES_KEYS).agg(*map(F.expr, summaries)).where(f"n_points >= {MIN_POINTS}")
     future = with_light_trucks(fits).selectExpr("*", f"explode({V.GRID.as_array()}) AS year").where("year > last_year")
     return future.selectExpr(
-        *(*V.SERIES_KEYS, "year"),
+        *V.SERIES_KEYS,
+        "year",
         "exp(centre_level + slope * (year - centre_year)) AS value",
         "exp(slope) AS yearly_factor",
         "n_points",

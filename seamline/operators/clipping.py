@@ -54,8 +54,12 @@ def _clip(kept: DataFrame, keys: Sequence[str], deviations: float, resolution: f
     bucket = """struct(
         min(_value) AS least, max(_value) AS most, count(*) AS n, sum(_value) AS total,
         var_pop(_value) * count(*) AS squares) AS bucket"""
+    by_magnitude = f"signum(_value) * floor(log1p(abs(_value)) * {resolution}D)"
+    # Once an interval is known, the next cuts fall near its ends, so buckets are finer there.
+    off_centre = "nanvl(try_divide(2 * _value - low - high, high - low), 0)"
+    near_ends = f"if(abs({off_centre}) > 0.75, floor({off_centre} * {resolution * 16}D), 0)"
     histograms = (
-        kept.groupBy(*group, F.expr(f"signum(_value) * floor(log1p(abs(_value)) * {resolution}D)"))
+        kept.groupBy(*group, F.expr(by_magnitude), F.expr(near_ends))
         .agg(F.expr(bucket))
         .groupBy(*group)
         .agg(
@@ -85,7 +89,8 @@ def _one_cut(deviations: float) -> str:
     return f"""aggregate(
         {inside},
         struct(0L AS n, 0D AS total, double('inf') AS least, double('-inf') AS most),
-        (kept, b) -> struct(kept.n + b.n, kept.total + b.total, least(kept.least, b.least), greatest(kept.most, b.most)),
+        (kept, b) -> struct(
+            kept.n + b.n, kept.total + b.total, least(kept.least, b.least), greatest(kept.most, b.most)),
         kept -> aggregate(
             {inside},
             0D,

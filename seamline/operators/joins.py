@@ -70,7 +70,9 @@ def join_skewed(
     copied = join_on(right, hot_keys, {theirs: ours for ours, theirs in pairs.items()}, "left").withColumn(
         "_salt", F.expr("explode(sequence(0, coalesce(_parts, 1) - 1))")
     )
-    return join_on(salted.drop("_parts"), copied.drop("_parts"), pairs | {"_salt": "_salt"}, how, suffixes).drop("_salt")
+    return join_on(
+        salted.drop("_parts"), copied.drop("_parts"), pairs | {"_salt": "_salt"}, how, suffixes
+    ).drop("_salt")
 
 
 def will_be_broadcast(df: DataFrame) -> bool:

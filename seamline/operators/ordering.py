@@ -18,7 +18,7 @@ def write_sorted(df: DataFrame, order: Sequence[str], location: str) -> DataFram
 
     Read in name order, the files give the order. Ties keep their arrival order, which also lets
     the range partitioner split a run of equal keys. A row's number is its place in its file plus
-    the sizes of the files before it, so only one count per file is gathered.
+    the sizes of the files before it, so only one count per shuffle partition is gathered and broadcast.
     """
     arrived = df.withColumn("_arrival", F.monotonically_increasing_id())
     ordered = arrived.orderBy(*map(F.asc_nulls_last, order), "_arrival").drop("_arrival")
@@ -30,7 +30,8 @@ def write_sorted(df: DataFrame, order: Sequence[str], location: str) -> DataFram
     files = sorted(sizes, key=lambda name: int(name.split("-")[1]))
     first_rows = list(itertools.accumulate((sizes[name] for name in files), initial=1))[:-1]
     starts = pa.table({"_file": pa.array(files, pa.string()), "_start": pa.array(first_rows, pa.int64())})
-    return stored.join(df.sparkSession.createDataFrame(starts), "_file").selectExpr("_start + _place AS row_no", *df.columns)
+    placed = stored.join(F.broadcast(df.sparkSession.createDataFrame(starts)), "_file")
+    return placed.selectExpr("_start + _place AS row_no", *df.columns)
 
 
 def with_neighbours(
@@ -70,7 +71,9 @@ def with_neighbours(
             F.expr(f"min_by({following}, struct({in_order})) AS _first"),
         )
         .selectExpr(
-            *(*keys, "_range", "_rows"),
+            *keys,
+            "_range",
+            "_rows",
             f"sum(_rows) {across} - _rows AS _offset",
             f"lag(_last) {across} AS _before",
             f"lead(_first) {across} AS _after",

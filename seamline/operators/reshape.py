@@ -42,7 +42,9 @@ def pivot_longer(df: DataFrame, label: str, labels: Sequence[Constant], /, **sou
     return slots.selectExpr(*kept, label, *cells)
 
 
-def pivot_wider(df: DataFrame, keys: Sequence[str], label: str, value: str, columns: Mapping[Constant, str]) -> DataFrame:
+def pivot_wider(
+    df: DataFrame, keys: Sequence[str], label: str, value: str, columns: Mapping[Constant, str]
+) -> DataFrame:
     """One row per key and one column per listed label; rows with other labels are left out.
 
     ``doubled`` marks keys for which two rows claim one cell. Their cells mean nothing, so callers
@@ -85,5 +87,5 @@ def derive_share_rows(
     """Keep every row, and add for each ``source`` row a ``derived`` row worth ``share`` of it."""
     changed = {name: f"{name} * if(_derived, {literal(share)}, 1) AS {name}" for name in measures}
     changed[column] = f"if(_derived, {literal(derived)}, {column}) AS {column}"
-    copies = df.selectExpr("*", f"explode(if({column} = {literal(source)}, array(false, true), array(false))) AS _derived")
-    return copies.selectExpr(*(changed.get(name, name) for name in df.columns))
+    copies = f"explode(if({column} = {literal(source)}, array(false, true), array(false))) AS _derived"
+    return df.selectExpr("*", copies).selectExpr(*(changed.get(name, name) for name in df.columns))

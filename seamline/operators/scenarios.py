@@ -8,7 +8,9 @@ from seamline.functions.names import as_column
 from seamline.functions.numeric import complete_mean, divide, round_half_even
 
 
-def scenario_levels(df: DataFrame, keys: Sequence[str], measures: Sequence[str], prefixes: Mapping[str, str]) -> DataFrame:
+def scenario_levels(
+    df: DataFrame, keys: Sequence[str], measures: Sequence[str], prefixes: Mapping[str, str]
+) -> DataFrame:
     """One row per key, with each listed ``scenario``'s mean of each measure in ``<prefix>_<measure>``.
 
     A level is null if the scenario has no rows for the key or any of its values is missing.

@@ -97,7 +97,9 @@ def _with_known_neighbours(points: DataFrame, keys: Sequence[str], time: str, me
     ``lead ... IGNORE NULLS`` is linear in the series' length, where a frame that runs to the end
     of the partition would be recomputed for every row.
     """
-    in_order, so_far, whole = (over_series(keys, time, frame) for frame in ("", "ROWS UNBOUNDED PRECEDING", WHOLE_SERIES))
+    in_order = over_series(keys, time)
+    so_far = over_series(keys, time, "ROWS UNBOUNDED PRECEDING")
+    whole = over_series(keys, time, WHOLE_SERIES)
     windows = [f"lag({time}) {in_order} AS _previous", f"lead({time}) {in_order} AS _next"]
     for name in measures:
         known_time = f"if({name} IS NULL, NULL, {time})"
@@ -152,7 +154,7 @@ def fill_wide_series(df: DataFrame, columns_by_time: Mapping[int, str], hold_end
         .selectExpr(
             *others,
             "size(_times) AS n_known",
-            f"CASE WHEN size(_times) < 2 THEN NULL WHEN size(_times) = {len(times)} THEN _cells ELSE {filled} END AS _filled",
+            f"CASE WHEN size(_times) >= 2 THEN if(size(_times) = {len(times)}, _cells, {filled}) END AS _filled",
         )
         .selectExpr(*others, "n_known", *(f"_filled[{slot}] AS {name}" for slot, name in enumerate(cells)))
     )

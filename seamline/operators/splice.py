@@ -72,7 +72,8 @@ def shared_points(aligned: DataFrame) -> DataFrame:
 
 def compare_sources(aligned: DataFrame, secondary_name: str, trusted_name: str) -> DataFrame:
     """Two rows for each shared point, one per ``source``, with that source's ``value``."""
-    return pivot_longer(shared_points(aligned), "source", [secondary_name, trusted_name], value=["secondary", "trusted"])
+    names = [secondary_name, trusted_name]
+    return pivot_longer(shared_points(aligned), "source", names, value=["secondary", "trusted"])
 
 
 def splice(aligned: DataFrame, time: str, grid: Grid, anchor: int) -> DataFrame:

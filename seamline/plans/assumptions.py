@@ -59,7 +59,10 @@ def change_report(assumptions: DataFrame, updates: DataFrame) -> DataFrame:
         .selectExpr("*", "nanvl(old_cells[slot], NULL) AS old_value", "new_cells[slot] AS new_value")
         .where("old_value IS NOT NULL OR new_value IS NOT NULL")
         .selectExpr(
-            *(*V.ASSUMPTION_LABELS, "year", "old_value", "new_value"),
+            *V.ASSUMPTION_LABELS,
+            "year",
+            "old_value",
+            "new_value",
             f"{change_type} AS change_type",
             "coalesce(n_old_rows, 0) AS n_old_rows",
         )
@@ -118,22 +121,29 @@ def spliced_to_revisions(assumptions: DataFrame, revisions: DataFrame, anchor: i
     return Screened(
         accepted=spliced.select("row_id", *V.ASSUMPTION_LABELS, "year", "ratio", "value"),
         rejected=pairs.where("ratio IS NULL").selectExpr(
-            *("row_id", "revision_id", *V.ASSUMPTION_LABELS),
+            "row_id",
+            "revision_id",
+            *V.ASSUMPTION_LABELS,
             f"{at_anchor}_old AS old_value",
             f"{at_anchor}_new AS revised_value",
         ),
     )
 
 
+def _comparable(cell: str) -> str:
+    """SQL: the cell with null as NaN, which in Spark equals itself and differs from every number."""
+    return f"nvl({cell}, double('nan'))"
+
+
 def revision_history(revisions: DataFrame) -> DataFrame:
     """Every distinct revision with its cells, version number, period of validity and count of changed cells."""
-    # Spark compares NaN as equal to NaN, so mapping null to it makes all missing cells alike.
-    cells = F.expr(f"""array({", ".join(f"nvl({name}, double('nan'))" for name in REVISED_CELLS)})""")
+    cells = F.expr(f"array({', '.join(map(_comparable, REVISED_CELLS))})")
     distinct = revisions.distinct().withColumn("cells", cells)
     versions = with_neighbours(distinct, V.ASSUMPTION_LABELS, REVISION_ORDER, previous="cells", following="issued_at")
     changes = " + ".join(f"int(cells[{slot}] != previous[{slot}])" for slot in range(len(REVISED_CELLS)))
     return versions.selectExpr(
-        *("revision_id", *V.ASSUMPTION_LABELS),
+        "revision_id",
+        *V.ASSUMPTION_LABELS,
         "int(position) AS version_no",
         "issued_at AS valid_from",
         "following AS valid_to",
@@ -144,7 +154,7 @@ def revision_history(revisions: DataFrame) -> DataFrame:
 
 def duplicate_keys(assumptions: DataFrame) -> DataFrame:
     """Keys that several rows share; ``n_versions`` is 1 if those rows are mere copies."""
-    alike = assumptions.selectExpr("row_id", *V.ASSUMPTION_LABELS, *(f"nvl({name}, double('nan')) AS {name}" for name in CELLS))
+    alike = assumptions.withColumns({name: F.expr(_comparable(name)) for name in CELLS})
     versions = alike.groupBy(*V.ASSUMPTION_LABELS, *CELLS).agg(
         F.expr("count(*) AS n_rows"), F.expr("min(row_id) AS first_row_id"), F.expr("max(row_id) AS last_row_id")
     )

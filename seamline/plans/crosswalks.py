@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from seamline.functions.labels import classify, recode
 from seamline.operators.crosswalk import audit_crosswalk, compose_crosswalk
-from seamline.operators.joins import union_by_name
+from seamline.operators.joins import broadcast_if_small, join_on, union_by_name
+from seamline.plans.labels import with_subsector
 from seamline.vocabulary import SECTOR
 
 # Corrections to the mapping tables: the marker for unused powertrains, a name that the simulation
@@ -56,5 +57,22 @@ def audit_mappings(passenger_map: DataFrame, size_class_map: DataFrame) -> DataF
         "passenger_tech": cars.select("bridge_tech", "technology"),
         "size_class": size_class_map.select("size_class", "rev_size_class"),
     }
-    pairs = [pair.toDF("source_label", "target_label").withColumn("mapping", F.lit(name)) for name, pair in audited.items()]
+    pairs = [
+        pair.toDF("source_label", "target_label").withColumn("mapping", F.lit(name)) for name, pair in audited.items()
+    ]
     return audit_crosswalk(union_by_name(*pairs), ["mapping", "source_label"], "target_label")
+
+
+def suggest_subsectors(used_classes: DataFrame, size_class_map: DataFrame) -> DataFrame:
+    """For each used ``region`` and ``size_class`` without a subsector, the one that most other regions choose.
+
+    ``share`` is the part of those regions that choose it; ties go to the first in code-point order.
+    """
+    keys = ["region", "size_class"]
+    failing = with_subsector(used_classes.select(*keys).distinct(), size_class_map).where("status != 'ok'")
+    sound = with_subsector(size_class_map.select(*keys).distinct(), size_class_map).where("status = 'ok'")
+    votes = sound.groupBy("size_class", "subsector").count()
+    favourites = votes.groupBy("size_class").agg(
+        F.expr("min(struct(-count, subsector)).subsector AS suggestion"), F.expr("max(count) / sum(count) AS share")
+    )
+    return join_on(failing.drop("subsector"), broadcast_if_small(favourites), ["size_class"], "left")

@@ -71,7 +71,9 @@ def pair_cases(simulation_means: DataFrame, size_class_map: DataFrame) -> DataFr
     filled = fill_series(points, V.VEHICLE_KEYS, "year", measures, V.GRID, hold_ends=True)
     on_grid = V.GRID.holds("year")
     paired = filled.where(f"{on_grid} OR high_n_rows > 0").selectExpr(
-        *(*V.VEHICLE_KEYS, "year", *_per_measure("high")),
+        *V.VEHICLE_KEYS,
+        "year",
+        *_per_measure("high"),
         *(f"if({on_grid} OR low_n_rows > 0, {name}, NULL) AS {name}" for name in _per_measure("low")),
     )
     return with_subsector(with_light_trucks(paired), size_class_map)
@@ -115,7 +117,8 @@ def freight_factors(outlook: DataFrame, freight_crosswalk: DataFrame) -> DataFra
     named = freight_crosswalk.where("technology IS NOT NULL").selectExpr("display_name AS vehicle_detail", "technology")
     technologies = broadcast_if_small(named.distinct())
     variables = {metric: V.CONTROL_VARIABLES[variable] for metric, variable in V.OUTLOOK_VARIABLES.items()}
-    heavy = outlook.where("vehicle_weight_category = 'Heavy Haul' AND year IS NOT NULL").where(F.col("metric").isin(*variables))
+    heavy = outlook.where("vehicle_weight_category = 'Heavy Haul' AND year IS NOT NULL")
+    heavy = heavy.where(F.col("metric").isin(*variables))
     figures = join_on(heavy, technologies, ["vehicle_detail"]).withColumn("variable", recode("metric", variables))
     keys = ["region", "vehicle_class", "technology", "variable", "year"]
     is_economy = F.col("variable") == V.CONTROL_VARIABLES[V.INTENSITY]
@@ -145,6 +148,14 @@ def scenario_projections(baseline: DataFrame, factors: DataFrame, size_class_map
     )
     scenarios = {V.BASE_SCENARIO: "base_factor", **V.SCENARIO_FACTORS}
     return pivot_longer(wide, "scenario", list(scenarios), factor=list(scenarios.values())).selectExpr(
-        *("region", "scenario", "size_class", "subsector", "technology", "variable", "unit", "year", "factor"),
+        "region",
+        "scenario",
+        "size_class",
+        "subsector",
+        "technology",
+        "variable",
+        "unit",
+        "year",
+        "factor",
         "nanvl(value * factor, NULL) AS value",
     )

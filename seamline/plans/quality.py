@@ -22,10 +22,10 @@ OUTLIER_FACTOR = 3
 
 def integrity_violations(unanchored: DataFrame, unusable_high: DataFrame, unclassified: DataFrame) -> DataFrame:
     """One row per rule and series that fails it, from the rejects of the baseline and both factor plans."""
-    high_rules = "array(if(lacks_low_value, 'no_low_value', NULL), if(subsector_status = 'ok', NULL, 'simulation_class'))"
+    high_rules = "if(lacks_low_value, 'no_low_value', NULL), if(subsector_status = 'ok', NULL, 'simulation_class')"
     failing_rows = union_by_name(
         unanchored.selectExpr("'no_anchor' AS rule_name", *V.SERIES_KEYS, "year"),
-        unusable_high.selectExpr(f"explode(array_compact({high_rules})) AS rule_name", *V.SERIES_KEYS, "year"),
+        unusable_high.selectExpr(f"explode(array_compact(array({high_rules}))) AS rule_name", *V.SERIES_KEYS, "year"),
         unclassified.selectExpr("'outlook_class' AS rule_name", *V.SERIES_KEYS, "year"),
     )
     series = failing_rows.groupBy("rule_name", *V.SERIES_KEYS)
@@ -97,10 +97,13 @@ def run_outliers(runs: DataFrame) -> DataFrame:
     """Runs priced over three times, or under a third of, the median of like vehicles in all regions."""
     priced = stage(runs.where(is_finite("msrp")).select("run_id", "region", *V.PEER_KEYS, "msrp").distinct())
     medians = broadcast_if_small(exact_medians(priced, V.PEER_KEYS, "msrp").where("median > 0"))
-    direction = f"CASE WHEN msrp > {OUTLIER_FACTOR} * median THEN 'high' WHEN {OUTLIER_FACTOR} * msrp < median THEN 'low' END"
+    direction = f"""CASE
+        WHEN msrp > {OUTLIER_FACTOR} * median THEN 'high'
+        WHEN {OUTLIER_FACTOR} * msrp < median THEN 'low'
+    END AS direction"""
     return (
         join_on(priced, medians, V.PEER_KEYS)
-        .selectExpr("run_id", "region", "msrp", "median AS peer_median", "n_values AS n_peers", f"{direction} AS direction")
+        .selectExpr("run_id", "region", "msrp", "median AS peer_median", "n_values AS n_peers", direction)
         .where("direction IS NOT NULL")
     )
 
@@ -126,6 +129,26 @@ def series_gaps(outlook: DataFrame) -> DataFrame:
     return years.selectExpr("*", gap).groupBy(*keys).agg(*map(F.expr, summaries))
 
 
+def reissued_figures(outlook: DataFrame) -> DataFrame:
+    """Outlook figures that were issued with different values, which the harmonization averages.
+
+    ``used_value`` is that mean, and ``latest_value`` what the last issue says; of several issues at
+    one instant the highest counts. A missing value differs from every number.
+    """
+    value = "nvl(value, double('nan'))"
+    summaries = [
+        "count(*) AS n_issues",
+        "min(received_at) AS first_received_at",
+        "max(received_at) AS last_received_at",
+        "max(struct(received_at, value)).value AS latest_value",
+        f"min({value}) != max({value}) AS changed",
+    ]
+    figures = outlook.where("year IS NOT NULL").withColumn("value", nan_to_null("value"))
+    issues = figures.groupBy(*V.RAW_OUTLOOK_KEYS, "year")
+    summarized = issues.agg(*map(F.expr, summaries), complete_mean("value").alias("used_value"))
+    return summarized.where("changed").drop("changed")
+
+
 def interpolation_errors(outlook: DataFrame) -> DataFrame:
     """The relative error of predicting each interior outlook point from its two neighbours."""
     keys = V.RAW_OUTLOOK_KEYS

@@ -52,7 +52,8 @@ def _with_point_ratio(aligned: DataFrame) -> DataFrame:
 
 def source_disagreement(aligned: DataFrame) -> DataFrame:
     """How far the sources differ per technology, variable and year, over all regions."""
-    points = _with_point_ratio(aligned).where("point_ratio IS NOT NULL").selectExpr("*", "abs(point_ratio - 1) AS deviation")
+    points = _with_point_ratio(aligned).where("point_ratio IS NOT NULL")
+    points = points.withColumn("deviation", F.expr("abs(point_ratio - 1)"))
     summaries = [
         "count(*) AS n_points",
         "exp(avg(ln(point_ratio))) AS mean_ratio",
@@ -131,7 +132,10 @@ def factor_spread(factors: DataFrame) -> DataFrame:
     keys = ["scenario", "variable", "technology", "year"]
     counts = published_factors(factors).where(is_finite("adj_factor")).groupBy(*keys, "adj_factor").count()
     levels = stage(counts).selectExpr(
-        *("scenario", "variable", "adj_factor", "count"),
+        "scenario",
+        "variable",
+        "adj_factor",
+        "count",
         "stack(3, technology, year, technology, NULL, NULL, NULL) AS (technology, year)",
     )
     summaries = [
@@ -142,5 +146,11 @@ def factor_spread(factors: DataFrame) -> DataFrame:
     ]
     medians = exact_medians(levels, keys, "adj_factor", weight="count")
     return join_on(levels.groupBy(*keys).agg(*map(F.expr, summaries)), medians, keys).selectExpr(
-        *keys, "n_values AS n_factors", "n_above_one", "min_factor", "mean_factor", "median AS median_factor", "max_factor"
+        *keys,
+        "n_values AS n_factors",
+        "n_above_one",
+        "min_factor",
+        "mean_factor",
+        "median AS median_factor",
+        "max_factor",
     )

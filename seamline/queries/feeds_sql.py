@@ -48,7 +48,8 @@ WITH sightings AS (
     WHERE scenario = 'Mid' AND year = 2023 AND raw_value IS NOT NULL)
 SELECT *, CASE WHEN simulation_at > outlook_at THEN simulation_at WHEN simulation_at <= outlook_at THEN outlook_at END
     AS ready_at
-FROM (SELECT {SERIES}, min(simulation_at) AS simulation_at, min(outlook_at) AS outlook_at FROM sightings GROUP BY ALL)"""
+FROM (
+    SELECT {SERIES}, min(simulation_at) AS simulation_at, min(outlook_at) AS outlook_at FROM sightings GROUP BY ALL)"""
 
 STREAM_CSV_INGEST = latest_records("outlook")
 

@@ -31,14 +31,16 @@ SELECT file_id, region, kind, {_entry("Title")} AS title, {_entry("Units")} AS u
     coalesce(max(len(fields)) FILTER (line_no = header_no), 0)::INT AS n_columns,
     (count(*) FILTER (line_no > header_no))::INT AS n_records,
     first(fields) FILTER (line_no = header_no) AS names, bool_and(sound) FILTER (line_no = header_no) AS sound_header
-FROM csv_files LEFT JOIN (SELECT *, header_no IS NULL OR line_no < header_no AS in_preamble FROM ({_LINES})) USING (file_id)
+FROM csv_files
+LEFT JOIN (SELECT *, header_no IS NULL OR line_no < header_no AS in_preamble FROM ({_LINES})) USING (file_id)
 GROUP BY file_id, region, kind"""
 
 CSV_FILE_CATALOG = f"SELECT * EXCLUDE (names, sound_header) FROM ({_FILES})"
 
 CSV_COLUMN_PROFILE = f"""
 WITH headers AS (
-    SELECT file_id, n_columns, column_types, generate_subscripts(names, 1)::INT AS column_no, unnest(names) AS column_name
+    SELECT file_id, n_columns, column_types, generate_subscripts(names, 1)::INT AS column_no,
+        unnest(names) AS column_name
     FROM ({_FILES})),
 named AS (
     SELECT *, translate(column_name, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS lower_name
@@ -99,7 +101,9 @@ def _judged(kind: str) -> str:
     once = " AND ".join(f"len(list_filter(names, lambda n: n = '{header}')) = 1" for header in _WANTED[kind])
     types = {header: column.split()[1] for header, column in _WANTED[kind].items()}
     bad_number = " OR ".join(
-        f"NOT regexp_full_match({_cell(header)}, '{_PATTERNS[name]}')" for header, name in types.items() if name in _PATTERNS
+        f"NOT regexp_full_match({_cell(header)}, '{_PATTERNS[name]}')"
+        for header, name in types.items()
+        if name in _PATTERNS
     )
     return f"""
 WITH checked AS (
@@ -116,7 +120,8 @@ FROM checked c JOIN ({_LINES}) USING (file_id) WHERE c.reason IS NULL AND line_n
 
 def _scan(kind: str) -> str:
     columns = [
-        f"try_cast({_cell(header)} AS {column.split()[1]}) AS {column.split()[0]}" for header, column in _WANTED[kind].items()
+        f"try_cast({_cell(header)} AS {column.split()[1]}) AS {column.split()[0]}"
+        for header, column in _WANTED[kind].items()
     ]
     sender = [] if "region" in _WANTED[kind] else ["sender AS region"]
     return f"SELECT file_id, line_no, {', '.join(sender + columns)} FROM ({_judged(kind)}) WHERE reason IS NULL"

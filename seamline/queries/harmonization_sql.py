@@ -211,7 +211,7 @@ FROM (SELECT *, CASE WHEN variable = 'coefficient' THEN 1 / m ELSE m END AS leve
 GROUP BY region, vehicle_class, technology, variable, year"""
 
 SCENARIO_PROJECTIONS = f"""
-SELECT *  EXCLUDE (base_value), {no_nan("base_value * factor")} AS value
+SELECT * EXCLUDE (base_value), {no_nan("base_value * factor")} AS value
 FROM (
     SELECT b.region, s.scenario, b.size_class, u.subsector, b.technology, b.variable, b.unit, b.year,
         CASE WHEN s.scenario = 'MidTech' OR b.year < 2023 THEN 1 WHEN s.scenario = 'HiTech' THEN advanced_factor

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from seamline.plans import assumptions, baseline, controls, crosswalks, quality, review
+from seamline.plans.labels import with_light_trucks
 from seamline.plans.study import Study
 from seamline.sources.tables import Tables
 
@@ -67,6 +68,24 @@ def control_rule_check(spark: SparkSession, folder: str) -> DataFrame:
     return controls.assemble_rules(Tables(spark, folder)["scenario_controls"])
 
 
+def control_rule_overlaps(spark: SparkSession, folder: str) -> DataFrame:
+    """The years in which more than one rule governs the same technology in the same scenario."""
+    return controls.overlapping_spans(control_rule_check(spark, folder))
+
+
+def outlook_reissues(spark: SparkSession, folder: str) -> DataFrame:
+    """Figures that were issued again with another value: the mean that is used beside the latest value."""
+    return quality.reissued_figures(Tables(spark, folder)["outlook"])
+
+
+def subsector_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """The mapping rows that would mend each failed subsector lookup, by the vote of the other regions."""
+    study = Study.of(spark, folder)
+    keys = ["region", "size_class"]
+    used = with_light_trucks(study.runs).select(*keys).union(study.figures.select(*keys))
+    return crosswalks.suggest_subsectors(used, study.tables["size_class_map"])
+
+
 def source_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Which series each source has, and which of them reach the baseline."""
     return review.source_coverage(Study.of(spark, folder).aligned)

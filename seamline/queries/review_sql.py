@@ -163,6 +163,39 @@ SELECT * EXCLUDE (starts, ends, weights, curves),
         WHEN end_year < start_year THEN 'reversed' ELSE 'ok' END AS status
 FROM texts"""
 
+_GOVERNED = "region, scenario, supplysector, subsector, technology"
+
+CONTROL_RULE_OVERLAPS = f"""
+WITH in_force AS (
+    SELECT {_GOVERNED}, year, count(*) AS n_rules
+    FROM (SELECT *, unnest(range(start_year, end_year))::INT AS year FROM ({CONTROL_RULE_CHECK}) WHERE status = 'ok')
+    GROUP BY ALL HAVING count(*) > 1)
+SELECT {_GOVERNED}, min(year) AS from_year, max(year) + 1 AS to_year, n_rules
+FROM (SELECT *, year - row_number() OVER (PARTITION BY {_GOVERNED}, n_rules ORDER BY year) AS span FROM in_force)
+GROUP BY {_GOVERNED}, n_rules, span"""
+
+OUTLOOK_REISSUES = f"""
+SELECT {RAW_SERIES}, year, count(*) AS n_issues, min(received_at) AS first_received_at,
+    max(received_at) AS last_received_at, first(v ORDER BY received_at DESC, v DESC NULLS LAST) AS latest_value,
+    {mean_of_all("v")} AS used_value
+FROM (SELECT *, {no_nan("value")} AS v FROM outlook WHERE year IS NOT NULL)
+GROUP BY ALL HAVING count(DISTINCT [v]) > 1"""
+
+SUBSECTOR_SUGGESTIONS = f"""
+WITH used_runs AS ({SIMULATION_TRANSLATE}),
+used AS (
+    SELECT region, size_class FROM {with_light_trucks("used_runs")}
+    UNION SELECT region, size_class FROM ({OUTLOOK_TRANSLATE})),
+verdicts AS (
+    SELECT u.region, u.size_class, CASE WHEN count(mode) = 0 THEN 'unmatched' WHEN count(mode) > 1 THEN 'ambiguous'
+        WHEN count(rev_size_class) = 0 THEN 'incomplete' END AS status
+    FROM used u LEFT JOIN size_class_map m ON mode = 'LDV_4W' AND {same("u", "m", "region, size_class")} GROUP BY ALL),
+favourites AS (
+    SELECT size_class, first(subsector ORDER BY n DESC, subsector) AS suggestion, max(n) / sum(n) AS share
+    FROM (SELECT size_class, subsector, count(*) AS n FROM ({USABLE_SUBSECTORS}) GROUP BY ALL) GROUP BY ALL)
+SELECT v.*, suggestion, share
+FROM verdicts v LEFT JOIN favourites f ON {same("v", "f", "size_class")} WHERE status IS NOT NULL"""
+
 SOURCE_COVERAGE = f"""
 WITH seen AS (
     SELECT {SERIES}, bool_or(simulated AND value IS NOT NULL) AS in_simulation,

@@ -187,8 +187,8 @@ def rounded_ratio(spark: SparkSession, folder: str) -> DataFrame:
 
 def cast_year(spark: SparkSession, folder: str) -> DataFrame:
     """Every control value read as a year, where it spells one, and written back as text."""
-    years = Tables(spark, folder)["scenario_controls"].select("row_id", "value", units.text_to_year("value").alias("year"))
-    return years.withColumn("year_text", units.year_to_text("year"))
+    values = Tables(spark, folder)["scenario_controls"].select("row_id", "value")
+    return values.withColumn("year", units.text_to_year("value")).withColumn("year_text", units.year_to_text("year"))
 
 
 def interpolate_short_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -216,7 +216,8 @@ def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
 def scenario_factors(spark: SparkSession, folder: str) -> DataFrame:
     """The outlook's multipliers per size class, before the roll-up to subsectors."""
     keys = [*V.SERIES_KEYS, "year"]
-    levels = scenarios.scenario_levels(by_variable(Study.of(spark, folder).outlook_means), keys, ["value"], V.SCENARIO_COLUMNS)
+    means = by_variable(Study.of(spark, folder).outlook_means)
+    levels = scenarios.scenario_levels(means, keys, ["value"], V.SCENARIO_COLUMNS)
     ratios = {name: f"{level}_value" for name, level in factors.OUTLOOK_RATIOS.items()}
     return scenarios.rounded_ratios(levels, "mid_value", ratios).select(*keys, *ratios)
 

@@ -33,7 +33,8 @@ SELECT_COLUMNS = "SELECT run_id, year AS model_year, powertrain, msrp AS price F
 
 DROP_COLUMNS = f"SELECT row_id, {LABELS}, {per_year('y@', REVISED_YEARS)} FROM assumptions"
 
-RENAME_COLUMNS = "SELECT region, mode, size_class, rev_mode AS model_mode, rev_size_class AS subsector FROM size_class_map"
+RENAME_COLUMNS = """
+SELECT region, mode, size_class, rev_mode AS model_mode, rev_size_class AS subsector FROM size_class_map"""
 
 LOWERCASE_COLUMNS = """
 SELECT region, count(*) FILTER (scenario = 'Mid') AS mid, count(*) FILTER (scenario = 'Advanced') AS advanced,

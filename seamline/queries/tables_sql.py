@@ -17,7 +17,8 @@ COMPLETE_GRID = f"""
 WITH dated AS (SELECT * FROM outlook WHERE year IS NOT NULL)
 SELECT {RAW_SERIES}, year, value, false AS added FROM dated
 UNION ALL
-SELECT *, NULL, true FROM (SELECT {RAW_SERIES}, g.year FROM dated, {GRID} g EXCEPT SELECT {RAW_SERIES}, year FROM dated)"""
+SELECT *, NULL, true
+FROM (SELECT {RAW_SERIES}, g.year FROM dated, {GRID} g EXCEPT SELECT {RAW_SERIES}, year FROM dated)"""
 
 
 def interpolated(table: str, keys: str, measure: str, hold_ends: bool) -> str:

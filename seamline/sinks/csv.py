@@ -48,8 +48,12 @@ def write_csv(df: DataFrame, location: str, form: CsvFormat, order: Sequence[Col
     start = F.when(F.expr(_FIRST_IN_PARTITION), head).otherwise("")
     ordered.select(F.concat(start, format_record(form.schema))).write.option("maxRecordsPerFile", 0).text(location)
     folder = Folder(df.sparkSession, location)
-    if not folder.filled_parts():
-        folder.write_note("part-header-only.txt", head)
+    sizes = folder.part_sizes()
+    # Spark has just written a file for the first partition even if that had no rows.
+    for name in (name for name, size in sizes.items() if size == 0):
+        (folder / name).remove()
+    if not any(sizes.values()):
+        folder.write_note("part-00000.txt", head)
 
 
 def name_parts(spark: SparkSession, location: str, stem: str) -> None:
@@ -58,7 +62,7 @@ def name_parts(spark: SparkSession, location: str, stem: str) -> None:
     This is a separate step for small outputs, because an object store renames by copying.
     """
     folder = Folder(spark, location)
-    parts = folder.filled_parts()
+    parts = list(folder.part_sizes())
     for number, part in enumerate(parts):
         folder.rename(part, f"{stem}.csv" if len(parts) == 1 else f"{stem}-{number:05d}.csv")
 

@@ -7,6 +7,7 @@ from a location it was given. Superseded editions are left to the storage's rete
 """
 
 import json
+import logging
 import re
 import uuid
 from collections.abc import Iterator
@@ -18,6 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from seamline.folders import Folder
 from seamline.scratch import write_table
 
+log = logging.getLogger(__name__)
+
 SEAL = "_SEALED"
 EDITION_NAME = re.compile(r"edition-(\d{8})-[0-9a-f]{8}")
 
@@ -53,6 +56,7 @@ def new_edition(spark: SparkSession, location: str, **note) -> Iterator[Edition]
     edition = Edition(root / f"edition-{number:08d}-{uuid.uuid4().hex[:8]}", note)
     yield edition
     edition.folder.write_note(SEAL, json.dumps(edition.note))
+    log.info("published %s", edition.folder)
 
 
 def sealed_editions(spark: SparkSession, location: str) -> Iterator[Edition]:

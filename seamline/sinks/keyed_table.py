@@ -1,5 +1,7 @@
 """A stored table that is updated key by key, without being rewritten for every batch."""
 
+from __future__ import annotations
+
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seamline.operators.joins import join_skewed, union_by_name
-from seamline.sinks.editions import Edition, new_edition, sealed_editions
+from seamline.sinks.editions import Edition, current_edition, new_edition, sealed_editions
 
 
 @dataclass(frozen=True)
@@ -27,6 +29,12 @@ class KeyedTable:
     max_updates: int = 16
     _own_editions: list[Edition] = field(default_factory=list, init=False, repr=False)
 
+    @classmethod
+    def open(cls, spark: SparkSession, location: str) -> KeyedTable:
+        """A table that has been written before, with the schema and keys that it was written with."""
+        edition = current_edition(spark, location)
+        return cls(spark, location, edition.read("rows").schema, edition.note["keys"])
+
     def note(self) -> dict | None:
         """What was noted with the last update; ``None`` if the table has never been written."""
         return next((edition.note for edition in sealed_editions(self.spark, self.location)), None)
@@ -45,7 +53,8 @@ class KeyedTable:
         if full_copy:
             rows = self._merge([*map(self._contents, live), (rows, rows if keys is None else keys)])
         lists_keys = keys is not None and not full_copy
-        with new_edition(self.spark, self.location, full_copy=full_copy, lists_keys=lists_keys, **note) as edition:
+        note |= {"keys": list(self.keys), "full_copy": full_copy, "lists_keys": lists_keys}
+        with new_edition(self.spark, self.location, **note) as edition:
             if lists_keys:
                 edition.write("keys", keys.select(*self.keys))
             written = edition.write("rows", rows)

@@ -46,4 +46,4 @@ def read_mappings(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
 def _inferred_fields(deliveries: Deliveries) -> list[Field]:
     widest = "coalesce(max_by(inferred_type, instr('inc', inferred_type)), 'c') AS letter"
     columns = column_profile(deliveries).groupBy("column_name").agg(F.expr(widest), F.min("column_no").alias("place"))
-    return [Field(row.column_name, row.letter, row.column_name) for row in columns.sort("place", "column_name").collect()]
+    return [Field(name, letter, name) for name, letter, _ in columns.sort("place", "column_name").collect()]

@@ -76,7 +76,9 @@ class Deliveries:
         text = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
         runs = stage(_runs_of_lines(text, lines_per_piece))
         parts = "transform(slice(split(path, '/'), -3, 3), part -> url_decode(replace(part, '+', '%2B'))) AS parts"
-        labels = ["xxhash64(parts) AS file_id", "parts[1] AS region", f"{literal(kind) if kind else 'parts[0]'} AS kind"]
+        labels = [
+            "xxhash64(parts) AS file_id", "parts[1] AS region", f"{literal(kind) if kind else 'parts[0]'} AS kind"
+        ]
         runs = runs.unionByName(_empty_files(text, runs)).selectExpr("*", parts)
         files = runs.selectExpr(*labels, "received_at").distinct()
         return cls(files, _separate_heads(_number_runs(runs.selectExpr(*labels, "run", "lines"))))
@@ -130,7 +132,12 @@ def _separate_heads(runs: DataFrame) -> DataFrame:
     """Turn numbered runs into pieces: give every run a copy of its file's head, and cut the head's lines off."""
     headed = join_skewed(runs, stage(_heads(runs)), ["file_id"])
     return headed.withColumn("first_line_no", F.greatest("run_start", "body_start")).selectExpr(
-        *("file_id", "region", "kind", "preamble", "header", "first_line_no"),
+        "file_id",
+        "region",
+        "kind",
+        "preamble",
+        "header",
+        "first_line_no",
         "run_start = 1 AS is_first",
         "slice(lines, first_line_no - run_start + 1, if(header IS NULL, 0, size(lines))) AS lines",
     )

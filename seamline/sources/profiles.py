@@ -14,7 +14,9 @@ CATALOGUED_ENTRIES = {"title": "Title", "units": "Units", "source": "Source", "c
 def file_catalog(deliveries: Deliveries) -> DataFrame:
     """One row per file: the metadata in its preamble, and how many lines and columns it has."""
     described = deliveries.pieces.selectExpr(
-        *("file_id", "region", "kind"),
+        "file_id",
+        "region",
+        "kind",
         *(f"{preamble_entry(key)} AS {name}" for name, key in CATALOGUED_ENTRIES.items()),
         r"regexp_count(preamble, r'#[^\n]*+') AS n_preamble",
         f"if(header IS NULL, 0, size({split_fields('header')})) AS n_columns",
@@ -31,7 +33,12 @@ def column_profile(deliveries: Deliveries) -> DataFrame:
     """
     pieces = deliveries.pieces.where("header IS NOT NULL")
     return _declared_columns(pieces).join(_observed_columns(pieces), ["file_id", "column_no"], "left").selectExpr(
-        *("file_id", "column_no", "column_name", "lower_name", "clashes", "declared_type"),
+        "file_id",
+        "column_no",
+        "column_name",
+        "lower_name",
+        "clashes",
+        "declared_type",
         "elt(widest, 'i', 'n', 'c') AS inferred_type",
         "coalesce(n_present, 0) AS n_present",
         "coalesce(n_missing, 0) AS n_missing",

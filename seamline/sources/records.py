@@ -34,7 +34,13 @@ def parse(deliveries: Deliveries, layouts: Sequence[Layout]) -> DataFrame:
     """
     pieces = spread_evenly(deliveries.pieces.where(F.col("kind").isin([layout.kind for layout in layouts])))
     lines = _with_header_checked(pieces, layouts).selectExpr(
-        *("file_id", "region", "kind", "first_line_no", "n_columns", "places", "file_reason"),
+        "file_id",
+        "region",
+        "kind",
+        "first_line_no",
+        "n_columns",
+        "places",
+        "file_reason",
         "posexplode(CASE WHEN file_reason IS NULL THEN lines WHEN is_first THEN array(NULL) END) AS (offset, line)",
     )
     wanted_fields = "transform(places, place -> get(fields, place))"
@@ -55,7 +61,10 @@ def parse(deliveries: Deliveries, layouts: Sequence[Layout]) -> DataFrame:
     # would split the line again for every field.
     judged = split.withColumn("reason", F.explode(F.array(reason)))
     return judged.select(
-        *("file_id", "region", "kind", "reason"),
+        "file_id",
+        "region",
+        "kind",
+        "reason",
         F.expr("if(line IS NULL, 0, first_line_no + offset) AS line_no"),
         F.expr("if(reason IS NULL, NULL, line) AS line_text"),
         *(_typed_record(layout).alias(f"{layout.kind}_record") for layout in layouts),

@@ -119,4 +119,6 @@ class Tables:
         return f"{self.folder}/{name}.parquet"
 
     def _stored_schema(self, name: str) -> StructType:
-        return (self.substitutes[name] if name in self.substitutes else self.spark.read.parquet(self._path(name))).schema
+        if name in self.substitutes:
+            return self.substitutes[name].schema
+        return self.spark.read.parquet(self._path(name)).schema

@@ -1,6 +1,7 @@
 """What all streaming jobs share."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,13 +41,14 @@ class Feed:
     def consume(self, stream: DataFrame, handle: Callable[[DataFrame], object]) -> None:
         """Give ``handle`` the new or changed rows of each batch. After a stop it may get a batch again."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        query = (
+        writer = (
             stream.writeStream.outputMode("update")
             .foreachBatch(lambda batch, _: handle(batch))
             .option("checkpointLocation", f"{self.location}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        with _partitions_to_suit_the_cluster(self.spark):
+            query = writer.start()
         try:
             query.awaitTermination()
         finally:
@@ -57,3 +59,17 @@ class Feed:
         table = self.table(name, aggregate.schema, keys)
         self.consume(aggregate, table.replace)
         return table.read()
+
+
+@contextmanager
+def _partitions_to_suit_the_cluster(spark: SparkSession) -> Iterator[None]:
+    """A stream keeps the partition count it starts with for good. If none was chosen, take one per core."""
+    setting = "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting, None) is not None:
+        yield
+        return
+    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(setting)

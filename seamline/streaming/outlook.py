@@ -50,11 +50,11 @@ def track_anchor_readiness(feed: Feed) -> DataFrame:
     """
     study = Study(feed.streaming("sim_runs", "outlook"))
     at_anchor = f"year = {V.ANCHOR_YEAR}"
-    simulated = by_variable(study.runs.where(f"progress = '{BASE.progress}' AND {at_anchor}")).where("value IS NOT NULL")
-    projected = study.figures.where(f"scenario = '{BASE.scenario}' AND {at_anchor} AND raw_value IS NOT NULL")
+    simulated = by_variable(study.runs.where(f"progress = '{BASE.progress}' AND {at_anchor}"))
+    projected = study.figures.where(f"scenario = '{BASE.scenario}' AND {at_anchor}")
     sightings = union_by_name(
-        simulated.selectExpr(*V.SERIES_KEYS, "received_at AS simulation_at"),
-        projected.selectExpr(*V.SERIES_KEYS, "received_at AS outlook_at"),
+        simulated.where("value IS NOT NULL").selectExpr(*V.SERIES_KEYS, "received_at AS simulation_at"),
+        projected.where("raw_value IS NOT NULL").selectExpr(*V.SERIES_KEYS, "received_at AS outlook_at"),
     )
     ready_at = "if(simulation_at IS NULL OR outlook_at IS NULL, NULL, greatest(simulation_at, outlook_at)) AS ready_at"
     earliest = [F.min(name).alias(name) for name in ("simulation_at", "outlook_at")]
@@ -79,7 +79,9 @@ def ingest_outlook_files(feed: Feed) -> DataFrame:
         newer = superseding(deliveries.files, current.read(), ["region"], order)
         with staged_for_block(parse(deliveries, [OUTLOOK])) as parsed:
             accepted = join_skewed(records(parsed, OUTLOOK), newer, ["file_id"], "semi")
-            together(feed.spark, lambda: quarantine.replace(rejects(parsed)), lambda: stored.replace(accepted, keys=newer))
+            together(
+                feed.spark, lambda: quarantine.replace(rejects(parsed)), lambda: stored.replace(accepted, keys=newer)
+            )
         current.replace(newer)
 
     feed.consume(files, load)

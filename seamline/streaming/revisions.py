@@ -19,7 +19,9 @@ def apply_revisions(feed: Feed) -> DataFrame:
     table = feed.table("assumptions", initial.schema, V.ASSUMPTION_LABELS)
     if table.note() is None:
         table.replace(initial)
-    absent = {"row_id": F.expr("bigint(NULL)")} | {name: F.expr("double(NULL)") for name in CELLS if name not in REVISED_CELLS}
+    absent = {"row_id": F.expr("bigint(NULL)")} | {
+        name: F.expr("double(NULL)") for name in CELLS if name not in REVISED_CELLS
+    }
 
     def merge(batch: DataFrame) -> None:
         held = table.read().where("revision_id IS NOT NULL")

@@ -38,7 +38,8 @@ def ingest_runs(feed: Feed) -> DataFrame:
             known = taken_in().where(F.col("run_id").between(lowest, highest))
             new_runs = new_runs.join(known.select("run_id"), "run_id", "anti")
         with new_edition(feed.spark, location) as edition:
-            new_runs.withColumn("destination", destination).write.partitionBy("destination").parquet(edition.path("rows"))
+            routed = new_runs.withColumn("destination", destination)
+            routed.write.partitionBy("destination").parquet(edition.path("rows"))
         batches.append(edition.path("rows"))
 
     feed.consume(checked, append)

@@ -44,7 +44,8 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
         differing = np.flatnonzero(~alike)
         assert not differing.size, (
             f"{differing.size} rows differ in {name}, first\n"
-            f"  actual   {actual.take(differing[:1]).to_pylist()}\n  expected {expected.take(differing[:1]).to_pylist()}"
+            f"  actual   {actual.take(differing[:1]).to_pylist()}\n"
+            f"  expected {expected.take(differing[:1]).to_pylist()}"
         )
 
 

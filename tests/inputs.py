@@ -161,11 +161,15 @@ class _Awkward(random.Random):
                 run_at = self.instant()
                 delay = timedelta(hours=self.choice([-0.5001, 1, 24, 24.001, 900 if region < "O" else 2]))
                 times = {"run_at": run_at, "received_at": run_at + delay}
-                rows.append(run(len(rows), **labels, **figures, **times, performance=self.sometimes("Base", "Premium", None)))
+                rows.append(
+                    run(len(rows), **labels, **figures, **times, performance=self.sometimes("Base", "Premium", None))
+                )
         return rows
 
     def figures(self) -> Rows:
-        cars = itertools.product(["Light Duty"], ["Compact", "Pickup", "Small SUV", None], [PETROL_CAR, BATTERY_CAR, HYBRID_CAR])
+        cars = itertools.product(
+            ["Light Duty"], ["Compact", "Pickup", "Small SUV", None], [PETROL_CAR, BATTERY_CAR, HYBRID_CAR]
+        )
         lorries = itertools.product(["Heavy Haul"], ["Lorry"], ["Battery lorry", "Oil lorry", "Oil lory", None])
         rows = []
         series = itertools.product(self.regions, [*cars, *lorries], V.SCENARIO_COLUMNS, [PRICE, ECONOMY])
@@ -173,7 +177,9 @@ class _Awkward(random.Random):
             labels = {"region": region, "vehicle_weight_category": weight, "vehicle_class": vehicle_class}
             for year in self.some_of([2020, 2023, 2025, 2027, 2030, 2040, 2050], self.choice([0, 0.2, 0.9, 1, 1])):
                 point = {"scenario": self.sometimes(scenario, None, "Frozen", rate=0.02), "vehicle_detail": detail}
-                point |= {"year": self.sometimes(year, None, 2025, 2105), "metric": self.sometimes(metric, None, rate=0.02)}
+                point |= {
+                    "year": self.sometimes(year, None, 2025, 2105), "metric": self.sometimes(metric, None, rate=0.02)
+                }
                 value = self.number(2e4, 4e4) if metric == PRICE else self.number(20, 120)
                 rows.append(figure(**labels, **point, value=value, received_at=self.instant()))
         return rows
@@ -194,11 +200,14 @@ class _Awkward(random.Random):
 
     def controls(self) -> Rows:
         rows = []
-        for region, technology, number in itertools.product(self.regions, ["BEV", "Liquids", None], [1, 2]):
-            rule = {"start_year": "2025", "end_year": self.choice(["2020", "2040"]), "end_weight": "0.50", "curve": ' "s", flat'}
+        for region, technology, number in itertools.product(self.regions, ["BEV", "Liquids", None], [1, 2, 3]):
+            rule = {"start_year": self.choice(["2025", "2030"]), "end_year": self.choice(["2020", "2030", "2040"])}
+            rule |= {"end_weight": "0.50", "curve": ' "s", flat'}
             for variable, value in self.some_of(list(rule.items()) * 2, 0.8):
                 text = self.sometimes(value, None, "", "open", "2040\n", "1e-3", "٢٠٤٠", "a\r\nb")
-                rows.append(control(0, region=region, technology=technology, variable=variable, value=text, rule_number=number))
+                rows.append(
+                    control(0, region=region, technology=technology, variable=variable, value=text, rule_number=number)
+                )
             factor = {"scenario": "HiTech", "variable": "input.cost", "value": self.choice(["2025", "2025.0"])}
             rows.append(control(0, region=region, technology=technology, **factor, adj_factor=self.number(0, 2, 0.3)))
         return [row | {"row_id": row_id} for row_id, row in enumerate(self.sample(rows, len(rows)))]
@@ -229,8 +238,12 @@ class _Awkward(random.Random):
             ("MHDV", "Nameless", None, "oil"),
             ("MHDV", "Wire", "Oil lorry", None),
         ]
-        cars = [("burn", "Liquids"), ("cell", "BEV"), ("twin", "Liquids"), ("twin", "Propane"), ("twin", None), (None, "NG")]
-        lorries = [("BEV_day", "BEV"), ("swap_BEV", "BEV"), ("bev", "Pedal"), ("oil", "Liquids"), ("oil", "Hybrid Liquids")]
+        cars = [
+            ("burn", "Liquids"), ("cell", "BEV"), ("twin", "Liquids"), ("twin", "Propane"), ("twin", None), (None, "NG")
+        ]
+        lorries = [
+            ("BEV_day", "BEV"), ("swap_BEV", "BEV"), ("bev", "Pedal"), ("oil", "Liquids"), ("oil", "Hybrid Liquids")
+        ]
         names = dict.fromkeys(["supplysector", "model_subsector", "model_technology", "energy_input"], "name")
         battery = {"technology": "BEV", "fuel": "Electricity"}
         return {
@@ -242,14 +255,25 @@ class _Awkward(random.Random):
             "freight_map": [{"bridge_tech": bridge, "technology": technology} for bridge, technology in lorries],
             "technology_map": [
                 assumption(**names | changes)
-                for changes in ({}, {"size_class": None}, battery, battery, {"size_class": V.LIGHT_TRUCK, "energy_input": None})
+                for changes in (
+                    {}, {"size_class": None}, battery, battery, {"size_class": V.LIGHT_TRUCK, "energy_input": None}
+                )
+            ],
+            "price_index": [
+                {"year": year, "deflator": level} for year, level in {1975: 0.0, 1990: 60.0, 2005: 90.0}.items()
             ],
-            "price_index": [{"year": year, "deflator": level} for year, level in {1975: 0.0, 1990: 60.0, 2005: 90.0}.items()],
         }
 
     def deliveries(self, tables: dict[str, Rows]) -> Rows:
-        sources = {"simulation": "sim_runs", "outlook": "outlook", "assumptions": "assumptions", "controls": "scenario_controls"}
-        files = [delivery(0, "minutes", "a,A\n1,x\n"), delivery(1, "outlook", ""), delivery(2, "controls", "# Title: only\n")]
+        sources = {
+            "simulation": "sim_runs",
+            "outlook": "outlook",
+            "assumptions": "assumptions",
+            "controls": "scenario_controls",
+        }
+        files = [
+            delivery(0, "minutes", "a,A\n1,x\n"), delivery(1, "outlook", ""), delivery(2, "controls", "# Title: only\n")
+        ]
         for region, (kind, source), _ in itertools.product(self.regions, sources.items(), range(2)):
             content = self.corrupted_csv(LAYOUTS[kind], [row for row in tables[source] if row["region"] == region])
             received_at = JANUARY + timedelta(days=self.randrange(2))
@@ -260,10 +284,23 @@ class _Awkward(random.Random):
         shuffled = Layout(layout.kind, self.sample(layout.fields, len(layout.fields)))
         header, *records = as_csv(shuffled, rows).replace("inf", "Inf").split("\n")
         declared = self.sometimes(layout.letters, "ccn", "", rate=0.1)
-        preamble = self.some_of(["#Title:a: b ", "", "# title: no", "# Title : late", f"#  Column types: {declared} ", "# ---"], 0.7)
+        preamble = self.some_of(
+            ["#Title:a: b ", "", "# title: no", "# Title : late", f"#  Column types: {declared} ", "# ---"], 0.7
+        )
         header = self.sometimes(header, header.upper(), f"{header},{header}", f'{header},"open', rate=0.1)
         records = [
-            self.sometimes(line, "", f"{line},", f"#{line}", f'"{line}', f'{line}"', line.replace(".", ". "), line.replace(",,", ',"NA",'))
+            self.sometimes(
+                line,
+                "",
+                f"{line},",
+                f"#{line}",
+                f'"{line}',
+                f'{line}"',
+                line.replace(".", ". "),
+                line.replace(",,", ',"NA",'),
+            )
             for line in records
         ]
-        return self.choice(["", "\N{ZERO WIDTH NO-BREAK SPACE}"]) + self.choice(["\n", "\r\n"]).join([*preamble, header, *records])
+        return self.choice(
+            ["", "\N{ZERO WIDTH NO-BREAK SPACE}"]
+        ) + self.choice(["\n", "\r\n"]).join([*preamble, header, *records])

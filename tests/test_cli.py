@@ -5,6 +5,7 @@ import pytest
 from seamline import cli
 from seamline.session import DEFAULTS
 from seamline.sources import layouts
+from seamline.sources.tables import SCHEMAS
 from tests.inputs import as_csv, clean_tables, write_tables
 
 
@@ -31,19 +32,22 @@ def test_every_command_has_help(capsys, name):
 
 def test_from_csv_files_alone_to_the_models_two_files(command, tmp_path):
     tables = clean_tables()
-    sources = {"simulation": "sim_runs", "outlook": "outlook", "assumptions": "assumptions", "controls": "scenario_controls"}
-    files = {f"deliveries/{kind}/North/{kind}.csv": as_csv(layouts.LAYOUTS[kind], tables[name]) for kind, name in sources.items()}
-    files |= {
-        "mappings/powertrain_map.csv": "vehicle_class,vehicle_detail,vehicle_detail_display,bridge_tech\nLDV,Petrol,,burn",
-        "mappings/passenger_map.csv": (
-            "bridge_mode,bridge_tech,bridge_class,bridge_fuel,sector,mode,size_class,technology,fuel\n,burn,SUV,,,,,Liquids,"
-        ),
-        "mappings/size_class_map.csv": "# Title: t\nregion,mode,size_class,rev_mode,rev_size_class\nNorth,LDV_4W,Compact Car,,Cars",
+    sources = {
+        "simulation": "sim_runs", "outlook": "outlook", "assumptions": "assumptions", "controls": "scenario_controls"
     }
+    files = {
+        f"deliveries/{kind}/North/{kind}.csv": as_csv(layouts.LAYOUTS[kind], tables[name])
+        for kind, name in sources.items()
+    }
+    for name in ("powertrain_map", "passenger_map", "size_class_map"):
+        layout = layouts.Layout(name, layouts.named_as_read("c", *SCHEMAS[name].names))
+        files[f"mappings/{name}.csv"] = f"# Title: {name}\n" + as_csv(layout, tables[name])
     for name, text in files.items():
         (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / name).write_text(text)
-    options = ["--input", str(tmp_path), "--deliveries", str(tmp_path / "deliveries"), "--mappings", str(tmp_path / "mappings")]
+    options = [
+        "--input", str(tmp_path), "--deliveries", str(tmp_path / "deliveries"), "--mappings", str(tmp_path / "mappings")
+    ]
 
     code, edition = command("run", "update-controls-from-files", *options, "--strict", "--csv-parts", "1")
     assert code == 0

@@ -16,7 +16,9 @@ from tests.brute_force import split_line
 from tests.comparison import assert_same_table, plan_text, rows
 from tests.inputs import frame
 
-SAMPLE = Layout("sample", [Field("name", "c", "A, b: {x}"), Field("year", "i", "c.d"), Field("x", "n", "e")], checks_types=True)
+SAMPLE = Layout(
+    "sample", [Field("name", "c", "A, b: {x}"), Field("year", "i", "c.d"), Field("x", "n", "e")], checks_types=True
+)
 HEADER = '"A, b: {x}",c.d,e'
 
 
@@ -33,7 +35,9 @@ def read(spark, content: str, layout: Layout = SAMPLE) -> tuple[list, list]:
 
 
 def test_marks_preambles_blank_lines_and_column_order_change_nothing(spark):
-    lines = ["\N{ZERO WIDTH NO-BREAK SPACE}# Title: t", "", "#", 'e,spare,c.d,"A, b: {x}"', "", '1.5,?,2025,"say ""hi"", ok"']
+    lines = [
+        "\N{ZERO WIDTH NO-BREAK SPACE}# Title: t", "", "#", 'e,spare,c.d,"A, b: {x}"', "", '1.5,?,2025,"say ""hi"", ok"'
+    ]
     accepted, rejected = read(spark, "\r\n".join([*lines, '"NA",,"", None ', "-Inf,,-7,#3"]))
     assert accepted == [(6, 'say "hi", ok', 2025, 1.5), (7, " None ", None, None), (8, "#3", -7, -math.inf)]
     assert rejected == []
@@ -57,7 +61,19 @@ def test_a_file_is_rejected_once_as_a_whole(spark, content, reason):
 
 def test_numbers_must_be_well_formed(spark):
     good = ["a,999999999,+1.", "a,-0,.5", "a,007,1E-3", 'a,"1","Inf"']
-    bad = ["a,1234567890,1", "a,+1,1", "a,1.0,1", "a, 1,1", "a,٣,1", "a,1,NaN", "a,1,+Inf", "a,1,1d", "a,1,.", "a,1,1e", "a,1,1\r\r"]
+    bad = [
+        "a,1234567890,1",
+        "a,+1,1",
+        "a,1.0,1",
+        "a, 1,1",
+        "a,٣,1",
+        "a,1,NaN",
+        "a,1,+Inf",
+        "a,1,1d",
+        "a,1,.",
+        "a,1,1e",
+        "a,1,1\r\r",
+    ]
     accepted, rejected = read(spark, "\n".join([HEADER, *good, *bad, ""]))
     assert [row[2:] for row in accepted] == [(999999999, 1.0), (0, 0.5), (7, 0.001), (1, math.inf)]
     assert [reason for _, reason in rejected] == ["bad_number"] * len(bad)
@@ -65,7 +81,9 @@ def test_numbers_must_be_well_formed(spark):
 
 def test_random_lines_split_as_a_character_by_character_reader_splits_them(spark):
     rng = random.Random(6)
-    lines = ["".join(rng.choices(['"', '""', ",", ",", "a", "é", "#", " ", "NA"], k=rng.randint(1, 8))) for _ in range(4000)]
+    lines = [
+        "".join(rng.choices(['"', '""', ",", ",", "a", "é", "#", " ", "NA"], k=rng.randint(1, 8))) for _ in range(4000)
+    ]
     expected_records, expected_rejects = [], []
     for line_no, fields in enumerate(map(split_line, lines), start=2):
         if fields is None or len(fields) != 2:
@@ -87,7 +105,9 @@ def test_selecting_the_accepted_records_does_not_split_lines_again(spark, config
 
 
 def test_catalog_and_profile(spark):
-    deliveries = delivered(spark, "#Title :  a: b \n\n# title: no\n#Column types: in\nx,X,É,é\n1,1,1,\n\n2,2.5,b,NA\nshort\n", "")
+    deliveries = delivered(
+        spark, "#Title :  a: b \n\n# title: no\n#Column types: in\nx,X,É,é\n1,1,1,\n\n2,2.5,b,NA\nshort\n", ""
+    )
     assert rows(file_catalog(deliveries).drop("region", "kind")) == [
         (0, "a: b", None, None, "in", 3, 4, 3),
         (1, None, None, None, None, 0, 0, 0),
@@ -113,14 +133,18 @@ def test_a_folder_read_in_small_blocks_gives_what_the_table_gives(spark, configu
     configure("spark.sql.files.maxPartitionBytes", "128m")
 
     for describe in (lambda deliveries: parse(deliveries, list(LAYOUTS.values())), file_catalog):
-        results = [describe(source).join(source.files.select("file_id", "received_at"), "file_id") for source in sources]
+        results = [
+            describe(source).join(source.files.select("file_id", "received_at"), "file_id") for source in sources
+        ]
         assert_same_table(*(result.drop("file_id").selectExpr("to_json(struct(*)) AS row") for result in results))
 
 
 def test_an_empty_file_in_a_folder_supersedes_the_earlier_one(spark, tmp_path):
     folder = tmp_path / "sample" / "Øst, Upper"
     folder.mkdir(parents=True)
-    for seconds, (name, content) in enumerate({"first.csv": f"{HEADER}\na,1,1\n", "second try.csv": ""}.items(), start=1):
+    for seconds, (name, content) in enumerate(
+        {"first.csv": f"{HEADER}\na,1,1\n", "second try.csv": ""}.items(), start=1
+    ):
         (folder / name).write_text(content)
         os.utime(folder / name, (seconds, seconds))
     parsed = parse(Deliveries.from_folder(spark, str(tmp_path)).latest(), [SAMPLE])

@@ -65,6 +65,12 @@ def test_an_empty_table_still_gets_its_header(spark, tmp_path):
     assert rows(read_back(spark, str(tmp_path / "out"), CsvFormat(table.schema))) == [(1, "a,b")]
 
 
+def test_an_empty_partition_leaves_no_file_without_a_header(spark, tmp_path):
+    table = spark.range(4, numPartitions=4).where("id = 3")
+    write_csv(table, str(tmp_path / "out"), CsvFormat(table.schema))
+    assert [path.read_text() for path in (tmp_path / "out").glob("part-*")] == ["id\n3\n"]
+
+
 def test_line_breaks_and_header_lookalikes_are_read_back_as_written(spark, configure, tmp_path):
     texts = [("a", "b"), ("x\n\na,b\ny", '"\n"'), ("crlf\r\n", "\r"), ("#", "é"), ("a", "b")] * 20
     table, location = frame(spark, "a string, b string", texts).repartition(2), tmp_path / "out"

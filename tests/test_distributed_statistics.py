@@ -32,14 +32,18 @@ def test_exact_medians(spark, max_rows_per_bucket):
         "all equal": [0.0, -0.0] * 20,
         None: [-7.0],
     }
-    medians = exact_medians(frame(spark, "key string, x double", as_rows(groups)), ["key"], "x", "1", max_rows_per_bucket)
+    medians = exact_medians(
+        frame(spark, "key string, x double", as_rows(groups)), ["key"], "x", "1", max_rows_per_bucket
+    )
     assert {key: (n, median) for key, n, median in rows(medians)} == {
         key: (len(values), statistics.median(values)) for key, values in groups.items()
     }
 
 
 def test_weighted_medians(spark):
-    counts = frame(spark, "key int, x double, n bigint", [(1, 1.0, 3), (1, 2.0, 1), (1, 9.0, 4), (2, 1.0, 1), (2, 5.0, 2)])
+    counts = frame(
+        spark, "key int, x double, n bigint", [(1, 1.0, 3), (1, 2.0, 1), (1, 9.0, 4), (2, 1.0, 1), (2, 5.0, 2)]
+    )
     assert rows(exact_medians(counts, ["key"], "x", weight="n")) == [(1, 8, 5.5), (2, 3, 5.0)]
 
 
@@ -55,7 +59,9 @@ def test_clipped_means_do_not_depend_on_the_resolution(spark, resolution):
         None: [5],
     }
     clipped = clipped_means(frame(spark, "key string, x double", as_rows(groups)), ["key"], "x", resolution=resolution)
-    assert {key: rest for key, *rest in rows(clipped)} == {key: pytest.approx(clip(values)) for key, values in groups.items()}
+    assert {key: rest for key, *rest in rows(clipped)} == {
+        key: pytest.approx(clip(values)) for key, values in groups.items()
+    }
 
 
 def walk(links: dict, name: str | None) -> tuple:
@@ -77,14 +83,18 @@ def test_chains_of_any_length(spark, configure, broadcast_threshold):
     configure("spark.sql.autoBroadcastJoinThreshold", broadcast_threshold)
     rng = random.Random(3)
     names = [None, *map(str, range(40))]
-    edges = [(scope, name, rng.choice(names)) for scope in range(6) for name in rng.sample(names, 38) + rng.sample(names, 1)]
+    edges = [
+        (scope, name, rng.choice(names)) for scope in range(6) for name in rng.sample(names, 38) + rng.sample(names, 1)
+    ]
     edges += [(None, str(step), str(step + 1)) for step in range(300)] * 2
     edges += [(7, str(step), str(step + 1 if step < 150 else 70)) for step in range(151)]
     links = defaultdict(lambda: defaultdict(set))
     for scope, name, target in edges:
         links[scope][name].add(target)
 
-    resolved = resolve_chains(frame(spark, "scope int, name string, target string", edges), ["scope"], ["name"], ["target"])
+    resolved = resolve_chains(
+        frame(spark, "scope int, name string, target string", edges), ["scope"], ["name"], ["target"]
+    )
     expected = {(scope, name, *walk(own, name)) for scope, own in links.items() for name in own}
     assert {row[2] for row in expected} == {"resolved", "ambiguous", "incomplete", "cycle"}
     assert sorted(rows(resolved), key=str) == sorted(expected, key=str)

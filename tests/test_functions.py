@@ -31,7 +31,9 @@ def test_division_by_zero_is_infinite_in_either_mode(apply, configure, ansi):
 
 
 def test_ties_and_near_ties_go_to_the_even_digit(apply):
-    expected = {1 / 16: 0.062, 3 / 16: 0.188, -1 / 16: -0.062, 1.0005 + 5e-10: 1.0, 1.0005 + 5e-9: 1.001, INF: INF, None: None}
+    expected = {
+        1 / 16: 0.062, 3 / 16: 0.188, -1 / 16: -0.062, 1.0005 + 5e-10: 1.0, 1.0005 + 5e-9: 1.001, INF: INF, None: None
+    }
     assert apply(numeric.round_half_even("x", 3), "x double", *expected) == list(expected.values())
 
 
@@ -79,9 +81,13 @@ def test_energy_conversions(apply):
 
 def test_years_as_text(apply):
     assert apply(units.year_to_text("x"), "x double", 2025.0, None) == ["2025", None]
-    assert apply(units.text_to_year("x"), "x string", "2025", "2025\n", " 2025", "2025.0", "open") == [2025] + [None] * 4
+    assert apply(
+        units.text_to_year("x"), "x string", "2025", "2025\n", " 2025", "2025.0", "open"
+    ) == [2025] + [None] * 4
 
 
-@pytest.mark.parametrize("value", ["it's", "back\\slash\\n", "${spark.app.name}", 'two\n"lines"', "50\\%", 7, 1e-7, -INF])
+@pytest.mark.parametrize(
+    "value", ["it's", "back\\slash\\n", "${spark.app.name}", 'two\n"lines"', "50\\%", 7, 1e-7, -INF]
+)
 def test_constants_survive_being_spelt_in_sql(spark, value):
     assert spark.range(1).selectExpr(literal(value)).first()[0] == value

@@ -187,6 +187,11 @@ def test_the_history_is_stored_with_its_cells(spark, sample_folder, output):
     assert {"valid_to", "y2005", "y2050"} <= set(current_edition(spark, output).read("assumption_history").columns)
 
 
+def test_a_first_load_that_finds_nothing_still_records_its_cut_off(tables_with, output):
+    assert refresh_baseline(tables_with(), output, until=JANUARY).isEmpty()
+    assert rows(refresh_baseline(tables_with(), output).groupBy("refreshed").count()) == [(True, 10)]
+
+
 def test_a_refresh_redoes_only_the_touched_regions(spark, tables_with, output):
     clean = clean_tables()
     tables = tables_with(

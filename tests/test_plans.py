@@ -55,7 +55,12 @@ def test_raw_runs_are_aggregated_before_they_are_shuffled(study):
 
 
 @pytest.mark.parametrize(
-    "query", [harmonization.simulation_translate, harmonization.outlook_translate, tables.pivot_longer, tables.interpolate_clamped]
+    "query", [
+        harmonization.simulation_translate,
+        harmonization.outlook_translate,
+        tables.pivot_longer,
+        tables.interpolate_clamped,
+    ]
 )
 def test_row_by_row_queries_do_not_shuffle(spark, study, query):
     assert shuffles(query(spark, study.tables.folder)) == 0

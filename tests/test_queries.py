@@ -22,7 +22,9 @@ WITHOUT_SQL = {
     "price_path_clusters",
 }
 
-UNSCALABLE = re.compile(r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|Window .*\n.*\n.*SinglePartition")
+UNSCALABLE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|Window .*\n.*\n.*SinglePartition"
+)
 
 
 def queries_and_sql():

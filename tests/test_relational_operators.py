@@ -69,7 +69,11 @@ class TestJoins:
 
     @pytest.fixture
     def mapping(self, spark):
-        return frame(spark, "key string, name string", [("one", "a"), ("twice", "b"), ("twice", "b"), ("blank", None), (None, "c")])
+        return frame(
+            spark,
+            "key string, name string",
+            [("one", "a"), ("twice", "b"), ("twice", "b"), ("blank", None), (None, "c")],
+        )
 
     def test_a_lookup_explains_each_failure_and_keeps_the_row_count(self, spark, mapping):
         wanted = frame(spark, "key string", [("one",), ("twice",), ("blank",), ("absent",), (None,)])
@@ -87,13 +91,17 @@ class TestJoins:
             lookups.strict_lookup(frame(spark, "key string", [("one",), (key,)]), mapping, ["key"], ["name"])
 
     def test_bad_mapping_rows_that_nothing_uses_are_allowed(self, spark, mapping):
-        assert rows(lookups.strict_lookup(frame(spark, "key string", [("one",)]), mapping, ["key"], ["name"])) == [("one", "ok", "a")]
+        assert rows(
+            lookups.strict_lookup(frame(spark, "key string", [("one",)]), mapping, ["key"], ["name"])
+        ) == [("one", "ok", "a")]
 
     def test_an_upsert_replaces_whole_rows_and_can_be_repeated(self, spark):
         base = frame(spark, "key string, early int, late int", [("a", 1, 1), (None, 2, 2), (None, 3, 3)])
         updates = frame(spark, "key string, early int", [(None, 8), ("c", 9)])
         merged = merges.upsert(base, updates, ["key"])
-        assert rows(merged) == rows(merges.upsert(merged, updates, ["key"])) == [(None, 8, None), ("a", 1, 1), ("c", 9, None)]
+        assert rows(merged) == rows(merges.upsert(merged, updates, ["key"])) == [
+            (None, 8, None), ("a", 1, 1), ("c", 9, None)
+        ]
 
     def test_only_later_rows_supersede(self, spark):
         incoming = frame(spark, "key string, at int", [("old", 1), ("same", 2), ("new", 3), ("new", 4), (None, 1)])
@@ -118,7 +126,9 @@ class TestReshaping:
         assert rows(reshape.require_single_cells(again, ["id"])) == rows(wide)
 
     def test_two_rows_for_one_cell_stop_the_pivot_even_if_both_are_null(self, spark):
-        long = frame(spark, "id string, label string, x int", [("fine", "a", 1), ("bad", "a", None), ("bad", "a", None)])
+        long = frame(
+            spark, "id string, label string, x int", [("fine", "a", 1), ("bad", "a", None), ("bad", "a", None)]
+        )
         pivoted = reshape.pivot_wider(long, ["id"], "label", "x", {"a": "a", "b": "b"})
         with pytest.raises(IntegrityError, match="bad"):
             reshape.require_single_cells(pivoted, ["id"])
@@ -126,18 +136,24 @@ class TestReshaping:
     def test_derived_rows_leave_the_originals_alone(self, spark):
         table = frame(spark, "label string, x double", [("big", 100.0), ("small", 1.0), (None, 2.0)])
         assert rows(reshape.clone_category(table, "label", "big", "truck")) == rows(table) + [("truck", 100.0)]
-        assert rows(reshape.derive_share_rows(table, "label", "big", "tax", 0.09, ["x"])) == rows(table) + [("tax", 9.0)]
+        assert rows(
+            reshape.derive_share_rows(table, "label", "big", "tax", 0.09, ["x"])
+        ) == rows(table) + [("tax", 9.0)]
 
 
 def test_a_crosswalk_fans_out_excludes_and_overrides(spark):
-    first = frame(spark, "source string, bridge string", [("two", "b"), ("none", "z"), ("PHEV", "b"), ("HEV", "a"), (None, "a")])
+    first = frame(
+        spark, "source string, bridge string", [("two", "b"), ("none", "z"), ("PHEV", "b"), ("HEV", "a"), (None, "a")]
+    )
     second = frame(spark, "bridge string, target string", [("a", "A"), ("a", "A"), ("b", "B"), ("b", None)])
     chained = compose_crosswalk(first, second, "source", "bridge", "target", exclude="PH", overrides={"HEV": "Hybrid"})
     assert rows(chained.drop("bridge")) == [(None, "A"), ("HEV", "Hybrid"), ("none", None), ("two", None), ("two", "B")]
 
 
 def test_a_factor_is_a_ratio_of_means_and_not_a_mean_of_ratios(spark):
-    figures = [("a", "Mid", 100.0), ("b", "Mid", 300.0), ("a", "Advanced", 50.0), ("b", "Advanced", 300.0), ("c", "Mid", 1.0)]
+    figures = [
+        ("a", "Mid", 100.0), ("b", "Mid", 300.0), ("a", "Advanced", 50.0), ("b", "Advanced", 300.0), ("c", "Mid", 1.0)
+    ]
     mapping = frame(spark, "fine string, coarse string", [("a", "cars"), ("b", "cars")])
     table = frame(spark, "fine string, scenario string, x double", figures)
     rolled_up = rollup_by_mapping(table, mapping, ["fine"], ["coarse"], ["coarse", "scenario"], ["x"])
@@ -148,7 +164,9 @@ def test_a_factor_is_a_ratio_of_means_and_not_a_mean_of_ratios(spark):
 
 
 def test_rebasing_needs_both_years_in_the_index(spark):
-    index = frame(spark, "year bigint, deflator double", [(2005, 91.988), (2022, 133.636), (2023, 138.444), (1900, 0.0)])
+    index = frame(
+        spark, "year bigint, deflator double", [(2005, 91.988), (2022, 133.636), (2023, 138.444), (1900, 0.0)]
+    )
     prices = frame(spark, "dollar_year int", [(1900,), (2022,), (2023,), (2024,)]).withColumn("price", F.lit(30000.0))
     restated = [price for _, price, _ in rows(rebase_currency(prices, index, "dollar_year", 2005, ["price"]))]
     assert restated == [None, pytest.approx(20650.423539), pytest.approx(19933.258213), None]

@@ -45,7 +45,9 @@ def test_completion_adds_the_grid_and_keeps_years_off_it(spark):
 
 
 def test_completion_of_a_grid_longer_than_one_bit_mask(spark):
-    completed = complete_grid(frame(spark, POINTS, [(1, 63, 1.0), (1, 64, 1.0), (1, 130, 1.0)]), ["key"], "year", Grid(0, 140))
+    completed = complete_grid(
+        frame(spark, POINTS, [(1, 63, 1.0), (1, 64, 1.0), (1, 130, 1.0)]), ["key"], "year", Grid(0, 140)
+    )
     assert [year for _, year, _, _ in rows(completed)] == list(range(141))
 
 
@@ -94,7 +96,10 @@ class TestSplice:
 
     @staticmethod
     def align(spark, secondary: dict, trusted: dict, anchor: int = 2023):
-        sources = [frame(spark, "key int, year int, x double", [(None, *point) for point in source.items()]) for source in (secondary, trusted)]
+        sources = [
+            frame(spark, "key int, year int, x double", [(None, *point) for point in source.items()])
+            for source in (secondary, trusted)
+        ]
         return align_sources(*sources, ["key"], "year", {"cost": "x"}, GRID, anchor)
 
     def spliced(self, spark, secondary: dict, trusted: dict, anchor: int = 2023) -> dict:

@@ -5,11 +5,10 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from seamline import Feed, Tables
+from seamline import Feed, KeyedTable, Tables
 from seamline.folders import Folder
 from seamline.queries import feeds_sql, files_sql
 from seamline.session import DEFAULTS
-from seamline.sources.records import reject_schema
 from seamline.streaming import outlook, revisions, runs
 from tests.comparison import assert_same_table, run_sql
 from tests.inputs import awkward_tables, run, write_tables
@@ -60,7 +59,9 @@ def test_shuffled_batches_with_a_restart_and_a_replay(spark, configure, tmp_path
 
 
 def test_whole_runs_go_to_two_separate_places(spark, tmp_path):
-    folder = write_tables(tmp_path / "input", {"sim_runs": [run(1, notes="kept"), run(1, notes="kept"), run(2, progress=None)]})
+    folder = write_tables(
+        tmp_path / "input", {"sim_runs": [run(1, notes="kept"), run(1, notes="kept"), run(2, progress=None)]}
+    )
     runs.ingest_runs(Feed(Tables(spark, folder), str(tmp_path / "output")))
     for destination, expected in {"stored": [(1, "kept")], "quarantined": [(2, None)]}.items():
         [place] = (tmp_path / "output").glob(f"runs/*/rows/destination={destination}")
@@ -68,7 +69,6 @@ def test_whole_runs_go_to_two_separate_places(spark, tmp_path):
 
 
 def test_superseded_files_are_quarantined_too(spark, awkward_folder, tmp_path):
-    feed = Feed(Tables(spark, awkward_folder), str(tmp_path))
-    outlook.ingest_outlook_files(feed)
+    outlook.ingest_outlook_files(Feed(Tables(spark, awkward_folder), str(tmp_path)))
     expected = run_sql(f"FROM ({files_sql.CSV_REJECTS}) WHERE kind = 'outlook'", awkward_folder)
-    assert_same_table(feed.table("quarantine", reject_schema(), ["file_id"]).read(), expected)
+    assert_same_table(KeyedTable.open(spark, str(tmp_path / "quarantine")).read(), expected)
