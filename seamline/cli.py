@@ -24,6 +24,8 @@ from seamline.streaming import revisions as revision_streams
 from seamline.streaming import runs as run_streams
 from seamline.streaming.feed import Feed
 
+GLOB_CHARACTERS = "*?[]{}"
+
 
 def _saving(name: str, job: Job) -> Job:
     """A job that only returns its result, made to write it too."""
@@ -86,7 +88,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = open_session(SparkSession.builder.appName("seamline"))
     try:
         print(options.command(spark, options))
-    except (IntegrityError, SchemaError) as refusal:
+    except (FileNotFoundError, IntegrityError, SchemaError) as refusal:
         print(f"seamline: {refusal}", file=sys.stderr)
         return 1
     return 0
@@ -118,6 +120,18 @@ def _inputs(spark: SparkSession, options: argparse.Namespace) -> Tables:
     return Tables(spark, options.input, read_mappings(spark, options.mappings) if options.mappings else {})
 
 
+def _positive(text: str) -> int:
+    if not text.isdecimal() or int(text) < 1:
+        raise argparse.ArgumentTypeError("must be a positive whole number")
+    return int(text)
+
+
+def _plain_path(text: str) -> str:
+    if set(text) & set(GLOB_CHARACTERS):
+        raise argparse.ArgumentTypeError(f"must hold none of {GLOB_CHARACTERS}, which Spark reads as a pattern")
+    return text
+
+
 def _instant(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
     return moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc)
@@ -136,17 +150,19 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("name", choices=choices, metavar="NAME", help="one of the names below")
             sub.epilog = f"names:{listing}"
         sub.add_argument("--input", required=True, help="the folder that holds <table>.parquet")
-        sub.add_argument("--output", required=True, help="the folder to publish in")
+        sub.add_argument("--output", required=True, type=_plain_path, help="the folder to publish in")
         sub.set_defaults(command=command)
         return sub
 
     run = add("run", _run, "run a batch job", JOBS)
     run.add_argument("--strict", action="store_true", help="publish nothing if any row is rejected")
     run.add_argument("--deliveries", help="read CSV files from <folder>/<kind>/<region>/ and not from csv_files")
-    run.add_argument("--csv-parts", type=int, help="files per published CSV table (default: one per task)")
+    run.add_argument("--csv-parts", type=_positive, help="files per published CSV table (default: one per task)")
     add("query", _query, "write one query's result as Parquet", QUERIES)
     stream = add("stream", _stream, "bring a streaming job's tables up to date", STREAMS)
-    stream.add_argument("--files-per-batch", type=int, default=Feed.files_per_batch, help="(default: %(default)s)")
+    stream.add_argument(
+        "--files-per-batch", type=_positive, default=Feed.files_per_batch, help="(default: %(default)s)"
+    )
     stream.add_argument("--interval", help="keep running and look for new files this often, such as '5 minutes'")
     refresh = add("refresh", _refresh, "bring a stored baseline up to date", {})
     refresh.add_argument(

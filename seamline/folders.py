@@ -28,6 +28,12 @@ class Folder:
         system, path = self._resolve()
         return system.exists(path)
 
+    def require(self) -> str:
+        """The location, which must exist."""
+        if not self.exists():
+            raise FileNotFoundError(f"{self} does not exist")
+        return self.location
+
     def modified_millis(self) -> int:
         system, path = self._resolve()
         return system.getFileStatus(path).getModificationTime()

@@ -34,6 +34,8 @@ def read_csv(spark: SparkSession, path: str, fields: Sequence[Field] | None = No
 def read_mappings(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """Those mapping tables that ``folder`` holds as ``<table>.csv``, ready for ``Tables.replacing``."""
     paths = {name: path for name in MAPPINGS if (path := Folder(spark, folder) / f"{name}.csv").exists()}
+    if not paths:
+        raise FileNotFoundError(f"{folder} holds none of {', '.join(f'{name}.csv' for name in MAPPINGS)}")
 
     def read(name: str) -> DataFrame:
         schema = SCHEMAS[name]

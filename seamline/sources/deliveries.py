@@ -73,7 +73,7 @@ class Deliveries:
         A file's ``received_at`` is its modification time, and its ``file_id`` a hash of those last
         three parts of its path. A large file is read by many tasks.
         """
-        text = spark.read.text(location, lineSep="\n", recursiveFileLookup=True)
+        text = spark.read.text(Folder(spark, location).require(), lineSep="\n", recursiveFileLookup=True)
         runs = stage(_runs_of_lines(text, lines_per_piece))
         parts = "transform(slice(split(path, '/'), -3, 3), part -> url_decode(replace(part, '+', '%2B'))) AS parts"
         labels = [

@@ -19,6 +19,7 @@ from pyspark.sql.types import (
 )
 
 from seamline.errors import SchemaError
+from seamline.folders import Folder
 from seamline.operators.columns import schema_problems
 from seamline.parallel import together
 from seamline.vocabulary import ASSUMPTION_LABELS, CONTROL_LABELS, REVISED_YEAR_COLUMNS, YEAR_COLUMNS
@@ -110,6 +111,7 @@ class Tables:
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files. The braces let it be one file as well as a folder."""
+        Folder(self.spark, self._path(name)).require()
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -121,4 +123,4 @@ class Tables:
     def _stored_schema(self, name: str) -> StructType:
         if name in self.substitutes:
             return self.substitutes[name].schema
-        return self.spark.read.parquet(self._path(name)).schema
+        return self.spark.read.parquet(Folder(self.spark, self._path(name)).require()).schema

@@ -63,6 +63,21 @@ def test_a_refusal_is_a_message_and_an_exit_code(command, sample_folder):
     assert code == 1 and "nothing was published" in message
 
 
+@pytest.mark.parametrize(
+    "arguments",
+    [
+        ["run", "splice", "--input"],
+        ["run", "validate-deliveries", "--deliveries"],
+        ["run", "name-technologies", "--mappings"],
+        ["stream", "monitor-deliveries", "--input"],
+    ],
+)
+def test_a_mistyped_folder_is_refused(command, sample_folder, tmp_path, arguments):
+    *job, option = arguments
+    code, message = command(*job, "--input", sample_folder, option, str(tmp_path / "mistyped"))
+    assert code == 1 and str(tmp_path / "mistyped") in message
+
+
 def test_results_are_written_where_the_command_says(spark, command, sample_folder):
     _, location = command("query", "pivot_longer", "--input", sample_folder)
     assert "year" in spark.read.parquet(location).columns
