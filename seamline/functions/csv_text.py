@@ -20,8 +20,8 @@ SQL_TYPES = {"c": "string", "n": "double", "i": "int"}
 
 # What a present field of each numeric type must look like.
 NUMBER_PATTERNS = {
-    "i": r"\A-?[0-9]{1,9}\z",
-    "n": r"\A(?:[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|-?Inf)\z",
+    "i": r"-?[0-9]{1,9}",
+    "n": r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?|-?Inf",
 }
 
 _SOUND_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
@@ -51,9 +51,9 @@ def field_text(field: str) -> str:
     return f"""if({field} IN ('', '{MISSING}', '""', '"{MISSING}"'), NULL, {unquote(field)})"""
 
 
-def is_number(text: str, letter: str) -> str:
-    """SQL: the text is a well-formed int (``i``) or double (``n``)."""
-    return f"{text} RLIKE r'{NUMBER_PATTERNS[letter]}'"
+def are_numbers(letter: str, *texts: str) -> str:
+    """SQL: each text is null or a well-formed int (``i``) or double (``n``). One match serves them all."""
+    return rf"concat_ws('\n', {', '.join(texts)}) RLIKE r'\A(?:(?:{NUMBER_PATTERNS[letter]})(?:\n|\z))*+\z'"
 
 
 def type_letters(schema: StructType) -> str:

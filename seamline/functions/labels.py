@@ -24,7 +24,7 @@ def if_else(condition: Column, if_true: Any, if_false: Any) -> Column:
     return F.when(condition, if_true).when(~condition, if_false)
 
 
-def recode(label: ColumnOrName, targets: Mapping[str, Constant]) -> Column:
+def recode(label: ColumnOrName, targets: Mapping[Constant, Constant]) -> Column:
     """Translate labels by exact match; a label that is not listed becomes null."""
     pairs = literals(side for pair in targets.items() for side in pair)
     return F.try_element_at(F.expr(f"map({pairs})"), as_column(label))

@@ -4,12 +4,15 @@ A missing size class is a category like any other here. With plain equality an u
 the old row for it beside the new one.
 """
 
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seamline.functions.labels import recode
+from seamline.functions.names import as_column
 from seamline.operators.columns import rename_columns, require_columns, select_columns
 
 # Column names shared by both sides, or left names mapped to right names.
@@ -18,6 +21,7 @@ JoinKeys = Sequence[str] | Mapping[str, str]
 SUFFIXES = ("_left", "_right")
 MAX_BROADCAST_ROWS = 50_000
 MAX_BROADCAST_BYTES = 8 << 20
+N_BUCKETS = 16_384
 
 
 def key_pairs(on: JoinKeys) -> dict[str, str]:
@@ -51,28 +55,37 @@ def join_skewed(
 ) -> DataFrame:
     """``join_on`` for a left side in which one key may hold much of the table; ``right`` has few rows per key.
 
-    If Spark will broadcast ``right`` there is nothing to do. Otherwise each key that exceeds one
-    shuffle partition's share of ``left`` is salted into as many parts as it has shares, and its
-    right rows are copied to each part. There are fewer such keys than partitions, which bounds the
-    broadcast list of them. The salt is the input partition's number, so a retry repeats it.
+    If Spark will broadcast ``right`` there is nothing to do. Otherwise one narrow scan counts the
+    left rows per hash bucket of the key. A bucket that exceeds a shuffle partition's share is
+    salted into as many parts as it has shares, and its right rows are copied to each part. The salt
+    comes from a row's whole-number columns and its input partition, so a retried task repeats it
+    and even exact copies are spread.
     """
-    if will_be_broadcast(right):
-        return join_on(left, right, on, how, suffixes)
     pairs = key_pairs(on)
-    n_partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = left.groupBy(*pairs).agg(F.expr("count(*) AS _rows"))
-    parts = F.ceil(F.col("_rows") * n_partitions / sizes.agg(F.sum("_rows")).scalar()).alias("_parts")
-    hot_keys = F.broadcast(sizes.select(*pairs, parts).where("_parts > 1"))
-
-    salted = join_on(left, hot_keys, list(pairs), "left").withColumn(
-        "_salt", F.expr("spark_partition_id() % coalesce(_parts, 1)")
-    )
-    copied = join_on(right, hot_keys, {theirs: ours for ours, theirs in pairs.items()}, "left").withColumn(
-        "_salt", F.expr("explode(sequence(0, coalesce(_parts, 1) - 1))")
-    )
-    return join_on(
-        salted.drop("_parts"), copied.drop("_parts"), pairs | {"_salt": "_salt"}, how, suffixes
-    ).drop("_salt")
+    hot_buckets = {} if will_be_broadcast(right) else _parts_per_hot_bucket(left, pairs)
+    if not hot_buckets:
+        return join_on(left, right, on, how, suffixes)
+
+    def n_parts(keys: Iterable[str]) -> Column:
+        return F.nvl(recode(_bucket(keys), hot_buckets), F.lit(1))
+
+    types = dict(left.dtypes)
+    seeds = [as_column(name) for name, kind in types.items() if kind in ("int", "bigint")]
+    salted = left.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *seeds), n_parts(pairs)))
+    hashed_alike = [f"try_cast({theirs} AS {types[ours]})" for ours, theirs in pairs.items()]
+    copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_parts(hashed_alike) - 1)))
+    return join_on(salted, copied, pairs | {"_salt": "_salt"}, how, suffixes).drop("_salt")
+
+
+def _bucket(keys: Iterable[str]) -> Column:
+    return F.expr(f"int(pmod(xxhash64({', '.join(keys)}), {N_BUCKETS}))")
+
+
+def _parts_per_hot_bucket(df: DataFrame, keys: Iterable[str]) -> dict[int, int]:
+    sizes = dict(df.groupBy(_bucket(keys)).count().collect())
+    n_partitions = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), N_BUCKETS // 4)
+    share = sum(sizes.values()) / n_partitions
+    return {bucket: math.ceil(size / share) for bucket, size in sizes.items() if size > share}
 
 
 def will_be_broadcast(df: DataFrame) -> bool:

@@ -2,17 +2,21 @@
 
 from pyspark.sql import SparkSession
 
-# These two cannot be changed once the session exists. Recording a Python call site for every
-# column, and a class loader for every session, slow down planning and code generation.
+# These cannot be changed once the session exists. All three shorten planning and code generation.
 STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
 # Applied only where spark-submit or the cluster has not chosen a value.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Filling series and parsing text cost a lot per byte, so small shuffles should still use all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # The quantile and distinct-count sketches are small, and fall back to a sort after only 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seamline.functions.csv_text import field_text, is_number, is_soundly_quoted, split_fields
+from seamline.functions.csv_text import are_numbers, field_text, is_soundly_quoted, split_fields
 from seamline.functions.labels import ascii_lower
 from seamline.sources.deliveries import Deliveries
 from seamline.sources.records import HEADER_NAMES, preamble_entry, spread_evenly
@@ -64,7 +64,10 @@ def _declared_columns(pieces: DataFrame) -> DataFrame:
 
 def _observed_columns(pieces: DataFrame) -> DataFrame:
     width = f"""CASE
-        WHEN text IS NULL THEN NULL WHEN {is_number("text", "i")} THEN 1 WHEN {is_number("text", "n")} THEN 2 ELSE 3
+        WHEN text IS NULL THEN NULL
+        WHEN {are_numbers("i", "text")} THEN 1
+        WHEN {are_numbers("n", "text")} THEN 2
+        ELSE 3
     END"""
     return (
         spread_evenly(pieces)

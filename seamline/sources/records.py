@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from seamline.functions.csv_text import SQL_TYPES, field_text, is_number, is_soundly_quoted, split_fields, unquote
+from seamline.functions.csv_text import (
+    NUMBER_PATTERNS,
+    SQL_TYPES,
+    are_numbers,
+    field_text,
+    is_soundly_quoted,
+    split_fields,
+    unquote,
+)
 from seamline.functions.labels import first_that_applies
 from seamline.functions.names import quoted
 from seamline.sources.deliveries import Deliveries
@@ -123,17 +131,16 @@ def _with_header_checked(pieces: DataFrame, layouts: Sequence[Layout]) -> DataFr
 
 
 def _has_bad_number(layout: Layout) -> Column:
-    tests = [
-        f"NOT {is_number(f'texts[{slot}]', field.letter)}"
-        for slot, field in enumerate(layout.fields)
-        if field.letter != "c"
-    ]
+    tests = []
+    for letter in NUMBER_PATTERNS:
+        if texts := [f"texts[{slot}]" for slot, field in enumerate(layout.fields) if field.letter == letter]:
+            tests.append(f"NOT {are_numbers(letter, *texts)}")
     return F.expr(" OR ".join(tests) or "false")
 
 
 def _typed_record(layout: Layout) -> Column:
     values = [
-        f"try_cast(texts[{slot}] AS {SQL_TYPES[field.letter]}) AS {quoted(field.name)}"
+        f"try_cast(get(texts, {slot}) AS {SQL_TYPES[field.letter]}) AS {quoted(field.name)}"
         for slot, field in enumerate(layout.fields)
     ]
     return F.when(F.col("kind") == layout.kind, F.expr(f"struct({', '.join(values)})"))

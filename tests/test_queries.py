@@ -3,6 +3,7 @@
 import importlib
 import inspect
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -36,13 +37,29 @@ def queries_and_sql():
                 yield pytest.param(query, getattr(statements, name.upper()), id=name)
 
 
+@pytest.fixture(scope="module")
+def outcomes(spark, request):
+    """The rows and DataFrame of every selected case. Planning takes most of the time, so several run at once."""
+
+    def run(query, folder):
+        result = query(spark, folder)
+        return result.toArrow(), result
+
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["query"], case["tables"]): pool.submit(run, case["query"], request.getfixturevalue(case["tables"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_folder", "awkward_folder"])
 @pytest.mark.parametrize(("query", "sql"), list(queries_and_sql()))
-def test_query_matches_its_sql(spark, request, tables, query, sql):
-    folder = request.getfixturevalue(tables)
-    expected = run_sql(sql, folder)
-    result = query(spark, folder)
+def test_query_matches_its_sql(outcomes, request, tables, query, sql):
+    expected = run_sql(sql, request.getfixturevalue(tables))
+    actual, result = outcomes[query, tables].result()
 
     assert expected.num_rows or tables == "sample_folder"
-    assert_same_table(result, expected)
+    assert_same_table(actual, expected)
     assert not UNSCALABLE.search(plan_text(result))

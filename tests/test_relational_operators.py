@@ -58,9 +58,9 @@ class TestJoins:
     def test_salting_splits_hot_keys_and_changes_no_row(self, spark, configure, how):
         configure("spark.sql.autoBroadcastJoinThreshold", -1)
         configure("spark.sql.adaptive.enabled", False)
-        key = "CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -1 ELSE id END AS key"
+        key = "CASE id % 4 WHEN 0 THEN NULL WHEN 1 THEN -1 WHEN 2 THEN 2 ELSE id END AS key"
         left = spark.range(6000, numPartitions=12).selectExpr("id", key)
-        right = spark.range(3000).selectExpr("nullif(id DIV 2 * 2, 0) AS code", "id AS x")
+        right = spark.range(3000).selectExpr("int(nullif(id DIV 2 * 2, 0)) AS code", "id AS x")
 
         joined = joins.join_skewed(left, right, {"key": "code"}, how)
         assert rows(joined) == rows(joins.join_on(left, right, {"key": "code"}, how))
