@@ -7,6 +7,11 @@ from dataclasses import dataclass, field
 from pyspark.sql import SparkSession
 
 
+def partition_number(part_file: str) -> int:
+    """The number in a name like ``part-00012-...``. Past five digits the names no longer sort by it."""
+    return int(part_file.split("-")[1])
+
+
 @dataclass(frozen=True)
 class Folder:
     """A path or URI, resolved as Spark resolves it. ``str()`` gives it back."""
@@ -46,9 +51,10 @@ class Folder:
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
     def part_sizes(self) -> dict[str, int]:
-        """The bytes in each part file directly inside, in order of name."""
+        """The bytes in each part file directly inside, in partition order."""
         system, pattern = (self / "part-*")._resolve()
-        return dict(sorted((status.getPath().getName(), status.getLen()) for status in system.globStatus(pattern)))
+        sizes = {status.getPath().getName(): status.getLen() for status in system.globStatus(pattern)}
+        return {name: sizes[name] for name in sorted(sizes, key=partition_number)}
 
     def read_note(self, name: str) -> str | None:
         """The text of a small file in this folder, or ``None`` if there is no such file."""

@@ -30,7 +30,7 @@ def refresh_baseline(tables: Tables, location: str, until: datetime | None = Non
     A region with any new row is recomputed from all its rows, since one late null can wipe out a
     mean, and its stored rows are replaced whole and marked ``refreshed``. The first call stores
     every region, unmarked. How far the input has been read is sealed together with the rows, so a
-    call that stops is simply made again.
+    call that stops is simply made again. Rows must not be added with an earlier ``received_at``.
     """
     tables.check(*BASELINE_INPUTS)
     stored = stored_baseline(tables.spark, location)

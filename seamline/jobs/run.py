@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from seamline.operators.integrity import stop_on
 from seamline.parallel import Starter, background
-from seamline.sinks.csv import CsvFormat, name_parts, write_csv
+from seamline.sinks.csv import CsvFormat, write_csv
 from seamline.sinks.editions import Edition, new_edition
 from seamline.sources.deliveries import Deliveries
 from seamline.sources.tables import Tables
@@ -19,8 +19,8 @@ class Run:
     """One execution of a job.
 
     ``strict`` stops the run on any rejected row. ``deliveries_folder`` is read in place of the
-    ``csv_files`` table. ``csv_parts`` asks for that many files per published CSV table, named after
-    it, in place of one part file per task.
+    ``csv_files`` table. ``csv_parts`` asks for that many files per published CSV table, in place
+    of one per task. ``start`` runs an action in the background; the run waits for it before sealing.
     """
 
     tables: Tables
@@ -53,8 +53,6 @@ class Run:
         elif across_files:
             df = df.repartitionByRange(*order)
         write_csv(df, self.edition.path(name), form, order)
-        if self.csv_parts:
-            name_parts(self.spark, self.edition.path(name), name)
 
     def reject(self, **rejected: DataFrame) -> None:
         """Write the rows that were set aside, one table per name, while the job goes on.

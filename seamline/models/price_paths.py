@@ -1,6 +1,8 @@
 """Grouping the outlook's price paths into a few typical shapes."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +10,13 @@ from pyspark.sql import functions as F
 from seamline import vocabulary as V
 from seamline.functions.numeric import is_positive_finite
 from seamline.operators.reshape import pivot_wider
+from seamline.parallel import together
 from seamline.plans.baseline import BASE
 from seamline.scratch import stage_and_measure
 
 PATH_YEARS = [2030, 2040, 2050]
 INDEXES = [f"index_{year}" for year in PATH_YEARS]
-MAX_RESTARTS = 10
+N_STARTS = 3
 
 
 def price_paths(outlook_means: DataFrame) -> DataFrame:
@@ -34,17 +37,22 @@ def cluster_paths(paths: DataFrame, n_clusters: int = 4) -> DataFrame:
     if n_clusters < 2:
         return paths.withColumn("cluster_no", F.lit(0))
     points = paths.withColumn("features", array_to_vector(F.array(*INDEXES)))
-    k_means = KMeans(k=n_clusters, maxIter=100, predictionCol="cluster_no", seed=0)
-    model = k_means.fit(points)
-    for seed in range(MAX_RESTARTS):
-        if all(model.summary.clusterSizes):
-            break
-        # Many equal paths can starve the default seeding. Distinct paths, weighted, cannot.
-        k_means.setParams(initMode="random", weightCol="count", seed=seed)
-        model = k_means.fit(points.groupBy("features").count())
+    model = _best_fit(points, n_clusters)
+    if not all(model.summary.clusterSizes):
+        # Many equal paths can starve the default seeding of centres. Drawing from distinct paths cannot.
+        model = _best_fit(points.groupBy("features").count(), n_clusters, initMode="random", weightCol="count")
     return model.transform(points).drop("features")
 
 
+def _best_fit(points: DataFrame, n_clusters: int, **options) -> KMeansModel:
+    """The fullest and then tightest of several fits, since k-means can settle on a poor split."""
+    estimators = [
+        KMeans(k=n_clusters, maxIter=100, predictionCol="cluster_no", seed=seed, **options) for seed in range(N_STARTS)
+    ]
+    models = together(points.sparkSession, *(partial(estimator.fit, points) for estimator in estimators))
+    return min(models, key=lambda model: (model.summary.clusterSizes.count(0), model.summary.trainingCost))
+
+
 def cluster_profiles(clustered: DataFrame) -> DataFrame:
     """Each cluster's size and mean path."""
     means = [F.avg(name).alias(name) for name in INDEXES]

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from seamline import vocabulary as V
 from seamline.functions.numeric import is_positive_finite
 from seamline.operators.clipping import clipped_means
-from seamline.plans.simulation import PERFORMANCE
-from seamline.scratch import stage
+from seamline.plans.simulation import PERFORMANCE, peer_prices
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
@@ -52,6 +51,5 @@ def heavy_regions(runs: DataFrame, one_in: int = 200) -> DataFrame:
 
 def clipped_price_means(runs: DataFrame) -> DataFrame:
     """Mean base prices of like vehicles, before and after repeatedly removing three-sigma outliers."""
-    priced = runs.where((F.col("performance") == PERFORMANCE) & is_positive_finite("msrp"))
-    prices = stage(priced.select("run_id", *V.PEER_KEYS, "msrp").distinct().drop("run_id"))
+    prices = peer_prices(runs.where((F.col("performance") == PERFORMANCE) & is_positive_finite("msrp")))
     return clipped_means(prices, V.PEER_KEYS, "msrp").withColumnsRenamed({"n_values": "n_runs", "n_cuts": "n_rounds"})

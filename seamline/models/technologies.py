@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from seamline.functions.numeric import is_finite
 from seamline.models.holdout import split
 from seamline.operators.joins import broadcast_if_small, join_on
+from seamline.plans.simulation import CASES
 from seamline.scratch import stage_and_measure
 
 FIGURES = ["year", "curb_weight_kg", "msrp", "mpgge", "wh_per_mile"]
 # Vehicle classes from light to heavy, so that one threshold can separate small from large.
 CLASSES_BY_SIZE = ["Compact", "Midsize", "Small SUV", "Midsize SUV", "Pickup"]
-CATEGORIES = {"vehicle_class": CLASSES_BY_SIZE, "progress": ["Low", "High"], "performance": ["Base", "Premium"]}
+CATEGORIES = {"vehicle_class": CLASSES_BY_SIZE, "progress": CASES, "performance": ["Base", "Premium"]}
 # Below every real figure, so that the tree can split missing values off.
 MISSING_FIGURE = -1e6
 

@@ -3,7 +3,8 @@
 What a group keeps is always an interval of values, so its whole state is one row. A pass over the
 data summarizes that interval in a fine histogram with exact moments per bucket. Any number of
 cuts can then be made on the histogram alone, exactly, until one would split a bucket. Only groups
-in which that happened need another pass.
+in which that happened need another pass. A histogram's size depends on the spread of the values,
+never on their number.
 """
 
 from collections.abc import Sequence

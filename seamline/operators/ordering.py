@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seamline.folders import partition_number
 from seamline.operators.joins import join_on
 from seamline.scratch import stage
 
@@ -27,7 +28,7 @@ def write_sorted(df: DataFrame, order: Sequence[str], location: str) -> DataFram
     stored = df.sparkSession.read.schema(df.schema).parquet(location)
     stored = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _place")
     sizes = dict(stored.groupBy("_file").count().collect())
-    files = sorted(sizes, key=lambda name: int(name.split("-")[1]))
+    files = sorted(sizes, key=partition_number)
     first_rows = list(itertools.accumulate((sizes[name] for name in files), initial=1))[:-1]
     starts = pa.table({"_file": pa.array(files, pa.string()), "_start": pa.array(first_rows, pa.int64())})
     placed = stored.join(F.broadcast(df.sparkSession.createDataFrame(starts)), "_file")

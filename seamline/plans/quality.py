@@ -13,8 +13,7 @@ from seamline.operators.medians import exact_medians
 from seamline.operators.reshape import pivot_longer
 from seamline.operators.series import fill_series, line_sql, over_series
 from seamline.plans.outlook import SCENARIO_KEYS
-from seamline.plans.simulation import CASE_KEYS, CASES, PERFORMANCE
-from seamline.scratch import stage
+from seamline.plans.simulation import CASE_KEYS, CASES, PERFORMANCE, peer_prices
 
 MAX_TYPO_DISTANCE = 2
 OUTLIER_FACTOR = 3
@@ -95,8 +94,8 @@ def missing_value_impact(translated_runs: DataFrame) -> DataFrame:
 
 def run_outliers(runs: DataFrame) -> DataFrame:
     """Runs priced over three times, or under a third of, the median of like vehicles in all regions."""
-    priced = stage(runs.where(is_finite("msrp")).select("run_id", "region", *V.PEER_KEYS, "msrp").distinct())
-    medians = broadcast_if_small(exact_medians(priced, V.PEER_KEYS, "msrp").where("median > 0"))
+    priced = runs.where(is_finite("msrp"))
+    medians = broadcast_if_small(exact_medians(peer_prices(priced), V.PEER_KEYS, "msrp").where("median > 0"))
     direction = f"""CASE
         WHEN msrp > {OUTLIER_FACTOR} * median THEN 'high'
         WHEN {OUTLIER_FACTOR} * msrp < median THEN 'low'
@@ -105,6 +104,7 @@ def run_outliers(runs: DataFrame) -> DataFrame:
         join_on(priced, medians, V.PEER_KEYS)
         .selectExpr("run_id", "region", "msrp", "median AS peer_median", "n_values AS n_peers", direction)
         .where("direction IS NOT NULL")
+        .distinct()
     )
 
 

@@ -11,6 +11,7 @@ from seamline.operators.joins import join_on
 from seamline.operators.reshape import group_means
 from seamline.operators.series import fill_series
 from seamline.plans.labels import by_variable, fuel, with_light_trucks, with_other_costs
+from seamline.scratch import stage
 
 # The technology-progress cases and the performance category that the model uses.
 CASES = ["Low", "High"]
@@ -60,3 +61,8 @@ def gap_free_series(means: DataFrame) -> DataFrame:
     filled = fill_series(means.drop("n_rows"), CASE_KEYS, "year", list(V.MEASURES.values()), V.GRID, hold_ends=True)
     series = with_other_costs(by_variable(with_light_trucks(filled.withColumn("fuel", fuel()))), ["value"])
     return series.select(*CASE_KEYS, "fuel", "variable", "year", "value")
+
+
+def peer_prices(runs: DataFrame) -> DataFrame:
+    """One ``msrp`` per distinct run with the keys of like vehicles, staged for statistics that take several passes."""
+    return stage(runs.select("run_id", *V.PEER_KEYS, "msrp").distinct().drop("run_id"))

@@ -8,7 +8,9 @@ written as text, and each task starts its own file with the preamble and header.
 import csv
 import io
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from pathlib import PurePosixPath
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,9 @@ from pyspark.sql.types import StructType
 from seamline.folders import Folder
 from seamline.functions.csv_text import format_record, type_letters
 
+# An object store renames by copying, on its own servers, so many renames are kept in flight.
+PARALLEL_RENAMES = 64
+
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
 _FIRST_IN_PARTITION = f"monotonically_increasing_id() % {1 << 33} = 0"
 _ODD_QUOTES = """(octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2"""
@@ -42,29 +47,29 @@ class CsvFormat:
 
 
 def write_csv(df: DataFrame, location: str, form: CsvFormat, order: Sequence[Column | str] = ()) -> None:
-    """Write one complete CSV file per partition of ``df``, each sorted by ``order``, to a new folder."""
+    """Write one complete file per partition of ``df``, each sorted by ``order``, to a new folder.
+
+    The files are named after the folder, and numbered in partition order if there are several.
+    """
     head = "".join(f"{line}\n" for line in form.head)
     ordered = df.sortWithinPartitions(*order) if order else df
     start = F.when(F.expr(_FIRST_IN_PARTITION), head).otherwise("")
     ordered.select(F.concat(start, format_record(form.schema))).write.option("maxRecordsPerFile", 0).text(location)
-    folder = Folder(df.sparkSession, location)
-    sizes = folder.part_sizes()
-    # Spark has just written a file for the first partition even if that had no rows.
-    for name in (name for name, size in sizes.items() if size == 0):
-        (folder / name).remove()
-    if not any(sizes.values()):
-        folder.write_note("part-00000.txt", head)
+    _name_as_csv(Folder(df.sparkSession, location), head)
 
 
-def name_parts(spark: SparkSession, location: str, stem: str) -> None:
-    """Call the files that ``write_csv`` has just written ``<stem>.csv``, numbered if there are several.
-
-    This is a separate step for small outputs, because an object store renames by copying.
-    """
-    folder = Folder(spark, location)
-    parts = list(folder.part_sizes())
-    for number, part in enumerate(parts):
-        folder.rename(part, f"{stem}.csv" if len(parts) == 1 else f"{stem}-{number:05d}.csv")
+def _name_as_csv(folder: Folder, head: str) -> None:
+    """Rename the text files that were just written. Spark writes the first even if it has no rows."""
+    stem = PurePosixPath(str(folder)).name
+    sizes = folder.part_sizes()
+    filled = [part for part, size in sizes.items() if size]
+    for part in sizes.keys() - filled:
+        (folder / part).remove()
+    if not filled:
+        folder.write_note(f"{stem}.csv", head)
+    names = [f"{stem}.csv"] if len(filled) == 1 else [f"{stem}-{number:06d}.csv" for number in range(len(filled))]
+    with ThreadPoolExecutor(PARALLEL_RENAMES) as pool:
+        list(pool.map(folder.rename, filled, names))
 
 
 def read_back(spark: SparkSession, location: str, form: CsvFormat) -> DataFrame:

@@ -85,10 +85,7 @@ class Deliveries:
 
     def latest(self) -> Deliveries:
         """Only each region's last file of each kind, whatever it holds; ties go to the highest id."""
-        return self.restricted_to(latest_per_key(self.files, ["region", "kind"], ["received_at", "file_id"]))
-
-    def restricted_to(self, files: DataFrame) -> Deliveries:
-        """The deliveries for a subset of ``self.files``."""
+        files = latest_per_key(self.files, ["region", "kind"], ["received_at", "file_id"])
         return Deliveries(files, self.pieces.join(files.select("file_id"), "file_id", "semi"))
 
 

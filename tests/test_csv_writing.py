@@ -52,7 +52,7 @@ def test_every_file_has_the_head_and_is_in_order(spark, configure, tmp_path):
     table = spark.range(100).repartition(4)
     write_csv(table, str(tmp_path / "out"), CsvFormat(table.schema, {"id": "row, no"}, {"Title": "Numbers"}), ["id"])
 
-    files = [path.read_text().splitlines() for path in (tmp_path / "out").glob("part-*")]
+    files = [path.read_text().splitlines() for path in (tmp_path / "out").glob("*.csv")]
     assert len(files) == 4
     assert all(lines[:4] == ["# Title: Numbers", "# Column types: i", "# ----------", '"row, no"'] for lines in files)
     assert all(lines[4:] == sorted(lines[4:], key=int) for lines in files)
@@ -68,7 +68,7 @@ def test_an_empty_table_still_gets_its_header(spark, tmp_path):
 def test_an_empty_partition_leaves_no_file_without_a_header(spark, tmp_path):
     table = spark.range(4, numPartitions=4).where("id = 3")
     write_csv(table, str(tmp_path / "out"), CsvFormat(table.schema))
-    assert [path.read_text() for path in (tmp_path / "out").glob("part-*")] == ["id\n3\n"]
+    assert [path.read_text() for path in (tmp_path / "out").glob("*.csv")] == ["id\n3\n"]
 
 
 def test_line_breaks_and_header_lookalikes_are_read_back_as_written(spark, configure, tmp_path):
@@ -77,7 +77,7 @@ def test_line_breaks_and_header_lookalikes_are_read_back_as_written(spark, confi
     write_csv(table, str(location), CsvFormat(table.schema))
 
     parsed = []
-    for path in location.glob("part-*"):
+    for path in location.glob("*.csv"):
         with path.open(newline="", encoding="utf-8") as file:
             parsed += [(record["a"], record["b"]) for record in csv.DictReader(file)]
     assert sorted(parsed) == sorted(texts)

@@ -40,8 +40,8 @@ def tables_with(spark, tmp_path):
 
 
 def published_files(spark, output: str, name: str) -> list[list[str]]:
-    paths = sorted(Path(current_edition(spark, output).path(name)).glob("[!._]*"))
-    return [lines for path in paths if (lines := path.read_text().splitlines())]
+    paths = sorted(Path(current_edition(spark, output).path(name)).glob("*.csv"))
+    return [path.read_text().splitlines() for path in paths]
 
 
 def test_a_strict_release_of_clean_tables_letter_for_letter(spark, tables_with, output):
@@ -143,7 +143,7 @@ def test_rejects_stop_a_strict_run_and_are_published_by_a_lenient_one(spark, tab
         execute(job, tables, output, strict=True)
     with pytest.raises(FileNotFoundError):
         current_edition(spark, output)
-    assert not list(Path(output).glob("*/*/*.txt"))
+    assert not list(Path(output).glob("*/*/*.csv"))
 
     execute(job, tables, output)
     assert "Faulty" in str(current_edition(spark, output).read(rejects).collect())
