@@ -11,6 +11,7 @@ from functools import wraps
 from pyspark.sql import SparkSession
 
 from seamline.errors import IntegrityError, SchemaError
+from seamline.folders import Folder
 from seamline.jobs import assumptions, baseline, controls, deliveries, factors, models, release, runs
 from seamline.jobs.refresh import refresh_baseline
 from seamline.jobs.run import Job, execute
@@ -101,6 +102,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> str:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> str:
+    inputs = Tables(spark, Folder(spark, options.input).require())
+    inputs.check(*inputs.stored())
     with new_edition(spark, options.output) as edition:
         edition.write(options.name, QUERIES[options.name](spark, options.input))
     return edition.path(options.name)

@@ -1,36 +1,41 @@
-"""Recognizing a run's technology from its physical figures, for when its powertrain name is no help."""
+"""Recognizing a run's technology from its physical figures, for when its powertrain name is no help.
+
+Figures are put into narrow bands first, and the tree is fitted to the distinct combinations of
+bands, weighted by their numbers of runs. Every training run counts, but what the learner has to
+hold stops growing with the data.
+"""
 
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seamline.functions.numeric import is_finite
+from seamline.functions.names import literals
 from seamline.models.holdout import split
 from seamline.operators.joins import broadcast_if_small, join_on
 from seamline.plans.simulation import CASES
-from seamline.scratch import stage_and_measure
+from seamline.scratch import stage, stage_and_measure
 
-FIGURES = ["year", "curb_weight_kg", "msrp", "mpgge", "wh_per_mile"]
-# Vehicle classes from light to heavy, so that one threshold can separate small from large.
-CLASSES_BY_SIZE = ["Compact", "Midsize", "Small SUV", "Midsize SUV", "Pickup"]
-CATEGORIES = {"vehicle_class": CLASSES_BY_SIZE, "progress": CASES, "performance": ["Base", "Premium"]}
-# Below every real figure, so that the tree can split missing values off.
-MISSING_FIGURE = -1e6
+# Each figure with the relative width of its bands.
+BAND_WIDTHS = {"mpgge": 0.03, "curb_weight_kg": 0.04, "wh_per_mile": 0.5, "msrp": 0.2}
+# Each label's values in an order that a threshold can usefully cut: classes run from light to heavy.
+CATEGORIES = {
+    "vehicle_class": ["Compact", "Midsize", "Small SUV", "Midsize SUV", "Pickup"],
+    "progress": CASES,
+    "performance": ["Base", "Premium"],
+}
+FEATURES = ["year", *BAND_WIDTHS, *CATEGORIES]
 
 
-def classify_technologies(runs: DataFrame, crosswalk: DataFrame, max_depth: int = 10) -> tuple[DataFrame, DataFrame]:
+def classify_technologies(runs: DataFrame, crosswalk: DataFrame, max_depth: int = 12) -> tuple[DataFrame, DataFrame]:
     """Each distinct run's ``split``, known and predicted technology and ``confidence``, and the test accuracy.
 
     A run is labelled if the crosswalk gives its powertrain exactly one technology. A decision tree
     learns from the training runs; its confidence is the prediction's share of the run's leaf.
     """
-    labels = (
-        crosswalk.groupBy("powertrain")
-        .agg(F.expr("if(min(technology) = max(technology), min(technology), NULL) AS technology"))
-        .transform(broadcast_if_small)
-    )
-    distinct = join_on(runs, labels, ["powertrain"], "left").select("run_id", "technology", *_features()).distinct()
+    only_technology = F.expr("if(min(technology) = max(technology), min(technology), NULL) AS technology")
+    labels = broadcast_if_small(crosswalk.groupBy("powertrain").agg(only_technology))
+    distinct = join_on(runs, labels, ["powertrain"], "left").selectExpr("run_id", "technology", *_features()).distinct()
     examples, seen = stage_and_measure(
         distinct.withColumn("split", split(F.isnotnull("technology"), "unlabelled")),
         technologies="sort_array(collect_set(if(split = 'train', technology, NULL)))",
@@ -40,16 +45,30 @@ def classify_technologies(runs: DataFrame, crosswalk: DataFrame, max_depth: int
     return predictions, _accuracy(predictions.where("split = 'test'"))
 
 
+def _features() -> list[str]:
+    """SQL for each feature as a whole number. Missing and impossible values get -1, below all real ones."""
+    bands = [
+        f"if({name} >= 0 AND {name} < double('inf'), int(log1p({name}) / {width}D), -1) AS {name}"
+        for name, width in BAND_WIDTHS.items()
+    ]
+    codes = [
+        f"int(coalesce(array_position(array({literals(known)}), {name}), -1)) AS {name}"
+        for name, known in CATEGORIES.items()
+    ]
+    return ["coalesce(year, -1) AS year", *bands, *codes]
+
+
 def _predict(examples: DataFrame, known: list[str], max_depth: int) -> DataFrame:
     """Fit a tree to the training examples and apply it to all. With nothing to learn from, nothing is proposed."""
     if not known:
         return examples.selectExpr("*", "string(NULL) AS predicted_technology", "0D AS confidence")
     technologies = F.lit(known)
-    examples = examples.withColumn("features", array_to_vector(F.array(*FIGURES, *CATEGORIES)))
+    features = array_to_vector(F.array(*FEATURES))
     label = F.array_position(technologies, F.col("technology")) - 1
-    tree = DecisionTreeClassifier(maxDepth=max_depth, maxBins=64, minInstancesPerNode=5, seed=0)
-    model = tree.fit(examples.where("split = 'train'").select("features", label.alias("label")))
-    return model.transform(examples).withColumns(
+    counted = stage(examples.where("split = 'train'").groupBy(*FEATURES, label.alias("label")).count())
+    tree = DecisionTreeClassifier(maxDepth=max_depth, maxBins=128, minInstancesPerNode=3, weightCol="count", seed=0)
+    model = tree.fit(counted.withColumn("features", features))
+    return model.transform(examples.withColumn("features", features)).withColumns(
         {
             "predicted_technology": F.get(technologies, F.col("prediction").cast("int")),
             "confidence": F.array_max(vector_to_array("probability")),
@@ -57,17 +76,7 @@ def _predict(examples: DataFrame, known: list[str], max_depth: int) -> DataFrame
     )
 
 
-def _features() -> list[Column]:
-    figures = [F.when(is_finite(name), F.col(name)).otherwise(MISSING_FIGURE).alias(name) for name in FIGURES]
-    codes = [
-        F.nvl(F.array_position(F.lit(known), F.col(name)), F.lit(0)).cast("double").alias(name)
-        for name, known in CATEGORIES.items()
-    ]
-    return figures + codes
-
-
 def _accuracy(tested: DataFrame) -> DataFrame:
     """The share of right predictions per true technology, and over all in the row with none."""
-    return tested.selectExpr("technology", "technology = predicted_technology AS is_right").rollup("technology").agg(
-        F.expr("count(*) AS n_test_runs"), F.expr("avg(int(is_right)) AS accuracy")
-    )
+    marked = tested.selectExpr("technology", "int(technology = predicted_technology) AS is_right")
+    return marked.rollup("technology").agg(F.expr("count(*) AS n_test_runs"), F.expr("avg(is_right) AS accuracy"))

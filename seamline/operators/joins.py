@@ -83,11 +83,15 @@ def _bucket(keys: Iterable[str]) -> Column:
 
 def _parts_per_hot_bucket(df: DataFrame, keys: Iterable[str]) -> dict[int, int]:
     sizes = dict(df.groupBy(_bucket(keys)).count().collect())
-    n_partitions = min(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), N_BUCKETS // 4)
-    share = sum(sizes.values()) / n_partitions
+    # A share stays several buckets wide, so that evenly filled buckets are never taken for hot ones.
+    share = sum(sizes.values()) / min(shuffle_partitions(df), N_BUCKETS // 4)
     return {bucket: math.ceil(size / share) for bucket, size in sizes.items() if size > share}
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def will_be_broadcast(df: DataFrame) -> bool:
     """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

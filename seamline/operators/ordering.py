@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seamline.folders import partition_number
-from seamline.operators.joins import join_on
+from seamline.operators.joins import join_on, shuffle_partitions
 from seamline.scratch import stage
 
-MAX_ROWS_PER_WINDOW = 100_000
+# No key this small is worth splitting, whatever its share of the table.
+MIN_HOT_ROWS = 10_000
 
 
 def write_sorted(df: DataFrame, order: Sequence[str], location: str) -> DataFrame:
@@ -41,19 +42,19 @@ def with_neighbours(
     order: Sequence[str],
     previous: str,
     following: str,
-    max_rows_per_window: int = MAX_ROWS_PER_WINDOW,
+    min_hot_rows: int = MIN_HOT_ROWS,
 ) -> DataFrame:
     """Add each row's ``position`` among those of its key, and a value from either neighbour.
 
     ``order`` must be unique within a key. The column ``previous`` of the row before is added as
     ``previous``, and the column ``following`` of the row after as ``following``.
 
-    If any key has more than ``max_rows_per_window`` rows, the table is cut into ranges. Windows
+    If any key exceeds a shuffle partition's share of the rows, the table is cut into ranges. Windows
     then run per range, and one summary row per key and range carries the values across the cuts.
     """
     by_key, in_order = ", ".join(keys), ", ".join(order)
-    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if largest <= max_rows_per_window:
+    largest, total = df.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
+    if not total or largest <= max(min_hot_rows, total / shuffle_partitions(df)):
         window = f"OVER (PARTITION BY {by_key} ORDER BY {in_order})"
         return df.selectExpr(
             "*",

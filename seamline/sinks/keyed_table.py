@@ -18,8 +18,8 @@ class KeyedTable:
     """A full copy followed by editions that each hold only the rows of the keys they replace.
 
     An update costs as much as the rows it changes, appears all at once, and changes nothing when
-    it is applied again. After ``max_updates`` of them the next is folded into a new full copy,
-    which bounds the cost of reading. A table has one writer at a time.
+    it is applied again. More than ``max_updates`` of them are folded into a new full copy, which
+    bounds the cost of reading. A table has one writer at a time.
     """
 
     spark: SparkSession
@@ -40,28 +40,31 @@ class KeyedTable:
         return next((edition.note for edition in sealed_editions(self.spark, self.location)), None)
 
     def read(self) -> DataFrame:
-        return self._merge([self._contents(edition) for edition in self._live_editions()])
+        return self._merge(self._live_editions())
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None, **note) -> DataFrame:
-        """Make ``rows`` the only rows of their keys. Returns what was written, which includes them.
+        """Make ``rows`` the only rows of their keys, and return them as stored. They are computed once.
 
         ``keys``, if given, lists all the keys to replace, so that one without rows is emptied.
         """
-        rows = rows.select(*self.schema.names)
         live = self._live_editions()
-        full_copy = not live or len(live) > self.max_updates
-        if full_copy:
-            rows = self._merge([*map(self._contents, live), (rows, rows if keys is None else keys)])
-        lists_keys = keys is not None and not full_copy
-        note |= {"keys": list(self.keys), "full_copy": full_copy, "lists_keys": lists_keys}
+        edition, written = self._publish(rows, keys if live else None, note, full_copy=not live)
+        if len(live) > self.max_updates:
+            superseded = [*live, edition]
+            full_copy, _ = self._publish(self._merge(superseded), None, note, full_copy=True)
+            self._remove_own_editions(keep=[*superseded, full_copy])
+        return written
+
+    def _publish(
+        self, rows: DataFrame, keys: DataFrame | None, note: dict, full_copy: bool
+    ) -> tuple[Edition, DataFrame]:
+        note = note | {"keys": list(self.keys), "full_copy": full_copy, "lists_keys": keys is not None}
         with new_edition(self.spark, self.location, **note) as edition:
-            if lists_keys:
+            written = edition.write("rows", rows.select(*self.schema.names))
+            if keys is not None:
                 edition.write("keys", keys.select(*self.keys))
-            written = edition.write("rows", rows)
-        if full_copy:
-            self._remove_own_editions(keep=live)
         self._own_editions.append(edition)
-        return written
+        return edition, written
 
     def _remove_own_editions(self, keep: list[Edition]) -> None:
         """Stop a long run from filling the disk. What has only just been superseded may still be being read."""
@@ -78,16 +81,19 @@ class KeyedTable:
                 break
         return live
 
-    def _contents(self, edition: Edition) -> tuple[DataFrame, DataFrame]:
-        rows = self.spark.read.schema(self.schema).parquet(edition.path("rows"))
-        return rows, edition.read("keys") if edition.note["lists_keys"] else rows
-
-    def _merge(self, layers: list[tuple[DataFrame, DataFrame]]) -> DataFrame:
-        """Each key's rows from the last layer, a pair of rows and replaced keys, that names it."""
-        if len(layers) < 2:
-            return layers[0][0] if layers else self.spark.createDataFrame([], self.schema)
-        rows = [rows.withColumn("_layer", F.lit(place)) for place, (rows, _) in enumerate(layers)]
-        named = [keys.select(*self.keys, F.lit(place).alias("_layer")) for place, (_, keys) in enumerate(layers)]
-        last_named = union_by_name(*named[1:]).groupBy(*self.keys).agg(F.max("_layer").alias("_last"))
+    def _merge(self, editions: list[Edition]) -> DataFrame:
+        """Each key's rows from the last of these editions that names it."""
+        if not editions:
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in self.schema]
+            return self.spark.range(1).select(*nulls).where("false")
+        reader = self.spark.read.schema(self.schema)
+        if len(editions) == 1:
+            return reader.parquet(editions[0].path("rows"))
+        rows, named = [], []
+        for place, edition in enumerate(editions):
+            keys_from = "keys" if edition.note["lists_keys"] else "rows"
+            rows.append(reader.parquet(edition.path("rows")).selectExpr("*", f"{place} AS _edition"))
+            named.append(reader.parquet(edition.path(keys_from)).selectExpr(*self.keys, f"{place} AS _edition"))
+        last_named = union_by_name(*named[1:]).groupBy(*self.keys).agg(F.max("_edition").alias("_last"))
         merged = join_skewed(union_by_name(*rows), last_named, self.keys, "left")
-        return merged.where("_layer = coalesce(_last, 0)").select(*self.schema.names)
+        return merged.where("_edition = coalesce(_last, 0)").select(*self.schema.names)

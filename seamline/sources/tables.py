@@ -94,6 +94,10 @@ class Tables:
         """The same inputs, with some taken from elsewhere: a catalog, parsed files or a filter."""
         return Tables(self.spark, self.folder, {**self.substitutes, **tables})
 
+    def stored(self) -> list[str]:
+        """The names of the tables that the folder holds."""
+        return [name for name in SCHEMAS if Folder(self.spark, self._path(name)).exists()]
+
     def check(self, *names: str) -> None:
         """Raise one ``SchemaError`` for all that is wrong with these tables' columns and types.
 

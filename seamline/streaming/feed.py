@@ -23,6 +23,7 @@ class Feed:
     location: str
     files_per_batch: int | None = 1000
     interval: str | None = None
+    max_updates: int = KeyedTable.max_updates
 
     @property
     def spark(self) -> SparkSession:
@@ -36,7 +37,7 @@ class Feed:
         return self.tables.replacing(**{name: self.stream(name) for name in names})
 
     def table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.location}/{name}", schema, keys)
+        return KeyedTable(self.spark, f"{self.location}/{name}", schema, keys, self.max_updates)
 
     def consume(self, stream: DataFrame, handle: Callable[[DataFrame], object]) -> None:
         """Give ``handle`` the new or changed rows of each batch. After a stop it may get a batch again."""

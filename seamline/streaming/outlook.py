@@ -34,9 +34,12 @@ def track_outlook_factors(feed: Feed) -> DataFrame:
     stored_factors = feed.table("outlook_factors", factors_of(means).schema, factors.FACTOR_KEYS)
 
     def update(batch: DataFrame) -> None:
-        scope = ["region", "technology", "year"]
-        changed = stored_means.replace(batch).select(*scope)
-        stored_factors.replace(factors_of(stored_means.read().join(changed, scope, "semi")))
+        has_earlier_means = stored_means.note() is not None
+        affected = stored_means.replace(batch)
+        if has_earlier_means:
+            scope = ["region", "technology", "year"]
+            affected = stored_means.read().join(affected.select(*scope), scope, "semi")
+        stored_factors.replace(factors_of(affected))
 
     feed.consume(means, update)
     return stored_factors.read()

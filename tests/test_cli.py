@@ -70,6 +70,7 @@ def test_a_refusal_is_a_message_and_an_exit_code(command, sample_folder):
         ["run", "validate-deliveries", "--deliveries"],
         ["run", "name-technologies", "--mappings"],
         ["stream", "monitor-deliveries", "--input"],
+        ["query", "pivot_longer", "--input"],
     ],
 )
 def test_a_mistyped_folder_is_refused(command, sample_folder, tmp_path, arguments):

@@ -100,13 +100,13 @@ def test_chains_of_any_length(spark, configure, broadcast_threshold):
     assert sorted(rows(resolved), key=str) == sorted(expected, key=str)
 
 
-@pytest.mark.parametrize("max_rows_per_window", [10, 100_000])
-def test_neighbours_across_the_ranges_of_a_hot_key(spark, configure, max_rows_per_window):
+@pytest.mark.parametrize("min_hot_rows", [10, 100_000])
+def test_neighbours_across_the_ranges_of_a_hot_key(spark, configure, min_hot_rows):
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     rng = random.Random(4)
     events = [(rng.choice([None, None, None, "a", "z"]), at, rng.choice([None, at])) for at in range(200)]
     table = frame(spark, "key string, at int, x int", rng.sample(events, len(events)))
-    result = rows(with_neighbours(table, ["key"], ["at"], "x", "at", max_rows_per_window))
+    result = rows(with_neighbours(table, ["key"], ["at"], "x", "at", min_hot_rows))
     for key in (None, "a", "z"):
         own = [event for event in events if event[0] == key]
         previous, following = [None] + [x for _, _, x in own], [at for _, at, _ in own[1:]] + [None]

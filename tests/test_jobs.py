@@ -1,6 +1,7 @@
 """What the batch jobs write, and what they refuse to."""
 
 import csv
+import itertools
 from datetime import timedelta
 from pathlib import Path
 
@@ -19,6 +20,7 @@ from tests.inputs import (
     JANUARY,
     as_csv,
     assumption,
+    class_revision,
     clean_tables,
     delivery,
     figure,
@@ -77,6 +79,40 @@ def test_a_strict_release_of_clean_tables_letter_for_letter(spark, tables_with,
     assert current_edition(spark, output).read("integrity_violations").isEmpty()
 
 
+def test_a_complete_region_gives_every_row_that_the_model_expects(spark, tmp_path, output):
+    technologies = sorted(set(V.OUTLOOK_TECHNOLOGIES.values()))
+    subsectors = {"Compact Car": "Small", "Midsize Car": "Small", V.LARGE_CAR: "Large", V.LIGHT_TRUCK: "Large"}
+
+    def every(**choices) -> list[dict]:
+        return [dict(zip(choices, chosen)) for chosen in itertools.product(*choices.values())]
+
+    runs = every(vehicle_class=V.SIZE_CLASSES, powertrain=technologies, progress=["Low", "High"], year=[2015, 2023])
+    figures = every(
+        vehicle_class=V.SIZE_CLASSES,
+        vehicle_detail=V.OUTLOOK_TECHNOLOGIES,
+        scenario=V.SCENARIO_COLUMNS,
+        metric=V.OUTLOOK_VARIABLES,
+        year=[2023, *range(2025, 2051, 5)],
+    )
+    tables = {
+        "sim_runs": [run(run_id, **labels, wh_per_mile=300.0) for run_id, labels in enumerate(runs)],
+        "outlook": [figure(**labels) for labels in figures],
+        "powertrain_map": [dict(vehicle_class="LDV", vehicle_detail=name, bridge_tech=name) for name in technologies],
+        "passenger_map": [dict(bridge_tech=name, bridge_class="SUV", technology=name) for name in technologies],
+        "size_class_map": [class_revision(*pair) for pair in subsectors.items()],
+        "assumptions": [],
+        "scenario_controls": [],
+    }
+    manifest = harmonize(spark, write_tables(tmp_path / "complete", tables), output, strict=True)
+    assert dict(rows(manifest.select("output_name", "finite_cells"))) == {
+        "assumptions_update": 4 * 5 * 3 * 10,  # classes, technologies, variables, years to 2050
+        "scenario_table_update": 2 * 6 * 2 * 5 * 2,  # scenarios, years, subsectors, technologies, variables
+        "source_comparison_report": 420,
+        "baseline_trend_report": 300,
+        "factor_comparison_report": 280,
+    }
+
+
 def test_a_release_that_stops_changes_nothing_and_a_rerun_gives_the_same(spark, tables_with, output, monkeypatch):
     folder = tables_with().folder
     first = harmonize(spark, folder, output)

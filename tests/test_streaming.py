@@ -31,7 +31,7 @@ def test_shuffled_batches_with_a_restart_and_a_replay(spark, configure, tmp_path
     tables = awkward_tables()
     folder = write_tables(tmp_path / "input", {name: rows for name, rows in tables.items() if name not in streamed})
     shuffled = {name: random.Random(9).sample(tables[name], len(tables[name])) for name in streamed}
-    feed = Feed(Tables(spark, folder), str(tmp_path / "output"), files_per_batch=1)
+    feed = Feed(Tables(spark, folder), str(tmp_path / "output"), files_per_batch=1, max_updates=1)
 
     def deliver(part: int) -> None:
         write_tables(tmp_path / "input", {name: rows[part::3] for name, rows in shuffled.items()})
