@@ -1,6 +1,7 @@
 """Jobs that take in the CSV files which regions deliver."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seamline.jobs.run import Run
 from seamline.scratch import stage
@@ -12,23 +13,17 @@ from seamline.sources.records import parse, records, rejects
 
 def load_all(run: Run, layout: Layout) -> DataFrame:
     """Read every file of one kind into typed rows, and quarantine what cannot be read."""
-    return _load(run, run.deliveries(), [layout])[0]
+    return _load(run, _deliveries(run), [layout])[0]
 
 
 def load_latest(run: Run, *layouts: Layout) -> list[DataFrame]:
     """The typed rows of each region's latest file, one table per layout, quarantining the rest of those files."""
-    return _load(run, run.deliveries().latest(), list(layouts))
-
-
-def _load(run: Run, deliveries: Deliveries, layouts: list[Layout]) -> list[DataFrame]:
-    parsed = stage(parse(deliveries, layouts))
-    run.reject(quarantine=rejects(parsed))
-    return [records(parsed, layout) for layout in layouts]
+    return _load(run, _deliveries(run).latest(), list(layouts))
 
 
 def load_deliveries(run: Run) -> DataFrame:
     """Write the records of all files as one table per kind, with the quarantine and a catalogue of the files."""
-    deliveries = run.deliveries()
+    deliveries = _deliveries(run)
     for kind, accepted in zip(LAYOUTS, _load(run, deliveries, list(LAYOUTS.values()))):
         run.write(kind, accepted)
     return run.write("catalog", file_catalog(deliveries))
@@ -36,4 +31,21 @@ def load_deliveries(run: Run) -> DataFrame:
 
 def validate_deliveries(run: Run) -> DataFrame:
     """Quarantine every rejected file and record, of all kinds, with its reason."""
-    return run.write("quarantine", rejects(parse(run.deliveries(), list(LAYOUTS.values()))))
+    return run.write("quarantine", rejects(parse(_deliveries(run), list(LAYOUTS.values()))))
+
+
+def _deliveries(run: Run) -> Deliveries:
+    """A wrongly laid out folder is refused, since finding nothing in it would publish empty tables."""
+    if not run.deliveries_folder:
+        run.tables.check("csv_files")
+        return Deliveries.from_table(run.tables["csv_files"])
+    deliveries = Deliveries.from_folder(run.spark, run.deliveries_folder)
+    if deliveries.files.where(F.col("kind").isin(*LAYOUTS)).isEmpty():
+        raise FileNotFoundError(f"{run.deliveries_folder} holds no <{'|'.join(LAYOUTS)}>/<region>/<file>")
+    return deliveries
+
+
+def _load(run: Run, deliveries: Deliveries, layouts: list[Layout]) -> list[DataFrame]:
+    parsed = stage(parse(deliveries, layouts))
+    run.reject(quarantine=rejects(parsed))
+    return [records(parsed, layout) for layout in layouts]

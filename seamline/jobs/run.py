@@ -10,7 +10,6 @@ from seamline.operators.integrity import stop_on
 from seamline.parallel import Starter, background
 from seamline.sinks.csv import CsvFormat, write_csv
 from seamline.sinks.editions import Edition, new_edition
-from seamline.sources.deliveries import Deliveries
 from seamline.sources.tables import Tables
 
 
@@ -34,12 +33,6 @@ class Run:
     def spark(self) -> SparkSession:
         return self.tables.spark
 
-    def deliveries(self) -> Deliveries:
-        if self.deliveries_folder:
-            return Deliveries.from_folder(self.spark, self.deliveries_folder)
-        self.tables.check("csv_files")
-        return Deliveries.from_table(self.tables["csv_files"])
-
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored."""
         return self.edition.write(name, df)

@@ -79,6 +79,16 @@ def test_a_mistyped_folder_is_refused(command, sample_folder, tmp_path, argument
     assert code == 1 and str(tmp_path / "mistyped") in message
 
 
+@pytest.mark.parametrize("names", [[], ["outlook.csv"]])
+def test_a_deliveries_folder_without_the_layout_publishes_nothing(command, sample_folder, tmp_path, names):
+    (tmp_path / "flat").mkdir()
+    for name in names:
+        (tmp_path / "flat" / name).write_text(as_csv(layouts.OUTLOOK, clean_tables()["outlook"]))
+    code, message = command("run", "load-deliveries", "--input", sample_folder, "--deliveries", str(tmp_path / "flat"))
+    assert code == 1 and "<region>" in message
+    assert not (tmp_path / "output").exists()
+
+
 def test_results_are_written_where_the_command_says(spark, command, sample_folder):
     _, location = command("query", "pivot_longer", "--input", sample_folder)
     assert "year" in spark.read.parquet(location).columns

@@ -58,6 +58,12 @@ def test_shuffled_batches_with_a_restart_and_a_replay(spark, configure, tmp_path
     assert_up_to_date()
 
 
+@pytest.mark.parametrize("job", [runs.ingest_runs, runs.monitor_deliveries])
+def test_a_feed_that_has_no_file_yet(spark, tmp_path, job):
+    (tmp_path / "sim_runs.parquet").mkdir()
+    assert job(Feed(Tables(spark, str(tmp_path)), str(tmp_path / "output"))).isEmpty()
+
+
 def test_whole_runs_go_to_two_separate_places(spark, tmp_path):
     folder = write_tables(
         tmp_path / "input", {"sim_runs": [run(1, notes="kept"), run(1, notes="kept"), run(2, progress=None)]}
