@@ -19,7 +19,7 @@ SOURCES = ("sim_runs", "outlook")
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
 
-def stored_baseline(spark: SparkSession, location: str) -> KeyedTable:
+def _stored_baseline(spark: SparkSession, location: str) -> KeyedTable:
     columns = [*(f"{name} string" for name in V.ASSUMPTION_LABELS), "year int", "value double", "refreshed boolean"]
     return KeyedTable(spark, location, StructType.fromDDL(", ".join(columns)), ["region"])
 
@@ -33,7 +33,7 @@ def refresh_baseline(tables: Tables, location: str, until: datetime | None = Non
     call that stops is simply made again. Rows must not be added with an earlier ``received_at``.
     """
     tables.check(*BASELINE_INPUTS)
-    stored = stored_baseline(tables.spark, location)
+    stored = _stored_baseline(tables.spark, location)
     start = (stored.note() or {}).get("read_before_micros")
     end = None if until is None else (until - EPOCH) // timedelta(microseconds=1)
 

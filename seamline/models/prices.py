@@ -34,6 +34,8 @@ PRIOR_RUNS = 1
 
 @dataclass(frozen=True)
 class PriceModel:
+    """The median training price, and for each name in ``EFFECTS`` a table of log factors by its keys."""
+
     median_price: float
     effects: dict[str, DataFrame]
 

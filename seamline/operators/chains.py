@@ -24,19 +24,7 @@ def resolve_chains(links: DataFrame, scope: Sequence[str], source: Sequence[str]
     multiplies with each pass and the number of passes is logarithmic in the longest chain. Once a
     jump ends no chain, the open ones lead only into each other: they are the cycles.
     """
-    names = [*scope, *source]
-    destination = ", ".join(f"{column} AS {name}" for column, name in zip([*scope, *target], names))
-    targets = links.selectExpr(f"struct({', '.join(names)}) AS start", f"struct({destination}) AS reached")
-    first_status = f"""CASE
-        WHEN reached != other THEN 'ambiguous'
-        WHEN {" OR ".join(f"reached.{name} IS NULL" for name in source)} THEN 'incomplete'
-        WHEN reached = start THEN 'resolved'
-    END AS status"""
-    chains = stage(
-        targets.groupBy("start")
-        .agg(F.min("reached").alias("reached"), F.max("reached").alias("other"))
-        .selectExpr("start", "reached", first_status, "if(reached = start, 0L, 1L) AS n_steps")
-    )
+    chains = stage(_first_steps(links, scope, source, target))
     while True:
         moving = chains.where("status IS NULL")
         for _ in range(JUMPS_PER_PASS_IF_BROADCAST if will_be_broadcast(_as_steps(chains)) else 1):
@@ -56,6 +44,23 @@ def resolve_chains(links: DataFrame, scope: Sequence[str], source: Sequence[str]
     )
 
 
+def _first_steps(links: DataFrame, scope: Sequence[str], source: Sequence[str], target: Sequence[str]) -> DataFrame:
+    """Each chain's ``start``, the name ``reached`` by its own link, and a ``status`` that is null while it is open."""
+    names = [*scope, *source]
+    destination = ", ".join(f"{column} AS {name}" for column, name in zip([*scope, *target], names))
+    status = f"""CASE
+        WHEN reached != other THEN 'ambiguous'
+        WHEN {" OR ".join(f"reached.{name} IS NULL" for name in source)} THEN 'incomplete'
+        WHEN reached = start THEN 'resolved'
+    END AS status"""
+    return (
+        links.selectExpr(f"struct({', '.join(names)}) AS start", f"struct({destination}) AS reached")
+        .groupBy("start")
+        .agg(F.min("reached").alias("reached"), F.max("reached").alias("other"))
+        .selectExpr("start", "reached", status, "if(reached = start, 0L, 1L) AS n_steps")
+    )
+
+
 def _as_steps(chains: DataFrame) -> DataFrame:
     return chains.selectExpr("start AS reached", "struct(reached, status, n_steps) AS ahead")
 

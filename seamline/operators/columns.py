@@ -15,6 +15,7 @@ from seamline.functions.names import quoted
 
 
 def require_columns(df: DataFrame, names: Iterable[str]) -> None:
+    """Raise ``SchemaError`` unless the table has all these columns, spelt exactly so."""
     present = df.columns
     if absent := [name for name in names if name not in present]:
         raise SchemaError(f"no such columns: {absent}; the table has {present}")
@@ -51,6 +52,7 @@ def rename_columns(df: DataFrame, new_names: Mapping[str, str]) -> DataFrame:
 
 
 def lowercase_columns(df: DataFrame) -> DataFrame:
+    """Lower-case all names; it is an error if two then coincide."""
     return _with_names(df, [name.lower() for name in df.columns])
 
 

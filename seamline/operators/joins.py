@@ -19,8 +19,11 @@ from seamline.operators.columns import rename_columns, require_columns, select_c
 JoinKeys = Sequence[str] | Mapping[str, str]
 
 SUFFIXES = ("_left", "_right")
+
 MAX_BROADCAST_ROWS = 50_000
 MAX_BROADCAST_BYTES = 8 << 20
+
+# Hot keys are sought by hash bucket, so at most this many counts are gathered however many keys there are.
 N_BUCKETS = 16_384
 
 

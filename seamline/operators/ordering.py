@@ -49,20 +49,25 @@ def with_neighbours(
     ``order`` must be unique within a key. The column ``previous`` of the row before is added as
     ``previous``, and the column ``following`` of the row after as ``following``.
 
-    If any key exceeds a shuffle partition's share of the rows, the table is cut into ranges. Windows
-    then run per range, and one summary row per key and range carries the values across the cuts.
+    If any key exceeds a shuffle partition's share of the rows, the table is cut into ranges first.
     """
-    by_key, in_order = ", ".join(keys), ", ".join(order)
     largest, total = df.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
-    if not total or largest <= max(min_hot_rows, total / shuffle_partitions(df)):
-        window = f"OVER (PARTITION BY {by_key} ORDER BY {in_order})"
-        return df.selectExpr(
-            "*",
-            f"bigint(row_number() {window}) AS position",
-            f"lag({previous}) {window} AS previous",
-            f"lead({following}) {window} AS following",
-        )
+    if total and largest > max(min_hot_rows, total / shuffle_partitions(df)):
+        return _with_neighbours_by_range(df, keys, order, previous, following)
+    window = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return df.selectExpr(
+        "*",
+        f"bigint(row_number() {window}) AS position",
+        f"lag({previous}) {window} AS previous",
+        f"lead({following}) {window} AS following",
+    )
 
+
+def _with_neighbours_by_range(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], previous: str, following: str
+) -> DataFrame:
+    """Run the windows per range. One summary row per key and range carries the values across the cuts."""
+    by_key, in_order = ", ".join(keys), ", ".join(order)
     ranged = stage(df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
     across = f"OVER (PARTITION BY {by_key} ORDER BY _range)"
     edges = (

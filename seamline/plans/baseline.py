@@ -57,6 +57,7 @@ def harmonized_baseline(aligned: DataFrame) -> DataFrame:
 
 
 def as_baseline(spliced: DataFrame) -> DataFrame:
+    """The last step of ``harmonized_baseline``, for a job that has stored the spliced rows first."""
     return with_light_trucks(with_model_labels(spliced)).select(*V.ASSUMPTION_LABELS, "year", "value")
 
 

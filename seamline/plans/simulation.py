@@ -43,10 +43,9 @@ def translate_runs(runs: DataFrame, crosswalk: DataFrame) -> DataFrame:
     null size class and stays, so that later checks can report it.
     """
     used = runs.where(F.col("progress").isin(CASES)).where(f"performance = '{PERFORMANCE}' AND year IS NOT NULL")
-    size_class = recode("vehicle_class", V.SIZE_CLASSES)
     return (
-        join_on(used, crosswalk.select("powertrain", "technology"), ["powertrain"])
-        .withColumns({"size_class": size_class, "fuel": fuel(), "purchase_cost": purchase_cost()})
+        join_on(used, crosswalk.select("powertrain", "technology", fuel().alias("fuel")), ["powertrain"])
+        .withColumns({"size_class": recode("vehicle_class", V.SIZE_CLASSES), "purchase_cost": purchase_cost()})
         .withColumns({"other_cost": other_cost(), "intensity": energy_intensity()})
     )
 

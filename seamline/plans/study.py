@@ -33,10 +33,12 @@ class Study:
         return cls(Tables(spark, folder))
 
     def stage(self, *names: str) -> None:
-        """Compute these tables now, side by side, so that all that is planned afterwards shares them."""
-        staged = together(self.tables.spark, *(partial(stage, getattr(self, name)) for name in names))
-        for name, table in zip(names, staged):
-            setattr(self, name, table)
+        """Compute these independent tables now, side by side, so that all that is planned afterwards shares them."""
+
+        def stage_one(name: str) -> None:
+            setattr(self, name, stage(getattr(self, name)))
+
+        together(self.tables.spark, *(partial(stage_one, name) for name in names))
 
     def restrict_to(self, regions: DataFrame) -> None:
         """Leave all other regions out of what is planned afterwards.

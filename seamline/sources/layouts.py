@@ -32,6 +32,7 @@ class Layout:
 
 
 def named_as_read(letter: str, *names: str) -> list[Field]:
+    """Fields of one type that keep their headers as their names."""
     return [Field(name, letter, name) for name in names]
 
 

@@ -32,7 +32,8 @@ def column_profile(deliveries: Deliveries) -> DataFrame:
     well-formed records.
     """
     pieces = deliveries.pieces.where("header IS NOT NULL")
-    return _declared_columns(pieces).join(_observed_columns(pieces), ["file_id", "column_no"], "left").selectExpr(
+    columns = _declared_columns(pieces).join(_observed_columns(pieces), ["file_id", "column_no"], "left")
+    return columns.selectExpr(
         "file_id",
         "column_no",
         "column_name",

@@ -41,22 +41,7 @@ def parse(deliveries: Deliveries, layouts: Sequence[Layout]) -> DataFrame:
     ``bad_quoting``, ``field_count`` and ``bad_number`` for a record.
     """
     pieces = spread_evenly(deliveries.pieces.where(F.col("kind").isin([layout.kind for layout in layouts])))
-    lines = _with_header_checked(pieces, layouts).selectExpr(
-        "file_id",
-        "region",
-        "kind",
-        "first_line_no",
-        "n_columns",
-        "places",
-        "file_reason",
-        "posexplode(CASE WHEN file_reason IS NULL THEN lines WHEN is_first THEN array(NULL) END) AS (offset, line)",
-    )
-    wanted_fields = "transform(places, place -> get(fields, place))"
-    split = (
-        lines.where("line IS DISTINCT FROM ''")
-        .selectExpr("*", f"{split_fields('line')} AS fields")
-        .selectExpr("*", "size(fields) AS n_fields", f"transform({wanted_fields}, raw -> {field_text('raw')}) AS texts")
-    )
+    split = _split_lines(_with_header_checked(pieces, layouts))
     reason = first_that_applies(
         [
             (F.expr("line IS NULL"), F.col("file_reason")),
@@ -130,6 +115,18 @@ def _with_header_checked(pieces: DataFrame, layouts: Sequence[Layout]) -> DataFr
     )
 
 
+def _split_lines(checked: DataFrame) -> DataFrame:
+    """One row per non-empty ``line``, with the ``texts`` of its wanted fields. A rejected file has one null line."""
+    lines = "posexplode(CASE WHEN file_reason IS NULL THEN lines WHEN is_first THEN array(NULL) END) AS (offset, line)"
+    wanted_fields = "transform(places, place -> get(fields, place))"
+    return (
+        checked.selectExpr("*", lines)
+        .where("line IS DISTINCT FROM ''")
+        .selectExpr("*", f"{split_fields('line')} AS fields")
+        .selectExpr("*", "size(fields) AS n_fields", f"transform({wanted_fields}, raw -> {field_text('raw')}) AS texts")
+    )
+
+
 def _has_bad_number(layout: Layout) -> Column:
     tests = []
     for letter in NUMBER_PATTERNS:

@@ -6,7 +6,7 @@ import pytest
 
 from seamline import Study, Tables
 from seamline.plans import assumptions, baseline, review, simulation
-from seamline.queries import harmonization, tables
+from seamline.queries import estimates, harmonization, tables
 from tests.comparison import assert_same_table, plan_text
 
 
@@ -73,3 +73,24 @@ def test_results_do_not_depend_on_partitioning_or_join_strategy(spark, configure
         configure(f"spark.sql.{key}", value)
     scattered = inputs.replacing(sim_runs=inputs["sim_runs"].repartition(7), outlook=inputs["outlook"].repartition(3))
     assert_same_table(Study(scattered).violations, expected)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        harmonization.harmonized_baseline,
+        tables.resolve_class_revisions,
+        tables.sort_rows,
+        estimates.clipped_price_means,
+    ],
+)
+def test_results_outlive_everything_that_an_executor_holds(spark, sample_folder, query):
+    result = query(spark, sample_folder)
+    expected = result.toArrow()
+
+    context = spark.sparkContext._jsc
+    for cached in context.getPersistentRDDs().values():
+        cached.unpersist(True)
+    context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+
+    assert_same_table(result, expected)
