@@ -106,9 +106,9 @@ def unusable_high_rows(paired: DataFrame) -> DataFrame:
 
 def compare_factors(from_simulation: DataFrame, from_outlook: DataFrame) -> DataFrame:
     """Both sources' high-technology factors, one row per ``source``, wherever both have a row."""
-    both = from_simulation.select(*FACTOR_KEYS, "adj_factor").join(
-        from_outlook.select(*FACTOR_KEYS, "advanced_factor"), FACTOR_KEYS
-    )
+    # Both sides grow with the regions. The planner ignores generated rows and would broadcast millions.
+    advanced = from_outlook.select(*FACTOR_KEYS, "advanced_factor").hint("merge")
+    both = from_simulation.select(*FACTOR_KEYS, "adj_factor").join(advanced, FACTOR_KEYS)
     return pivot_longer(both, "source", ["simulation", "outlook"], value=["adj_factor", "advanced_factor"])
 
 
