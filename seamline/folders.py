@@ -67,13 +67,13 @@ class Folder:
         finally:
             stream.close()
 
-    def write_note(self, name: str, text: str) -> None:
+    def write_note(self, name: str, content: str | bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = f"_{name}.draft"
         system, path = (self / draft)._resolve()
         stream = system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content.encode() if isinstance(content, str) else content)
         finally:
             stream.close()
         self.rename(draft, name)

@@ -4,12 +4,15 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seamline.folders import Folder
 
+_STAGED: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that all executors can reach. Only a local session may go without naming one."""
@@ -18,7 +21,9 @@ def shared_folder(spark: SparkSession) -> Folder:
     if not location:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="seamline-"))
+        own = Folder(spark, tempfile.mkdtemp(prefix="seamline-"))
+        own.remove_at_exit()
+        context.setCheckpointDir(str(own))
         location = context.getCheckpointDir()
     return Folder(spark, location)
 
@@ -39,14 +44,21 @@ def stage(df: DataFrame) -> DataFrame:
 
     Unlike a cache, the copy outlives any executor. Unlike a checkpoint, it is compressed, its
     readers can prune columns and push filters, and the planner knows its true size. It is removed
-    when the application ends.
+    by ``release``, or else when the application ends.
     """
     folder = Folder(df.sparkSession, fresh_location(df.sparkSession))
     staged = write_table(df, folder)
     folder.remove_at_exit()
+    _STAGED[staged] = folder
     return staged
 
 
+def release(*staged: DataFrame) -> None:
+    """Remove tables that ``stage`` returned. Nothing may read them afterwards."""
+    for table in staged:
+        _STAGED.pop(table).remove()
+
+
 def stage_and_measure(df: DataFrame, **aggregates: str) -> tuple[DataFrame, dict]:
     """``stage``, also returning SQL aggregates of the rows, gathered while they are written."""
     observation = Observation()
