@@ -6,16 +6,23 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seamline.llm import bpe
+from seamline.llm import bpe, pseudo_likelihood
 from seamline.llm.byte_pairs import Vocabulary
 from seamline.llm.exact_dedup import find_copies
+from seamline.llm.html_text import extract_text
 from seamline.llm.jaccard_join import similarity_join
 from seamline.llm.mixing import cycling_weights, plan_mix
+from seamline.llm.quality_classifier import classify
 from seamline.llm.quality_rules import apply_rules
+from seamline.llm.warc_archive import archive_pages, list_pages
+from seamline.scratch import fresh_location
 
 SOURCE_WEIGHTS = (5, 2, 1)
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 
+# The documents have no URL. Their source stands for the host, and their language for its section.
+SITE = {"host": "source", "path": "lang"}
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
@@ -57,3 +64,26 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page as it reads back from a deduplicated WARC archive."""
+    location = fresh_location(spark)
+    archive_pages(read_table(spark, folder, "pages"), location)
+    return list_pages(spark, location).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's chance of being good, given its text and its site, and whether it is kept."""
+    return classify(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), **SITE)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's main text and its length."""
+    return extract_text(read_table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def fluency_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's pseudo-likelihood under a model of the whole corpus."""
+    docs = read_table(spark, folder, "documents")
+    return pseudo_likelihood.score(docs, pseudo_likelihood.train(docs))
