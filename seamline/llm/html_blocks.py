@@ -36,11 +36,15 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 
 @dataclass(eq=False, slots=True)
 class TagPath:
-    """The elements that are reached from the body through the same tags and classes."""
+    """The elements that are reached from the body through the same tags and classes.
+
+    Nothing but its place tells an ``anonymous`` box from its siblings, so each has a path of its own.
+    """
 
     tag: str
     parent: TagPath | None
     furniture: bool = False
+    anonymous: bool = False
     n_elements: int = 0
     children: dict[tuple, TagPath] = field(default_factory=dict)
 
@@ -55,7 +59,8 @@ class Block:
 def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
     """The blocks in page order, and all tag paths with parents first. Broken markup is read as far as it goes."""
     reader = _BlockReader()
-    reader.feed(re.sub(r"&#0*[1-9][0-9]{7,};?", "\ufffd", re.sub(r"&#0+(?=[0-9])", "&#", html)))
+    # The parser fails on a reference of thousands of digits, and is slow on tags and comments that never end.
+    reader.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html) + "<!---->")
     reader.close()
     reader.end_block()
     return reader.blocks, reader.paths
@@ -108,6 +113,10 @@ class _BlockReader(HTMLParser):
             if self._in_link:
                 self._link_parts.append(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers take ``<![...>`` for a comment, where the base class would raise."""
+        return self.parse_bogus_comment(i, report)
+
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             n_link_chars = len(" ".join("".join(self._link_parts).split()))
@@ -118,11 +127,12 @@ class _BlockReader(HTMLParser):
         names = " ".join(attrs.get(name) or "" for name in ("class", "role"))
         # The id of a heading or paragraph is an anchor made from its words, and says nothing of its role.
         names += "" if tag in HEADINGS or tag == "p" else f" {attrs.get('id') or ''}"
-        step = tag, frozenset(map(str.lower, _WORD.findall(names))), _is_hidden(attrs)
+        anonymous, hidden = tag in ("div", "td") and names.isspace(), _is_hidden(attrs)
+        step = tag, len(self.paths) if anonymous else names, hidden
         if step not in self._path.children:
-            marks = (step[1] & FURNITURE_WORDS) | ({tag} & FURNITURE_TAGS)
+            marks = FURNITURE_WORDS.intersection(map(str.lower, _WORD.findall(names))) | FURNITURE_TAGS & {tag}
             own_header = marks == {"header"} and self._open["article"] > 0
-            self.paths.append(TagPath(tag, self._path, furniture=step[2] or bool(marks) and not own_header))
+            self.paths.append(TagPath(tag, self._path, hidden or bool(marks) and not own_header, anonymous))
             self._path.children[step] = self.paths[-1]
         self._path = self._path.children[step]
         self._path.n_elements += 1

@@ -41,6 +41,8 @@ GROUPING_TAGS = {"blockquote", "dd", "dl", "li", "ol", "section", "tbody", "tr",
 
 MAX_LINK_SHARE = 0.6
 
+Scores = dict[TagPath, float]
+
 _PUNCTUATION = re.compile("[.,;:!?…。、，；：！？،؟।]")
 
 
@@ -70,7 +72,8 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     blocks, paths = read_blocks(html)
     totals = _path_totals(blocks)
     weights = _path_weights(paths, totals)
-    scores = _smoothed(paths, {path: weights[path] * _fused_ratio(path, total) for path, total in totals.items()})
+    fused = {path: weights[path] * _fused_ratio(path, total) for path, total in totals.items()}
+    scores = _smoothed(paths, totals, fused)
     bar = threshold * max(scores.values(), default=0)
     chosen = {path for path in totals if weights[path] and 0 < bar <= scores[path] and _is_prose(path, totals[path])}
     return "\n".join(block.text for block in blocks if block.path in chosen)
@@ -96,19 +99,23 @@ def _is_prose(path: TagPath, total: _Totals) -> bool:
     return path.tag in HEADINGS or total.n_link_chars <= MAX_LINK_SHARE * total.n_chars
 
 
-def _container(path: TagPath) -> TagPath:
-    """The element that holds a path's blocks: their own if text stands in it directly, else their parent."""
-    return path if path.parent is None or path.tag in {"article", "div", "main", "section"} else path.parent
+def _container(path: TagPath, total: _Totals) -> TagPath:
+    """The element that holds a path's blocks. A box of text is its own, unless it serves as one paragraph of many."""
+    is_paragraph = not path.children and total.n_blocks <= path.n_elements and (path.anonymous or path.n_elements > 1)
+    is_box = path.tag in ("article", "div", "main", "section", "td") and not is_paragraph
+    holder = path if is_box or path.parent is None else path.parent
+    only_wraps = holder.anonymous and len(holder.children) == total.n_blocks == 1
+    return holder.parent if only_wraps else holder
 
 
 def _fused_ratio(path: TagPath, total: _Totals) -> float:
     """Ten paragraphs in one container outscore ten of the same length that each have their own, as comments do."""
-    spread = math.sqrt(math.sqrt(total.n_blocks)) * _container(path).n_elements ** 0.75
+    spread = total.n_blocks**0.25 * _container(path, total).n_elements ** 0.75
     text_ratio, punctuation_ratio = (total.n_chars - total.n_link_chars) / spread, total.n_marks / spread
     return math.sqrt(text_ratio * math.sqrt(1 + punctuation_ratio)) * _is_prose(path, total)
 
 
-def _path_weights(paths: list[TagPath], totals: dict[TagPath, _Totals]) -> dict[TagPath, float]:
+def _path_weights(paths: list[TagPath], totals: dict[TagPath, _Totals]) -> Scores:
     """What the markup says of each path: zero inside furniture, and more than one where articles usually are.
 
     A wrapper around the article and most of the page is not furniture, whatever it is called.
@@ -132,11 +139,12 @@ def _path_weights(paths: list[TagPath], totals: dict[TagPath, _Totals]) -> dict[
     return weights
 
 
-def _smoothed(paths: list[TagPath], scores: dict[TagPath, float]) -> dict[TagPath, float]:
+def _smoothed(paths: list[TagPath], totals: dict[TagPath, _Totals], scores: Scores) -> Scores:
     """Give each score to its container, and let it flow from there to the paths inside."""
     held = defaultdict(float)
     for path, score in scores.items():
-        held[_container(path)] = max(held[_container(path)], score)
+        container = _container(path, totals[path])
+        held[container] = max(held[container], score)
     best_below = defaultdict(float)
     for path in reversed(paths):
         best_below[path] = max(best_below[path], held[path])
