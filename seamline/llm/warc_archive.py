@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seamline.llm.documents import whole_text
-from seamline.llm.warc_source import register
+from seamline.llm.warc_source import read_warc, register
 from seamline.operators.joins import join_skewed
 from seamline.scratch import release, stage
 
@@ -81,9 +81,8 @@ def restore_pages(spark: SparkSession, location: str) -> DataFrame:
 
 
 def _records(spark: SparkSession, location: str, record_type: str, wanted: str) -> DataFrame:
-    register(spark)
     schema = f"record_type string, record_id string, target_uri string, `{PAGE_ID}` string, {wanted}"
-    records = spark.read.format("warc").schema(schema).load(location).where(F.col("record_type") == record_type)
+    records = read_warc(spark, location, F.col("record_type") == record_type, schema)
     records = records.withColumnsRenamed({PAGE_ID: "page_id", "target_uri": "url"})
     return records.withColumn("page_id", F.col("page_id").try_cast("long"))
 

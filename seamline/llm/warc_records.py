@@ -26,7 +26,7 @@ class Record:
     """A record whose ``headers`` have been read, by lower-cased name. It is valid until the next one is."""
 
     def __init__(self, stream: BinaryIO, offset: int | None) -> None:
-        self.offset = offset
+        self.offset, self.fills_member = offset, False
         self.headers = _parse_fields(_read_head(stream, MAX_HEADER_BYTES))
         length = self.headers.get("content-length", "")
         if not length.isdecimal():
@@ -47,6 +47,9 @@ class Record:
         if len(payload) < self._unread:
             raise WarcError("the file ends inside a record")
         self._unread = 0
+        # A gzip member's checksum is tested only at its end.
+        while self.fills_member and self._stream.read(_STEP):
+            pass
         return payload
 
     def skip(self) -> None:
@@ -80,7 +83,7 @@ def read_records(file: BinaryIO, start: int, stop: int) -> Iterator[Record]:
         if start + length > stop:
             raise WarcError("the file ends inside a record")
         if record := _next_record(_inflated(file, length, 1024), stop):
-            record.offset = start
+            record.offset, record.fills_member = start, True
             yield record
         start += length
 

@@ -1,12 +1,11 @@
 """The ``warc`` format for ``spark.read`` and ``df.write``, as a Python data source.
 
-    register(spark)
-    spark.read.format("warc").load("s3://crawl/2025").where("record_type = 'response'")
+    read_warc(spark, "s3://crawl/2025", where="record_type = 'response' AND content_length < 1000000")
 
 Files are cut and packed into partitions of about ``partitionBytes``. Predicates on header columns
 are pushed down and tested before a record's block is touched. Spark does not prune a Python source's
-columns, so pass ``.schema(...)`` with those wanted: without ``payload`` none is decoded. Any further
-string column of such a schema is the header of that name, such as ``WARC-IP-Address``.
+columns, so pass a schema of those wanted: without ``payload`` none is decoded. Any further string
+column of such a schema is the header of that name, such as ``WARC-IP-Address``.
 
 A damaged file fails the read. With ``onError=skip`` its records up to the damage are kept.
 Paths are opened by ``pyarrow.fs``, which covers shared mounts, HDFS and the common object stores.
@@ -22,7 +21,8 @@ from itertools import pairwise
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
-from pyspark.sql import SparkSession, datasource
+from pyspark.sql import Column, DataFrame, SparkSession, datasource
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -68,6 +68,20 @@ _TESTS: dict[type, Callable] = {
 }
 
 
+def read_warc(
+    spark: SparkSession, location: str, where: Column | str = "true", schema: str | None = None, **options
+) -> DataFrame:
+    """The records of a file or folder for which ``where`` holds. Its predicates on headers are pushed down.
+
+    Spark 4.1 remembers the last predicates that it pushed to a loaded Python table, and applies them to
+    every later use of it. So this loads the table afresh, and a generator keeps later filters out of it.
+    For the same reason ``spark.read.format("warc")`` pushes only with the option ``pushdown=true``.
+    """
+    register(spark)
+    records = spark.read.load(location, "warc", schema, pushdown=True, **options).where(where)
+    return records.select(F.inline(F.array(F.struct("*"))))
+
+
 def register(spark: SparkSession) -> None:
     """Make the format known to this session, and let Spark push predicates to Python sources."""
     ship_library(spark)
@@ -106,12 +120,13 @@ class WarcReader(datasource.DataSourceReader):
         self.location = options["path"]
         self.partition_bytes = int(options.get("partitionBytes", PARTITION_BYTES))
         self.skip_damage = options.get("onError", "fail") == "skip"
+        self.pushdown = options.get("pushdown", "false") == "true"
         self.schema = to_arrow_schema(schema)
         self.filters: list[datasource.Filter] = []
 
     def pushFilters(self, filters: list[datasource.Filter]) -> Iterable[datasource.Filter]:
-        self.filters = [test for test in filters if _is_on_header(test)]
-        return [test for test in filters if not _is_on_header(test)]
+        self.filters = [test for test in filters if self.pushdown and _is_on_header(test)]
+        return [test for test in filters if test not in self.filters]
 
     def partitions(self) -> list[Stretches]:
         partitions, room = [Stretches([])], self.partition_bytes
