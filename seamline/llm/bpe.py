@@ -74,9 +74,11 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     They stay bytes because a run of ids may end within a character. A null list is empty, and a list
     with a null or unknown id gives null.
     """
-    others = encoded.drop("decoded")
+    names = encoded.drop("decoded").columns
+    # Arrow functions cannot take a column with a dot in its name.
+    plain = encoded.drop("decoded").toDF(*(name if name == "token_ids" else f"c{n}" for n, name in enumerate(names)))
     add_bytes = partial(_decode_ids, _broadcast(encoded, vocabulary))
-    return map_slices(others, add_bytes, _schema(others, "decoded binary"), "token_ids")
+    return map_slices(plain, add_bytes, _schema(plain, "decoded binary"), "token_ids").toDF(*names, "decoded")
 
 
 def _encode_in_chunks(texts: DataFrame, vocabulary: Broadcast, chunking: Chunking) -> DataFrame:
