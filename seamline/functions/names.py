@@ -15,6 +15,10 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def quoted_list(names: Iterable[str]) -> str:
+    return ", ".join(map(quoted, names))
+
+
 def as_column(value: ColumnOrName) -> Column:
     """The column with exactly this name, or the expression itself."""
     return F.expr(quoted(value)) if isinstance(value, str) else value

@@ -1,5 +1,6 @@
 """DataFrame operators that know nothing about vehicles: keys, grids and anchors are parameters.
 
-Only ``columns`` accepts free-form column names. The other modules expect plain identifiers, and
-keep names that start with an underscore for their own working columns.
+Column names are taken literally, so ``size.class`` and ``2005`` are names like any other. Those that
+start with an underscore are kept for the operators' own working columns. The exceptions are ``chains``,
+``clipping`` and ``medians``, which refuse names that are not plain identifiers.
 """

@@ -5,8 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seamline.operators.columns import require_plain_names
 from seamline.operators.joins import join_skewed, will_be_broadcast
-from seamline.scratch import stage, stage_and_measure
+from seamline.scratch import release, stage, stage_and_measure
 
 # A jump that needs no shuffle costs much less than staging does, so small tables make several per pass.
 JUMPS_PER_PASS_IF_BROADCAST = 3
@@ -24,9 +25,10 @@ def resolve_chains(links: DataFrame, scope: Sequence[str], source: Sequence[str]
     multiplies with each pass and the number of passes is logarithmic in the longest chain. Once a
     jump ends no chain, the open ones lead only into each other: they are the cycles.
     """
+    require_plain_names(*scope, *source, *target)
     chains = stage(_first_steps(links, scope, source, target))
     while True:
-        moving = chains.where("status IS NULL")
+        previous, moving = chains, chains.where("status IS NULL")
         for _ in range(JUMPS_PER_PASS_IF_BROADCAST if will_be_broadcast(_as_steps(chains)) else 1):
             moving = _jump(moving, chains)
         chains, counts = stage_and_measure(
@@ -34,6 +36,7 @@ def resolve_chains(links: DataFrame, scope: Sequence[str], source: Sequence[str]
             still_open="count_if(status IS NULL)",
             just_ended="count_if(just_ended)",
         )
+        release(previous)
         if not (counts["still_open"] and counts["just_ended"]):
             break
     return chains.selectExpr(

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seamline.operators.columns import require_plain_names
 from seamline.operators.joins import join_skewed, union_by_name
 from seamline.scratch import stage_and_measure
 
@@ -28,6 +29,7 @@ def clipped_means(
     ``resolution``, in buckets per factor of e, affects the number of passes and not the result.
     ``df`` is read once per pass, so stage it if it is costly.
     """
+    require_plain_names(*keys, value)
     values = df.selectExpr(*keys, f"{value} AS _value")
     kept = values.selectExpr("*", "double('-inf') AS low", "double('inf') AS high", "0 AS n_cuts")
     passes = []

@@ -21,6 +21,12 @@ def require_columns(df: DataFrame, names: Iterable[str]) -> None:
         raise SchemaError(f"no such columns: {absent}; the table has {present}")
 
 
+def require_plain_names(*names: str) -> None:
+    """Raise ``SchemaError`` for names that SQL would read as something else, such as ``2005`` or ``size.class``."""
+    if others := [name for name in names if not (name.isascii() and name.isidentifier())]:
+        raise SchemaError(f"this operator needs plain identifiers; rename {others} first")
+
+
 def schema_problems(actual: StructType, expected: StructType) -> list[str]:
     """One line for each expected column that is absent or has another type. Extra ones are fine."""
     types = {field.name: field.dataType for field in actual}

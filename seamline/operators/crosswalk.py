@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seamline.functions.labels import ascii_lower, matches, recode
-from seamline.functions.names import as_column
+from seamline.functions.names import as_column, quoted
 from seamline.operators.integrity import Screened
 from seamline.operators.joins import JoinKeys, join_on, join_skewed
 from seamline.operators.lookups import lookup
@@ -30,7 +30,7 @@ def compose_crosswalk(
     """
     if exclude:
         first = first.where(~matches(source, exclude))
-    chained = join_on(first, second.select(bridge, target).distinct(), [bridge], "left")
+    chained = join_on(first, second.select(quoted(bridge), quoted(target)).distinct(), [bridge], "left")
     if overrides:
         chained = chained.withColumn(target, F.nvl(recode(source, overrides), as_column(target)))
     return chained
@@ -38,8 +38,8 @@ def compose_crosswalk(
 
 def audit_crosswalk(mapping: DataFrame, source: Sequence[str], target: str) -> DataFrame:
     """Each distinct source and target pair, with its ``n_rows`` and its source's ``n_targets``."""
-    pairs = mapping.groupBy(*source, target).agg(F.expr("count(*) AS n_rows"))
-    targets = pairs.groupBy(*source).agg(F.expr("count(*) AS n_targets"))
+    pairs = mapping.groupBy(*map(quoted, [*source, target])).agg(F.expr("count(*) AS n_rows"))
+    targets = pairs.groupBy(*map(quoted, source)).agg(F.expr("count(*) AS n_targets"))
     return join_skewed(pairs, targets, source)
 
 
@@ -73,7 +73,7 @@ def suggest_labels(unknown: DataFrame, known: DataFrame, keys: Sequence[str], ma
     nearby = f"sequence({-max_distance}, {max_distance})"
 
     offered = (
-        known.select(*keys, as_column("label").alias("suggestion"), ascii_lower("label").alias("_known"))
+        known.select(*map(quoted, keys), as_column("label").alias("suggestion"), ascii_lower("label").alias("_known"))
         .distinct()
         .selectExpr("*", "length(_known) AS _length", pieces)
         .selectExpr("*", f"substring(_known, {start} + 1, {size}) AS _piece")
@@ -89,7 +89,7 @@ def suggest_labels(unknown: DataFrame, known: DataFrame, keys: Sequence[str], ma
     return (
         join_on(sought, offered, [*keys, "_length", "_piece_no", "_piece"], "left")
         .withColumn("distance", F.levenshtein("_text", "_known"))
-        .groupBy(*unknown.columns)
+        .groupBy(*map(quoted, unknown.columns))
         .agg(nearest)
-        .select(*unknown.columns, "_nearest.suggestion", "_nearest.distance")
+        .select(*map(quoted, unknown.columns), "_nearest.suggestion", "_nearest.distance")
     )

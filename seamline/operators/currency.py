@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seamline.functions.names import as_column
+from seamline.functions.names import as_column, quoted
 from seamline.functions.numeric import nan_to_null
 from seamline.operators.joins import join_skewed
 
@@ -20,5 +20,5 @@ def rebase_currency(
     """
     target_level = price_index.where(f"year = {to_year}").agg(F.max("deflator")).scalar()
     factors = price_index.select("year", nan_to_null(F.try_divide(target_level, as_column("deflator"))).alias("factor"))
-    restated = {name: F.expr(f"nanvl({name} * factor, NULL)") for name in amounts}
+    restated = {name: F.expr(f"nanvl({quoted(name)} * factor, NULL)") for name in amounts}
     return join_skewed(df, factors, {from_year: "year"}, "left").withColumns(restated)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seamline.functions.labels import recode
-from seamline.functions.names import as_column
+from seamline.functions.names import as_column, quoted
 from seamline.operators.columns import rename_columns, require_columns, select_columns
 
 # Column names shared by both sides, or left names mapped to right names.
@@ -43,13 +43,14 @@ def join_on(
     pairs = key_pairs(on)
     require_columns(left, pairs)
     right_keys = {name: f"_key{place}" for place, name in enumerate(pairs.values())}
-    condition = F.expr(" AND ".join(f"{ours} <=> {right_keys[theirs]}" for ours, theirs in pairs.items()))
+    condition = F.expr(" AND ".join(f"{quoted(ours)} <=> {right_keys[theirs]}" for ours, theirs in pairs.items()))
     if how in ("semi", "anti"):
         return left.join(select_columns(right, right_keys), condition, how)
-    shared = [name for name in right.columns if name in left.columns and name not in right_keys]
-    if shared:
-        left = rename_columns(left, {name: name + suffixes[0] for name in shared if name not in pairs})
-    right = rename_columns(right, right_keys | {name: name + suffixes[1] for name in shared})
+    values = [name for name in right.columns if name not in right_keys]
+    shared = set(map(str.lower, values)) & set(map(str.lower, left.columns))
+    if clashing := [name for name in left.columns if name.lower() in shared and name not in pairs]:
+        left = rename_columns(left, {name: name + suffixes[0] for name in clashing})
+    right = rename_columns(right, right_keys | {name: name + suffixes[1] for name in values if name.lower() in shared})
     return left.join(right, condition, how).drop(*right_keys.values())
 
 
@@ -64,8 +65,25 @@ def join_skewed(
     comes from a row's whole-number columns and its input partition, so a retried task repeats it
     and even exact copies are spread.
     """
+    return (join_on if will_be_broadcast(right) else _join_salted)(left, right, on, how, suffixes)
+
+
+def join_measured(left: DataFrame, right: DataFrame, on: JoinKeys, how: str = "inner") -> DataFrame:
+    """``join_skewed`` for a ``right`` side of flat columns whose rows are generated.
+
+    The planner's estimate ignores generated rows, and would let it broadcast many times its threshold.
+    So the side is measured, and the strategy is then fixed either way.
+    """
+    lengths = [f"nvl(octet_length({quoted(name)}), 0)" for name, kind in right.dtypes if kind in ("string", "binary")]
+    n_bytes = right.selectExpr(f"sum({' + '.join([f'{16 * len(right.columns)}L', *lengths])})").first()[0] or 0
+    if n_bytes <= _broadcast_threshold(right):
+        return join_on(left, F.broadcast(right), on, how)
+    return _join_salted(left, right.hint("merge"), on, how, SUFFIXES)
+
+
+def _join_salted(left: DataFrame, right: DataFrame, on: JoinKeys, how: str, suffixes: tuple[str, str]) -> DataFrame:
     pairs = key_pairs(on)
-    hot_buckets = {} if will_be_broadcast(right) else _parts_per_hot_bucket(left, pairs)
+    hot_buckets = _parts_per_hot_bucket(left, map(quoted, pairs))
     if not hot_buckets:
         return join_on(left, right, on, how, suffixes)
 
@@ -74,8 +92,8 @@ def join_skewed(
 
     types = dict(left.dtypes)
     seeds = [as_column(name) for name, kind in types.items() if kind in ("int", "bigint")]
-    salted = left.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *seeds), n_parts(pairs)))
-    hashed_alike = [f"try_cast({theirs} AS {types[ours]})" for ours, theirs in pairs.items()]
+    salted = left.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *seeds), n_parts(map(quoted, pairs))))
+    hashed_alike = [f"try_cast({quoted(theirs)} AS {types[ours]})" for ours, theirs in pairs.items()]
     copied = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_parts(hashed_alike) - 1)))
     return join_on(salted, copied, pairs | {"_salt": "_salt"}, how, suffixes).drop("_salt")
 
@@ -97,8 +115,11 @@ def shuffle_partitions(df: DataFrame) -> int:
 
 def will_be_broadcast(df: DataFrame) -> bool:
     """Whether the planner's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= _broadcast_threshold(df)
+
+
+def _broadcast_threshold(df: DataFrame) -> int:
+    return df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:

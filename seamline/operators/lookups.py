@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seamline.functions.names import quoted
 from seamline.operators.columns import select_columns
 from seamline.operators.integrity import stop_on
 from seamline.operators.joins import JoinKeys, join_on, join_skewed, key_pairs
@@ -19,22 +20,34 @@ def lookup(
     (the match lacks a value) or ``ok``. Only ``ok`` rows get values. The mapping is reduced to
     one row per key first, so a key repeated on both sides cannot multiply rows. An aggregated
     ``df`` has no hot keys, and can save looking for them with ``join=join_on``.
+    If the name ``status`` is taken, the status is called ``lookup_status``.
     """
-    keys = list(key_pairs(on).values())
+    status = _status_name(df, values)
+    found = answers(mapping, list(key_pairs(on).values()), values, status)
+    return join(df, found, on, "left").withColumn(status, F.expr(f"nvl({status}, 'unmatched')"))
+
+
+def answers(mapping: DataFrame, keys: Sequence[str], values: Sequence[str], status: str = "status") -> DataFrame:
+    """The mapping's one answer for each key that it has: a status, and the values if that is ``ok``."""
+    keys, values = list(map(quoted, keys)), list(map(quoted, values))
     matches = mapping.groupBy(*keys).agg(
         F.expr("count(*) AS _matches"), *(F.expr(f"max({name}) AS {name}") for name in values)
     )
     any_missing = " OR ".join(f"{name} IS NULL" for name in values)
     verdict = f"CASE WHEN _matches > 1 THEN 'ambiguous' WHEN {any_missing} THEN 'incomplete' ELSE 'ok' END"
-    answers = matches.selectExpr(
-        *keys, f"{verdict} AS status", *(f"if({verdict} = 'ok', {name}, NULL) AS {name}" for name in values)
+    return matches.selectExpr(
+        *keys, f"{verdict} AS {status}", *(f"if({verdict} = 'ok', {name}, NULL) AS {name}" for name in values)
     )
-    return join(df, answers, on, "left").fillna({"status": "unmatched"})
 
 
 def strict_lookup(df: DataFrame, mapping: DataFrame, on: JoinKeys, values: Sequence[str]) -> DataFrame:
     """``lookup`` that raises at once unless every row is ``ok``. Unused bad mapping rows are fine."""
     used_keys = select_columns(df, list(key_pairs(on))).distinct()
-    failures = lookup(used_keys, mapping, on, values, join=join_on).where("status != 'ok'").drop(*values)
+    checked = lookup(used_keys, mapping, on, values, join=join_on)
+    failures = checked.where(f"{_status_name(used_keys, values)} != 'ok'").drop(*values)
     stop_on(failures, "some keys lack exactly one complete match")
     return lookup(df, mapping, on, values)
+
+
+def _status_name(df: DataFrame, values: Sequence[str]) -> str:
+    return "lookup_status" if "status" in map(str.lower, [*df.columns, *values]) else "status"

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seamline.operators.columns import require_plain_names
 from seamline.operators.joins import join_skewed
 from seamline.scratch import stage_and_measure
 
@@ -28,6 +29,7 @@ def exact_medians(
     Values must be finite. ``weight`` says how many times a row counts. ``df`` is read once per
     pass, usually twice, so stage it if it is costly.
     """
+    require_plain_names(*keys, value)
     values = df.selectExpr(*keys, f"{value} AS _value", f"{weight} AS _weight")
     coarse = (
         _cumulative_histogram(values, keys, _LOG_BUCKET)

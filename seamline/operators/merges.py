@@ -5,23 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seamline.operators.joins import join_on, join_skewed, union_by_name
+from seamline.functions.names import quoted, quoted_list
+from seamline.operators.joins import join_measured, join_on, union_by_name
 
 
 def upsert(base: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Replace whole rows that share a key with an update, and insert the updates for new keys."""
-    return union_by_name(join_skewed(base, updates.select(*keys), keys, "anti"), updates)
+    return union_by_name(join_measured(base, updates.select(*map(quoted, keys)), keys, "anti"), updates)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each key the one row that comes last by ``order``, reduced on the map side."""
     others = [name for name in df.columns if name not in keys]
-    winner = F.expr(f"max_by(struct({', '.join(others)}), struct({', '.join(order)})) AS _row")
-    return df.groupBy(*keys).agg(winner).selectExpr(*(name if name in keys else f"_row.{name}" for name in df.columns))
+    winner = F.expr(f"max_by(struct({quoted_list(others)}), struct({quoted_list(order)})) AS _row")
+    columns = (quoted(name) if name in keys else f"_row.{quoted(name)}" for name in df.columns)
+    return df.groupBy(*map(quoted, keys)).agg(winner).selectExpr(*columns)
 
 
 def superseding(incoming: DataFrame, held: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's latest incoming row, if it comes after the one row that ``held`` may have for the key."""
-    stamp = f"struct({', '.join(order)})"
-    compared = join_on(latest_per_key(incoming, keys, order), held.selectExpr(*keys, f"{stamp} AS _held"), keys, "left")
+    stamp = f"struct({quoted_list(order)})"
+    stamps = held.selectExpr(*map(quoted, keys), f"{stamp} AS _held")
+    compared = join_on(latest_per_key(incoming, keys, order), stamps, keys, "left")
     return compared.where(f"_held IS NULL OR {stamp} > _held").drop("_held")

@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seamline.folders import partition_number
+from seamline.functions.names import quoted, quoted_list
 from seamline.operators.joins import join_on, shuffle_partitions
 from seamline.scratch import stage
 
 # No key this small is worth splitting, whatever its share of the table.
 MIN_HOT_ROWS = 10_000
 
+# Spark pads a part's number to five digits, so more files than this would not sort by name.
+MAX_SORTED_FILES = 100_000
+
 
 def write_sorted(df: DataFrame, order: Sequence[str], location: str) -> DataFrame:
     """Store the rows in a stable ascending order, nulls last, and return them with their ``row_no``.
@@ -23,8 +27,12 @@ def write_sorted(df: DataFrame, order: Sequence[str], location: str) -> DataFram
     the sizes of the files before it, so only one count per shuffle partition is gathered and broadcast.
     """
     arrived = df.withColumn("_arrival", F.monotonically_increasing_id())
-    ordered = arrived.orderBy(*map(F.asc_nulls_last, order), "_arrival").drop("_arrival")
-    ordered.write.option("maxRecordsPerFile", 0).parquet(location)
+    by = [*(F.asc_nulls_last(quoted(name)) for name in order), F.asc("_arrival")]
+    if shuffle_partitions(df) > MAX_SORTED_FILES:
+        ordered = arrived.repartitionByRange(MAX_SORTED_FILES, *by).sortWithinPartitions(*by)
+    else:
+        ordered = arrived.orderBy(*by)
+    ordered.drop("_arrival").write.option("maxRecordsPerFile", 0).parquet(location)
 
     stored = df.sparkSession.read.schema(df.schema).parquet(location)
     stored = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _place")
@@ -33,7 +41,7 @@ def write_sorted(df: DataFrame, order: Sequence[str], location: str) -> DataFram
     first_rows = list(itertools.accumulate((sizes[name] for name in files), initial=1))[:-1]
     starts = pa.table({"_file": pa.array(files, pa.string()), "_start": pa.array(first_rows, pa.int64())})
     placed = stored.join(F.broadcast(df.sparkSession.createDataFrame(starts)), "_file")
-    return placed.selectExpr("_start + _place AS row_no", *df.columns)
+    return placed.selectExpr("_start + _place AS row_no", *map(quoted, df.columns))
 
 
 def with_neighbours(
@@ -51,10 +59,11 @@ def with_neighbours(
 
     If any key exceeds a shuffle partition's share of the rows, the table is cut into ranges first.
     """
-    largest, total = df.groupBy(*keys).count().agg(F.max("count"), F.sum("count")).first()
+    previous, following = quoted(previous), quoted(following)
+    largest, total = df.groupBy(*map(quoted, keys)).count().agg(F.max("count"), F.sum("count")).first()
     if total and largest > max(min_hot_rows, total / shuffle_partitions(df)):
         return _with_neighbours_by_range(df, keys, order, previous, following)
-    window = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    window = f"OVER (PARTITION BY {quoted_list(keys)} ORDER BY {quoted_list(order)})"
     return df.selectExpr(
         "*",
         f"bigint(row_number() {window}) AS position",
@@ -67,18 +76,18 @@ def _with_neighbours_by_range(
     df: DataFrame, keys: Sequence[str], order: Sequence[str], previous: str, following: str
 ) -> DataFrame:
     """Run the windows per range. One summary row per key and range carries the values across the cuts."""
-    by_key, in_order = ", ".join(keys), ", ".join(order)
-    ranged = stage(df.repartitionByRange(*keys, *order).withColumn("_range", F.spark_partition_id()))
+    by_key, in_order = quoted_list(keys), quoted_list(order)
+    ranged = stage(df.repartitionByRange(*map(quoted, [*keys, *order])).withColumn("_range", F.spark_partition_id()))
     across = f"OVER (PARTITION BY {by_key} ORDER BY _range)"
     edges = (
-        ranged.groupBy(*keys, "_range")
+        ranged.groupBy(*map(quoted, keys), "_range")
         .agg(
             F.expr("count(*) AS _rows"),
             F.expr(f"max_by({previous}, struct({in_order})) AS _last"),
             F.expr(f"min_by({following}, struct({in_order})) AS _first"),
         )
         .selectExpr(
-            *keys,
+            *map(quoted, keys),
             "_range",
             "_rows",
             f"sum(_rows) {across} - _rows AS _offset",
@@ -88,7 +97,7 @@ def _with_neighbours_by_range(
     )
     within = f"OVER (PARTITION BY {by_key}, _range ORDER BY {in_order})"
     return join_on(ranged, edges, [*keys, "_range"]).selectExpr(
-        *df.columns,
+        *map(quoted, df.columns),
         f"_offset + row_number() {within} AS position",
         f"if(row_number() {within} = 1, _before, lag({previous}) {within}) AS previous",
         f"if(row_number() {within} = _rows, _after, lead({following}) {within}) AS following",

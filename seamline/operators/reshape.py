@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seamline.functions.names import Constant, literal, literals
+from seamline.functions.names import Constant, literal, literals, quoted
 from seamline.functions.numeric import complete_mean
 from seamline.operators.columns import require_columns
 from seamline.operators.integrity import stop_on
@@ -20,7 +20,7 @@ SLOTS_PER_MASK = 64
 def group_means(df: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """``n_rows`` and each measure's unweighted mean per group; one missing value nulls the mean."""
     means = [complete_mean(name).alias(name) for name in measures]
-    return df.groupBy(*keys).agg(F.expr("count(*) AS n_rows"), *means)
+    return df.groupBy(*map(quoted, keys)).agg(F.expr("count(*) AS n_rows"), *means)
 
 
 def pivot_longer(df: DataFrame, label: str, labels: Sequence[Constant], /, **sources: Sequence[str]) -> DataFrame:
@@ -33,13 +33,13 @@ def pivot_longer(df: DataFrame, label: str, labels: Sequence[Constant], /, **sou
         raise ValueError("each output needs exactly one input column per label")
     stacked = {name for names in sources.values() for name in names}
     require_columns(df, stacked)
-    cells = [
-        f"CASE _slot {' '.join(f'WHEN {slot} THEN {name}' for slot, name in enumerate(names))} END AS {output}"
-        for output, names in sources.items()
-    ]
-    kept = [name for name in df.columns if name not in stacked]
-    slots = df.selectExpr("*", f"posexplode(array({literals(labels)})) AS (_slot, {label})")
-    return slots.selectExpr(*kept, label, *cells)
+    cells = []
+    for output, names in sources.items():
+        cases = " ".join(f"WHEN {slot} THEN {quoted(name)}" for slot, name in enumerate(names))
+        cells.append(f"CASE _slot {cases} END AS {quoted(output)}")
+    kept = [quoted(name) for name in df.columns if name not in stacked]
+    slots = df.selectExpr("*", f"posexplode(array({literals(labels)})) AS (_slot, _label)")
+    return slots.selectExpr(*kept, f"_label AS {quoted(label)}", *cells)
 
 
 def pivot_wider(
@@ -51,9 +51,10 @@ def pivot_wider(
     either set those keys aside or pass the result to ``require_single_cells``. The labels are
     declared, which saves the scan that would discover them.
     """
+    keys, names, label, value = map(quoted, keys), map(quoted, columns.values()), quoted(label), quoted(value)
     listed = df.where(f"{label} IN ({literals(columns)})")
     slots = listed.selectExpr("*", f"int(array_position(array({literals(columns)}), {label})) - 1 AS _slot")
-    cells = [f"max(if(_slot = {slot}, {value}, NULL)) AS {name}" for slot, name in enumerate(columns.values())]
+    cells = [f"max(if(_slot = {slot}, {value}, NULL)) AS {name}" for slot, name in enumerate(names)]
     n_claimed = " + ".join(f"bit_count({mask})" for mask in slot_masks("_slot", len(columns)))
     return slots.groupBy(*keys).agg(*map(F.expr, cells), F.expr(f"count(*) > {n_claimed} AS doubled"))
 
@@ -71,13 +72,13 @@ def slot_masks(slot: str, n_slots: int) -> list[str]:
 
 def require_single_cells(pivoted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The result of ``pivot_wider`` without its flag; raises at once if any cell is doubled."""
-    stop_on(pivoted.where("doubled").select(*keys), "two rows claim one cell")
+    stop_on(pivoted.where("doubled").select(*map(quoted, keys)), "two rows claim one cell")
     return pivoted.drop("doubled")
 
 
 def clone_category(df: DataFrame, column: str, source: str, copy: str) -> DataFrame:
     """Keep every row, and repeat those labelled ``source`` under the label ``copy``."""
-    labels = f"if({column} = {literal(source)}, array({literals([source, copy])}), array({column}))"
+    labels = f"if({quoted(column)} = {literal(source)}, array({literals([source, copy])}), array({quoted(column)}))"
     return df.withColumn(column, F.expr(f"explode({labels})"))
 
 
@@ -85,7 +86,8 @@ def derive_share_rows(
     df: DataFrame, column: str, source: str, derived: str, share: float, measures: Sequence[str]
 ) -> DataFrame:
     """Keep every row, and add for each ``source`` row a ``derived`` row worth ``share`` of it."""
-    changed = {name: f"{name} * if(_derived, {literal(share)}, 1) AS {name}" for name in measures}
+    column = quoted(column)
+    changed = {name: f"{name} * if(_derived, {literal(share)}, 1) AS {name}" for name in map(quoted, measures)}
     changed[column] = f"if(_derived, {literal(derived)}, {column}) AS {column}"
     copies = f"explode(if({column} = {literal(source)}, array(false, true), array(false))) AS _derived"
-    return df.selectExpr("*", copies).selectExpr(*(changed.get(name, name) for name in df.columns))
+    return df.selectExpr("*", copies).selectExpr(*(changed.get(name, name) for name in map(quoted, df.columns)))

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from seamline.functions.names import as_column
+from seamline.functions.names import as_column, quoted
 from seamline.functions.numeric import complete_mean, divide, round_half_even
 
 
@@ -21,7 +21,7 @@ def scenario_levels(
         for label, prefix in prefixes.items()
         for name in measures
     ]
-    return df.where(scenario.isin(list(prefixes))).groupBy(*keys).agg(*levels)
+    return df.where(scenario.isin(list(prefixes))).groupBy(*map(quoted, keys)).agg(*levels)
 
 
 def rounded_ratios(df: DataFrame, baseline: str, ratios: Mapping[str, str], digits: int = 3) -> DataFrame:

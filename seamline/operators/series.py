@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seamline.functions.names import literals
+from seamline.functions.names import literals, quoted, quoted_list
 from seamline.functions.numeric import nan_to_null
 from seamline.grid import Grid
 from seamline.operators.reshape import SLOTS_PER_MASK, slot_masks
@@ -19,7 +19,7 @@ WHOLE_SERIES = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 def over_series(keys: Sequence[str], time: str, frame: str = "") -> str:
     """SQL for a window over each series in time order. Windows that differ only in frame share one sort."""
-    return f"OVER (PARTITION BY {', '.join(keys)} ORDER BY {time} {frame})"
+    return f"OVER (PARTITION BY {quoted_list(keys)} ORDER BY {quoted(time)} {frame})"
 
 
 def line_sql(time: str, time0: str, value0: str, time1: str, value1: str) -> str:
@@ -33,6 +33,7 @@ def complete_grid(df: DataFrame, keys: Sequence[str], time: str, grid: Grid) ->
     ``added`` tells them apart. Times off the grid stay. The rows themselves are never shuffled:
     only a bit mask per series is, which says where on the grid the series has rows.
     """
+    keys, time = list(map(quoted, keys)), quoted(time)
     placed = df.selectExpr(*keys, f"if({grid.holds(time)}, {grid.count_before(time)}, NULL) AS _slot")
     absent = (
         placed.groupBy(*keys)
@@ -53,8 +54,8 @@ def interpolate(
     """
     present = nan_to_null(value)
     points = (
-        df.where(f"{time} IS NOT NULL")
-        .groupBy(*keys, time)
+        df.where(f"{quoted(time)} IS NOT NULL")
+        .groupBy(*map(quoted, [*keys, time]))
         .agg(F.avg(present).alias(value), F.count(present).alias("n_values"))
     )
     return fill_series(points, keys, time, [value], grid, hold_ends).fillna({"n_values": 0})
@@ -79,16 +80,17 @@ def fill_series(
     the next point, so the added rows pass through neither the shuffle nor the window.
     """
     rows = _with_known_neighbours(points, keys, time, measures)
-    rows = rows.selectExpr("*", f"explode({_times_to_emit(time, grid)}) AS _time" if grid else f"{time} AS _time")
+    own = quoted(time)
+    rows = rows.selectExpr("*", f"explode({_times_to_emit(own, grid)}) AS _time" if grid else f"{own} AS _time")
 
     def output(name: str) -> str:
         if name == time:
             return "_time"
         if name in measures:
-            return _filled_sql(name, hold_ends)
-        return name if name in keys else f"if(_time = {time}, {name}, NULL)"
+            return _filled_sql(measures.index(name), hold_ends)
+        return quoted(name) if name in keys else f"if(_time = {own}, {quoted(name)}, NULL)"
 
-    return rows.selectExpr(*(f"{output(name)} AS {name}" for name in points.columns))
+    return rows.selectExpr(*(f"{output(name)} AS {quoted(name)}" for name in points.columns))
 
 
 def _with_known_neighbours(points: DataFrame, keys: Sequence[str], time: str, measures: Sequence[str]) -> DataFrame:
@@ -100,15 +102,16 @@ def _with_known_neighbours(points: DataFrame, keys: Sequence[str], time: str, me
     in_order = over_series(keys, time)
     so_far = over_series(keys, time, "ROWS UNBOUNDED PRECEDING")
     whole = over_series(keys, time, WHOLE_SERIES)
+    time = quoted(time)
     windows = [f"lag({time}) {in_order} AS _previous", f"lead({time}) {in_order} AS _next"]
-    for name in measures:
+    for slot, name in enumerate(map(quoted, measures)):
         known_time = f"if({name} IS NULL, NULL, {time})"
         windows += [
-            f"max({known_time}) {so_far} AS _time0_{name}",
-            f"last({name}) IGNORE NULLS {so_far} AS _value0_{name}",
-            f"lead({known_time}) IGNORE NULLS {in_order} AS _time1_{name}",
-            f"lead({name}) IGNORE NULLS {in_order} AS _value1_{name}",
-            f"count({name}) {whole} AS _known_{name}",
+            f"max({known_time}) {so_far} AS _time0_{slot}",
+            f"last({name}) IGNORE NULLS {so_far} AS _value0_{slot}",
+            f"lead({known_time}) IGNORE NULLS {in_order} AS _time1_{slot}",
+            f"lead({name}) IGNORE NULLS {in_order} AS _value1_{slot}",
+            f"count({name}) {whole} AS _known_{slot}",
         ]
     return points.selectExpr("*", *windows)
 
@@ -120,11 +123,11 @@ def _times_to_emit(time: str, grid: Grid) -> str:
     return f"concat({on_grid}, if({grid.holds(time)}, array(), array({time})))"
 
 
-def _filled_sql(measure: str, hold_ends: bool) -> str:
-    time0, value0, time1, value1 = (f"_{part}_{measure}" for part in ("time0", "value0", "time1", "value1"))
+def _filled_sql(slot: int, hold_ends: bool) -> str:
+    time0, value0, time1, value1 = (f"_{part}_{slot}" for part in ("time0", "value0", "time1", "value1"))
     beyond_ends = f"coalesce({value0}, {value1})" if hold_ends else "NULL"
     return f"""nanvl(CASE
-        WHEN _known_{measure} < 2 THEN NULL
+        WHEN _known_{slot} < 2 THEN NULL
         WHEN _time = {time0} THEN {value0}
         WHEN _time > {time0} AND _time < {time1} THEN {line_sql("_time", time0, value0, time1, value1)}
         ELSE {beyond_ends}
@@ -134,7 +137,8 @@ def _filled_sql(measure: str, hold_ends: bool) -> str:
 def fill_wide_series(df: DataFrame, columns_by_time: Mapping[int, str], hold_ends: bool = False) -> DataFrame:
     """``fill_series`` for a table that holds one series per row; adds ``n_known``. No shuffle."""
     times, cells = zip(*sorted(columns_by_time.items()))
-    others = [name for name in df.columns if name not in cells]
+    others = [quoted(name) for name in df.columns if name not in cells]
+    cells = list(map(quoted, cells))
     all_times = f"array({literals(times)})"
     # For a gap, the number of known points before it, which is also the index of the next one.
     nexts = f"zip_with({all_times}, _cells, (t, cell) -> if(cell IS NULL, size(filter(_times, t0 -> t0 < t)), NULL))"

@@ -9,6 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from seamline.functions.names import quoted
 from seamline.functions.numeric import divide
 from seamline.grid import Grid
 from seamline.operators.columns import rename_columns
@@ -40,26 +41,28 @@ def align_sources(
     Other columns, which need distinct names, stay with their times. The sources are stacked and
     not joined, so one shuffle serves the alignment, the gap filling and the ratio.
     """
+    slots, by_key, by_time = range(len(measures)), list(map(quoted, keys)), quoted(time)
 
     def columns(role: str) -> list[str]:
-        return [f"{role}_{name}" for name in measures.values()]
+        return [f"_{role}_{slot}" for slot in slots]
 
     def in_role(source: DataFrame, role: str) -> DataFrame:
         return rename_columns(source, dict(zip(measures.values(), columns(role))))
 
     stacked = union_by_name(in_role(secondary, "observed").withColumn("_own", F.lit(True)), in_role(trusted, "trusted"))
-    merged = [F.expr(f"max({name}) AS {name}") for name in stacked.columns if name not in (*keys, time)]
-    to_fill = [F.expr(f"max(observed_{name}) AS secondary_{name}") for name in measures.values()]
-    points = stacked.repartition(*keys).groupBy(*keys, time).agg(*merged, *to_fill)
+    others = [quoted(name) for name in stacked.columns if name not in (*keys, time)]
+    merged = [F.expr(f"max({name}) AS {name}") for name in others]
+    to_fill = [F.expr(f"max(_observed_{slot}) AS _secondary_{slot}") for slot in slots]
+    points = stacked.repartition(*by_key).groupBy(*by_key, by_time).agg(*merged, *to_fill)
     filled = fill_series(points, keys, time, columns("secondary"), grid.until(anchor), hold_ends=True)
 
-    completed = f"(_own IS NOT NULL OR {grid.holds(time)})"
-    series = Window.partitionBy(*keys)
-    at_anchor = F.expr(f"{time} = {anchor} AND {completed}")
+    completed = f"(_own IS NOT NULL OR {grid.holds(by_time)})"
+    series = Window.partitionBy(*by_key)
+    at_anchor = F.expr(f"{by_time} = {anchor} AND {completed}")
     added = {"in_secondary": F.expr(completed) & F.isnotnull(F.max("_own").over(series))}
-    for name in measures.values():
-        added[f"secondary_{name}"] = F.expr(f"if({completed}, secondary_{name}, NULL)")
-        added[f"ratio_{name}"] = F.max(F.when(at_anchor, divide(f"trusted_{name}", f"secondary_{name}"))).over(series)
+    for filled_in, given, ratio in zip(columns("secondary"), columns("trusted"), columns("ratio")):
+        added[filled_in] = F.expr(f"if({completed}, {filled_in}, NULL)")
+        added[ratio] = F.max(F.when(at_anchor, divide(given, filled_in))).over(series)
     wide = filled.withColumns(added).drop("_own")
     roles = {role: columns(role) for role in ("observed", "secondary", "trusted", "ratio")}
     return pivot_longer(wide, "variable", list(measures), **roles)
@@ -83,6 +86,7 @@ def splice(aligned: DataFrame, time: str, grid: Grid, anchor: int) -> DataFrame:
     times without one are left out. A series without a ratio is not anchored: its rows are kept so
     that the caller can report it, and must not be used.
     """
+    time = quoted(time)
     kept = aligned.where(f"in_secondary AND {grid.holds(time)} AND ({time} <= {anchor} OR trusted IS NOT NULL)")
     value = f"if({time} <= {anchor}, nanvl(secondary * ratio, NULL), trusted) AS value"
     return kept.selectExpr("*", value, "ratio IS NOT NULL AS anchored")
