@@ -39,9 +39,10 @@ class Folder:
             raise FileNotFoundError(f"{self} does not exist")
         return self.location
 
-    def modified_millis(self) -> int:
+    def qualified(self) -> str:
+        """The location with its scheme, so that it means the same in every process."""
         system, path = self._resolve()
-        return system.getFileStatus(path).getModificationTime()
+        return system.makeQualified(path).toString()
 
     def names(self) -> list[str]:
         """The entries directly inside, sorted; none if the folder does not exist."""

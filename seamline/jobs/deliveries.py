@@ -1,51 +1,57 @@
 """Jobs that take in the CSV files which regions deliver."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from seamline.jobs.run import Run
 from seamline.scratch import stage
 from seamline.sources.deliveries import Deliveries
 from seamline.sources.layouts import LAYOUTS, Layout
 from seamline.sources.profiles import file_catalog
-from seamline.sources.records import parse, records, rejects
+from seamline.sources.records import parse, quarantine, records
+
+ALL_LAYOUTS = list(LAYOUTS.values())
 
 
 def load_all(run: Run, layout: Layout) -> DataFrame:
     """Read every file of one kind into typed rows, and quarantine what cannot be read."""
-    return _load(run, _deliveries(run), [layout])[0]
+    return _load(run, _deliveries(run, [layout]), [layout])[0]
 
 
 def load_latest(run: Run, *layouts: Layout) -> list[DataFrame]:
     """The typed rows of each region's latest file, one table per layout, quarantining the rest of those files."""
-    return _load(run, _deliveries(run).latest(), list(layouts))
+    return _load(run, _deliveries(run, layouts, only_latest=True), layouts)
 
 
 def load_deliveries(run: Run) -> DataFrame:
     """Write the records of all files as one table per kind, with the quarantine and a catalogue of the files."""
-    deliveries = _deliveries(run)
-    for kind, accepted in zip(LAYOUTS, _load(run, deliveries, list(LAYOUTS.values()))):
+    deliveries = _deliveries(run, ALL_LAYOUTS)
+    for kind, accepted in zip(LAYOUTS, _load(run, deliveries, ALL_LAYOUTS)):
         run.write(kind, accepted)
     return run.write("catalog", file_catalog(deliveries))
 
 
 def validate_deliveries(run: Run) -> DataFrame:
     """Quarantine every rejected file and record, of all kinds, with its reason."""
-    return run.write("quarantine", rejects(parse(_deliveries(run), list(LAYOUTS.values()))))
+    deliveries = _deliveries(run, ALL_LAYOUTS)
+    return run.write("quarantine", quarantine(parse(deliveries, ALL_LAYOUTS), deliveries))
 
 
-def _deliveries(run: Run) -> Deliveries:
+def _deliveries(run: Run, layouts: Sequence[Layout], only_latest: bool = False) -> Deliveries:
     """A wrongly laid out folder is refused, since finding nothing in it would publish empty tables."""
     if not run.deliveries_folder:
         run.tables.check("csv_files")
-        return Deliveries.from_table(run.tables["csv_files"])
-    deliveries = Deliveries.from_folder(run.spark, run.deliveries_folder)
-    if deliveries.files.where(F.col("kind").isin(*LAYOUTS)).isEmpty():
-        raise FileNotFoundError(f"{run.deliveries_folder} holds no <{'|'.join(LAYOUTS)}>/<region>/<file>")
+        deliveries = Deliveries.from_table(run.tables["csv_files"])
+        return deliveries.latest() if only_latest else deliveries
+    kinds = [layout.kind for layout in layouts]
+    deliveries = Deliveries.from_folder(run.spark, run.deliveries_folder, kinds, only_latest)
+    if deliveries.files.isEmpty():
+        raise FileNotFoundError(f"{run.deliveries_folder} holds no <{'|'.join(kinds)}>/<region>/<file>")
     return deliveries
 
 
-def _load(run: Run, deliveries: Deliveries, layouts: list[Layout]) -> list[DataFrame]:
+def _load(run: Run, deliveries: Deliveries, layouts: Sequence[Layout]) -> list[DataFrame]:
     parsed = stage(parse(deliveries, layouts))
-    run.reject(quarantine=rejects(parsed))
+    run.reject(quarantine=quarantine(parsed, deliveries))
     return [records(parsed, layout) for layout in layouts]

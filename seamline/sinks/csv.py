@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from seamline.folders import Folder
 from seamline.functions.csv_text import format_record, type_letters
+from seamline.scratch import stage
 
 # An object store renames by copying, on its own servers, so many renames are kept in flight.
 PARALLEL_RENAMES = 64
@@ -97,13 +98,33 @@ def _logical_lines(spark: SparkSession, location: str) -> DataFrame:
     )
     if lines.where(f"{_ODD_QUOTES} = 1").count() == 0:
         return lines.drop("block")
-    earlier = "PARTITION BY file ORDER BY block, place ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    placed = stage(lines.withColumn("place", F.monotonically_increasing_id()))
+    return numbered_records(placed).select("file", "line_text")
+
+
+def numbered_records(lines: DataFrame) -> DataFrame:
+    """Join the lines that quoted line breaks have parted, and give each record its ``line_no`` in its ``file``.
+
+    ``block`` and then ``place`` order the lines. A block does not know whether it begins inside quotes, so
+    it counts its records for both cases. Only one row per block then passes through a file's window.
+    """
+    within = "OVER (PARTITION BY file, block ORDER BY place ROWS UNBOUNDED PRECEDING)"
+    across = "OVER (PARTITION BY file ORDER BY block ROWS UNBOUNDED PRECEDING)"
+    begun = "if(quoted, n_lines - n_even, n_even)"
+    counted = (
+        lines.selectExpr("*", f"{_ODD_QUOTES} AS odd")
+        .selectExpr("*", f"(sum(odd) {within} - odd) % 2 = 0 AS even")
+        .selectExpr("*", f"count(*) {within} AS n_lines", f"count_if(even) {within} AS n_even")
+    )
+    blocks = (
+        counted.groupBy("file", "block")
+        .agg(*map(F.expr, ["sum(odd) AS n_odd", "count(*) AS n_lines", "count_if(even) AS n_even"]))
+        .selectExpr("*", f"(sum(n_odd) {across} - n_odd) % 2 = 1 AS quoted")
+        .selectExpr("file", "block", "quoted", f"sum({begun}) {across} - {begun} AS n_before")
+    )
     pieces = "array_sort(collect_list(struct(block, place, line_text))).line_text"
     return (
-        lines.selectExpr("*", "monotonically_increasing_id() AS place", f"{_ODD_QUOTES} AS odd")
-        .selectExpr("*", f"(odd + coalesce(sum(odd) OVER ({earlier}), 0)) % 2 = 0 AS closes")
-        .selectExpr("*", f"count_if(closes) OVER ({earlier}) AS record")
-        .groupBy("file", "record")
+        counted.join(blocks, ["file", "block"])
+        .groupBy("file", F.expr(f"int(n_before + {begun}) AS line_no"))
         .agg(F.expr(rf"array_join({pieces}, '\n') AS line_text"))
-        .drop("record")
     )

@@ -20,19 +20,22 @@ from seamline.sources.tables import SCHEMAS
 MAPPINGS = ("powertrain_map", "passenger_map", "freight_map", "technology_map", "size_class_map", "price_index")
 
 
-def read_csv(spark: SparkSession, path: str, fields: Sequence[Field] | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, fields: Sequence[Field] | None = None, any_case: bool = False
+) -> DataFrame:
     """The ``fields`` of a file or a folder of files, after any preamble.
 
     Without ``fields``, every column is read under its header, with the narrowest type that fits.
+    With ``any_case``, the fields' lower-case headers match in whatever case the files spell them.
     """
-    deliveries = Deliveries.from_folder(spark, path, kind="table")
-    parsed = stage(parse(deliveries, [Layout("table", fields or _inferred_fields(deliveries))]))
+    deliveries = Deliveries.from_path(spark, path, kind="table")
+    parsed = stage(parse(deliveries, [Layout("table", fields or _inferred_fields(deliveries), any_case=any_case)]))
     stop_on(rejects(parsed).select("line_no", "reason", "line_text"), f"{path} cannot be read in full")
     return parsed.select("table_record.*")
 
 
 def read_mappings(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Those mapping tables that ``folder`` holds as ``<table>.csv``, ready for ``Tables.replacing``."""
+    """Those mapping tables that ``folder`` holds as ``<table>.csv``, with headers in any case."""
     paths = {name: path for name in MAPPINGS if (path := Folder(spark, folder) / f"{name}.csv").exists()}
     if not paths:
         raise FileNotFoundError(f"{folder} holds none of {', '.join(f'{name}.csv' for name in MAPPINGS)}")
@@ -40,7 +43,7 @@ def read_mappings(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     def read(name: str) -> DataFrame:
         schema = SCHEMAS[name]
         fields = [Field(column, letter, column) for column, letter in zip(schema.names, type_letters(schema))]
-        return read_csv(spark, str(paths[name]), fields).to(schema)
+        return read_csv(spark, str(paths[name]), fields, any_case=True).to(schema)
 
     return dict(zip(paths, together(spark, *(partial(read, name) for name in paths))))
 

@@ -6,24 +6,36 @@ with the preamble, and does not say which line a record came from. Deliveries ne
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from urllib.parse import unquote
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seamline.folders import Folder
-from seamline.functions.names import literal
 from seamline.operators.joins import join_skewed
 from seamline.operators.merges import latest_per_key
 from seamline.scratch import stage
+from seamline.sources.listing import list_files, read_lines
 
 LINES_PER_PIECE = 2000
 
+# The preamble entries that are kept, by the names of their columns.
+ENTRIES = {"title": "Title", "units": "Units", "source": "Source", "column_types": "Column types"}
+
+_LABELS = ["file_id", "region", "kind"]
+_HEAD = [*ENTRIES, "n_preamble", "header"]
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 _PREAMBLE_AND_HEADER = r"\A((?:#[^\n]*+|\n)*+)([^\n]*+)"
 
+# From the text ``preamble``: the first ``# key: text`` line of each entry, and the number of ``#`` lines.
+_FROM_PREAMBLE = [
+    *(
+        rf"trim(get(regexp_extract_all(preamble, r'(?:\A|\n)# *+\Q{key}\E *+:([^\n]*+)'), 0)) AS {name}"
+        for name, key in ENTRIES.items()
+    ),
+    r"regexp_count(preamble, r'#[^\n]*+') AS n_preamble",
+]
+
 
 @dataclass(frozen=True)
 class Deliveries:
@@ -31,89 +43,90 @@ class Deliveries:
 
     ``files`` has one row per file: ``file_id``, ``region``, ``kind`` and ``received_at``.
 
-    ``pieces`` has at least one row per file, with its ``file_id``, ``region`` and ``kind``, its
-    ``preamble`` as one text, its ``header`` line (null if it has none), and a run of the ``lines``
-    after the header, the first of which is line ``first_line_no``. One of them ``is_first``.
+    ``pieces`` has at least one row per file, with its ``file_id``, ``region`` and ``kind``, the
+    ``ENTRIES`` of its ``n_preamble`` lines, its ``header`` line (null if it has none), and a run of the
+    ``lines`` after the header, the first of which is line ``first_line_no``. One of them ``is_first``.
+
+    ``misplaced`` has the ``file_id``, ``kind`` and ``name`` of a folder's files that lie outside any region.
     """
 
     files: DataFrame
     pieces: DataFrame
+    misplaced: DataFrame | None = None
 
     @classmethod
     def from_table(cls, table: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> Deliveries:
         """Files stored one per row, with their text in ``content``."""
-        labels = ["file_id", "region", "kind"]
         unmarked = f"if(startswith(content, '{_BYTE_ORDER_MARK}'), substring(content, 2), content)"
         starts = f"sequence(body_start, greatest(size(lines), body_start), {lines_per_piece})"
         piece = f"struct(start, start = body_start, slice(lines, start, {lines_per_piece}))"
         pieces = (
-            table.selectExpr(*labels, rf"replace({unmarked}, '\r\n', '\n') AS text")
+            table.selectExpr(*_LABELS, rf"replace({unmarked}, '\r\n', '\n') AS text")
             .selectExpr(
-                *labels,
+                *_LABELS,
                 f"regexp_extract(text, r'{_PREAMBLE_AND_HEADER}', 1) AS preamble",
                 f"nullif(regexp_extract(text, r'{_PREAMBLE_AND_HEADER}', 2), '') AS header",
                 "split(text, chr(10)) AS lines",
             )
-            .selectExpr("*", "regexp_count(preamble, chr(10)) + 2 AS body_start")
+            .selectExpr("*", *_FROM_PREAMBLE, "regexp_count(preamble, chr(10)) + 2 AS body_start")
             .selectExpr(
-                *labels,
-                "preamble",
-                "header",
-                f"inline(transform({starts}, start -> {piece})) AS (first_line_no, is_first, lines)",
+                *_LABELS, *_HEAD, f"inline(transform({starts}, start -> {piece})) AS (first_line_no, is_first, lines)"
             )
         )
-        return cls(table.select(*labels, "received_at"), pieces)
+        return cls(table.select(*_LABELS, "received_at"), pieces)
 
     @classmethod
     def from_folder(
-        cls, spark: SparkSession, location: str, kind: str | None = None, lines_per_piece: int = LINES_PER_PIECE
+        cls,
+        spark: SparkSession,
+        location: str,
+        kinds: Sequence[str] | None = None,
+        only_latest: bool = False,
+        lines_per_piece: int = LINES_PER_PIECE,
     ) -> Deliveries:
-        """Files laid out as ``<location>/<kind>/<region>/<name>``, or all of the given ``kind``.
+        """Files at any depth under ``<location>/<kind>/<region>/``, whatever they are called.
 
-        A file's ``received_at`` is its modification time, and its ``file_id`` a hash of those last
-        three parts of its path. A large file is read by many tasks.
+        Other ``kinds`` are not even listed, and with ``only_latest`` no superseded file is opened. A file's
+        ``received_at`` is its modification time, and its ``file_id`` a hash of its path below ``location``.
+        A region that cannot be a folder's name is spelt ``region=<percent-encoded name>``.
         """
-        text = spark.read.text(Folder(spark, location).require(), lineSep="\n", recursiveFileLookup=True)
-        runs = stage(_runs_of_lines(text, lines_per_piece))
-        parts = "transform(slice(split(path, '/'), -3, 3), part -> url_decode(replace(part, '+', '%2B'))) AS parts"
-        labels = [
-            "xxhash64(parts) AS file_id", "parts[1] AS region", f"{literal(kind) if kind else 'parts[0]'} AS kind"
-        ]
-        runs = runs.unionByName(_empty_files(text, runs)).selectExpr("*", parts)
-        files = runs.selectExpr(*labels, "received_at").distinct()
-        return cls(files, _separate_heads(_number_runs(runs.selectExpr(*labels, "run", "lines"))))
+        depth = F.size("parts")
+        listed = _identified(list_files(spark, location, kinds)).withColumns(
+            {"kind": F.when(depth > 1, F.get("parts", 0)), "region": label_of_folder(F.get("parts", 1), "region")}
+        )
+        files = _latest(listed.where(depth > 2)) if only_latest else listed.where(depth > 2)
+        misplaced = listed.where(depth <= 2).select("file_id", "kind", F.array_join("parts", "/").alias("name"))
+        return cls(files.select(*_LABELS, "received_at"), _read_pieces(files, location, lines_per_piece), misplaced)
+
+    @classmethod
+    def from_path(cls, spark: SparkSession, location: str, kind: str) -> Deliveries:
+        """One file, or all files under a folder, as files of this ``kind`` from no region."""
+        labels = {"kind": F.lit(kind), "region": F.lit(None).cast("string")}
+        files = _identified(list_files(spark, location)).withColumns(labels)
+        return cls(files.select(*_LABELS, "received_at"), _read_pieces(files, location, LINES_PER_PIECE))
 
     def latest(self) -> Deliveries:
         """Only each region's last file of each kind, whatever it holds; ties go to the highest id."""
-        files = latest_per_key(self.files, ["region", "kind"], ["received_at", "file_id"])
-        return Deliveries(files, self.pieces.join(files.select("file_id"), "file_id", "semi"))
-
-
-def _runs_of_lines(text: DataFrame, lines_per_piece: int) -> DataFrame:
-    """Each file's ``lines`` in bounded runs; ``run`` sorts them into file order."""
-    lines = text.selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_modification_time AS received_at",
-        "_metadata.file_block_start AS block",
-        "monotonically_increasing_id() AS place",
-        r"if(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
-    )
-    run = F.expr(f"array(block, place DIV {lines_per_piece}) AS run")
-    in_order = F.expr("sort_array(collect_list(struct(place, line))).line AS lines")
-    return lines.groupBy("path", "received_at", run).agg(in_order)
-
-
-def _empty_files(text: DataFrame, runs: DataFrame) -> DataFrame:
-    """A run without lines for each file of no bytes. Scans skip them, but they supersede older files."""
-    spark = text.sparkSession
-    tail = F.substring_index("path", "/", -3).alias("tail")
-    listed = spark.createDataFrame(pa.table({"path": pa.array(text.inputFiles(), pa.string())}))
-    paths = [row.path for row in listed.select("path", tail).join(runs.select(tail), "tail", "anti").collect()]
-    millis = [Folder(spark, unquote(path)).modified_millis() for path in paths]
-    found = pa.table({"path": pa.array(paths, pa.string()), "millis": pa.array(millis, pa.int64())})
-    return spark.createDataFrame(found).selectExpr(
-        "path", "timestamp_millis(millis) AS received_at", "array(0L, 0L) AS run", "array('') AS lines"
-    )
+        files = _latest(self.files)
+        return Deliveries(files, self.pieces.join(files.select("file_id"), "file_id", "semi"), self.misplaced)
+
+
+def label_of_folder(name: Column, key: str) -> Column:
+    """The label that a folder stands for: its name, or the decoded rest of a name like ``<key>=A%2FB``."""
+    encoded = F.replace(F.substr(name, F.lit(len(key) + 2)), F.lit("+"), F.lit("%2B"))
+    return F.nvl(F.when(name.startswith(f"{key}="), F.try_url_decode(encoded)), name)
+
+
+def _identified(listed: DataFrame) -> DataFrame:
+    return listed.withColumn("file_id", F.xxhash64("parts")).withColumnRenamed("modified_at", "received_at")
+
+
+def _latest(files: DataFrame) -> DataFrame:
+    return latest_per_key(files, ["region", "kind"], ["received_at", "file_id"])
+
+
+def _read_pieces(files: DataFrame, location: str, lines_per_piece: int) -> DataFrame:
+    return _separate_heads(_number_runs(stage(read_lines(files, location, _LABELS, lines_per_piece))))
 
 
 def _number_runs(runs: DataFrame) -> DataFrame:
@@ -129,11 +142,8 @@ def _separate_heads(runs: DataFrame) -> DataFrame:
     """Turn numbered runs into pieces: give every run a copy of its file's head, and cut the head's lines off."""
     headed = join_skewed(runs, stage(_heads(runs)), ["file_id"])
     return headed.withColumn("first_line_no", F.greatest("run_start", "body_start")).selectExpr(
-        "file_id",
-        "region",
-        "kind",
-        "preamble",
-        "header",
+        *_LABELS,
+        *_HEAD,
         "first_line_no",
         "run_start = 1 AS is_first",
         "slice(lines, first_line_no - run_start + 1, if(header IS NULL, 0, size(lines))) AS lines",
@@ -141,14 +151,17 @@ def _separate_heads(runs: DataFrame) -> DataFrame:
 
 
 def _heads(runs: DataFrame) -> DataFrame:
-    """Each file's ``preamble``, its ``header``, and ``body_start``, the number of the line after that."""
+    """Each file's head and ``body_start``, the number of the line after it. Each run of a preamble is read alone."""
     first_data = "int(array_position(transform(lines, line -> line != '' AND NOT startswith(line, '#')), true))"
     found = "min(if(place > 0, struct(run_start + place AS body_start, lines[place - 1] AS header), NULL)) AS found"
     headers = runs.withColumn("place", F.expr(first_data)).groupBy("file_id").agg(F.expr(found))
     leading = join_skewed(runs, stage(headers.select("file_id", "found.*")), ["file_id"])
-    part = "struct(run_start, slice(lines, 1, coalesce(body_start - 1 - run_start, size(lines))) AS lines)"
+    part = "array_join(slice(lines, 1, coalesce(body_start - 1 - run_start, size(lines))), chr(10)) AS preamble"
+    firsts = [F.expr(f"min_by({name}, run_start) FILTER (WHERE {name} IS NOT NULL) AS {name}") for name in ENTRIES]
     return (
         leading.where("body_start IS NULL OR run_start < body_start")
+        .selectExpr("*", part)
+        .selectExpr("*", *_FROM_PREAMBLE)
         .groupBy("file_id", "header", "body_start")
-        .agg(F.expr(f"array_join(flatten(sort_array(collect_list({part})).lines), chr(10)) AS preamble"))
+        .agg(*firsts, F.expr("int(sum(n_preamble)) AS n_preamble"))
     )

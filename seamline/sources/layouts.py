@@ -19,12 +19,14 @@ class Field(NamedTuple):
 class Layout:
     """The columns wanted from files of one ``kind``, found by header in any order.
 
-    With ``checks_types``, a file that declares column types must declare exactly these.
+    With ``checks_types``, a file that declares column types must declare exactly these. With
+    ``any_case``, a file's headers are lower-cased before they are matched.
     """
 
     kind: str
     fields: Sequence[Field]
     checks_types: bool = False
+    any_case: bool = False
 
     @property
     def letters(self) -> str:

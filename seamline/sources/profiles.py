@@ -5,10 +5,8 @@ from pyspark.sql import functions as F
 
 from seamline.functions.csv_text import are_numbers, field_text, is_soundly_quoted, split_fields
 from seamline.functions.labels import ascii_lower
-from seamline.sources.deliveries import Deliveries
-from seamline.sources.records import HEADER_NAMES, preamble_entry, spread_evenly
-
-CATALOGUED_ENTRIES = {"title": "Title", "units": "Units", "source": "Source", "column_types": "Column types"}
+from seamline.sources.deliveries import ENTRIES, Deliveries
+from seamline.sources.records import HEADER_NAMES, spread_evenly
 
 
 def file_catalog(deliveries: Deliveries) -> DataFrame:
@@ -17,8 +15,8 @@ def file_catalog(deliveries: Deliveries) -> DataFrame:
         "file_id",
         "region",
         "kind",
-        *(f"{preamble_entry(key)} AS {name}" for name, key in CATALOGUED_ENTRIES.items()),
-        r"regexp_count(preamble, r'#[^\n]*+') AS n_preamble",
+        *ENTRIES,
+        "n_preamble",
         f"if(header IS NULL, 0, size({split_fields('header')})) AS n_columns",
         "size(array_remove(lines, '')) AS n_records",
     )
@@ -49,7 +47,7 @@ def column_profile(deliveries: Deliveries) -> DataFrame:
 def _declared_columns(pieces: DataFrame) -> DataFrame:
     return (
         pieces.where("is_first")
-        .selectExpr("file_id", f"{HEADER_NAMES} AS names", f"{preamble_entry('Column types')} AS letters")
+        .selectExpr("file_id", f"{HEADER_NAMES} AS names", "column_types AS letters")
         .withColumn("lower_names", F.transform("names", lambda name: ascii_lower(name)))
         .selectExpr("*", "posexplode_outer(names) AS (place, column_name)")
         .selectExpr(

@@ -21,11 +21,7 @@ from seamline.sources.deliveries import Deliveries
 from seamline.sources.layouts import Layout
 
 HEADER_NAMES = f"transform({split_fields('header')}, name -> {unquote('name')})"
-
-
-def preamble_entry(key: str) -> str:
-    """SQL: the text of the first ``# key: text`` line of the preamble, or null."""
-    return rf"trim(get(regexp_extract_all(preamble, r'(?:\A|\n)# *+\Q{key}\E *+:([^\n]*+)'), 0))"
+_LOWER_CASE_NAMES = f"transform({HEADER_NAMES}, name -> lower(name))"
 
 
 def spread_evenly(pieces: DataFrame) -> DataFrame:
@@ -80,6 +76,13 @@ def rejects(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select(*reject_schema().names)
 
 
+def quarantine(parsed: DataFrame, deliveries: Deliveries) -> DataFrame:
+    """The ``rejects``, and each file outside the folder's layout as ``misplaced``, with its name as the text."""
+    if deliveries.misplaced is None:
+        return rejects(parsed)
+    return rejects(parsed).union(deliveries.misplaced.selectExpr("file_id", "0", "kind", "'misplaced'", "name"))
+
+
 def reject_schema() -> StructType:
     return StructType.fromDDL("file_id bigint, line_no int, kind string, reason string, line_text string")
 
@@ -98,7 +101,7 @@ def _by_kind(layouts: Sequence[Layout], expression: Callable[[Layout], Column])
 def _with_header_checked(pieces: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """Add the ``places`` of the wanted columns and the ``file_reason``, once per piece and not per line."""
     expected = {
-        "names": F.expr(HEADER_NAMES),
+        "names": _by_kind(layouts, lambda layout: F.expr(_LOWER_CASE_NAMES if layout.any_case else HEADER_NAMES)),
         "wanted": _by_kind(layouts, lambda layout: F.lit([field.header for field in layout.fields])),
         "letters": _by_kind(layouts, lambda layout: F.lit(layout.letters if layout.checks_types else None)),
     }
@@ -110,7 +113,7 @@ def _with_header_checked(pieces: DataFrame, layouts: Sequence[Layout]) -> DataFr
         f"""CASE
             WHEN header IS NULL THEN 'no_header'
             WHEN NOT ({is_soundly_quoted("header")} AND {each_once}) THEN 'bad_header'
-            WHEN {preamble_entry("Column types")} != letters THEN 'bad_types'
+            WHEN column_types != letters THEN 'bad_types'
         END AS file_reason""",
     )
 

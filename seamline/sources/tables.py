@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DataType,
@@ -114,8 +115,15 @@ class Tables:
             raise SchemaError("; ".join(problems))
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream of its files. The braces let it be one file as well as a folder."""
-        Folder(self.spark, self._path(name)).require()
+        """The table as a stream of its files. The braces let it be one file as well as a folder.
+
+        Its columns are checked first, unless it has no file yet.
+        """
+        try:
+            self.check(name)
+        except AnalysisException as error:
+            if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+                raise
         reader = self.spark.readStream.schema(SCHEMAS[name])
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
