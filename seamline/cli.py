@@ -12,9 +12,10 @@ from pyspark.sql import SparkSession
 
 from seamline.errors import IntegrityError, SchemaError
 from seamline.folders import Folder
-from seamline.jobs import assumptions, baseline, controls, deliveries, factors, models, release, runs
+from seamline.jobs import assumptions, baseline, controls, deliveries, factors, models, release, release_checks, runs
 from seamline.jobs.refresh import refresh_baseline
-from seamline.jobs.run import Job, execute
+from seamline.jobs.run import CUT_OFF, Job, execute
+from seamline.plans.basis import STANDARD, Basis
 from seamline.queries import estimates, files, harmonization, review, steps, tables
 from seamline.session import open_session
 from seamline.sinks.editions import current_edition, new_edition
@@ -39,6 +40,10 @@ JOBS = {
     "update-assumptions-from-files": assumptions.update_assumptions_from_files,
     "update-controls": controls.update_controls,
     "update-controls-from-files": controls.update_controls_from_files,
+    "region-control-files": controls.publish_region_controls,
+    "model-series": assumptions.derive_model_series,
+    "check-release": release_checks.check_release,
+    "compare-releases": release_checks.compare_releases,
     "refresh-controls": controls.refresh_controls,
     "splice": _saving("harmonized_baseline", baseline.splice_sources),
     "splice-advanced-case": _saving("advanced_case", baseline.splice_advanced_case),
@@ -97,7 +102,13 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> str:
     settings = {"strict": options.strict, "deliveries_folder": options.deliveries, "csv_parts": options.csv_parts}
+    years = {name: year for name in ("dollar_year", "simulation_dollar_year") if (year := getattr(options, name))}
+    settings |= {"basis": Basis(options.anchor, indexed=bool(years), **years), "cut_off": options.cut_off}
     execute(JOBS[options.name], _inputs(spark, options), options.output, **settings)
+    return _current(spark, options)
+
+
+def _current(spark: SparkSession, options: argparse.Namespace) -> str:
     return str(current_edition(spark, options.output).folder)
 
 
@@ -110,7 +121,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> str:
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> str:
-    STREAMS[options.name](Feed(_inputs(spark, options), options.output, options.files_per_batch, options.interval))
+    settings = {name: getattr(options, name) for name in ("files_per_batch", "interval", "state_partitions")}
+    STREAMS[options.name](Feed(_inputs(spark, options), options.output, **settings))
     return options.output
 
 
@@ -160,17 +172,25 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run, "run a batch job", JOBS)
     run.add_argument("--strict", action="store_true", help="publish nothing if any row is rejected")
     run.add_argument("--deliveries", help="read CSV files from <folder>/<kind>/<region>/ and not from csv_files")
-    run.add_argument("--csv-parts", type=_positive, help="files per published CSV table (default: one per task)")
+    run.add_argument("--csv-parts", type=_positive, help="files per published CSV table, each written by one task")
+    run.add_argument("--anchor", type=_positive, default=STANDARD.anchor, help="the year to splice at (%(default)s)")
+    run.add_argument("--dollar-year", type=_positive, help="restate all money, old rows too, by the price_index table")
+    run.add_argument("--simulation-dollar-year", type=_positive, help="the dollars of sim_runs; also uses price_index")
+    run.add_argument("--cut-off", type=_instant, default=CUT_OFF, help="the earlier release's time (%(default)s)")
     add("query", _query, "write one query's result as Parquet", QUERIES)
     stream = add("stream", _stream, "bring a streaming job's tables up to date", STREAMS)
     stream.add_argument(
         "--files-per-batch", type=_positive, default=Feed.files_per_batch, help="(default: %(default)s)"
     )
     stream.add_argument("--interval", help="keep running and look for new files this often, such as '5 minutes'")
+    stream.add_argument("--state-partitions", type=_positive, help="fixed for good when the stream first starts")
     refresh = add("refresh", _refresh, "bring a stored baseline up to date", {})
     refresh.add_argument(
         "--until", type=_instant, help="take in only rows received before this time (default zone: UTC)"
     )
     for sub in (run, stream, refresh):
         sub.add_argument("--mappings", help="a folder of <table>.csv files that replace the input's mapping tables")
+    current = commands.add_parser("current", help="print the folder of the last published edition")
+    current.add_argument("--output", required=True, type=_plain_path, help="the folder that a job publishes in")
+    current.set_defaults(command=_current)
     return parser

@@ -1,5 +1,7 @@
 """Jobs that read or rewrite the assumptions table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from seamline.operators.merges import upsert
 from seamline.operators.reshape import require_single_cells
 from seamline.plans import assumptions, baseline
 from seamline.plans.study import Study
-from seamline.scratch import stage_and_measure
+from seamline.scratch import stage, stage_and_measure
 from seamline.sinks.csv import read_back
 from seamline.sources import layouts
 
@@ -20,29 +22,51 @@ from seamline.sources import layouts
 def update_assumptions(run: Run) -> DataFrame:
     """Harmonize both sources, upsert the result into the assumptions table and publish it as CSV."""
     run.tables.check("assumptions", *BASELINE_INPUTS)
-    return publish_assumptions(run, Study(run.tables).aligned, run.tables["assumptions"], ["row_id"])
+    return publish_assumptions(run, run.study(), run.tables["assumptions"], ["row_id"])
 
 
 def update_assumptions_from_files(run: Run) -> DataFrame:
     """Update the assumptions from each region's latest simulation, outlook and assumptions files."""
     run.tables.check("powertrain_map", "passenger_map")
     runs, outlook, old_rows = load_latest(run, layouts.SIMULATION, layouts.OUTLOOK, layouts.ASSUMPTIONS)
-    study = Study(run.tables.replacing(sim_runs=runs, outlook=outlook))
-    return publish_assumptions(run, study.aligned, old_rows, ["file_id", "line_no"])
+    return publish_assumptions(run, run.study(sim_runs=runs, outlook=outlook), old_rows, ["file_id", "line_no"])
+
 
+def publish_assumptions(
+    run: Run, study: Study, old_rows: DataFrame, ordinals: list[str], read_again: bool = False
+) -> DataFrame:
+    """Write the updated table: in each file the kept rows by their ``ordinals``, then the new ones.
 
-def publish_assumptions(run: Run, aligned: DataFrame, old_rows: DataFrame, ordinals: list[str]) -> DataFrame:
-    """Write the updated table: in each file the kept rows by their ``ordinals``, then the new ones."""
-    by_year, counts = stage_and_measure(assumptions.spliced_by_year(aligned), doubled="count_if(doubled)")
+    On an indexed basis the old money rows are restated first, so that the new rows can replace them.
+    A table that will be ``read_again`` is staged, and its reader then sees the very rows that were published.
+    """
+    spliced = assumptions.spliced_by_year(study.aligned, study.basis)
+    by_year, counts = stage_and_measure(spliced, doubled="count_if(doubled)")
     if counts["doubled"]:
         require_single_cells(by_year, V.SERIES_KEYS)
     run.reject(unanchored_series=baseline.unanchored_series(by_year))
-    updated = upsert(old_rows, assumptions.new_rows(by_year), V.ASSUMPTION_LABELS)
+    if study.basis.indexed:
+        old_rows, without_factor = assumptions.on_basis(old_rows, study.basis)
+        run.start(partial(run.write, "money_rows_without_factor", without_factor))
+    updated = upsert(old_rows, assumptions.new_rows(by_year, study.basis), V.ASSUMPTION_LABELS)
+    updated = stage(updated) if read_again else updated
     order = [F.asc_nulls_last(name) for name in (*ordinals, *V.SERIES_KEYS)]
     run.write_csv("assumptions", updated, ASSUMPTIONS_CSV, order)
     return updated
 
 
+def derive_model_series(run: Run) -> DataFrame:
+    """Turn each region's latest assumptions file into the model's own series: revise, fill, translate, average."""
+    run.tables.check("assumption_revisions", "technology_map")
+    [delivered] = load_latest(run, layouts.ASSUMPTIONS)
+    filled = stage(assumptions.revised_and_filled(delivered, run.tables["assumption_revisions"]))
+    series = assumptions.by_model_technology(filled, run.tables["technology_map"])
+    run.reject(unusable_assumptions=series.rejected)
+    order = [F.asc_nulls_last(name) for name in ("file_id", "line_no", "revision_id")]
+    run.start(partial(run.write_csv, "assumptions", filled, ASSUMPTIONS_CSV, order))
+    return run.write("model_technology_series", series.accepted)
+
+
 def export_assumptions(run: Run) -> DataFrame:
     """Publish the assumptions table, as it is, as self-describing CSV; returns the text as read back."""
     run.tables.check("assumptions")

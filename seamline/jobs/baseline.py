@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame
 from seamline import vocabulary as V
 from seamline.jobs.run import Run
 from seamline.plans import baseline, review
-from seamline.plans.study import Study
 from seamline.scratch import stage
 
 BASELINE_INPUTS = ("sim_runs", "outlook", "powertrain_map", "passenger_map")
@@ -14,10 +13,10 @@ BASELINE_INPUTS = ("sim_runs", "outlook", "powertrain_map", "passenger_map")
 def splice_sources(run: Run, pairing: baseline.Pairing = baseline.BASE) -> DataFrame:
     """Splice the simulation to the outlook, rejecting the series that have no anchor ratio."""
     run.tables.check(*BASELINE_INPUTS)
-    attempted = baseline.attempted_splices(Study(run.tables, pairing).aligned)
+    attempted = baseline.attempted_splices(run.study(pairing).aligned, run.basis)
     attempted = stage(attempted.select(*V.SERIES_KEYS, "anchored", "year", "value"))
     run.reject(unanchored_series=baseline.unanchored_series(attempted.where(f"year = {V.GRID.first}")))
-    return baseline.as_baseline(attempted.where("anchored"))
+    return baseline.as_baseline(attempted.where("anchored"), run.basis)
 
 
 def splice_advanced_case(run: Run) -> DataFrame:
@@ -28,10 +27,10 @@ def splice_advanced_case(run: Run) -> DataFrame:
 def report_source_comparison(run: Run) -> DataFrame:
     """Write both sources' values wherever the outlook has one."""
     run.tables.check(*BASELINE_INPUTS)
-    return run.write("source_comparison_report", review.source_comparison(Study(run.tables).aligned))
+    return run.write("source_comparison_report", review.source_comparison(run.study().aligned))
 
 
 def report_baseline_trend(run: Run) -> DataFrame:
     """Write the spliced series over time, without the copied size class."""
     run.tables.check(*BASELINE_INPUTS)
-    return run.write("baseline_trend_report", review.baseline_trend(Study(run.tables).aligned))
+    return run.write("baseline_trend_report", review.baseline_trend(run.study().aligned, run.basis))

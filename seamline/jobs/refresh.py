@@ -1,6 +1,6 @@
 """Keeping a stored baseline up to date without recomputing the regions that have not changed."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,16 +8,13 @@ from pyspark.sql.types import StructType
 
 from seamline import vocabulary as V
 from seamline.jobs.baseline import BASELINE_INPUTS
-from seamline.operators.joins import union_by_name
+from seamline.plans.arrivals import BEGINNING, SOURCES, in_regions, marks_at, received, touched_regions
 from seamline.plans.baseline import harmonized_baseline
 from seamline.plans.study import Study
-from seamline.scratch import stage_and_measure
+from seamline.scratch import release, stage_and_measure
 from seamline.sinks.keyed_table import KeyedTable
 from seamline.sources.tables import Tables
 
-SOURCES = ("sim_runs", "outlook")
-EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
-
 
 def _stored_baseline(spark: SparkSession, location: str) -> KeyedTable:
     columns = [*(f"{name} string" for name in V.ASSUMPTION_LABELS), "year int", "value double", "refreshed boolean"]
@@ -29,34 +26,23 @@ def refresh_baseline(tables: Tables, location: str, until: datetime | None = Non
 
     A region with any new row is recomputed from all its rows, since one late null can wipe out a
     mean, and its stored rows are replaced whole and marked ``refreshed``. The first call stores
-    every region, unmarked. How far the input has been read is sealed together with the rows, so a
-    call that stops is simply made again. Rows must not be added with an earlier ``received_at``.
+    every region, unmarked. How far each source has been read is sealed together with the rows, so a
+    call that stops is simply made again, and one source may lag behind the other by any amount.
+    Within a source, rows that are added must have a later ``received_at`` than those taken in.
     """
     tables.check(*BASELINE_INPUTS)
     stored = _stored_baseline(tables.spark, location)
-    start = (stored.note() or {}).get("read_before_micros")
-    end = None if until is None else (until - EPOCH) // timedelta(microseconds=1)
+    note = stored.note()
+    starts = (note or {}).get("read_before", BEGINNING)
 
-    arrivals = union_by_name(*(_received(tables[name], start, end).select("region", "received_at") for name in SOURCES))
-    touched, seen = stage_and_measure(
-        arrivals.groupBy("region").agg(F.max("received_at").alias("received_at")), last="unix_micros(max(received_at))"
+    touched, last_seen = stage_and_measure(
+        touched_regions(received(tables, starts, until and marks_at(until))),
+        **{name: f"max(last_of_{name})" for name in SOURCES},
     )
-    if seen["last"] is not None:
-        end = seen["last"] + 1
-    elif start is not None:
-        return stored.read()
-
-    study = Study(tables.replacing(**{name: _received(tables[name], None, end) for name in SOURCES}))
-    if start is not None:
-        study.restrict_to(touched)
-    rows = harmonized_baseline(study.aligned).withColumn("refreshed", F.lit(start is not None))
-    stored.replace(rows, keys=touched, read_before_micros=end)
+    ends = {name: starts[name] if last_seen[name] is None else last_seen[name] + 1 for name in SOURCES}
+    if note is None or ends != starts:
+        inputs = received(tables, before=ends)
+        rows = harmonized_baseline(Study(inputs if note is None else in_regions(inputs, touched)).aligned)
+        stored.replace(rows.withColumn("refreshed", F.lit(note is not None)), keys=touched, read_before=ends)
+    release(touched)
     return stored.read()
-
-
-def _received(rows: DataFrame, start_micros: int | None, end_micros: int | None) -> DataFrame:
-    if start_micros is not None:
-        rows = rows.where(f"received_at >= timestamp_micros({start_micros})")
-    if end_micros is not None:
-        rows = rows.where(f"received_at < timestamp_micros({end_micros})")
-    return rows

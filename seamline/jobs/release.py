@@ -11,7 +11,6 @@ from seamline.jobs.run import Run, execute
 from seamline.operators.joins import union_by_name
 from seamline.parallel import together
 from seamline.plans import review
-from seamline.plans.study import Study
 from seamline.sources.tables import Tables
 
 
@@ -27,17 +26,18 @@ def publish_release(run: Run) -> DataFrame:
     """
     tables = run.tables
     tables.check(*BASELINE_INPUTS, "size_class_map", "assumptions", "scenario_controls")
-    study = Study(tables)
-    study.stage("simulation_means", "outlook_means")
+    study = run.study()
+    study.stage("simulation_means", "classified_outlook")
+    study.outlook_means = study.classified_outlook.drop("status", "subsector")
     study.stage("aligned", "paired_cases", "outlook_factors")
     run.reject(integrity_violations=study.violations)
 
     assumptions, controls, source_comparison, baseline_trend, factor_comparison = together(
         run.spark,
-        lambda: publish_assumptions(run, study.aligned, tables["assumptions"], ["row_id"]),
+        lambda: publish_assumptions(run, study, tables["assumptions"], ["row_id"], read_again=True),
         lambda: publish_controls(run, study.outlook_factors, tables["scenario_controls"], "row_id"),
         lambda: run.write("source_comparison_report", review.source_comparison(study.aligned)),
-        lambda: run.write("baseline_trend_report", review.baseline_trend(study.aligned)),
+        lambda: run.write("baseline_trend_report", review.baseline_trend(study.aligned, run.basis)),
         lambda: run.write("factor_comparison_report", study.factor_comparison),
     )
     rows = union_by_name(

@@ -2,16 +2,23 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from seamline.operators.integrity import stop_on
 from seamline.parallel import Starter, background
+from seamline.plans.baseline import BASE, Pairing
+from seamline.plans.basis import STANDARD, Basis
+from seamline.plans.study import Study
 from seamline.sinks.csv import CsvFormat, write_csv
 from seamline.sinks.editions import Edition, new_edition
 from seamline.sources.tables import Tables
 
+# When the earlier of two loads or releases was made, unless the caller says otherwise.
+CUT_OFF = datetime(2025, 6, 1, tzinfo=timezone.utc)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -20,6 +27,7 @@ class Run:
     ``strict`` stops the run on any rejected row. ``deliveries_folder`` is read in place of the
     ``csv_files`` table. ``csv_parts`` asks for that many files per published CSV table, in place
     of one per task. ``start`` runs an action in the background; the run waits for it before sealing.
+    ``basis`` has the anchor and the dollar years, and ``cut_off`` is the time of an earlier release.
     """
 
     tables: Tables
@@ -28,11 +36,17 @@ class Run:
     strict: bool = False
     deliveries_folder: str | None = None
     csv_parts: int | None = None
+    basis: Basis = STANDARD
+    cut_off: datetime = CUT_OFF
 
     @property
     def spark(self) -> SparkSession:
         return self.tables.spark
 
+    def study(self, pairing: Pairing = BASE, **substitutes: DataFrame) -> Study:
+        """A harmonization of the inputs on this run's basis."""
+        return Study(self.tables.replacing(**substitutes), pairing, self.basis)
+
     def write(self, name: str, df: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored."""
         return self.edition.write(name, df)

@@ -1,9 +1,10 @@
 """The model's wide assumptions table: updating, revising, restating and rolling it up."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seamline import vocabulary as V
+from seamline.functions.labels import recode
 from seamline.functions.numeric import divide, nan_to_null
 from seamline.operators.crosswalk import rollup_by_mapping
 from seamline.operators.currency import rebase_currency
@@ -12,9 +13,11 @@ from seamline.operators.joins import join_on, join_skewed
 from seamline.operators.lookups import lookup, strict_lookup
 from seamline.operators.merges import latest_per_key, upsert
 from seamline.operators.ordering import with_neighbours
-from seamline.operators.reshape import pivot_longer, pivot_wider
+from seamline.operators.reshape import group_means, pivot_longer, pivot_wider
+from seamline.operators.series import fill_wide_series
 from seamline.operators.splice import splice
 from seamline.plans.baseline import attempted_splices
+from seamline.plans.basis import STANDARD, Basis
 from seamline.plans.labels import with_light_trucks, with_model_labels, with_other_costs
 
 CELLS = list(V.YEAR_COLUMNS.values())
@@ -31,15 +34,16 @@ def cells_by_year(assumptions: DataFrame) -> DataFrame:
     return pivot_longer(assumptions, "year", list(V.YEAR_COLUMNS), value=CELLS)
 
 
-def spliced_by_year(aligned: DataFrame) -> DataFrame:
+def spliced_by_year(aligned: DataFrame, basis: Basis = STANDARD) -> DataFrame:
     """One row per attempted splice with a column per grid year, and the pivot's ``doubled`` flag."""
-    return pivot_wider(attempted_splices(aligned), [*V.SERIES_KEYS, "anchored"], "year", "value", V.YEAR_COLUMNS)
+    attempted = attempted_splices(aligned, basis)
+    return pivot_wider(attempted, [*V.SERIES_KEYS, "anchored"], "year", "value", V.YEAR_COLUMNS)
 
 
-def new_rows(by_year: DataFrame) -> DataFrame:
+def new_rows(by_year: DataFrame, basis: Basis = STANDARD) -> DataFrame:
     """The assumptions rows that the spliced series give, light trucks and other costs included."""
     rows = with_other_costs(with_light_trucks(by_year.where("anchored")), CELLS)
-    return with_model_labels(rows).selectExpr(*V.ASSUMPTION_LABELS, *CELLS)
+    return with_model_labels(rows, basis).selectExpr(*V.ASSUMPTION_LABELS, *CELLS)
 
 
 def change_report(assumptions: DataFrame, updates: DataFrame) -> DataFrame:
@@ -69,18 +73,47 @@ def change_report(assumptions: DataFrame, updates: DataFrame) -> DataFrame:
     )
 
 
+def _dollar_year() -> Column:
+    """The year in a money row's unit, such as ``1990$/veh``; null in other rows."""
+    return F.when(F.col("unit").rlike(r"\A[0-9]{4}\$"), F.expr("try_cast(left(unit, 4) AS INT)"))
+
+
 def in_model_dollars(assumptions: DataFrame, price_index: DataFrame) -> DataFrame:
     """The money rows, those with a unit like ``1990$/veh``, restated in the model's dollar year."""
-    money = assumptions.where(F.col("unit").rlike(r"\A[0-9]{4}\$")).withColumns(
-        {
-            "dollar_year": F.expr("try_cast(left(unit, 4) AS INT)"),
-            "unit": F.expr(f"'{V.MODEL_DOLLAR_YEAR}' || substring(unit, 5)"),
-        }
-    )
+    money = assumptions.withColumn("dollar_year", _dollar_year()).where("dollar_year IS NOT NULL")
+    money = money.withColumn("unit", F.expr(f"'{V.MODEL_DOLLAR_YEAR}' || substring(unit, 5)"))
     restated = rebase_currency(money, price_index, "dollar_year", V.MODEL_DOLLAR_YEAR, CELLS)
     return restated.select("row_id", *V.ASSUMPTION_LABELS, "dollar_year", "factor", *CELLS)
 
 
+def on_basis(assumptions: DataFrame, basis: Basis) -> tuple[DataFrame, DataFrame]:
+    """The table with its money in the basis's dollars, and the money rows left unchanged for want of a factor."""
+    factors = {year: basis.factor(year) for year in [basis.dollar_year, *basis.price_levels]}
+    priced = assumptions.withColumn("factor", nan_to_null(recode(_dollar_year(), factors)))
+    restated = {name: f"nanvl({name} * factor, NULL)" for name in CELLS}
+    restated["unit"] = f"'{basis.dollar_year}' || substring(unit, 5)"
+    changed = {name: F.expr(f"if(factor IS NULL, {name}, {value})") for name, value in restated.items()}
+    without_factor = priced.where(_dollar_year().isNotNull() & F.col("factor").isNull())
+    return priced.withColumns(changed).drop("factor"), without_factor.drop("factor")
+
+
+def revised_and_filled(assumptions: DataFrame, revisions: DataFrame) -> DataFrame:
+    """The revised table with every row's years filled in and its ends held, and the ``n_known`` years it had."""
+    merged = upsert(assumptions, winning_revisions(revisions).drop("issued_at"), V.ASSUMPTION_LABELS)
+    return fill_wide_series(merged, V.YEAR_COLUMNS, hold_ends=True)
+
+
+def by_model_technology(filled: DataFrame, technology_map: DataFrame) -> Screened:
+    """The mean series of the rows behind each of the model's own technologies, in long form.
+
+    A rejected row's ``reason`` is ``too_short`` or the lookup's status.
+    """
+    named = lookup(filled, technology_map, TECHNOLOGY_KEYS, MODEL_NAMES)
+    judged = named.withColumn("reason", F.expr("if(n_known < 2, 'too_short', nullif(status, 'ok'))"))
+    means = group_means(judged.where("reason IS NULL"), ["region", *MODEL_NAMES, "variable", "unit"], CELLS)
+    return Screened(cells_by_year(means), judged.where("reason IS NOT NULL").drop("status", *MODEL_NAMES))
+
+
 def with_model_names(assumptions: DataFrame, technology_map: DataFrame, strict: bool = False) -> DataFrame:
     """Each row's names inside the energy model and the lookup's ``status``; ``strict`` allows only ok."""
     named = (strict_lookup if strict else lookup)(assumptions, technology_map, TECHNOLOGY_KEYS, MODEL_NAMES)

@@ -2,7 +2,7 @@
 
 All plans here start from the table that ``align`` gives, in which the simulation is the
 ``secondary`` source and the outlook the ``trusted`` one. They keep its partitioning by vehicle, so
-none of them shuffles again.
+none of them shuffles again. Those that take no ``basis`` assume the standard one.
 """
 
 from dataclasses import dataclass
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from seamline import vocabulary as V
 from seamline.operators.series import fill_series
 from seamline.operators.splice import align_sources, shared_points, splice
+from seamline.plans.basis import STANDARD, Basis
 from seamline.plans.labels import with_light_trucks, with_model_labels
 
 
@@ -28,7 +29,9 @@ BASE = Pairing("Low", "Mid")
 ADVANCED = Pairing("High", "Advanced")
 
 
-def align(simulation_means: DataFrame, outlook_means: DataFrame, pairing: Pairing = BASE) -> DataFrame:
+def align(
+    simulation_means: DataFrame, outlook_means: DataFrame, pairing: Pairing = BASE, basis: Basis = STANDARD
+) -> DataFrame:
     """Both sources side by side per vehicle, variable and year; see ``align_sources`` for the columns."""
     return align_sources(
         secondary=simulation_means.where(F.col("progress") == pairing.progress).drop("progress"),
@@ -37,18 +40,18 @@ def align(simulation_means: DataFrame, outlook_means: DataFrame, pairing: Pairin
         time="year",
         measures=V.MEASURES,
         grid=V.GRID,
-        anchor=V.ANCHOR_YEAR,
+        anchor=basis.anchor,
     )
 
 
-def attempted_splices(aligned: DataFrame) -> DataFrame:
+def attempted_splices(aligned: DataFrame, basis: Basis = STANDARD) -> DataFrame:
     """Every simulated series spliced to the outlook, or marked as not ``anchored``."""
-    return splice(aligned, "year", V.GRID, V.ANCHOR_YEAR)
+    return splice(aligned, "year", V.GRID, basis.anchor)
 
 
-def spliced_series(aligned: DataFrame) -> DataFrame:
+def spliced_series(aligned: DataFrame, basis: Basis = STANDARD) -> DataFrame:
     """The aligned rows that make up the baseline, with their ``value``; light trucks not yet copied."""
-    return attempted_splices(aligned).where("anchored")
+    return attempted_splices(aligned, basis).where("anchored")
 
 
 def harmonized_baseline(aligned: DataFrame) -> DataFrame:
@@ -56,9 +59,9 @@ def harmonized_baseline(aligned: DataFrame) -> DataFrame:
     return as_baseline(spliced_series(aligned))
 
 
-def as_baseline(spliced: DataFrame) -> DataFrame:
+def as_baseline(spliced: DataFrame, basis: Basis = STANDARD) -> DataFrame:
     """The last step of ``harmonized_baseline``, for a job that has stored the spliced rows first."""
-    return with_light_trucks(with_model_labels(spliced)).select(*V.ASSUMPTION_LABELS, "year", "value")
+    return with_light_trucks(with_model_labels(spliced, basis)).select(*V.ASSUMPTION_LABELS, "year", "value")
 
 
 def anchor_ratios(aligned: DataFrame) -> DataFrame:
@@ -69,9 +72,9 @@ def anchor_ratios(aligned: DataFrame) -> DataFrame:
     )
 
 
-def unanchored_rows(aligned: DataFrame) -> DataFrame:
+def unanchored_rows(aligned: DataFrame, basis: Basis = STANDARD) -> DataFrame:
     """The simulated years up to the anchor that cannot be scaled, for want of a ratio."""
-    lost = aligned.where(f"in_secondary AND ratio IS NULL AND year <= {V.ANCHOR_YEAR}")
+    lost = aligned.where(f"in_secondary AND ratio IS NULL AND year <= {basis.anchor}")
     return with_light_trucks(lost).select(*V.SERIES_KEYS, "year")
 
 

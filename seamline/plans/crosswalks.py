@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from seamline.functions.labels import classify, recode
 from seamline.operators.crosswalk import audit_crosswalk, compose_crosswalk
 from seamline.operators.joins import broadcast_if_small, join_on, union_by_name
+from seamline.operators.merges import upsert
 from seamline.plans.labels import with_subsector
-from seamline.vocabulary import SECTOR
+from seamline.vocabulary import MODE, SECTOR
 
 # Corrections to the mapping tables: the marker for unused powertrains, a name that the simulation
 # spells out, plug-in hybrids (which the model lacks), and hybrids (which the bridge calls petrol).
@@ -64,15 +65,36 @@ def audit_mappings(passenger_map: DataFrame, size_class_map: DataFrame) -> DataF
 
 
 def suggest_subsectors(used_classes: DataFrame, size_class_map: DataFrame) -> DataFrame:
-    """For each used ``region`` and ``size_class`` without a subsector, the one that most other regions choose.
+    """A ``size_class_map`` row for each used ``region`` and ``size_class`` whose lookup has a failed ``status``.
 
-    ``share`` is the part of those regions that choose it; ties go to the first in code-point order.
+    If the region's own rows for the class agree on a subsector, they only need merging. Otherwise the row
+    has the target that most sound mappings choose, and their ``share``; ties go to the first in code-point
+    order. The ``action`` is to ``add`` the row, to ``replace`` the key's rows by it, or ``none`` without a target.
     """
     keys = ["region", "size_class"]
     failing = with_subsector(used_classes.select(*keys).distinct(), size_class_map).where("status != 'ok'")
-    sound = with_subsector(size_class_map.select(*keys).distinct(), size_class_map).where("status = 'ok'")
-    votes = sound.groupBy("size_class", "subsector").count()
+    target = "min(struct(rev_size_class, rev_mode)) FILTER (WHERE rev_size_class IS NOT NULL)"
+    agreed = size_class_map.where(F.col("mode") == MODE).groupBy(*keys).agg(
+        F.expr(f"if(min(rev_size_class) = max(rev_size_class), {target}, NULL) AS own"), F.expr("count(*) AS n_rows")
+    )
+    votes = agreed.where("n_rows = 1 AND own IS NOT NULL").groupBy("size_class", "own").count()
     favourites = votes.groupBy("size_class").agg(
-        F.expr("min(struct(-count, subsector)).subsector AS suggestion"), F.expr("max(count) / sum(count) AS share")
+        F.expr("min(struct(-count, own)).own AS favourite"), F.expr("max(count) / sum(count) AS share")
+    )
+    advised = join_on(join_on(failing, agreed, keys, "left"), broadcast_if_small(favourites), ["size_class"], "left")
+    return advised.withColumn("target", F.expr("nvl(own, favourite)")).selectExpr(
+        "region",
+        f"'{MODE}' AS mode",
+        "size_class",
+        "target.rev_mode",
+        "target.rev_size_class",
+        "CASE WHEN target IS NULL THEN 'none' WHEN status = 'unmatched' THEN 'add' ELSE 'replace' END AS action",
+        "status",
+        "if(own IS NULL, share, NULL) AS share",
     )
-    return join_on(failing.drop("subsector"), broadcast_if_small(favourites), ["size_class"], "left")
+
+
+def apply_suggestions(size_class_map: DataFrame, suggestions: DataFrame) -> DataFrame:
+    """The mapping after the actions of ``suggest_subsectors``."""
+    mending = suggestions.where("action != 'none'").select(*size_class_map.columns)
+    return upsert(size_class_map, mending, ["region", "mode", "size_class"])

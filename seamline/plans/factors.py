@@ -14,7 +14,14 @@ from seamline.operators.joins import broadcast_if_small, join_on
 from seamline.operators.reshape import pivot_longer
 from seamline.operators.scenarios import rounded_ratios, scenario_levels
 from seamline.operators.series import WHOLE_SERIES, fill_series, over_series
-from seamline.plans.labels import by_variable, with_light_trucks, with_subsector
+from seamline.plans.basis import STANDARD, Basis
+from seamline.plans.labels import (
+    SUBSECTOR_COLUMNS,
+    by_variable,
+    with_both_subsectors,
+    with_classified_light_trucks,
+    with_subsector,
+)
 from seamline.plans.simulation import CASES
 
 FACTOR_KEYS = ["region", "subsector", "technology", "variable", "year"]
@@ -52,31 +59,33 @@ def unclassified_outlook(classified: DataFrame) -> DataFrame:
 def pair_cases(simulation_means: DataFrame, size_class_map: DataFrame) -> DataFrame:
     """Each year of each gap-free High series, with the Low series' values and the subsector beside it.
 
-    The cases are set side by side before the grid is filled in, when there are a third as many
-    rows, and one shuffle serves both steps. A year off the grid belongs only to a case that has it.
+    The subsectors are looked up and the cases set side by side before the grid is filled in, so the
+    added rows are never shuffled. A year off the grid belongs only to a case that has it.
     """
+    keys = [*V.VEHICLE_KEYS, *SUBSECTOR_COLUMNS]
     cells = [
         F.expr(f"max(if(progress = '{case}', {name}, NULL)) AS {case.lower()}_{name}")
         for case in CASES
         for name in ("n_rows", *V.MEASURES.values())
     ]
     points = (
-        simulation_means.repartition(*V.VEHICLE_KEYS)
-        .groupBy(*V.VEHICLE_KEYS, "year")
+        with_both_subsectors(simulation_means, size_class_map)
+        .repartition(*V.VEHICLE_KEYS)
+        .groupBy(*keys, "year")
         .agg(*cells)
-        .selectExpr("*", f"count(high_n_rows) {over_series(V.VEHICLE_KEYS, 'year', WHOLE_SERIES)} AS n_high_years")
+        .selectExpr("*", f"count(high_n_rows) {over_series(keys, 'year', WHOLE_SERIES)} AS n_high_years")
         .where("n_high_years > 0")
     )
     measures = _per_measure("low") + _per_measure("high")
-    filled = fill_series(points, V.VEHICLE_KEYS, "year", measures, V.GRID, hold_ends=True)
+    filled = fill_series(points, keys, "year", measures, V.GRID, hold_ends=True)
     on_grid = V.GRID.holds("year")
     paired = filled.where(f"{on_grid} OR high_n_rows > 0").selectExpr(
-        *V.VEHICLE_KEYS,
+        *keys,
         "year",
         *_per_measure("high"),
         *(f"if({on_grid} OR low_n_rows > 0, {name}, NULL) AS {name}" for name in _per_measure("low")),
     )
-    return with_subsector(with_light_trucks(paired), size_class_map)
+    return with_classified_light_trucks(paired)
 
 
 def simulation_factors(paired: DataFrame) -> DataFrame:
@@ -131,9 +140,9 @@ def freight_factors(outlook: DataFrame, freight_crosswalk: DataFrame) -> DataFra
     return rounded_ratios(levels, "mid", OUTLOOK_RATIOS).select(*keys, *OUTLOOK_RATIOS)
 
 
-def published_factors(factors: DataFrame) -> DataFrame:
-    """Outlook factors as ``scenario`` and ``adj_factor`` rows, without the anchor year."""
-    future = factors.where(f"year != {V.ANCHOR_YEAR}")
+def published_factors(factors: DataFrame, basis: Basis = STANDARD) -> DataFrame:
+    """Outlook factors as ``scenario`` and ``adj_factor`` rows, without anchor years that the model does not have."""
+    future = factors.where(~F.col("year").isin(*{V.ANCHOR_YEAR, basis.anchor}.difference(V.GRID.points)))
     return pivot_longer(future, "scenario", list(V.SCENARIO_FACTORS), adj_factor=list(V.SCENARIO_FACTORS.values()))
 
 
@@ -143,9 +152,9 @@ def scenario_projections(baseline: DataFrame, factors: DataFrame, size_class_map
     keyed = classified.withColumn("control_variable", recode("variable", V.CONTROL_VARIABLES))
     keys = [*_SUBSECTOR_YEAR, "control_variable"]
     history_unscaled = {name: F.expr(f"if(year < {V.ANCHOR_YEAR}, 1D, {name})") for name in V.SCENARIO_FACTORS.values()}
-    wide = keyed.join(factors.withColumnRenamed("variable", "control_variable"), keys, "left").withColumns(
-        {"base_factor": F.lit(1.0), **history_unscaled}
-    )
+    # As in compare_factors, the planner would take the factors for far fewer than they are.
+    by_shuffle = factors.withColumnRenamed("variable", "control_variable").hint("merge")
+    wide = keyed.join(by_shuffle, keys, "left").withColumns({"base_factor": F.lit(1.0), **history_unscaled})
     scenarios = {V.BASE_SCENARIO: "base_factor", **V.SCENARIO_FACTORS}
     return pivot_longer(wide, "scenario", list(scenarios), factor=list(scenarios.values())).selectExpr(
         "region",

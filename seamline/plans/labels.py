@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 from seamline import vocabulary as V
 from seamline.functions.labels import recode
 from seamline.operators.joins import join_on
-from seamline.operators.lookups import lookup
+from seamline.operators.lookups import answers, lookup
 from seamline.operators.reshape import clone_category, derive_share_rows, pivot_longer
+from seamline.plans.basis import STANDARD, Basis
+
+# What ``with_both_subsectors`` adds.
+SUBSECTOR_COLUMNS = ["status", "subsector", "truck_status", "truck_subsector"]
 
 
 def fuel() -> Column:
@@ -17,10 +21,10 @@ def fuel() -> Column:
     return F.when(F.isnotnull("technology"), F.nvl(recode("technology", V.FUELS), F.lit(V.DEFAULT_FUEL)))
 
 
-def with_model_labels(series: DataFrame) -> DataFrame:
+def with_model_labels(series: DataFrame, basis: Basis = STANDARD) -> DataFrame:
     """Complete a series' keys to the eight labels of the assumptions table."""
     return series.withColumns(
-        {"sector": F.lit(V.SECTOR), "mode": F.lit(V.MODE), "fuel": fuel(), "unit": recode("variable", V.UNITS)}
+        {"sector": F.lit(V.SECTOR), "mode": F.lit(V.MODE), "fuel": fuel(), "unit": recode("variable", basis.units)}
     )
 
 
@@ -41,5 +45,29 @@ def by_variable(df: DataFrame) -> DataFrame:
 
 def with_subsector(df: DataFrame, size_class_map: DataFrame) -> DataFrame:
     """Look up the ``subsector`` that each series' region puts its size class in, with a ``status``."""
-    cars = size_class_map.where(F.col("mode") == V.MODE).withColumnRenamed("rev_size_class", "subsector")
-    return lookup(df, cars, ["region", "size_class"], ["subsector"], join=join_on)
+    return lookup(df, _car_classes(size_class_map), ["region", "size_class"], ["subsector"], join=join_on)
+
+
+def with_both_subsectors(df: DataFrame, size_class_map: DataFrame) -> DataFrame:
+    """``with_subsector`` that also gives large cars the answer for their copies, so that those need no join."""
+    found = answers(_car_classes(size_class_map), ["region", "size_class"], ["subsector"])
+    is_truck = f"size_class <=> '{V.LIGHT_TRUCK}'"
+    both = found.groupBy("region", F.expr(f"if({is_truck}, '{V.LARGE_CAR}', size_class) AS source_class")).agg(
+        *(F.expr(f"max(if({is_truck}, NULL, {name})) AS {name}") for name in ("status", "subsector")),
+        *(F.expr(f"max(if({is_truck}, {name}, NULL)) AS truck_{name}") for name in ("status", "subsector")),
+    )
+    return join_on(df, both, {"region": "region", "size_class": "source_class"}, "left")
+
+
+def with_classified_light_trucks(df: DataFrame) -> DataFrame:
+    """``with_light_trucks`` after ``with_both_subsectors``, leaving each row its own ``status`` and ``subsector``."""
+    is_truck = f"size_class <=> '{V.LIGHT_TRUCK}'"
+    return with_light_trucks(df).selectExpr(
+        f"* EXCEPT ({', '.join(SUBSECTOR_COLUMNS)})",
+        f"nvl(if({is_truck}, truck_status, status), 'unmatched') AS status",
+        f"if({is_truck}, truck_subsector, subsector) AS subsector",
+    )
+
+
+def _car_classes(size_class_map: DataFrame) -> DataFrame:
+    return size_class_map.where(F.col("mode") == V.MODE).withColumnRenamed("rev_size_class", "subsector")

@@ -1,45 +1,58 @@
 """The outlook source: projected figures per scenario, from the anchor year on."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seamline import vocabulary as V
 from seamline.functions.labels import recode
 from seamline.functions.numeric import complete_mean, nan_to_null
 from seamline.functions.units import fuel_economy_to_intensity
+from seamline.plans.basis import STANDARD, Basis
 
 SCENARIO_KEYS = ["region", "scenario", "size_class", "technology"]
-TO_MODEL_DOLLARS = V.PRICE_LEVELS[V.MODEL_DOLLAR_YEAR] / V.PRICE_LEVELS[V.OUTLOOK_DOLLAR_YEAR]
 
 
-def translate_figures(outlook: DataFrame) -> DataFrame:
+def translate_figures(outlook: DataFrame, basis: Basis = STANDARD) -> DataFrame:
     """The light-duty prices and fuel economies, with the model's labels and an unconverted ``raw_value``."""
+    is_used, variable = F.col("metric").isin(*V.OUTLOOK_VARIABLES), recode("metric", V.OUTLOOK_VARIABLES)
+    if basis.indexed:
+        is_used, variable = is_used | F.col("metric").rlike(V.PRICE_METRIC), F.nvl(variable, F.lit(V.PURCHASE_COST))
     used = (
         outlook.where("vehicle_weight_category = 'Light Duty' AND year IS NOT NULL")
         .where(F.col("vehicle_detail").isin(*V.OUTLOOK_TECHNOLOGIES))
-        .where(F.col("metric").isin(*V.OUTLOOK_VARIABLES))
+        .where(is_used)
     )
     return used.withColumns(
         {
             "size_class": recode("vehicle_class", V.SIZE_CLASSES),
             "technology": recode("vehicle_detail", V.OUTLOOK_TECHNOLOGIES),
-            "variable": recode("metric", V.OUTLOOK_VARIABLES),
+            "variable": variable,
             "raw_value": nan_to_null("value"),
         }
     )
 
 
-def yearly_means(translated: DataFrame) -> DataFrame:
-    """``purchase_cost`` and ``intensity`` per scenario and year, and the number of figures behind each.
+def yearly_means(translated: DataFrame, basis: Basis = STANDARD) -> DataFrame:
+    """``purchase_cost`` and ``intensity`` per scenario and year, and the number of figures behind each."""
+    return translated.groupBy(*SCENARIO_KEYS, "year").agg(*means_of(F.lit(True), basis))
 
-    Unlike the simulation, the outlook is averaged first and converted afterwards. For fuel
-    economy, which is inverted, the order changes the result.
+
+def means_of(chosen: Column, basis: Basis = STANDARD) -> list[Column]:
+    """The aggregates of ``yearly_means`` over the ``chosen`` figures of a group.
+
+    Unlike the simulation, the outlook is averaged first and converted afterwards. For fuel economy,
+    which is inverted, the order changes the result. Only prices of mixed dollar years are converted first.
     """
-    is_price = F.col("variable") == V.PURCHASE_COST
-    is_economy = ~is_price
-    return translated.groupBy(*SCENARIO_KEYS, "year").agg(
-        (complete_mean("raw_value", where=is_price) * TO_MODEL_DOLLARS).alias("purchase_cost"),
+    is_price, is_economy = (chosen & (F.col("variable") == name) for name in (V.PURCHASE_COST, V.INTENSITY))
+    if basis.indexed:
+        factors = {f"{year:04}": basis.factor(year) for year in [basis.dollar_year, *basis.price_levels]}
+        converted = F.col("raw_value") * recode(F.regexp_extract("metric", V.PRICE_METRIC, 1), factors)
+        purchase_cost = complete_mean(converted, where=is_price)
+    else:
+        purchase_cost = complete_mean("raw_value", where=is_price) * basis.factor(V.OUTLOOK_DOLLAR_YEAR)
+    return [
+        purchase_cost.alias("purchase_cost"),
         fuel_economy_to_intensity(complete_mean("raw_value", where=is_economy)).alias("intensity"),
         F.count_if(is_price).alias("n_prices"),
         F.count_if(is_economy).alias("n_economies"),
-    )
+    ]

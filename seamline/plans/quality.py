@@ -8,12 +8,13 @@ from seamline.functions.labels import first_that_applies, is_one_of
 from seamline.functions.numeric import complete_mean, is_finite, is_positive_finite, nan_to_null
 from seamline.functions.units import fuel_economy_to_intensity
 from seamline.operators.crosswalk import suggest_labels
-from seamline.operators.joins import broadcast_if_small, join_on, union_by_name
+from seamline.operators.joins import broadcast_if_small, join_on, join_skewed, union_by_name
 from seamline.operators.medians import exact_medians
 from seamline.operators.reshape import pivot_longer
 from seamline.operators.series import fill_series, line_sql, over_series
 from seamline.plans.outlook import SCENARIO_KEYS
 from seamline.plans.simulation import CASE_KEYS, CASES, PERFORMANCE, peer_prices
+from seamline.scratch import stage
 
 MAX_TYPO_DISTANCE = 2
 OUTLIER_FACTOR = 3
@@ -95,13 +96,13 @@ def missing_value_impact(translated_runs: DataFrame) -> DataFrame:
 def run_outliers(runs: DataFrame) -> DataFrame:
     """Runs priced over three times, or under a third of, the median of like vehicles in all regions."""
     priced = runs.where(is_finite("msrp"))
-    medians = broadcast_if_small(exact_medians(peer_prices(priced), V.PEER_KEYS, "msrp").where("median > 0"))
+    medians = stage(exact_medians(peer_prices(priced), V.PEER_KEYS, "msrp").where("median > 0"))
     direction = f"""CASE
         WHEN msrp > {OUTLIER_FACTOR} * median THEN 'high'
         WHEN {OUTLIER_FACTOR} * msrp < median THEN 'low'
     END AS direction"""
     return (
-        join_on(priced, medians, V.PEER_KEYS)
+        join_skewed(priced, medians, V.PEER_KEYS)
         .selectExpr("run_id", "region", "msrp", "median AS peer_median", "n_values AS n_peers", direction)
         .where("direction IS NOT NULL")
         .distinct()

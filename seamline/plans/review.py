@@ -9,6 +9,7 @@ from seamline.operators.joins import join_on
 from seamline.operators.medians import exact_medians
 from seamline.operators.splice import compare_sources
 from seamline.plans.baseline import spliced_series
+from seamline.plans.basis import STANDARD, Basis
 from seamline.plans.factors import published_factors
 from seamline.plans.labels import fuel, with_model_labels
 from seamline.scratch import stage
@@ -20,10 +21,10 @@ def source_comparison(aligned: DataFrame) -> DataFrame:
     return compared.select(*V.VEHICLE_KEYS, "fuel", "variable", "year", "source", "value")
 
 
-def baseline_trend(aligned: DataFrame) -> DataFrame:
+def baseline_trend(aligned: DataFrame, basis: Basis = STANDARD) -> DataFrame:
     """The spliced series of the size classes that the sources have."""
-    classified = spliced_series(aligned).where("size_class IS NOT NULL")
-    return with_model_labels(classified).select(*V.SERIES_KEYS, "unit", "year", "value")
+    classified = spliced_series(aligned, basis).where("size_class IS NOT NULL")
+    return with_model_labels(classified, basis).select(*V.SERIES_KEYS, "unit", "year", "value")
 
 
 def source_coverage(aligned: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from seamline.functions.units import electric_use_to_intensity, fuel_economy_to_
 from seamline.operators.joins import join_on
 from seamline.operators.reshape import group_means
 from seamline.operators.series import fill_series
+from seamline.plans.basis import STANDARD, Basis
 from seamline.plans.labels import by_variable, fuel, with_light_trucks, with_other_costs
 from seamline.scratch import stage
 
@@ -18,12 +19,11 @@ CASES = ["Low", "High"]
 PERFORMANCE = "Base"
 
 CASE_KEYS = ["region", "progress", "size_class", "technology"]
-TO_MODEL_DOLLARS = V.PRICE_LEVELS[V.MODEL_DOLLAR_YEAR] / V.PRICE_LEVELS[V.SIMULATION_DOLLAR_YEAR]
 
 
-def purchase_cost() -> Column:
+def purchase_cost(basis: Basis = STANDARD) -> Column:
     """The run's ``msrp`` in the model's dollars."""
-    return nan_to_null("msrp") * TO_MODEL_DOLLARS
+    return nan_to_null(F.col("msrp") * basis.factor(basis.simulation_dollar_year))
 
 
 def other_cost() -> Column:
@@ -36,7 +36,7 @@ def energy_intensity() -> Column:
     return if_else(is_electric, electric_use_to_intensity("wh_per_mile"), fuel_economy_to_intensity("mpgge"))
 
 
-def translate_runs(runs: DataFrame, crosswalk: DataFrame) -> DataFrame:
+def translate_runs(runs: DataFrame, crosswalk: DataFrame, basis: Basis = STANDARD) -> DataFrame:
     """The runs that the model uses, with its labels, dollars and energy unit added.
 
     A run counts once for each crosswalk row of its powertrain. An unknown vehicle class gives a
@@ -45,7 +45,7 @@ def translate_runs(runs: DataFrame, crosswalk: DataFrame) -> DataFrame:
     used = runs.where(F.col("progress").isin(CASES)).where(f"performance = '{PERFORMANCE}' AND year IS NOT NULL")
     return (
         join_on(used, crosswalk.select("powertrain", "technology", fuel().alias("fuel")), ["powertrain"])
-        .withColumns({"size_class": recode("vehicle_class", V.SIZE_CLASSES), "purchase_cost": purchase_cost()})
+        .withColumns({"size_class": recode("vehicle_class", V.SIZE_CLASSES), "purchase_cost": purchase_cost(basis)})
         .withColumns({"other_cost": other_cost(), "intensity": energy_intensity()})
     )
 

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seamline.operators.joins import broadcast_if_small
 from seamline.parallel import together
-from seamline.plans import baseline, crosswalks, factors, outlook, quality, simulation
+from seamline.plans import assumptions, baseline, crosswalks, factors, outlook, quality, simulation
+from seamline.plans.basis import STANDARD, Basis
 from seamline.plans.labels import with_subsector
 from seamline.scratch import stage
 from seamline.sources.tables import Tables
@@ -24,9 +25,13 @@ class Study:
         outlook  -> figures -> outlook_means    -+-> classified_outlook  (outlook factors)
     """
 
-    def __init__(self, tables: Tables, pairing: baseline.Pairing = baseline.BASE) -> None:
+    def __init__(self, tables: Tables, pairing: baseline.Pairing = baseline.BASE, basis: Basis = STANDARD) -> None:
         self.tables = tables
         self.pairing = pairing
+        if basis.indexed:
+            tables.check("price_index")
+            basis = basis.with_index(tables["price_index"])
+        self.basis = basis
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str) -> Study:
@@ -40,15 +45,6 @@ class Study:
 
         together(self.tables.spark, *(partial(stage_one, name) for name in names))
 
-    def restrict_to(self, regions: DataFrame) -> None:
-        """Leave all other regions out of what is planned afterwards.
-
-        The filter is put on the means, where no region is hot. Spark moves it down to the scans if
-        it can broadcast the regions, so raw rows are never shuffled by region.
-        """
-        self.simulation_means = self.simulation_means.join(regions.select("region"), "region", "semi")
-        self.outlook_means = self.outlook_means.join(regions.select("region"), "region", "semi")
-
     @cached_property
     def crosswalk(self) -> DataFrame:
         composed = crosswalks.passenger_crosswalk(self.tables["powertrain_map"], self.tables["passenger_map"])
@@ -56,7 +52,7 @@ class Study:
 
     @cached_property
     def runs(self) -> DataFrame:
-        return simulation.translate_runs(self.tables["sim_runs"], self.crosswalk)
+        return simulation.translate_runs(self.tables["sim_runs"], self.crosswalk, self.basis)
 
     @cached_property
     def simulation_means(self) -> DataFrame:
@@ -64,17 +60,21 @@ class Study:
 
     @cached_property
     def figures(self) -> DataFrame:
-        return outlook.translate_figures(self.tables["outlook"])
+        return outlook.translate_figures(self.tables["outlook"], self.basis)
 
     @cached_property
     def outlook_means(self) -> DataFrame:
-        return outlook.yearly_means(self.figures)
+        return outlook.yearly_means(self.figures, self.basis)
 
     @cached_property
     def aligned(self) -> DataFrame:
         # The outlook is planned while the simulation waits for its crosswalk to be measured.
         means = together(self.tables.spark, lambda: self.simulation_means, lambda: self.outlook_means)
-        return baseline.align(*means, self.pairing)
+        return baseline.align(*means, self.pairing, self.basis)
+
+    @cached_property
+    def new_assumptions(self) -> DataFrame:
+        return assumptions.new_rows(assumptions.spliced_by_year(self.aligned, self.basis), self.basis)
 
     @cached_property
     def paired_cases(self) -> DataFrame:
@@ -95,7 +95,7 @@ class Study:
     @cached_property
     def violations(self) -> DataFrame:
         return quality.integrity_violations(
-            baseline.unanchored_rows(self.aligned),
+            baseline.unanchored_rows(self.aligned, self.basis),
             factors.unusable_high_rows(self.paired_cases),
             factors.unclassified_outlook(self.classified_outlook),
         )

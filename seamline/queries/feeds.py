@@ -1,18 +1,17 @@
 """The stored tables of the streaming and incremental jobs, after all of the input has been taken in."""
 
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from seamline.jobs.refresh import refresh_baseline
+from seamline.jobs.run import CUT_OFF
 from seamline.plans.assumptions import REVISED_TABLE_COLUMNS
 from seamline.queries.trial import run_stream
 from seamline.scratch import fresh_location
 from seamline.sources.tables import Tables
 from seamline.streaming import outlook, revisions, runs
 
-FIRST_LOAD_CUT_OFF = datetime(2025, 6, 1, tzinfo=timezone.utc)
-
 
 def stream_run_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct run, and whether it was stored or quarantined."""
@@ -50,7 +49,7 @@ def stream_assumption_upserts(spark: SparkSession, folder: str) -> DataFrame:
     return run_stream(revisions.apply_revisions, spark, folder).select(*REVISED_TABLE_COLUMNS)
 
 
-def incremental_baseline_refresh(spark: SparkSession, folder: str, cut_off: datetime = FIRST_LOAD_CUT_OFF) -> DataFrame:
+def incremental_baseline_refresh(spark: SparkSession, folder: str, cut_off: datetime = CUT_OFF) -> DataFrame:
     """The baseline as stored at the cut-off and then refreshed, with the recomputed regions marked."""
     tables, location = Tables(spark, folder), fresh_location(spark)
     refresh_baseline(tables, location, until=cut_off)

@@ -1,7 +1,8 @@
 """The results of ``files`` in DuckDB SQL."""
 
 from seamline.queries.harmonization_sql import ASSUMPTIONS_UPDATE, SCENARIO_TABLE_UPDATE
-from seamline.queries.sql_fragments import LABELS, YEARS, per_year
+from seamline.queries.sql_fragments import LABELS, YEARS, mean_of_all, per_year
+from seamline.queries.tables_sql import INTERPOLATE_CLAMPED, STRICT_TECHNOLOGY_LOOKUP, UPSERT_BY_KEY
 
 _FIELD = """("([^"]|"")*"|[^",]*)"""
 _PATTERNS = {"INT": "-?[0-9]{1,9}", "DOUBLE": "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?|-?Inf"}
@@ -192,3 +193,32 @@ SELECT unnest(range(1, 9))::INT AS head_no, unnest([
     'region,sector,mode,size.class,technology,fuel,variable,unit,{per_year("@", separator=",")}']) AS line_text
 UNION ALL
 SELECT NULL, concat_ws(',', {_texts(LABELS)}, {per_year(_number("y@"))}) FROM assumptions"""
+
+REGION_CONTROL_FILES = f"""
+WITH updated AS ({SCENARIO_TABLE_UPDATE})
+SELECT region, unnest(range(1, 9))::INT AS line_no, unnest([
+    '# File: scenario_controls.csv', '# Title: Parameter adjustments to define the transportation scenarios',
+    '# Units: Various', '# Comments: This is intended as a single control table for scenario differentiation',
+    '# Source: Outlook', '# Column types: ccccccni', '# ----------',
+    'scenario,supplysector,subsector,technology,variable,value,adj_factor,rule_number']) AS line_text
+FROM (SELECT DISTINCT region FROM updated)
+UNION ALL
+SELECT region, (8 + row_number() OVER (
+        PARTITION BY region
+        ORDER BY row_id, scenario, try_cast(value AS INT), subsector, technology, variable = 'coefficient'))::INT,
+    concat_ws(
+        ',', {_texts("scenario, supplysector, subsector, technology, variable, value")}, {_number("adj_factor")},
+        coalesce(rule_number::VARCHAR, 'NA'))
+FROM updated"""
+
+MODEL_TECHNOLOGY_SERIES = f"""
+WITH revised AS (
+    WITH assumptions AS (SELECT NULL::BIGINT AS row_id, * FROM ({latest_records("assumptions")})) {UPSERT_BY_KEY}),
+assumptions AS MATERIALIZED (SELECT * REPLACE (row_number() OVER () AS row_id) FROM revised)
+SELECT region, supplysector, model_subsector, model_technology, energy_input, variable, unit, year, count(*) AS n_rows,
+    {mean_of_all("cell")} AS value
+FROM (
+    SELECT *, unnest([{per_year("@")}]) AS year, unnest([{per_year("y@")}]) AS cell
+    FROM ({INTERPOLATE_CLAMPED}) JOIN ({STRICT_TECHNOLOGY_LOOKUP}) USING (row_id, region)
+    WHERE n_known >= 2 AND status = 'ok')
+GROUP BY ALL"""

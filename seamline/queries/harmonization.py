@@ -8,6 +8,7 @@ from seamline.jobs import controls as control_jobs
 from seamline.jobs import factors as factor_jobs
 from seamline.jobs.release import publish_release
 from seamline.plans import baseline, crosswalks, factors, outlook, simulation
+from seamline.plans.basis import ROLLOVER, Basis
 from seamline.plans.labels import by_variable
 from seamline.plans.study import Study
 from seamline.queries.trial import run_job
@@ -127,3 +128,8 @@ def factor_comparison_report(spark: SparkSession, folder: str) -> DataFrame:
 def harmonize_release(spark: SparkSession, folder: str) -> DataFrame:
     """The manifest of a whole release: row counts and checksums per output and region."""
     return run_job(publish_release, spark, folder)
+
+
+def assumptions_rollover(spark: SparkSession, folder: str, basis: Basis = ROLLOVER) -> DataFrame:
+    """The updated assumptions table on a new basis: all money in 2020 dollars, and the sources joined in 2025."""
+    return run_job(assumption_jobs.update_assumptions, spark, folder, basis=basis)

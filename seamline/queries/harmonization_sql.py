@@ -121,25 +121,25 @@ SELECT region, size_class, technology, fuel, variable, year, unnest(['simulation
 FROM ({shared_points(progress, scenario)})"""
 
 
-def _anchor_ratio(progress: str, scenario: str) -> str:
+def _anchor_ratio(progress: str, scenario: str, anchor: int = 2023) -> str:
     return f"""
 WITH anchors AS (
     SELECT {SERIES}, simulation_value, outlook_value, {no_nan("outlook_value / simulation_value")} AS ratio
-    FROM ({shared_points(progress, scenario)}) WHERE year = 2023)
+    FROM ({shared_points(progress, scenario)}) WHERE year = {anchor})
 SELECT * FROM {with_light_trucks("anchors")}"""
 
 
-def _splice(progress: str, scenario: str) -> str:
+def _splice(progress: str, scenario: str, anchor: int = 2023, dollar_year: int = 2005) -> str:
     return f"""
 WITH projected AS (SELECT * FROM ({OUTLOOK_SERIES}) WHERE scenario = '{scenario}')
 SELECT s.region, 'Passenger' AS sector, 'LDV_4W' AS mode, s.size_class, s.technology, s.fuel, s.variable,
-    CASE WHEN s.variable = 'intensity' THEN 'MJ/vkm' ELSE '2005$/veh' END AS unit, s.year,
-    CASE WHEN s.year < 2023 THEN {no_nan("s.value * r.ratio")} ELSE o.value END AS value
+    CASE WHEN s.variable = 'intensity' THEN 'MJ/vkm' ELSE '{dollar_year}$/veh' END AS unit, s.year,
+    CASE WHEN s.year <= {anchor} THEN {no_nan("s.value * r.ratio")} ELSE o.value END AS value
 FROM ({SIMULATION_SERIES}) s
-JOIN ({_anchor_ratio(progress, scenario)}) r ON {same("s", "r", SERIES)}
+JOIN ({_anchor_ratio(progress, scenario, anchor)}) r ON {same("s", "r", SERIES)}
 LEFT JOIN {with_light_trucks("projected")} o ON {same("s", "o", f"{SERIES}, year")}
 WHERE s.progress = '{progress}' AND r.ratio IS NOT NULL AND s.year IN {GRID}
-    AND (s.year < 2023 OR o.value IS NOT NULL)"""
+    AND (s.year <= {anchor} OR o.value IS NOT NULL)"""
 
 
 ANCHOR_RATIO = _anchor_ratio("Low", "Mid")
@@ -223,19 +223,50 @@ FROM (
         AND f.subsector = u.subsector AND f.variable = b.control_variable,
     (SELECT unnest(['MidTech', 'HiTech', 'IRA']) AS scenario) s)"""
 
-NEW_ASSUMPTIONS = f"""
-WITH baseline AS ({HARMONIZED_BASELINE})
+
+def _new_assumptions(baseline: str) -> str:
+    return f"""
+WITH baseline AS ({baseline})
 SELECT {LABELS}, {per_year("max(value) FILTER (year = @) AS y@")}
 FROM (
     SELECT * FROM baseline UNION ALL
     SELECT * REPLACE ({OTHER} AS variable, value * 0.09::DOUBLE AS value) FROM baseline WHERE variable = {PURCHASE})
 GROUP BY ALL"""
 
-ASSUMPTIONS_UPDATE = f"""
-WITH new_rows AS ({NEW_ASSUMPTIONS})
-SELECT a.* FROM assumptions a ANTI JOIN new_rows n ON {same("a", "n", LABELS)}
+
+def _upserted(old_rows: str, new_rows: str) -> str:
+    return f"""
+WITH new_rows AS ({new_rows})
+SELECT a.* FROM {old_rows} a ANTI JOIN new_rows n ON {same("a", "n", LABELS)}
 UNION ALL BY NAME SELECT * FROM new_rows"""
 
+
+NEW_ASSUMPTIONS = _new_assumptions(HARMONIZED_BASELINE)
+
+ASSUMPTIONS_UPDATE = _upserted("assumptions", NEW_ASSUMPTIONS)
+
+# The sources are scaled so that the fixed factors of the steps above cancel.
+ASSUMPTIONS_ROLLOVER = f"""
+WITH factors AS (
+    SELECT printf('%04d', year) AS digits,
+        (SELECT deflator FROM price_index WHERE year = 2020) / nullif(deflator, 0) AS factor
+    FROM price_index),
+sim_runs AS (
+    SELECT * REPLACE (msrp * (SELECT factor FROM factors WHERE digits = '2023') * 138.444::DOUBLE / 91.988 AS msrp)
+    FROM sim_runs),
+dated AS (SELECT *, regexp_extract(metric, '^Modeled Vehicle Price [(]([0-9]{{4}})[$][)]$', 1) AS digits FROM outlook),
+outlook AS (
+    SELECT * REPLACE (
+        if(digits = '', metric, 'Modeled Vehicle Price (2022$)') AS metric,
+        if(digits = '', value, value * factor * 133.636::DOUBLE / 91.988) AS value)
+    FROM dated LEFT JOIN factors USING (digits)),
+restated AS (
+    SELECT a.* REPLACE (
+        if(factor IS NULL, unit, '2020' || unit[5:]) AS unit,
+        {per_year(f"if(factor IS NULL, y@, {no_nan('y@ * factor')}) AS y@")})
+    FROM assumptions a LEFT JOIN factors ON unit[1:5] = digits || '$')
+SELECT * FROM ({_upserted("restated", _new_assumptions(_splice("Low", "Mid", anchor=2025, dollar_year=2020)))})"""
+
 NEW_CONTROLS = f"""
 SELECT region, unnest(['HiTech', 'IRA']) AS scenario, supplysector, subsector, technology, variable,
     year::VARCHAR AS value, unnest([advanced_factor, conservative_factor]) AS adj_factor

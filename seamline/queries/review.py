@@ -1,10 +1,15 @@
 """Reports for judging the sources and the result before anything is published."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
+from seamline.jobs.release_checks import check_release, compare_releases
+from seamline.jobs.run import CUT_OFF
 from seamline.plans import assumptions, baseline, controls, crosswalks, quality, review
 from seamline.plans.labels import with_light_trucks
 from seamline.plans.study import Study
+from seamline.queries.trial import run_job
 from seamline.sources.tables import Tables
 
 
@@ -79,7 +84,7 @@ def outlook_reissues(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def subsector_suggestions(spark: SparkSession, folder: str) -> DataFrame:
-    """The mapping rows that would mend each failed subsector lookup, by the vote of the other regions."""
+    """For each failed subsector lookup, the mapping row to add or to put in place of the key's rows."""
     study = Study.of(spark, folder)
     keys = ["region", "size_class"]
     used = with_light_trucks(study.runs).select(*keys).union(study.figures.select(*keys))
@@ -114,8 +119,7 @@ def baseline_provenance(spark: SparkSession, folder: str) -> DataFrame:
 def assumptions_change_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell that updating the assumptions would add, replace or lose."""
     study = Study.of(spark, folder)
-    updates = assumptions.new_rows(assumptions.spliced_by_year(study.aligned))
-    return assumptions.change_report(study.tables["assumptions"], updates)
+    return assumptions.change_report(study.tables["assumptions"], study.new_assumptions)
 
 
 def price_parity_year(spark: SparkSession, folder: str) -> DataFrame:
@@ -126,3 +130,13 @@ def price_parity_year(spark: SparkSession, folder: str) -> DataFrame:
 def factor_spread_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The spread of the published multipliers across regions, with subtotals."""
     return review.factor_spread(Study.of(spark, folder).outlook_factors)
+
+
+def release_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each published multiplier stands once and has one value per size class to multiply."""
+    return run_job(check_release, spark, folder)
+
+
+def release_diff(spark: SparkSession, folder: str, cut_off: datetime = CUT_OFF) -> DataFrame:
+    """The computed assumptions and multipliers that deliveries since the cut-off added, changed or wiped out."""
+    return run_job(compare_releases, spark, folder, cut_off=cut_off)

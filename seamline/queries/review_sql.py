@@ -5,18 +5,21 @@
 
 from seamline.queries.harmonization_sql import (
     ANCHOR_RATIO,
+    ASSUMPTIONS_UPDATE,
     COMPOSE_CROSSWALK,
     HARMONIZED_BASELINE,
     NEW_ASSUMPTIONS,
     NEW_CONTROLS,
     OUTLOOK_SERIES,
     OUTLOOK_TRANSLATE,
+    SCENARIO_TABLE_UPDATE,
     SIMULATION_SERIES,
     SIMULATION_TRANSLATE,
     USABLE_SUBSECTORS,
     shared_points,
 )
 from seamline.queries.sql_fragments import (
+    CONTROL_VARIABLE,
     LABELS,
     LIGHT_TRUCK,
     OTHER,
@@ -190,11 +193,23 @@ verdicts AS (
     SELECT u.region, u.size_class, CASE WHEN count(mode) = 0 THEN 'unmatched' WHEN count(mode) > 1 THEN 'ambiguous'
         WHEN count(rev_size_class) = 0 THEN 'incomplete' END AS status
     FROM used u LEFT JOIN size_class_map m ON mode = 'LDV_4W' AND {same("u", "m", "region, size_class")} GROUP BY ALL),
+targets AS (SELECT * FROM size_class_map WHERE mode = 'LDV_4W' AND rev_size_class IS NOT NULL),
+own AS (
+    SELECT region, size_class, first(rev_mode ORDER BY rev_mode NULLS FIRST) AS rev_mode, min(rev_size_class) AS target
+    FROM targets GROUP BY ALL HAVING count(DISTINCT rev_size_class) = 1),
 favourites AS (
-    SELECT size_class, first(subsector ORDER BY n DESC, subsector) AS suggestion, max(n) / sum(n) AS share
-    FROM (SELECT size_class, subsector, count(*) AS n FROM ({USABLE_SUBSECTORS}) GROUP BY ALL) GROUP BY ALL)
-SELECT v.*, suggestion, share
-FROM verdicts v LEFT JOIN favourites f ON {same("v", "f", "size_class")} WHERE status IS NOT NULL"""
+    SELECT *, n / sum(n) OVER (PARTITION BY size_class) AS share
+    FROM (
+        SELECT t.size_class, rev_mode, rev_size_class AS target, count(*) AS n
+        FROM targets t JOIN ({USABLE_SUBSECTORS}) u ON {same("t", "u", "region, size_class")} GROUP BY ALL)
+    QUALIFY row_number() OVER (PARTITION BY size_class ORDER BY n DESC, target, rev_mode NULLS FIRST) = 1)
+SELECT v.region, 'LDV_4W' AS mode, v.size_class, if(o.target IS NULL, f.rev_mode, o.rev_mode) AS rev_mode,
+    coalesce(o.target, f.target) AS rev_size_class,
+    CASE WHEN rev_size_class IS NULL THEN 'none' WHEN status = 'unmatched' THEN 'add' ELSE 'replace' END AS action,
+    status, if(o.target IS NULL, share, NULL) AS share
+FROM verdicts v LEFT JOIN own o ON {same("v", "o", "region, size_class")}
+LEFT JOIN favourites f ON {same("v", "f", "size_class")}
+WHERE status IS NOT NULL"""
 
 SOURCE_COVERAGE = f"""
 WITH seen AS (
@@ -286,3 +301,49 @@ SELECT scenario, variable, technology, year, count(*) AS n_factors, count(*) FIL
     max(adj_factor) AS max_factor
 FROM (SELECT *, value::INT AS year FROM ({NEW_CONTROLS}) WHERE isfinite(adj_factor))
 GROUP BY scenario, variable, ROLLUP (technology, year)"""
+
+RELEASE_CONSISTENCY_CHECK = f"""
+WITH multipliers AS (
+    SELECT region, scenario, subsector, technology, variable, try_cast(value AS INT) AS year, count(*) AS n_factors,
+        coalesce(bool_and({positive("adj_factor")}), false) AS usable
+    FROM ({SCENARIO_TABLE_UPDATE})
+    WHERE supplysector = 'trn_pass_road_LDV_4W' AND variable IN ('input.cost', 'coefficient')
+        AND regexp_full_match(value, '[0-9]{{4}}')
+    GROUP BY ALL),
+targets AS (
+    SELECT a.region, subsector, technology, {CONTROL_VARIABLE} AS variable, [a.size_class] AS size_class,
+        map([{per_year("@")}], [{per_year("y@")}]) AS cells
+    FROM ({ASSUMPTIONS_UPDATE}) a JOIN ({USABLE_SUBSECTORS}) u ON {same("a", "u", "region, size_class")}
+    WHERE mode = 'LDV_4W' AND a.variable IN ({PURCHASE}, 'intensity')),
+counted AS (
+    SELECT m.*, count(size_class) AS n_targets, count(DISTINCT size_class) AS n_classes,
+        count(*) FILTER (isfinite(cells[year])) AS n_values
+    FROM multipliers m LEFT JOIN targets t ON {same("m", "t", "region, subsector, technology, variable")} GROUP BY ALL)
+SELECT * EXCLUDE (usable, n_classes),
+    CASE WHEN n_factors > 1 THEN 'doubled_factor' WHEN NOT usable THEN 'bad_factor' WHEN n_targets = 0 THEN 'no_target'
+        WHEN n_classes < n_targets THEN 'doubled_target' WHEN n_values < n_targets THEN 'missing_value'
+        ELSE 'ok' END AS status
+FROM counted"""
+
+_FIGURES = f"""
+SELECT 'assumptions_update' AS output_name, {SERIES}, unnest([{per_year("@")}]) AS year,
+    unnest([{per_year("y@")}]) AS figure
+FROM ({NEW_ASSUMPTIONS})
+UNION ALL BY NAME
+SELECT 'scenario_table_update' AS output_name, region, scenario, subsector, technology, variable, value::INT AS year,
+    adj_factor AS figure
+FROM ({NEW_CONTROLS})"""
+
+_FIGURE_KEYS = "output_name, region, scenario, size_class, subsector, technology, variable, year"
+_EARLY = "epoch_us(received_at) < epoch_us(TIMESTAMP '2025-06-01')"
+
+RELEASE_DIFF = f"""
+WITH later AS ({_FIGURES}),
+earlier AS (WITH sim_runs AS (FROM sim_runs WHERE {_EARLY}), outlook AS (FROM outlook WHERE {_EARLY}) {_FIGURES})
+SELECT {", ".join(f"coalesce(e.{key}, l.{key}) AS {key}" for key in _FIGURE_KEYS.split(", "))},
+    e.figure AS old_value, l.figure AS new_value,
+    CASE WHEN old_value IS NULL THEN 'added' WHEN new_value IS NULL THEN 'lost' ELSE 'changed' END AS change_type
+FROM earlier e FULL JOIN later l ON {same("e", "l", _FIGURE_KEYS)}
+WHERE old_value IS DISTINCT FROM new_value AND NOT coalesce(
+    isfinite(old_value) AND isfinite(new_value)
+    AND abs(old_value - new_value) <= 1e-9 * greatest(abs(old_value), abs(new_value)), false)"""

@@ -3,15 +3,21 @@
 Use them to see what a single rule does to the data, or as worked examples of the operators.
 """
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seamline import vocabulary as V
 from seamline.functions import labels, numeric, units
+from seamline.jobs.deliveries import load_all
 from seamline.operators import columns, joins, lookups, reshape, scenarios, series
 from seamline.plans import assumptions, baseline, controls, crosswalks, factors, outlook, review, simulation
 from seamline.plans.labels import by_variable, with_light_trucks, with_other_costs
 from seamline.plans.study import Study
+from seamline.queries.trial import run_job
+from seamline.sources import layouts
 from seamline.sources.tables import Tables
 
 RUN_LABELS = ["run_id", "region", "year", "vehicle_class", "powertrain"]
@@ -45,9 +51,10 @@ def rename_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lowercase_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Each region's number of figures per scenario, with the scenarios' labels as lower-case columns."""
-    counts = [F.count_if(F.col("scenario") == label).alias(label) for label in V.SCENARIO_COLUMNS]
-    return columns.lowercase_columns(Tables(spark, folder)["outlook"].groupBy("region").agg(*counts))
+    """The vehicles and prices in the delivered simulation exports, under the exports' own headers in lower case."""
+    wanted = [field for field in layouts.SIMULATION.fields if field.name not in ("mpgge", "wh_per_mile")]
+    as_headed = replace(layouts.SIMULATION, fields=[field._replace(name=field.header) for field in wanted])
+    return columns.lowercase_columns(run_job(partial(load_all, layout=as_headed), spark, folder))
 
 
 def derive_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,8 +65,9 @@ def derive_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def constant_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Each region's car subsectors with the fixed labels that their control rows carry."""
-    cars = Tables(spark, folder)["size_class_map"].where(F.col("mode") == V.MODE).select("region", "rev_size_class")
-    return cars.withColumns({"supplysector": F.lit(V.SUPPLY_SECTOR), "rule_number": F.lit(None).cast("int")})
+    cars = Tables(spark, folder)["size_class_map"].where(f"mode = '{V.MODE}' AND rev_size_class IS NOT NULL")
+    subsectors = cars.selectExpr("region", "rev_size_class AS subsector").distinct()
+    return subsectors.withColumns({"supplysector": F.lit(V.SUPPLY_SECTOR), "rule_number": F.lit(None).cast("int")})
 
 
 def filter_compare(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,11 +109,10 @@ def left_join_suffixed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def strict_left_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Every revision with the one that prevails for its key; fails unless there is exactly one."""
-    revisions = Tables(spark, folder)["assumption_revisions"].select(*assumptions.REVISION_ORDER, *V.ASSUMPTION_LABELS)
-    winners = assumptions.winning_revisions(revisions).withColumnRenamed("revision_id", "winner_id")
-    matched = lookups.strict_lookup(revisions, winners, V.ASSUMPTION_LABELS, ["winner_id"])
-    return matched.select("revision_id", "winner_id")
+    """Every run up to the anchor with its model year's price level; fails if the index lacks or repeats such a year."""
+    tables = Tables(spark, folder)
+    history = tables["sim_runs"].where(f"year <= {V.ANCHOR_YEAR}").select("run_id", "region", "year", "msrp")
+    return lookups.strict_lookup(history, tables["price_index"], ["year"], ["deflator"]).drop("status")
 
 
 def inner_join(spark: SparkSession, folder: str) -> DataFrame:

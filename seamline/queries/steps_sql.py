@@ -1,5 +1,6 @@
 """The results of ``steps`` in DuckDB SQL."""
 
+from seamline.queries.files_sql import CSV_SCAN_COLUMNS
 from seamline.queries.harmonization_sql import (
     COMPOSE_CROSSWALK,
     FACTORS_FROM_LEVELS,
@@ -36,10 +37,12 @@ DROP_COLUMNS = f"SELECT row_id, {LABELS}, {per_year('y@', REVISED_YEARS)} FROM a
 RENAME_COLUMNS = """
 SELECT region, mode, size_class, rev_mode AS model_mode, rev_size_class AS subsector FROM size_class_map"""
 
-LOWERCASE_COLUMNS = """
-SELECT region, count(*) FILTER (scenario = 'Mid') AS mid, count(*) FILTER (scenario = 'Advanced') AS advanced,
-    count(*) FILTER (scenario = 'Conservative') AS conservative
-FROM outlook GROUP BY ALL"""
+LOWERCASE_COLUMNS = f"""
+SELECT file_id, line_no, region, year AS "model years: {{years}}", vehicle_class AS "vehicle class: {{string}}",
+    powertrain AS "vehicle powertrain: {{string}}", progress AS "technology progress: {{string}}",
+    performance AS "vehicle performance category: {{string}}", curb_weight_kg AS "vehicle curb weight: {{kg}}",
+    msrp AS "vehicle msrp {{2023$}}"
+FROM ({CSV_SCAN_COLUMNS})"""
 
 DERIVE_COLUMNS = f"""
 SELECT run_id, {no_nan("msrp")} * 91.988::DOUBLE / 138.444::DOUBLE AS purchase_cost,
@@ -47,8 +50,8 @@ SELECT run_id, {no_nan("msrp")} * 91.988::DOUBLE / 138.444::DOUBLE AS purchase_c
 FROM sim_runs"""
 
 CONSTANT_COLUMNS = """
-SELECT region, rev_size_class, 'trn_pass_road_LDV_4W' AS supplysector, NULL::INT AS rule_number
-FROM size_class_map WHERE mode = 'LDV_4W'"""
+SELECT DISTINCT region, rev_size_class AS subsector, 'trn_pass_road_LDV_4W' AS supplysector, NULL::INT AS rule_number
+FROM size_class_map WHERE mode = 'LDV_4W' AND rev_size_class IS NOT NULL"""
 
 FILTER_COMPARE = f"SELECT {_RUN_LABELS} FROM sim_runs WHERE progress = 'Low' AND performance = 'Base' AND year <= 2023"
 
@@ -72,10 +75,9 @@ LEFT_JOIN_SUFFIXED = f"""
 SELECT row_id, {of("a", LABELS)}, a.y2050 AS y2050_old, r.y2050 AS y2050_new
 FROM assumptions a LEFT JOIN ({WINNING_REVISIONS}) r ON {same("a", "r", LABELS)}"""
 
-STRICT_LEFT_JOIN = f"""
-SELECT revision_id,
-    first(revision_id) OVER (PARTITION BY {LABELS} ORDER BY issued_at DESC, revision_id DESC) AS winner_id
-FROM assumption_revisions"""
+STRICT_LEFT_JOIN = """
+SELECT run_id, region, r.year, msrp, deflator FROM sim_runs r LEFT JOIN price_index p ON r.year = p.year
+WHERE r.year <= 2023"""
 
 INNER_JOIN = f"""
 SELECT row_id, region, category, carrier

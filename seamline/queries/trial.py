@@ -10,8 +10,8 @@ from seamline.sources.tables import Tables
 from seamline.streaming.feed import Feed
 
 
-def run_job(job: Job, spark: SparkSession, folder: str) -> DataFrame:
-    return execute(job, Tables(spark, folder), fresh_location(spark))
+def run_job(job: Job, spark: SparkSession, folder: str, **options) -> DataFrame:
+    return execute(job, Tables(spark, folder), fresh_location(spark), **options)
 
 
 def run_stream(job: Callable[[Feed], DataFrame], spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,13 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+STATE_OFF_HEAP = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 # Applied only where spark-submit or the cluster has not chosen a value.
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -17,10 +24,7 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The quantile and distinct-count sketches are small, and fall back to a sort after only 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_OFF_HEAP,
 }
 
 

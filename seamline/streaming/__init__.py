@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep stored tables current while the sources arrive.
 
 None sets a watermark. Deliveries come weeks late, and a late row must still count, so results do
-not depend on arrival order. State is one row per result row, never one per input row.
+not depend on arrival order. State is Spark's own, in RocksDB, with at most one row per result row.
 """

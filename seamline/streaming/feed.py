@@ -1,15 +1,24 @@
 """What all streaming jobs share."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from seamline.session import STATE_OFF_HEAP
 from seamline.sinks.keyed_table import KeyedTable
 from seamline.sources.tables import Tables
 
+# Under dynamic allocation a cluster may have next to no cores at the moment when a stream first starts.
+MIN_CLUSTER_PARTITIONS = 200
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -17,6 +26,10 @@ class Feed:
 
     A job started again with the same ``location`` resumes where it stopped. It takes in what has
     arrived and returns, unless ``interval`` (such as ``"5 minutes"``) tells it to keep polling.
+
+    A stream keeps the ``state_partitions`` of its first start for good. If they are not given, the
+    session's shuffle partitions are used if those were chosen, and otherwise one per core, with a floor
+    on a cluster.
     """
 
     tables: Tables
@@ -24,6 +37,7 @@ class Feed:
     files_per_batch: int | None = 1000
     interval: str | None = None
     max_updates: int = KeyedTable.max_updates
+    state_partitions: int | None = None
 
     @property
     def spark(self) -> SparkSession:
@@ -41,19 +55,13 @@ class Feed:
 
     def consume(self, stream: DataFrame, handle: Callable[[DataFrame], object]) -> None:
         """Give ``handle`` the new or changed rows of each batch. After a stop it may get a batch again."""
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = (
-            stream.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, _: handle(batch))
-            .option("checkpointLocation", f"{self.location}/checkpoint")
-            .trigger(**trigger)
-        )
-        with _partitions_to_suit_the_cluster(self.spark):
-            query = writer.start()
-        try:
-            query.awaitTermination()
-        finally:
-            query.stop()
+        self._run(stream.writeStream.outputMode("update").foreachBatch(lambda batch, _: handle(batch)))
+
+    def append(self, name: str, stream: DataFrame, folder_by: str) -> DataFrame:
+        """Add the rows to a Parquet table, whose log makes each batch appear exactly once; returns the table."""
+        location = f"{self.location}/{name}"
+        self._run(stream.writeStream.format("parquet").option("path", location).partitionBy(folder_by))
+        return self.spark.read.schema(stream.schema).parquet(location)
 
     def maintain(self, name: str, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
         """Keep a stored table equal to a streaming aggregate, and return that table."""
@@ -61,16 +69,34 @@ class Feed:
         self.consume(aggregate, table.replace)
         return table.read()
 
+    def _run(self, writer: DataStreamWriter) -> None:
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        with _STARTING, _configured(self.spark, self._settings()):
+            query = writer.option("checkpointLocation", f"{self.location}/checkpoint").trigger(**trigger).start()
+        try:
+            query.awaitTermination()
+        finally:
+            query.stop()
+
+    def _settings(self) -> dict[str, object]:
+        context = self.spark.sparkContext
+        floor = 1 if context.master.split("[")[0] == "local" else MIN_CLUSTER_PARTITIONS
+        defaults = STATE_OFF_HEAP | {_PARTITIONS: max(context.defaultParallelism, floor)}
+        unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
+        return unset | ({_PARTITIONS: self.state_partitions} if self.state_partitions else {})
+
 
 @contextmanager
-def _partitions_to_suit_the_cluster(spark: SparkSession) -> Iterator[None]:
-    """A stream keeps the partition count it starts with for good. If none was chosen, take one per core."""
-    setting = "spark.sql.shuffle.partitions"
-    if spark.conf.get(setting, None) is not None:
-        yield
-        return
-    spark.conf.set(setting, spark.sparkContext.defaultParallelism)
+def _configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they need hold only for that moment."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.unset(setting)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

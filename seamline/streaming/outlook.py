@@ -1,5 +1,7 @@
 """Streaming jobs on the outlook feed."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from seamline.parallel import together
 from seamline.plans import factors
 from seamline.plans.baseline import BASE
 from seamline.plans.labels import by_variable, with_subsector
-from seamline.plans.outlook import SCENARIO_KEYS
+from seamline.plans.outlook import means_of, translate_figures
 from seamline.plans.study import Study
 from seamline.scratch import staged_for_block
 from seamline.sources.deliveries import Deliveries
@@ -22,27 +24,27 @@ from seamline.streaming.feed import Feed
 def track_outlook_factors(feed: Feed) -> DataFrame:
     """Keep the scenario multipliers current while figures arrive.
 
-    A factor is a mean of means, and only the first level can be updated row by row. So the stream
-    maintains the yearly means, and each batch redoes the factors that depend on those it changed.
+    A factor is a mean of means, and only the first level can be updated row by row. So the state has
+    one row per region, technology and year, with the means of every scenario and size class side by
+    side. A row that changes holds all that its factors need, and no batch reads what was stored.
     """
-    means = Study(feed.streaming("outlook")).outlook_means
-
-    def factors_of(some_means: DataFrame) -> DataFrame:
-        return factors.outlook_factors(with_subsector(some_means, feed.tables["size_class_map"]))
-
-    stored_means = feed.table("outlook_means", means.schema, [*SCENARIO_KEYS, "year"])
-    stored_factors = feed.table("outlook_factors", factors_of(means).schema, factors.FACTOR_KEYS)
-
-    def update(batch: DataFrame) -> None:
-        has_earlier_means = stored_means.note() is not None
-        affected = stored_means.replace(batch)
-        if has_earlier_means:
-            scope = ["region", "technology", "year"]
-            affected = stored_means.read().join(affected.select(*scope), scope, "semi")
-        stored_factors.replace(factors_of(affected))
-
-    feed.consume(means, update)
-    return stored_factors.read()
+    feed.tables.check("size_class_map")
+    classes = [*dict.fromkeys(V.SIZE_CLASSES.values()), None]
+    cells = []
+    for scenario, size_class in product(V.SCENARIO_COLUMNS, classes):
+        labels = F.lit(scenario).alias("scenario"), F.lit(size_class).cast("string").alias("size_class")
+        in_cell = (F.col("scenario") == scenario) & F.col("size_class").eqNullSafe(size_class)
+        cells.append(F.struct(*labels, *means_of(in_cell)))
+    figures = translate_figures(feed.stream("outlook")).where(F.col("scenario").isin(*V.SCENARIO_COLUMNS))
+    side_by_side = figures.groupBy("region", "technology", "year").agg(F.array(*cells).alias("cells"))
+
+    def factors_of(changed: DataFrame) -> DataFrame:
+        means = changed.selectExpr("*", "inline(cells)").drop("cells").where("n_prices + n_economies > 0")
+        return factors.outlook_factors(with_subsector(means, feed.tables["size_class_map"]))
+
+    stored = feed.table("outlook_factors", factors_of(side_by_side).schema, factors.FACTOR_KEYS)
+    feed.consume(side_by_side, lambda changed: stored.replace(factors_of(changed)))
+    return stored.read()
 
 
 def track_anchor_readiness(feed: Feed) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seamline import vocabulary as V
-from seamline.operators.merges import superseding
+from seamline.operators.merges import latest_per_key
 from seamline.plans.assumptions import CELLS, REVISED_CELLS, REVISION_ORDER
 from seamline.streaming.feed import Feed
 
@@ -12,9 +12,11 @@ from seamline.streaming.feed import Feed
 def apply_revisions(feed: Feed) -> DataFrame:
     """Keep a copy of the assumptions table in which each key has its newest revision so far.
 
-    Stored rows remember which revision they came from, so an older one that arrives late, a copy
-    and a replayed batch are all ignored.
+    The stream's state is each key's newest revision, so an older one that arrives late, a copy and a
+    replayed batch all change nothing, and no batch reads what was stored.
     """
+    feed.tables.check("assumptions")
+    newest = latest_per_key(feed.stream("assumption_revisions"), V.ASSUMPTION_LABELS, REVISION_ORDER)
     initial = feed.tables["assumptions"].selectExpr("*", "timestamp(NULL) AS issued_at", "bigint(NULL) AS revision_id")
     table = feed.table("assumptions", initial.schema, V.ASSUMPTION_LABELS)
     if table.note() is None:
@@ -22,10 +24,5 @@ def apply_revisions(feed: Feed) -> DataFrame:
     absent = {"row_id": F.expr("bigint(NULL)")} | {
         name: F.expr("double(NULL)") for name in CELLS if name not in REVISED_CELLS
     }
-
-    def merge(batch: DataFrame) -> None:
-        held = table.read().where("revision_id IS NOT NULL")
-        table.replace(superseding(batch, held, V.ASSUMPTION_LABELS, REVISION_ORDER).withColumns(absent))
-
-    feed.consume(feed.stream("assumption_revisions"), merge)
+    feed.consume(newest.withColumns(absent), table.replace)
     return table.read()

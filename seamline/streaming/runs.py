@@ -7,7 +7,6 @@ from seamline.functions.labels import first_that_applies
 from seamline.plans import simulation
 from seamline.plans.labels import with_light_trucks
 from seamline.plans.study import Study
-from seamline.sinks.editions import new_edition, sealed_editions
 from seamline.streaming.feed import Feed
 
 NEEDED_LABELS = ["year", "vehicle_class", "powertrain", "progress", "performance"]
@@ -18,32 +17,13 @@ MICROS_PER_DAY = 86_400 * MICROS_PER_SECOND
 def ingest_runs(feed: Feed) -> DataFrame:
     """Append each run once, to ``destination=stored`` or, if it lacks a label, ``destination=quarantined``.
 
-    The stored ids are what tells a repeat from a new run, so the stream keeps no state however
-    late a copy comes, and a replayed batch adds nothing. Only ids within the batch's own range are
-    read, which skips most old files.
+    The ids seen so far are the stream's state, so a batch costs one lookup per row however late a copy
+    comes, and reads nothing that was stored.
     """
-    location = f"{feed.location}/runs"
     missing_field = first_that_applies((F.isnull(name), name) for name in NEEDED_LABELS)
-    destination = F.expr("if(missing_field IS NULL, 'stored', 'quarantined')")
-    checked = feed.stream("sim_runs").withColumn("missing_field", missing_field)
-    batches = [edition.path("rows") for edition in sealed_editions(feed.spark, location)]
-
-    def taken_in() -> DataFrame:
-        return feed.spark.read.schema(checked.schema).parquet(*batches, recursiveFileLookup=True)
-
-    def append(batch: DataFrame) -> None:
-        new_runs = batch.distinct()
-        if batches:
-            lowest, highest = batch.agg(F.min("run_id"), F.max("run_id")).first()
-            known = taken_in().where(F.col("run_id").between(lowest, highest))
-            new_runs = new_runs.join(known.select("run_id"), "run_id", "anti")
-        with new_edition(feed.spark, location) as edition:
-            routed = new_runs.withColumn("destination", destination)
-            routed.write.partitionBy("destination").parquet(edition.path("rows"))
-        batches.append(edition.path("rows"))
-
-    feed.consume(checked, append)
-    return taken_in().withColumn("destination", destination)
+    checked = feed.stream("sim_runs").dropDuplicates(["run_id"]).withColumn("missing_field", missing_field)
+    routed = checked.selectExpr("*", "if(missing_field IS NULL, 'stored', 'quarantined') AS destination")
+    return feed.append("runs", routed, folder_by="destination")
 
 
 def track_simulation_means(feed: Feed) -> DataFrame:

@@ -58,6 +58,7 @@ OUTLOOK_TECHNOLOGIES = {
     "Compressed Natural Gas Conventional Vehicle": "NG",
 }
 OUTLOOK_VARIABLES = {"Modeled Vehicle Price (2022$)": PURCHASE_COST, "Fuel Economy (mi/gge)": INTENSITY}
+PRICE_METRIC = r"\AModeled Vehicle Price \(([0-9]{4})\$\)\z"
 
 # The outlook's scenarios as columns, and the model's scenarios with the factor that each applies.
 SCENARIO_COLUMNS = {"Mid": "mid", "Advanced": "advanced", "Conservative": "conservative"}
