@@ -1,14 +1,14 @@
 """Comparing tables as bags of rows, with null, NaN and the infinities kept apart."""
 
-import contextlib
-import io
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from seamline.sources.tables import SCHEMAS
 
@@ -55,6 +55,11 @@ def rows(df: DataFrame) -> list[tuple]:
 
 
 def plan_text(df: DataFrame) -> str:
-    with contextlib.redirect_stdout(io.StringIO()) as output:
-        df.explain()
-    return output.getvalue()
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def record_written_plans(patch: pytest.MonkeyPatch) -> list[str]:
+    """A list that gathers the plan of every table that is staged or written while ``patch`` lasts."""
+    plans, writer = [], ClassicDataFrame.write.fget
+    patch.setattr(ClassicDataFrame, "write", property(lambda df: plans.append(plan_text(df)) or writer(df)))
+    return plans

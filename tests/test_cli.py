@@ -103,3 +103,12 @@ def test_streams_and_refreshes_start(command, tmp_path):
     assert command("stream", "monitor-deliveries", "--input", folder)[0] == 0
     assert command("refresh", "--input", folder, "--until", "2025-02-01")[0] == 0
     assert len(list((tmp_path / "output").rglob("_SEALED"))) == 2
+
+
+def test_the_years_are_options_and_the_current_edition_can_be_found_again(command, sample_folder):
+    assert command("current")[0] == 1
+    years = ["--anchor", "2030", "--dollar-year", "2015"]
+    _, edition = command("run", "update-assumptions", "--input", sample_folder, *years)
+    assert command("current") == (0, edition)
+    published = "".join(path.read_text() for path in Path(edition, "assumptions").glob("*.csv"))
+    assert "2015$/veh" in published and "2005$/veh" not in published

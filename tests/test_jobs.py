@@ -2,7 +2,9 @@
 
 import csv
 import itertools
+import re
 from datetime import timedelta
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -10,18 +12,21 @@ from pyspark.sql import functions as F
 
 from seamline import IntegrityError, SchemaError, Study, Tables, current_edition, execute, harmonize
 from seamline import vocabulary as V
-from seamline.jobs import assumptions, baseline, controls, factors, release
+from seamline.jobs import assumptions, baseline, controls, factors, release, release_checks
+from seamline.jobs.deliveries import load_all
 from seamline.jobs.refresh import refresh_baseline
 from seamline.plans.baseline import harmonized_baseline
+from seamline.plans.basis import Basis
 from seamline.sinks.editions import Edition
 from seamline.sources import layouts
-from tests.comparison import assert_same_table, rows
+from tests.comparison import assert_same_table, record_written_plans, rows
 from tests.inputs import (
     JANUARY,
     as_csv,
     assumption,
     class_revision,
     clean_tables,
+    control,
     delivery,
     figure,
     run,
@@ -152,6 +157,7 @@ UNSPLICEABLE = {
     "assumptions": [assumption(row_id=9, region="Faulty")],
     "assumption_revisions": [assumption(revision_id=1, issued_at=JANUARY, region="Faulty", y2025=None)],
 }
+UNTRANSLATABLE = UNSPLICEABLE | {"csv_files": [], "technology_map": []}
 
 
 @pytest.mark.parametrize(
@@ -165,6 +171,8 @@ UNSPLICEABLE = {
         (assumptions.splice_revisions, UNSPLICEABLE, "unanchored_pairs"),
         (assumptions.roll_up_classes, UNSPLICEABLE, "unclassified_assumptions"),
         (controls.update_controls, UNCLASSIFIED, "unclassified_outlook"),
+        (assumptions.derive_model_series, UNTRANSLATABLE, "unusable_assumptions"),
+        (controls.publish_region_controls, UNCLASSIFIED, "unclassified_outlook"),
         (controls.update_controls_from_files, UNREADABLE, "quarantine"),
         (factors.derive_outlook_factors, UNCLASSIFIED, "unclassified_outlook"),
         (factors.derive_simulation_factors, UNPAIRED, "unusable_high_rows"),
@@ -249,3 +257,113 @@ def test_a_refresh_redoes_only_the_touched_regions(spark, tables_with, output):
 
     assert_same_table(refresh_baseline(tables, output), refreshed)
     assert current_edition(spark, output) == edition
+
+
+def test_a_refresh_loses_nothing_when_the_outlook_lags(spark, sample_folder, output):
+    tables = Tables(spark, sample_folder)
+    middle = tables["outlook"].selectExpr("median(unix_micros(received_at))").first()[0]
+    lagging = tables.replacing(outlook=tables["outlook"].where(F.unix_micros("received_at") < middle))
+    expected = harmonized_baseline(Study(tables).aligned)
+    assert refresh_baseline(lagging, output).count() < expected.count()
+    assert_same_table(refresh_baseline(tables, output).drop("refreshed"), expected)
+
+
+@pytest.mark.parametrize("threshold", [-1, "10m"])
+def test_a_refresh_restricts_both_sources_before_it_aggregates(tables_with, configure, output, monkeypatch, threshold):
+    configure("spark.sql.autoBroadcastJoinThreshold", threshold)
+    refresh_baseline(tables_with(), output, until=JANUARY)
+    plans = record_written_plans(monkeypatch)
+    refresh_baseline(tables_with(), output)
+    [plan] = [plan for plan in plans if "partial_avg" in plan]
+    steps = [found[0] for line in plan.splitlines() if (found := re.findall("partial_avg|LeftSemi", line))]
+    assert steps == ["partial_avg", "LeftSemi"] * 2
+
+
+def test_another_anchor_and_other_dollar_years_by_hand(spark, tables_with, output):
+    levels = {1990: 25.0, 2010: 50.0, 2021: 100.0, 2024: 200.0}
+    prices = [(2030, 2021, 400.0), (2030, 2024, 1600.0), (2035, 2021, 700.0), (2040, 1800, 1.0)]
+    tables = tables_with(
+        price_index=[{"year": year, "deflator": level} for year, level in levels.items()],
+        sim_runs=[run(20, region="South", year=2020, msrp=400.0), run(21, region="South", year=2040, msrp=800.0)],
+        outlook=[
+            figure(region="South", year=year, metric=f"Modeled Vehicle Price ({dollars}$)", value=value)
+            for year, dollars, value in prices
+        ],
+        assumptions=[
+            assumption(row_id=3, region="South", unit="1990$/veh"),
+            assumption(row_id=4, region="South", unit="1990$/vkm"),
+            assumption(row_id=5, region="South", unit="1800$/veh"),
+        ],
+    )
+    basis = Basis(anchor=2030, dollar_year=2010, simulation_dollar_year=2024, indexed=True)
+    updated = execute(assumptions.update_assumptions, tables, output, basis=basis)
+
+    # The simulation goes from 100 in 2020 to 150 in 2030, where the outlook's mean of 200 and 400 doubles it.
+    purchases = updated.where((F.col("region") == "South") & (F.col("variable") == V.PURCHASE_COST))
+    assert rows(purchases.select("row_id", "unit", "y2005", "y2025", "y2030", "y2035", "y2040")) == [
+        (None, "2010$/veh", 200, 250, 300, 350, None),
+        (4, "2010$/vkm", 2, 2, 2, 2, 2),
+        (5, "1800$/veh", 1, 1, 1, 1, 1),
+    ]
+    assert rows(current_edition(spark, output).read("money_rows_without_factor").select("row_id")) == [(1,), (2,), (5,)]
+
+
+def test_region_files_serve_as_the_next_delivery_and_a_rerun_drops_gone_regions(spark, tables_with, tmp_path, output):
+    regions = ["a/b", "..", "", "_SUCCESS", "100% {Ø+北}", "two\nlines", "region=x", "x.crc"]
+    tables = tables_with(scenario_controls=[control(10 + n, region=region) for n, region in enumerate(regions)])
+    lines = execute(controls.publish_region_controls, tables, output, strict=True)
+    edition = str(current_edition(spark, output).folder)
+    north = Path(edition, "controls", "region=North", "scenario_controls.csv").read_text().splitlines()
+    assert north == [row.line_text for row in lines.where("region = 'North'").orderBy("line_no").collect()]
+
+    load = partial(load_all, layout=layouts.CONTROLS)
+    again = execute(load, tables, str(tmp_path / "again"), strict=True, deliveries_folder=edition)
+    in_order = enumerate(["weight", "curve", *["input.cost", "coefficient"] * 2], start=9)
+    expected = [("North", *line) for line in in_order] + [(region, 9, "weight") for region in regions]
+    assert rows(again.select("region", "line_no", "variable")) == sorted(expected)
+
+    nothing = tables.replacing(**{name: tables[name].limit(0) for name in ("outlook", "scenario_controls")})
+    assert execute(controls.publish_region_controls, nothing, output).isEmpty()
+    assert not list(Path(str(current_edition(spark, output).folder)).rglob("*.csv"))
+
+
+def test_each_way_in_which_a_multiplier_can_miss(tables_with, output):
+    assert execute(release_checks.check_release, tables_with(), output, strict=True).count() == 4
+
+    def multiplier(row_id: int, scenario: str, **changes) -> dict:
+        return control(row_id, scenario=scenario, variable="input.cost", value="2025", adj_factor=1.1) | changes
+
+    tables = tables_with(
+        scenario_controls=[
+            *(multiplier(row_id, "doubled_factor") for row_id in (3, 4)),
+            multiplier(5, "bad_factor", adj_factor=0.0),
+            multiplier(6, "no_target", technology="NG"),
+            multiplier(7, "doubled_target", technology="BEV"),
+            multiplier(8, "missing_value", value="2055"),
+            multiplier(9, "missing_value", value="2024"),
+        ],
+        assumptions=[assumption(row_id=3, technology="BEV"), assumption(row_id=4, technology="BEV", unit="1990$/veh")],
+    )
+    findings = execute(release_checks.check_release, tables, output).where("status != 'ok'").collect()
+    assert len(findings) == 6 and all(row.status == row.scenario for row in findings)
+    with pytest.raises(IntegrityError, match="North"):
+        execute(release_checks.check_release, tables, output, strict=True)
+
+
+def test_later_deliveries_add_change_and_wipe_out_figures(tables_with, output):
+    later = JANUARY + timedelta(days=1)
+    tables = tables_with(
+        outlook=[
+            figure(year=2030, value=133.636, received_at=later),
+            figure(year=2025, scenario="Advanced", value=0.0, received_at=later),
+            figure(year=2025, scenario="Conservative", value=None, received_at=later),
+        ]
+    )
+    changes = execute(release_checks.compare_releases, tables, output, cut_off=later)
+    assert rows(changes.selectExpr("scenario", "year", "old_value", "round(new_value, 3)", "change_type")) == [
+        (None, 2030, None, 8.279, "added"),
+        (None, 2030, None, 91.988, "added"),
+        ("HiTech", 2025, 0.8, 0.4, "changed"),
+        ("IRA", 2025, 1.0, None, "lost"),
+    ]
+    assert execute(release_checks.compare_releases, tables, output).isEmpty()

@@ -5,9 +5,11 @@ import re
 import pytest
 
 from seamline import Study, Tables
-from seamline.plans import assumptions, baseline, review, simulation
+from seamline.operators.merges import upsert
+from seamline.plans import assumptions, baseline, quality, review, simulation
 from seamline.queries import estimates, harmonization, tables
 from tests.comparison import assert_same_table, plan_text
+from tests.inputs import run, write_tables
 
 
 @pytest.fixture
@@ -66,6 +68,30 @@ def test_row_by_row_queries_do_not_shuffle(spark, study, query):
     assert shuffles(query(spark, study.tables.folder)) == 0
 
 
+def test_subsectors_are_looked_up_before_the_years_are_filled_in(study):
+    above_the_fill = plan_text(study.paired_cases).split("Window", 1)[0]
+    assert "Generate" in above_the_fill and not re.search("Join|Exchange", above_the_fill)
+
+
+def test_a_hot_peer_group_is_salted_when_the_medians_cannot_be_broadcast(spark, study, tmp_path):
+    folder = write_tables(tmp_path, {"sim_runs": [run(number, msrp=10.0 if number else 31.0) for number in range(50)]})
+    outliers = quality.run_outliers(Tables(spark, folder)["sim_runs"])
+    assert "_salt" in plan_text(outliers)
+    assert [row.run_id for row in outliers.collect()] == [0]
+
+
+@pytest.mark.parametrize(("n_keys", "join"), [(10, "BroadcastHashJoin"), (10_000, "SortMergeJoin")])
+def test_an_upsert_measures_generated_keys_and_ignores_the_estimate(spark, configure, n_keys, join):
+    configure("spark.sql.autoBroadcastJoinThreshold", "10k")
+    updates = spark.range(1).selectExpr(f"explode(sequence(id, id + {n_keys})) AS id")
+    assert join in plan_text(upsert(spark.range(100_000), updates, ["id"]))
+
+
+def test_generated_factors_are_never_broadcast(spark, sample_folder):
+    plan = plan_text(harmonization.scenario_projections(spark, sample_folder))
+    assert re.search("SortMergeJoin.*control_variable", plan)
+
+
 def test_results_do_not_depend_on_partitioning_or_join_strategy(spark, configure, awkward_folder):
     inputs = Tables(spark, awkward_folder)
     expected = Study(inputs).violations.toArrow()

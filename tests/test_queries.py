@@ -7,7 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.comparison import assert_same_table, plan_text, run_sql
+from seamline.scratch import stage
+from tests.comparison import assert_same_table, plan_text, record_written_plans, run_sql
 
 TOPICS = ["harmonization", "review", "tables", "files", "feeds", "estimates", "steps"]
 
@@ -38,14 +39,20 @@ def queries_and_sql():
 
 
 @pytest.fixture(scope="module")
-def outcomes(spark, request):
+def written_plans():
+    with pytest.MonkeyPatch.context() as patch:
+        yield record_written_plans(patch)
+
+
+@pytest.fixture(scope="module")
+def outcomes(spark, request, written_plans):
     """The rows and DataFrame of every selected case. Planning takes most of the time, so several run at once."""
 
     def run(query, folder):
         result = query(spark, folder)
         return result.toArrow(), result
 
-    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    cases = [item.callspec.params for item in request.session.items if item.function is test_query_matches_its_sql]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["query"], case["tables"]): pool.submit(run, case["query"], request.getfixturevalue(case["tables"]))
@@ -63,3 +70,15 @@ def test_query_matches_its_sql(outcomes, request, tables, query, sql):
     assert expected.num_rows or tables == "sample_folder"
     assert_same_table(actual, expected)
     assert not UNSCALABLE.search(plan_text(result))
+
+
+def test_every_plan_that_was_staged_or_written_can_scale_too(outcomes, written_plans):
+    for outcome in outcomes.values():
+        outcome.exception()
+    assert not list(filter(UNSCALABLE.search, written_plans))
+
+
+def test_the_plan_check_sees_through_a_stored_table(spark, monkeypatch):
+    plans = record_written_plans(monkeypatch)
+    stored = stage(spark.range(9).selectExpr("sum(id) OVER (ORDER BY id) AS total"))
+    assert UNSCALABLE.search(plans[0]) and not UNSCALABLE.search(plan_text(stored))

@@ -1,16 +1,17 @@
 """Streaming jobs give the batch result whatever the order of arrival, the batches and the restarts."""
 
 import random
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from seamline import Feed, KeyedTable, Tables
+from seamline import Feed, KeyedTable, SchemaError, Tables
 from seamline.folders import Folder
 from seamline.queries import feeds_sql, files_sql
 from seamline.session import DEFAULTS
 from seamline.streaming import outlook, revisions, runs
-from tests.comparison import assert_same_table, run_sql
+from tests.comparison import assert_same_table, record_written_plans, run_sql
 from tests.inputs import awkward_tables, run, write_tables
 
 JOBS = [
@@ -52,12 +53,44 @@ def test_shuffled_batches_with_a_restart_and_a_replay(spark, configure, tmp_path
 
     deliver(1)
     deliver(2)
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-        patch.setattr(Folder, "write_note", seal_and_stop)
+    if job is runs.ingest_runs:
+        # Spark's own sink publishes here, so the same stop is a checkpoint that lacks its last commit.
         job(feed)
+        for name in ("2", ".2.crc"):
+            (tmp_path / "output" / "checkpoint" / "commits" / name).unlink()
+    else:
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+            patch.setattr(Folder, "write_note", seal_and_stop)
+            job(feed)
     assert_up_to_date()
 
 
+@pytest.mark.parametrize(
+    ("job", "streamed"),
+    [(outlook.track_outlook_factors, "outlook"), (revisions.apply_revisions, "assumption_revisions")],
+)
+def test_no_batch_reads_what_earlier_ones_stored(spark, configure, tmp_path, monkeypatch, job, streamed):
+    configure("spark.sql.maxMetadataStringLength", 2000)
+    tables = awkward_tables()
+    folder = write_tables(tmp_path / "input", tables | {streamed: tables[streamed][::3]})
+    for part in (1, 2):
+        write_tables(tmp_path / "input", {streamed: tables[streamed][part::3]})
+    plans = record_written_plans(monkeypatch)
+    job(Feed(Tables(spark, folder), str(tmp_path / "output"), files_per_batch=1, state_partitions=3))
+
+    assert len(plans) >= 3
+    assert all(folder in scan for plan in plans for scan in re.findall("FileScan.*", plan))
+    assert {path.name for path in (tmp_path / "output/checkpoint/state/0").glob("[0-9]*")} == {"0", "1", "2"}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_a_feed_that_lacks_a_column_is_refused(spark, sample_folder, tmp_path):
+    Tables(spark, sample_folder)["sim_runs"].drop("msrp").write.parquet(str(tmp_path / "sim_runs.parquet"))
+    with pytest.raises(SchemaError, match="sim_runs.msrp is missing"):
+        runs.ingest_runs(Feed(Tables(spark, str(tmp_path)), str(tmp_path / "output")))
+    assert not (tmp_path / "output").exists()
+
+
 @pytest.mark.parametrize("job", [runs.ingest_runs, runs.monitor_deliveries])
 def test_a_feed_that_has_no_file_yet(spark, tmp_path, job):
     (tmp_path / "sim_runs.parquet").mkdir()
@@ -70,7 +103,7 @@ def test_whole_runs_go_to_two_separate_places(spark, tmp_path):
     )
     runs.ingest_runs(Feed(Tables(spark, folder), str(tmp_path / "output")))
     for destination, expected in {"stored": [(1, "kept")], "quarantined": [(2, None)]}.items():
-        [place] = (tmp_path / "output").glob(f"runs/*/rows/destination={destination}")
+        [place] = (tmp_path / "output").glob(f"runs/destination={destination}")
         assert spark.read.parquet(str(place)).select("run_id", "notes").collect() == expected
 
 
