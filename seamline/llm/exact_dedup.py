@@ -21,10 +21,11 @@ from pyspark.sql import functions as F
 
 from seamline.llm.documents import WHITE_SPACE, keyed_texts, row_key, rows_once
 from seamline.llm.ragged import offsets_of
-from seamline.llm.tasks import BATCH_BYTES, Batches, map_partitions, slices
+from seamline.llm.tasks import BATCH_BYTES, slices
 from seamline.llm.trie import OVERHEAD_BYTES, Entry, Terminal, Trie
 from seamline.operators.joins import shuffle_partitions, union_by_name
 from seamline.scratch import release, stage, stage_and_measure
+from seamline.tasks import Batches, map_partitions
 
 TRIE_BYTES = 128 << 20
 SLICE_BYTES = 16 << 20

@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 from seamline.llm.components import connected_components
 from seamline.llm.documents import row_key, rows_once
 from seamline.llm.prefixes import BLOCK_BYTES, Similarity, shingle_profiles
-from seamline.llm.tasks import map_partitions
 from seamline.llm.tiles import LINKS, compare_tiles
 from seamline.operators.joins import join_skewed, union_by_name
 from seamline.scratch import release, stage, stage_and_measure
+from seamline.tasks import map_partitions
 
 
 @dataclass(frozen=True)

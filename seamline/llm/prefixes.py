@@ -23,7 +23,7 @@ from xxhash import xxh3_128_digest
 from seamline.llm.documents import keyed_texts
 from seamline.llm.ragged import Ragged, runs
 from seamline.llm.shingles import hashed_words, shingle_sets
-from seamline.llm.tasks import ship_library
+from seamline.tasks import ship_library
 
 BLOCK_BYTES = 4 << 20
 ROW_BYTES = 128

@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 from seamline.llm.documents import whole_text
 from seamline.llm.ragged import Ragged, runs
 from seamline.llm.shingles import MULTIPLIER, hash_each, hashed_words
-from seamline.llm.tasks import Batches, map_partitions, map_slices, slices
+from seamline.llm.tasks import map_slices, slices
 from seamline.llm.window_network import Network
 from seamline.operators.joins import join_skewed
 from seamline.scratch import release, stage
+from seamline.tasks import Batches, map_partitions
 
 # A word's key is a hash whose lowest bits stand for its last three bytes.
 ENDING_BITS = 10

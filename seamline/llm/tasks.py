@@ -1,50 +1,18 @@
-"""Running this package's Python in tasks, a bounded amount of text at a time."""
+"""Giving Python a bounded amount of text at a time."""
 
-import io
-import zipfile
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from itertools import pairwise
-from pathlib import Path
-from weakref import WeakSet
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from seamline.folders import Folder
-from seamline.scratch import fresh_location
-
-Batches = Iterable[pa.RecordBatch]
+from seamline.tasks import Batches, map_partitions
 
 BATCH_BYTES = 2 << 20
 
-_SUPPLIED: WeakSet[SparkContext] = WeakSet()
-
-
-def ship_library(spark: SparkSession) -> None:
-    """Let the executors import the library, unless it already came as an archive with ``--py-files``."""
-    package = Path(__file__).resolve().parents[1]
-    if spark.sparkContext in _SUPPLIED or not package.is_dir():
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for module in package.rglob("*.py"):
-            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    folder = Folder(spark, fresh_location(spark))
-    folder.write_note("seamline-tasks.zip", content.getvalue())
-    folder.remove_at_exit()
-    spark.sparkContext.addPyFile(str(folder / "seamline-tasks.zip"))
-    _SUPPLIED.add(spark.sparkContext)
-
-
-def map_partitions(df: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
-    """``mapInArrow`` for a function of this package."""
-    ship_library(df.sparkSession)
-    return df.mapInArrow(lambda batches: function(batches), schema)
-
 
 def map_slices(
     df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str, column: str = "text"

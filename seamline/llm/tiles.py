@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 
 from seamline.llm.prefixes import Similarity
 from seamline.llm.ragged import Ragged, runs
-from seamline.llm.tasks import Batches
+from seamline.tasks import Batches
 
 LINKS = "digest binary, node long, root long, n_links long"
 

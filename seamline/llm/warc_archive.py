@@ -5,6 +5,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seamline.folders import Folder
 from seamline.llm.documents import whole_text
 from seamline.llm.warc_source import read_warc, register
 from seamline.operators.joins import join_skewed
@@ -58,7 +59,7 @@ def archive_pages(
         F.format_string(HTTP_HEAD, F.length("payload")).alias("http_headers"),
         F.when(revisits, None).otherwise(F.col("payload")).alias("payload"),
     )
-    records.write.format("warc").mode("append").save(location)
+    records.write.format("warc").mode("append").save(Folder(pages.sparkSession, location).qualified())
     release(originals)
 
 

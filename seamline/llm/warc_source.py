@@ -26,8 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from seamline.llm.tasks import BATCH_BYTES, Batches, ship_library, slices
+from seamline.folders import Folder
+from seamline.llm.tasks import BATCH_BYTES, slices
 from seamline.llm.warc_records import Record, WarcError, read_records, record_bytes
+from seamline.tasks import Batches, file_system, ship_library
 
 # The standard headers that have a column.
 HEADERS = {
@@ -78,8 +80,8 @@ def read_warc(
     For the same reason ``spark.read.format("warc")`` pushes only with the option ``pushdown=true``.
     """
     register(spark)
-    records = spark.read.load(location, "warc", schema, pushdown=True, **options).where(where)
-    return records.select(F.inline(F.array(F.struct("*"))))
+    records = spark.read.load(Folder(spark, location).qualified(), "warc", schema, pushdown=True, **options)
+    return records.where(where).select(F.inline(F.array(F.struct("*"))))
 
 
 def register(spark: SparkSession) -> None:
@@ -151,7 +153,7 @@ class WarcReader(datasource.DataSourceReader):
             yield pa.RecordBatch.from_pylist(rows, self.schema)
 
     def _pieces(self) -> Iterator[tuple[str, int, int]]:
-        system, root = _resolve(self.location)
+        system, root = file_system(self.location)
         found = system.get_file_info(root)
         listed = [] if found.is_file else system.get_file_info(fs.FileSelector(root, recursive=True))
         archives = [file for file in listed if file.is_file and file.path.endswith((".warc", ".warc.gz"))]
@@ -163,7 +165,7 @@ class WarcReader(datasource.DataSourceReader):
             yield from ((file.path, start, stop) for start, stop in pairwise([0, *cuts, file.size]))
 
     def _rows(self, partition: Stretches) -> Iterator[dict]:
-        system, _ = _resolve(self.location)
+        system, _ = file_system(self.location)
         names = self.schema.names
         for path, start, stop in partition.ranges:
             try:
@@ -186,7 +188,7 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         self.job = uuid.uuid4().hex[:12]
 
     def write(self, iterator: Batches) -> datasource.WriterCommitMessage:
-        system, root = _resolve(self.location)
+        system, root = file_system(self.location)
         system.create_dir(root)
         task = TaskContext.get()
         path = f"{root}/part-{task.partitionId():07}-{self.job}.warc{'.gz' if self.compress else ''}"
@@ -208,18 +210,11 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         return datasource.WriterCommitMessage()
 
     def commit(self, messages: list) -> None:
-        system, root = _resolve(self.location)
+        system, root = file_system(self.location)
         system.create_dir(root)
         system.open_output_stream(f"{root}/_SUCCESS").close()
 
 
-def _resolve(location: str) -> tuple[fs.FileSystem, str]:
-    if location.startswith("file:") or "://" not in location:
-        local = fs.LocalFileSystem()
-        return local, local.normalize_path(location.removeprefix("file:").removeprefix("//"))
-    return fs.FileSystem.from_uri(location.replace("s3a://", "s3://", 1))
-
-
 def _serialise(row: dict, compress: bool) -> bytes:
     """A column wins over the entry of ``headers`` with the same name."""
     fields = {name.lower(): (name, value) for name, value in row.get("headers") or ()}

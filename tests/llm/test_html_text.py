@@ -9,7 +9,8 @@ from tests.llm.corpora import prose, with_clashing_columns
 PAGES = "page_id long, url string, html string"
 
 PARAGRAPHS = [prose(1, 60), "Short.", prose(2, 45), prose(3, 70)]
-BODY = "<p>{}</p><h2>Part two</h2><p>{}<p>{}</p><ul><li>first<li>second</ul><blockquote><p>Quoted</p></blockquote><p>{}</p>"
+BODY = """<p>{}</p><h2>Part two</h2><p>{}<p>{}</p>
+    <ul><li>first<li>second</ul><blockquote><p>Quoted</p></blockquote><p>{}</p>"""
 ARTICLE = "<h1>The headline</h1>" + BODY.format(*PARAGRAPHS)
 EXPECTED = "The headline\n{}\nPart two\n{}\n{}\nfirst\nsecond\nQuoted\n{}".format(*PARAGRAPHS)
 
@@ -26,14 +27,16 @@ LAYOUTS = {
         <aside>{NOTICE}</aside><footer>Filed under news.</footer></article>
         <section id="comments">{comments("<article>", "</article>", 300)}</section></main>
         <form>{NOTICE}<button>Send</button></form><footer>{NOTICE}</footer>""",
-    "class names": f"""<div class="cookieBanner">{NOTICE}</div><div class="post">{ARTICLE}<div class="ad-slot">{NOTICE}</div>
-        </div><div id="sidebar">{NOTICE * 9}</div>""",
+    "class names": f"""<div class="cookieBanner">{NOTICE}</div><div class="post">{ARTICLE}
+        <div class="ad-slot">{NOTICE}</div></div><div id="sidebar">{NOTICE * 9}</div>""",
     "meaningless names": f"""<div class="qa"><ul>{LINKS}</ul></div><div class="qb">{prose("advert", 15)}</div>
         <div class="qc"><div class="qd">{ARTICLE}</div><div class="qe"><h3>More</h3>{NOTICE}</div>
         <div class="qf">{comments('<div class="qg">', "</div>")}</div></div><div class="qh">{NOTICE}</div>""",
-    "numbered names": f"""<div class="c1">{NOTICE}</div><div class="c2">{ARTICLE}</div><div class="c3">{NOTICE}</div>""",
+    "numbered names": f"""<div class="c1">{NOTICE}</div><div class="c2">{ARTICLE}</div>
+        <div class="c3">{NOTICE}</div>""",
     "no names": f"<div><ul>{LINKS}</ul></div><div>{NOTICE}</div><div>{ARTICLE}</div><div>{NOTICE}</div>",
-    "boxed paragraphs": f"""<div class="m">{ARTICLE.replace("<p>Short.", "<div><p>Short.</div>")}</div><div>{NOTICE}</div>""",
+    "boxed paragraphs": f"""<div class="m">{ARTICLE.replace("<p>Short.", "<div><p>Short.</div>")}</div>
+        <div>{NOTICE}</div>""",
     "table": f"""<table><tr><td class="l"><ul>{LINKS}</ul><td class="m">{ARTICLE}<td class="r">{NOTICE}</table>""",
     "misleading wrappers": f"""<form id="page"><div class="has-sidebar"><div class="text">{ARTICLE}</div>
         <div class="sidebar">{NOTICE}</div></div></form><div>All rights reserved.</div>""",
@@ -67,7 +70,7 @@ def test_blocks(html, text):
 
 
 @settings(max_examples=500)
-@given(st.lists(st.sampled_from("< > </ <! <![ -- p li td h1 svg script article nav a & #x d800 ; ' text.".split() + [" "])))
+@given(st.lists(st.sampled_from("<|>|</|<!|<![|--|p|li|td|h1|svg|script|article|nav|a|&|#x|d800|;|'|x.| ".split("|"))))
 def test_any_markup_gives_tidy_lines(parts):
     text = main_text("".join(parts))
     assert text.encode() == b"" or all(line and line == " ".join(line.split()) for line in text.split("\n"))
@@ -76,8 +79,8 @@ def test_any_markup_gives_tidy_lines(parts):
 def test_odd_rows(spark):
     table = [(1, None, None), (2, "u", ""), (None, "u", "<p>a"), *[(3, "u", "<p>b")] * 2, (4, "u", "<p>long" * 50_000)]
     found = extract_text(with_clashing_columns(spark.createDataFrame(table, PAGES)))
-    expected = [(None, "u", "a"), (1, None, ""), (2, "u", ""), *[(3, "u", "b")] * 2, (4, "u", "\n".join(["long"] * 50_000))]
-    assert rows(found) == expected
+    short = [(None, "u", "a"), (1, None, ""), (2, "u", ""), (3, "u", "b"), (3, "u", "b")]
+    assert rows(found) == [*short, (4, "u", "\n".join(["long"] * 50_000))]
     assert "Exchange" not in plan_text(found)
 
 

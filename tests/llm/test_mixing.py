@@ -29,7 +29,8 @@ def test_the_excess_is_shared_again_until_no_source_is_above_its_ceiling(spark):
 
 def test_sampling_is_systematic_and_independent_of_the_partitioning(spark, configure):
     chance = random.Random(1)
-    sizes = {source: [chance.randint(1, 200) for _ in range(n)] for source, n in {"hot": 900, "b": 250, "c": 120}.items()}
+    n_documents = {"hot": 900, "b": 250, "c": 120}
+    sizes = {source: [chance.randint(1, 200) for _ in range(n)] for source, n in n_documents.items()}
     docs, weights = sized(spark, sizes), {"hot": 2, "b": 2, "c": 1}
     plan = rows(plan_mix(docs, weights))
     for source, of_source in sizes.items():

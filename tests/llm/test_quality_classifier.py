@@ -48,8 +48,8 @@ def test_sites_that_differ_only_by_chance_count_for_little(spark):
 
 
 def test_host_and_path_of_a_url(spark):
-    urls = spark.createDataFrame([("https://A.example/en/7?x=1",), ("http://b.example",), ("no url",), (None,)], ["url"])
-    assert rows(urls.select(*site_of("url"))) == [(None, None), (None, None), ("a.example", "en"), ("b.example", "")]
+    urls = documents(spark, ["https://A.example/en/7?x=1", "http://b.example", "no url", None])
+    assert rows(urls.select(*site_of("text"))) == [(None, None), (None, None), ("a.example", "en"), ("b.example", "")]
 
 
 @pytest.mark.parametrize("labels", [[], [(1, 1), (1, 1), (8, 1), (5, None), (None, 0), (10, 7), (99, 0)]])

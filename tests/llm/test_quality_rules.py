@@ -32,7 +32,7 @@ def test_signals_match_brute_force(spark):
 
 def test_lines_go_only_on_the_host_that_repeats_them(spark):
     footers = [f"{'Page' if number % 2 else 'PAGE '} {number * 7} of our site" for number in range(5)]
-    table = [(number, f"{prose(number, 30)}\n\n{footer}\nend{'x' * number}", "en", "a") for number, footer in enumerate(footers)]
+    table = [(n, f"{prose(n, 30)}\n\n{footer}\nend{'x' * n}", "en", "a") for n, footer in enumerate(footers)]
     table += [(10 + number, f"{prose(number, 30)}\n{footers[0]}\n{footers[0]}", "en", None) for number in range(4)]
     table += [table[-1], (20, f"{footers[0]}\n{prose(20, 19)}", "en", "a")]
     found = {row.doc_id: row for row in apply_rules(spark.createDataFrame(table, DOCUMENTS)).collect()}

@@ -35,7 +35,10 @@ def forest(spark):
 
 def test_held_out_documents_are_judged_by_value_neighbours_and_path(spark, forest):
     held_out = list(labelled(2, 200))
-    table = [(n, f"{prose(n, 9)}\n{lead}{value} {prose(n, 4)}", "en", path) for n, (path, lead, value, *_) in enumerate(held_out)]
+    table = [
+        (n, f"{prose(n, 9)}\n{lead}{value} {prose(n, 4)}", "en", path)
+        for n, (path, lead, value, *_) in enumerate(held_out)
+    ]
     scanned = scan(spark.createDataFrame(table, DOCUMENTS), forest)
     found = rows(scanned.select("doc_id", "value", "is_secret"))
     assert [row[:2] for row in found] == [(n, finding[2]) for n, finding in enumerate(held_out)]
@@ -45,8 +48,8 @@ def test_held_out_documents_are_judged_by_value_neighbours_and_path(spark, fores
 
 def test_candidates_have_exact_spans_and_neighbours(spark):
     block = "-----BEGIN RSA PRIVATE KEY-----\n" + "bm90IGEga2V5\n" * 4 + "-----END RSA PRIVATE KEY-----"
-    values = ["s3_secret_access_key", "hunter22", "p4ss!", "AKIA" + "Q" * 16, block, "0123456789abcdef", "0123456789abcdef"]
-    text = "\U0001f600 é {}='{}' at db://me:{}@host\nantidisestablishmentarianism key: short {}\n{} {} {}".format(*values)
+    values = ["s3_secret_access_key", "hunter22", "p4ss!", "AKIA" + "Q" * 16, block, *["0123456789abcdef"] * 2]
+    text = "\U0001f600 é {}='{}' at db://me:{}@host\ninternationalisation key: short {}\n{} {} {}".format(*values)
     found = find_candidates(documents(spark, [text])).orderBy("start").collect()
     assert [row.value for row in found] == [text[row.start : row.end] for row in found] == values
     assert (found[1].before, found[1].after) == ("\U0001f600 é s3_secret_access_key='", "' at db://me")

@@ -17,12 +17,13 @@ from tests.llm.corpora import with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
 
-# Records as another tool might write them: version 1.0, other cases, a folded header and a block that looks like a record.
+# Records as another tool might write them: other cases, a folded header, a block that looks like a record.
 FOREIGN = [
     b"WARC/1.0\r\nwarc-type: warcinfo\r\nX-Note: one\r\n two\r\nContent-Length: 0\r\n\r\n\r\n\r\n",
     b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Target-URI: http://a.example/\r\nWARC-IP-Address: 192.0.2.1\r\n"
     b"Content-Type: application/http\r\nContent-Length: 33\r\n\r\nHTTP/1.1 200 OK\r\n\r\n\r\nWARC/1.0\r\n\r\n\r\n\r\n",
-    b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI: http://b.example/\r\nContent-Length: 2\r\n\r\n\xff\x00\r\n\r\n",
+    b"WARC/1.0\r\nWARC-Type: resource\r\nWARC-Target-URI: http://b.example/\r\n"
+    b"Content-Length: 2\r\n\r\n\xff\x00\r\n\r\n",
 ]
 
 
@@ -30,7 +31,7 @@ def read_locally(location, schema, filters=(), **options):
     reader = WarcReader({"path": str(location), "pushdown": "true", **options}, StructType.fromDDL(schema))
     assert not reader.pushFilters(list(filters))
     partitions = reader.partitions()
-    return [row for partition in partitions for batch in reader.read(partition) for row in batch.to_pylist()], partitions
+    return [row for part in partitions for batch in reader.read(part) for row in batch.to_pylist()], partitions
 
 
 def test_odd_pages_round_trip(spark, tmp_path):
@@ -63,8 +64,11 @@ def test_empty_table(spark, tmp_path):
 def test_files_of_other_tools(spark, tmp_path, content):
     (tmp_path / "one.warc").write_bytes(content)
     found, _ = read_locally(tmp_path, "record_type string, `X-Note` string, payload binary")
-    expected = [("warcinfo", "one two", b""), ("response", None, b"\r\nWARC/1.0\r\n\r\n"), ("resource", None, b"\xff\0")]
-    assert [tuple(row.values()) for row in found] == expected
+    assert [tuple(row.values()) for row in found] == [
+        ("warcinfo", "one two", b""),
+        ("response", None, b"\r\nWARC/1.0\r\n\r\n"),
+        ("resource", None, b"\xff\0"),
+    ]
     found, _ = read_locally(tmp_path, "record_type string, payload binary", [EqualTo(("record_type",), "resource")])
     assert [row["payload"] for row in found] == [b"\xff\0"]
 
@@ -112,8 +116,8 @@ def test_an_unwanted_payload_is_never_inflated(spark, tmp_path):
 @pytest.mark.parametrize("compression", ["gzip", "none"])
 def test_large_files_are_cut_and_small_ones_packed(spark, tmp_path, compression):
     register(spark)
-    columns = ["'resource' AS record_type", "string(id) AS record_id", "'2025' AS date", "unhex(md5(string(id))) AS payload"]
-    records = spark.range(0, 300, 1, 3).selectExpr(*columns)
+    columns = ["'resource' AS record_type", "string(id) AS record_id", "'2025' AS date"]
+    records = spark.range(0, 300, 1, 3).selectExpr(*columns, "unhex(md5(string(id))) AS payload")
     records.write.format("warc").options(compression=compression, splitBytes=1000).mode("append").save(str(tmp_path))
     for size, n_partitions in ((3000, range(12, 40)), (1 << 20, [1])):
         found, partitions = read_locally(tmp_path, "record_id string", partitionBytes=size)
