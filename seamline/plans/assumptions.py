@@ -110,8 +110,12 @@ def by_model_technology(filled: DataFrame, technology_map: DataFrame) -> Screene
     """
     named = lookup(filled, technology_map, TECHNOLOGY_KEYS, MODEL_NAMES)
     judged = named.withColumn("reason", F.expr("if(n_known < 2, 'too_short', nullif(status, 'ok'))"))
-    means = group_means(judged.where("reason IS NULL"), ["region", *MODEL_NAMES, "variable", "unit"], CELLS)
-    return Screened(cells_by_year(means), judged.where("reason IS NOT NULL").drop("status", *MODEL_NAMES))
+    keys = ["region", *MODEL_NAMES, "variable", "unit"]
+    means = group_means(judged.where("reason IS NULL"), keys, CELLS)
+    return Screened(
+        accepted=cells_by_year(means).select(*keys, "year", "n_rows", "value"),
+        rejected=judged.where("reason IS NOT NULL").drop("status", *MODEL_NAMES),
+    )
 
 
 def with_model_names(assumptions: DataFrame, technology_map: DataFrame, strict: bool = False) -> DataFrame:

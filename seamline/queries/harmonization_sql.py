@@ -254,7 +254,9 @@ WITH factors AS (
 sim_runs AS (
     SELECT * REPLACE (msrp * (SELECT factor FROM factors WHERE digits = '2023') * 138.444::DOUBLE / 91.988 AS msrp)
     FROM sim_runs),
-dated AS (SELECT *, regexp_extract(metric, '^Modeled Vehicle Price [(]([0-9]{{4}})[$][)]$', 1) AS digits FROM outlook),
+dated AS (
+    SELECT *, regexp_extract(coalesce(metric, ''), '^Modeled Vehicle Price [(]([0-9]{{4}})[$][)]$', 1) AS digits
+    FROM outlook),
 outlook AS (
     SELECT * REPLACE (
         if(digits = '', metric, 'Modeled Vehicle Price (2022$)') AS metric,

@@ -52,9 +52,10 @@ def rename_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 def lowercase_columns(spark: SparkSession, folder: str) -> DataFrame:
     """The vehicles and prices in the delivered simulation exports, under the exports' own headers in lower case."""
-    wanted = [field for field in layouts.SIMULATION.fields if field.name not in ("mpgge", "wh_per_mile")]
-    as_headed = replace(layouts.SIMULATION, fields=[field._replace(name=field.header) for field in wanted])
-    return columns.lowercase_columns(run_job(partial(load_all, layout=as_headed), spark, folder))
+    fields = [field._replace(name=field.header) for field in layouts.SIMULATION.fields]
+    exports = run_job(partial(load_all, layout=replace(layouts.SIMULATION, fields=fields)), spark, folder)
+    energy_use = [field.header for field in layouts.SIMULATION.fields if field.name in ("mpgge", "wh_per_mile")]
+    return columns.lowercase_columns(columns.drop_columns(exports, energy_use))
 
 
 def derive_columns(spark: SparkSession, folder: str) -> DataFrame:
