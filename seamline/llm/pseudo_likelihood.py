@@ -73,7 +73,7 @@ def train(docs: DataFrame, training: Training = Training()) -> LanguageModel:
     texts = docs.select(whole_text())
     partial_counts = map_partitions(texts, _count_words, "word long, count long")
     counts = stage(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-    common = counts.orderBy(F.desc("count"), "word").limit(training.n_words).toArrow()
+    common = _commonest(counts, training.n_words)
     last = common.to_pylist()[-1] if common.num_rows else {"count": 0, "word": 0}
     rare_words = counts.where("count < {count} OR count = {count} AND word > {word}".format(**last))
 
@@ -114,6 +114,16 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return result
 
 
+def _commonest(counts: DataFrame, n_words: int) -> pa.Table:
+    """A histogram by powers of two rules most words out first, so that few reach the one task that ranks them."""
+    histogram = counts.groupBy(F.length(F.bin("count")).alias("n_bits")).agg(F.count("*")).collect()
+    n_passed, least = 0, 1
+    for n_bits, n_more in sorted(histogram, reverse=True):
+        if n_passed < n_words:
+            n_passed, least = n_passed + n_more, 1 << n_bits - 1
+    return counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(n_words).toArrow()
+
+
 def _word_keys(words: pa.BinaryArray) -> np.ndarray:
     spelt = Ragged.from_binary(words)
     padded, endings = np.append(spelt.values, np.zeros(3, np.uint8)), np.zeros(len(words), np.uint64)
