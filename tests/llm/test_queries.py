@@ -11,7 +11,9 @@ import pytest
 import tiktoken
 
 from seamline.llm import queries, queries_sql
+from seamline.llm.__main__ import main
 from seamline.llm.bpe import PIECE
+from seamline.session import DEFAULTS
 from tests.comparison import assert_same_table, rows
 
 
@@ -68,3 +70,10 @@ def test_page_texts(spark, folder):
 def test_every_document_gets_one_row(spark, folder, query):
     ids = [row[:1] for row in column_by_id(folder, "documents", "text")]
     assert rows(query(spark, folder).select("doc_id")) == ids
+
+
+def test_the_command_line_publishes_a_result(spark, configure, folder, tmp_path, capsys):
+    for key, value in DEFAULTS.items():
+        configure(key, value)
+    main(["page_texts", "--input", folder, "--output", str(tmp_path)])
+    assert_same_table(spark.read.parquet(capsys.readouterr().out.strip()), queries.page_texts(spark, folder))
