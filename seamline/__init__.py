@@ -4,6 +4,7 @@ from seamline.errors import IntegrityError, SchemaError
 from seamline.grid import Grid
 from seamline.jobs.release import harmonize
 from seamline.jobs.run import execute
+from seamline.plans.basis import Basis
 from seamline.plans.study import Study
 from seamline.sinks.editions import current_edition
 from seamline.sinks.keyed_table import KeyedTable
@@ -11,6 +12,7 @@ from seamline.sources.tables import Tables
 from seamline.streaming.feed import Feed
 
 __all__ = [
+    "Basis",
     "Feed",
     "Grid",
     "IntegrityError",
