@@ -219,6 +219,6 @@ SELECT region, supplysector, model_subsector, model_technology, energy_input, va
     {mean_of_all("cell")} AS value
 FROM (
     SELECT *, unnest([{per_year("@")}]) AS year, unnest([{per_year("y@")}]) AS cell
-    FROM ({INTERPOLATE_CLAMPED}) JOIN ({STRICT_TECHNOLOGY_LOOKUP}) USING (row_id, region)
+    FROM ({INTERPOLATE_CLAMPED}) JOIN (SELECT * EXCLUDE (region) FROM ({STRICT_TECHNOLOGY_LOOKUP})) USING (row_id)
     WHERE n_known >= 2 AND status = 'ok')
 GROUP BY ALL"""

@@ -260,7 +260,8 @@ class _Awkward(random.Random):
                 )
             ],
             "price_index": [
-                {"year": year, "deflator": level} for year, level in {1975: 0.0, 1990: 60.0, 2005: 90.0}.items()
+                {"year": 1975, "deflator": 0.0},
+                *({"year": year, "deflator": 2.0 * (year - 1960)} for year in range(1990, 2025)),
             ],
         }
 
