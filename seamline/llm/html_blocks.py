@@ -59,8 +59,8 @@ class Block:
 def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
     """The blocks in page order, and all tag paths with parents first. Broken markup is read as far as it goes."""
     reader = _BlockReader()
-    # The parser fails on a reference of thousands of digits, and is slow on tags and comments that never end.
-    reader.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html) + "<!---->")
+    # The parser fails on a reference of thousands of digits, and is slow on tags or quotes that never end.
+    reader.feed(re.sub(r"&#0*([0-9]{1,8})[0-9]*", r"&#\1", html) + """<!--'"-->""")
     reader.close()
     reader.end_block()
     return reader.blocks, reader.paths
@@ -131,7 +131,7 @@ class _BlockReader(HTMLParser):
         step = tag, len(self.paths) if anonymous else names, hidden
         if step not in self._path.children:
             marks = FURNITURE_WORDS.intersection(map(str.lower, _WORD.findall(names))) | FURNITURE_TAGS & {tag}
-            own_header = marks == {"header"} and self._open["article"] > 0
+            own_header = marks == {"header"} and self._open["article"] + self._open["main"] > 0
             self.paths.append(TagPath(tag, self._path, hidden or bool(marks) and not own_header, anonymous))
             self._path.children[step] = self.paths[-1]
         self._path = self._path.children[step]

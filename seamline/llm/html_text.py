@@ -29,10 +29,10 @@ from seamline.llm.tasks import map_slices
 THRESHOLD = 0.4
 
 # What a path's score is multiplied by inside an article or main element, and beside the page's headline.
-LANDMARK_BOOST = 6.0
-HEADLINE_BOOST = 3.0
+BOOSTS = {"article": 6.0, "main": 6.0, "headline": 3.0}
 
-# Tags that only arrange a page. A score loses this much on its way down through one, and twice over from the body.
+# Tags that only arrange a page. A score loses this much on its way down into one. It does so twice over
+# from the body, and into a named box of bare text, which is how notices are set among paragraphs.
 LAYOUT_TAGS = {"center", "div", "fieldset", "header", "summary"}
 LAYOUT_DECAY = 0.5
 
@@ -127,15 +127,13 @@ def _path_weights(paths: list[TagPath], totals: dict[TagPath, _Totals]) -> Score
         if path.tag in ("h1", "main") or path in wraps_article:
             wraps_article.update([path, path.parent])
 
-    weights, in_landmark = {None: 1.0}, set()
+    weights, landmarks = {None: 1.0}, {None: set()}
     for path in paths:
+        has_headline = path.parent and any(child.tag == "h1" for child in path.children.values())
+        landmarks[path] = landmarks[path.parent] | (BOOSTS.keys() & {path.tag, "headline" if has_headline else None})
         is_wrapper = path in wraps_article and (path.tag in ("article", "h1") or 2 * n_chars[path] > n_chars[None])
-        weights[path] = 0.0 if path.furniture and not is_wrapper else weights[path.parent]
-        if path.parent in in_landmark or path.tag in ("article", "main"):
-            weights[path] *= LANDMARK_BOOST if path.tag == "article" or path.parent not in in_landmark else 1
-            in_landmark.add(path)
-        if path.parent and any(child.tag == "h1" for child in path.children.values()):
-            weights[path] *= HEADLINE_BOOST
+        is_furniture = path.furniture and not is_wrapper or not weights[path.parent]
+        weights[path] = 0.0 if is_furniture else math.prod(BOOSTS[landmark] for landmark in landmarks[path])
     return weights
 
 
@@ -156,8 +154,9 @@ def _smoothed(paths: list[TagPath], totals: dict[TagPath, _Totals], scores: Scor
 
     nearby = defaultdict(float)
     for path in paths[1:]:
-        from_body = path.parent.parent is None
-        held[path] = max(held[path], held[path.parent] * LAYOUT_DECAY ** ((path.tag in LAYOUT_TAGS) * (1 + from_body)))
-        # A headline often stands beside the element that holds the paragraphs, not inside it.
+        apart = path.parent.parent is None or not (path.children or path.anonymous)
+        held[path] = max(held[path], held[path.parent] * LAYOUT_DECAY ** ((path.tag in LAYOUT_TAGS) * (1 + apart)))
         nearby[path] = max(best_below[path], nearby[path.parent])
-    return {path: max(score, held[path], nearby[path] * (path.tag == "h1")) for path, score in scores.items()}
+    # A page's one headline often stands beside the element that holds the paragraphs, not inside it.
+    headlines = [path for path, score in scores.items() if path.tag == "h1" and score]
+    return {path: max(score, held[path], nearby[path] * (headlines == [path])) for path, score in scores.items()}

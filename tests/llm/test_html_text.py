@@ -40,6 +40,8 @@ LAYOUTS = {
     "table": f"""<table><tr><td class="l"><ul>{LINKS}</ul><td class="m">{ARTICLE}<td class="r">{NOTICE}</table>""",
     "misleading wrappers": f"""<form id="page"><div class="has-sidebar"><div class="text">{ARTICLE}</div>
         <div class="sidebar">{NOTICE}</div></div></form><div>All rights reserved.</div>""",
+    "two headlines": f"""<div class="w"><div class="t"><h1>Site</h1></div>
+        <div class="m">{ARTICLE}<div class="n">{prose("notice", 12)}</div></div></div>""",
     "headline apart": f"""<article><header><h1>The headline</h1></header>
         <div class="x"><div class="y">{BODY.format(*PARAGRAPHS)}</div></div><ul class="z">{LINKS}</ul></article>""",
 }
@@ -59,11 +61,13 @@ def test_the_article_is_found_in_any_layout(layout):
         ('<p title="a > b">see <a href="/">this</a> page, <span hidden>not</span>now</p>', "see this page, now"),
         ('<p>shown</p><div style="display: none"><p>not shown at all, ever</p></div>', "shown"),
         ("plain text", "plain text"),
+        ("<p>cut off <a title='in a quote", "cut off"),
         (f"<nav>{NOTICE}</nav><ul>{LINKS}</ul>", ""),
+        ("<p>a" + "<article><p>a" * 999, "\n".join("a" * 999)),
         ("<div>" * 20_000 + "deep", "deep"),
         ("&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", "�A"),
     ],
-    ids=range(8),
+    ids=range(10),
 )
 def test_blocks(html, text):
     assert main_text(html) == text
