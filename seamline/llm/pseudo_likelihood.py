@@ -28,7 +28,6 @@ from seamline.llm.ragged import Ragged, runs
 from seamline.llm.shingles import MULTIPLIER, hash_each, hashed_words
 from seamline.llm.tasks import map_slices, slices
 from seamline.llm.window_network import Network
-from seamline.operators.joins import join_skewed
 from seamline.scratch import release, stage
 from seamline.tasks import Batches, map_partitions
 
@@ -103,7 +102,8 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     scored = map_slices(texts, partial(_score_symbols, shared), schema)
     scored = stage(scored.withColumn("row", F.monotonically_increasing_id()))
 
-    counted = join_skewed(scored.select("row", F.explode("rare").alias("word")), model.rare_words, ["word"], "left")
+    # No key is hot here: each of these words is rarer than all of the common ones.
+    counted = scored.select("row", F.explode("rare").alias("word")).join(model.rare_words, "word", "left")
     of_words = counted.groupBy("row").agg(F.expr("sum(bigint(ln(nvl(count, 0.5D)) * 1e9)) / 1e9 AS of_words"))
     result = stage(
         scored.join(of_words, "row", "left")

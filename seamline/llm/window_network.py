@@ -17,6 +17,12 @@ from seamline.llm.ragged import Ragged, ranges
 # No symbol is placed in the tree as rarer than this, which bounds the tree's depth.
 MIN_SHARE = 2.0**-22
 
+# With that depth, this keeps the product of a symbol's odds finite.
+MAX_LOG_ODDS = 20
+
+# So many symbols are scored at a time, which keeps the working arrays in the processor's cache.
+STEP = 512
+
 
 @dataclass(frozen=True)
 class Network:
@@ -47,23 +53,31 @@ class Network:
         spaced, starts = texts.padded(self.radius, len(self.turns))
         return spaced, ranges(starts, texts.lengths)
 
-    def log_probabilities(self, spaced: np.ndarray, places: np.ndarray, step: int = 2048) -> np.ndarray:
+    def log_probabilities(self, spaced: np.ndarray, places: np.ndarray) -> np.ndarray:
         """Of the symbol at each place, given its neighbours."""
-        result = np.empty(len(places))
-        for first in range(0, len(places), step):
-            *_, turns, _, _, margins = self._forward(spaced, places[first : first + step])
-            surprises = np.log1p(np.exp(np.minimum(-margins, 80)))
-            result[first : first + step] = -np.add.reduceat(surprises, turns.offsets[:-1])
-        return result
+        *_, nodes = self._layers()
+        against_turn = np.stack([nodes, -nodes], axis=1).reshape(-1, self.width)
+        one_in = np.empty(len(places))
+        for first in range(0, len(places), STEP):
+            some = places[first : first + STEP]
+            *_, hidden = self._hidden(spaced, some)
+            turns = self.turns.take(spaced[some])
+            log_odds = _dot(against_turn.take(turns.values, axis=0), hidden.repeat(turns.lengths, axis=0))
+            of_turns = 1 + np.exp(np.minimum(log_odds, MAX_LOG_ODDS))
+            one_in[first : first + STEP] = np.multiply.reduceat(of_turns.astype(float), turns.offsets[:-1])
+        return -np.log(one_in)
 
     def with_parameters(self, parameters: np.ndarray) -> Network:
         return replace(self, parameters=parameters)
 
     def learn(self, spaced: np.ndarray, places: np.ndarray, rate: float, squares: np.ndarray) -> None:
         """One Adagrad step in place. ``squares`` gathers the squared gradients of each row of parameters."""
-        _, weights, _ = self._layers()
-        neighbours, inputs, hidden, turns, nodes, repeated, margins = self._forward(spaced, places)
-        errors = (_signs(turns) / (1 + np.exp(np.minimum(margins, 80))))[:, None]
+        _, weights, all_nodes = self._layers()
+        neighbours, inputs, hidden = self._hidden(spaced, places)
+        turns = self.turns.take(spaced[places])
+        nodes, repeated = all_nodes.take(turns.values >> 1, axis=0), hidden.repeat(turns.lengths, axis=0)
+        chances_of_first = 1 / (1 + np.exp(np.minimum(-_dot(nodes, repeated), MAX_LOG_ODDS)))
+        errors = ((turns.values & 1).astype(np.float32) - chances_of_first)[:, None]
         towards_hidden = np.add.reduceat(errors * nodes, turns.offsets[:-1]) * (np.abs(hidden) < 1)
         first_weight, first_node = len(self.turns) + 1, len(self.turns) + 1 + len(weights)
         for rows, gradients in (
@@ -71,29 +85,27 @@ class Network:
             (first_weight + np.arange(len(weights)), inputs.T @ towards_hidden),
             _added_by_row(first_node + (turns.values >> 1), errors * repeated),
         ):
-            squares[rows] += np.einsum("ij,ij->i", gradients, gradients)
+            squares[rows] += _dot(gradients, gradients)
             self.parameters[rows] += gradients * (rate / np.sqrt(squares[rows]))[:, None]
 
-    def _layers(self) -> list[np.ndarray]:
+    def _layers(self) -> tuple[np.ndarray, ...]:
         """Views of the embeddings, the hidden layer's weights and the tree's nodes."""
-        n_embeddings = len(self.turns) + 1
-        return np.split(self.parameters, [n_embeddings, n_embeddings + 2 * self.radius * self.width])
-
-    def _forward(self, spaced: np.ndarray, places: np.ndarray) -> tuple:
-        """The first hidden unit is always one, which makes a node's first weight its bias."""
-        embeddings, weights, all_nodes = self._layers()
-        neighbours = spaced[places[:, None] + np.r_[-self.radius : 0, 1 : self.radius + 1]]
+        first_weight = len(self.turns) + 1
+        first_node = first_weight + 2 * self.radius * self.width
+        return self.parameters[:first_weight], self.parameters[first_weight:first_node], self.parameters[first_node:]
+
+    def _hidden(self, spaced: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The neighbours, their embeddings and the hidden layer, whose first unit is one and so carries the biases."""
+        embeddings, weights, _ = self._layers()
+        neighbours = spaced[places[:, None] + [*range(-self.radius, 0), *range(1, self.radius + 1)]]
         inputs = embeddings.take(neighbours.ravel(), axis=0).reshape(len(places), -1)
         hidden = np.clip(inputs @ weights, -1, 1)
         hidden[:, 0] = 1
-        turns = self.turns.take(spaced[places])
-        nodes, repeated = all_nodes.take(turns.values >> 1, axis=0), hidden.repeat(turns.lengths, axis=0)
-        margins = _signs(turns) * np.einsum("ij,ij->i", nodes, repeated)
-        return neighbours, inputs, hidden, turns, nodes, repeated, margins
+        return neighbours, inputs, hidden
 
 
-def _signs(turns: Ragged) -> np.ndarray:
-    return (2 * (turns.values & 1) - 1).astype(np.float32)
+def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", left, right)
 
 
 def _added_by_row(rows: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -119,4 +131,4 @@ def _huffman_tree(shares: np.ndarray) -> tuple[Ragged, list[float]]:
                 turns[symbol].append(2 * len(biases) + is_first)
         biases.append(np.log(first_share / second_share))
         heapq.heappush(heap, (first_share + second_share, tie, first + second))
-    return Ragged.of(np.concatenate(turns).astype(np.int32), np.array(list(map(len, turns)))), biases
+    return Ragged.of(np.concatenate(turns), np.array(list(map(len, turns)))), biases
