@@ -77,7 +77,8 @@ class Forest:
         others = findings.drop("score")
         named = (feature.alias(name) for name, feature in features(self.dictionary).items())
         votes = F.expr(" + ".join(f"({tree})" for tree in self.trees))
-        described = others.select(F.struct("*").alias("row"), *named)
+        # As a generator's output, a feature is not copied into every split when a caller filters on the score.
+        described = others.select(F.struct("*").alias("row"), F.inline(F.array(F.struct(*named))))
         return described.select("row.*", (votes / len(self.trees)).alias("score"))
 
 
