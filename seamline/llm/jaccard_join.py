@@ -4,17 +4,22 @@
 2. Prefixes are joined per *family* of similar sets, so a thousand near copies put one posting on a
    list, not a thousand. Two families are compared only if they share as many prefix shingles as one
    of their members asks for.
-3. Families are cut into cells of bounded size. ``tiles`` counts the prefix matches of each pair
+3. If a family is too large for one task, the sets that must all link to each other (see ``cliques``)
+   are taken out, and so are those that cannot. Either sort becomes a *settled* family, with a
+   negative number, whose members are compared only with those of other families.
+4. Families are cut into cells of bounded size. ``tiles`` counts the prefix matches of each pair
    between two cells, verifies those with enough, and emits one row per set, never one per pair.
-4. The components are found from those rows.
+5. The components are found from those rows.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seamline.llm.cliques import clique_links, clique_members
 from seamline.llm.components import connected_components
 from seamline.llm.documents import row_key, rows_once
 from seamline.llm.prefixes import BLOCK_BYTES, Similarity, shingle_profiles
@@ -44,8 +49,9 @@ def similarity_join(
     """For every row: ``doc_id``, ``n_shingles``, ``component_id`` and, if asked for, ``n_links``.
 
     ``component_id`` is the smallest id that links reach, and ``n_links`` the number of other rows linked
-    to directly. Counting takes a comparison of all pairs among near copies, spread over tiles. Without it
-    sets already known to be connected are not compared, and a huge group of near copies costs linear time.
+    to directly. A huge group of close copies costs linear time. If its members differ so much that only some
+    pairs link, counting those takes a comparison of the pairs, spread over tiles. Without counting, sets
+    that are already connected are not compared.
 
     Words are compared with A to Z in lower case, and shingles as 64-bit hashes. A text with fewer words
     than a shingle is one shingle. A similarity exactly at the threshold links. A null or wordless text
@@ -72,7 +78,7 @@ def _join(docs: DataFrame, similarity: Similarity, sizes: TaskSizes, count_links
         .where("offer IS NOT NULL")
         .selectExpr("digest", "n_shingles", "node", "copies", "offer.*", "size(offer.shingles) AS n_shared")
     )
-    links = (_all_links if count_links else _connecting_links)(sets, similarity, sizes)
+    links = _links(sets, similarity, sizes, _settle_cliques if count_links else _settle_components)
     roots = connected_components(links)
     by_set = (
         sets.join(roots, "node", "left")
@@ -91,40 +97,53 @@ def _join(docs: DataFrame, similarity: Similarity, sizes: TaskSizes, count_links
     return result
 
 
-def _all_links(sets: DataFrame, similarity: Similarity, sizes: TaskSizes) -> DataFrame:
-    large, _ = _large_families(sets, sizes)
-    return stage(_compare_candidates(_placed(sets, large), large, similarity))
+def _links(sets: DataFrame, similarity: Similarity, sizes: TaskSizes, settle: Callable | None) -> DataFrame:
+    """The links of all sets, staged. If any family is large, ``settle`` first takes out what needs no comparing."""
+    large, measured = stage_and_measure(
+        sets.groupBy("family").agg(sizes.n_cells(), F.count("*").alias("n_sets")).where("n_cells > 1"), n="count(*)"
+    )
+    if settle and measured["n"]:
+        settled, known = settle(sets, large, similarity, sizes)
+        labelled = sets.join(settled.select("digest", "label"), "digest", "left")
+        # Two sets that could each link only to a smaller one cannot link to each other.
+        family = f"""CASE
+            WHEN label IS NOT NULL THEN xxhash64(label) | shiftleft(1L, 63)
+            WHEN {_largest_partner(similarity)} < n_shingles THEN ~family
+            ELSE family
+        END"""
+        regrouped = stage(labelled.withColumn("family", F.expr(family)).drop("label"))
+        others = _links(regrouped, similarity, sizes, settle=None)
+        links = stage(union_by_name(known, others))
+        release(settled, known, regrouped, others)
+    else:
+        links = stage(_compare_candidates(_placed(sets, large), large, similarity))
+    release(large)
+    return links
 
 
-def _connecting_links(sets: DataFrame, similarity: Similarity, sizes: TaskSizes) -> DataFrame:
-    """Links that give the same components as all links do.
+def _settle_cliques(sets: DataFrame, large: DataFrame, similarity: Similarity, _: TaskSizes) -> tuple[DataFrame, ...]:
+    """The ``digest`` and ``label`` of sets that all link to those with the same label, and these links."""
+    members = clique_members(sets, large, similarity)
+    return members, stage(clique_links(members))
 
-    Within a large family each cell is first compared with itself and the next. A component that fills
-    several cells by then becomes a *settled* family, with a negative number, and is compared only with others.
-    """
-    large, n_large = _large_families(sets, sizes)
-    placed = _placed(sets, large)
-    if not n_large:
-        return stage(_compare_candidates(placed, large, similarity))
-    chain = _own_tiles(large).withColumn("last_cell", F.col("first_cell"))
-    first_links = stage(_compare(placed.where("n_cells > 1"), chain, similarity))
-    roots = connected_components(first_links)
-    rooted = sets.join(roots, "node", "left").withColumn("root", F.nvl(F.col("root"), F.col("node")))
-    settled = stage(rooted.groupBy("root").agg(sizes.n_cells()).where("n_cells > 1"))
-    regrouped = stage(
-        join_skewed(rooted, settled, ["root"], "left")
-        .withColumn("family", F.expr("if(n_cells IS NULL, family, xxhash64(root) | shiftleft(1L, 63))"))
-        .select(*sets.columns)
-    )
-    other_links = _all_links(regrouped, similarity, sizes)
-    links = stage(union_by_name(first_links, other_links))
-    release(first_links, roots, settled, regrouped, other_links)
-    return links
+
+def _settle_components(
+    sets: DataFrame, large: DataFrame, similarity: Similarity, sizes: TaskSizes
+) -> tuple[DataFrame, ...]:
+    """The same for sets that are merely connected, found by comparing each cell with itself and the next."""
+    placed = _placed(sets, large).where("n_cells > 1")
+    links = stage(_compare(placed, _own_tiles(large).withColumn("last_cell", F.col("first_cell")), similarity))
+    roots = connected_components(links)
+    labelled = placed.join(roots, "node", "left").selectExpr("digest", "n_shared", "nvl(root, node) AS label")
+    filling_cells = labelled.groupBy("label").agg(sizes.n_cells()).where("n_cells > 1")
+    members = stage(join_skewed(labelled, filling_cells, ["label"], "semi").drop("n_shared"))
+    release(roots)
+    return members, links
 
 
-def _large_families(sets: DataFrame, sizes: TaskSizes) -> tuple[DataFrame, int]:
-    large, measured = stage_and_measure(sets.groupBy("family").agg(sizes.n_cells()).where("n_cells > 1"), n="count(*)")
-    return large, measured["n"]
+def _largest_partner(similarity: Similarity) -> str:
+    """SQL: the size of the largest set that a set could link to, if that one had all the shingles it may share."""
+    return f"({100 + similarity.percent}L * n_shared DIV {similarity.percent} - n_shingles)"
 
 
 def _placed(sets: DataFrame, large: DataFrame) -> DataFrame:
@@ -140,11 +159,12 @@ def _own_tiles(large: DataFrame) -> DataFrame:
 
 def _compare_candidates(placed: DataFrame, large: DataFrame, similarity: Similarity) -> DataFrame:
     postings = (
-        placed.withColumn("shingle", F.explode(F.slice("shingles", 1, F.col("prefix"))))
+        placed.withColumn("reach", F.expr(_largest_partner(similarity)))
+        .withColumn("shingle", F.explode(F.slice("shingles", 1, F.col("prefix"))))
         .groupBy("shingle", "family", "n_cells")
-        .agg(F.min("matches").alias("matches"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+        .agg(F.min("matches").alias("matches"), F.min("n_shingles").alias("least"), F.max("reach").alias("reach"))
     )
-    sizes_fit = f"100 * a.most >= {similarity.percent} * b.least AND 100 * b.most >= {similarity.percent} * a.least"
+    sizes_fit = "a.reach >= b.least AND b.reach >= a.least"
     between = (
         postings.alias("a")
         .join(postings.alias("b"), F.expr(f"a.shingle = b.shingle AND a.family < b.family AND {sizes_fit}"))

@@ -55,9 +55,12 @@ def test_links_and_components_match_brute_force(spark, similarity, sizes):
     assert rows(found) == by_brute_force(texts, similarity.width, similarity.percent)
 
 
-def test_without_counting_a_large_group_takes_few_tiles_and_gives_the_same_components(spark, monkeypatch):
+@pytest.mark.parametrize("count_links", [True, False])
+def test_the_tiles_of_large_groups_grow_only_with_their_size(spark, monkeypatch, count_links):
+    """One group's texts all link. The other's share a passage that is just too short for any to."""
     base = prose("group", 200).split()
     texts = tangled_texts(3)[:100] + [" ".join([*base[:at], f"edit{at}", *base[at + 1 :]]) for at in range(200)]
+    texts += [f"{prose('long passage', 160)} own{number} {prose(number, 39)}" for number in range(200)]
     n_tiles = []
     run = jaccard_join.map_partitions
 
@@ -66,9 +69,9 @@ def test_without_counting_a_large_group_takes_few_tiles_and_gives_the_same_compo
         return run(tiles, *arguments)
 
     monkeypatch.setattr(jaccard_join, "map_partitions", counting)
-    found = similarity_join(documents(spark, texts), sizes=TaskSizes(cell_sets=8), count_links=False)
-    assert rows(found) == [row[:3] for row in by_brute_force(texts)]
-    n_cells = 200 // 8
+    found = similarity_join(documents(spark, texts), sizes=TaskSizes(cell_sets=8), count_links=count_links)
+    assert rows(found) == [row[: 3 + count_links] for row in by_brute_force(texts)]
+    n_cells = 400 // 8
     assert sum(n_tiles) < 4 * n_cells
 
 
