@@ -1,7 +1,6 @@
 """What all streaming jobs share."""
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from threading import Lock
 
@@ -9,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from seamline.session import STATE_OFF_HEAP
+from seamline.session import STATE_OFF_HEAP, configured
 from seamline.sinks.keyed_table import KeyedTable
 from seamline.sources.tables import Tables
 
@@ -71,7 +70,8 @@ class Feed:
 
     def _run(self, writer: DataStreamWriter) -> None:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _STARTING, _configured(self.spark, self._settings()):
+        # A stream copies the session's settings when it starts, so they need hold only for that moment.
+        with _STARTING, configured(self.spark, self._settings()):
             query = writer.option("checkpointLocation", f"{self.location}/checkpoint").trigger(**trigger).start()
         try:
             query.awaitTermination()
@@ -84,19 +84,3 @@ class Feed:
         defaults = STATE_OFF_HEAP | {_PARTITIONS: max(context.defaultParallelism, floor)}
         unset = {key: value for key, value in defaults.items() if self.spark.conf.get(key, None) is None}
         return unset | ({_PARTITIONS: self.state_partitions} if self.state_partitions else {})
-
-
-@contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """A stream copies the session's settings when it starts, so they need hold only for that moment."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
