@@ -51,7 +51,7 @@ def publish_assumptions(
     updated = upsert(old_rows, assumptions.new_rows(by_year, study.basis), V.ASSUMPTION_LABELS)
     updated = stage(updated) if read_again else updated
     order = [F.asc_nulls_last(name) for name in (*ordinals, *V.SERIES_KEYS)]
-    run.write_csv("assumptions", updated, ASSUMPTIONS_CSV, order)
+    run.start(partial(run.write_csv, "assumptions", updated, ASSUMPTIONS_CSV, order))
     return updated
 
 

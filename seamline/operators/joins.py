@@ -69,11 +69,13 @@ def join_skewed(
 
 
 def join_measured(left: DataFrame, right: DataFrame, on: JoinKeys, how: str = "inner") -> DataFrame:
-    """``join_skewed`` for a ``right`` side of flat columns whose rows are generated.
+    """``join_skewed`` for a ``right`` side of flat columns whose rows may be generated.
 
     The planner's estimate ignores generated rows, and would let it broadcast many times its threshold.
-    So the side is measured, and the strategy is then fixed either way.
+    So such a side is measured, and the strategy is then fixed either way.
     """
+    if "Generate " not in right._jdf.queryExecution().analyzed().treeString():
+        return join_skewed(left, right, on, how)
     lengths = [f"nvl(octet_length({quoted(name)}), 0)" for name, kind in right.dtypes if kind in ("string", "binary")]
     n_bytes = right.selectExpr(f"sum({' + '.join([f'{16 * len(right.columns)}L', *lengths])})").first()[0] or 0
     if n_bytes <= _broadcast_threshold(right):
