@@ -26,8 +26,12 @@ from seamline.llm.prefixes import BLOCK_BYTES, Similarity, shingle_profiles
 from seamline.llm.tiles import LINKS, compare_tiles
 from seamline.operators.joins import join_skewed, union_by_name
 from seamline.scratch import release, stage, stage_and_measure
+from seamline.session import configured
 from seamline.tasks import map_partitions
 
+# Every step's result is staged, so its shuffle files need not wait for a garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 @dataclass(frozen=True)
 class TaskSizes:
@@ -59,14 +63,16 @@ def similarity_join(
     each other; different texts under one id may join their components. Texts of any length are read
     whole. Other columns are ignored, and an empty table gives an empty result.
     """
-    return _join(docs, similarity, sizes, count_links).drop("row_key")
+    with configured(docs.sparkSession, _FREE_SHUFFLES):
+        return _join(docs, similarity, sizes, count_links).drop("row_key")
 
 
 def drop_near_copies(
     docs: DataFrame, similarity: Similarity = Similarity(), sizes: TaskSizes = TaskSizes()
 ) -> DataFrame:
     """The row with the smallest id in each component, and rows without an id, once each with all their columns."""
-    components = _join(docs, similarity, sizes, count_links=False)
+    with configured(docs.sparkSession, _FREE_SHUFFLES):
+        components = _join(docs, similarity, sizes, count_links=False)
     return rows_once(docs, components.where("doc_id <=> component_id"), row_key())
 
 
