@@ -7,7 +7,8 @@ from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DoubleType,
@@ -77,6 +78,15 @@ SCHEMAS = {
     "price_index": StructType(_longs("year") + _doubles("deflator")),
 }
 
+# Per type, a value that no real file holds. A stream reads it for a column that a file does not have.
+_ABSENT = {
+    StringType(): "'<no such column in this file>'",
+    IntegerType(): "-2147480017",
+    LongType(): "-9223372036854770017L",
+    DoubleType(): "-1.7976931348620017E308D",
+    TimestampType(): "TIMESTAMP '1600-02-29 01:02:03.040017Z'",
+}
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -117,17 +127,19 @@ class Tables:
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """The table as a stream of its files. The braces let it be one file as well as a folder.
 
-        Its columns are checked first, unless it has no file yet.
+        Its columns are checked first, unless it has no file yet. Any later file that lacks a column which
+        the job reads fails its batch, by name. Replace that file and start the job again.
         """
         try:
             self.check(name)
         except AnalysisException as error:
             if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
                 raise
-        reader = self.spark.readStream.schema(SCHEMAS[name])
+        reader = self.spark.readStream.schema(StructType([_marking_absence(column) for column in SCHEMAS[name]]))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.option("maxFileAge", "36500d").parquet(self._path(f"{{{name}}}"))
+        files = reader.option("maxFileAge", "36500d").parquet(self._path(f"{{{name}}}"))
+        return files.select(*(_refusing_absence(name, column) for column in SCHEMAS[name]))
 
     def _path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
@@ -136,3 +148,14 @@ class Tables:
         if name in self.substitutes:
             return self.substitutes[name].schema
         return self.spark.read.parquet(Folder(self.spark, self._path(name)).require()).schema
+
+
+def _marking_absence(column: StructField) -> StructField:
+    """The Parquet reader gives a column's default where a file lacks it, and leaves stored nulls alone."""
+    return StructField(column.name, column.dataType, metadata={"EXISTS_DEFAULT": _ABSENT[column.dataType]})
+
+
+def _refusing_absence(table: str, column: StructField) -> Column:
+    value = F.col(column.name)
+    refusal = F.raise_error(F.concat(F.lit(f"{table}.{column.name} is missing in "), "_metadata.file_path"))
+    return F.when(value == F.expr(_ABSENT[column.dataType]), refusal).otherwise(value).alias(column.name)

@@ -3,6 +3,7 @@
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -91,6 +92,21 @@ def test_a_feed_that_lacks_a_column_is_refused(spark, sample_folder, tmp_path):
     assert not (tmp_path / "output").exists()
 
 
+def test_a_later_file_that_lacks_a_column_stops_the_feed_until_it_is_replaced(spark, tmp_path):
+    folder = write_tables(tmp_path / "input", {"sim_runs": [run(1, msrp=None)]})
+    feed = Feed(Tables(spark, folder), str(tmp_path / "output"), state_partitions=1)
+    runs.ingest_runs(feed)
+
+    sound = pq.read_table(f"{write_tables(tmp_path / 'sound', {'sim_runs': [run(2, msrp=5.0)]})}/sim_runs.parquet")
+    late = f"{folder}/sim_runs.parquet/update.parquet"
+    for lacking in ("msrp", "year", "run_id", "powertrain", "run_at"):
+        pq.write_table(sound.drop_columns(lacking), late)
+        with pytest.raises(StreamingQueryException, match=f"sim_runs.{lacking} is missing in .*update.parquet"):
+            runs.ingest_runs(feed)
+    pq.write_table(sound, late)
+    assert sorted(runs.ingest_runs(feed).select("run_id", "msrp").collect()) == [(1, None), (2, 5.0)]
+
+
 @pytest.mark.parametrize("job", [runs.ingest_runs, runs.monitor_deliveries])
 def test_a_feed_that_has_no_file_yet(spark, tmp_path, job):
     (tmp_path / "sim_runs.parquet").mkdir()
