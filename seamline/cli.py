@@ -102,8 +102,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> str:
     settings = {"strict": options.strict, "deliveries_folder": options.deliveries, "csv_parts": options.csv_parts}
-    years = {name: year for name in ("dollar_year", "simulation_dollar_year") if (year := getattr(options, name))}
-    settings |= {"basis": Basis(options.anchor, indexed=bool(years), **years), "cut_off": options.cut_off}
+    settings |= {"basis": _basis(options), "cut_off": options.cut_off}
     execute(JOBS[options.name], _inputs(spark, options), options.output, **settings)
     return _current(spark, options)
 
@@ -127,7 +126,7 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> str:
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> str:
-    refresh_baseline(_inputs(spark, options), options.output, options.until)
+    refresh_baseline(_inputs(spark, options), options.output, options.until, _basis(options))
     return options.output
 
 
@@ -135,6 +134,11 @@ def _inputs(spark: SparkSession, options: argparse.Namespace) -> Tables:
     return Tables(spark, options.input, read_mappings(spark, options.mappings) if options.mappings else {})
 
 
+def _basis(options: argparse.Namespace) -> Basis:
+    years = {name: year for name in ("dollar_year", "simulation_dollar_year") if (year := getattr(options, name))}
+    return Basis(options.anchor, indexed=bool(years), **years)
+
+
 def _positive(text: str) -> int:
     if not text.isdecimal() or int(text) < 1:
         raise argparse.ArgumentTypeError("must be a positive whole number")
@@ -173,9 +177,6 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--strict", action="store_true", help="publish nothing if any row is rejected")
     run.add_argument("--deliveries", help="read CSV files from <folder>/<kind>/<region>/ and not from csv_files")
     run.add_argument("--csv-parts", type=_positive, help="files per published CSV table, each written by one task")
-    run.add_argument("--anchor", type=_positive, default=STANDARD.anchor, help="the year to splice at (%(default)s)")
-    run.add_argument("--dollar-year", type=_positive, help="restate all money, old rows too, by the price_index table")
-    run.add_argument("--simulation-dollar-year", type=_positive, help="the dollars of sim_runs; also uses price_index")
     run.add_argument("--cut-off", type=_instant, default=CUT_OFF, help="the earlier release's time (%(default)s)")
     add("query", _query, "write one query's result as Parquet", QUERIES)
     stream = add("stream", _stream, "bring a streaming job's tables up to date", STREAMS)
@@ -188,6 +189,10 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument(
         "--until", type=_instant, help="take in only rows received before this time (default zone: UTC)"
     )
+    for sub in (run, refresh):
+        sub.add_argument("--anchor", type=_positive, default=STANDARD.anchor, help="the splice's year (%(default)s)")
+        sub.add_argument("--dollar-year", type=_positive, help="restate all money, old rows too, by price_index")
+        sub.add_argument("--simulation-dollar-year", type=_positive, help="the dollars of sim_runs; uses price_index")
     for sub in (run, stream, refresh):
         sub.add_argument("--mappings", help="a folder of <table>.csv files that replace the input's mapping tables")
     current = commands.add_parser("current", help="print the folder of the last published edition")

@@ -1,6 +1,7 @@
 """Keeping a stored baseline up to date without recomputing the regions that have not changed."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from seamline import vocabulary as V
 from seamline.jobs.baseline import BASELINE_INPUTS
 from seamline.plans.arrivals import BEGINNING, SOURCES, in_regions, marks_at, received, touched_regions
 from seamline.plans.baseline import harmonized_baseline
+from seamline.plans.basis import STANDARD, Basis
 from seamline.plans.study import Study
 from seamline.scratch import release, stage_and_measure
 from seamline.sinks.keyed_table import KeyedTable
@@ -21,7 +23,9 @@ def _stored_baseline(spark: SparkSession, location: str) -> KeyedTable:
     return KeyedTable(spark, location, StructType.fromDDL(", ".join(columns)), ["region"])
 
 
-def refresh_baseline(tables: Tables, location: str, until: datetime | None = None) -> DataFrame:
+def refresh_baseline(
+    tables: Tables, location: str, until: datetime | None = None, basis: Basis = STANDARD
+) -> DataFrame:
     """Take in the rows received since the last call, all or those before ``until``; returns the stored baseline.
 
     A region with any new row is recomputed from all its rows, since one late null can wipe out a
@@ -29,20 +33,27 @@ def refresh_baseline(tables: Tables, location: str, until: datetime | None = Non
     every region, unmarked. How far each source has been read is sealed together with the rows, so a
     call that stops is simply made again, and one source may lag behind the other by any amount.
     Within a source, rows that are added must have a later ``received_at`` than those taken in.
+
+    The table never mixes anchors or dollars: if ``basis`` or its price levels differ from the last call's,
+    every region is recomputed.
     """
     tables.check(*BASELINE_INPUTS)
     stored = _stored_baseline(tables.spark, location)
     note = stored.note()
     starts = (note or {}).get("read_before", BEGINNING)
+    basis_used = Study(tables, basis=basis).basis.fingerprint
+    redo_all = note is None or note.get("basis", STANDARD.fingerprint) != basis_used
 
     touched, last_seen = stage_and_measure(
         touched_regions(received(tables, starts, until and marks_at(until))),
         **{name: f"max(last_of_{name})" for name in SOURCES},
     )
     ends = {name: starts[name] if last_seen[name] is None else last_seen[name] + 1 for name in SOURCES}
-    if note is None or ends != starts:
+    if redo_all or ends != starts:
         inputs = received(tables, before=ends)
-        rows = harmonized_baseline(Study(inputs if note is None else in_regions(inputs, touched)).aligned)
-        stored.replace(rows.withColumn("refreshed", F.lit(note is not None)), keys=touched, read_before=ends)
+        study = Study(inputs if redo_all else in_regions(inputs, touched), basis=basis)
+        rows = harmonized_baseline(study.aligned, study.basis).withColumn("refreshed", F.lit(note is not None))
+        write = stored.replace_all if redo_all else partial(stored.replace, keys=touched)
+        write(rows, read_before=ends, basis=basis_used)
     release(touched)
     return stored.read()

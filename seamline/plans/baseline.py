@@ -54,9 +54,9 @@ def spliced_series(aligned: DataFrame, basis: Basis = STANDARD) -> DataFrame:
     return attempted_splices(aligned, basis).where("anchored")
 
 
-def harmonized_baseline(aligned: DataFrame) -> DataFrame:
+def harmonized_baseline(aligned: DataFrame, basis: Basis = STANDARD) -> DataFrame:
     """The spliced series under the model's eight labels, one row per grid year."""
-    return as_baseline(spliced_series(aligned))
+    return as_baseline(spliced_series(aligned, basis), basis)
 
 
 def as_baseline(spliced: DataFrame, basis: Basis = STANDARD) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
@@ -39,6 +40,11 @@ class Basis:
         target, source = self.price_levels.get(self.dollar_year), self.price_levels.get(from_year)
         return target / source if target is not None and source else float("nan")
 
+    @property
+    def fingerprint(self) -> str:
+        """Equal for two bases only if their years and price levels are, so a stored result can name its own."""
+        return hashlib.sha256(f"{self!r} {sorted(self.price_levels.items())}".encode()).hexdigest()
+
     @property
     def units(self) -> dict[str, str]:
         return {name: unit.replace(f"{V.MODEL_DOLLAR_YEAR}$", f"{self.dollar_year}$") for name, unit in V.UNITS.items()}

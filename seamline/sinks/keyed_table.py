@@ -55,6 +55,10 @@ class KeyedTable:
             self._remove_own_editions(keep=[*superseded, full_copy])
         return written
 
+    def replace_all(self, rows: DataFrame, **note) -> None:
+        """Make ``rows`` the whole table."""
+        self._publish(rows, None, note, full_copy=True)
+
     def _publish(
         self, rows: DataFrame, keys: DataFrame | None, note: dict, full_copy: bool
     ) -> tuple[Edition, DataFrame]:

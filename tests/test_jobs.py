@@ -259,6 +259,32 @@ def test_a_refresh_redoes_only_the_touched_regions(spark, tables_with, output):
     assert current_edition(spark, output) == edition
 
 
+def test_a_refresh_on_another_basis_redoes_every_region(spark, tables_with, output):
+    def south(stored):
+        wanted = (F.col("variable") == V.PURCHASE_COST) & F.col("year").isin(2020, 2030)
+        return rows(stored.where(wanted).where("region = 'South'").select("unit", "year", "value"))
+
+    tables = tables_with(
+        sim_runs=[run(20, region="South", year=2020, msrp=400.0), run(21, region="South", year=2040, msrp=800.0)],
+        outlook=[figure(region="South", year=2030, metric="Modeled Vehicle Price (2024$)", value=1200.0)],
+    )
+    standard = rows(refresh_baseline(tables, output).drop("refreshed"))
+
+    # The simulation has 600 in 2030, where the outlook has 1200. So its 400 of 2020 become 800, in 2024 dollars.
+    basis = Basis(anchor=2030, dollar_year=2010, simulation_dollar_year=2024, indexed=True)
+    for level, (early, late) in {50.0: (200, 300), 100.0: (400, 600)}.items():
+        index = spark.createDataFrame([(2010, level), (2024, 200.0)], "year long, deflator double")
+        indexed = tables.replacing(price_index=index)
+        stored = refresh_baseline(indexed, output, basis=basis)
+        assert south(stored) == [("2010$/veh", 2020, early), ("2010$/veh", 2030, late)]
+        assert stored.where("unit LIKE '2005%'").isEmpty()
+
+    edition = current_edition(spark, output)
+    refresh_baseline(indexed, output, basis=basis)
+    assert current_edition(spark, output) == edition
+    assert rows(refresh_baseline(tables, output).drop("refreshed")) == standard
+
+
 def test_a_refresh_loses_nothing_when_the_outlook_lags(spark, sample_folder, output):
     tables = Tables(spark, sample_folder)
     middle = tables["outlook"].selectExpr("median(unix_micros(received_at))").first()[0]
