@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -30,6 +30,9 @@ FURNITURE_WORDS = set(
     widget""".split()
 )
 
+MAX_LINK_SHARE = 0.6
+
+_PUNCTUATION = re.compile("[.,;:!?…。、，；：！？،؟।]")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -56,6 +59,16 @@ class Block:
     n_link_chars: int
 
 
+@dataclass(slots=True)
+class Totals:
+    """What the blocks of one path add up to."""
+
+    n_blocks: int = 0
+    n_chars: int = 0
+    n_link_chars: int = 0
+    n_marks: int = 0
+
+
 def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
     """The blocks in page order, and all tag paths with parents first. Broken markup is read as far as it goes."""
     reader = _BlockReader()
@@ -66,6 +79,21 @@ def read_blocks(html: str) -> tuple[list[Block], list[TagPath]]:
     return reader.blocks, reader.paths
 
 
+def path_totals(blocks: list[Block]) -> dict[TagPath, Totals]:
+    totals = defaultdict(Totals)
+    for block in blocks:
+        total = totals[block.path]
+        total.n_blocks += 1
+        total.n_chars += len(block.text)
+        total.n_link_chars += block.n_link_chars
+        total.n_marks += len(_PUNCTUATION.findall(block.text))
+    return dict(totals)
+
+
+def is_prose(path: TagPath, total: Totals) -> bool:
+    return path.tag in HEADINGS or total.n_link_chars <= MAX_LINK_SHARE * total.n_chars
+
+
 class _BlockReader(HTMLParser):
     """Only blocks and unseen elements are tracked. Inline markup is no part of a path, closed or not."""
 

@@ -6,16 +6,15 @@ comments have paths of their own with little of it per element. So for each page
 1. Length and punctuation are added up per root-to-leaf tag path, links apart.
 2. They are fused into one score from their ratios per block and per enclosing element.
 3. The scores are smoothed along the path tree, which lifts the headings, lists and quotations that
-   stand among the paragraphs.
-4. The blocks of the paths that reach a share of the best score are the text.
+   stand among the paragraphs, and between a headline's box and the one that carries its text on.
+4. The blocks of the paths that reach a share of the best score are the text. Beside a short article
+   a notice would reach it too, so paths on the article's outskirts need a larger share.
 
 A page needs no other page, so nothing is shuffled.
 """
 
 import math
-import re
 from collections import defaultdict
-from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
@@ -23,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seamline.llm.documents import whole_text
-from seamline.llm.html_blocks import HEADINGS, Block, TagPath, read_blocks
+from seamline.llm.html_blocks import TagPath, Totals, is_prose, path_totals, read_blocks
+from seamline.llm.html_regions import Regions, find_regions
 from seamline.llm.tasks import map_slices
 
 THRESHOLD = 0.4
@@ -39,20 +39,11 @@ LAYOUT_DECAY = 0.5
 # Tags that group an article's own text, so that a score spreads up through them unchanged.
 GROUPING_TAGS = {"blockquote", "dd", "dl", "li", "ol", "section", "tbody", "tr", "ul"}
 
-MAX_LINK_SHARE = 0.6
+# What a score counts for on the outskirts of the article.
+OUTSKIRTS_DECAY = 0.4
 
 Scores = dict[TagPath, float]
 
-_PUNCTUATION = re.compile("[.,;:!?…。、，；：！？،؟।]")
-
-
-@dataclass(slots=True)
-class _Totals:
-    n_blocks: int = 0
-    n_chars: int = 0
-    n_link_chars: int = 0
-    n_marks: int = 0
-
 
 def extract_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """For every row: ``page_id``, ``url`` and the ``main_text`` of its ``html`` as ``text``.
@@ -70,12 +61,16 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     A ``<br>`` ends a block. Paths that tie are all kept. A page with nothing but furniture has no text.
     """
     blocks, paths = read_blocks(html)
-    totals = _path_totals(blocks)
+    totals = path_totals(blocks)
     weights = _path_weights(paths, totals)
+    regions = find_regions([block for block in blocks if weights[block.path]], paths, totals)
+    weights |= {path: weights[path] * BOOSTS["headline"] for path in regions.sequel}
     fused = {path: weights[path] * _fused_ratio(path, total) for path, total in totals.items()}
-    scores = _smoothed(paths, totals, fused)
-    bar = threshold * max(scores.values(), default=0)
-    chosen = {path for path in totals if weights[path] and 0 < bar <= scores[path] and _is_prose(path, totals[path])}
+    scores = _by_region(_smoothed(paths, totals, fused), regions)
+    best = max(scores.values(), default=0)
+    reaching = (path for path in totals if weights[path] and 0 < threshold * best <= scores[path])
+    # A paragraph that stands among the best ones is text however much of it is a link.
+    chosen = {path for path in reaching if is_prose(path, totals[path]) or path.tag == "p" and scores[path] == best}
     return "\n".join(block.text for block in blocks if block.path in chosen)
 
 
@@ -84,22 +79,7 @@ def _extract(threshold: float, batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch.drop_columns("html").append_column("text", pa.array(texts, pa.string()))
 
 
-def _path_totals(blocks: list[Block]) -> dict[TagPath, _Totals]:
-    totals = defaultdict(_Totals)
-    for block in blocks:
-        total = totals[block.path]
-        total.n_blocks += 1
-        total.n_chars += len(block.text)
-        total.n_link_chars += block.n_link_chars
-        total.n_marks += len(_PUNCTUATION.findall(block.text))
-    return dict(totals)
-
-
-def _is_prose(path: TagPath, total: _Totals) -> bool:
-    return path.tag in HEADINGS or total.n_link_chars <= MAX_LINK_SHARE * total.n_chars
-
-
-def _container(path: TagPath, total: _Totals) -> TagPath:
+def _container(path: TagPath, total: Totals) -> TagPath:
     """The element that holds a path's blocks. A box of text is its own, unless it serves as one paragraph of many."""
     is_paragraph = not path.children and total.n_blocks <= path.n_elements and (path.anonymous or path.n_elements > 1)
     is_box = path.tag in ("article", "div", "main", "section", "td") and not is_paragraph
@@ -108,14 +88,14 @@ def _container(path: TagPath, total: _Totals) -> TagPath:
     return holder.parent if only_wraps else holder
 
 
-def _fused_ratio(path: TagPath, total: _Totals) -> float:
+def _fused_ratio(path: TagPath, total: Totals) -> float:
     """Ten paragraphs in one container outscore ten of the same length that each have their own, as comments do."""
     spread = total.n_blocks**0.25 * _container(path, total).n_elements ** 0.75
     text_ratio, punctuation_ratio = (total.n_chars - total.n_link_chars) / spread, total.n_marks / spread
-    return math.sqrt(text_ratio * math.sqrt(1 + punctuation_ratio)) * _is_prose(path, total)
+    return math.sqrt(text_ratio * math.sqrt(1 + punctuation_ratio)) * is_prose(path, total)
 
 
-def _path_weights(paths: list[TagPath], totals: dict[TagPath, _Totals]) -> Scores:
+def _path_weights(paths: list[TagPath], totals: dict[TagPath, Totals]) -> Scores:
     """What the markup says of each path: zero inside furniture, and more than one where articles usually are.
 
     A wrapper around the article and most of the page is not furniture, whatever it is called.
@@ -137,7 +117,7 @@ def _path_weights(paths: list[TagPath], totals: dict[TagPath, _Totals]) -> Score
     return weights
 
 
-def _smoothed(paths: list[TagPath], totals: dict[TagPath, _Totals], scores: Scores) -> Scores:
+def _smoothed(paths: list[TagPath], totals: dict[TagPath, Totals], scores: Scores) -> Scores:
     """Give each score to its container, and let it flow from there to the paths inside."""
     held = defaultdict(float)
     for path, score in scores.items():
@@ -160,3 +140,15 @@ def _smoothed(paths: list[TagPath], totals: dict[TagPath, _Totals], scores: Scor
     # A page's one headline often stands beside the element that holds the paragraphs, not inside it.
     headlines = [path for path, score in scores.items() if path.tag == "h1" and score]
     return {path: max(score, held[path], nearby[path] * (headlines == [path])) for path, score in scores.items()}
+
+
+def _by_region(scores: Scores, regions: Regions) -> Scores:
+    """Where the headline leads to the best score, bring the opening and its sequel level and lower the outskirts."""
+    best = max(scores.values(), default=0)
+    if all(scores.get(path) != best for path in regions.opening | regions.sequel):
+        return scores
+    adjusted = {path: score * OUTSKIRTS_DECAY ** (path in regions.outskirts) for path, score in scores.items()}
+    if top := max((scores.get(path, 0) for path in regions.sequel), default=0):
+        adjusted |= {path: best * (scores[path] / top) for path in regions.sequel & scores.keys()}
+        adjusted |= dict.fromkeys(regions.opening & scores.keys(), best)
+    return adjusted

@@ -44,6 +44,8 @@ LAYOUTS = {
         <div class="m">{ARTICLE}<div class="n">{prose("notice", 12)}</div></div></div>""",
     "headline apart": f"""<article><header><h1>The headline</h1></header>
         <div class="x"><div class="y">{BODY.format(*PARAGRAPHS)}</div></div><ul class="z">{LINKS}</ul></article>""",
+    "headline above": f"""<div class="t"><h1>The headline</h1></div><article>{BODY.format(*PARAGRAPHS)}</article>
+        <div class="e">{NOTICE}</div>""",
 }
 
 
@@ -53,6 +55,33 @@ def test_the_article_is_found_in_any_layout(layout):
     assert main_text(f"<!DOCTYPE html><html>{head}<body><!-- <p>no -->{LAYOUTS[layout]}</body></html>") == EXPECTED
 
 
+@pytest.mark.parametrize("n_words", [60, 600])
+def test_a_summary_beside_the_headline_and_the_text_that_follows_are_one_article(n_words):
+    summary, text = prose("summary", 25), prose("text", n_words)
+    opening = f'<div class="b"><h1>The headline</h1><p>{summary}</p></div>'
+    html = f'<div class="a">{opening}<div class="c"><p>{text}</p></div></div>'
+    assert main_text(html) == f"The headline\n{summary}\n{text}"
+
+
+def test_a_short_article_is_told_from_longer_notices_and_panels_without_their_names():
+    text = prose("text", 12)
+    html = f"""<div class="a">{NOTICE}</div><div class="b"><div class="c"><h1>The headline</h1><p>{text}</p></div>
+        <div class="d">{NOTICE}<form></form></div></div><div class="e">{NOTICE}<ul>{LINKS}</ul></div>"""
+    assert main_text(html) == f"The headline\n{text}"
+
+
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_a_remark_after_a_short_article_does_not_carry_it_on(tag):
+    text = prose("text", 35)
+    html = f'<div class="a"><{tag} class="b"><h1>The headline</h1><p>{text}</p></{tag}><div class="c">Nice one</div>'
+    assert main_text(html) == f"The headline\n{text}"
+
+
+def test_a_paragraph_of_the_article_may_be_mostly_a_link():
+    html = f'<article><div>{PARAGRAPHS[0]}</div><p>See <a href="/">the whole of this report</a></p></article>'
+    assert main_text(html) == f"{PARAGRAPHS[0]}\nSee the whole of this report"
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
