@@ -77,7 +77,7 @@ def drop_near_copies(
 
 
 def _join(docs: DataFrame, similarity: Similarity, sizes: TaskSizes, count_links: bool) -> DataFrame:
-    profiles = stage(shingle_profiles(docs, similarity, sizes.block_bytes))
+    profiles = shingle_profiles(docs, similarity, sizes.block_bytes)
     sets = stage(
         profiles.groupBy("digest", "n_shingles")
         .agg(F.min("doc_id").alias("node"), F.count("doc_id").alias("copies"), F.first("offer", True).alias("offer"))

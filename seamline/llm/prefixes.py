@@ -11,18 +11,21 @@ as a number, which rules most documents out before any pair is formed.
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from seamline.llm.documents import keyed_texts
 from seamline.llm.ragged import Ragged, runs
 from seamline.llm.shingles import hashed_words, shingle_sets
+from seamline.scratch import stage, staged_for_block
 from seamline.tasks import ship_library
 
 BLOCK_BYTES = 4 << 20
@@ -59,14 +62,36 @@ def shingle_profiles(docs: DataFrame, similarity: Similarity, block_bytes: int =
     A set that could link has an offer in one row per block. That holds the ``shingles`` that it may
     share, rarest first, how many of them are its ``prefix``, and the ``matches`` which that guarantees.
     Its ``family`` is the first shingle of the commonest kind in the prefix, so the documents that would
-    flood the same posting lists mostly have the same one.
+    flood the same posting lists mostly have the same one. The result is staged.
     """
     ship_library(docs.sparkSession)
-    texts = keyed_texts(docs)
-    n_bytes = texts.agg(F.sum(F.octet_length("text").cast("long") + ROW_BYTES)).first()[0] or 1
-    n_blocks = math.ceil(n_bytes / block_bytes)
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("row_key"), F.lit(n_blocks))).groupBy("block")
+    with _dealt(keyed_texts(docs), block_bytes) as (texts, n_blocks):
+        return stage(_profiles(texts.groupBy("block"), n_blocks, similarity))
 
+
+@contextmanager
+def _dealt(texts: DataFrame, block_bytes: int) -> Iterator[tuple[DataFrame, int]]:
+    """The rows with their ``block``, which is the same on every reading, and the number of blocks.
+
+    A hash of the row's key does that without a copy. If one row is repeated often enough to overfill its block,
+    rows are dealt by their place instead, and staged because a place may differ between readings.
+    """
+    n_bytes = F.octet_length("text").cast("long") + ROW_BYTES
+    by_key = texts.groupBy("row_key").agg(F.sum(n_bytes).alias("n_bytes"), F.max(n_bytes).alias("once"))
+    total, repeated = by_key.selectExpr("nvl(sum(n_bytes), 1)", "nvl(max(n_bytes - once), 0)").first()
+    n_blocks = math.ceil(total / block_bytes)
+
+    def dealt_by(key: Column) -> DataFrame:
+        return texts.withColumn("block", F.pmod(F.xxhash64(key), F.lit(n_blocks)))
+
+    if repeated <= block_bytes:
+        yield dealt_by(F.col("row_key")), n_blocks
+    else:
+        with staged_for_block(dealt_by(F.monotonically_increasing_id())) as by_place:
+            yield by_place, n_blocks
+
+
+def _profiles(blocks: GroupedData, n_blocks: int, similarity: Similarity) -> DataFrame:
     packed = "block long, bucket long, keys binary, figures binary"
     counts = blocks.applyInArrow(lambda block: _count_block(block, similarity.width, n_blocks), packed)
     answers = counts.groupBy("bucket").applyInArrow(lambda bucket: _answer_blocks(bucket), packed)

@@ -123,3 +123,13 @@ def test_odd_rows(spark):
 @pytest.mark.parametrize("texts", [[], [None, " "]])
 def test_no_words_at_all(spark, texts):
     assert rows(similarity_join(documents(spark, texts))) == [(n, 0, n, 0) for n in range(len(texts))]
+
+
+def test_a_row_repeated_beyond_one_block_is_spread_over_many(spark):
+    text = prose("repeated", 100)
+    table = [(7, text)] * 400 + [(3, f"{text} more"), (9, prose("other", 100))]
+    docs = spark.createDataFrame(table, "doc_id long, text string")
+    # A set has one offer in each block that holds it.
+    assert shingle_profiles(docs, Similarity(), 20_000).where("doc_id = 7 AND offer IS NOT NULL").count() > 10
+    joined = similarity_join(docs, sizes=TaskSizes(block_bytes=20_000))
+    assert rows(joined) == [(3, 97, 3, 400), *[(7, 96, 3, 400)] * 400, (9, 96, 9, 0)]
