@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from seamline.folders import Folder
 
 _STAGED: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
+_ON_THE_WAY: ContextVar[list[Folder]] = ContextVar("tables staged for one result")
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -33,13 +35,13 @@ def fresh_location(spark: SparkSession) -> str:
     return str(shared_folder(spark) / f"seamline-{uuid.uuid4().hex}")
 
 
-def write_table(df: DataFrame, folder: Folder) -> DataFrame:
+def write_table(df: DataFrame, folder: Folder, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Write Parquet to a folder that must not exist yet, and return the table as stored."""
-    df.write.parquet(str(folder))
+    df.write.parquet(str(folder), partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(str(folder))
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame:
     """Compute ``df`` once, for several readers or to cut the lineage of a loop.
 
     Unlike a cache, the copy outlives any executor. Unlike a checkpoint, it is compressed, its
@@ -47,9 +49,24 @@ def stage(df: DataFrame) -> DataFrame:
     by ``release``, or else when the application ends.
     """
     folder = Folder(df.sparkSession, fresh_location(df.sparkSession))
-    staged = write_table(df, folder)
+    staged = write_table(df, folder, partition_by)
     folder.remove_at_exit()
     _STAGED[staged] = folder
+    _ON_THE_WAY.get([]).append(folder)
+    return staged
+
+
+def stage_alone(compute: Callable[[], DataFrame]) -> DataFrame:
+    """``stage`` what ``compute`` returns, and then remove every table that it staged on the way."""
+    helpers: list[Folder] = []
+    scope = _ON_THE_WAY.set(helpers)
+    try:
+        result = compute()
+    finally:
+        _ON_THE_WAY.reset(scope)
+    staged = stage(result)
+    for folder in helpers:
+        folder.remove()
     return staged
 
 
