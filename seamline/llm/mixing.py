@@ -9,10 +9,11 @@ and the words taken miss the target by less than the source's largest document.
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seamline.llm.documents import keyed_texts, row_key, rows_repeated, words
+from seamline.llm.running_totals import with_running_total
 from seamline.operators.joins import join_on, join_skewed
 from seamline.scratch import release, stage, stage_and_measure
 
@@ -54,7 +55,7 @@ def mix(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) -> DataFra
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Weights that go round ``cycle``, over the sources in code point order with null last."""
     sources = stage(docs.selectExpr("string(source) AS source", "source IS NULL AS unnamed", "1 AS one").distinct())
-    ranked = _with_running_total(sources, [], ["unnamed", "source"], "one")
+    ranked = with_running_total(sources, [], ["unnamed", "source"], "one")
     release(sources)
     place = (F.col("running_total") - 1) % len(cycle)
     return ranked.select("source", F.lit([float(weight) for weight in cycle])[place].alias("weight"))
@@ -67,7 +68,7 @@ def _plan(docs: DataFrame, weights: Weights, recipe: Recipe) -> DataFrame:
     expecting = join_skewed(sized, _targets(sized, weights, recipe), ["source"]).withColumns(
         {"expected": rate.otherwise(0).cast(_EXPECTATION), "draw": F.xxhash64(F.lit(recipe.seed), "row_key")}
     )
-    summed = _with_running_total(expecting, ["source"], ["size", "draw", "row_key"], "expected")
+    summed = with_running_total(expecting, ["source"], ["size", "draw", "row_key"], "expected")
     release(sized)
 
     offset = (F.pmod(F.xxhash64(F.lit(recipe.seed), "source"), F.lit(_OFFSET_STEPS)) / _OFFSET_STEPS).cast(_EXPECTATION)
@@ -98,15 +99,3 @@ def _targets(sized: DataFrame, weights: Weights, recipe: Recipe) -> DataFrame:
         if raised <= level:
             return sources.select("source", "source_size", F.least(weight * level, ceiling).alias("target"))
         level = raised
-
-
-def _with_running_total(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str) -> DataFrame:
-    """Sum ``value`` along each key. The rows are cut into ranges, so a key may span any number of tasks."""
-    ranged = stage(df.repartitionByRange(*keys, *order).withColumn("range", F.spark_partition_id()))
-    totals = ranged.groupBy(*keys, "range").agg(F.sum(value).alias("total"))
-    kind = totals.schema["total"].dataType
-    earlier = Window.partitionBy(*keys).orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = totals.select(*keys, "range", F.nvl(F.sum("total").over(earlier), F.lit(0)).cast(kind).alias("start"))
-    so_far = Window.partitionBy(*keys, "range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    running_total = (F.col("start") + F.sum(value).over(so_far)).alias("running_total")
-    return join_on(ranged, starts, [*keys, "range"]).select(*df.columns, running_total)
