@@ -21,6 +21,9 @@ QUERIES = {
         queries.token_digests,
         queries.page_texts,
         queries.archive_round_trip,
+        queries.license_labels,
+        queries.embedding_clusters,
+        queries.membership_proofs,
     )
 }
 

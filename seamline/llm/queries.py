@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from seamline.llm import bpe, pseudo_likelihood
 from seamline.llm.byte_pairs import Vocabulary
+from seamline.llm.clustering import cluster, quantised
 from seamline.llm.exact_dedup import find_copies
 from seamline.llm.html_text import extract_text
 from seamline.llm.jaccard_join import similarity_join
+from seamline.llm.license_scan import scan_licenses
+from seamline.llm.merkle import build_manifest
 from seamline.llm.mixing import cycling_weights, plan_mix
 from seamline.llm.quality_classifier import classify
 from seamline.llm.quality_rules import apply_rules
@@ -19,6 +22,7 @@ from seamline.scratch import fresh_location
 
 SOURCE_WEIGHTS = (5, 2, 1)
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+EMBEDDING_DIMENSIONS = 64
 
 # The documents have no URL. Their source stands for the host, and their language for its section.
 SITE = {"host": "source", "path": "lang"}
@@ -87,3 +91,27 @@ def fluency_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pseudo-likelihood under a model of the whole corpus."""
     docs = read_table(spark, folder, "documents")
     return pseudo_likelihood.score(docs, pseudo_likelihood.train(docs))
+
+
+def license_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's licences, and where it names one word for word."""
+    return scan_licenses(read_table(spark, folder, "documents"))
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding's cluster, with that cluster's inertia and a digest of its centroid."""
+    vectors = quantised(read_table(spark, folder, "embeddings"), EMBEDDING_DIMENSIONS)
+    found = cluster(vectors, EMBEDDING_DIMENSIONS)
+    [inertia] = found.clusters.selectExpr("if(count(inertia) = count(*), try_sum(inertia), NULL)").first()
+    figures = found.clusters.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(inertia).cast("long").alias("inertia"),
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"),
+    )
+    return found.members.join(F.broadcast(figures), "cluster").select(*found.members.columns, *figures.columns[1:])
+
+
+def membership_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's leaf in the corpus's Merkle tree, with the siblings that lead from it to the root."""
+    return build_manifest(read_table(spark, folder, "documents")).proofs().withColumnRenamed("key", "doc_id")
