@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -19,7 +20,7 @@ def background(spark: SparkSession) -> Iterator[Starter]:
     with ThreadPoolExecutor() as pool:
 
         def start(action: Action) -> Future:
-            started.append(pool.submit(inheritable_thread_target(spark)(action)))
+            started.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(action)))
             return started[-1]
 
         yield start

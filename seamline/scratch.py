@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from seamline.folders import Folder
 
 _STAGED: WeakKeyDictionary[DataFrame, Folder] = WeakKeyDictionary()
-_ON_THE_WAY: ContextVar[list[Folder]] = ContextVar("tables staged for one result")
+_TEMPORARY: ContextVar[list[Folder]] = ContextVar("temporary tables")
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -52,22 +52,30 @@ def stage(df: DataFrame, partition_by: Sequence[str] | None = None) -> DataFrame
     staged = write_table(df, folder, partition_by)
     folder.remove_at_exit()
     _STAGED[staged] = folder
-    _ON_THE_WAY.get([]).append(folder)
+    _TEMPORARY.get([]).append(folder)
     return staged
 
 
-def stage_alone(compute: Callable[[], DataFrame]) -> DataFrame:
-    """``stage`` what ``compute`` returns, and then remove every table that it staged on the way."""
-    helpers: list[Folder] = []
-    scope = _ON_THE_WAY.set(helpers)
+@contextmanager
+def temporary_tables() -> Iterator[list[Folder]]:
+    """Remove every table that the block stages when it ends, but for those taken out of the list that it is given."""
+    made: list[Folder] = []
+    scope = _TEMPORARY.set(made)
     try:
-        result = compute()
+        yield made
     finally:
-        _ON_THE_WAY.reset(scope)
-    staged = stage(result)
-    for folder in helpers:
-        folder.remove()
-    return staged
+        _TEMPORARY.reset(scope)
+        for folder in made:
+            folder.remove()
+
+
+def stage_alone(compute: Callable[[], DataFrame]) -> DataFrame:
+    """``stage`` what ``compute`` returns, and then remove every table that it staged on the way."""
+    with temporary_tables() as made:
+        result = stage(compute())
+        made.remove(_STAGED[result])
+    _TEMPORARY.get([]).append(_STAGED[result])
+    return result
 
 
 def release(*staged: DataFrame) -> None:
