@@ -2,10 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
+# Listing a folder mostly waits for the storage, so many are listed at once.
+PARALLEL_LISTINGS = 16
+
+
+class StoredFile(NamedTuple):
+    """``name`` is the part of the ``path`` below the folder that was listed."""
+
+    path: str
+    name: str
+    n_bytes: int
+    modified_ms: int
+
 
 def partition_number(part_file: str) -> int:
     """The number in a name like ``part-00012-...``. Past five digits the names no longer sort by it."""
@@ -26,7 +41,7 @@ class Folder:
         return Folder(self.spark, f"{self.location.rstrip('/')}/{name}")
 
     def _resolve(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
 
     def exists(self) -> bool:
@@ -51,6 +66,29 @@ class Folder:
             return []
         return sorted(status.getPath().getName() for status in system.listStatus(path))
 
+    def files(self, subfolders: Sequence[str] | None = None) -> list[StoredFile]:
+        """All files at any depth, or this one file. Of the folders directly inside, only ``subfolders`` if given."""
+        (system, path), root = self._resolve(), self.qualified()
+        if (own := system.getFileStatus(path)).isFile():
+            return [StoredFile(root, path.getName(), own.getLen(), own.getModificationTime())]
+        found = []
+
+        def enter(folder: tuple) -> list[tuple]:
+            (prefix, folder_path), deeper = folder, []
+            for status in system.listStatus(folder_path):
+                name = prefix + (entry := status.getPath()).getName()
+                if status.isFile():
+                    found.append(StoredFile(f"{root}/{name}", name, status.getLen(), status.getModificationTime()))
+                elif prefix or subfolders is None or name in subfolders:
+                    deeper.append((f"{name}/", entry))
+            return deeper
+
+        level = [("", path)]
+        with ThreadPoolExecutor(PARALLEL_LISTINGS) as pool:
+            while level:
+                level = [folder for deeper in pool.map(enter, level) for folder in deeper]
+        return sorted(found)
+
     def part_sizes(self) -> dict[str, int]:
         """The bytes in each part file directly inside, in partition order."""
         system, pattern = (self / "part-*")._resolve()

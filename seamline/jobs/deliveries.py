@@ -1,6 +1,7 @@
 """Jobs that take in the CSV files which regions deliver."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -8,8 +9,9 @@ from seamline.jobs.run import Run
 from seamline.scratch import stage
 from seamline.sources.deliveries import Deliveries
 from seamline.sources.layouts import LAYOUTS, Layout
+from seamline.sources.listing import inventory
 from seamline.sources.profiles import file_catalog
-from seamline.sources.records import parse, quarantine, records
+from seamline.sources.records import file_outcomes, parse, quarantine, records
 
 ALL_LAYOUTS = list(LAYOUTS.values())
 
@@ -32,6 +34,31 @@ def load_deliveries(run: Run) -> DataFrame:
     return run.write("catalog", file_catalog(deliveries))
 
 
+def take_in_deliveries(run: Run) -> DataFrame:
+    """Load each region's latest files from a landing folder as one table per kind, and account for every file.
+
+    A file's ``status`` is the one that ``inventory`` gives it, the reason for rejecting it whole, or ``loaded``. An
+    unreadable file loads no record, and does not bring an earlier one back. All that is neither loaded nor
+    superseded goes to the quarantine.
+    """
+    if not run.deliveries_folder:
+        raise FileNotFoundError("the intake needs a folder of deliveries")
+    listed = inventory(run.spark, run.deliveries_folder, list(LAYOUTS), only_latest=True, with_other_kinds=True)
+    parsed = _parse(run, Deliveries.from_inventory(listed), ALL_LAYOUTS)
+    for layout in ALL_LAYOUTS:
+        run.start(partial(run.write, layout.kind, records(parsed, layout)))
+    account = listed.join(file_outcomes(parsed, ALL_LAYOUTS), "file_id", "left").selectExpr(
+        "file_id",
+        "region",
+        "kind",
+        "compressed",
+        "coalesce(status, file_reason, 'loaded') AS status",
+        *(f"nvl({figure}, 0) AS {figure}" for figure in ("n_accepted", "n_rejected", "abs_sum")),
+        "name",
+    )
+    return run.write("intake", account).drop("name")
+
+
 def validate_deliveries(run: Run) -> DataFrame:
     """Quarantine every rejected file and record, of all kinds, with its reason."""
     deliveries = _deliveries(run, ALL_LAYOUTS)
@@ -47,11 +74,16 @@ def _deliveries(run: Run, layouts: Sequence[Layout], only_latest: bool = False)
     kinds = [layout.kind for layout in layouts]
     deliveries = Deliveries.from_folder(run.spark, run.deliveries_folder, kinds, only_latest)
     if deliveries.files.isEmpty():
-        raise FileNotFoundError(f"{run.deliveries_folder} holds no <{'|'.join(kinds)}>/<region>/<file>")
+        raise FileNotFoundError(f"{run.deliveries_folder} holds no readable <{'|'.join(kinds)}>/<region>/<file>")
     return deliveries
 
 
 def _load(run: Run, deliveries: Deliveries, layouts: Sequence[Layout]) -> list[DataFrame]:
+    parsed = _parse(run, deliveries, layouts)
+    return [records(parsed, layout) for layout in layouts]
+
+
+def _parse(run: Run, deliveries: Deliveries, layouts: Sequence[Layout]) -> DataFrame:
     parsed = stage(parse(deliveries, layouts))
     run.reject(quarantine=quarantine(parsed, deliveries))
-    return [records(parsed, layout) for layout in layouts]
+    return parsed

@@ -27,6 +27,8 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # The quantile and distinct-count sketches are small, and fall back to a sort after only 128 groups.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
+    # A reader that is given thousands of paths would otherwise start a task to look at each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "256",
     **STATE_OFF_HEAP,
 }
 

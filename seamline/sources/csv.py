@@ -14,7 +14,7 @@ from seamline.scratch import stage
 from seamline.sources.deliveries import Deliveries
 from seamline.sources.layouts import Field, Layout
 from seamline.sources.profiles import column_profile
-from seamline.sources.records import parse, rejects
+from seamline.sources.records import parse, quarantine
 from seamline.sources.tables import SCHEMAS
 
 MAPPINGS = ("powertrain_map", "passenger_map", "freight_map", "technology_map", "size_class_map", "price_index")
@@ -23,20 +23,21 @@ MAPPINGS = ("powertrain_map", "passenger_map", "freight_map", "technology_map",
 def read_csv(
     spark: SparkSession, path: str, fields: Sequence[Field] | None = None, any_case: bool = False
 ) -> DataFrame:
-    """The ``fields`` of a file or a folder of files, after any preamble.
+    """The ``fields`` of a file or a folder of files, plain or compressed, after any preamble.
 
     Without ``fields``, every column is read under its header, with the narrowest type that fits.
     With ``any_case``, the fields' lower-case headers match in whatever case the files spell them.
     """
     deliveries = Deliveries.from_path(spark, path, kind="table")
     parsed = stage(parse(deliveries, [Layout("table", fields or _inferred_fields(deliveries), any_case=any_case)]))
-    stop_on(rejects(parsed).select("line_no", "reason", "line_text"), f"{path} cannot be read in full")
+    stop_on(quarantine(parsed, deliveries).select("line_no", "reason", "line_text"), f"{path} cannot be read in full")
     return parsed.select("table_record.*")
 
 
 def read_mappings(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """Those mapping tables that ``folder`` holds as ``<table>.csv``, with headers in any case."""
-    paths = {name: path for name in MAPPINGS if (path := Folder(spark, folder) / f"{name}.csv").exists()}
+    """Those mapping tables that ``folder`` holds as ``<table>.csv``, or else ``.csv.gz``, with headers in any case."""
+    choices = [(name, Folder(spark, folder) / f"{name}.{suffix}") for name in MAPPINGS for suffix in ("csv.gz", "csv")]
+    paths = {name: path for name, path in choices if path.exists()}
     if not paths:
         raise FileNotFoundError(f"{folder} holds none of {', '.join(f'{name}.csv' for name in MAPPINGS)}")
 

@@ -7,15 +7,15 @@ with the preamble, and does not say which line a record came from. Deliveries ne
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seamline.operators.joins import join_skewed
 from seamline.operators.merges import latest_per_key
 from seamline.scratch import stage
-from seamline.sources.listing import list_files, read_lines
+from seamline.sources.listing import inventory, inventory_of_one_kind
+from seamline.sources.text_files import path_key, read_runs
 
 LINES_PER_PIECE = 2000
 
@@ -47,12 +47,14 @@ class Deliveries:
     ``ENTRIES`` of its ``n_preamble`` lines, its ``header`` line (null if it has none), and a run of the
     ``lines`` after the header, the first of which is line ``first_line_no``. One of them ``is_first``.
 
-    ``misplaced`` has the ``file_id``, ``kind`` and ``name`` of a folder's files that lie outside any region.
+    ``unread`` has the ``file_id``, ``kind``, ``name`` and ``status`` of a folder's files that could not be used.
+    ``is_spread`` says that the pieces of a large file already lie in many partitions.
     """
 
     files: DataFrame
     pieces: DataFrame
-    misplaced: DataFrame | None = None
+    unread: DataFrame | None = None
+    is_spread: bool = False
 
     @classmethod
     def from_table(cls, table: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> Deliveries:
@@ -84,84 +86,69 @@ class Deliveries:
         only_latest: bool = False,
         lines_per_piece: int = LINES_PER_PIECE,
     ) -> Deliveries:
-        """Files at any depth under ``<location>/<kind>/<region>/``, whatever they are called.
+        """The plain and compressed files under ``<location>/<kind>/<region>/``, as ``inventory`` finds them.
 
-        Other ``kinds`` are not even listed, and with ``only_latest`` no superseded file is opened. A file's
-        ``received_at`` is its modification time, and its ``file_id`` a hash of its path below ``location``.
-        A region that cannot be a folder's name is spelt ``region=<percent-encoded name>``.
+        Other ``kinds`` are not even listed, and with ``only_latest`` no superseded file is opened.
         """
-        depth = F.size("parts")
-        listed = _identified(list_files(spark, location, kinds)).withColumns(
-            {"kind": F.when(depth > 1, F.get("parts", 0)), "region": label_of_folder(F.get("parts", 1), "region")}
-        )
-        files = _latest(listed.where(depth > 2)) if only_latest else listed.where(depth > 2)
-        misplaced = listed.where(depth <= 2).select("file_id", "kind", F.array_join("parts", "/").alias("name"))
-        return cls(files.select(*_LABELS, "received_at"), _read_pieces(files, location, lines_per_piece), misplaced)
+        return cls.from_inventory(inventory(spark, location, kinds, only_latest), lines_per_piece)
 
     @classmethod
     def from_path(cls, spark: SparkSession, location: str, kind: str) -> Deliveries:
         """One file, or all files under a folder, as files of this ``kind`` from no region."""
-        labels = {"kind": F.lit(kind), "region": F.lit(None).cast("string")}
-        files = _identified(list_files(spark, location)).withColumns(labels)
-        return cls(files.select(*_LABELS, "received_at"), _read_pieces(files, location, LINES_PER_PIECE))
+        return cls.from_inventory(inventory_of_one_kind(spark, location, kind))
+
+    @classmethod
+    def from_inventory(cls, listed: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> Deliveries:
+        """The files that an ``inventory`` leaves without a status."""
+        files = listed.where("status IS NULL")
+        unread = listed.where("status != 'superseded'").select("file_id", "kind", "name", "status")
+        return cls(files.select(*_LABELS, "received_at"), _read_pieces(files, lines_per_piece), unread, is_spread=True)
 
     def latest(self) -> Deliveries:
         """Only each region's last file of each kind, whatever it holds; ties go to the highest id."""
-        files = _latest(self.files)
-        return Deliveries(files, self.pieces.join(files.select("file_id"), "file_id", "semi"), self.misplaced)
-
-
-def label_of_folder(name: Column, key: str) -> Column:
-    """The label that a folder stands for: its name, or the decoded rest of a name like ``<key>=A%2FB``."""
-    encoded = F.replace(F.substr(name, F.lit(len(key) + 2)), F.lit("+"), F.lit("%2B"))
-    return F.nvl(F.when(name.startswith(f"{key}="), F.try_url_decode(encoded)), name)
-
-
-def _identified(listed: DataFrame) -> DataFrame:
-    return listed.withColumn("file_id", F.xxhash64("parts")).withColumnRenamed("modified_at", "received_at")
+        files = latest_per_key(self.files, ["region", "kind"], ["received_at", "file_id"])
+        return replace(self, files=files, pieces=self.pieces.join(files.select("file_id"), "file_id", "semi"))
 
+    def spread_pieces(self) -> DataFrame:
+        """Parsing costs far more than moving the text, so deal the pieces of large files to all tasks."""
+        return self.pieces if self.is_spread else self.pieces.repartition("file_id", "first_line_no")
 
-def _latest(files: DataFrame) -> DataFrame:
-    return latest_per_key(files, ["region", "kind"], ["received_at", "file_id"])
 
+def _read_pieces(files: DataFrame, lines_per_piece: int) -> DataFrame:
+    """Give every run of lines a copy of its file's head, and cut the head's own lines off."""
+    runs = stage(_with_openings(read_runs(files, lines_per_piece)))
+    keyed = files.select(*_LABELS, path_key(F.col("path")).alias("path_key"))
+    heads = stage(_heads(keyed.join(runs.drop("lines"), "path_key", "left")))
+    body = "slice(lines, first_line_no - run_start + 1, if(header IS NULL, 0, size(lines))) AS lines"
+    columns = *_LABELS, *_HEAD, "first_line_no", "run_start = 1 AS is_first"
+    filled = runs.select("path_key", "run", "lines").join(heads, ["path_key", "run"]).selectExpr(*columns, body)
+    return filled.union(heads.where("run IS NULL").selectExpr(*columns, "array()"))
 
-def _read_pieces(files: DataFrame, location: str, lines_per_piece: int) -> DataFrame:
-    return _separate_heads(_number_runs(stage(read_lines(files, location, _LABELS, lines_per_piece))))
 
-
-def _number_runs(runs: DataFrame) -> DataFrame:
-    """Add each run's ``run_start`` line number. Only the runs' sizes pass through the window."""
-    earlier = "PARTITION BY file_id ORDER BY run ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    starts = runs.selectExpr("file_id", "run", "size(lines) AS n_lines").selectExpr(
-        "file_id", "run", f"int(coalesce(sum(n_lines) OVER ({earlier}), 0) + 1) AS run_start"
+def _with_openings(runs: DataFrame) -> DataFrame:
+    """Read each run as if it began its file: add the head that it would have, and that header's ``place`` from 1."""
+    place = "int(array_position(transform(lines, line -> line != '' AND NOT startswith(line, '#')), true)) AS place"
+    preamble = "array_join(slice(lines, 1, if(place = 0, size(lines), place - 1)), chr(10)) AS preamble"
+    return (
+        runs.selectExpr("*", place)
+        .selectExpr("*", preamble)
+        .selectExpr(*runs.columns, *_FROM_PREAMBLE, "place", "get(lines, place - 1) AS header", "size(lines) AS n_lines")
     )
-    return runs.join(starts, ["file_id", "run"])
 
 
-def _separate_heads(runs: DataFrame) -> DataFrame:
-    """Turn numbered runs into pieces: give every run a copy of its file's head, and cut the head's lines off."""
-    headed = join_skewed(runs, stage(_heads(runs)), ["file_id"])
-    return headed.withColumn("first_line_no", F.greatest("run_start", "body_start")).selectExpr(
-        *_LABELS,
-        *_HEAD,
-        "first_line_no",
-        "run_start = 1 AS is_first",
-        "slice(lines, first_line_no - run_start + 1, if(header IS NULL, 0, size(lines))) AS lines",
+def _heads(openings: DataFrame) -> DataFrame:
+    """Number the runs, and merge the openings up to a file's first header. No run's lines pass through the window."""
+    in_order = "PARTITION BY path_key ORDER BY run ROWS BETWEEN UNBOUNDED PRECEDING"
+    earlier, whole = f"OVER ({in_order} AND 1 PRECEDING)", f"OVER ({in_order} AND UNBOUNDED FOLLOWING)"
+    numbered = openings.selectExpr(
+        "*", f"int(nvl(sum(n_lines) {earlier}, 0) + 1) AS run_start", f"count(header) {earlier} = 0 AS is_opening"
     )
-
-
-def _heads(runs: DataFrame) -> DataFrame:
-    """Each file's head and ``body_start``, the number of the line after it. Each run of a preamble is read alone."""
-    first_data = "int(array_position(transform(lines, line -> line != '' AND NOT startswith(line, '#')), true))"
-    found = "min(if(place > 0, struct(run_start + place AS body_start, lines[place - 1] AS header), NULL)) AS found"
-    headers = runs.withColumn("place", F.expr(first_data)).groupBy("file_id").agg(F.expr(found))
-    leading = join_skewed(runs, stage(headers.select("file_id", "found.*")), ["file_id"])
-    part = "array_join(slice(lines, 1, coalesce(body_start - 1 - run_start, size(lines))), chr(10)) AS preamble"
-    firsts = [F.expr(f"min_by({name}, run_start) FILTER (WHERE {name} IS NOT NULL) AS {name}") for name in ENTRIES]
-    return (
-        leading.where("body_start IS NULL OR run_start < body_start")
-        .selectExpr("*", part)
-        .selectExpr("*", *_FROM_PREAMBLE)
-        .groupBy("file_id", "header", "body_start")
-        .agg(*firsts, F.expr("int(sum(n_preamble)) AS n_preamble"))
+    return numbered.selectExpr(
+        *_LABELS,
+        "path_key",
+        "run",
+        "run_start",
+        *(f"first(if(is_opening, {name}, NULL), true) {whole} AS {name}" for name in [*ENTRIES, "header"]),
+        f"int(nvl(sum(if(is_opening, n_preamble, 0)) {whole}, 0)) AS n_preamble",
+        f"greatest(run_start, min(if(place > 0, run_start + place, NULL)) {whole}) AS first_line_no",
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seamline.functions.csv_text import are_numbers, field_text, is_soundly_quoted, split_fields
 from seamline.functions.labels import ascii_lower
 from seamline.sources.deliveries import ENTRIES, Deliveries
-from seamline.sources.records import HEADER_NAMES, spread_evenly
+from seamline.sources.records import HEADER_NAMES
 
 
 def file_catalog(deliveries: Deliveries) -> DataFrame:
@@ -29,8 +29,9 @@ def column_profile(deliveries: Deliveries) -> DataFrame:
     The inferred type is the narrowest of int, double and text that fits all present fields of the
     well-formed records.
     """
-    pieces = deliveries.pieces.where("header IS NOT NULL")
-    columns = _declared_columns(pieces).join(_observed_columns(pieces), ["file_id", "column_no"], "left")
+    declared = _declared_columns(deliveries.pieces.where("header IS NOT NULL"))
+    observed = _observed_columns(deliveries.spread_pieces().where("header IS NOT NULL"))
+    columns = declared.join(observed, ["file_id", "column_no"], "left")
     return columns.selectExpr(
         "file_id",
         "column_no",
@@ -69,8 +70,7 @@ def _observed_columns(pieces: DataFrame) -> DataFrame:
         ELSE 3
     END"""
     return (
-        spread_evenly(pieces)
-        .selectExpr("file_id", f"size({split_fields('header')}) AS n_columns", "lines")
+        pieces.selectExpr("file_id", f"size({split_fields('header')}) AS n_columns", "lines")
         .selectExpr("file_id", "n_columns", "explode(lines) AS line")
         .where(f"line != '' AND {is_soundly_quoted('line')}")
         .selectExpr("file_id", "n_columns", f"{split_fields('line')} AS fields")

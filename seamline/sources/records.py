@@ -24,11 +24,6 @@ HEADER_NAMES = f"transform({split_fields('header')}, name -> {unquote('name')})"
 _LOWER_CASE_NAMES = f"transform({HEADER_NAMES}, name -> lower(name))"
 
 
-def spread_evenly(pieces: DataFrame) -> DataFrame:
-    """Parsing costs far more than moving the text, so deal the pieces of large files to all tasks."""
-    return pieces.repartition("file_id", "first_line_no")
-
-
 def parse(deliveries: Deliveries, layouts: Sequence[Layout]) -> DataFrame:
     """Read the files of these kinds in one pass; take the result apart with ``records`` and ``rejects``.
 
@@ -36,7 +31,7 @@ def parse(deliveries: Deliveries, layouts: Sequence[Layout]) -> DataFrame:
     first that applies is given, are ``no_header``, ``bad_header`` and ``bad_types`` for a file, and
     ``bad_quoting``, ``field_count`` and ``bad_number`` for a record.
     """
-    pieces = spread_evenly(deliveries.pieces.where(F.col("kind").isin([layout.kind for layout in layouts])))
+    pieces = deliveries.spread_pieces().where(F.col("kind").isin([layout.kind for layout in layouts]))
     split = _split_lines(_with_header_checked(pieces, layouts))
     reason = first_that_applies(
         [
@@ -77,10 +72,32 @@ def rejects(parsed: DataFrame) -> DataFrame:
 
 
 def quarantine(parsed: DataFrame, deliveries: Deliveries) -> DataFrame:
-    """The ``rejects``, and each file outside the folder's layout as ``misplaced``, with its name as the text."""
-    if deliveries.misplaced is None:
+    """The ``rejects``, and each of a folder's files that could not be used, with its name as the text."""
+    if deliveries.unread is None:
         return rejects(parsed)
-    return rejects(parsed).union(deliveries.misplaced.selectExpr("file_id", "0", "kind", "'misplaced'", "name"))
+    return rejects(parsed).union(deliveries.unread.selectExpr("file_id", "0", "kind", "status", "name"))
+
+
+def file_outcomes(parsed: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """For each file with any row in ``parsed``: its ``file_reason`` if it is rejected whole, or else its counts.
+
+    ``abs_sum`` adds the magnitudes of the accepted finite doubles, as a figure that the sender can check.
+    """
+
+    def magnitude(layout: Layout) -> Column:
+        doubles = [f"{quoted(f'{layout.kind}_record')}.{quoted(name)}" for name, letter, _ in layout.fields if letter == "n"]
+        return F.expr(" + ".join(["0D", *(f"if(abs({value}) < double('inf'), abs({value}), 0)" for value in doubles)]))
+
+    return (
+        parsed.withColumn("magnitude", _by_kind(layouts, magnitude))
+        .groupBy("file_id")
+        .agg(
+            F.expr("max(reason) FILTER (WHERE line_no = 0) AS file_reason"),
+            F.expr("count_if(reason IS NULL) AS n_accepted"),
+            F.expr("count_if(reason IS NOT NULL AND line_no > 0) AS n_rejected"),
+            F.expr("sum(if(reason IS NULL, magnitude, 0)) AS abs_sum"),
+        )
+    )
 
 
 def reject_schema() -> StructType:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.errors import AnalysisException
@@ -78,6 +78,9 @@ SCHEMAS = {
     "price_index": StructType(_longs("year") + _doubles("deflator")),
 }
 
+# What may be recorded of the files in a folder of deliveries. ``name`` is a file's path below that folder.
+RECEIPTS_SCHEMA = StructType(_text("name") + _longs("file_id") + _text("region", "kind") + _instants("received_at"))
+
 # Per type, a value that no real file holds. A stream reads it for a column that a file does not have.
 _ABSENT = {
     StringType(): "'<no such column in this file>'",
@@ -90,11 +93,15 @@ _ABSENT = {
 
 @dataclass(frozen=True)
 class Tables:
-    """The inputs under ``folder``, each a Parquet file or folder named ``<table>.parquet``."""
+    """The inputs under ``folder``, each a Parquet file or folder named ``<table>.parquet``.
+
+    ``other_folders`` says where those tables are that lie elsewhere.
+    """
 
     spark: SparkSession
     folder: str
     substitutes: Mapping[str, DataFrame] = field(default_factory=dict)
+    other_folders: Mapping[str, str] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self.substitutes:
@@ -103,7 +110,7 @@ class Tables:
 
     def replacing(self, **tables: DataFrame) -> Tables:
         """The same inputs, with some taken from elsewhere: a catalog, parsed files or a filter."""
-        return Tables(self.spark, self.folder, {**self.substitutes, **tables})
+        return replace(self, substitutes={**self.substitutes, **tables})
 
     def stored(self) -> list[str]:
         """The names of the tables that the folder holds."""
@@ -138,11 +145,14 @@ class Tables:
         reader = self.spark.readStream.schema(StructType([_marking_absence(column) for column in SCHEMAS[name]]))
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        files = reader.option("maxFileAge", "36500d").parquet(self._path(f"{{{name}}}"))
+        files = reader.option("maxFileAge", "36500d").parquet(f"{self._folder_of(name)}/{{{name}}}.parquet")
         return files.select(*(_refusing_absence(name, column) for column in SCHEMAS[name]))
 
+    def _folder_of(self, name: str) -> str:
+        return self.other_folders.get(name, self.folder)
+
     def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return f"{self._folder_of(name)}/{name}.parquet"
 
     def _stored_schema(self, name: str) -> StructType:
         if name in self.substitutes:

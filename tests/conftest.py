@@ -1,4 +1,5 @@
 import os
+import uuid
 from pathlib import Path
 
 import pytest
@@ -51,6 +52,14 @@ def configure(spark):
             spark.conf.set(key, value)
 
 
+@pytest.fixture
+def mounted(spark, tmp_path) -> str:
+    """``tmp_path`` under a ``viewfs://`` name, which only Hadoop's file systems can open."""
+    table = uuid.uuid4().hex
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./mount", tmp_path.as_uri())
+    return f"viewfs://{table}/mount"
+
+
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """Small tables with the usual amount of dirt."""

@@ -1,22 +1,18 @@
 """Reading deliveries. The broken CSV text below is made up for the tests."""
 
 import math
-import os
 import random
-from functools import partial
 
 import pytest
 
-from seamline import IntegrityError, Tables, current_edition, execute
-from seamline.jobs.deliveries import load_all, load_latest
-from seamline.sources import deliveries as delivery_sources
+from seamline import IntegrityError
 from seamline.sources.csv import read_csv, read_mappings
 from seamline.sources.deliveries import Deliveries
-from seamline.sources.layouts import LAYOUTS, Field, Layout, named_as_read
+from seamline.sources.layouts import Field, Layout, named_as_read
 from seamline.sources.profiles import column_profile, file_catalog
 from seamline.sources.records import parse, records, rejects
 from tests.brute_force import split_line
-from tests.comparison import assert_same_table, plan_text, rows
+from tests.comparison import plan_text, rows
 from tests.inputs import frame
 
 SAMPLE = Layout(
@@ -123,72 +119,6 @@ def test_catalog_and_profile(spark):
     ]
 
 
-def test_a_folder_read_in_small_blocks_gives_what_the_table_gives(spark, configure, awkward_folder, tmp_path):
-    table = Tables(spark, awkward_folder)["csv_files"].where("region != ''")
-    table = table.selectExpr("file_id", "region", "kind", "content", "timestamp_seconds(file_id + 1) AS received_at")
-    for file in table.collect():
-        path = tmp_path / file.kind / file.region / f"100% a+b {file.file_id}.csv"
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(file.content.encode())
-        os.utime(path, (file.file_id + 1, file.file_id + 1))
-    configure("spark.sql.files.maxPartitionBytes", 20_000)
-    sources = Deliveries.from_folder(spark, str(tmp_path), lines_per_piece=4), Deliveries.from_table(table)
-    configure("spark.sql.files.maxPartitionBytes", "128m")
-
-    for describe in (lambda deliveries: parse(deliveries, list(LAYOUTS.values())), file_catalog):
-        results = [
-            describe(source).join(source.files.select("file_id", "received_at"), "file_id") for source in sources
-        ]
-        assert_same_table(*(result.drop("file_id").selectExpr("to_json(struct(*)) AS row") for result in results))
-
-
-def test_an_empty_file_in_a_folder_supersedes_the_earlier_one(spark, tmp_path):
-    folder = tmp_path / "sample" / "Øst, Upper"
-    folder.mkdir(parents=True)
-    for seconds, (name, content) in enumerate(
-        {"first.csv": f"{HEADER}\na,1,1\n", "second try.csv": ""}.items(), start=1
-    ):
-        (folder / name).write_text(content)
-        os.utime(folder / name, (seconds, seconds))
-    parsed = parse(Deliveries.from_folder(spark, str(tmp_path)).latest(), [SAMPLE])
-    assert rows(parsed.select("region", "reason")) == [("Øst, Upper", "no_header")]
-
-
-def fill_folder(folder, names: list[str]) -> str:
-    """One file per name, each newer than the one before, whose one record is its own name."""
-    for seconds, name in enumerate(names, start=1):
-        (folder / name).parent.mkdir(parents=True, exist_ok=True)
-        (folder / name).write_text(f"{HEADER}\n{name},1,1\n")
-        os.utime(folder / name, (seconds, seconds))
-    return str(folder)
-
-
-def test_every_file_in_a_folder_is_read_or_quarantined(spark, tmp_path):
-    regions = {"A": "A/f.csv", "B": "B/2025/f.csv", "D": "D/_f.csv", "E/+": "region=E%2F+/.f", "_C": "_C/f.csv"}
-    strays, markers = ["f.csv", "sample/f.csv"], ["_SUCCESS", "sample/A/_SUCCESS", "sample/A/.f.csv.crc"]
-    folder = fill_folder(tmp_path / "inbox", [*(f"sample/{name}" for name in regions.values()), *strays, *markers])
-    output = str(tmp_path / "output")
-    load = partial(execute, partial(load_all, layout=SAMPLE), Tables(spark, folder), output, deliveries_folder=folder)
-
-    with pytest.raises(IntegrityError, match="misplaced.*f.csv"):
-        load(strict=True)
-    assert rows(load().select("region", "name")) == [(region, f"sample/{name}") for region, name in regions.items()]
-    quarantined = current_edition(spark, output).read("quarantine").select("kind", "reason", "line_text")
-    assert rows(quarantined) == [(None, "misplaced", "f.csv"), ("sample", "misplaced", "sample/f.csv")]
-
-
-def test_other_kinds_and_superseded_files_are_never_opened(spark, tmp_path, monkeypatch):
-    folder = fill_folder(tmp_path / "inbox", ["sample/A/old.csv", "sample/A/_new.csv", "other/A/f.csv"])
-    opened, read_lines = [], delivery_sources.read_lines
-    monkeypatch.setattr(
-        delivery_sources, "read_lines", lambda files, *rest: opened.extend(files.collect()) or read_lines(files, *rest)
-    )
-    [found] = execute(
-        lambda run: load_latest(run, SAMPLE), Tables(spark, folder), str(tmp_path / "output"), deliveries_folder=folder
-    )
-    assert ["/".join(file.parts) for file in opened] == [found.first().name] == ["sample/A/_new.csv"]
-
-
 def test_a_mappings_headers_may_be_in_any_case(spark, tmp_path):
     header = "Vehicle_Class,VEHICLE_DETAIL,vehicle_detail_display,Bridge_Tech"
     (tmp_path / "powertrain_map.csv").write_text(f"{header}\nA,B,C,D")
