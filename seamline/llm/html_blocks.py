@@ -7,6 +7,8 @@ from collections import Counter, defaultdict
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
+from seamline.llm.html_marks import is_hidden, is_marked
+
 # Elements whose content is never shown as text, those without content, and those that begin a new block.
 UNSEEN = set("audio button canvas iframe noscript object script select style svg template textarea title video".split())
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -20,21 +22,16 @@ BLOCKS = HEADINGS | set(
 IMPLIED_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 IMPLIED_ENDS["tr"] = {"td", "th", "tr"}
 
-# Tags, and words in a class, id or role, that mark an element as page furniture.
-FURNITURE_TAGS = {"aside", "dialog", "footer", "form", "header", "menu", "nav"}
-FURNITURE_WORDS = set(
-    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disclaimer disqus foot footer gdpr header login
-    masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo recommended related
-    replies reply search share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
-    widget""".split()
+# The standard elements that stand within a line, and those that frame the page. Any other is *unknown*.
+INLINE = set(
+    """a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark nobr picture q rp rt ruby s samp
+    small span strike strong sub sup time tt u var""".split()
 )
+FRAME = {"body", "head", "html"}
 
 MAX_LINK_SHARE = 0.6
 
 _PUNCTUATION = re.compile("[.,;:!?…。、，；：！？،؟।]")
-_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
 @dataclass(eq=False, slots=True)
@@ -42,12 +39,14 @@ class TagPath:
     """The elements that are reached from the body through the same tags and classes.
 
     Nothing but its place tells an ``anonymous`` box from its siblings, so each has a path of its own.
+    An ``inline`` element interrupts the block around it without ending it.
     """
 
     tag: str
     parent: TagPath | None
-    furniture: bool = False
+    marked: bool = False
     anonymous: bool = False
+    inline: bool = False
     n_elements: int = 0
     children: dict[tuple, TagPath] = field(default_factory=dict)
 
@@ -94,8 +93,29 @@ def is_prose(path: TagPath, total: Totals) -> bool:
     return path.tag in HEADINGS or total.n_link_chars <= MAX_LINK_SHARE * total.n_chars
 
 
+def above(path: TagPath) -> frozenset[TagPath]:
+    """The path and all that lead to it."""
+    found = []
+    while path:
+        found.append(path)
+        path = path.parent
+    return frozenset(found)
+
+
+def below(boxes: set[TagPath], paths: list[TagPath]) -> frozenset[TagPath]:
+    """These paths and all that lead through them."""
+    found = set(boxes)
+    for path in paths:
+        if path.parent in found:
+            found.add(path)
+    return frozenset(found)
+
+
 class _BlockReader(HTMLParser):
-    """Only blocks and unseen elements are tracked. Inline markup is no part of a path, closed or not."""
+    """The steps of a path are the blocks, the unknown elements that hold blocks, and all marked elements.
+
+    Other inline markup is no part of a path, closed or not.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -103,37 +123,43 @@ class _BlockReader(HTMLParser):
         self.paths = [TagPath("body", None, n_elements=1)]
         self._path = self.paths[0]
         self._open = Counter()
-        self._parts, self._link_parts, self._in_link = [], [], False
+        self._parts, self._link_parts, self._in_link, self._in_code = [], [], False, False
         self._unseen_tag, self._unseen = None, Counter()
+        # The open unknown elements that have held no block yet, and the text that a marked inline element interrupts.
+        self._unknown: dict[str, dict] = {}
+        self._interrupted, self._n_nested = ([], []), 0
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        attrs = dict(attrs)
         if self._unseen_tag:
             self._unseen[tag] += 1
         elif tag in BLOCKS:
-            self.end_block()
-            while self._path.tag == "p" or self._path.tag in IMPLIED_ENDS.get(tag, ()):
-                self._leave()
-            self._enter(tag, dict(attrs))
-        elif tag in VOID:
+            self._begin_block(tag, attrs)
+        elif tag in VOID or tag in FRAME:
             if tag in ("br", "hr"):
                 self.end_block()
-        elif tag in UNSEEN or attrs and tag not in ("html", "body") and _is_hidden(dict(attrs)):
+        elif tag in UNSEEN or attrs and is_hidden(attrs):
             self._unseen_tag, self._unseen = tag, Counter([tag])
-        elif tag == "a":
-            self._in_link = "href" in dict(attrs)
+        elif tag in INLINE:
+            self._begin_inline(tag, attrs)
+        elif self._is_marked(tag, attrs):
+            self._begin_block(tag, attrs)
+        else:
+            self._unknown[tag] = attrs
 
     def handle_endtag(self, tag: str) -> None:
         if self._unseen_tag and (self._unseen[tag] or not self._open[tag]):
             self._unseen[tag] -= bool(self._unseen[tag])
             self._unseen_tag = self._unseen_tag if self._unseen[self._unseen_tag] else None
-        elif tag in BLOCKS:
+        elif tag in INLINE:
+            self._unseen_tag = None
+            self._end_inline(tag)
+        elif self._unknown.pop(tag, None) is None and (tag in BLOCKS or self._open[tag]):
             self.end_block()
-            self._unseen_tag, self._in_link = None, False
+            self._unseen_tag, self._in_link, self._in_code, self._unknown = None, False, False, {}
             tag = self._path.tag if tag in HEADINGS and self._path.tag in HEADINGS else tag
             while self._open[tag] and self._leave() != tag:
                 pass
-        elif tag == "a":
-            self._in_link = False
 
     def handle_data(self, data: str) -> None:
         if not self._unseen_tag:
@@ -146,21 +172,57 @@ class _BlockReader(HTMLParser):
         return self.parse_bogus_comment(i, report)
 
     def end_block(self) -> None:
-        if text := " ".join("".join(self._parts).split()):
-            n_link_chars = len(" ".join("".join(self._link_parts).split()))
-            self.blocks.append(Block(self._path, text, n_link_chars))
-        self._parts, self._link_parts = [], []
+        if self._path.inline:
+            self._add_block(self._path.parent, *self._interrupted)
+        self._add_block(self._path, self._parts, self._link_parts)
+
+    def _add_block(self, path: TagPath, parts: list[str], link_parts: list[str]) -> None:
+        if text := " ".join("".join(parts).split()):
+            self.blocks.append(Block(path, text, len(" ".join("".join(link_parts).split()))))
+        parts.clear()
+        link_parts.clear()
+
+    def _begin_block(self, tag: str, attrs: dict) -> None:
+        self.end_block()
+        ended = {"p", *IMPLIED_ENDS.get(tag, ())}
+        while (self._path.parent if self._path.inline else self._path).tag in ended:
+            self._leave()
+        for step in [*self._unknown.items(), (tag, attrs)]:
+            self._enter(*step)
+        self._unknown = {}
+
+    def _begin_inline(self, tag: str, attrs: dict) -> None:
+        """In program text, classes such as ``comment`` only colour the code."""
+        self._in_link = "href" in attrs if tag == "a" else self._in_link
+        self._in_code = self._in_code or tag == "code"
+        if self._path.inline:
+            self._n_nested += tag == self._path.tag
+        elif ("class" in attrs or "role" in attrs) and not (self._in_code or self._open["pre"]) and self._is_marked(tag, attrs):
+            self._interrupted, self._n_nested = (self._parts, self._link_parts), 0
+            self._parts, self._link_parts = [], []
+            self._enter(tag, attrs)
+
+    def _end_inline(self, tag: str) -> None:
+        self._in_link, self._in_code = self._in_link and tag != "a", self._in_code and tag != "code"
+        if tag == self._path.tag and self._n_nested:
+            self._n_nested -= 1
+        elif tag == self._path.tag:
+            self._add_block(self._path, self._parts, self._link_parts)
+            (self._parts, self._link_parts), self._interrupted = self._interrupted, ([], [])
+            self._leave()
+
+    def _is_marked(self, tag: str, attrs: dict) -> bool:
+        """The id of a heading, a paragraph or a phrase is an anchor, and says nothing of its role."""
+        if tag in HEADINGS or tag in INLINE or tag == "p":
+            attrs = {} if tag == "h1" else attrs | {"id": None}
+        return is_marked(tag, attrs, in_article=self._open["article"] + self._open["main"] > 0)
 
     def _enter(self, tag: str, attrs: dict) -> None:
-        names = " ".join(attrs.get(name) or "" for name in ("class", "role"))
-        # The id of a heading or paragraph is an anchor made from its words, and says nothing of its role.
-        names += "" if tag in HEADINGS or tag == "p" else f" {attrs.get('id') or ''}"
-        anonymous, hidden = tag in ("div", "td") and names.isspace(), _is_hidden(attrs)
+        names = attrs.get("class"), attrs.get("role"), None if tag in HEADINGS or tag == "p" else attrs.get("id")
+        anonymous, hidden = tag in ("div", "td") and not any(names), is_hidden(attrs)
         step = tag, len(self.paths) if anonymous else names, hidden
         if step not in self._path.children:
-            marks = FURNITURE_WORDS.intersection(map(str.lower, _WORD.findall(names))) | FURNITURE_TAGS & {tag}
-            own_header = marks == {"header"} and self._open["article"] + self._open["main"] > 0
-            self.paths.append(TagPath(tag, self._path, hidden or bool(marks) and not own_header, anonymous))
+            self.paths.append(TagPath(tag, self._path, hidden or self._is_marked(tag, attrs), anonymous, tag in INLINE))
             self._path.children[step] = self.paths[-1]
         self._path = self._path.children[step]
         self._path.n_elements += 1
@@ -170,8 +232,3 @@ class _BlockReader(HTMLParser):
         left, self._path = self._path, self._path.parent
         self._open[left.tag] -= 1
         return left.tag
-
-
-def _is_hidden(attrs: dict) -> bool:
-    by_style = bool(_HIDING_STYLE.search(attrs.get("style") or ""))
-    return by_style or "hidden" in attrs or attrs.get("aria-hidden") == "true"

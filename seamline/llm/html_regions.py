@@ -3,7 +3,7 @@
 from collections import Counter
 from dataclasses import dataclass
 
-from seamline.llm.html_blocks import HEADINGS, Block, TagPath, Totals, is_prose
+from seamline.llm.html_blocks import HEADINGS, Block, TagPath, Totals, above, below, is_prose
 
 # A headline's box only opens the article if its text is as short as a summary, and the next box has this much more.
 MAX_SUMMARY_CHARS = 300
@@ -34,19 +34,19 @@ def find_regions(blocks: list[Block], paths: list[TagPath], totals: dict[TagPath
     if len(headlines) != 1:
         return Regions()
     following = [block.path for block in blocks[headlines[0] :]]
-    opening = _below({following[0].parent}, paths)
+    opening = below({following[0].parent}, paths)
     opened = {block.path for block in blocks} & opening
     n_summary_chars = sum(totals[path].n_chars for path in opened if path.tag not in HEADINGS)
-    sequel = _below(_next_box(following, opening, stands_alone=not n_summary_chars), paths)
+    sequel = below(_next_box(following, opening, stands_alone=not n_summary_chars), paths)
     n_sequel_chars = sum(totals[path].n_chars for path in sequel.intersection(following))
     if n_summary_chars > min(MAX_SUMMARY_CHARS, n_sequel_chars / MIN_SEQUEL_RATIO):
         sequel = frozenset()
     if not (n_summary_chars or sequel) or not all(is_prose(path, totals[path]) for path in opened):
         return Regions()
 
-    around = _above(following[0])
-    aside = _below(_panels(paths, totals) - around, paths) | (totals.keys() - following)
-    declared = _below({path for path in around if path.tag == "article"}, paths)
+    around = above(following[0])
+    aside = below(_panels(paths, totals) - around, paths) | (totals.keys() - following)
+    declared = below({path for path in around if path.tag == "article"}, paths)
     return Regions(opening, sequel, aside - opening - sequel - declared)
 
 
@@ -55,7 +55,7 @@ def _next_box(following: list[TagPath], opening: Region, stands_alone: bool) ->
     next_text = next((path for path in following if path not in opening), None)
     if next_text is None or next_text.tag in HEADINGS:
         return set()
-    around, ahead = _above(following[0].parent), _above(next_text)
+    around, ahead = above(following[0].parent), above(next_text)
     left, entered = around - ahead, {path for path in ahead - around if path.parent in around}
     if any(path.tag in ("article", "main") for path in left):
         return set()
@@ -74,21 +74,3 @@ def _panels(paths: list[TagPath], totals: dict[TagPath, Totals]) -> set[TagPath]
 
 def _has_form(box: TagPath) -> bool:
     return any(child.tag == "form" for child in box.children.values())
-
-
-def _above(path: TagPath) -> Region:
-    """The path and all that lead to it."""
-    found = []
-    while path:
-        found.append(path)
-        path = path.parent
-    return frozenset(found)
-
-
-def _below(boxes: set[TagPath], paths: list[TagPath]) -> Region:
-    """These paths and all that lead through them."""
-    found = set(boxes)
-    for path in paths:
-        if path.parent in found:
-            found.add(path)
-    return frozenset(found)

@@ -5,9 +5,11 @@ comments have paths of their own with little of it per element. So for each page
 
 1. Length and punctuation are added up per root-to-leaf tag path, links apart.
 2. They are fused into one score from their ratios per block and per enclosing element.
-3. The scores are smoothed along the path tree, which lifts the headings, lists and quotations that
-   stand among the paragraphs, and between a headline's box and the one that carries its text on.
-4. The blocks of the paths that reach a share of the best score are the text. Beside a short article
+3. The markup weighs the scores, within fixed bounds. The best path is the *lead*, and whatever holds it is not
+   furniture, whatever it is called.
+4. The scores are smoothed along the path tree and along the page. That lifts the headings, lists, tables and code
+   that stand among the paragraphs, and joins a headline's box to the one that carries its text on.
+5. The blocks of the paths that reach a share of the best score are the text. Beside a short article
    a notice would reach it too, so paths on the article's outskirts need a larger share.
 
 A page needs no other page, so nothing is shuffled.
@@ -22,7 +24,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seamline.llm.documents import whole_text
-from seamline.llm.html_blocks import TagPath, Totals, is_prose, path_totals, read_blocks
+from seamline.llm.html_blocks import (
+    BLOCKS,
+    HEADINGS,
+    Block,
+    TagPath,
+    Totals,
+    above,
+    below,
+    is_prose,
+    path_totals,
+    read_blocks,
+)
 from seamline.llm.html_regions import Regions, find_regions
 from seamline.llm.tasks import map_slices
 
@@ -31,8 +44,16 @@ THRESHOLD = 0.4
 # What a path's score is multiplied by inside an article or main element, and beside the page's headline.
 BOOSTS = {"article": 6.0, "main": 6.0, "headline": 3.0}
 
+# What it is multiplied by inside an element that is marked as furniture, when the lead is sought. If the lead is
+# found elsewhere, the mark is confirmed and counts twice.
+MARK_WEIGHT = 0.25
+
+# To be the lead, a marked path without a heading must also beat this score, that of an unmarked line of 8 words.
+MIN_MARKED_LEAD = 8.0
+
 # Tags that only arrange a page. A score loses this much on its way down into one. It does so twice over
-# from the body, and into a named box of bare text, which is how notices are set among paragraphs.
+# from the body, and into a named box of bare text, which is how notices are set beside paragraphs. A box that
+# only wraps one thing loses nothing.
 LAYOUT_TAGS = {"center", "div", "fieldset", "header", "summary"}
 LAYOUT_DECAY = 0.5
 
@@ -62,16 +83,37 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """
     blocks, paths = read_blocks(html)
     totals = path_totals(blocks)
-    weights = _path_weights(paths, totals)
-    regions = find_regions([block for block in blocks if weights[block.path]], paths, totals)
-    weights |= {path: weights[path] * BOOSTS["headline"] for path in regions.sequel}
-    fused = {path: weights[path] * _fused_ratio(path, total) for path, total in totals.items()}
-    scores = _by_region(_smoothed(paths, totals, fused), regions)
-    best = max(scores.values(), default=0)
-    reaching = (path for path in totals if weights[path] and 0 < threshold * best <= scores[path])
-    # A paragraph that stands among the best ones is text however much of it is a link.
-    chosen = {path for path in reaching if is_prose(path, totals[path]) or path.tag == "p" and scores[path] == best}
-    return "\n".join(block.text for block in blocks if block.path in chosen)
+    scores = path_scores(blocks, paths, totals)
+    least = threshold * max(scores.values(), default=0)
+    return "\n".join(block.text for block in blocks if 0 < least <= scores.get(block.path, 0))
+
+
+def path_scores(blocks: list[Block], paths: list[TagPath], totals: dict[TagPath, Totals]) -> Scores:
+    """The weighted and smoothed score of every path that could be text."""
+    boosts = _boosts(paths)
+    fused = {path: boosts[path] * _fused_ratio(path, total) for path, total in totals.items()}
+    if (lead := _lead(fused, paths)) is None:
+        return {}
+    furniture = below({path for path in paths if path.marked} - above(lead), paths)
+    regions = find_regions([block for block in blocks if block.path not in furniture], paths, totals)
+    weights = {path: MARK_WEIGHT**2 if path in furniture else 1.0 for path in totals}
+    own = {path: score * weights[path] * BOOSTS["headline"] ** (path in regions.sequel) for path, score in fused.items()}
+    lent = _lent_by_tree(paths, totals, own, furniture)
+    scores = _by_region({path: max(own[path], weights[path] * lent[path]) for path in totals}, regions)
+
+    # Whatever stands between two of the best blocks is as good as they are.
+    best = max(scores.values())
+    strong = [n for n, block in enumerate(blocks) if scores[block.path] == best and _is_body_text(block.path, totals)]
+    flanked = {block.path for block in blocks[min(strong, default=0) : max(strong, default=0)]}
+    scores |= {path: max(scores[path], weights[path] * best) for path in flanked}
+    # Links are a menu unless they are flanked, a paragraph among the best, or in an article's own box of text.
+    box = _container(lead, totals[lead])
+    at_home = flanked | below({box} if any(path.tag == "article" for path in above(box)) else set(), paths)
+    return {
+        path: score
+        for path, score in scores.items()
+        if is_prose(path, totals[path]) or path in at_home or path.tag == "p" and score == best
+    }
 
 
 def _extract(threshold: float, batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -95,29 +137,42 @@ def _fused_ratio(path: TagPath, total: Totals) -> float:
     return math.sqrt(text_ratio * math.sqrt(1 + punctuation_ratio)) * is_prose(path, total)
 
 
-def _path_weights(paths: list[TagPath], totals: dict[TagPath, Totals]) -> Scores:
-    """What the markup says of each path: zero inside furniture, and more than one where articles usually are.
+def _is_body_text(path: TagPath, totals: dict[TagPath, Totals]) -> bool:
+    return path.tag != "h1" and is_prose(path, totals[path])
 
-    A wrapper around the article and most of the page is not furniture, whatever it is called.
-    """
-    n_chars, wraps_article = defaultdict(int), set()
-    for path in reversed(paths):
-        n_chars[path] += totals[path].n_chars if path in totals else 0
-        n_chars[path.parent] += n_chars[path]
-        if path.tag in ("h1", "main") or path in wraps_article:
-            wraps_article.update([path, path.parent])
 
-    weights, landmarks = {None: 1.0}, {None: set()}
+def _boosts(paths: list[TagPath]) -> Scores:
+    landmarks = {None: set()}
     for path in paths:
         has_headline = path.parent and any(child.tag == "h1" for child in path.children.values())
         landmarks[path] = landmarks[path.parent] | (BOOSTS.keys() & {path.tag, "headline" if has_headline else None})
-        is_wrapper = path in wraps_article and (path.tag in ("article", "h1") or 2 * n_chars[path] > n_chars[None])
-        is_furniture = path.furniture and not is_wrapper or not weights[path.parent]
-        weights[path] = 0.0 if is_furniture else math.prod(BOOSTS[landmark] for landmark in landmarks[path])
-    return weights
+    return {path: math.prod(BOOSTS[landmark] for landmark in landmarks[path]) for path in paths}
+
+
+def _lead(fused: Scores, paths: list[TagPath]) -> TagPath | None:
+    """The path that is most surely the article's, if there is any text but links and a little furniture."""
+    marked = below({path for path in paths if path.marked}, paths)
+    titled = {path.parent for path in fused if path.tag in HEADINGS}
+    weighted = {path: score * MARK_WEIGHT ** (path in marked) for path, score in fused.items() if score}
+    eligible = [
+        path
+        for path, score in weighted.items()
+        if path not in marked or score >= MIN_MARKED_LEAD or path.parent in titled and path.tag not in HEADINGS
+    ]
+    return max(eligible, key=weighted.get, default=None)
+
+
+def _decay(path: TagPath, totals: dict[TagPath, Totals], in_article: bool) -> float:
+    """What is left of a score on its way down into this path."""
+    if path.tag not in LAYOUT_TAGS and path.tag in BLOCKS:
+        return 1.0
+    if path.parent.parent is None or not (path.children or path.anonymous or in_article):
+        return LAYOUT_DECAY**2
+    only_wraps = path not in totals and sum(child.n_elements for child in path.children.values()) <= path.n_elements
+    return 1.0 if only_wraps else LAYOUT_DECAY
 
 
-def _smoothed(paths: list[TagPath], totals: dict[TagPath, Totals], scores: Scores) -> Scores:
+def _lent_by_tree(paths: list[TagPath], totals: dict[TagPath, Totals], scores: Scores, furniture: frozenset) -> Scores:
     """Give each score to its container, and let it flow from there to the paths inside."""
     held = defaultdict(float)
     for path, score in scores.items():
@@ -132,14 +187,13 @@ def _smoothed(paths: list[TagPath], totals: dict[TagPath, Totals], scores: Score
         if path.tag in GROUPING_TAGS and path.parent.parent:
             held[path.parent] = max(held[path.parent], held[path])
 
-    nearby = defaultdict(float)
+    nearby, declared = defaultdict(float), below({path for path in paths if path.tag == "article"}, paths)
     for path in paths[1:]:
-        apart = path.parent.parent is None or not (path.children or path.anonymous)
-        held[path] = max(held[path], held[path.parent] * LAYOUT_DECAY ** ((path.tag in LAYOUT_TAGS) * (1 + apart)))
+        held[path] = max(held[path], held[path.parent] * _decay(path, totals, path in declared))
         nearby[path] = max(best_below[path], nearby[path.parent])
     # A page's one headline often stands beside the element that holds the paragraphs, not inside it.
-    headlines = [path for path, score in scores.items() if path.tag == "h1" and score]
-    return {path: max(score, held[path], nearby[path] * (headlines == [path])) for path, score in scores.items()}
+    headlines = [path for path in scores if path.tag == "h1" and path not in furniture]
+    return {path: max(held[path], nearby[path] * (headlines == [path] and scores[path] > 0)) for path in scores}
 
 
 def _by_region(scores: Scores, regions: Regions) -> Scores:

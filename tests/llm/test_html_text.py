@@ -1,9 +1,16 @@
+import random
+import re
+from html import unescape
+
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from seamline.llm import html_marks, html_text
 from seamline.llm.html_text import extract_text, main_text
 from tests.comparison import plan_text, rows
+from tests.llm import plain_html
 from tests.llm.corpora import prose, with_clashing_columns
 
 PAGES = "page_id long, url string, html string"
@@ -82,6 +89,95 @@ def test_a_paragraph_of_the_article_may_be_mostly_a_link():
     assert main_text(html) == f"{PARAGRAPHS[0]}\nSee the whole of this report"
 
 
+TEN = [prose(("paragraph", number), 40) for number in range(10)]
+
+
+def paragraphs(texts: list[str]) -> str:
+    return "".join(f"<p>{text}</p>" for text in texts)
+
+
+def on_a_site(content: str) -> str:
+    return f"<nav><ul>{LINKS}</ul></nav>{content}<footer>{NOTICE}</footer>"
+
+
+@pytest.mark.parametrize("n_paragraphs", [1, 10])
+@pytest.mark.parametrize(
+    "page",
+    [
+        on_a_site('<main><article class="post tag-social-media">{}</article></main>'),
+        on_a_site('<div class="content no-sidebar">{}</div>'),
+        on_a_site('<div class="sidebar-layout"><div class="widget">{}</div></div>'),
+        f"<form>{on_a_site('<div>{}</div>')}</form>",
+        f"<form>{on_a_site('<article>{}</article>')}</form>",
+    ],
+    ids=range(5),
+)
+def test_the_ratios_overrule_a_mark_on_the_article(page, n_paragraphs):
+    texts = TEN[:n_paragraphs]
+    assert main_text(page.format(f"<h2>The headline</h2>{paragraphs(texts)}")) == "\n".join(["The headline", *texts])
+
+
+@pytest.mark.parametrize("n_before", [2, 8])
+@pytest.mark.parametrize("box", ["div id", "div class", "section id"])
+@pytest.mark.parametrize("name", ["binary-search", "related-work", "side-effects"])
+def test_a_section_named_after_its_subject_stays(name, box, n_before):
+    section = f'<{box}="{name}"><h2>Part</h2>{paragraphs(TEN[n_before:])}</{box.split()[0]}>'
+    page = on_a_site(f"<article><h1>The headline</h1>{paragraphs(TEN[:n_before])}{section}</article>")
+    assert main_text(page) == "\n".join(["The headline", *TEN[:n_before], "Part", *TEN[n_before:]])
+
+
+@pytest.mark.parametrize(("box", "n_before"), [("article", 0), ("article", 5), ("article", 10), ("div", 5)])
+@pytest.mark.parametrize(
+    ("insert", "lines"),
+    [
+        ('<div class="x"><div class="y"><pre>a = 1 <span class="comment"># one</span></pre></div></div>', ["a = 1 # one"]),
+        ("<div><div><table><tr><th>Year<td>2025</table></div></div>", ["Year", "2025"]),
+        ('<div class="formula">E = mc2</div>', ["E = mc2"]),
+        ('<ul><li><a href="/a">First source</a><li><a href="/b">Second</a></ul>', ["First source", "Second"]),
+        ("<code-sample><p>Boxed <my-time>today</my-time>.</p></code-sample>", ["Boxed today."]),
+        ('<p>Before <span class="ad">Buy <span>it</span> now!</span> and after.</p>', ["Before and after."]),
+        ('<span class="ad">Buy now, pay later.</span>', []),
+        (f'<ins class="advert">{NOTICE}</ins>', []),
+        (f'<comment-list class="comments">{comments("<div>", "</div>")}</comment-list>', []),
+        (f"<reader-comments>{paragraphs(TEN)}</reader-comments>", []),
+        (f'<div class="related-posts"><h3>Related</h3><ul>{LINKS}</ul></div>', []),
+    ],
+    ids=range(11),
+)
+def test_what_stands_in_an_article(insert, lines, box, n_before):
+    before, after = TEN[:n_before], TEN[n_before:]
+    page = on_a_site(f"<{box}><h1>The headline</h1>{paragraphs(before)}{insert}{paragraphs(after)}</{box}>")
+    assert main_text(page) == "\n".join(["The headline", *before, *lines, *after])
+
+
+def test_the_sample_pages_need_no_word_list(larger_folder, monkeypatch):
+    monkeypatch.setattr(html_marks, "FURNITURE_WORDS", set())
+    for page in pq.read_table(f"{larger_folder}/pages.parquet")["html"].to_pylist():
+        blocks = re.split("</?(?:p|h1|br)>", page.partition("<article>")[2].partition("</article>")[0])
+        lines = (" ".join(unescape(block.replace("<b>", "")).split()) for block in blocks)
+        assert main_text(page) == "\n".join(filter(None, lines))
+
+
+@pytest.mark.parametrize("layout", ["meaningless names", "numbered names", "no names", "table"])
+def test_without_any_hint_the_ratios_alone_find_the_article(layout, monkeypatch):
+    monkeypatch.setattr(html_text, "BOOSTS", dict.fromkeys(html_text.BOOSTS, 1.0))
+    monkeypatch.setattr(html_text, "MARK_WEIGHT", 1.0)
+    page = LAYOUTS[layout].replace("h1>", "h2>")
+    assert main_text(page) == EXPECTED
+    monkeypatch.setattr(html_text, "_fused_ratio", lambda *_: 1.0)
+    assert main_text(page) != EXPECTED
+
+
+def test_a_plain_version_of_the_scoring_agrees():
+    shares = []
+    for seed in range(300):
+        page = plain_html.random_page(random.Random(seed))
+        expected = plain_html.main_text(page)
+        assert main_text(page) == expected
+        shares.append(len(expected) / len(re.sub("<.*?>", "", page)))
+    assert sum(0.2 < share < 0.9 for share in shares) > 100
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
