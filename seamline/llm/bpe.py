@@ -59,7 +59,7 @@ def encode(
     repeat, and repeated rows each get a result. Other columns are ignored, and an empty table gives an
     empty result.
     """
-    shared = _broadcast(docs, vocabulary)
+    shared = broadcast_vocabulary(docs, vocabulary)
     texts = docs.select(F.struct(*map(as_column, keep)).alias("row"), whole_text())
     schema = _schema(texts.select("row"), "token_ids array<int>")
     is_long = F.length("text") > chunking.stride + chunking.overlap
@@ -77,7 +77,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     names = encoded.drop("decoded").columns
     # Arrow functions cannot take a column with a dot in its name.
     plain = encoded.drop("decoded").toDF(*(name if name == "token_ids" else f"c{n}" for n, name in enumerate(names)))
-    add_bytes = partial(_decode_ids, _broadcast(encoded, vocabulary))
+    add_bytes = partial(_decode_ids, broadcast_vocabulary(encoded, vocabulary))
     return map_slices(plain, add_bytes, _schema(plain, "decoded binary"), "token_ids").toDF(*names, "decoded")
 
 
@@ -179,7 +179,8 @@ def _decode_ids(vocabulary: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch.append_column("decoded", vocabulary.value.decode(batch["token_ids"]))
 
 
-def _broadcast(df: DataFrame, vocabulary: Vocabulary) -> Broadcast:
+def broadcast_vocabulary(df: DataFrame, vocabulary: Vocabulary) -> Broadcast:
+    """Send a vocabulary of checked size to the executors of ``df``."""
     if vocabulary.size > MAX_VOCABULARY:
         raise ValueError(f"a vocabulary of {vocabulary.size} tokens is too large to broadcast")
     return df.sparkSession.sparkContext.broadcast(vocabulary)

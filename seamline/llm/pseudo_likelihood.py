@@ -1,205 +1,229 @@
-"""Scoring documents by masked pseudo-likelihood: how well each word is predicted from both its sides.
+"""Scoring documents by masked pseudo-likelihood: how well each token is predicted from both its sides.
 
-The model is learnt from the corpus itself.
+Tokens are byte-level subwords. They spell any text exactly, so the network itself predicts all of every text,
+and no word is ever unknown. The model is learnt from the corpus.
 
-1. All words of all documents are counted. The commonest get a symbol each. Every other word belongs to
-   the symbol for its ending, and has its exact share of that symbol's count, so probabilities sum to one
-   over the corpus's whole vocabulary. The table of counts stays distributed and grows with the corpus.
-2. The corpus is divided among a few rounds. In each, every task trains a copy of the network on masked
-   words of its documents, and the changes are averaged in a tree.
-3. A document's score is the sum, over all its words, of the word's log-probability given its neighbours.
+1. All documents are encoded once and their tokens counted. The counts shape the network's output layer.
+2. A hash of its text deals each document to a *round* and a *worker*, whose numbers follow from the corpus's size.
+   In a round, every worker trains a copy of the network on masked tokens of its documents, in the order of their
+   hashes, and the changes are merged in a fixed tree. So neither files nor partitions have a say in the model.
+3. A document's score is the sum, over all its tokens, of the token's log-probability given its neighbours.
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import Broadcast, TaskContext
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seamline.llm.bpe import broadcast_vocabulary
+from seamline.llm.byte_pairs import Vocabulary
 from seamline.llm.documents import whole_text
-from seamline.llm.ragged import Ragged, runs
-from seamline.llm.shingles import MULTIPLIER, hash_each, hashed_words
-from seamline.llm.tasks import map_slices, slices
+from seamline.llm.ragged import Ragged
+from seamline.llm.subwords import id_type, subword_ids
+from seamline.llm.tasks import FREE_SHUFFLES, slices
 from seamline.llm.window_network import Network
 from seamline.scratch import release, stage
+from seamline.session import configured
 from seamline.tasks import Batches, map_partitions
 
-# A word's key is a hash whose lowest bits stand for its last three bytes.
-ENDING_BITS = 10
-N_ENDINGS = 1 << ENDING_BITS
+# Encoding and scoring work once per distinct word or token of a slice, so large slices are cheaper.
+SLICE_BYTES = 8 << 20
 
-COUNTING_BYTES = 32 << 20
+# A worker shuffles the examples of so many bytes of token ids at a time.
+SHUFFLING_BYTES = 2 << 20
+
+# So many workers' changes are added at a time.
 FAN_IN = 16
 
+# For the ``rows`` of parameters that changed, ``figures`` has the gain in squared gradient and the change times that.
+_CHANGE = "worker int, rows binary, figures binary"
+_SCORES = "doc_id long, n_tokens long, log_likelihood double"
+
 
 @dataclass(frozen=True)
 class Training:
-    """``n_words`` and ``width`` fix the size of what is broadcast: about 2 MB with these values.
+    """In each of the ``epochs``, ``mask_rate`` of the tokens of every distinct text are masked and predicted.
 
-    In each of the ``epochs``, ``mask_rate`` of the words of every document are masked and predicted.
+    The network is broadcast, and has twice ``width`` numbers per token of the vocabulary. A worker reads about
+    ``worker_bytes`` of text between two merges, and more once both rounds and workers are at their most.
     """
 
-    n_words: int = 16_384
     radius: int = 2
     width: int = 16
     mask_rate: float = 0.15
     epochs: int = 1
-    rounds: int = 3
     batch_size: int = 512
     learning_rate: float = 0.5
+    worker_bytes: int = 2 << 20
+    min_rounds: int = 8
+    max_rounds: int = 512
+    max_workers: int = 8192
     seed: int = 0
 
+    def schedule(self, n_bytes: int) -> tuple[int, int]:
+        """The rounds and workers for a corpus of this size. Both grow with its square root."""
+        n_shares = max(math.ceil(n_bytes / self.worker_bytes), 1)
+        n_rounds = min(max(math.isqrt(n_shares), self.min_rounds), n_shares, self.max_rounds)
+        return n_rounds, min(math.ceil(n_shares / n_rounds), self.max_workers)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``rare_words`` has the ``count`` of each ``word`` that is not among the ``common_words``."""
-
-    common_words: pa.Array
-    ending_counts: np.ndarray
-    rare_words: DataFrame
+    vocabulary: Vocabulary
     network: Network
 
 
-def train(docs: DataFrame, training: Training = Training()) -> LanguageModel:
-    """Learn from the ``text`` of all rows. The same seed and the same partitions give the same model."""
-    texts = docs.select(whole_text())
-    partial_counts = map_partitions(texts, _count_words, "word long, count long")
-    counts = stage(partial_counts.groupBy("word").agg(F.sum("count").alias("count")))
-    common = _commonest(counts, training.n_words)
-    last = common.to_pylist()[-1] if common.num_rows else {"count": 0, "word": 0}
-    rare_words = counts.where("count < {count} OR count = {count} AND word > {word}".format(**last))
+def train(docs: DataFrame, vocabulary: Vocabulary, training: Training = Training()) -> LanguageModel:
+    """Learn from the ``text`` of all rows. The same texts give the same model, in any order and partitions.
 
-    ending_counts = np.zeros(N_ENDINGS)
-    for ending, count in rare_words.groupBy(F.pmod("word", F.lit(N_ENDINGS))).sum("count").collect():
-        ending_counts[ending] = count
-    symbol_counts = np.concatenate([ending_counts, common["count"].to_numpy()])
-    network = Network.untrained(symbol_counts, training.radius, training.width, training.seed)
-    common_words = common["word"].combine_chunks()
-    for step in range(training.epochs * training.rounds):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(training.rounds)) == step % training.rounds)
-        network = _train_round(share, common_words, network, training, step)
-    return LanguageModel(common_words, ending_counts, rare_words, network)
+    Null and empty texts add nothing. Equal texts and repeated rows all enter the counts, and are trained on once.
+    Texts of any length are read whole, and other columns are ignored. Without any text, all tokens are equally likely.
+    """
+    encoded, network = _encode_and_train(docs.select(F.lit(None).alias("doc_id"), "text"), vocabulary, training)
+    release(encoded)
+    return LanguageModel(vocabulary, network)
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """For every row: ``doc_id``, ``n_tokens``, ``log_likelihood`` in nats and ``pseudo_perplexity``.
 
-    Tokens are the words, with A to Z in lower case. One that the model never saw is taken to have been
-    seen half a time. A null or wordless text has likelihood 0 and a null perplexity. Equal texts tie. Ids
-    may be null or repeat, and repeated rows each get a result. Texts of any length are scored whole.
-    Other columns are ignored, and an empty table gives an empty result.
+    A null or empty text has likelihood 0 and a null perplexity. Equal texts tie, up to rounding. Ids may be null
+    or repeat, and repeated rows each get a result. Texts of any length are scored whole. Other columns are
+    ignored, and an empty table gives an empty result. Nothing is shuffled.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.common_words, model.ending_counts, model.network))
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text())
-    schema = "doc_id long, n_tokens long, of_symbols double, rare array<long>"
-    scored = map_slices(texts, partial(_score_symbols, shared), schema)
-    scored = stage(scored.withColumn("row", F.monotonically_increasing_id()))
-
-    # No key is hot here: each of these words is rarer than all of the common ones.
-    counted = scored.select("row", F.explode("rare").alias("word")).join(model.rare_words, "word", "left")
-    of_words = counted.groupBy("row").agg(F.expr("sum(bigint(ln(nvl(count, 0.5D)) * 1e9)) / 1e9 AS of_words"))
-    result = stage(
-        scored.join(of_words, "row", "left")
-        .selectExpr("doc_id", "n_tokens", "of_symbols + nvl(of_words, 0) AS log_likelihood")
-        .selectExpr("*", "exp(try_divide(-log_likelihood, n_tokens)) AS pseudo_perplexity")
+    return _scores(_encoded(docs, model.vocabulary), model.network)
+
+
+def train_and_score(docs: DataFrame, vocabulary: Vocabulary, training: Training = Training()) -> DataFrame:
+    """``score`` under the model that ``train`` learns from the same rows, encoding them once. The result is staged."""
+    encoded, network = _encode_and_train(docs, vocabulary, training)
+    scores = stage(_scores(encoded, network))
+    release(encoded)
+    return scores
+
+
+def _encoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(whole_text()).alias("draw"), whole_text())
+    encode = partial(_encode, broadcast_vocabulary(docs, vocabulary))
+    return map_partitions(texts, encode, "doc_id long, draw long, tokens binary")
+
+
+def _encode(vocabulary: Broadcast, batches: Batches) -> Batches:
+    for batch in slices(batches, size=SLICE_BYTES):
+        yield batch.drop_columns("text").append_column("tokens", subword_ids(batch["text"], vocabulary.value).to_binary())
+
+
+def _encode_and_train(docs: DataFrame, vocabulary: Vocabulary, training: Training) -> tuple[DataFrame, Network]:
+    n_rounds, n_workers = training.schedule(docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0)
+    dealt = _encoded(docs, vocabulary).selectExpr(
+        "*", f"int(pmod(draw >> 32, {n_workers})) AS worker", f"int(pmod(draw & {2**32 - 1}, {n_rounds})) AS round"
     )
-    release(scored)
-    return result
+    encoded = stage(dealt, partition_by=["round"])
+    network = Network.untrained(_counts(encoded, vocabulary.size), training.radius, training.width, training.seed)
+    squares = np.ones(len(network.parameters), np.float32)
+    with configured(docs.sparkSession, FREE_SHUFFLES):
+        for step in range(training.epochs * n_rounds):
+            texts = encoded.where(F.col("round") == step % n_rounds).select("draw", "worker", "tokens")
+            rows, figures = _train_round(texts, n_workers, network, squares, training, step)
+            network.parameters[rows] += figures[:, 1:] / figures[:, :1]
+            squares[rows] += figures[:, 0] / n_workers
+    return encoded, network
+
+
+def _counts(encoded: DataFrame, n_tokens: int) -> np.ndarray:
+    def count(batches: Batches) -> Batches:
+        counts = np.zeros(n_tokens, np.int64)
+        for batch in slices(batches, "tokens"):
+            counts += np.bincount(Ragged.from_binary(batch["tokens"], id_type(n_tokens)).values, minlength=n_tokens)
+        yield pa.record_batch({"token": np.flatnonzero(counts), "n": counts[counts > 0]})
+
+    seen = map_partitions(encoded.select("tokens"), count, "token long, n long").groupBy("token").sum("n").toArrow()
+    return np.bincount(seen[0].to_numpy(), seen[1].to_numpy(), n_tokens)
+
+
+def _train_round(
+    texts: DataFrame, n_workers: int, network: Network, squares: np.ndarray, training: Training, step: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of all workers' changes. Copies of a text are merged before they could swamp a worker."""
+    shared = texts.sparkSession.sparkContext.broadcast((network, squares))
+    dealt = texts.dropDuplicates(["draw"]).repartitionById(n_workers, "worker").sortWithinPartitions("worker", "draw")
+    changes = map_partitions(dealt, partial(_train_workers, shared, training, step), _CHANGE)
+    while n_workers > FAN_IN:
+        n_workers = math.ceil(n_workers / FAN_IN)
+        gathered = changes.repartitionById(n_workers, F.expr(f"int(worker DIV {FAN_IN})")).sortWithinPartitions("worker")
+        changes = map_partitions(gathered, partial(_add_neighbours, network.parameters.shape), _CHANGE)
+    total = _added(changes.toArrow().sort_by("worker").to_pylist(), network.parameters.shape)
+    shared.destroy()
+    return total
 
 
-def _commonest(counts: DataFrame, n_words: int) -> pa.Table:
-    """A histogram by powers of two rules most words out first, so that few reach the one task that ranks them."""
-    histogram = counts.groupBy(F.length(F.bin("count")).alias("n_bits")).agg(F.count("*")).collect()
-    n_passed, least = 0, 1
-    for n_bits, n_more in sorted(histogram, reverse=True):
-        if n_passed < n_words:
-            n_passed, least = n_passed + n_more, 1 << n_bits - 1
-    return counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(n_words).toArrow()
+def _train_workers(shared: Broadcast, training: Training, step: int, batches: Batches) -> Batches:
+    """A worker's change to a row of parameters weighs as much as it learnt there, so rare tokens are not diluted."""
+    start, first_squares = shared.value
+    for worker, texts in groupby(_rows(batches, "tokens"), itemgetter("worker")):
+        network, squares = start.with_parameters(start.parameters.copy()), first_squares.copy()
+        random = np.random.default_rng([training.seed, step, worker])
+        for packed in _gathered(text["tokens"] for text in texts):
+            spaced, places = network.windows(Ragged.from_binary(packed, id_type(network.n_symbols)))
+            masked = random.permutation(places[random.random(len(places), np.float32) < training.mask_rate])
+            for first in range(0, len(masked), training.batch_size):
+                network.learn(spaced, masked[first : first + training.batch_size], training.learning_rate, squares)
+        rows = np.flatnonzero(squares > first_squares)
+        gains = (squares - first_squares)[rows, None]
+        yield _change_row(worker, rows, np.hstack([gains, gains * (network.parameters[rows] - start.parameters[rows])]))
 
 
-def _word_keys(words: pa.BinaryArray) -> np.ndarray:
-    spelt = Ragged.from_binary(words)
-    padded, endings = np.append(spelt.values, np.zeros(3, np.uint8)), np.zeros(len(words), np.uint64)
-    for back in (1, 2, 3):
-        endings = endings << 8 | padded[spelt.offsets[1:] - back] * (spelt.lengths >= back)
-    return (hash_each(words) << ENDING_BITS | endings * MULTIPLIER >> 64 - ENDING_BITS).view(np.int64)
+def _gathered(texts: Iterable[bytes]) -> Iterator[pa.BinaryArray]:
+    """Runs of about ``SHUFFLING_BYTES``. Unlike Arrow's batches, they end where the texts alone say."""
+    run, n_bytes = [], 0
+    for text in texts:
+        run.append(text)
+        if (n_bytes := n_bytes + len(text)) >= SHUFFLING_BYTES:
+            yield pa.array(run, pa.binary())
+            run, n_bytes = [], 0
+    yield pa.array(run, pa.binary())
 
 
-def _symbols(keys: np.ndarray, common_words: pa.Array) -> np.ndarray:
-    """The endings are the first symbols, and the common words follow."""
-    places = pc.index_in(keys, common_words).fill_null(-1).to_numpy()
-    return np.where(places < 0, keys & N_ENDINGS - 1, N_ENDINGS + places)
+def _add_neighbours(shape: tuple[int, int], batches: Batches) -> Batches:
+    for group, changes in groupby(_rows(batches, "figures"), lambda change: change["worker"] // FAN_IN):
+        yield _change_row(group, *_added(changes, shape))
 
 
-def _count_words(batches: Batches) -> Batches:
-    for large in slices(batches, size=COUNTING_BYTES):
-        keys = np.concatenate([hashed_words(batch["text"], _word_keys).values for batch in slices([large])])
-        keys.sort()
-        yield pa.record_batch(list(runs(keys)), ["word", "count"])
+def _added(changes: Iterable[dict], shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    n_rows, width = shape
+    total = np.zeros((n_rows, 1 + width), np.float32)
+    for change in changes:
+        total[np.frombuffer(change["rows"], np.int32)] += np.frombuffer(change["figures"], (np.float32, 1 + width))
+    rows = np.flatnonzero(total[:, 0])
+    return rows, total[rows]
 
 
-def _train_round(texts: DataFrame, common_words: pa.Array, network: Network, training: Training, step: int) -> Network:
-    shared = texts.sparkSession.sparkContext.broadcast((common_words, network))
-    schema = "task long, n_examples long, change binary"
-    changes = map_partitions(texts, partial(_train_copy, shared, training, step), schema)
-    for _ in range(math.ceil(math.log(texts.rdd.getNumPartitions() + 1, FAN_IN))):
-        gathered = changes.repartition(F.expr(f"task div {FAN_IN}")).sortWithinPartitions("task")
-        changes = map_partitions(gathered, _average_changes, schema)
-    _, change = _weighted_mean(changes.toArrow().to_pylist())
-    shared.destroy()
-    return network.with_parameters(network.parameters + change.reshape(-1, network.width)) if len(change) else network
-
-
-def _train_copy(shared: Broadcast, training: Training, step: int, batches: Batches) -> Batches:
-    common_words, start = shared.value
-    network = start.with_parameters(start.parameters.copy())
-    task = TaskContext.get().partitionId()
-    random = np.random.default_rng([training.seed, step, task])
-    squares, n_examples = np.ones(len(network.parameters), np.float32), 0
-    for batch in slices(batches):
-        symbols = hashed_words(batch["text"], lambda words: _symbols(_word_keys(words), common_words))
-        spaced, places = network.windows(symbols)
-        masked = random.permutation(places[random.random(len(places)) < training.mask_rate])
-        for first in range(0, len(masked), training.batch_size):
-            network.learn(spaced, masked[first : first + training.batch_size], training.learning_rate, squares)
-        n_examples += len(masked)
-    if n_examples:
-        yield _change_row(task, n_examples, network.parameters - start.parameters)
-
-
-def _average_changes(batches: Batches) -> Batches:
-    rows = (row for batch in slices(batches, "change") for row in batch.to_pylist())
-    for group, members in groupby(rows, lambda row: row["task"] // FAN_IN):
-        yield _change_row(group, *_weighted_mean(members))
-
-
-def _weighted_mean(changes: Iterable[dict]) -> tuple[int, np.ndarray]:
-    changes = sorted(changes, key=lambda row: row["task"])
-    n_examples = sum(row["n_examples"] for row in changes)
-    shares = (np.frombuffer(row["change"], np.float16) * np.float32(row["n_examples"] / n_examples) for row in changes)
-    return n_examples, sum(shares) if changes else np.empty(0, np.float32)
-
-
-def _change_row(task: int, n_examples: int, change: np.ndarray) -> pa.RecordBatch:
-    packed = change.astype(np.float16).tobytes()
-    return pa.record_batch({"task": [task], "n_examples": [n_examples], "change": [packed]})
-
-
-def _score_symbols(shared: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """All of a text's likelihood but the counts of its rare words, which are looked up by a join."""
-    common_words, ending_counts, network = shared.value
-    words = hashed_words(batch["text"], _word_keys)
-    symbols = _symbols(words.values, common_words)
-    is_rare = symbols < N_ENDINGS
-    chances = network.log_probabilities(*network.windows(Ragged(symbols, words.offsets)))
-    chances[is_rare] -= np.log(np.maximum(ending_counts, 1))[symbols[is_rare]]
-    totals = np.bincount(words.rows, chances, len(words)).astype(float)
-    columns = [batch["doc_id"], words.lengths, totals, words.where(is_rare).to_lists()]
-    return pa.record_batch(columns, ["doc_id", "n_tokens", "of_symbols", "rare"])
+def _change_row(worker: int, rows: np.ndarray, figures: np.ndarray) -> pa.RecordBatch:
+    columns = pa.array([worker], pa.int32()), [rows.astype(np.int32).tobytes()], [figures.tobytes()]
+    return pa.record_batch(list(columns), ["worker", "rows", "figures"])
+
+
+def _rows(batches: Batches, large_column: str) -> Iterator[dict]:
+    return (row for batch in slices(batches, large_column) for row in batch.to_pylist())
+
+
+def _scores(encoded: DataFrame, network: Network) -> DataFrame:
+    shared = encoded.sparkSession.sparkContext.broadcast(network)
+    scored = map_partitions(encoded.select("doc_id", "tokens"), partial(_score_texts, shared), _SCORES)
+    return scored.selectExpr("*", "exp(try_divide(-log_likelihood, n_tokens)) AS pseudo_perplexity")
+
+
+def _score_texts(shared: Broadcast, batches: Batches) -> Batches:
+    network = shared.value
+    for batch in slices(batches, "tokens", SLICE_BYTES // 2):
+        tokens = Ragged.from_binary(batch["tokens"], id_type(network.n_symbols))
+        totals = tokens.sums(network.log_probabilities(*network.windows(tokens)))
+        yield pa.record_batch([batch["doc_id"], tokens.lengths, totals], ["doc_id", "n_tokens", "log_likelihood"])

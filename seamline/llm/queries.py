@@ -89,8 +89,7 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def fluency_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's pseudo-likelihood under a model of the whole corpus."""
-    docs = read_table(spark, folder, "documents")
-    return pseudo_likelihood.score(docs, pseudo_likelihood.train(docs))
+    return pseudo_likelihood.train_and_score(read_table(spark, folder, "documents"), standard_vocabulary())
 
 
 def license_labels(spark: SparkSession, folder: str) -> DataFrame:

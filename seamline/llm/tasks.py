@@ -13,6 +13,9 @@ from seamline.tasks import Batches, map_partitions
 
 BATCH_BYTES = 2 << 20
 
+# For operators that stage or gather every step's result: its shuffle files need not wait for a garbage collection.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def map_slices(
     df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str, column: str = "text"

@@ -9,19 +9,20 @@ from __future__ import annotations
 
 import heapq
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 
-from seamline.llm.ragged import Ragged, ranges
+from seamline.llm.ragged import Ragged, offsets_of, ranges, runs
 
 # No symbol is placed in the tree as rarer than this, which bounds the tree's depth.
 MIN_SHARE = 2.0**-22
 
-# With that depth, this keeps the product of a symbol's odds finite.
+# No turn is taken to be less likely than this says, which keeps its odds finite.
 MAX_LOG_ODDS = 20
 
 # So many symbols are scored at a time, which keeps the working arrays in the processor's cache.
-STEP = 512
+STEP = 2048
 
 
 @dataclass(frozen=True)
@@ -48,24 +49,32 @@ class Network:
         nodes[:, 0] = biases
         return network
 
+    @property
+    def n_symbols(self) -> int:
+        return len(self.turns)
+
     def windows(self, texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
         """The texts' symbols with their edges marked, and the place of every symbol in that."""
-        spaced, starts = texts.padded(self.radius, len(self.turns))
+        spaced, starts = texts.padded(self.radius, self.n_symbols)
         return spaced, ranges(starts, texts.lengths)
 
     def log_probabilities(self, spaced: np.ndarray, places: np.ndarray) -> np.ndarray:
-        """Of the symbol at each place, given its neighbours."""
+        """Of the symbol at each place, given its neighbours. All places of one symbol share one matrix product."""
         *_, nodes = self._layers()
         against_turn = np.stack([nodes, -nodes], axis=1).reshape(-1, self.width)
-        one_in = np.empty(len(places))
+        by_symbol = np.argsort(spaced[places], kind="stable")
+        result = np.empty(len(places))
         for first in range(0, len(places), STEP):
-            some = places[first : first + STEP]
+            chosen = by_symbol[first : first + STEP]
+            some = places.take(chosen)
             *_, hidden = self._hidden(spaced, some)
-            turns = self.turns.take(spaced[some])
-            log_odds = _dot(against_turn.take(turns.values, axis=0), hidden.repeat(turns.lengths, axis=0))
-            of_turns = 1 + np.exp(np.minimum(log_odds, MAX_LOG_ODDS))
-            one_in[first : first + STEP] = np.multiply.reduceat(of_turns.astype(float), turns.offsets[:-1])
-        return -np.log(one_in)
+            symbols, lengths = runs(spaced.take(some))
+            surprises = [
+                _surprise(against_turn[self.turns[symbol]] @ hidden[start:stop].T)
+                for symbol, (start, stop) in zip(symbols.tolist(), pairwise(offsets_of(lengths).tolist()))
+            ]
+            result[chosen] = -np.concatenate(surprises)
+        return result
 
     def with_parameters(self, parameters: np.ndarray) -> Network:
         return replace(self, parameters=parameters)
@@ -79,7 +88,7 @@ class Network:
         chances_of_first = 1 / (1 + np.exp(np.minimum(-_dot(nodes, repeated), MAX_LOG_ODDS)))
         errors = ((turns.values & 1).astype(np.float32) - chances_of_first)[:, None]
         towards_hidden = np.add.reduceat(errors * nodes, turns.offsets[:-1]) * (np.abs(hidden) < 1)
-        first_weight, first_node = len(self.turns) + 1, len(self.turns) + 1 + len(weights)
+        first_weight, first_node = self.n_symbols + 1, self.n_symbols + 1 + len(weights)
         for rows, gradients in (
             _added_by_row(neighbours.ravel(), (towards_hidden @ weights.T).reshape(-1, self.width)),
             (first_weight + np.arange(len(weights)), inputs.T @ towards_hidden),
@@ -90,29 +99,36 @@ class Network:
 
     def _layers(self) -> tuple[np.ndarray, ...]:
         """Views of the embeddings, the hidden layer's weights and the tree's nodes."""
-        first_weight = len(self.turns) + 1
+        first_weight = self.n_symbols + 1
         first_node = first_weight + 2 * self.radius * self.width
         return self.parameters[:first_weight], self.parameters[first_weight:first_node], self.parameters[first_node:]
 
     def _hidden(self, spaced: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, ...]:
         """The neighbours, their embeddings and the hidden layer, whose first unit is one and so carries the biases."""
         embeddings, weights, _ = self._layers()
-        neighbours = spaced[places[:, None] + [*range(-self.radius, 0), *range(1, self.radius + 1)]]
+        neighbours = np.empty((len(places), 2 * self.radius), np.intp)
+        for column, distance in enumerate([*range(-self.radius, 0), *range(1, self.radius + 1)]):
+            neighbours[:, column] = spaced.take(places + distance)
         inputs = embeddings.take(neighbours.ravel(), axis=0).reshape(len(places), -1)
         hidden = np.clip(inputs @ weights, -1, 1)
         hidden[:, 0] = 1
         return neighbours, inputs, hidden
 
 
+def _surprise(odds_against: np.ndarray) -> np.ndarray:
+    """Minus the log-probability of taking all turns of a column, from the log odds against each."""
+    return np.log(1 + np.exp(np.minimum(odds_against, MAX_LOG_ODDS))).sum(axis=0)
+
+
 def _dot(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.einsum("ij,ij->i", left, right)
 
 
 def _added_by_row(rows: np.ndarray, gradients: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows, and the sum of each one's gradients."""
-    present = np.bincount(rows) > 0
-    distinct, width = np.flatnonzero(present), gradients.shape[1]
-    slots = np.empty(len(present), np.intp)
+    slots, places = np.empty(int(rows.max()) + 1, np.intp), np.arange(len(rows))
+    slots[rows] = places
+    distinct, width = rows[slots[rows] == places], gradients.shape[1]
     slots[distinct] = width * np.arange(len(distinct))
     totals = np.zeros(width * len(distinct), np.float32)
     np.add.at(totals, (slots[rows, None] + np.arange(width)).ravel(), gradients.ravel())

@@ -3,13 +3,18 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from seamline.llm.pseudo_likelihood import Training, score, train
+from seamline.llm.pseudo_likelihood import FAN_IN, Training, score, train, train_and_score
+from seamline.llm.queries import standard_vocabulary
 from seamline.llm.ragged import Ragged
-from seamline.llm.window_network import Network
+from seamline.llm.subwords import subword_ids
+from seamline.llm.window_network import MIN_SHARE, Network
 from tests.comparison import rows
-from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose, words_of
+from tests.llm.corpora import ODD_ROWS, documents, odd_documents, prose
 
 
 @pytest.fixture
@@ -19,6 +24,32 @@ def network():
     return untrained.with_parameters(noise.astype(np.float32))
 
 
+@pytest.fixture(scope="module")
+def vocabulary():
+    return standard_vocabulary()
+
+
+def ids_of(texts, vocabulary):
+    return subword_ids(pa.array([text or "" for text in texts], pa.string()), vocabulary).to_lists().to_pylist()
+
+
+def plain_log_likelihood(network, ids):
+    """The network's arithmetic, token by token and turn by turn."""
+    n_inputs, edge = 2 * network.radius * network.width, network.n_symbols
+    weights = network.parameters[edge + 1 :][:n_inputs].tolist()
+    padded, total = [edge] * network.radius + ids + [edge] * network.radius, 0.0
+    for at, token in enumerate(ids):
+        window = padded[at : at + 2 * network.radius + 1]
+        del window[network.radius]
+        inputs = [x for neighbour in window for x in network.parameters[neighbour].tolist()]
+        sums = [sum(x * row[unit] for x, row in zip(inputs, weights)) for unit in range(1, network.width)]
+        hidden = [1.0, *(max(-1.0, min(1.0, value)) for value in sums)]
+        for node, to_first in (divmod(turn, 2) for turn in network.turns[token].tolist()):
+            log_odds = sum(h * w for h, w in zip(hidden, network.parameters[edge + 1 + n_inputs + node].tolist()))
+            total -= math.log1p(math.exp(-log_odds if to_first else log_odds))
+    return total
+
+
 def chances(network, *texts):
     return network.log_probabilities(*network.windows(Ragged.of(np.concatenate(texts), list(map(len, texts)))))
 
@@ -47,36 +78,65 @@ def test_a_step_follows_the_gradient(network):
     assert network.parameters - before == pytest.approx(numerical, abs=1e-3)
 
 
-def test_held_out_text_scores_above_the_same_words_shuffled(spark):
+@settings(max_examples=200)
+@given(st.lists(st.text() | st.text("ab \n.1é", max_size=300) | st.integers(40, 150).map("é".__mul__), max_size=5))
+def test_subwords_spell_their_texts_exactly(vocabulary, texts):
+    spelt = vocabulary.decode(pa.array(ids_of(texts, vocabulary), pa.list_(pa.int32())))
+    assert spelt.to_pylist() == [text.encode() for text in texts]
+
+
+def test_held_out_text_scores_above_the_same_words_shuffled(spark, vocabulary):
+    """Every word is one token here, so shuffling the words shuffles all tokens."""
     chance = random.Random(1)
-    phrases = [prose(number, 4) for number in range(30)]
-    texts = [" ".join(chance.choices(phrases, k=40)) for _ in range(620)]
-    training = Training(mask_rate=0.5, batch_size=128)
-    corpus = documents(spark, texts[20:]).repartition(20, "doc_id")
-    shuffled = [" ".join(chance.sample(text.split(), 160)) for text in texts[:20]]
-    found = [row[3] for row in rows(score(documents(spark, texts[:20] + shuffled), train(corpus, training)))]
+    words = [token.decode() for token in vocabulary.ranks if token[:1] == b" " and token[1:].isalpha()]
+    phrases = [chance.sample(words, 4) for _ in range(30)]
+    texts = [[word for phrase in chance.choices(phrases, k=40) for word in phrase] for _ in range(620)]
+    texts = list(map("".join, texts[:20] + [chance.sample(text, 160) for text in texts[:20]] + texts[20:]))
+    training = Training(mask_rate=0.5, batch_size=128, worker_bytes=60_000, min_rounds=3)
+    model = train(documents(spark, texts[40:]).repartition(20, "doc_id"), vocabulary, training)
+    found = [row[3] for row in rows(score(documents(spark, texts[:40]), model))]
     assert 10 * max(found[:20]) < min(found[20:])
 
 
-def test_untrained_the_model_gives_every_word_its_exact_share_of_the_corpus(spark):
-    texts = [prose(number, 200) for number in range(30)]
-    counts = Counter(word for text in texts for word in text.split())
-    docs = documents(spark, texts)
-    found = [row[2] for row in rows(score(docs, train(docs, Training(n_words=40, epochs=0))))]
-    expected = [sum(math.log(counts[word] / counts.total()) for word in text.split()) for text in texts]
+def test_any_partitions_give_the_same_model_and_a_plain_scorer_agrees_with_it(spark, configure, vocabulary):
+    texts = [prose(number, 150) for number in range(120)]
+    docs, training = documents(spark, texts + texts[:1] * 60), Training(worker_bytes=4500, max_rounds=2, batch_size=32)
+    assert training.schedule(sum(map(len, texts + texts[:1] * 60)))[1] > FAN_IN
+    model = train(docs.coalesce(1), vocabulary, training)
+    configure("spark.sql.shuffle.partitions", 3)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    again = train(docs.repartition(16, "doc_id"), vocabulary, training)
+    assert np.array_equal(model.network.parameters, again.network.parameters)
+
+    scored = [texts[0], prose("unseen", 80), "Zürich 東京 \U0001f600", "a"]
+    expected = [plain_log_likelihood(model.network, ids) for ids in ids_of(scored, vocabulary)]
+    assert [row[2] for row in rows(score(documents(spark, scored), model))] == pytest.approx(expected, rel=1e-5)
+
+
+def test_rounds_and_workers_grow_with_the_corpus_within_their_bounds():
+    sizes = [0, 5 << 20, 1 << 30, 100 << 40]
+    assert [Training().schedule(size) for size in sizes] == [(1, 1), (3, 1), (22, 24), (512, 8192)]
+
+
+def test_untrained_the_model_gives_every_token_its_share_of_the_corpus(spark, vocabulary):
+    texts = [prose(number % 25, 200) for number in range(30)]
+    counts = Counter(token for ids in ids_of(texts, vocabulary) for token in ids)
+    total = counts.total() * (1 + MIN_SHARE * (vocabulary.size - len(counts)))
+    found = [row[2] for row in rows(train_and_score(documents(spark, texts), vocabulary, Training(epochs=0)))]
+    expected = [sum(math.log(counts[token] / total) for token in ids) for ids in ids_of(texts, vocabulary)]
     assert found == pytest.approx(expected, rel=1e-4)
 
 
-def test_odd_rows(spark):
-    docs = odd_documents(spark)
-    found = score(docs, train(docs, Training(n_words=100))).collect()
-    assert Counter(row[:2] for row in found) == Counter((n, len(words_of(text))) for n, text, *_ in ODD_ROWS)
+def test_odd_rows(spark, vocabulary):
+    found = train_and_score(odd_documents(spark), vocabulary, Training(worker_bytes=50_000, max_rounds=2)).collect()
+    lengths = map(len, ids_of([row[1] for row in ODD_ROWS], vocabulary))
+    assert Counter(row[:2] for row in found) == Counter((row[0], n) for row, n in zip(ODD_ROWS, lengths))
     assert all(1 < row.pseudo_perplexity < math.inf if row.n_tokens else row[2:] == (0, None) for row in found)
     by_id = {row.doc_id: row.log_likelihood for row in found}
     assert by_id[8] == pytest.approx(by_id[-9])
 
 
-def test_empty_table(spark):
-    model = train(documents(spark, []))
+def test_empty_table(spark, vocabulary):
+    model = train(documents(spark, []), vocabulary)
     assert score(documents(spark, []), model).count() == 0
     assert -math.inf < score(documents(spark, ["never seen"]), model).first().log_likelihood < 0
