@@ -17,8 +17,8 @@ from seamline.scratch import release, stage
 def clique_members(sets: DataFrame, families: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``digest``, ``node``, ``copies`` and ``label`` of the sets near the consensus of one of ``families``.
 
-    A near copy that lost its family's first shingle is in a family of its own. So a set is measured against
-    the largest family whose consensus holds the shingle that names the set's own. The result is staged.
+    A near copy that lost its family's anchor is in a family of its own. So a set is measured against the
+    largest family whose consensus holds the set's anchor. The result is staged.
     """
     consensus = stage(
         join_skewed(sets, families, ["family"])
@@ -29,12 +29,12 @@ def clique_members(sets: DataFrame, families: DataFrame, similarity: Similarity)
         .selectExpr("label", "n_sets", "shingle", "count(*) OVER (PARTITION BY label) AS n_agreed")
     )
     homes = stage(
-        consensus.groupBy(F.shiftrightunsigned("shingle", 1).alias("family"))
+        consensus.groupBy(F.shiftrightunsigned("shingle", 1).alias("anchor"))
         .agg(F.max(F.struct("n_sets", "label", "n_agreed")).alias("home"))
-        .select("family", "home.label", "home.n_agreed")
+        .select("anchor", "home.label", "home.n_agreed")
     )
     member = ["digest", "node", "copies", "label"]
-    shingles = join_skewed(sets, homes, ["family"]).withColumn("shingle", F.explode("shingles"))
+    shingles = join_skewed(sets, homes, ["anchor"]).withColumn("shingle", F.explode("shingles"))
     agreeing = join_skewed(shingles, consensus, ["label", "shingle"], "semi")
     slack_used = f"100 * (n_agreed - count) + {similarity.percent} * (n_shingles - count)"
     members = stage(

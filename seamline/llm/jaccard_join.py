@@ -1,15 +1,16 @@
 """An exact Jaccard self-join on word shingles, by adaptive multi-match prefixes.
 
 1. ``prefixes`` orders every set and chooses its prefix. Equal sets then become one, with a count.
-2. Prefixes are joined per *family* of similar sets, so a thousand near copies put one posting on a
-   list, not a thousand. Two families are compared only if they share as many prefix shingles as one
-   of their members asks for.
+2. Sets with one anchor whose sketches agree are a *family*, so a thousand near copies put one posting on a
+   list, not a thousand. Sets that merely share a passage do not agree, and stay on their own.
 3. If a family is too large for one task, the sets that must all link to each other (see ``cliques``)
    are taken out, and so are those that cannot. Either sort becomes a *settled* family, with a
    negative number, whose members are compared only with those of other families.
-4. Families are cut into cells of bounded size. ``tiles`` counts the prefix matches of each pair
+4. ``candidates`` counts shared prefix shingles on the posting lists. Only the pairs of sets or families
+   with as many as their prefixes ask for go on.
+5. Families are cut into cells of bounded size. ``tiles`` counts the prefix matches of each pair
    between two cells, verifies those with enough, and emits one row per set, never one per pair.
-5. The components are found from those rows.
+6. The components are found from those rows.
 """
 
 from collections.abc import Callable
@@ -19,19 +20,18 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seamline.llm.candidates import candidate_families, with_families
 from seamline.llm.cliques import clique_links, clique_members
 from seamline.llm.components import connected_components
 from seamline.llm.documents import row_key, rows_once
 from seamline.llm.prefixes import BLOCK_BYTES, Similarity, shingle_profiles
+from seamline.llm.tasks import FREE_SHUFFLES
 from seamline.llm.tiles import LINKS, compare_tiles
 from seamline.operators.joins import join_skewed, union_by_name
 from seamline.scratch import release, stage, stage_and_measure
 from seamline.session import configured
 from seamline.tasks import map_partitions
 
-# Every step's result is staged, so its shuffle files need not wait for a garbage collection.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
 
 @dataclass(frozen=True)
 class TaskSizes:
@@ -40,6 +40,7 @@ class TaskSizes:
     block_bytes: int = BLOCK_BYTES
     cell_sets: int = 1024
     cell_shingles: int = 1 << 18
+    list_postings: int = 512
 
     def n_cells(self) -> Column:
         """The cells that a group of sets needs, as an aggregate."""
@@ -63,7 +64,7 @@ def similarity_join(
     each other; different texts under one id may join their components. Texts of any length are read
     whole. Other columns are ignored, and an empty table gives an empty result.
     """
-    with configured(docs.sparkSession, _FREE_SHUFFLES):
+    with configured(docs.sparkSession, FREE_SHUFFLES):
         return _join(docs, similarity, sizes, count_links).drop("row_key")
 
 
@@ -71,19 +72,21 @@ def drop_near_copies(
     docs: DataFrame, similarity: Similarity = Similarity(), sizes: TaskSizes = TaskSizes()
 ) -> DataFrame:
     """The row with the smallest id in each component, and rows without an id, once each with all their columns."""
-    with configured(docs.sparkSession, _FREE_SHUFFLES):
+    with configured(docs.sparkSession, FREE_SHUFFLES):
         components = _join(docs, similarity, sizes, count_links=False)
     return rows_once(docs, components.where("doc_id <=> component_id"), row_key())
 
 
 def _join(docs: DataFrame, similarity: Similarity, sizes: TaskSizes, count_links: bool) -> DataFrame:
     profiles = shingle_profiles(docs, similarity, sizes.block_bytes)
-    sets = stage(
+    distinct = stage(
         profiles.groupBy("digest", "n_shingles")
         .agg(F.min("doc_id").alias("node"), F.count("doc_id").alias("copies"), F.first("offer", True).alias("offer"))
         .where("offer IS NOT NULL")
         .selectExpr("digest", "n_shingles", "node", "copies", "offer.*", "size(offer.shingles) AS n_shared")
     )
+    sets = with_families(distinct)
+    release(distinct)
     links = _links(sets, similarity, sizes, _settle_cliques if count_links else _settle_components)
     roots = connected_components(links)
     by_set = (
@@ -114,7 +117,7 @@ def _links(sets: DataFrame, similarity: Similarity, sizes: TaskSizes, settle: Ca
         # Two sets that could each link only to a smaller one cannot link to each other.
         family = f"""CASE
             WHEN label IS NOT NULL THEN xxhash64(label) | shiftleft(1L, 63)
-            WHEN {_largest_partner(similarity)} < n_shingles THEN ~family
+            WHEN {similarity.largest_partner_sql()} < n_shingles THEN ~family
             ELSE family
         END"""
         regrouped = stage(labelled.withColumn("family", F.expr(family)).drop("label"))
@@ -122,7 +125,10 @@ def _links(sets: DataFrame, similarity: Similarity, sizes: TaskSizes, settle: Ca
         links = stage(union_by_name(known, others))
         release(settled, known, regrouped, others)
     else:
-        links = stage(_compare_candidates(_placed(sets, large), large, similarity))
+        placed = _placed(sets, large)
+        pairs = candidate_families(placed, similarity, sizes.list_postings)
+        links = stage(_compare(placed, union_by_name(_own_tiles(large), _tiles_between(pairs)), similarity))
+        release(pairs)
     release(large)
     return links
 
@@ -147,11 +153,6 @@ def _settle_components(
     return members, links
 
 
-def _largest_partner(similarity: Similarity) -> str:
-    """SQL: the size of the largest set that a set could link to, if that one had all the shingles it may share."""
-    return f"({100 + similarity.percent}L * n_shared DIV {similarity.percent} - n_shingles)"
-
-
 def _placed(sets: DataFrame, large: DataFrame) -> DataFrame:
     sized = join_skewed(sets, large, ["family"], "left").fillna({"n_cells": 1})
     return sized.withColumn("cell", F.pmod(F.hash("digest"), "n_cells"))
@@ -163,23 +164,10 @@ def _own_tiles(large: DataFrame) -> DataFrame:
     return cells.selectExpr("family", "cell", "family AS other", "cell + 1 AS first_cell", "n_cells - 1 AS last_cell")
 
 
-def _compare_candidates(placed: DataFrame, large: DataFrame, similarity: Similarity) -> DataFrame:
-    postings = (
-        placed.withColumn("reach", F.expr(_largest_partner(similarity)))
-        .withColumn("shingle", F.explode(F.slice("shingles", 1, F.col("prefix"))))
-        .groupBy("shingle", "family", "n_cells")
-        .agg(F.min("matches").alias("matches"), F.min("n_shingles").alias("least"), F.max("reach").alias("reach"))
-    )
-    sizes_fit = "a.reach >= b.least AND b.reach >= a.least"
-    between = (
-        postings.alias("a")
-        .join(postings.alias("b"), F.expr(f"a.shingle = b.shingle AND a.family < b.family AND {sizes_fit}"))
-        .groupBy("a.family", "a.n_cells", F.expr("b.family AS other"), F.expr("b.n_cells - 1 AS last_cell"))
-        .agg(F.expr("count(*) >= min(least(a.matches, b.matches)) AS enough"))
-        .where("enough")
-        .selectExpr("family", "explode(sequence(0, n_cells - 1)) AS cell", "other", "0 AS first_cell", "last_cell")
-    )
-    return _compare(placed, union_by_name(_own_tiles(large), between), similarity)
+def _tiles_between(pairs: DataFrame) -> DataFrame:
+    """Each cell of a family against all cells of the other."""
+    cell = "explode(sequence(0, n_cells - 1)) AS cell"
+    return pairs.selectExpr("family", cell, "other", "0 AS first_cell", "other_cells - 1 AS last_cell")
 
 
 def _compare(placed: DataFrame, tiles: DataFrame, similarity: Similarity) -> DataFrame:
@@ -192,4 +180,12 @@ def _compare(placed: DataFrame, tiles: DataFrame, similarity: Similarity) -> Dat
         .join(cells.withColumnRenamed("ours", "theirs"), ["family", "cell"])
     )
     work = union_by_name(paired, cells.where("family >= 0 AND size(ours) > 1")).select("ours", "theirs")
-    return map_partitions(work, partial(compare_tiles, similarity), LINKS)
+    return _verify(work, similarity)
+
+
+def _verify(work: DataFrame, similarity: Similarity) -> DataFrame:
+    """Two single sets need no matrix, and go no further unless they link."""
+    needed = similarity.needed_overlap_sql("ours[0].n_shingles", "theirs[0].n_shingles")
+    linked = f"size(array_intersect(ours[0].shingles, theirs[0].shingles)) >= {needed}"
+    open_tiles = work.where(f"if(size(ours) = 1 AND size(theirs) = 1, {linked}, true)")
+    return map_partitions(open_tiles, partial(compare_tiles, similarity), LINKS)

@@ -31,6 +31,12 @@ from seamline.tasks import ship_library
 BLOCK_BYTES = 4 << 20
 ROW_BYTES = 128
 
+# A shingle's *level* rises by this much when its frequency doubles. So fine a scale keeps the shingles of one passage
+# together in the order, and a prefix then covers a text's rarest passages and not a little of each.
+OCTAVE = 1024
+
+SKETCH_SIZE = 16
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -55,14 +61,22 @@ class Similarity:
         """Sets of these sizes link exactly if they share this many shingles or more."""
         return -(-self.percent * (size + other_size) // (100 + self.percent))
 
+    def needed_overlap_sql(self, size: str, other_size: str) -> str:
+        return f"(({self.percent}L * ({size} + {other_size}) + {99 + self.percent}) DIV {100 + self.percent})"
+
+    def largest_partner_sql(self) -> str:
+        """The size of the largest set that one of ``n_shingles`` could link to, if that had all its ``n_shared``."""
+        return f"({100 + self.percent}L * n_shared DIV {self.percent} - n_shingles)"
+
 
 def shingle_profiles(docs: DataFrame, similarity: Similarity, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """For every row: ``row_key``, ``doc_id``, ``n_shingles``, a ``digest`` of its set, and perhaps an ``offer``.
 
     A set that could link has an offer in one row per block. That holds the ``shingles`` that it may
     share, rarest first, how many of them are its ``prefix``, and the ``matches`` which that guarantees.
-    Its ``family`` is the first shingle of the commonest kind in the prefix, so the documents that would
-    flood the same posting lists mostly have the same one. The result is staged.
+    Its ``sketch`` has its smallest hashes in the octave of frequency where the prefix ends, and its ``anchor``
+    is the first of those. So the sets that would flood the same posting lists mostly have the same anchor.
+    The result is staged.
     """
     ship_library(docs.sparkSession)
     with _dealt(keyed_texts(docs), block_bytes) as (texts, n_blocks):
@@ -98,7 +112,7 @@ def _profiles(blocks: GroupedData, n_blocks: int, similarity: Similarity) -> Dat
     return blocks.cogroup(answers.groupBy("block")).applyInArrow(
         lambda block, levels: _profile_block(block, levels, similarity, n_blocks),
         "row_key string, doc_id long, n_shingles long, digest binary,"
-        "offer struct<shingles: array<long>, prefix: int, matches: int, family: long>",
+        "offer struct<shingles: array<long>, prefix: int, matches: int, anchor: long, sketch: array<long>>",
     )
 
 
@@ -136,14 +150,14 @@ def _count_block(block: pa.Table, width: int, n_buckets: int) -> pa.Table:
 
 
 def _answer_blocks(bucket: pa.Table) -> pa.Table:
-    """Tell each block the level of its shared shingles: the frequency's logarithm to base 2, rounded up."""
+    """Tell each block the level of its shared shingles. One that occurs once would have level 0."""
     keys = Ragged.from_binary(bucket["keys"], np.uint32)
     counts = Ragged.from_binary(bucket["figures"], np.uint32).values
     ordered = np.sort(keys.values.astype(np.uint64) << 32 | np.arange(len(counts), dtype=np.uint64))
     places, (_, lengths) = ordered.astype(np.uint32), runs(ordered >> 32)
     frequencies = Ragged.of(places, lengths).sums(counts[places])
-    levels = np.empty(len(counts), np.uint8)
-    levels[places] = np.repeat(np.frexp(frequencies - 1)[1], lengths)
+    levels = np.empty(len(counts), np.uint16)
+    levels[places] = np.repeat(np.rint(OCTAVE * np.log2(frequencies)).astype(np.uint16), lengths)
     shared = keys.where(levels > 0)
     answers = bucket.select(["block", "bucket"]).append_column("keys", shared.to_binary())
     return answers.append_column("figures", Ragged(levels[levels > 0], shared.offsets).to_binary())
@@ -153,7 +167,7 @@ def _levels(shingles: np.ndarray, answers: pa.Table, n_buckets: int) -> np.ndarr
     keys = Ragged.from_binary(answers["keys"], np.uint32)
     known = np.repeat(answers["bucket"].to_numpy(), keys.lengths) << 32 | keys.values
     places = pc.index_in(_counting_keys(shingles, n_buckets), pa.array(known, pa.int64())).fill_null(-1)
-    return np.append(Ragged.from_binary(answers["figures"]).values, np.uint8(0))[places.to_numpy()]
+    return np.append(Ragged.from_binary(answers["figures"], np.uint16).values, np.uint16(0))[places.to_numpy()]
 
 
 def _profile_block(block: pa.Table, answers: pa.Table, similarity: Similarity, n_buckets: int) -> pa.Table:
@@ -167,7 +181,8 @@ def _profile_block(block: pa.Table, answers: pa.Table, similarity: Similarity, n
     offers = [None] * len(sets)
     for row in {digests[row]: row for row in np.flatnonzero(could_link)}.values():
         offers[row] = _offer(sets[row], levels[row], similarity)
-    kind = {"shingles": pa.list_(pa.int64()), "prefix": pa.int32(), "matches": pa.int32(), "family": pa.int64()}
+    hashes = pa.list_(pa.int64())
+    kind = {"shingles": hashes, "prefix": pa.int32(), "matches": pa.int32(), "anchor": pa.int64(), "sketch": hashes}
     return pa.table(
         {
             "row_key": block["row_key"],
@@ -182,9 +197,15 @@ def _profile_block(block: pa.Table, answers: pa.Table, similarity: Similarity, n
 def _offer(shingles: np.ndarray, levels: np.ndarray, similarity: Similarity) -> dict:
     size = len(shingles)
     order = np.argsort(levels, kind="stable")[np.count_nonzero(levels == 0) :]
-    shingles, levels = shingles[order], levels[order]
-    basic_prefix = len(shingles) - similarity.least_overlap(size) + 1
-    matches = choose_matches(np.exp2(levels, dtype=float), basic_prefix, size, similarity.max_matches)
+    basic_prefix = len(order) - similarity.least_overlap(size) + 1
+    matches = choose_matches(np.exp2(levels[order] / OCTAVE), basic_prefix, size, similarity.max_matches)
     prefix = basic_prefix + matches - 1
-    anchor = shingles[np.searchsorted(levels, levels[prefix - 1])]
-    return {"shingles": shingles.view(np.int64), "prefix": prefix, "matches": matches, "family": int(anchor >> 1)}
+    octaves = np.ceil(levels / OCTAVE)
+    sketch = shingles[octaves == octaves[order[prefix - 1]]][:SKETCH_SIZE]
+    return {
+        "shingles": shingles[order].view(np.int64),
+        "prefix": prefix,
+        "matches": matches,
+        "anchor": int(sketch[0] >> 1),
+        "sketch": sketch.view(np.int64),
+    }

@@ -5,7 +5,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from seamline.llm import jaccard_join
+from seamline.llm import candidates, jaccard_join
 from seamline.llm.components import connected_components
 from seamline.llm.jaccard_join import TaskSizes, drop_near_copies, similarity_join
 from seamline.llm.prefixes import Similarity, choose_matches, shingle_profiles
@@ -14,7 +14,7 @@ from seamline.llm.tiles import overlaps
 from tests.comparison import rows
 from tests.llm.corpora import documents, odd_documents, prose
 
-TINY_TASKS = TaskSizes(block_bytes=20_000, cell_sets=8, cell_shingles=400)
+TINY_TASKS = TaskSizes(block_bytes=20_000, cell_sets=8, cell_shingles=400, list_postings=3)
 
 
 def by_brute_force(texts, width=5, percent=75):
@@ -75,6 +75,45 @@ def test_the_tiles_of_large_groups_grow_only_with_their_size(spark, monkeypatch,
     assert sum(n_tiles) < 4 * n_cells
 
 
+def templated_texts(n_texts, n_sentences, header=""):
+    """Eight sentences each from a common pool, so that all shingles but those across their joints are shared."""
+    chance = random.Random(n_texts)
+    pool = [prose(("sentence", number), chance.randint(16, 30)) for number in range(n_sentences)]
+    return [" ".join([header, *chance.sample(pool, 8)]) for _ in range(n_texts)]
+
+
+@pytest.mark.parametrize("header", ["", prose("header", 300)], ids=["bare", "long header"])
+def test_few_pairs_of_templated_texts_are_examined_and_no_list_is_one_tasks_work(spark, monkeypatch, header):
+    n_texts, sizes, figures = 4000, TaskSizes(list_postings=32), {}
+    meet, verify = candidates._meetings, jaccard_join._verify
+
+    def meeting(postings):
+        figures["longest list"] = postings.where("facing = 0").groupBy("shingle").count().agg({"count": "max"}).first()[0]
+        figures["largest key"] = postings.groupBy("shingle", "part", "facing").count().agg({"count": "max"}).first()[0]
+        return meet(postings)
+
+    def verifying(tiles, similarity):
+        n_pairs = "if(theirs IS NULL, size(ours) * (size(ours) - 1) / 2, size(ours) * size(theirs))"
+        figures["examined"] = tiles.selectExpr(f"nvl(sum({n_pairs}), 0)").first()[0]
+        return verify(tiles, similarity)
+
+    monkeypatch.setattr(candidates, "_meetings", meeting)
+    monkeypatch.setattr(jaccard_join, "_verify", verifying)
+    texts = templated_texts(n_texts - 1, 300, header)
+    found = similarity_join(documents(spark, [*texts, f"{texts[7]} and more"]), sizes=sizes)
+    assert rows(found.where("component_id = 7").select("doc_id", "n_links")) == [(7, 1), (n_texts - 1, 1)]
+    print(figures)
+    assert figures["examined"] < n_texts * (n_texts - 1) / 2 / (10 if header else 100)
+    assert figures["largest key"] < 2 * sizes.list_postings < figures["longest list"]
+
+
+def test_templated_texts_match_brute_force(spark):
+    texts = templated_texts(300, 12)
+    expected = by_brute_force(texts)
+    assert sum(n_links > 0 for *_, n_links in expected) > 20
+    assert rows(similarity_join(documents(spark, texts), sizes=TaskSizes(list_postings=16))) == expected
+
+
 def test_a_similarity_exactly_at_the_threshold_links(spark):
     texts = ["a b c d e f g", "A B C D E F G h", "p q r s t u", "p q r s t u v", "one two", "One  Two", "one"]
     expected = [(0, 3, 0, 1), (1, 4, 0, 1), (2, 2, 2, 0), (3, 3, 3, 0), (4, 1, 4, 1), (5, 1, 4, 1), (6, 1, 6, 0)]
