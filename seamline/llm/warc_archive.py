@@ -26,8 +26,9 @@ def archive_pages(
 
     Of pages with equal payloads of ``min_revisit_bytes`` or more, the one with the smallest id is a
     response and the others revisit it; a null id comes last. Null html is an empty payload, and a null id
-    or URL leaves its header out. Repeated rows give identical records. Payloads of any length are stored
-    whole. Other columns are ignored, and an empty table gives a folder without archives.
+    or URL leaves its header out. Repeated rows give identical records. Payloads and URLs of any length are
+    stored whole. Other columns are ignored, and an empty table gives a folder without archives. A write
+    that fails adds no record.
     """
     register(pages.sparkSession)
     payload = whole_text("html").cast("binary")

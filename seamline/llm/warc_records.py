@@ -2,13 +2,13 @@
 
 import io
 import struct
+import sys
 import zlib
 from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 GZIP_MAGIC = b"\x1f\x8b"
 COMPRESSION_LEVEL = 3
-MAX_HEADER_BYTES = 1 << 20
 
 # A gzip header with the extra field "sl" that the WARC standard suggests: the member's length, packed and not.
 _MEMBER_HEADER = struct.Struct("<4s6xH2sHII")
@@ -27,7 +27,7 @@ class Record:
 
     def __init__(self, stream: BinaryIO, offset: int | None) -> None:
         self.offset, self.fills_member = offset, False
-        self.headers = _parse_fields(_read_head(stream, MAX_HEADER_BYTES))
+        self.headers = _parse_fields(_read_head(stream))
         length = self.headers.get("content-length", "")
         if not length.isdecimal():
             raise WarcError(f"a record has the Content-Length {length!r}")
@@ -100,7 +100,7 @@ def record_bytes(headers: Iterable[tuple[str, str | None]], block: bytes, compre
 
 
 def _next_record(stream: BinaryIO, stop: int) -> Record | None:
-    while (line := stream.readline(MAX_HEADER_BYTES)).isspace():
+    while (line := stream.readline(_STEP)).isspace():
         pass
     offset = stream.tell() - len(line) if stream.seekable() else None
     if not line or offset is not None and offset >= stop:
@@ -110,8 +110,8 @@ def _next_record(stream: BinaryIO, stop: int) -> Record | None:
     return Record(stream, offset)
 
 
-def _read_head(stream: BinaryIO, limit: int) -> bytes:
-    """The lines up to and including an empty one, but no more than ``limit`` bytes."""
+def _read_head(stream: BinaryIO, limit: int = sys.maxsize) -> bytes:
+    """The lines up to and including an empty one, or up to the ``limit`` where their block ends."""
     lines = []
     while line := stream.readline(limit):
         lines.append(line)

@@ -2,10 +2,13 @@
 
     read_warc(spark, "s3://crawl/2025", where="record_type = 'response' AND content_length < 1000000")
 
-Files are cut and packed into partitions of about ``partitionBytes``. Predicates on header columns
-are pushed down and tested before a record's block is touched. Spark does not prune a Python source's
-columns, so pass a schema of those wanted: without ``payload`` none is decoded. Any further string
-column of such a schema is the header of that name, such as ``WARC-IP-Address``.
+Files are cut and packed into partitions of about ``partitionBytes`` by their listed sizes alone; each
+task finds the records at its own cuts. Predicates on header columns are pushed down and tested before a record's
+block is touched. Spark does not prune a Python source's columns, so pass a schema of those wanted: without
+``payload`` none is decoded. Any further string column of such a schema is the header of that name, such as
+``WARC-IP-Address``.
+
+A write adds all its records or none: no reader sees a file of a job that has not been committed.
 
 A damaged file fails the read. With ``onError=skip`` its records up to the damage are kept.
 Paths are opened by ``pyarrow.fs``, which covers shared mounts, HDFS and the common object stores.
@@ -13,8 +16,11 @@ Paths are opened by ``pyarrow.fs``, which covers shared mounts, HDFS and the com
 
 import io
 import operator
+import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -57,6 +63,11 @@ PARTITION_BYTES = 32 << 20
 SPLIT_BYTES = 4 << 20
 SPLITS_SUFFIX = ".splits"
 
+# A job drafts its files in a folder of this name. As long as that exists, the files that it has moved out do not count.
+DRAFTS = "_drafts-{job}"
+PARALLEL_MOVES = 32
+_JOB_OF_FILE = re.compile(r"(.*)/part-\d+-(\w+)\.warc(?:\.gz)?")
+
 _TESTS: dict[type, Callable] = {
     datasource.EqualTo: operator.eq,
     datasource.GreaterThan: operator.gt,
@@ -112,9 +123,16 @@ class WarcSource(datasource.DataSource):
 
 @dataclass
 class Stretches(datasource.InputPartition):
-    """Byte ranges of files, each as its path, start and stop."""
+    """Byte ranges of files, each as its file's path and size, its start and its stop."""
+
+    ranges: list[tuple[str, int, int, int]]
+
 
-    ranges: list[tuple[str, int, int]]
+@dataclass
+class Drafts(datasource.WriterCommitMessage):
+    """The final path of each file that a task wrote, by the path of its draft."""
+
+    moves: dict[str, str]
 
 
 class WarcReader(datasource.DataSourceReader):
@@ -132,45 +150,45 @@ class WarcReader(datasource.DataSourceReader):
 
     def partitions(self) -> list[Stretches]:
         partitions, room = [Stretches([])], self.partition_bytes
-        for path, start, stop in self._pieces():
+        for path, size, start, stop in self._pieces():
             if stop - start > room and partitions[-1].ranges:
                 partitions.append(Stretches([]))
                 room = self.partition_bytes
             room -= stop - start
-            ranges = partitions[-1].ranges
-            ranges.append((path, ranges.pop()[1] if ranges and ranges[-1][0] == path else start, stop))
+            partitions[-1].ranges.append((path, size, start, stop))
         return partitions
 
     def read(self, partition: Stretches) -> Batches:
         rows, n_bytes = [], 0
         for row in self._rows(partition):
             rows.append(row)
-            n_bytes += 512 + len(row.get("payload", b""))
+            n_bytes += 256 + sum(map(len, row["headers"].values())) + len(row.get("payload", b""))
             if n_bytes >= BATCH_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, self.schema)
                 rows, n_bytes = [], 0
         if rows:
             yield pa.RecordBatch.from_pylist(rows, self.schema)
 
-    def _pieces(self) -> Iterator[tuple[str, int, int]]:
+    def _pieces(self) -> Iterator[tuple[str, int, int, int]]:
         system, root = file_system(self.location)
         found = system.get_file_info(root)
-        listed = [] if found.is_file else system.get_file_info(fs.FileSelector(root, recursive=True))
-        archives = [file for file in listed if file.is_file and file.path.endswith((".warc", ".warc.gz"))]
+        if found.is_file:
+            listed = [found, system.get_file_info(root + SPLITS_SUFFIX)]
+        else:
+            listed = system.get_file_info(fs.FileSelector(root, recursive=True))
+        paths = {entry.path for entry in listed if entry.type != fs.FileType.NotFound}
+        archives = [file for file in listed if file.is_file and _is_committed_archive(file.path, paths)]
         for file in [found] if found.is_file else sorted(archives, key=lambda file: file.path):
-            cuts = []
-            if file.size > self.partition_bytes and system.get_file_info(file.path + SPLITS_SUFFIX).is_file:
-                with system.open_input_stream(file.path + SPLITS_SUFFIX) as listing:
-                    cuts = list(map(int, listing.read().split()))
-            yield from ((file.path, start, stop) for start, stop in pairwise([0, *cuts, file.size]))
+            cuts = range(0, file.size, self.partition_bytes) if file.path + SPLITS_SUFFIX in paths else [0]
+            yield from ((file.path, file.size, start, stop) for start, stop in pairwise([*cuts, file.size]))
 
     def _rows(self, partition: Stretches) -> Iterator[dict]:
         system, _ = file_system(self.location)
         names = self.schema.names
-        for path, start, stop in partition.ranges:
+        for path, size, start, stop in partition.ranges:
             try:
                 with io.BufferedReader(system.open_input_file(path), 1 << 20) as file:
-                    for record in read_records(file, start, stop):
+                    for record in read_records(file, *_at_records(system, path, size, start, stop)):
                         if all(_holds(test, record) for test in self.filters):
                             yield _row(record, path, names)
             except WarcError as error:
@@ -179,7 +197,7 @@ class WarcReader(datasource.DataSourceReader):
 
 
 class WarcWriter(datasource.DataSourceArrowWriter):
-    """One file per task. It gets its name only when it is complete, and a retried task replaces its own."""
+    """One file per task. Every attempt writes a draft, and the commit publishes those that Spark accepted."""
 
     def __init__(self, options: dict) -> None:
         self.location = options["path"]
@@ -188,32 +206,58 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         self.job = uuid.uuid4().hex[:12]
 
     def write(self, iterator: Batches) -> datasource.WriterCommitMessage:
-        system, root = file_system(self.location)
-        system.create_dir(root)
+        system, root, drafts = self._folders()
         task = TaskContext.get()
         path = f"{root}/part-{task.partitionId():07}-{self.job}.warc{'.gz' if self.compress else ''}"
-        draft, cuts = f"{path}.{task.taskAttemptId()}.open", [0]
+        draft, cuts, size = f"{drafts}/{task.taskAttemptId()}.open", [0], 0
         with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
-            size = 0
             for batch in slices(iterator, "payload"):
                 for row in batch.to_pylist():
                     if size - cuts[-1] >= self.split_bytes:
                         cuts.append(size)
                     size += file.write(_serialise(row, self.compress))
-        if not size:
-            system.delete_file(draft)
-            return datasource.WriterCommitMessage()
-        if cuts[1:]:
-            with system.open_output_stream(path + SPLITS_SUFFIX) as listing:
-                listing.write("".join(f"{cut}\n" for cut in cuts[1:]).encode())
-        system.move(draft, path)
-        return datasource.WriterCommitMessage()
-
-    def commit(self, messages: list) -> None:
-        system, root = file_system(self.location)
-        system.create_dir(root)
+        if not cuts[1:]:
+            return Drafts({draft: path} if size else {})
+        with system.open_output_stream(draft + SPLITS_SUFFIX) as listing:
+            listing.write("".join(f"{cut}\n" for cut in cuts[1:]).encode())
+        return Drafts({draft: path, draft + SPLITS_SUFFIX: path + SPLITS_SUFFIX})
+
+    def commit(self, messages: list[Drafts]) -> None:
+        system, root, drafts = self._folders()
+        moves = {draft: path for message in messages for draft, path in message.moves.items()}
+        with ThreadPoolExecutor(PARALLEL_MOVES) as pool:
+            list(pool.map(system.move, moves, moves.values()))
+        system.delete_dir(drafts)
         system.open_output_stream(f"{root}/_SUCCESS").close()
 
+    def abort(self, messages: list[Drafts | None]) -> None:
+        """Remove all that this job wrote, also what a commit that failed halfway has moved."""
+        system, _, drafts = self._folders()
+        for moved in system.get_file_info([path for message in filter(None, messages) for path in message.moves.values()]):
+            if moved.is_file:
+                system.delete_file(moved.path)
+        system.delete_dir(drafts)
+
+    def _folders(self) -> tuple[fs.FileSystem, str, str]:
+        system, root = file_system(self.location)
+        drafts = f"{root}/{DRAFTS.format(job=self.job)}"
+        system.create_dir(drafts)
+        return system, root, drafts
+
+
+def _is_committed_archive(path: str, listed: set[str]) -> bool:
+    own = _JOB_OF_FILE.fullmatch(path)
+    return path.endswith((".warc", ".warc.gz")) and not (own and f"{own[1]}/{DRAFTS.format(job=own[2])}" in listed)
+
+
+def _at_records(system: fs.FileSystem, path: str, size: int, start: int, stop: int) -> tuple[int, int]:
+    """Move both ends of a byte range on to the next offset that the file's writer listed."""
+    if (start, stop) == (0, size):
+        return start, stop
+    with system.open_input_stream(path + SPLITS_SUFFIX) as listing:
+        cuts = [0, *(cut for cut in map(int, listing.read().split()) if cut < size), size]
+    return cuts[bisect_left(cuts, start)], cuts[bisect_left(cuts, stop)]
+
 
 def _serialise(row: dict, compress: bool) -> bytes:
     """A column wins over the entry of ``headers`` with the same name."""

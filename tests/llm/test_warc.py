@@ -3,15 +3,19 @@ import hashlib
 import io
 import random
 from collections import Counter
+from types import SimpleNamespace
 
+import pyarrow as pa
 import pytest
+from pyarrow import fs
 from pyspark.errors import PythonException
 from pyspark.sql.datasource import EqualTo, IsNotNull
 from pyspark.sql.types import StructType
 
+from seamline.llm import warc_source
 from seamline.llm.warc_archive import archive_pages, list_pages, restore_pages
 from seamline.llm.warc_records import WarcError, read_records, record_bytes
-from seamline.llm.warc_source import WarcReader, read_warc, register
+from seamline.llm.warc_source import WarcReader, WarcWriter, read_warc, register
 from tests.comparison import plan_text, rows
 from tests.llm.corpora import with_clashing_columns
 
@@ -39,6 +43,7 @@ def test_odd_pages_round_trip(spark, tmp_path):
     table = [
         *[(7, "http://a/", large), (3, "http://b/", large), (None, None, large), (7, "http://a/", large)],
         *[(1, "http://c/", small), (2, "http://d/", small), (4, None, None), (5, "http://é/", "")],
+        (8, "http://f/" + "long" * (1 << 19), small),
         *[(6, "http://e/", "\r\n\r\nWARC/1.1\r\n\0" * 300_000)] * 2,
     ]
     archive_pages(with_clashing_columns(spark.createDataFrame(table, PAGES)), str(tmp_path))
@@ -53,6 +58,51 @@ def test_odd_pages_round_trip(spark, tmp_path):
     assert not list(tmp_path.glob("*.open"))
 
 
+def test_a_failed_write_adds_no_record_and_its_rerun_adds_each_once(spark, tmp_path):
+    def pages(url):
+        return spark.range(0, 800, 1, 16).selectExpr("id AS page_id", f"{url} AS url", "string(id) AS html")
+
+    with pytest.raises(Exception, match="no address"):
+        archive_pages(pages("if(id = 799, raise_error('no address'), 'http://a/')"), str(tmp_path))
+    assert list_pages(spark, str(tmp_path)).count() == 0
+    archive_pages(pages("'http://a/'"), str(tmp_path))
+    assert rows(list_pages(spark, str(tmp_path)).select("page_id")) == [(n,) for n in range(800)]
+
+
+def test_only_the_accepted_attempts_of_a_finished_commit_are_read(spark, tmp_path, monkeypatch):
+    def attempt(writer, partition, number):
+        task = SimpleNamespace(partitionId=lambda: partition, taskAttemptId=lambda: number)
+        monkeypatch.setattr(warc_source.TaskContext, "get", lambda: task)
+        record = {"record_type": ["resource"], "record_id": [str(number)], "date": ["2025"], "payload": [b""]}
+        return writer.write([pa.record_batch(record)])
+
+    def readable():
+        return [row["record_id"] for row in read_locally(tmp_path, "record_id string")[0]]
+
+    first, second = (WarcWriter({"path": str(tmp_path)}) for _ in range(2))
+    attempts = [attempt(first, partition, number) for number, partition in enumerate([0, 0, 1])]
+    assert readable() == []
+    first.commit(attempts[1:])
+    assert readable() == ["1", "2"]
+    committed = set(tmp_path.iterdir())
+
+    accepted = [attempt(second, 0, 3), warc_source.Drafts({f"{tmp_path}/lost": f"{tmp_path}/never"})]
+    with pytest.raises(OSError):
+        second.commit(accepted)
+    assert readable() == ["1", "2"] and len(list(tmp_path.glob("*.warc.gz"))) == 3
+    second.abort([*accepted, None])
+    assert set(tmp_path.iterdir()) == committed
+
+
+def test_planning_opens_no_file(spark, tmp_path, monkeypatch):
+    (tmp_path / "one.warc").write_bytes(bytes(1000))
+    (tmp_path / "one.warc.splits").touch()
+    only_lists = SimpleNamespace(get_file_info=fs.LocalFileSystem().get_file_info)
+    monkeypatch.setattr(warc_source, "file_system", lambda location: (only_lists, location))
+    reader = WarcReader({"path": str(tmp_path), "partitionBytes": 100}, StructType.fromDDL("record_id string"))
+    assert len(reader.partitions()) == 10
+
+
 def test_empty_table(spark, tmp_path):
     archive_pages(spark.createDataFrame([], PAGES), str(tmp_path / "new"))
     assert list_pages(spark, str(tmp_path / "new")).count() == 0
