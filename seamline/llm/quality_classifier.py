@@ -1,13 +1,11 @@
 """A quality classifier that weighs a document's own evidence against the record of its site.
 
-A logistic regression turns each text into a likelihood ratio. The prior that this multiplies comes
-from a hierarchy: the rate of good documents under the same path, shrunk towards that of the rest of
-the host, shrunk towards that of the corpus. How hard each level is shrunk is estimated from how much
-its groups differ (empirical Bayes), so where sites tell nothing, they count for nothing.
+A logistic regression turns each text into a likelihood ratio. The prior that this multiplies comes from
+``site_priors``: what the labels and the scores of the site's other documents say, by empirical Bayes.
 """
 
-import math
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +16,10 @@ from seamline.functions.names import ColumnOrName, as_column
 from seamline.llm.documents import keyed_texts, row_key, rows_among
 from seamline.llm.quality_signals import N_SIGNALS, text_signals
 from seamline.llm.ragged import Ragged
+from seamline.llm.site_priors import site_posteriors
 from seamline.llm.tasks import map_slices
 from seamline.operators.joins import join_skewed
-from seamline.scratch import release, stage, stage_and_measure
-
-# A level's prior counts for at least one document, and for this many if its groups do not differ at all.
-MAX_STRENGTH = 1e9
+from seamline.scratch import release, stage, stage_alone, stage_and_measure
 
 
 @dataclass(frozen=True)
@@ -44,14 +40,14 @@ def classify(
 
     ``labels`` has a ``doc_id`` and a ``quality`` of 1 or 0. Other values are ignored, and several labels
     of one document are averaged. ``document_score`` is the chance of being good by the text alone, and
-    ``quality`` the chance given the site too. No document counts towards its own priors.
+    ``quality`` the chance given the site too. Neither a document nor its label counts towards its own priors.
 
     A document exactly at the threshold is kept, and without any label all are. A null or wordless text
     scores 0 and is never kept. Null hosts are one host, and null paths one path of their host. A row
     without an id is scored but cannot be labelled. Repeated rows each count and each get a result. Texts
     of any length are read whole. Other columns are ignored, and an empty table gives an empty result.
     """
-    return _verdicts(docs, labels, as_column(host), as_column(path), settings).drop("row_key")
+    return stage_alone(lambda: _verdicts(docs, labels, as_column(host), as_column(path), settings).drop("row_key"))
 
 
 def drop_poor(
@@ -59,7 +55,8 @@ def drop_poor(
 ) -> DataFrame:
     """The rows that ``classify`` keeps, with all their columns."""
     site = as_column(host), as_column(path)
-    return rows_among(docs, _verdicts(docs, labels, *site, settings).where("kept"), row_key(*site))
+    verdicts = stage_alone(partial(_verdicts, docs, labels, *site, settings))
+    return rows_among(docs, verdicts.where("kept"), row_key(*site))
 
 
 def site_of(url: ColumnOrName) -> tuple[Column, Column]:
@@ -68,44 +65,17 @@ def site_of(url: ColumnOrName) -> tuple[Column, Column]:
     return F.lower(host), F.split_part(path, F.lit("/"), F.lit(2))
 
 
-def site_posteriors(scored: DataFrame, labelled_rate: float) -> DataFrame:
-    """Add ``host_prior``, ``path_prior`` and ``quality`` to rows of ``host``, ``path`` and ``log_odds``.
-
-    The log odds come from a model that was trained where ``labelled_rate`` of the documents were good.
-    """
-    scored = scored.withColumn("document_score", _probability(F.col("log_odds")))
-    paths, corpus = stage_and_measure(
-        scored.groupBy("host", "path").agg(F.count("*").alias("n"), F.sum("document_score").alias("good")),
-        rate="(nvl(sum(good), 0) + 1) / (nvl(sum(n), 0) + 2)",
-    )
-    hosts = stage(paths.groupBy("host").agg(F.sum("n").alias("n"), F.sum("good").alias("good")))
-    global_rate = F.lit(corpus["rate"])
-    host_strength = _strength(hosts, global_rate)
-    rest_of_host = F.col("good_of_host") - F.col("good"), F.col("n_of_host") - F.col("n")
-    sites = join_skewed(paths, hosts, ["host"], suffixes=("", "_of_host"))
-    sites = stage(sites.withColumn("host_prior", _shrunk(*rest_of_host, global_rate, host_strength)))
-    release(paths, hosts)
-
-    path_strength = _strength(sites, F.col("host_prior"))
-    rest_of_path = F.col("good") - F.col("document_score"), F.col("n") - 1
-    evidence = F.col("log_odds") - math.log(labelled_rate / (1 - labelled_rate))
-    return (
-        join_skewed(scored, sites, ["host", "path"])
-        .withColumn("path_prior", _shrunk(*rest_of_path, F.col("host_prior"), path_strength))
-        .withColumn("quality", _probability(evidence + _log_odds(F.col("path_prior"))))
-        .select(*scored.columns, "host_prior", "path_prior", "quality")
-    )
-
-
 def _verdicts(docs: DataFrame, labels: DataFrame, host: Column, path: Column, settings: Settings) -> DataFrame:
     schema = "row_key string, doc_id long, host string, path string, signals array<float>"
     described = stage(map_slices(keyed_texts(docs, host=host, path=path), _describe, schema))
+    usable = labels.selectExpr("doc_id", "try_cast(quality AS double) AS label").where("label IN (0, 1)").dropna()
+    labelled = stage(join_skewed(described, usable.groupBy("doc_id").agg(F.avg("label").alias("label")), ["doc_id"], "left"))
     has_words = F.col("signals")[0] > 0
-    signals, good = _training_sample(described.where(has_words), labels, settings.max_training_rows)
+    signals, good = _training_sample(labelled.where(has_words), settings.max_training_rows)
     weights, intercept = _fit_logistic(signals, good, settings.ridge)
     log_odds = sum((F.col("signals")[place] * weight for place, weight in enumerate(weights)), F.lit(intercept))
 
-    scored = described.where(has_words).withColumn("log_odds", log_odds).drop("signals")
+    scored = labelled.where(has_words).withColumn("log_odds", log_odds).drop("signals")
     judged = site_posteriors(scored, labelled_rate=(good.sum() + 1) / (len(good) + 2))
     judged = judged.unionByName(described.where(~has_words).drop("signals"), allowMissingColumns=True)
     kept = F.nvl(F.col("quality") >= settings.threshold, F.lit(False)).alias("kept")
@@ -118,21 +88,24 @@ def _describe(batch: pa.RecordBatch) -> pa.RecordBatch:
     return batch.drop_columns("text").append_column("signals", signals.to_lists())
 
 
-def _training_sample(described: DataFrame, labels: DataFrame, max_rows: int) -> tuple[np.ndarray, np.ndarray]:
-    usable = labels.selectExpr("doc_id", "try_cast(quality AS double) AS good").where("good IN (0, 1)")
-    labelled = described.join(usable.groupBy("doc_id").agg(F.avg("good").alias("good")), "doc_id")
-    drawn = labelled.selectExpr("signals", "good", "shiftrightunsigned(xxhash64(row_key), 11) / pow(2, 53) AS draw")
+def _training_sample(described: DataFrame, max_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    labelled = described.where("label IS NOT NULL")
+    drawn = labelled.selectExpr("signals", "label", "shiftrightunsigned(xxhash64(row_key), 11) / pow(2, 53) AS draw")
     drawn, measured = stage_and_measure(drawn, n="count(*)")
     # Thinning first keeps the final choice, which one task makes, near its own size.
     thinned = drawn.where(F.col("draw") * measured["n"] < 2 * max_rows)
     sample = thinned.orderBy("draw").limit(max_rows).toArrow()
     release(drawn)
     signals = sample["signals"].combine_chunks().flatten().to_numpy().reshape(-1, N_SIGNALS)
-    return signals.astype(float), sample["good"].to_numpy()
+    return signals.astype(float), sample["label"].to_numpy()
 
 
 def _fit_logistic(signals: np.ndarray, good: np.ndarray, ridge: float) -> tuple[list[float], float]:
-    """Ridge logistic regression by Newton's method, halving any step that would raise the loss."""
+    """Ridge logistic regression by Newton's method, halving any step that would raise the loss.
+
+    The fit is then drawn back towards the labels' plain rate by the share of its gain that chance alone would
+    give. Otherwise signals that say nothing would add noise to every site's record.
+    """
     if not len(good):
         return [0.0] * N_SIGNALS, 0.0
     centre, spread = signals.mean(axis=0), np.maximum(signals.std(axis=0), 0.05)
@@ -150,29 +123,8 @@ def _fit_logistic(signals: np.ndarray, good: np.ndarray, ridge: float) -> tuple[
         while loss(fitted + step) > loss(fitted):
             step /= 2
         fitted += step
+    plain = np.append(np.zeros(N_SIGNALS), np.log((good.sum() + 1) / (len(good) - good.sum() + 1)))
+    n_free = N_SIGNALS - ridge * np.trace(np.linalg.inv(curvature))
+    fitted += np.clip(n_free / max(2 * (loss(plain) - loss(fitted)), 1e-9), 0, 1) * (plain - fitted)
     weights = fitted[:-1] / spread
     return weights.tolist(), float(fitted[-1] - weights @ centre)
-
-
-def _strength(groups: DataFrame, expected: Column) -> float:
-    """How many documents' worth a beta prior around ``expected`` has, by the method of moments.
-
-    A group of ``n`` with a within-group correlation ``r`` varies ``1 + (n - 1) r`` times as much as a
-    binomial. Groups weigh the same, so that one huge host does not decide for all.
-    """
-    n, binomial = F.col("n"), expected * (1 - expected)
-    excess = (F.col("good") / n - expected) ** 2 - binomial / n
-    correlation = groups.where(n > 1).agg(F.try_divide(F.sum(excess), F.sum(binomial * (1 - 1 / n)))).first()[0]
-    return min(max(1 / correlation - 1, 1.0), MAX_STRENGTH) if correlation and correlation > 0 else MAX_STRENGTH
-
-
-def _shrunk(good: Column, n: Column, prior: Column, strength: float) -> Column:
-    return (good + strength * prior) / (n + strength)
-
-
-def _probability(log_odds: Column) -> Column:
-    return 1 / (1 + F.exp(-log_odds))
-
-
-def _log_odds(chance: Column) -> Column:
-    return F.log(F.greatest(chance, F.lit(1e-12)) / F.greatest(1 - chance, F.lit(1e-12)))

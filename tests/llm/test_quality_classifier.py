@@ -1,12 +1,15 @@
+import math
 import random
+import statistics
 from collections import Counter
 
 import pytest
 
-from seamline.llm.quality_classifier import Settings, classify, drop_poor, site_of, site_posteriors
+from seamline.llm.quality_classifier import Settings, classify, drop_poor, site_of
 from seamline.llm.queries import SITE, read_table
+from seamline.llm.site_priors import MIN_STRENGTH, site_posteriors
 from tests.comparison import rows
-from tests.llm.corpora import ODD_ROWS, documents, odd_documents, words_of
+from tests.llm.corpora import DOCUMENTS, ODD_ROWS, documents, odd_documents, prose, words_of
 
 LABELS = "doc_id long, quality int"
 SCORED = "name string, host string, path string, log_odds double"
@@ -47,6 +50,64 @@ def test_sites_that_differ_only_by_chance_count_for_little(spark):
     assert 0.6 < min(priors) <= max(priors) < 0.8
 
 
+@pytest.mark.parametrize("n_paths", [1, 4])
+def test_labels_speak_for_their_hosts_where_the_texts_are_alike(spark, n_paths):
+    """Five hosts have 50 good labels each and five have 50 bad ones. One more has a single good label."""
+    table = [(n, prose(n, 60), f"path {n // 11 % n_paths}", f"host {n % 11}") for n in range(11 * 250)]
+    labels = [(n, 1 - n % 11 % 2) for n in range(11 * 50) if n % 11 < 10 or n == 10]
+    verdicts = classify(spark.createDataFrame(table, DOCUMENTS), spark.createDataFrame(labels, LABELS), **SITE)
+    unlabelled = verdicts.where("doc_id >= 11 * 50").collect()
+    assert statistics.mean(row.kept == (row.doc_id % 11 % 2 == 0) for row in unlabelled if row.doc_id % 11 < 10) > 0.99
+    assert all(0.4 < prior < 0.63 for row in unlabelled if row.doc_id % 11 == 10 for prior in row[2:4])
+
+
+def plain_hierarchy(table, labelled_rate):
+    """Each row's host prior, path prior and quality, from lists of the rows that count towards them."""
+    scores = [1 / (1 + math.exp(-row[3])) for row in table]
+    mean, everyone = statistics.fmean(scores), range(len(table))
+    worth = statistics.pvariance(scores) / (mean * (1 - mean))
+    rate = (sum(score if row[4] is None else row[4] for row, score in zip(table, scores)) + 1) / (len(table) + 2)
+
+    def tally(members):
+        n = sum(worth if table[i][4] is None else 1 for i in members)
+        good = sum(worth * mean + scores[i] - mean if table[i][4] is None else table[i][4] for i in members)
+        return min(max(good, 0), n), n
+
+    def shrunk(members, prior, spread):
+        (good, n), strength = tally(members), max(1 / spread - 1, MIN_STRENGTH)
+        return (good + strength * prior) / (n + strength), 1 / (n + strength + 1)
+
+    def spread_of(groups):
+        tallied = [(*tally(members), p, doubt) for members, p, doubt in groups if tally(members)[1] > 1]
+        excess = sum((good / n - p) ** 2 - p * (1 - p) * (1 + (n - 1) * doubt) / n for good, n, p, doubt in tallied)
+        return max(excess / sum(p * (1 - p) * (1 - 1 / n) for _, n, p, _ in tallied), 1e-9)
+
+    hosts = {row[1]: {i for i in everyone if table[i][1] == row[1]} for row in table}
+    paths = {row[1:3]: {i for i in everyone if table[i][1:3] == row[1:3]} for row in table}
+    host_spread = spread_of((members, rate, 0) for members in hosts.values())
+    elsewhere = {site: shrunk(hosts[site[0]] - members, rate, host_spread) for site, members in paths.items()}
+    path_spread = spread_of((members, *elsewhere[site]) for site, members in paths.items())
+    for i, (_, host, path, log_odds, _) in enumerate(table):
+        around, doubt = elsewhere[host, path]
+        prior, _ = shrunk(paths[host, path] - {i}, around, doubt + path_spread)
+        odds = math.exp(log_odds) * (1 - labelled_rate) / labelled_rate * prior / (1 - prior)
+        yield from (shrunk(hosts[host] - {i}, rate, host_spread)[0], prior, odds / (1 + odds))
+
+
+def test_a_plain_hierarchy_agrees(spark):
+    chance, table = random.Random(2), []
+    for host in [None, *"abcdefghijk"]:
+        of_host = chance.betavariate(6, 4)
+        for path in [None, "x", "y"][: chance.randint(1, 3)]:
+            of_path = chance.betavariate(8 * of_host, 8 * (1 - of_host))
+            for good in (chance.random() < of_path for _ in range(chance.choice([1, 30, 90]))):
+                label = chance.choice([None, None, float(good)])
+                table.append((f"{len(table):04}", host, path, chance.gauss(1 if good else -1, 1.4), label))
+    found = site_posteriors(spark.createDataFrame(table, f"{SCORED}, label double"), 0.4)
+    figures = [x for row in rows(found.select("name", "host_prior", "path_prior", "quality")) for x in row[1:]]
+    assert figures == pytest.approx(list(plain_hierarchy(table, 0.4)))
+
+
 def test_host_and_path_of_a_url(spark):
     urls = documents(spark, ["https://A.example/en/7?x=1", "http://b.example", "no url", None])
     assert rows(urls.select(*site_of("text"))) == [(None, None), (None, None), ("a.example", "en"), ("b.example", "")]
