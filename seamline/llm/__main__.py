@@ -17,6 +17,7 @@ QUERIES = {
         queries.rule_verdicts,
         queries.quality_verdicts,
         queries.fluency_scores,
+        queries.secret_report,
         queries.source_mix,
         queries.token_digests,
         queries.page_texts,

@@ -17,6 +17,7 @@ from seamline.llm.merkle import build_manifest
 from seamline.llm.mixing import cycling_weights, plan_mix
 from seamline.llm.quality_classifier import classify
 from seamline.llm.quality_rules import apply_rules
+from seamline.llm.secret_scan import redacted, scan, train_forest
 from seamline.llm.warc_archive import archive_pages, list_pages
 from seamline.scratch import fresh_location
 
@@ -70,6 +71,12 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def secret_report(spark: SparkSession, folder: str, findings: DataFrame | None = None) -> DataFrame:
+    """Where the documents may hold credentials, judged by a forest that learns from the labelled ``findings`` table."""
+    forest = train_forest(read_table(spark, folder, "findings") if findings is None else findings)
+    return redacted(scan(read_table(spark, folder, "documents"), forest, path="source"))
+
+
 def archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every page as it reads back from a deduplicated WARC archive."""
     location = fresh_location(spark)

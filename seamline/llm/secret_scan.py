@@ -21,12 +21,13 @@ from seamline.scratch import release, stage_and_measure
 CONTEXT_CHARS = 48
 
 _KEY_NAME = r"(?i:pass(?:word|wd|phrase)|pwd|secret|token|key|credentials?)"
-_OPERATOR = r"""[:=]>?[ \t]{0,3}["']?"""
+_OPERATOR = r"""(?::=|[:=]>?)[ \t]{0,3}["']?"""
+_QUOTED = "|".join(rf"(?<={quote})(?:[^{quote}\\\n]|\\.){{4,}}+(?={quote})" for quote in "\"'")
 CANDIDATE = "|".join(
     [
         r"-----BEGIN [A-Z ]{0,24}PRIVATE KEY-----[A-Za-z0-9+/=\s]{32,}+(?:-----END [A-Z ]{0,36}-----)?",
-        # Whatever is assigned to a name that suggests a credential, and the password in a URL.
-        rf"""(?=[:=])(?<={_KEY_NAME}["']?[ \t]{{0,3}}){_OPERATOR}[^\s"',;]{{6,}}+""",
+        # Whatever is assigned to a name that suggests a credential, up to any closing quote, and a URL's password.
+        rf"""(?=[:=])(?<={_KEY_NAME}["']?[ \t]{{0,3}}){_OPERATOR}(?:{_QUOTED}|[^\s"',;]{{6,}}+)""",
         r":(?<=://[^\s:/@]{1,64}:)[^\s@/]{4,}+(?=@)",
         # Any long run that holds a digit or changes case.
         r"(?<![\w+/-])(?=[\w+/-]{16})(?=[\w+/-]*?(?:[0-9]|[a-z][A-Z])|A[KS]IA)[\w+/-]++",
@@ -34,7 +35,10 @@ CANDIDATE = "|".join(
 )
 
 # How the keys of common services, web tokens and private keys begin.
-ISSUER_PREFIX = r"^(?:A[KS]IA[A-Z0-9]{16}$|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|AIza|eyJ|-----BEGIN)"
+ISSUER_PREFIX = r"^(?:A[KS]IA(?=[A-Z0-9]{16}$)|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|AIza|eyJ|-----BEGIN)"
+
+# No issuer's keys are shorter than this. A shorter value that begins like one must not be given away.
+MIN_ISSUED_CHARS = 20
 
 # Neighbouring words and parts of paths that speak for a credential or against one.
 CREDENTIAL_WORDS = r"pass(?:word|wd|phrase)|pwd|secret|token|key|credentials?|bearer|authorization|://[^\s:/@]+"
@@ -76,7 +80,8 @@ class Forest:
         """Add ``score``, the share of trees that take the finding for a secret."""
         others = findings.drop("score")
         named = (feature.alias(name) for name, feature in features(self.dictionary).items())
-        votes = F.expr(" + ".join(f"({tree})" for tree in self.trees))
+        # Inside a fold the trees are walked and not compiled, for which a large forest has too much code.
+        votes = F.aggregate(F.array(*map(F.expr, self.trees)), F.lit(0), lambda total, vote: total + vote)
         # As a generator's output, a feature is not copied into every split when a caller filters on the score.
         described = others.select(F.struct("*").alias("row"), F.inline(F.array(F.struct(*named))))
         return described.select("row.*", (votes / len(self.trees)).alias("score"))
@@ -87,9 +92,18 @@ def scan(docs: DataFrame, forest: Forest, path: ColumnOrName = "source", thresho
     return forest.score(find_candidates(docs, path)).withColumn("is_secret", F.col("score") >= threshold)
 
 
+def redacted(scanned: DataFrame) -> DataFrame:
+    """The result of ``scan`` without any of the text, but for the ``issuer``: the public prefix of a service's keys."""
+    prefix = F.nullif(F.regexp_extract("value", ISSUER_PREFIX, 0), F.lit(""))
+    issuer = F.when(F.length("value") >= MIN_ISSUED_CHARS, prefix).alias("issuer")
+    return scanned.select("doc_id", "start", "end", issuer, "score", "is_secret")
+
+
 def find_candidates(docs: DataFrame, path: ColumnOrName = "source") -> DataFrame:
     """Every finding, with its ``doc_id`` and the code points from ``start`` up to ``end``, counted from 0.
 
+    A quoted value runs to its closing quote, through spaces and escaped quotes.
+
     A null or empty text has none, and a null path or id is passed on. Repeated rows are reported once.
     Texts of any length are searched whole; only the findings are shuffled. Other columns are ignored,
     and an empty table gives an empty result.
@@ -154,16 +168,21 @@ def features(dictionary: Sequence[str] = DICTIONARY) -> dict[str, Column]:
     described = {
         "n_chars": F.length(value),
         "transition_rate": (F.regexp_count(value, F.lit("[a-z]+|[A-Z]+|[0-9]+|[^A-Za-z0-9]+")) - 1) / length,
+        "syllable_rate": F.regexp_count(value, F.lit("[B-DF-HJ-NP-TV-Zb-df-hj-np-tv-z][aeiouy]")) / length,
         "repeat_rate": share(r"(.)(?=\1)"),
         "digit_share": share("[0-9]+"),
         "upper_share": share("[A-Z]+"),
         "hex_share": share("[0-9A-Fa-f]+"),
         "separator_share": share("[_/.-]+"),
+        "space_share": share(" +"),
         "bracket_share": share(r"[<>(){}\[\]]+"),
         "dictionary_coverage": share(f"(?i){longest_first}"),
+        "plain_word": value.rlike(r"^\p{L}\p{Ll}*\W?$"),
         "issuer_prefix": value.rlike(ISSUER_PREFIX),
         "sample_path": path.rlike(SAMPLE_PATH),
         "settings_path": path.rlike(SETTINGS_PATH),
+        "quoted": before.rlike("[\"']$"),
+        "in_web_address": F.concat(before, F.left(value, F.lit(2))).rlike(r"(?i)(?:https?://|www\.)\S*$"),
         "follows_credential_word": before.rlike(rf"(?i)(?:{CREDENTIAL_WORDS})\W*$"),
         "follows_harmless_word": before.rlike(rf"(?i)(?:{HARMLESS_WORDS})\W*$"),
         "near_credential_word": around.rlike(f"(?i){CREDENTIAL_WORDS}"),

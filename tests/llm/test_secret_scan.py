@@ -5,7 +5,11 @@ import re
 import string
 
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.linalg import Vectors
+from pyspark.sql import functions as F
 
+from seamline.llm.queries import secret_report
 from seamline.llm.secret_scan import Training, features, find_candidates, scan, train_forest
 from tests.comparison import plan_text, rows
 from tests.llm.corpora import DOCUMENTS, ODD_ROWS, documents, prose, with_clashing_columns
@@ -56,6 +60,33 @@ def test_candidates_have_exact_spans_and_neighbours(spark):
     assert (found[2].after, found[-1].end) == ("@host", len(text))
 
 
+def test_quoted_values_are_found_whole(spark):
+    values = ["correct horse battery staple", r"it\'s a \"fine\", day; ok", "abcd", "x y" * 50_000, "left-open"]
+    text = "password = \"{}\", 'pwd': '{}' token := \"{}\" key=\"\" key=\"{}\"\nsecret=\"{} rest\n\"".format(*values)
+    found = find_candidates(documents(spark, [text])).orderBy("start").collect()
+    assert [row.value for row in found] == [text[row.start : row.end] for row in found] == values
+
+
+def test_the_compiled_forest_gives_the_votes_of_the_fitted_trees(spark, monkeypatch):
+    models, fit = [], RandomForestClassifier.fit
+    monkeypatch.setattr(RandomForestClassifier, "fit", lambda *arguments: models.append(fit(*arguments)) or models[0])
+    noisy = [(*finding[:4], finding[4] != (number % 7 == 0)) for number, finding in enumerate(labelled(3, 400))]
+    forest = train_forest(spark.createDataFrame(noisy, FINDINGS), training=Training(n_trees=7))
+
+    scored = forest.score(spark.createDataFrame(list(labelled(4, 60)), FINDINGS))
+    found = scored.select(F.array(*features().values()), "score").collect()
+    trees = models[0].trees
+    assert [score for _, score in found] == [sum(tree.predict(Vectors.dense(x)) for tree in trees) / 7 for x, _ in found]
+    assert len({score for _, score in found}) > 2
+
+
+def test_the_report_gives_no_secret_away(spark, tmp_path):
+    table = [*ODD_ROWS, *[(11, "db://me:eyJ7@host", None, None)] * 2, (None, f"key={'ghp_' + 'Zq81' * 9}", "en", "web")]
+    with_clashing_columns(spark.createDataFrame(table, DOCUMENTS)).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([("", "", "value", "", True)], FINDINGS).write.parquet(str(tmp_path / "findings.parquet"))
+    assert rows(secret_report(spark, str(tmp_path))) == [(None, 4, 44, "ghp_", 1, True), (11, 8, 12, None, 1, True)]
+
+
 def test_features_of_a_name_and_of_noise(spark):
     findings = spark.createDataFrame([("", "", "getUserName", "", None), ("", "", "a1B2", "", None)], FINDINGS)
     described = features()
