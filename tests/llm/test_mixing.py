@@ -1,9 +1,12 @@
 import math
 import random
 from collections import Counter
+from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
+from seamline.llm.documents import row_key
 from seamline.llm.mixing import Recipe, cycling_weights, mix, plan_mix
 from tests.comparison import rows
 from tests.llm.corpora import DOCUMENTS, ODD_ROWS, documents, odd_documents, words_of
@@ -47,6 +50,37 @@ def test_sampling_is_systematic_and_independent_of_the_partitioning(spark, confi
     assert rows(plan_mix(docs, weights, Recipe(seed=1))) != plan
 
 
+def plain_targets(sizes, weights):
+    """Share out all words, fix the sources that are above their ceiling, and share what is left again."""
+    full = {}
+    while True:
+        rest = {source: weight for source, weight in weights.items() if source not in full}
+        left = sum(sizes.values()) - sum(full.values())
+        shares = {source: Fraction(left * weight, sum(rest.values())) for source, weight in rest.items()}
+        if not (above := {source: 3 * sizes[source] for source in rest if shares[source] > 3 * sizes[source]}):
+            return shares | full
+        full |= above
+
+
+def test_targets_and_copies_match_brute_force(spark):
+    chance = random.Random(3)
+    n_documents = {"a": 3, "b": 12, "c": 400, "d": 30, "e": 150, "f": 1, None: 60}
+    sizes = {source: [chance.randint(1, 20) for _ in range(n)] for source, n in n_documents.items()}
+    docs, weights = sized(spark, sizes), dict(zip(sizes, [5, 2, 1] * 3))
+    targets = plain_targets({source: sum(own) for source, own in sizes.items()}, weights)
+
+    # Only the random draws are taken from Spark.
+    draws = F.xxhash64(F.lit(0), row_key(F.col("source"))), F.xxhash64(F.lit(0), "source")
+    lined_up = rows(docs.select(F.length("text"), *draws, "source", "doc_id"))
+    expected, places = [], Counter()
+    for *_, offset, source, doc_id in lined_up:
+        rate = Fraction(targets[source], sum(sizes[source]))
+        start = Fraction(offset % 10**9, 10**9) + rate * places[source]
+        expected.append((doc_id, pytest.approx(float(targets[source])), math.floor(start + rate) - math.floor(start)))
+        places[source] += 1
+    assert rows(plan_mix(docs, weights).select("doc_id", "target", "copies")) == sorted(expected)
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     weights = cycling_weights(docs, [5, 2, 1])

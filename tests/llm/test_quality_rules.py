@@ -30,6 +30,34 @@ def test_signals_match_brute_force(spark):
     assert [row[-2:] for row in found[-2:]] == [(18, False), (18, True)]
 
 
+def test_line_counts_and_verdicts_match_brute_force(spark):
+    chance, limits = random.Random(2), Limits(max_line_documents=30, max_line_share=0.15)
+    pool = [prose(("line", number), chance.randint(1, 15)) for number in range(40)]
+    table = []
+    for doc_id in range(400):
+        lines = [f"{line} no. {doc_id}" for line in chance.choices(pool, [1 / n for n in range(1, 41)], k=3)]
+        lines = [chance.choice([line, line.upper(), line.replace(" ", " \t")]) for line in lines]
+        text = "\n".join([*lines, "", prose(doc_id, chance.randrange(40))])
+        table.append((doc_id, text, "en", chance.choices(["hot", "warm", "cold", None], [20, 6, 1, 3])[0]))
+
+    def plain(line):
+        return tuple(words_of(re.sub("[0-9]+", "0", line.lower())))
+
+    hosted = Counter(host for *_, host in table)
+    held = Counter((host, line) for _, text, _, host in table for line in set(map(plain, text.split("\n"))) if line)
+    common = {key for key, n in held.items() if n > 30 or n >= 5 and n > 0.15 * hosted[key[0]]}
+    expected = []
+    for doc_id, text, _, host in table:
+        lines = text.split("\n")
+        left = [line for line in lines if (host, plain(line)) not in common]
+        n_words, n_left = len(words_of(text)), len(words_of("\n".join(left)))
+        depleted = n_left < n_words and (n_left < 20 or 2 * n_left < n_words)
+        expected.append((doc_id, len(lines) - len(left), "\n".join(left), not (depleted or signals(doc_id, text)[-1])))
+    found = apply_rules(spark.createDataFrame(table, DOCUMENTS), limits=limits)
+    assert rows(found.select("doc_id", "n_removed_lines", "text", "kept")) == expected
+    assert {(n_removed > 0, kept) for _, n_removed, _, kept in expected} == {(a, b) for a in (0, 1) for b in (0, 1)}
+
+
 def test_lines_go_only_on_the_host_that_repeats_them(spark):
     footers = [f"{'Page' if number % 2 else 'PAGE '} {number * 7} of our site" for number in range(5)]
     table = [(n, f"{prose(n, 30)}\n\n{footer}\nend{'x' * n}", "en", "a") for n, footer in enumerate(footers)]
