@@ -14,7 +14,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seamline.errors import IntegrityError
 from seamline.functions.numeric import is_positive_finite
 from seamline.models.holdout import split
 from seamline.operators.joins import join_skewed
@@ -58,17 +57,20 @@ class PriceModel:
 
 
 def impute_prices(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Each distinct run's ``split``, ``msrp`` and ``predicted_msrp``, and one row with the error on the test runs."""
+    """Each distinct run's ``split``, ``msrp`` and ``predicted_msrp``, and one row with the error on the test runs.
+
+    Without any training run there is nothing to predict from, and ``predicted_msrp`` is null.
+    """
     features = [key for keys in EFFECTS.values() for key in keys]
     distinct = runs.select("run_id", *features, "msrp").distinct()
     labelled, seen = stage_and_measure(
         distinct.withColumn("split", split(is_positive_finite("msrp"), "missing")),
         median_price="approx_percentile(if(split = 'train', msrp, NULL), 0.5, 1000)",
     )
-    if seen["median_price"] is None and not labelled.isEmpty():
-        raise IntegrityError("no training run has a price")
     model = PriceModel.fit(labelled.where("split = 'train'"), seen["median_price"] or 1.0)
     predictions = model.predict(labelled).select("run_id", "split", "msrp", "predicted_msrp")
+    if seen["median_price"] is None:
+        predictions = predictions.withColumn("predicted_msrp", F.lit(None).cast("double"))
     errors = predictions.where("split = 'test'").selectExpr(
         "count(*) AS n_test_runs",
         "approx_percentile(abs(predicted_msrp - msrp) / msrp, 0.5) AS median_relative_error",
