@@ -10,6 +10,7 @@ from seamline.sinks.editions import current_edition
 from seamline.sinks.keyed_table import KeyedTable
 from seamline.sources.tables import Tables
 from seamline.streaming.feed import Feed
+from seamline.streaming.release import read_release
 
 __all__ = [
     "Basis",
@@ -23,4 +24,5 @@ __all__ = [
     "current_edition",
     "execute",
     "harmonize",
+    "read_release",
 ]

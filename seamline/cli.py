@@ -13,8 +13,10 @@ from pyspark.sql import SparkSession
 from seamline.errors import IntegrityError, SchemaError
 from seamline.folders import Folder
 from seamline.jobs import assumptions, baseline, controls, deliveries, factors, models, release, release_checks, runs
+from seamline.jobs.cleaning import clean_sources
 from seamline.jobs.refresh import refresh_baseline
 from seamline.jobs.run import CUT_OFF, Job, execute
+from seamline.plans.arrivals import SOURCES
 from seamline.plans.basis import STANDARD, Basis
 from seamline.queries import estimates, files, harmonization, review, steps, tables
 from seamline.session import open_session
@@ -25,6 +27,7 @@ from seamline.streaming import outlook as outlook_streams
 from seamline.streaming import revisions as revision_streams
 from seamline.streaming import runs as run_streams
 from seamline.streaming.feed import Feed
+from seamline.streaming.release import track_release
 
 GLOB_CHARACTERS = "*?[]{}"
 
@@ -52,8 +55,10 @@ JOBS = {
     "compare-sources": baseline.report_source_comparison,
     "compare-factors": factors.report_factor_comparison,
     "baseline-trend": baseline.report_baseline_trend,
+    "clean-sources": clean_sources,
     "validate-deliveries": deliveries.validate_deliveries,
     "load-deliveries": deliveries.load_deliveries,
+    "take-in-deliveries": deliveries.take_in_deliveries,
     "export-assumptions": assumptions.export_assumptions,
     "export-controls": controls.export_controls,
     "merge-revisions": assumptions.merge_revisions,
@@ -69,6 +74,7 @@ JOBS = {
 }
 
 STREAMS = {
+    "release": track_release,
     "ingest-runs": run_streams.ingest_runs,
     "simulation-means": run_streams.track_simulation_means,
     "monitor-deliveries": run_streams.monitor_deliveries,
@@ -112,16 +118,19 @@ def _current(spark: SparkSession, options: argparse.Namespace) -> str:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> str:
+    query, years = QUERIES[options.name], {} if _basis(options) == STANDARD else {"basis": _basis(options)}
+    if years and "basis" not in inspect.signature(query).parameters:
+        raise SystemExit(f"seamline: {options.name} takes no anchor or dollar year")
     inputs = Tables(spark, Folder(spark, options.input).require())
     inputs.check(*inputs.stored())
     with new_edition(spark, options.output) as edition:
-        edition.write(options.name, QUERIES[options.name](spark, options.input))
+        edition.write(options.name, query(spark, options.input, **years))
     return edition.path(options.name)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> str:
     settings = {name: getattr(options, name) for name in ("files_per_batch", "interval", "state_partitions")}
-    STREAMS[options.name](Feed(_inputs(spark, options), options.output, **settings))
+    STREAMS[options.name](Feed(_inputs(spark, options), options.output, basis=_basis(options), **settings))
     return options.output
 
 
@@ -131,7 +140,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> str:
 
 
 def _inputs(spark: SparkSession, options: argparse.Namespace) -> Tables:
-    return Tables(spark, options.input, read_mappings(spark, options.mappings) if options.mappings else {})
+    mappings = read_mappings(spark, options.mappings) if options.mappings else {}
+    return Tables(spark, options.input, mappings, dict.fromkeys(SOURCES, options.sources) if options.sources else {})
 
 
 def _basis(options: argparse.Namespace) -> Basis:
@@ -178,7 +188,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--deliveries", help="read CSV files from <folder>/<kind>/<region>/ and not from csv_files")
     run.add_argument("--csv-parts", type=_positive, help="files per published CSV table, each written by one task")
     run.add_argument("--cut-off", type=_instant, default=CUT_OFF, help="the earlier release's time (%(default)s)")
-    add("query", _query, "write one query's result as Parquet", QUERIES)
+    query = add("query", _query, "write one query's result as Parquet", QUERIES)
     stream = add("stream", _stream, "bring a streaming job's tables up to date", STREAMS)
     stream.add_argument(
         "--files-per-batch", type=_positive, default=Feed.files_per_batch, help="(default: %(default)s)"
@@ -189,12 +199,13 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument(
         "--until", type=_instant, help="take in only rows received before this time (default zone: UTC)"
     )
-    for sub in (run, refresh):
+    for sub in (run, query, stream, refresh):
         sub.add_argument("--anchor", type=_positive, default=STANDARD.anchor, help="the splice's year (%(default)s)")
         sub.add_argument("--dollar-year", type=_positive, help="restate all money, old rows too, by price_index")
         sub.add_argument("--simulation-dollar-year", type=_positive, help="the dollars of sim_runs; uses price_index")
     for sub in (run, stream, refresh):
         sub.add_argument("--mappings", help="a folder of <table>.csv files that replace the input's mapping tables")
+        sub.add_argument("--sources", help="a folder whose sim_runs and outlook replace the input's, as after cleaning")
     current = commands.add_parser("current", help="print the folder of the last published edition")
     current.add_argument("--output", required=True, type=_plain_path, help="the folder that a job publishes in")
     current.set_defaults(command=_current)

@@ -6,18 +6,19 @@ from pyspark.sql import functions as F
 from seamline import vocabulary as V
 from seamline.functions.numeric import is_positive_finite
 from seamline.plans.baseline import spliced_series
+from seamline.plans.basis import STANDARD, Basis
 from seamline.plans.labels import with_light_trucks
 
 MIN_POINTS = 3
 
 
-def extrapolate_trends(aligned: DataFrame) -> DataFrame:
+def extrapolate_trends(aligned: DataFrame, basis: Basis = STANDARD) -> DataFrame:
     """Fit a constant yearly rate of change to each series' outlook years, and continue it to the grid's end.
 
     Least squares on logarithms has a closed form in five sums, so all series are fitted by one
     aggregate.
     """
-    points = spliced_series(aligned).where((F.col("year") > V.ANCHOR_YEAR) & is_positive_finite("value"))
+    points = spliced_series(aligned, basis).where((F.col("year") > basis.anchor) & is_positive_finite("value"))
     summaries = [
         "int(count(*)) AS n_points",
         "max(year) AS last_year",

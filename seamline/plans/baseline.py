@@ -2,7 +2,7 @@
 
 All plans here start from the table that ``align`` gives, in which the simulation is the
 ``secondary`` source and the outlook the ``trusted`` one. They keep its partitioning by vehicle, so
-none of them shuffles again. Those that take no ``basis`` assume the standard one.
+none of them shuffles again.
 """
 
 from dataclasses import dataclass
@@ -64,9 +64,9 @@ def as_baseline(spliced: DataFrame, basis: Basis = STANDARD) -> DataFrame:
     return with_light_trucks(with_model_labels(spliced, basis)).select(*V.ASSUMPTION_LABELS, "year", "value")
 
 
-def anchor_ratios(aligned: DataFrame) -> DataFrame:
+def anchor_ratios(aligned: DataFrame, basis: Basis = STANDARD) -> DataFrame:
     """Both sources' values in the anchor year, and the ratio that scales the simulation."""
-    at_anchor = shared_points(aligned).where(f"year = {V.ANCHOR_YEAR}")
+    at_anchor = shared_points(aligned).where(f"year = {basis.anchor}")
     return with_light_trucks(at_anchor).selectExpr(
         *V.SERIES_KEYS, "secondary AS simulation_value", "trusted AS outlook_value", "ratio"
     )
@@ -83,28 +83,28 @@ def unanchored_series(one_row_per_series: DataFrame) -> DataFrame:
     return with_light_trucks(one_row_per_series.where("NOT anchored").select(*V.SERIES_KEYS))
 
 
-def extended_baseline(aligned: DataFrame) -> DataFrame:
+def extended_baseline(aligned: DataFrame, basis: Basis = STANDARD) -> DataFrame:
     """The baseline in every grid year, with gaps interpolated and the last value held; ``filled`` marks those."""
-    points = spliced_series(aligned).selectExpr(*V.SERIES_KEYS, "year", "value", "value AS given")
+    points = spliced_series(aligned, basis).selectExpr(*V.SERIES_KEYS, "year", "value", "value AS given")
     extended = fill_series(points, V.SERIES_KEYS, "year", ["value"], V.GRID, hold_ends=True)
-    labelled = with_light_trucks(with_model_labels(extended))
+    labelled = with_light_trucks(with_model_labels(extended, basis))
     return labelled.selectExpr(*V.ASSUMPTION_LABELS, "year", "value", "given IS NULL AS filled")
 
 
-def provenance(aligned: DataFrame) -> DataFrame:
+def provenance(aligned: DataFrame, basis: Basis = STANDARD) -> DataFrame:
     """Each baseline value's ``origin``, and how many source rows stand behind it."""
     series = f"OVER (PARTITION BY {', '.join(V.SERIES_KEYS)})"
     known_year = "if(observed IS NULL, NULL, year)"
     origin = f"""CASE
-        WHEN year > {V.ANCHOR_YEAR} THEN 'outlook'
+        WHEN year > {basis.anchor} THEN 'outlook'
         WHEN observed IS NOT NULL THEN 'observed'
         WHEN year > min({known_year}) {series} AND year < max({known_year}) {series} THEN 'interpolated'
         ELSE 'held'
     END AS origin"""
     n_source_rows = f"""CASE
-        WHEN year <= {V.ANCHOR_YEAR} THEN coalesce(n_rows, 0)
+        WHEN year <= {basis.anchor} THEN coalesce(n_rows, 0)
         WHEN variable = '{V.INTENSITY}' THEN n_economies
         ELSE n_prices
     END AS n_source_rows"""
-    traced = spliced_series(aligned.selectExpr("*", origin, n_source_rows))
+    traced = spliced_series(aligned.selectExpr("*", origin, n_source_rows), basis)
     return with_light_trucks(traced).select(*V.SERIES_KEYS, "year", "value", "origin", "n_source_rows")

@@ -146,12 +146,14 @@ def published_factors(factors: DataFrame, basis: Basis = STANDARD) -> DataFrame:
     return pivot_longer(future, "scenario", list(V.SCENARIO_FACTORS), adj_factor=list(V.SCENARIO_FACTORS.values()))
 
 
-def scenario_projections(baseline: DataFrame, factors: DataFrame, size_class_map: DataFrame) -> DataFrame:
+def scenario_projections(
+    baseline: DataFrame, factors: DataFrame, size_class_map: DataFrame, basis: Basis = STANDARD
+) -> DataFrame:
     """What the model will see: each baseline value times its subsector's factor, in all three scenarios."""
     classified = with_subsector(baseline, size_class_map).where("status = 'ok'")
     keyed = classified.withColumn("control_variable", recode("variable", V.CONTROL_VARIABLES))
     keys = [*_SUBSECTOR_YEAR, "control_variable"]
-    history_unscaled = {name: F.expr(f"if(year < {V.ANCHOR_YEAR}, 1D, {name})") for name in V.SCENARIO_FACTORS.values()}
+    history_unscaled = {name: F.expr(f"if(year < {basis.anchor}, 1D, {name})") for name in V.SCENARIO_FACTORS.values()}
     # As in compare_factors, the planner would take the factors for far fewer than they are.
     by_shuffle = factors.withColumnRenamed("variable", "control_variable").hint("merge")
     wide = keyed.join(by_shuffle, keys, "left").withColumns({"base_factor": F.lit(1.0), **history_unscaled})

@@ -65,7 +65,7 @@ def source_disagreement(aligned: DataFrame) -> DataFrame:
     return points.groupBy("technology", "variable", "year").agg(*map(F.expr, summaries))
 
 
-def anchor_sensitivity(aligned: DataFrame) -> DataFrame:
+def anchor_sensitivity(aligned: DataFrame, basis: Basis = STANDARD) -> DataFrame:
     """The range of ratios, and so of first-year values, that other anchor years would have given."""
     start = V.GRID.first
     first_value = f"max(if(year = {start}, secondary, NULL))"
@@ -73,28 +73,28 @@ def anchor_sensitivity(aligned: DataFrame) -> DataFrame:
         "int(count(point_ratio)) AS n_anchors",
         "min(point_ratio) AS min_ratio",
         "max(point_ratio) AS max_ratio",
-        f"max(if(year = {V.ANCHOR_YEAR}, point_ratio, NULL)) AS ratio_{V.ANCHOR_YEAR}",
+        f"max(if(year = {basis.anchor}, point_ratio, NULL)) AS ratio_{basis.anchor}",
         f"{first_value} * min(point_ratio) AS low_{start}",
         f"{first_value} * max(point_ratio) AS high_{start}",
     ]
     return _with_point_ratio(aligned).groupBy(*V.SERIES_KEYS).agg(*map(F.expr, summaries)).where("n_anchors > 0")
 
 
-def splice_breaks(aligned: DataFrame) -> DataFrame:
+def splice_breaks(aligned: DataFrame, basis: Basis = STANDARD) -> DataFrame:
     """Each series' yearly rate of change on either side of the anchor; a ``kink`` of 1 is a smooth join."""
-    before = max(year for year in V.GRID.points if year < V.ANCHOR_YEAR)
-    after = min(year for year in V.GRID.points if year > V.ANCHOR_YEAR)
-    levels = aligned.where(f"year IN ({before}, {V.ANCHOR_YEAR}, {after})").groupBy(*V.SERIES_KEYS).agg(
+    before = max((year for year in V.GRID.points if year < basis.anchor), default=basis.anchor - 1)
+    after = min((year for year in V.GRID.points if year > basis.anchor), default=basis.anchor + 1)
+    levels = aligned.where(f"year IN ({before}, {basis.anchor}, {after})").groupBy(*V.SERIES_KEYS).agg(
         F.expr(f"max(if(year = {before}, secondary * ratio, NULL)) AS earlier"),
-        F.expr(f"max(if(year = {V.ANCHOR_YEAR}, trusted, NULL)) AS at_anchor"),
+        F.expr(f"max(if(year = {basis.anchor}, trusted, NULL)) AS at_anchor"),
         F.expr(f"max(if(year = {after}, trusted, NULL)) AS later"),
     )
     return (
         levels.where(is_positive_finite("earlier") & is_positive_finite("at_anchor") & is_positive_finite("later"))
         .selectExpr(
             *V.SERIES_KEYS,
-            f"pow(at_anchor / earlier, 1D / {V.ANCHOR_YEAR - before}) AS rate_before",
-            f"pow(later / at_anchor, 1D / {after - V.ANCHOR_YEAR}) AS rate_after",
+            f"pow(at_anchor / earlier, 1D / {basis.anchor - before}) AS rate_before",
+            f"pow(later / at_anchor, 1D / {after - basis.anchor}) AS rate_after",
         )
         .withColumn("kink", F.try_divide("rate_after", "rate_before"))
     )
@@ -125,13 +125,13 @@ def price_parity(outlook_means: DataFrame) -> DataFrame:
     )
 
 
-def factor_spread(factors: DataFrame) -> DataFrame:
+def factor_spread(factors: DataFrame, basis: Basis = STANDARD) -> DataFrame:
     """Exact statistics of the published factors, with subtotals over years and over technologies.
 
     Factors have three decimals, so counting equal ones first shrinks all regions to a small table.
     """
     keys = ["scenario", "variable", "technology", "year"]
-    counts = published_factors(factors).where(is_finite("adj_factor")).groupBy(*keys, "adj_factor").count()
+    counts = published_factors(factors, basis).where(is_finite("adj_factor")).groupBy(*keys, "adj_factor").count()
     levels = stage(counts).selectExpr(
         "scenario",
         "variable",

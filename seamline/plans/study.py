@@ -34,8 +34,8 @@ class Study:
         self.basis = basis
 
     @classmethod
-    def of(cls, spark: SparkSession, folder: str) -> Study:
-        return cls(Tables(spark, folder))
+    def of(cls, spark: SparkSession, folder: str, basis: Basis = STANDARD) -> Study:
+        return cls(Tables(spark, folder), basis=basis)
 
     def stage(self, *names: str) -> None:
         """Compute these independent tables now, side by side, so that all that is planned afterwards shares them."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seamline.jobs import models as model_jobs
 from seamline.models import anchor_effects, summaries, trends
+from seamline.plans.basis import STANDARD, Basis
 from seamline.plans.study import Study
 from seamline.queries.trial import run_job
 from seamline.sources.tables import Tables
@@ -29,14 +30,14 @@ def clipped_price_means(spark: SparkSession, folder: str) -> DataFrame:
     return summaries.clipped_price_means(Tables(spark, folder)["sim_runs"])
 
 
-def anchor_ratio_estimates(spark: SparkSession, folder: str) -> DataFrame:
+def anchor_ratio_estimates(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """An estimated anchor ratio for every simulated series, anchored or not."""
-    return anchor_effects.estimate_anchor_ratios(Study.of(spark, folder).aligned)
+    return anchor_effects.estimate_anchor_ratios(Study.of(spark, folder, basis).aligned)
 
 
-def baseline_trend_extrapolation(spark: SparkSession, folder: str) -> DataFrame:
+def baseline_trend_extrapolation(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """Each baseline series' trend, continued through the model years that the outlook lacks."""
-    return trends.extrapolate_trends(Study.of(spark, folder).aligned)
+    return trends.extrapolate_trends(Study.of(spark, folder, basis).aligned, basis)
 
 
 def price_imputation_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from seamline.jobs.refresh import refresh_baseline
 from seamline.jobs.run import CUT_OFF
 from seamline.plans.assumptions import REVISED_TABLE_COLUMNS
+from seamline.plans.basis import ROLLOVER, Basis
 from seamline.queries.trial import run_stream
 from seamline.scratch import fresh_location
 from seamline.sources.tables import Tables
-from seamline.streaming import outlook, revisions, runs
+from seamline.streaming import outlook, release, revisions, runs
 
 
 def stream_run_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,6 +50,11 @@ def stream_assumption_upserts(spark: SparkSession, folder: str) -> DataFrame:
     return run_stream(revisions.apply_revisions, spark, folder).select(*REVISED_TABLE_COLUMNS)
 
 
+def stream_release(spark: SparkSession, folder: str, basis: Basis = ROLLOVER) -> DataFrame:
+    """Every figure of the new assumptions and the three review tables, in 2020 dollars and joined in 2025."""
+    return run_stream(release.track_release, spark, folder, basis=basis)
+
+
 def incremental_baseline_refresh(spark: SparkSession, folder: str, cut_off: datetime = CUT_OFF) -> DataFrame:
     """The baseline as stored at the cut-off and then refreshed, with the recomputed regions marked."""
     tables, location = Tables(spark, folder), fresh_location(spark)

@@ -2,13 +2,18 @@
 
 from seamline.queries.files_sql import latest_records
 from seamline.queries.harmonization_sql import (
+    FACTOR_COMPARISON_REPORT,
     HARMONIZED_BASELINE,
     OUTLOOK_FACTORS,
+    ROLLED_OVER_BASELINE,
+    ROLLED_OVER_INPUTS,
+    ROLLED_OVER_ROWS,
     SIMULATION_TRANSLATE,
+    SOURCE_COMPARISON_REPORT,
     TRANSLATED_FIGURES,
     TRANSLATED_RUNS,
 )
-from seamline.queries.sql_fragments import PURCHASE, SERIES, mean_of_all, with_light_trucks
+from seamline.queries.sql_fragments import LIGHT_TRUCK, PURCHASE, SERIES, mean_of_all, per_year, with_light_trucks
 from seamline.queries.tables_sql import UPSERT_BY_KEY
 
 STREAM_RUN_INGEST = """
@@ -60,3 +65,15 @@ SELECT *, region IN (
     SELECT region FROM (SELECT region, received_at FROM sim_runs UNION ALL SELECT region, received_at FROM outlook)
     WHERE epoch_us(received_at) >= epoch_us(TIMESTAMP '2025-06-01')) AS refreshed
 FROM ({HARMONIZED_BASELINE})"""
+
+STREAM_RELEASE = f"""{ROLLED_OVER_INPUTS}
+SELECT output_name, region, size_class, subsector, technology, variable, unit, year, source, value
+FROM (
+    SELECT 'assumptions_rollover' AS output_name, * FROM (
+        SELECT {SERIES}, unit, unnest([{per_year("@")}]) AS year, unnest([{per_year("y@")}]) AS value
+        FROM ({ROLLED_OVER_ROWS}))
+    WHERE value IS NOT NULL
+    UNION ALL BY NAME SELECT 'source_comparison_report' AS output_name, * FROM ({SOURCE_COMPARISON_REPORT})
+    UNION ALL BY NAME SELECT 'baseline_trend_report' AS output_name, * FROM ({ROLLED_OVER_BASELINE})
+        WHERE size_class <> {LIGHT_TRUCK}
+    UNION ALL BY NAME SELECT 'factor_comparison_report' AS output_name, * FROM ({FACTOR_COMPARISON_REPORT}))"""

@@ -6,9 +6,10 @@ from seamline.jobs import assumptions as assumption_jobs
 from seamline.jobs import baseline as baseline_jobs
 from seamline.jobs import controls as control_jobs
 from seamline.jobs import factors as factor_jobs
+from seamline.jobs.cleaning import clean_sources
 from seamline.jobs.release import publish_release
 from seamline.plans import baseline, crosswalks, factors, outlook, simulation
-from seamline.plans.basis import ROLLOVER, Basis
+from seamline.plans.basis import ROLLOVER, STANDARD, Basis
 from seamline.plans.labels import by_variable
 from seamline.plans.study import Study
 from seamline.queries.trial import run_job
@@ -28,57 +29,57 @@ def compose_crosswalk_freight(spark: SparkSession, folder: str) -> DataFrame:
     return compose_crosswalk(spark, folder).unionByName(freight.drop("display_name"))
 
 
-def simulation_translate(spark: SparkSession, folder: str) -> DataFrame:
+def simulation_translate(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """The runs that the model uses, in its names, dollars and energy unit."""
     labels = ["run_id", "region", "progress", "year", "size_class", "technology", "fuel"]
-    return Study.of(spark, folder).runs.select(*labels, "purchase_cost", "other_cost", "intensity")
+    return Study.of(spark, folder, basis).runs.select(*labels, "purchase_cost", "other_cost", "intensity")
 
 
-def simulation_series(spark: SparkSession, folder: str) -> DataFrame:
+def simulation_series(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """Gap-free series of cost and intensity for the simulation's Low and High cases."""
-    return simulation.gap_free_series(Study.of(spark, folder).simulation_means)
+    return simulation.gap_free_series(Study.of(spark, folder, basis).simulation_means)
 
 
-def outlook_translate(spark: SparkSession, folder: str) -> DataFrame:
+def outlook_translate(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """The outlook's light-duty prices and fuel economies in the model's names."""
-    figures = Study.of(spark, folder).figures
+    figures = Study.of(spark, folder, basis).figures
     return figures.select("region", "scenario", "year", "size_class", "technology", "variable", "raw_value")
 
 
-def outlook_series(spark: SparkSession, folder: str) -> DataFrame:
+def outlook_series(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """The outlook's yearly means per scenario, in the model's dollars and energy unit."""
-    means = Study.of(spark, folder).outlook_means
+    means = Study.of(spark, folder, basis).outlook_means
     return by_variable(means).select(*outlook.SCENARIO_KEYS, "variable", "year", "value")
 
 
-def anchor_ratio(spark: SparkSession, folder: str) -> DataFrame:
+def anchor_ratio(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """Per series, the factor that brings the simulation to the outlook's level in the anchor year."""
-    return baseline.anchor_ratios(Study.of(spark, folder).aligned)
+    return baseline.anchor_ratios(Study.of(spark, folder, basis).aligned, basis)
 
 
-def harmonized_baseline(spark: SparkSession, folder: str) -> DataFrame:
+def harmonized_baseline(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """The simulation's history scaled to meet the outlook, then the outlook, on the model's grid."""
-    return run_job(baseline_jobs.splice_sources, spark, folder)
+    return run_job(baseline_jobs.splice_sources, spark, folder, basis=basis)
 
 
-def advanced_case_splice(spark: SparkSession, folder: str) -> DataFrame:
+def advanced_case_splice(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """The baseline's high-technology counterpart: the High case spliced to the Advanced scenario."""
-    return run_job(baseline_jobs.splice_advanced_case, spark, folder)
+    return run_job(baseline_jobs.splice_advanced_case, spark, folder, basis=basis)
 
 
-def baseline_to_2100(spark: SparkSession, folder: str) -> DataFrame:
+def baseline_to_2100(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """The baseline in all model years, with gaps closed and the last value held."""
-    return baseline.extended_baseline(Study.of(spark, folder).aligned)
+    return baseline.extended_baseline(Study.of(spark, folder, basis).aligned, basis)
 
 
-def outlook_factors(spark: SparkSession, folder: str) -> DataFrame:
+def outlook_factors(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """The outlook's advanced and conservative scenarios as multiples of the middle one, per subsector."""
-    return run_job(factor_jobs.derive_outlook_factors, spark, folder)
+    return run_job(factor_jobs.derive_outlook_factors, spark, folder, basis=basis)
 
 
-def simulation_factors(spark: SparkSession, folder: str) -> DataFrame:
+def simulation_factors(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """The simulation's High case as a multiple of its Low case, per subsector."""
-    return run_job(factor_jobs.derive_simulation_factors, spark, folder)
+    return run_job(factor_jobs.derive_simulation_factors, spark, folder, basis=basis)
 
 
 def freight_scenario_factors(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,48 +89,53 @@ def freight_scenario_factors(spark: SparkSession, folder: str) -> DataFrame:
     return factors.freight_factors(tables["outlook"], crosswalk)
 
 
-def scenario_projections(spark: SparkSession, folder: str) -> DataFrame:
+def scenario_projections(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """Absolute cost and intensity in each scenario: the baseline times the published multiplier."""
-    study = Study.of(spark, folder)
-    spliced = baseline.harmonized_baseline(study.aligned)
-    return factors.scenario_projections(spliced, study.outlook_factors, study.tables["size_class_map"])
+    study = Study.of(spark, folder, basis)
+    spliced = baseline.harmonized_baseline(study.aligned, basis)
+    return factors.scenario_projections(spliced, study.outlook_factors, study.tables["size_class_map"], basis)
 
 
-def assumptions_update(spark: SparkSession, folder: str) -> DataFrame:
+def assumptions_update(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """The assumptions table with the baseline upserted into it, as published."""
-    return run_job(assumption_jobs.update_assumptions, spark, folder)
+    return run_job(assumption_jobs.update_assumptions, spark, folder, basis=basis)
 
 
-def scenario_table_update(spark: SparkSession, folder: str) -> DataFrame:
+def scenario_table_update(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """The control table with the outlook's multipliers appended, as published."""
-    return run_job(control_jobs.update_controls, spark, folder)
+    return run_job(control_jobs.update_controls, spark, folder, basis=basis)
 
 
-def scenario_table_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def scenario_table_upsert(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """The control table with its multipliers replaced by the outlook's."""
-    return run_job(control_jobs.refresh_controls, spark, folder)
+    return run_job(control_jobs.refresh_controls, spark, folder, basis=basis)
 
 
-def source_comparison_report(spark: SparkSession, folder: str) -> DataFrame:
+def source_comparison_report(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """Both sources' values, in the same names and units, wherever the outlook has one."""
-    return run_job(baseline_jobs.report_source_comparison, spark, folder)
+    return run_job(baseline_jobs.report_source_comparison, spark, folder, basis=basis)
 
 
-def baseline_trend_report(spark: SparkSession, folder: str) -> DataFrame:
+def baseline_trend_report(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """The spliced series over time, without the copied size class."""
-    return run_job(baseline_jobs.report_baseline_trend, spark, folder)
+    return run_job(baseline_jobs.report_baseline_trend, spark, folder, basis=basis)
 
 
-def factor_comparison_report(spark: SparkSession, folder: str) -> DataFrame:
+def factor_comparison_report(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """Both sources' high-technology multipliers in the years they share."""
-    return run_job(factor_jobs.report_factor_comparison, spark, folder)
+    return run_job(factor_jobs.report_factor_comparison, spark, folder, basis=basis)
 
 
-def harmonize_release(spark: SparkSession, folder: str) -> DataFrame:
+def harmonize_release(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """The manifest of a whole release: row counts and checksums per output and region."""
-    return run_job(publish_release, spark, folder)
+    return run_job(publish_release, spark, folder, basis=basis)
 
 
 def assumptions_rollover(spark: SparkSession, folder: str, basis: Basis = ROLLOVER) -> DataFrame:
     """The updated assumptions table on a new basis: all money in 2020 dollars, and the sources joined in 2025."""
     return run_job(assumption_jobs.update_assumptions, spark, folder, basis=basis)
+
+
+def source_cleanup(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
+    """The baseline from the sources as they are, beside the one from their cleaned copies."""
+    return run_job(clean_sources, spark, folder, basis=basis)

@@ -19,6 +19,8 @@ from seamline.queries.sql_fragments import (
     with_light_trucks,
 )
 
+VEHICLE_CLASSES = ["Compact", "Midsize", "Midsize SUV", "Pickup", "Small SUV"]
+
 
 def _crosswalk(vehicle_class: str, technologies: str, sector: str) -> str:
     return f"""
@@ -246,7 +248,7 @@ NEW_ASSUMPTIONS = _new_assumptions(HARMONIZED_BASELINE)
 ASSUMPTIONS_UPDATE = _upserted("assumptions", NEW_ASSUMPTIONS)
 
 # The sources are scaled so that the fixed factors of the steps above cancel.
-ASSUMPTIONS_ROLLOVER = f"""
+ROLLED_OVER_INPUTS = f"""
 WITH factors AS (
     SELECT printf('%04d', year) AS digits,
         (SELECT deflator FROM price_index WHERE year = 2020) / nullif(deflator, 0) AS factor
@@ -266,8 +268,53 @@ restated AS (
     SELECT a.* REPLACE (
         if(factor IS NULL, unit, '2020' || unit[5:]) AS unit,
         {per_year(f"if(factor IS NULL, y@, {no_nan('y@ * factor')}) AS y@")})
-    FROM assumptions a LEFT JOIN factors ON unit[1:5] = digits || '$')
-SELECT * FROM ({_upserted("restated", _new_assumptions(_splice("Low", "Mid", anchor=2025, dollar_year=2020)))})"""
+    FROM assumptions a LEFT JOIN factors ON unit[1:5] = digits || '$')"""
+
+ROLLED_OVER_BASELINE = _splice("Low", "Mid", anchor=2025, dollar_year=2020)
+
+ROLLED_OVER_ROWS = _new_assumptions(ROLLED_OVER_BASELINE)
+
+ASSUMPTIONS_ROLLOVER = f"{ROLLED_OVER_INPUTS} SELECT * FROM ({_upserted('restated', ROLLED_OVER_ROWS)})"
+
+
+def _corrected(table: str, label: str, known: str) -> str:
+    """DuckDB's edit distance counts bytes, so every other character than ASCII is made one byte first."""
+    ours, theirs = (rf"lower(regexp_replace({text}, '[^\x00-\x7F]', chr(1), 'g'))" for text in (label, "known"))
+    return f"""
+SELECT t.* REPLACE (coalesce(known, t.{label}) AS {label}) FROM {table} t LEFT JOIN (
+    SELECT {label}, first(known ORDER BY known <> {label}, levenshtein({ours}, {theirs}), known) AS known
+    FROM (SELECT DISTINCT {label} FROM {table}), ({known}) k(known) WHERE levenshtein({ours}, {theirs}) <= 2
+    GROUP BY ALL) USING ({label})"""
+
+
+def _filled(measure: str) -> str:
+    good = f"if(isfinite({measure}) AND {measure} > 0, {measure}, NULL)"
+    return f"coalesce({good}, avg({good}) OVER alike) AS {measure}"
+
+
+SOURCE_CLEANUP = f"""
+WITH single_runs AS (SELECT DISTINCT ON (run_id) * FROM sim_runs),
+powered AS ({_corrected("single_runs", "powertrain", "SELECT vehicle_detail FROM powertrain_map")}),
+classed AS ({_corrected("powered", "vehicle_class", f"SELECT unnest({VEHICLE_CLASSES})")}),
+priced AS (
+    SELECT * REPLACE (if(middle > 0 AND (msrp > 3 * middle OR 3 * msrp < middle), NULL, msrp) AS msrp) FROM (
+        SELECT *, median(if(isfinite(msrp), msrp, NULL)) OVER (PARTITION BY vehicle_class, powertrain, year) AS middle
+        FROM classed)),
+clean_runs AS (
+    SELECT * REPLACE ({_filled("msrp")}, {_filled("mpgge")}, {_filled("wh_per_mile")}) FROM priced
+    WINDOW alike AS (PARTITION BY region, year, vehicle_class, powertrain, progress, performance)),
+clean_outlook AS (
+    SELECT * FROM ({_corrected("outlook", "vehicle_detail", "SELECT vehicle_detail_display FROM powertrain_map")})
+    WHERE isfinite(value) AND value > 0
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY region, vehicle_weight_category, scenario, year, vehicle_class, vehicle_detail, metric
+        ORDER BY received_at DESC, value DESC)),
+clean AS (WITH sim_runs AS (FROM clean_runs), outlook AS (FROM clean_outlook) FROM ({HARMONIZED_BASELINE}))
+SELECT {SERIES}, year, max(raw_value) AS raw_value, max(clean_value) AS clean_value
+FROM (
+    SELECT {SERIES}, year, value AS raw_value FROM ({HARMONIZED_BASELINE})
+    UNION ALL BY NAME SELECT {SERIES}, year, value AS clean_value FROM clean)
+GROUP BY ALL"""
 
 NEW_CONTROLS = f"""
 SELECT region, unnest(['HiTech', 'IRA']) AS scenario, supplysector, subsector, technology, variable,

@@ -7,15 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from seamline.jobs.release_checks import check_release, compare_releases
 from seamline.jobs.run import CUT_OFF
 from seamline.plans import assumptions, baseline, controls, crosswalks, quality, review
+from seamline.plans.basis import STANDARD, Basis
 from seamline.plans.labels import with_light_trucks
 from seamline.plans.study import Study
 from seamline.queries.trial import run_job
 from seamline.sources.tables import Tables
 
 
-def integrity_violations(spark: SparkSession, folder: str) -> DataFrame:
+def integrity_violations(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """Every series that fails one of a release's four strict lookups."""
-    study = Study.of(spark, folder)
+    study = Study.of(spark, folder, basis)
     study.stage("simulation_means", "outlook_means")
     return study.violations
 
@@ -38,9 +39,9 @@ def unmapped_labels(spark: SparkSession, folder: str) -> DataFrame:
     return quality.unmapped_labels(tables["sim_runs"], tables["outlook"], tables["powertrain_map"])
 
 
-def missing_value_impact(spark: SparkSession, folder: str) -> DataFrame:
+def missing_value_impact(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """The yearly means that a missing measure wipes out, and what is filled in for them."""
-    return quality.missing_value_impact(Study.of(spark, folder).runs)
+    return quality.missing_value_impact(Study.of(spark, folder, basis).runs)
 
 
 def run_outliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -91,52 +92,55 @@ def subsector_suggestions(spark: SparkSession, folder: str) -> DataFrame:
     return crosswalks.suggest_subsectors(used, study.tables["size_class_map"])
 
 
-def source_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def source_coverage(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """Which series each source has, and which of them reach the baseline."""
-    return review.source_coverage(Study.of(spark, folder).aligned)
+    return review.source_coverage(Study.of(spark, folder, basis).aligned)
 
 
-def source_disagreement(spark: SparkSession, folder: str) -> DataFrame:
+def source_disagreement(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """How far the two sources differ, over all regions."""
-    return review.source_disagreement(Study.of(spark, folder).aligned)
+    return review.source_disagreement(Study.of(spark, folder, basis).aligned)
 
 
-def splice_break_report(spark: SparkSession, folder: str) -> DataFrame:
+def splice_break_report(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """Each series' rate of change just before and just after the anchor year."""
-    return review.splice_breaks(Study.of(spark, folder).aligned)
+    return review.splice_breaks(Study.of(spark, folder, basis).aligned, basis)
 
 
-def anchor_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+def anchor_sensitivity(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """How much the back-cast history depends on the choice of anchor year."""
-    return review.anchor_sensitivity(Study.of(spark, folder).aligned)
+    return review.anchor_sensitivity(Study.of(spark, folder, basis).aligned, basis)
 
 
-def baseline_provenance(spark: SparkSession, folder: str) -> DataFrame:
+def baseline_provenance(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """Whether each baseline value was observed, interpolated, held or taken from the outlook."""
-    return baseline.provenance(Study.of(spark, folder).aligned)
+    return baseline.provenance(Study.of(spark, folder, basis).aligned, basis)
 
 
-def assumptions_change_report(spark: SparkSession, folder: str) -> DataFrame:
+def assumptions_change_report(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """Every cell that updating the assumptions would add, replace or lose."""
-    study = Study.of(spark, folder)
-    return assumptions.change_report(study.tables["assumptions"], study.new_assumptions)
+    study = Study.of(spark, folder, basis)
+    old_rows = study.tables["assumptions"]
+    if basis.indexed:
+        old_rows, _ = assumptions.on_basis(old_rows, study.basis)
+    return assumptions.change_report(old_rows, study.new_assumptions)
 
 
-def price_parity_year(spark: SparkSession, folder: str) -> DataFrame:
+def price_parity_year(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """When each alternative technology becomes as cheap to buy as the conventional car."""
-    return review.price_parity(Study.of(spark, folder).outlook_means)
+    return review.price_parity(Study.of(spark, folder, basis).outlook_means)
 
 
-def factor_spread_summary(spark: SparkSession, folder: str) -> DataFrame:
+def factor_spread_summary(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """The spread of the published multipliers across regions, with subtotals."""
-    return review.factor_spread(Study.of(spark, folder).outlook_factors)
+    return review.factor_spread(Study.of(spark, folder, basis).outlook_factors, basis)
 
 
-def release_consistency_check(spark: SparkSession, folder: str) -> DataFrame:
+def release_consistency_check(spark: SparkSession, folder: str, basis: Basis = STANDARD) -> DataFrame:
     """Whether each published multiplier stands once and has one value per size class to multiply."""
-    return run_job(check_release, spark, folder)
+    return run_job(check_release, spark, folder, basis=basis)
 
 
-def release_diff(spark: SparkSession, folder: str, cut_off: datetime = CUT_OFF) -> DataFrame:
+def release_diff(spark: SparkSession, folder: str, cut_off: datetime = CUT_OFF, basis: Basis = STANDARD) -> DataFrame:
     """The computed assumptions and multipliers that deliveries since the cut-off added, changed or wiped out."""
-    return run_job(compare_releases, spark, folder, cut_off=cut_off)
+    return run_job(compare_releases, spark, folder, cut_off=cut_off, basis=basis)

@@ -14,5 +14,5 @@ def run_job(job: Job, spark: SparkSession, folder: str, **options) -> DataFrame:
     return execute(job, Tables(spark, folder), fresh_location(spark), **options)
 
 
-def run_stream(job: Callable[[Feed], DataFrame], spark: SparkSession, folder: str) -> DataFrame:
-    return job(Feed(Tables(spark, folder), fresh_location(spark)))
+def run_stream(job: Callable[[Feed], DataFrame], spark: SparkSession, folder: str, **options) -> DataFrame:
+    return job(Feed(Tables(spark, folder), fresh_location(spark), **options))

@@ -32,6 +32,10 @@ class Edition:
     folder: Folder
     note: dict = field(default_factory=dict)
 
+    @property
+    def name(self) -> str:
+        return str(self.folder).rpartition("/")[2]
+
     def path(self, name: str) -> str:
         return str(self.folder / name)
 

@@ -39,8 +39,12 @@ class KeyedTable:
         """What was noted with the last update; ``None`` if the table has never been written."""
         return next((edition.note for edition in sealed_editions(self.spark, self.location)), None)
 
-    def read(self) -> DataFrame:
-        return self._merge(self._live_editions())
+    def version(self) -> str:
+        """Names the table as it is now. It can be read as of then for at least ``max_updates`` more updates."""
+        return current_edition(self.spark, self.location).name
+
+    def read(self, version: str | None = None) -> DataFrame:
+        return self._merge(self._live_editions(version))
 
     def replace(self, rows: DataFrame, keys: DataFrame | None = None, **note) -> DataFrame:
         """Make ``rows`` the only rows of their keys, and return them as stored. They are computed once.
@@ -76,10 +80,12 @@ class KeyedTable:
             edition.folder.remove()
             self._own_editions.remove(edition)
 
-    def _live_editions(self) -> list[Edition]:
+    def _live_editions(self, version: str | None = None) -> list[Edition]:
         """The last full copy and the updates after it, oldest first."""
         live = []
         for edition in sealed_editions(self.spark, self.location):
+            if version and edition.name > version:
+                continue
             live.insert(0, edition)
             if edition.note["full_copy"]:
                 break

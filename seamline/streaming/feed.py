@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from seamline.errors import IntegrityError
+from seamline.folders import Folder
+from seamline.plans.basis import STANDARD, Basis
+from seamline.plans.study import Study
 from seamline.session import STATE_OFF_HEAP, configured
 from seamline.sinks.keyed_table import KeyedTable
 from seamline.sources.tables import Tables
@@ -15,6 +19,7 @@ from seamline.sources.tables import Tables
 # Under dynamic allocation a cluster may have next to no cores at the moment when a stream first starts.
 MIN_CLUSTER_PARTITIONS = 200
 
+_BASIS_NOTE = "_BASIS"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = Lock()
 
@@ -28,7 +33,7 @@ class Feed:
 
     A stream keeps the ``state_partitions`` of its first start for good. If they are not given, the
     session's shuffle partitions are used if those were chosen, and otherwise one per core, with a floor
-    on a cluster.
+    on a cluster. A stream whose figures depend on the ``basis`` keeps that for good too.
     """
 
     tables: Tables
@@ -37,6 +42,7 @@ class Feed:
     interval: str | None = None
     max_updates: int = KeyedTable.max_updates
     state_partitions: int | None = None
+    basis: Basis = STANDARD
 
     @property
     def spark(self) -> SparkSession:
@@ -45,9 +51,19 @@ class Feed:
     def stream(self, name: str) -> DataFrame:
         return self.tables.stream(name, self.files_per_batch)
 
-    def streaming(self, *names: str) -> Tables:
-        """The inputs with these tables read as streams, so that the batch plans apply unchanged."""
-        return self.tables.replacing(**{name: self.stream(name) for name in names})
+    def study(self, *streamed: str) -> Study:
+        """A harmonization on this feed's basis, with these tables read as streams so that the batch plans apply.
+
+        It is refused if the location was begun with other years or price levels, whose figures it would mix with.
+        """
+        study = Study(self.tables.replacing(**{name: self.stream(name) for name in streamed}), basis=self.basis)
+        folder = Folder(self.spark, self.location)
+        if (begun_with := folder.read_note(_BASIS_NOTE)) is None:
+            begun_with = (STANDARD if (folder / "checkpoint").exists() else study.basis).fingerprint
+            folder.write_note(_BASIS_NOTE, begun_with)
+        if begun_with != study.basis.fingerprint:
+            raise IntegrityError(f"{folder} holds figures of another anchor, dollar year or price index; use a new one")
+        return study
 
     def table(self, name: str, schema: StructType, keys: Sequence[str]) -> KeyedTable:
         return KeyedTable(self.spark, f"{self.location}/{name}", schema, keys, self.max_updates)

@@ -12,8 +12,7 @@ from seamline.parallel import together
 from seamline.plans import factors
 from seamline.plans.baseline import BASE
 from seamline.plans.labels import by_variable, with_subsector
-from seamline.plans.outlook import means_of, translate_figures
-from seamline.plans.study import Study
+from seamline.plans.outlook import means_of
 from seamline.scratch import staged_for_block
 from seamline.sources.deliveries import Deliveries
 from seamline.sources.layouts import OUTLOOK
@@ -29,13 +28,14 @@ def track_outlook_factors(feed: Feed) -> DataFrame:
     side. A row that changes holds all that its factors need, and no batch reads what was stored.
     """
     feed.tables.check("size_class_map")
+    study = feed.study("outlook")
     classes = [*dict.fromkeys(V.SIZE_CLASSES.values()), None]
     cells = []
     for scenario, size_class in product(V.SCENARIO_COLUMNS, classes):
         labels = F.lit(scenario).alias("scenario"), F.lit(size_class).cast("string").alias("size_class")
         in_cell = (F.col("scenario") == scenario) & F.col("size_class").eqNullSafe(size_class)
-        cells.append(F.struct(*labels, *means_of(in_cell)))
-    figures = translate_figures(feed.stream("outlook")).where(F.col("scenario").isin(*V.SCENARIO_COLUMNS))
+        cells.append(F.struct(*labels, *means_of(in_cell, study.basis)))
+    figures = study.figures.where(F.col("scenario").isin(*V.SCENARIO_COLUMNS))
     side_by_side = figures.groupBy("region", "technology", "year").agg(F.array(*cells).alias("cells"))
 
     def factors_of(changed: DataFrame) -> DataFrame:
@@ -53,8 +53,8 @@ def track_anchor_readiness(feed: Feed) -> DataFrame:
     The two streams are stacked into one aggregate. A stream-to-stream join would have to keep
     every row, and could not report a series that only one source has.
     """
-    study = Study(feed.streaming("sim_runs", "outlook"))
-    at_anchor = f"year = {V.ANCHOR_YEAR}"
+    study = feed.study("sim_runs", "outlook")
+    at_anchor = f"year = {study.basis.anchor}"
     simulated = by_variable(study.runs.where(f"progress = '{BASE.progress}' AND {at_anchor}"))
     projected = study.figures.where(f"scenario = '{BASE.scenario}' AND {at_anchor}")
     sightings = union_by_name(

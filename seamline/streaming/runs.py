@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from seamline.functions.labels import first_that_applies
 from seamline.plans import simulation
 from seamline.plans.labels import with_light_trucks
-from seamline.plans.study import Study
 from seamline.streaming.feed import Feed
 
 NEEDED_LABELS = ["year", "vehicle_class", "powertrain", "progress", "performance"]
@@ -29,7 +28,7 @@ def ingest_runs(feed: Feed) -> DataFrame:
 def track_simulation_means(feed: Feed) -> DataFrame:
     """Keep the simulation's yearly means of cost and intensity current."""
     keys = [*simulation.CASE_KEYS, "year"]
-    means = with_light_trucks(Study(feed.streaming("sim_runs")).simulation_means)
+    means = with_light_trucks(feed.study("sim_runs").simulation_means)
     means = means.select(*keys, "n_rows", "purchase_cost", simulation.other_cost().alias("other_cost"), "intensity")
     return feed.maintain("simulation_means", means, keys)
 

@@ -112,3 +112,17 @@ def test_the_years_are_options_and_the_current_edition_can_be_found_again(comman
     assert command("current") == (0, edition)
     published = "".join(path.read_text() for path in Path(edition, "assumptions").glob("*.csv"))
     assert "2015$/veh" in published and "2005$/veh" not in published
+
+
+def test_a_query_takes_the_years_or_says_that_it_cannot(spark, command, tmp_path):
+    options = ["--input", write_tables(tmp_path / "input", clean_tables()), "--anchor", "2025"]
+    assert "ratio_2025" in spark.read.parquet(command("query", "anchor_sensitivity", *options)[1]).columns
+    with pytest.raises(SystemExit, match="takes no anchor"):
+        command("query", "pivot_longer", *options)
+
+
+def test_the_sources_may_lie_in_another_folder(spark, command, tmp_path):
+    tables = clean_tables()
+    sources = write_tables(tmp_path / "cleaned", {name: tables.pop(name) for name in ("sim_runs", "outlook")})
+    _, edition = command("run", "splice", "--input", write_tables(tmp_path / "input", tables), "--sources", sources)
+    assert spark.read.parquet(f"{edition}/harmonized_baseline").count() == 10

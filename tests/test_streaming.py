@@ -2,18 +2,22 @@
 
 import random
 import re
+from dataclasses import replace
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from seamline import Feed, KeyedTable, SchemaError, Tables
+from seamline import Feed, IntegrityError, KeyedTable, SchemaError, Tables, current_edition, read_release
 from seamline.folders import Folder
-from seamline.queries import feeds_sql, files_sql
+from seamline.plans.basis import ROLLOVER, STANDARD
+from seamline.queries import feeds_sql, files_sql, harmonization_sql
+from seamline.scratch import shared_folder
 from seamline.session import DEFAULTS
-from seamline.streaming import outlook, revisions, runs
-from tests.comparison import assert_same_table, record_written_plans, run_sql
-from tests.inputs import awkward_tables, run, write_tables
+from seamline.streaming import outlook, release, revisions, runs
+from tests.comparison import assert_same_table, record_written_plans, rows, run_sql
+from tests.inputs import awkward_tables, clean_tables, figure, run, write_tables
 
 JOBS = [
     (runs.ingest_runs, ["sim_runs"], feeds_sql.STREAM_RUN_INGEST),
@@ -23,6 +27,7 @@ JOBS = [
     (outlook.track_anchor_readiness, ["sim_runs", "outlook"], feeds_sql.STREAM_ANCHOR_READINESS),
     (outlook.ingest_outlook_files, ["csv_files"], feeds_sql.STREAM_CSV_INGEST),
     (revisions.apply_revisions, ["assumption_revisions"], feeds_sql.STREAM_ASSUMPTION_UPSERTS),
+    (release.track_release, ["sim_runs", "outlook"], feeds_sql.STREAM_RELEASE),
 ]
 
 
@@ -33,7 +38,8 @@ def test_shuffled_batches_with_a_restart_and_a_replay(spark, configure, tmp_path
     tables = awkward_tables()
     folder = write_tables(tmp_path / "input", {name: rows for name, rows in tables.items() if name not in streamed})
     shuffled = {name: random.Random(9).sample(tables[name], len(tables[name])) for name in streamed}
-    feed = Feed(Tables(spark, folder), str(tmp_path / "output"), files_per_batch=1, max_updates=1)
+    basis = ROLLOVER if job is release.track_release else STANDARD
+    feed = Feed(Tables(spark, folder), str(tmp_path / "output"), files_per_batch=1, max_updates=1, basis=basis)
 
     def deliver(part: int) -> None:
         write_tables(tmp_path / "input", {name: rows[part::3] for name, rows in shuffled.items()})
@@ -127,3 +133,45 @@ def test_superseded_files_are_quarantined_too(spark, awkward_folder, tmp_path):
     outlook.ingest_outlook_files(Feed(Tables(spark, awkward_folder), str(tmp_path)))
     expected = run_sql(f"FROM ({files_sql.CSV_REJECTS}) WHERE kind = 'outlook'", awkward_folder)
     assert_same_table(KeyedTable.open(spark, str(tmp_path / "quarantine")).read(), expected)
+
+
+def test_a_late_null_takes_a_series_out_of_every_table_of_a_release_at_once(spark, tmp_path, monkeypatch):
+    index = [{"year": year, "deflator": level} for year, level in {2020: 100.0, 2022: 110.0, 2023: 125.0}.items()]
+    folder, output = write_tables(tmp_path / "input", clean_tables() | {"price_index": index}), str(tmp_path / "output")
+    feed = Feed(Tables(spark, folder), output, state_partitions=1, basis=ROLLOVER)
+
+    def priced() -> dict[str, bool]:
+        is_price = "variable = 'Capital costs (purchase)'"
+        tables = {name: table.where(is_price) for name, table in read_release(spark, output).items()}
+        files = Path(current_edition(spark, f"{output}/release").path("assumptions")).glob("*.csv")
+        return {
+            "files": any("2020$/veh" in path.read_text() for path in files),
+            "assumptions": not tables["assumptions"].where("row_id IS NULL").isEmpty(),
+            "trend": not tables["baseline_trend_report"].isEmpty(),
+            "comparison": not tables["source_comparison_report"].where("year = 2025").isEmpty(),
+            "accepted": rows(tables["integrity_violations"].select("rule_name")) != [("no_anchor",)],
+        }
+
+    staged = shared_folder(spark).names()
+    release.track_release(feed)
+    write_tables(tmp_path / "input", {"outlook": [figure(year=2025, value=None)]})
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        patch.setattr(release, "write_csv", lambda *_: 1 / 0)
+        release.track_release(feed)
+    assert all(priced().values())
+
+    with pytest.raises(IntegrityError, match="another anchor"):
+        release.track_release(replace(feed, basis=replace(ROLLOVER, anchor=2023)))
+    release.track_release(feed)
+    assert not any(priced().values())
+    assert_same_table(read_release(spark, output)["assumptions"], run_sql(harmonization_sql.ASSUMPTIONS_ROLLOVER, folder))
+    assert shared_folder(spark).names() == staged
+
+
+def test_before_any_source_row_a_release_has_the_old_assumptions(spark, tmp_path):
+    static = {name: table for name, table in clean_tables().items() if name not in ("sim_runs", "outlook")}
+    folder, output = write_tables(tmp_path, static), str(tmp_path / "output")
+    for name in ("sim_runs", "outlook"):
+        (tmp_path / f"{name}.parquet").mkdir()
+    assert release.track_release(Feed(Tables(spark, folder), output)).isEmpty()
+    assert rows(read_release(spark, output)["assumptions"].select("row_id")) == [(1,), (2,)]
