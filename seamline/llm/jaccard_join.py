@@ -25,6 +25,7 @@ from seamline.llm.cliques import clique_links, clique_members
 from seamline.llm.components import connected_components
 from seamline.llm.documents import row_key, rows_once
 from seamline.llm.prefixes import BLOCK_BYTES, Similarity, shingle_profiles
+from seamline.llm.shingle_counts import MAX_DIRECT_BLOCKS
 from seamline.llm.tasks import FREE_SHUFFLES
 from seamline.llm.tiles import LINKS, compare_tiles
 from seamline.operators.joins import join_skewed, union_by_name
@@ -41,6 +42,7 @@ class TaskSizes:
     cell_sets: int = 1024
     cell_shingles: int = 1 << 18
     list_postings: int = 512
+    direct_blocks: int = MAX_DIRECT_BLOCKS
 
     def n_cells(self) -> Column:
         """The cells that a group of sets needs, as an aggregate."""
@@ -78,7 +80,7 @@ def drop_near_copies(
 
 
 def _join(docs: DataFrame, similarity: Similarity, sizes: TaskSizes, count_links: bool) -> DataFrame:
-    profiles = shingle_profiles(docs, similarity, sizes.block_bytes)
+    profiles = shingle_profiles(docs, similarity, sizes.block_bytes, sizes.direct_blocks)
     distinct = stage(
         profiles.groupBy("digest", "n_shingles")
         .agg(F.min("doc_id").alias("node"), F.count("doc_id").alias("copies"), F.first("offer", True).alias("offer"))

@@ -4,10 +4,8 @@ Two sets that are similar enough share a shingle among the rarest few of each, t
 both prefixes longer by ``k`` they share ``k`` more. A longer prefix costs postings to scan and saves
 pairs to verify, so every document weighs the two for itself.
 
-Frequencies cover all documents. Texts are dealt into blocks; each block sends its own counts to the
-buckets that own the shingles, so a shingle in a third of the corpus arrives once per block. The
-buckets answer only for shingles that occur twice or more. The rest cannot be shared and are kept
-as a number, which rules most documents out before any pair is formed.
+Frequencies cover all documents. Texts are dealt into blocks, whose shingles ``shingle_counts`` counts. Those
+that occur once cannot be shared and are kept as a number, which rules most documents out before any pair is formed.
 """
 
 import math
@@ -17,24 +15,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from seamline.llm.documents import keyed_texts
-from seamline.llm.ragged import Ragged, runs
+from seamline.llm.ragged import Ragged
+from seamline.llm.shingle_counts import MAX_DIRECT_BLOCKS, OCTAVE, Census
 from seamline.llm.shingles import hashed_words, shingle_sets
 from seamline.scratch import stage, staged_for_block
 from seamline.tasks import ship_library
 
 BLOCK_BYTES = 4 << 20
 ROW_BYTES = 128
-
-# A shingle's *level* rises by this much when its frequency doubles. So fine a scale keeps the shingles of one passage
-# together in the order, and a prefix then covers a text's rarest passages and not a little of each.
-OCTAVE = 1024
-
 SKETCH_SIZE = 16
 
 
@@ -69,7 +62,9 @@ class Similarity:
         return f"({100 + self.percent}L * n_shared DIV {self.percent} - n_shingles)"
 
 
-def shingle_profiles(docs: DataFrame, similarity: Similarity, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def shingle_profiles(
+    docs: DataFrame, similarity: Similarity, block_bytes: int = BLOCK_BYTES, direct_blocks: int = MAX_DIRECT_BLOCKS
+) -> DataFrame:
     """For every row: ``row_key``, ``doc_id``, ``n_shingles``, a ``digest`` of its set, and perhaps an ``offer``.
 
     A set that could link has an offer in one row per block. That holds the ``shingles`` that it may
@@ -80,7 +75,7 @@ def shingle_profiles(docs: DataFrame, similarity: Similarity, block_bytes: int =
     """
     ship_library(docs.sparkSession)
     with _dealt(keyed_texts(docs), block_bytes) as (texts, n_blocks):
-        return stage(_profiles(texts.groupBy("block"), n_blocks, similarity))
+        return stage(_profiles(texts.groupBy("block"), similarity, Census(n_blocks, direct_blocks)))
 
 
 @contextmanager
@@ -105,12 +100,10 @@ def _dealt(texts: DataFrame, block_bytes: int) -> Iterator[tuple[DataFrame, int]
             yield by_place, n_blocks
 
 
-def _profiles(blocks: GroupedData, n_blocks: int, similarity: Similarity) -> DataFrame:
-    packed = "block long, bucket long, keys binary, figures binary"
-    counts = blocks.applyInArrow(lambda block: _count_block(block, similarity.width, n_blocks), packed)
-    answers = counts.groupBy("bucket").applyInArrow(lambda bucket: _answer_blocks(bucket), packed)
-    return blocks.cogroup(answers.groupBy("block")).applyInArrow(
-        lambda block, levels: _profile_block(block, levels, similarity, n_blocks),
+def _profiles(blocks: GroupedData, similarity: Similarity, census: Census) -> DataFrame:
+    answers = census.answers(blocks, lambda block: _sets(block, similarity.width).values)
+    return blocks.cogroup(answers).applyInArrow(
+        lambda block, levels: _profile_block(block, levels, similarity, census),
         "row_key string, doc_id long, n_shingles long, digest binary,"
         "offer struct<shingles: array<long>, prefix: int, matches: int, anchor: long, sketch: array<long>>",
     )
@@ -131,49 +124,10 @@ def _sets(block: pa.Table, width: int) -> Ragged:
     return shingle_sets(hashed_words(block["text"].combine_chunks()), width)
 
 
-def _counting_keys(shingles: np.ndarray, n_buckets: int) -> np.ndarray:
-    """The bucket and 32 more bits. Shingles that collide here merely seem commoner than they are."""
-    return ((shingles >> 32) * np.uint64(n_buckets) >> 32 << 32 | shingles & 0xFFFFFFFF).view(np.int64)
-
-
-def _count_block(block: pa.Table, width: int, n_buckets: int) -> pa.Table:
-    keys, counts = runs(np.sort(_counting_keys(_sets(block, width).values, n_buckets)))
-    buckets, lengths = runs(keys >> 32)
-    return pa.table(
-        {
-            "block": pa.repeat(block["block"][0], len(buckets)),
-            "bucket": buckets,
-            "keys": Ragged.of(keys.astype(np.uint32), lengths).to_binary(),
-            "figures": Ragged.of(counts.astype(np.uint32), lengths).to_binary(),
-        }
-    )
-
-
-def _answer_blocks(bucket: pa.Table) -> pa.Table:
-    """Tell each block the level of its shared shingles. One that occurs once would have level 0."""
-    keys = Ragged.from_binary(bucket["keys"], np.uint32)
-    counts = Ragged.from_binary(bucket["figures"], np.uint32).values
-    ordered = np.sort(keys.values.astype(np.uint64) << 32 | np.arange(len(counts), dtype=np.uint64))
-    places, (_, lengths) = ordered.astype(np.uint32), runs(ordered >> 32)
-    frequencies = Ragged.of(places, lengths).sums(counts[places])
-    levels = np.empty(len(counts), np.uint16)
-    levels[places] = np.repeat(np.rint(OCTAVE * np.log2(frequencies)).astype(np.uint16), lengths)
-    shared = keys.where(levels > 0)
-    answers = bucket.select(["block", "bucket"]).append_column("keys", shared.to_binary())
-    return answers.append_column("figures", Ragged(levels[levels > 0], shared.offsets).to_binary())
-
-
-def _levels(shingles: np.ndarray, answers: pa.Table, n_buckets: int) -> np.ndarray:
-    keys = Ragged.from_binary(answers["keys"], np.uint32)
-    known = np.repeat(answers["bucket"].to_numpy(), keys.lengths) << 32 | keys.values
-    places = pc.index_in(_counting_keys(shingles, n_buckets), pa.array(known, pa.int64())).fill_null(-1)
-    return np.append(Ragged.from_binary(answers["figures"], np.uint16).values, np.uint16(0))[places.to_numpy()]
-
-
-def _profile_block(block: pa.Table, answers: pa.Table, similarity: Similarity, n_buckets: int) -> pa.Table:
+def _profile_block(block: pa.Table, answers: pa.Table, similarity: Similarity, census: Census) -> pa.Table:
     sets = _sets(block, similarity.width)
     sizes = sets.lengths
-    levels = Ragged(_levels(sets.values, answers, n_buckets), sets.offsets)
+    levels = Ragged(census.levels(sets.values, answers), sets.offsets)
     could_link = (sizes > 0) & (levels.sums(levels.values > 0) >= similarity.least_overlap(sizes))
     could_link &= block["doc_id"].is_valid().to_numpy()
 

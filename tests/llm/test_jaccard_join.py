@@ -14,7 +14,7 @@ from seamline.llm.tiles import overlaps
 from tests.comparison import rows
 from tests.llm.corpora import documents, odd_documents, prose
 
-TINY_TASKS = TaskSizes(block_bytes=20_000, cell_sets=8, cell_shingles=400, list_postings=3)
+TINY_TASKS = TaskSizes(block_bytes=20_000, cell_sets=8, cell_shingles=400, list_postings=3, direct_blocks=1)
 
 
 def by_brute_force(texts, width=5, percent=75):
@@ -88,7 +88,8 @@ def test_few_pairs_of_templated_texts_are_examined_and_no_list_is_one_tasks_work
     meet, verify = candidates._meetings, jaccard_join._verify
 
     def meeting(postings):
-        figures["longest list"] = postings.where("facing = 0").groupBy("shingle").count().agg({"count": "max"}).first()[0]
+        lists = postings.where("facing = 0").groupBy("shingle").count()
+        figures["longest list"] = lists.agg({"count": "max"}).first()[0]
         figures["largest key"] = postings.groupBy("shingle", "part", "facing").count().agg({"count": "max"}).first()[0]
         return meet(postings)
 
@@ -102,8 +103,7 @@ def test_few_pairs_of_templated_texts_are_examined_and_no_list_is_one_tasks_work
     texts = templated_texts(n_texts - 1, 300, header)
     found = similarity_join(documents(spark, [*texts, f"{texts[7]} and more"]), sizes=sizes)
     assert rows(found.where("component_id = 7").select("doc_id", "n_links")) == [(7, 1), (n_texts - 1, 1)]
-    print(figures)
-    assert figures["examined"] < n_texts * (n_texts - 1) / 2 / (10 if header else 100)
+    assert figures["examined"] < n_texts * (n_texts - 1) / 2 / 1000
     assert figures["largest key"] < 2 * sizes.list_postings < figures["longest list"]
 
 
