@@ -72,7 +72,8 @@ def _postings(placed: DataFrame, similarity: Similarity, list_postings: int) ->
         )
     )
     lists = postings.groupBy("shingle").count().where("count > 1")
-    parted = join_skewed(postings, stage(lists.selectExpr("shingle", f"ceil(count / {list_postings}) AS n_parts")), ["shingle"])
+    lists = stage(lists.selectExpr("shingle", f"ceil(count / {list_postings}) AS n_parts"))
+    parted = join_skewed(postings, lists, ["shingle"])
     return parted.selectExpr("*", "pmod(hash(family), n_parts) AS part", "explode(sequence(0, n_parts - 1)) AS facing")
 
 

@@ -112,7 +112,8 @@ def cluster(
 def _nearest(shards: Sequence[RDD], slices: Sequence[Broadcast]) -> RDD:
     """For each block, its vectors' nearest centroids and their distances."""
     partials = [tiles.map(partial(_partial_distances, own)) for tiles, own in zip(shards, slices)]
-    summed = shards[0].context.union(partials).reduceByKey(partial(np.add, dtype=np.int64), shards[0].getNumPartitions())
+    add = partial(np.add, dtype=np.int64)
+    summed = shards[0].context.union(partials).reduceByKey(add, shards[0].getNumPartitions())
     return summed.map(lambda pair: (pair[0], _narrowed(pair[1].argmin(axis=1)), pair[1].min(axis=1)))
 
 

@@ -197,7 +197,7 @@ class _BlockReader(HTMLParser):
         self._in_code = self._in_code or tag == "code"
         if self._path.inline:
             self._n_nested += tag == self._path.tag
-        elif ("class" in attrs or "role" in attrs) and not (self._in_code or self._open["pre"]) and self._is_marked(tag, attrs):
+        elif "class" in attrs and not (self._in_code or self._open["pre"]) and self._is_marked(tag, attrs):
             self._interrupted, self._n_nested = (self._parts, self._link_parts), 0
             self._parts, self._link_parts = [], []
             self._enter(tag, attrs)

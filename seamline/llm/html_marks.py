@@ -14,7 +14,9 @@ FURNITURE_WORDS = set(
 )
 
 # Those of them that may as well be an article's subject.
-EVERYDAY_WORDS = set("alert complementary foot notice recommended related replies reply search share side social".split())
+EVERYDAY_WORDS = set(
+    "alert complementary foot notice recommended related replies reply search share side social".split()
+)
 
 # Words that say only what kind of box it is or where it stands.
 BOX_WORDS = set(

@@ -97,7 +97,7 @@ def path_scores(blocks: list[Block], paths: list[TagPath], totals: dict[TagPath,
     furniture = below({path for path in paths if path.marked} - above(lead), paths)
     regions = find_regions([block for block in blocks if block.path not in furniture], paths, totals)
     weights = {path: MARK_WEIGHT**2 if path in furniture else 1.0 for path in totals}
-    own = {path: score * weights[path] * BOOSTS["headline"] ** (path in regions.sequel) for path, score in fused.items()}
+    own = {path: fused[path] * weights[path] * BOOSTS["headline"] ** (path in regions.sequel) for path in totals}
     lent = _lent_by_tree(paths, totals, own, furniture)
     scores = _by_region({path: max(own[path], weights[path] * lent[path]) for path in totals}, regions)
 

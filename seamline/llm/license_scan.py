@@ -172,7 +172,8 @@ def _numbers(values: pa.Array | np.ndarray, known: pa.Array) -> np.ndarray:
 
 def _ranks(blocks: DataFrame, n_tokens: int) -> list[int]:
     """Each token's place in the order of corpus frequency. One count per token of the templates is gathered."""
-    counts = dict(blocks.select(F.explode(F.array_distinct("tokens")).alias("token")).groupBy("token").count().collect())
+    held = blocks.select(F.explode(F.array_distinct("tokens")).alias("token"))
+    counts = dict(held.groupBy("token").count().collect())
     return np.argsort(sorted(range(n_tokens), key=lambda token: counts.get(token, 0))).tolist()
 
 

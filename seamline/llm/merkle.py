@@ -82,7 +82,8 @@ class Manifest:
         entry = F.min(F.struct("group", "position", "leaf"))
         equal = self.leaves.groupBy("key", F.col("leaf").alias("presented")).agg(entry.alias("equal"))
         first = self.leaves.groupBy("key").agg(entry.alias("first"))
-        located = join_skewed(stage(join_skewed(presented, equal, ["key", "presented"], "left")), first, ["key"], "left")
+        compared = stage(join_skewed(presented, equal, ["key", "presented"], "left"))
+        located = join_skewed(compared, first, ["key"], "left")
         entries = located.withColumn("entry", F.nvl("equal", "first")).select("key", "presented", "entry.*")
         folded = self._with_proofs(entries).withColumn("folded_root", fold(F.col("presented"), F.col("proof")))
         verified = F.expr("nvl(folded_root = root, false) AS verified")

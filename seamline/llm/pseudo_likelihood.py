@@ -118,7 +118,8 @@ def _encoded(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _encode(vocabulary: Broadcast, batches: Batches) -> Batches:
     for batch in slices(batches, size=SLICE_BYTES):
-        yield batch.drop_columns("text").append_column("tokens", subword_ids(batch["text"], vocabulary.value).to_binary())
+        ids = subword_ids(batch["text"], vocabulary.value)
+        yield batch.drop_columns("text").append_column("tokens", ids.to_binary())
 
 
 def _encode_and_train(docs: DataFrame, vocabulary: Vocabulary, training: Training) -> tuple[DataFrame, Network]:
@@ -158,7 +159,8 @@ def _train_round(
     changes = map_partitions(dealt, partial(_train_workers, shared, training, step), _CHANGE)
     while n_workers > FAN_IN:
         n_workers = math.ceil(n_workers / FAN_IN)
-        gathered = changes.repartitionById(n_workers, F.expr(f"int(worker DIV {FAN_IN})")).sortWithinPartitions("worker")
+        group = F.expr(f"int(worker DIV {FAN_IN})")
+        gathered = changes.repartitionById(n_workers, group).sortWithinPartitions("worker")
         changes = map_partitions(gathered, partial(_add_neighbours, network.parameters.shape), _CHANGE)
     total = _added(changes.toArrow().sort_by("worker").to_pylist(), network.parameters.shape)
     shared.destroy()

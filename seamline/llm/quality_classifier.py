@@ -69,7 +69,8 @@ def _verdicts(docs: DataFrame, labels: DataFrame, host: Column, path: Column, se
     schema = "row_key string, doc_id long, host string, path string, signals array<float>"
     described = stage(map_slices(keyed_texts(docs, host=host, path=path), _describe, schema))
     usable = labels.selectExpr("doc_id", "try_cast(quality AS double) AS label").where("label IN (0, 1)").dropna()
-    labelled = stage(join_skewed(described, usable.groupBy("doc_id").agg(F.avg("label").alias("label")), ["doc_id"], "left"))
+    averaged = usable.groupBy("doc_id").agg(F.avg("label").alias("label"))
+    labelled = stage(join_skewed(described, averaged, ["doc_id"], "left"))
     has_words = F.col("signals")[0] > 0
     signals, good = _training_sample(labelled.where(has_words), settings.max_training_rows)
     weights, intercept = _fit_logistic(signals, good, settings.ridge)

@@ -35,7 +35,9 @@ CANDIDATE = "|".join(
 )
 
 # How the keys of common services, web tokens and private keys begin.
-ISSUER_PREFIX = r"^(?:A[KS]IA(?=[A-Z0-9]{16}$)|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|AIza|eyJ|-----BEGIN)"
+ISSUER_PREFIX = (
+    r"^(?:A[KS]IA(?=[A-Z0-9]{16}$)|gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[rs]k_live_|AIza|eyJ|-----BEGIN)"
+)
 
 # No issuer's keys are shorter than this. A shorter value that begins like one must not be given away.
 MIN_ISSUED_CHARS = 20

@@ -61,7 +61,8 @@ def _with_evidence(scored: DataFrame) -> tuple[DataFrame, Column]:
     """
     label = F.col("label") if "label" in scored.columns else F.lit(None).cast("double")
     score = F.col("document_score")
-    n, total, mean, variance = scored.agg(F.count("*"), F.sum(F.nvl(label, score)), F.avg(score), F.var_pop(score)).first()
+    corpus = scored.agg(F.count("*"), F.sum(F.nvl(label, score)), F.avg(score), F.var_pop(score))
+    n, total, mean, variance = corpus.first()
     worth = min(variance / (mean * (1 - mean)), 1.0) if n and 0 < mean < 1 else 1.0
     evidence = {
         "own_n": F.when(label.isNull(), worth).otherwise(1.0),

@@ -233,7 +233,8 @@ class WarcWriter(datasource.DataSourceArrowWriter):
     def abort(self, messages: list[Drafts | None]) -> None:
         """Remove all that this job wrote, also what a commit that failed halfway has moved."""
         system, _, drafts = self._folders()
-        for moved in system.get_file_info([path for message in filter(None, messages) for path in message.moves.values()]):
+        targets = [path for message in filter(None, messages) for path in message.moves.values()]
+        for moved in system.get_file_info(targets):
             if moved.is_file:
                 system.delete_file(moved.path)
         system.delete_dir(drafts)

@@ -14,7 +14,8 @@ def random_page(chance: random.Random, depth: int = 0) -> str:
         if depth == 3 or depth and chance.random() < 0.6:
             parts.append(f"<p>{prose(chance.random(), chance.choice([2, 10, 40, 300]))}</p>")
         else:
-            parts.append(f'<div class="{chance.choice(["a", "b", "c", "d", "sidebar"])}">{random_page(chance, depth + 1)}</div>')
+            name = chance.choice(["a", "b", "c", "d", "sidebar"])
+            parts.append(f'<div class="{name}">{random_page(chance, depth + 1)}</div>')
     return "".join(parts)
 
 

@@ -25,7 +25,9 @@ def tree(nodes: list[str], fanout: int) -> tuple[str, list[list[tuple[str, str]]
     runs = list(batched(nodes, fanout))
     top, above = tree([digest(*run) for run in runs], fanout)
     return top, [
-        [("".join(run[:own]), "".join(run[own + 1 :])), *proof] for run, proof in zip(runs, above) for own in range(len(run))
+        [("".join(run[:own]), "".join(run[own + 1 :])), *proof]
+        for run, proof in zip(runs, above)
+        for own in range(len(run))
     ]
 
 

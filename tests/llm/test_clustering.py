@@ -77,7 +77,8 @@ def test_only_whole_and_finite_embeddings_are_quantised(spark):
     unusable = [None, [], [1.0], [1.0, 2.0, 3.0], [1.0, None], [math.nan, 1.0], [1.0, math.inf], [-math.inf, 1.0]]
     table = [(None, [-0.001, 0.999]), (1, [-0.0, 1000.0]), *enumerate(unusable, start=2)]
     embeddings = with_clashing_columns(spark.createDataFrame(table, "vec_id int, embedding array<float>"))
-    assert rows(quantised(embeddings.selectExpr("*", "1 AS vector", "2 AS x"), 2)) == [(None, [-1, 255]), (1, [0, 256_000])]
+    vectors = quantised(embeddings.selectExpr("*", "1 AS vector", "2 AS x"), 2)
+    assert rows(vectors) == [(None, [-1, 255]), (1, [0, 256_000])]
 
 
 def test_few_repeated_and_unnamed_vectors_leave_clusters_empty(spark):

@@ -130,7 +130,7 @@ def test_a_section_named_after_its_subject_stays(name, box, n_before):
 @pytest.mark.parametrize(
     ("insert", "lines"),
     [
-        ('<div class="x"><div class="y"><pre>a = 1 <span class="comment"># one</span></pre></div></div>', ["a = 1 # one"]),
+        ('<div class="x"><div class="y"><pre>a=1 <span class="comment"># a</span></pre></div></div>', ["a=1 # a"]),
         ("<div><div><table><tr><th>Year<td>2025</table></div></div>", ["Year", "2025"]),
         ('<div class="formula">E = mc2</div>', ["E = mc2"]),
         ('<ul><li><a href="/a">First source</a><li><a href="/b">Second</a></ul>', ["First source", "Second"]),

@@ -76,7 +76,8 @@ def test_the_compiled_forest_gives_the_votes_of_the_fitted_trees(spark, monkeypa
     scored = forest.score(spark.createDataFrame(list(labelled(4, 60)), FINDINGS))
     found = scored.select(F.array(*features().values()), "score").collect()
     trees = models[0].trees
-    assert [score for _, score in found] == [sum(tree.predict(Vectors.dense(x)) for tree in trees) / 7 for x, _ in found]
+    votes = [sum(tree.predict(Vectors.dense(x)) for tree in trees) / 7 for x, _ in found]
+    assert [score for _, score in found] == votes
     assert len({score for _, score in found}) > 2
 
 
