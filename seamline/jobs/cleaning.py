@@ -28,7 +28,9 @@ def clean_sources(run: Run) -> DataFrame:
         return run.write(f"{name}.parquet", cleaned.rows)
 
     runs, outlook = together(
-        run.spark, partial(publish, "sim_runs", cleaning.clean_runs), partial(publish, "outlook", cleaning.clean_outlook)
+        run.spark,
+        partial(publish, "sim_runs", cleaning.clean_runs),
+        partial(publish, "outlook", cleaning.clean_outlook),
     )
     studies = run.study(), run.study(sim_runs=runs, outlook=outlook)
     baselines = (harmonized_baseline(study.aligned, study.basis) for study in studies)

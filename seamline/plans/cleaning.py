@@ -76,14 +76,15 @@ def clean_outlook(outlook: DataFrame, corrections: DataFrame) -> Cleaned:
     ``bad_value``, ``superseded`` and ``copy``. The outlook has no ids, so repairs are logged beside the whole row.
     """
     counted = outlook.groupBy(*outlook.columns).agg(F.count("*").alias("n_rows"))
-    labelled = _with_labels_corrected(counted.selectExpr("*", "vehicle_detail AS given"), corrections, ["vehicle_detail"])
+    given = counted.selectExpr("*", "vehicle_detail AS given")
+    labelled = _with_labels_corrected(given, corrections, ["vehicle_detail"])
     # Rows that only the correction has made equal still differ in the label that they were given.
     issue = F.when(is_positive_finite("value"), F.struct("received_at", "value", "given"))
     labelled = stage(labelled.withColumn("issue", issue))
     latest = stage(labelled.where("issue IS NOT NULL").groupBy(*_FIGURE).agg(F.max("issue").alias("latest")))
 
-    repeats_latest = "received_at = latest.received_at AND value = latest.value"
-    reason = f"CASE WHEN issue IS NULL THEN 'bad_value' WHEN {repeats_latest} THEN 'copy' ELSE 'superseded' END AS reason"
+    is_latest = "received_at = latest.received_at AND value = latest.value"
+    reason = f"CASE WHEN issue IS NULL THEN 'bad_value' WHEN {is_latest} THEN 'copy' ELSE 'superseded' END AS reason"
     as_given = ["given AS vehicle_detail" if name == "vehicle_detail" else name for name in outlook.columns]
     judged = join_skewed(labelled, latest, _FIGURE, "left")
     change = _change("'replaced_label'", "vehicle_detail", "given", "vehicle_detail")

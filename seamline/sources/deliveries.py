@@ -131,8 +131,8 @@ def _with_openings(runs: DataFrame) -> DataFrame:
     preamble = "array_join(slice(lines, 1, if(place = 0, size(lines), place - 1)), chr(10)) AS preamble"
     return (
         runs.selectExpr("*", place)
-        .selectExpr("*", preamble)
-        .selectExpr(*runs.columns, *_FROM_PREAMBLE, "place", "get(lines, place - 1) AS header", "size(lines) AS n_lines")
+        .selectExpr("*", preamble, "get(lines, place - 1) AS header")
+        .selectExpr(*runs.columns, *_FROM_PREAMBLE, "place", "header", "size(lines) AS n_lines")
     )
 
 

@@ -85,7 +85,8 @@ def file_outcomes(parsed: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
     """
 
     def magnitude(layout: Layout) -> Column:
-        doubles = [f"{quoted(f'{layout.kind}_record')}.{quoted(name)}" for name, letter, _ in layout.fields if letter == "n"]
+        record = quoted(f"{layout.kind}_record")
+        doubles = [f"{record}.{quoted(name)}" for name, letter, _ in layout.fields if letter == "n"]
         return F.expr(" + ".join(["0D", *(f"if(abs({value}) < double('inf'), abs({value}), 0)" for value in doubles)]))
 
     return (

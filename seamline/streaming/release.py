@@ -94,12 +94,14 @@ def _take_in(feed: Feed, stored_means: KeyedTable, changed: DataFrame) -> None:
 
 def _seal_release(feed: Feed, study: Study, tables: dict[str, KeyedTable]) -> None:
     versions = {name: table.version() for name, table in tables.items()}
-    with new_edition(feed.spark, f"{feed.location}/release", versions=versions) as edition, background(feed.spark) as start:
+    release = new_edition(feed.spark, f"{feed.location}/release", versions=versions)
+    with release as edition, background(feed.spark) as start:
         old_rows = feed.tables["assumptions"]
         if study.basis.indexed:
             old_rows, without_factor = assumptions.on_basis(old_rows, study.basis)
             start(partial(edition.write, "money_rows_without_factor", without_factor))
-        whole = edition.write("assumptions.parquet", upsert(old_rows, tables["new_assumptions"].read(), V.ASSUMPTION_LABELS))
+        updated = upsert(old_rows, tables["new_assumptions"].read(), V.ASSUMPTION_LABELS)
+        whole = edition.write("assumptions.parquet", updated)
         order = [F.asc_nulls_last(name) for name in ("row_id", *V.SERIES_KEYS)]
         write_csv(whole, edition.path("assumptions"), ASSUMPTIONS_CSV, order)
 

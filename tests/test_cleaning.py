@@ -43,7 +43,8 @@ def edition(spark, tmp_path_factory):
 def test_the_cleaned_tables_are_fit_as_sources(spark, edition):
     cleaned = Tables(spark, str(edition.folder))
     cleaned.check("sim_runs", "outlook")
-    assert rows(cleaned["sim_runs"].select("run_id", "powertrain", "vehicle_class", "msrp", "mpgge", "wh_per_mile")) == [
+    runs = cleaned["sim_runs"].select("run_id", "powertrain", "vehicle_class", "msrp", "mpgge", "wh_per_mile")
+    assert rows(runs) == [
         (1, "Petrol", "Compact", 100, 30, None),
         (2, "Petrol", "Compact", 120, 30, None),
         (3, "Petrol", "Compact", 110, 40, None),

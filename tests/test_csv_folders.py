@@ -105,14 +105,16 @@ def test_every_file_in_a_folder_is_read_or_quarantined(spark, tmp_path):
     faults = {"f.csv": "misplaced", "sample/f.csv": "misplaced"}
     faults |= {f"sample/D/{name}": "unusable_name" for name in (".f", "_f.csv", "f.csv._COPYING_", "12:00.csv")}
     markers = ["_SUCCESS", "sample/A/_SUCCESS", "sample/A/.gone.csv.crc"]
-    folder = store(tmp_path / "in", naming_themselves(*(f"sample/{name}" for name in regions.values()), *faults, *markers))
+    files = naming_themselves(*(f"sample/{name}" for name in regions.values()), *faults, *markers)
+    folder = store(tmp_path / "in", files)
     output = str(tmp_path / "output")
     load = partial(execute, partial(load_all, layout=SAMPLE), Tables(spark, folder), output, deliveries_folder=folder)
 
     with pytest.raises(IntegrityError, match="misplaced.*f.csv"):
         load(strict=True)
     assert rows(load().select("region", "name")) == [(region, f"sample/{name}") for region, name in regions.items()]
-    assert rows(current_edition(spark, output).read("quarantine").select("line_text", "reason")) == sorted(faults.items())
+    quarantined = current_edition(spark, output).read("quarantine")
+    assert rows(quarantined.select("line_text", "reason")) == sorted(faults.items())
 
 
 def test_other_kinds_and_superseded_files_are_never_opened(spark, tmp_path, monkeypatch):
@@ -133,8 +135,8 @@ def test_damage_is_found_wherever_it_is_and_whatever_the_size(spark, configure,
     text = "\n".join([HEADER, *(f"a,1,{random.Random(n).random()}" for n in range(20_000))]).encode()
     whole, empty = gzip.compress(text), gzip.compress(b"")
     sound = {"whole": whole, "two members": whole + whole, "no text": empty}
-    damaged = {"half +%": whole[: len(whole) // 2], "no trailer": whole[:-4], "only a header": empty[:10], "no bytes": b""}
-    damaged |= {"wrong checksum": whole[:-8] + bytes(4) + whole[-4:], "plain text": text}
+    damaged = {"half +%": whole[: len(whole) // 2], "no trailer": whole[:-4], "only a header": empty[:10]}
+    damaged |= {"no bytes": b"", "wrong checksum": whole[:-8] + bytes(4) + whole[-4:], "plain text": text}
     store(tmp_path, {f"sample/{name}/f.csv.gz": content for name, content in (sound | damaged).items()})
     found = inventory(spark, str(tmp_path)).select("region", "status")
     assert dict(found.collect()) == dict.fromkeys(sound) | dict.fromkeys(damaged, "unreadable")
@@ -157,14 +159,16 @@ def test_the_intake_accounts_for_every_file_and_a_rerun_replaces_a_stopped_one(s
     store(tmp_path / "in", files)
     receipts = [("uploads/7.csv", 7, "", "controls", JANUARY), ("uploads/8.csv", 8, "", "controls", JANUARY)]
     spark.createDataFrame(receipts, RECEIPTS_SCHEMA).write.parquet(f"{mounted}/in/receipts.parquet")
-    take_in = partial(execute, take_in_deliveries, Tables(spark, ""), f"{mounted}/out", deliveries_folder=f"{mounted}/in")
+    landing = f"{mounted}/in"
+    take_in = partial(execute, take_in_deliveries, Tables(spark, ""), f"{mounted}/out", deliveries_folder=landing)
 
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(delivery_jobs, "file_outcomes", lambda *_: 1 / 0)
         take_in()
     assert take_in().count() == len(files) + 1
     edition = current_edition(spark, f"{mounted}/out")
-    assert rows(edition.read("intake").select("name", "compressed", "status", "n_accepted", "n_rejected", "abs_sum")) == [
+    account = edition.read("intake")
+    assert rows(account.select("name", "compressed", "status", "n_accepted", "n_rejected", "abs_sum")) == [
         ("controls/A/1.csv", False, "loaded", 0, 0, 0),
         ("controls/B/1.csv.gz", True, "no_header", 0, 0, 0),
         ("minutes/A/1.csv", False, "unknown_kind", 0, 0, 0),
@@ -177,7 +181,8 @@ def test_the_intake_accounts_for_every_file_and_a_rerun_replaces_a_stopped_one(s
         ("uploads/8.csv", False, "missing", 0, 0, 0),
     ]
     assert rows(edition.read("outlook").select("region", "line_no")) == [("A", 2), ("A", 3), ("A", 4)]
-    assert rows(edition.read("controls").select("file_id", "region", "scenario")) == [(7, "", "Steady"), (7, "", "caf�")]
+    controls = edition.read("controls").select("file_id", "region", "scenario")
+    assert rows(controls) == [(7, "", "Steady"), (7, "", "caf�")]
     reasons = "bad_number misplaced missing no_header unknown_kind unreadable".split()
     assert sorted(row.reason for row in edition.read("quarantine").collect()) == reasons
 

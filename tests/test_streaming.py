@@ -164,7 +164,8 @@ def test_a_late_null_takes_a_series_out_of_every_table_of_a_release_at_once(spar
         release.track_release(replace(feed, basis=replace(ROLLOVER, anchor=2023)))
     release.track_release(feed)
     assert not any(priced().values())
-    assert_same_table(read_release(spark, output)["assumptions"], run_sql(harmonization_sql.ASSUMPTIONS_ROLLOVER, folder))
+    expected = run_sql(harmonization_sql.ASSUMPTIONS_ROLLOVER, folder)
+    assert_same_table(read_release(spark, output)["assumptions"], expected)
     assert shared_folder(spark).names() == staged
 
 
