@@ -44,12 +44,12 @@ THRESHOLD = 0.4
 # What a path's score is multiplied by inside an article or main element, and beside the page's headline.
 BOOSTS = {"article": 6.0, "main": 6.0, "headline": 3.0}
 
-# What it is multiplied by inside an element that is marked as furniture, when the lead is sought. If the lead is
-# found elsewhere, the mark is confirmed and counts twice.
+# What it is multiplied by, in place of any boost from further out, inside an element that is marked as furniture.
+# The mark counts twice over, except in the search for the lead if the element holds a heading.
 MARK_WEIGHT = 0.25
 
-# To be the lead, a marked path without a heading must also beat this score, that of an unmarked line of 8 words.
-MIN_MARKED_LEAD = 8.0
+# To be the lead, a marked path without a heading must also reach this score, which takes some 50 words.
+MIN_MARKED_LEAD = 2.0
 
 # Tags that only arrange a page. A score loses this much on its way down into one. It does so twice over
 # from the body, and into a named box of bare text, which is how notices are set beside paragraphs. A box that
@@ -90,21 +90,20 @@ def main_text(html: str, threshold: float = THRESHOLD) -> str:
 
 def path_scores(blocks: list[Block], paths: list[TagPath], totals: dict[TagPath, Totals]) -> Scores:
     """The weighted and smoothed score of every path that could be text."""
-    boosts = _boosts(paths)
-    fused = {path: boosts[path] * _fused_ratio(path, total) for path, total in totals.items()}
+    fused = {path: _fused_ratio(path, total) for path, total in totals.items()}
     if (lead := _lead(fused, paths)) is None:
         return {}
     furniture = below({path for path in paths if path.marked} - above(lead), paths)
     regions = find_regions([block for block in blocks if block.path not in furniture], paths, totals)
     weights = {path: MARK_WEIGHT**2 if path in furniture else 1.0 for path in totals}
-    own = {path: fused[path] * weights[path] * BOOSTS["headline"] ** (path in regions.sequel) for path in totals}
+    boosts = _boosts(paths, furniture)
+    boosts |= {path: boosts[path] * BOOSTS["headline"] for path in regions.sequel}
+    own = {path: fused[path] * weights[path] * boosts[path] for path in totals}
     lent = _lent_by_tree(paths, totals, own, furniture)
     scores = _by_region({path: max(own[path], weights[path] * lent[path]) for path in totals}, regions)
 
-    # Whatever stands between two of the best blocks is as good as they are.
     best = max(scores.values())
-    strong = [n for n, block in enumerate(blocks) if scores[block.path] == best and _is_body_text(block.path, totals)]
-    flanked = {block.path for block in blocks[min(strong, default=0) : max(strong, default=0)]}
+    flanked = _flanked(blocks, {path for path in totals if scores[path] == best and is_prose(path, totals[path])})
     scores |= {path: max(scores[path], weights[path] * best) for path in flanked}
     # Links are a menu unless they are flanked, a paragraph among the best, or in an article's own box of text.
     box = _container(lead, totals[lead])
@@ -137,29 +136,37 @@ def _fused_ratio(path: TagPath, total: Totals) -> float:
     return math.sqrt(text_ratio * math.sqrt(1 + punctuation_ratio)) * is_prose(path, total)
 
 
-def _is_body_text(path: TagPath, totals: dict[TagPath, Totals]) -> bool:
-    return path.tag != "h1" and is_prose(path, totals[path])
+def _flanked(blocks: list[Block], best: set[TagPath]) -> set[TagPath]:
+    """The paths of whatever stands between two blocks of the best text, and of the heading that opens it."""
+    places = [place for place, block in enumerate(blocks) if block.path in best and block.path.tag != "h1"]
+    first, last = min(places, default=0), max(places, default=0)
+    is_opened = first > 0 and blocks[first - 1].path.tag in HEADINGS and blocks[first].path.tag not in HEADINGS
+    return {block.path for block in blocks[first - is_opened : last]}
 
 
-def _boosts(paths: list[TagPath]) -> Scores:
+def _boosts(paths: list[TagPath], furniture: frozenset) -> Scores:
     landmarks = {None: set()}
     for path in paths:
         has_headline = path.parent and any(child.tag == "h1" for child in path.children.values())
-        landmarks[path] = landmarks[path.parent] | (BOOSTS.keys() & {path.tag, "headline" if has_headline else None})
+        outer = set() if path.marked and path in furniture else landmarks[path.parent]
+        landmarks[path] = outer | (BOOSTS.keys() & {path.tag, "headline" if has_headline else None})
     return {path: math.prod(BOOSTS[landmark] for landmark in landmarks[path]) for path in paths}
 
 
 def _lead(fused: Scores, paths: list[TagPath]) -> TagPath | None:
     """The path that is most surely the article's, if there is any text but links and a little furniture."""
-    marked = below({path for path in paths if path.marked}, paths)
-    titled = {path.parent for path in fused if path.tag in HEADINGS}
-    weighted = {path: score * MARK_WEIGHT ** (path in marked) for path, score in fused.items() if score}
-    eligible = [
-        path
-        for path, score in weighted.items()
-        if path not in marked or score >= MIN_MARKED_LEAD or path.parent in titled and path.tag not in HEADINGS
-    ]
-    return max(eligible, key=weighted.get, default=None)
+    headed = set()
+    for path in reversed(paths):
+        if path in headed or path.tag in HEADINGS and path in fused:
+            headed.add(path.parent)
+    marks = {path for path in paths if path.marked}
+    marked, titled = below(marks, paths), below(marks & headed, paths)
+    boosts, bids = _boosts(paths, marked), {}
+    for path, ratio in fused.items():
+        doubts = 0 if path not in marked else 1 if path in titled and path.tag not in HEADINGS else 2
+        if (bid := ratio * boosts[path] * MARK_WEIGHT**doubts) > (MIN_MARKED_LEAD if doubts == 2 else 0):
+            bids[path] = bid
+    return max(bids, key=bids.get, default=None)
 
 
 def _decay(path: TagPath, totals: dict[TagPath, Totals], in_article: bool) -> float:

@@ -39,8 +39,8 @@ def main_text(page: str) -> str:
         spread, whole = len(texts[path]) ** 0.25 * n_elements[path] ** 0.75, "".join(texts[path])
         return math.sqrt(len(whole) / spread * math.sqrt(1 + (whole.count(".") + whole.count(",")) / spread))
 
-    bids = {path: ratio(path) / (4 if "sidebar" in path else 1) for path in texts}
-    lead = max((path for path in texts if "sidebar" not in path or bids[path] >= 8), key=bids.get, default=None)
+    bids = {path: ratio(path) / (16 if "sidebar" in path else 1) for path in texts}
+    lead = max((path for path in texts if "sidebar" not in path or bids[path] > 2), key=bids.get, default=None)
     if lead is None:
         return ""
 

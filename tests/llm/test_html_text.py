@@ -51,6 +51,8 @@ LAYOUTS = {
         <div class="m">{ARTICLE}<div class="n">{prose("notice", 12)}</div></div></div>""",
     "headline apart": f"""<article><header><h1>The headline</h1></header>
         <div class="x"><div class="y">{BODY.format(*PARAGRAPHS)}</div></div><ul class="z">{LINKS}</ul></article>""",
+    "lesser headline": f"""<div class="s"><h2>The headline</h2><div class="t">{BODY.format(*PARAGRAPHS)}</div></div>
+        <div class="e"><h2>More</h2>{NOTICE}</div>""",
     "headline above": f"""<div class="t"><h1>The headline</h1></div><article>{BODY.format(*PARAGRAPHS)}</article>
         <div class="e">{NOTICE}</div>""",
 }
@@ -117,6 +119,12 @@ def test_the_ratios_overrule_a_mark_on_the_article(page, n_paragraphs):
     assert main_text(page.format(f"<h2>The headline</h2>{paragraphs(texts)}")) == "\n".join(["The headline", *texts])
 
 
+@pytest.mark.parametrize("box", ['section class="comments"', "aside", "div hidden"])
+def test_long_furniture_does_not_displace_a_short_article(box):
+    text, furniture = prose("text", 10), f"<{box}><h3>Readers write</h3>{paragraphs(TEN)}</{box.split()[0]}>"
+    assert main_text(f"<article><h1>The headline</h1><p>{text}</p>{furniture}</article>") == f"The headline\n{text}"
+
+
 @pytest.mark.parametrize("n_before", [2, 8])
 @pytest.mark.parametrize("box", ["div id", "div class", "section id"])
 @pytest.mark.parametrize("name", ["binary-search", "related-work", "side-effects"])
