@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
-# Listing a folder mostly waits for the storage, so many are listed at once.
+# Listing mostly waits for the storage, so several batches of folders are listed at once.
 PARALLEL_LISTINGS = 16
+FOLDERS_PER_LISTING = 256
 
 
 class StoredFile(NamedTuple):
@@ -71,22 +74,17 @@ class Folder:
         (system, path), root = self._resolve(), self.qualified()
         if (own := system.getFileStatus(path)).isFile():
             return [StoredFile(root, path.getName(), own.getLen(), own.getModificationTime())]
-        found = []
-
-        def enter(folder: tuple) -> list[tuple]:
-            (prefix, folder_path), deeper = folder, []
-            for status in system.listStatus(folder_path):
-                name = prefix + (entry := status.getPath()).getName()
-                if status.isFile():
-                    found.append(StoredFile(f"{root}/{name}", name, status.getLen(), status.getModificationTime()))
-                elif prefix or subfolders is None or name in subfolders:
-                    deeper.append((f"{name}/", entry))
-            return deeper
-
-        level = [("", path)]
+        found, level, depth = [], [root], 0
         with ThreadPoolExecutor(PARALLEL_LISTINGS) as pool:
             while level:
-                level = [folder for deeper in pool.map(enter, level) for folder in deeper]
+                listings = pool.map(partial(_entries, self.spark, system), batched(level, FOLDERS_PER_LISTING))
+                level, depth = [], depth + 1
+                for location, is_folder, n_bytes, modified_ms in (entry for listing in listings for entry in listing):
+                    name = "/".join(location.split("/")[-depth:])
+                    if is_folder == "false":
+                        found.append(StoredFile(location, name, int(n_bytes), int(modified_ms)))
+                    elif subfolders is None or name.partition("/")[0] in subfolders:
+                        level.append(location)
         return sorted(found)
 
     def part_sizes(self) -> dict[str, int]:
@@ -132,3 +130,25 @@ class Folder:
         """Remove the folder when the application ends. Only for folders that this run created."""
         system, path = self._resolve()
         system.deleteOnExit(path)
+
+
+def _entries(spark: SparkSession, system, folders: Sequence[str]) -> list[tuple[str, ...]]:
+    """For all that lies directly in these folders, as text: its path, whether it is a folder, its size and its time.
+
+    Asking the JVM entry by entry would take far longer than the listing, so it applies each getter to the whole list.
+    """
+    java = partial(getattr, spark._jvm)
+    strings, lists = java("org.apache.commons.lang3.StringUtils"), java("org.apache.commons.collections4.IteratorUtils")
+    paths = java("org.apache.hadoop.util.StringUtils").stringToPath(strings.split("\0".join(folders), "\0"))
+    if not (statuses := lists.toList(lists.getIterator(system.listStatus(paths)))):
+        return []
+
+    def of_all(getter: str) -> list[str]:
+        method = java("org.apache.hadoop.fs.FileStatus")._java_lang_class.getMethod(getter, None)
+        handle = java("java.lang.invoke.MethodHandles").publicLookup().unreflect(method)
+        operator = java("java.util.function.UnaryOperator")._java_lang_class
+        values = java("java.util.ArrayList")(statuses)
+        values.replaceAll(java("java.lang.invoke.MethodHandleProxies").asInterfaceInstance(operator, handle))
+        return strings.join(values, "\0").split("\0")
+
+    return list(zip(*map(of_all, ["getPath", "isDirectory", "getLen", "getModificationTime"]), strict=True))

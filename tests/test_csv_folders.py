@@ -104,7 +104,7 @@ def test_every_file_in_a_folder_is_read_or_quarantined(spark, tmp_path):
     regions = {"A": "A/f.csv", "B": "B/2025/f.csv", "C:": "C:/[f]{*,?}\\.gz", "E/+": "region=E%2F+/f", "_C": "_C/f.csv"}
     faults = {"f.csv": "misplaced", "sample/f.csv": "misplaced"}
     faults |= {f"sample/D/{name}": "unusable_name" for name in (".f", "_f.csv", "f.csv._COPYING_", "12:00.csv")}
-    markers = ["_SUCCESS", "sample/A/_SUCCESS", "sample/A/.gone.csv.crc"]
+    markers = ["_SUCCESS", "sample/A/_SUCCESS", "sample/A/.f.csv.crc"]
     files = naming_themselves(*(f"sample/{name}" for name in regions.values()), *faults, *markers)
     folder = store(tmp_path / "in", files)
     output = str(tmp_path / "output")
