@@ -40,8 +40,9 @@ SLICE_BYTES = 8 << 20
 # A worker shuffles the examples of so many bytes of token ids at a time.
 SHUFFLING_BYTES = 2 << 20
 
-# So many workers' changes are added at a time.
+# So many workers' changes are added at a time, and so many workers' share of the tokens is stored in one file.
 FAN_IN = 16
+WORKERS_PER_FILE = 16
 
 # For the ``rows`` of parameters that changed, ``figures`` has the gain in squared gradient and the change times that.
 _CHANGE = "worker int, rows binary, figures binary"
@@ -124,13 +125,10 @@ def _encode(vocabulary: Broadcast, batches: Batches) -> Batches:
 
 def _encode_and_train(docs: DataFrame, vocabulary: Vocabulary, training: Training) -> tuple[DataFrame, Network]:
     n_rounds, n_workers = training.schedule(docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0)
-    dealt = _encoded(docs, vocabulary).selectExpr(
-        "*", f"int(pmod(draw >> 32, {n_workers})) AS worker", f"int(pmod(draw & {2**32 - 1}, {n_rounds})) AS round"
-    )
-    encoded = stage(dealt, partition_by=["round"])
-    network = Network.untrained(_counts(encoded, vocabulary.size), training.radius, training.width, training.seed)
-    squares = np.ones(len(network.parameters), np.float32)
     with configured(docs.sparkSession, FREE_SHUFFLES):
+        encoded = _stored_by_round(_encoded(docs, vocabulary), n_rounds, n_workers)
+        network = Network.untrained(_counts(encoded, vocabulary.size), training.radius, training.width, training.seed)
+        squares = np.ones(len(network.parameters), np.float32)
         for step in range(training.epochs * n_rounds):
             texts = encoded.where(F.col("round") == step % n_rounds).select("draw", "worker", "tokens")
             rows, figures = _train_round(texts, n_workers, network, squares, training, step)
@@ -139,6 +137,16 @@ def _encode_and_train(docs: DataFrame, vocabulary: Vocabulary, training: Trainin
     return encoded, network
 
 
+def _stored_by_round(encoded: DataFrame, n_rounds: int, n_workers: int) -> DataFrame:
+    dealt = encoded.selectExpr(
+        "*", f"int(pmod(draw >> 32, {n_workers})) AS worker", f"int(pmod(draw & {2**32 - 1}, {n_rounds})) AS round"
+    )
+    # Without this shuffle, every task would write a small file for every round.
+    n_files = math.ceil(n_workers / WORKERS_PER_FILE)
+    file = F.expr(f"round * {n_files} + pmod(hash(doc_id, spark_partition_id()), {n_files})")
+    return stage(dealt.repartitionById(n_rounds * n_files, file), partition_by=["round"])
+
+
 def _counts(encoded: DataFrame, n_tokens: int) -> np.ndarray:
     def count(batches: Batches) -> Batches:
         counts = np.zeros(n_tokens, np.int64)
