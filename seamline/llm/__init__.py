@@ -1,6 +1,6 @@
 """Preparing text corpora for language-model training. Nothing else in the library depends on this package.
 
-The operators take *documents*, a table with a whole-number ``doc_id`` and a ``text``, or *pages*,
-one with ``page_id``, ``url`` and ``html``. They read no column that they do not name, so the other
-columns may be called anything. Intermediate tables go to ``spark.checkpoint.dir``.
+The operators take *documents*, a table with a whole-number ``doc_id`` and a ``text``; *pages*, one with
+``page_id``, ``url`` and ``html``; or *embeddings*, one with ``vec_id`` and ``embedding``. They read no column that
+they do not name, so the other columns may be called anything. Intermediate tables go to ``spark.checkpoint.dir``.
 """

@@ -80,17 +80,19 @@ def quantised(embeddings: DataFrame, n_dimensions: int, scale: int = 256) -> Dat
 def cluster(
     vectors: DataFrame, n_dimensions: int, lloyd: Lloyd = Lloyd(), sharding: Sharding = Sharding()
 ) -> Clustering:
-    """Cluster the rows that ``quantised`` returns. After the last round they are assigned once more.
+    """Cluster rows of ``vec_id`` and ``vector``, as from ``quantised``. After the last round they are assigned again.
 
     A centroid moves to the floor of its vectors' mean, and stays if it has none. A tie in distance goes to the
-    smaller cluster number. With fewer vectors than clusters there is a centroid per vector. Repeated rows each count
-    and each get a result; as first centroids, null ids come last and equal ids go by their vectors. Other columns
-    are ignored, and an empty table gives empty results. Components too large for exact distances are refused, and
-    an inertia that overflows is null. Both results are staged.
+    smaller cluster number. With fewer vectors than clusters there is a centroid per vector. A vector that is null, has
+    a null or has another length is left out. Repeated rows each count and each get a result; as first centroids, null
+    ids come last and equal ids go by their vectors. Other columns are ignored, and an empty table gives empty results.
+    Components too large for exact distances are refused, and an inertia that overflows is null. Results are staged.
     """
     if not 0 < lloyd.n_clusters * n_dimensions <= MAX_CENTROID_COMPONENTS:
         raise ValueError(f"the centroids must have between 1 and {MAX_CENTROID_COMPONENTS} components in all")
     spark = vectors.sparkSession
+    vectors = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<long>) AS vector")
+    vectors = vectors.where(f"size(vector) = {n_dimensions} AND forall(vector, x -> x IS NOT NULL)")
     cuts = list(range(sharding.width, n_dimensions, sharding.width))
     row_cells = max(n_dimensions, lloyd.n_clusters)
     blocks, n_rows = _store_blocks(vectors, n_dimensions, cuts, max(sharding.block_cells // row_cells, 1))

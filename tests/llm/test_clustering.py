@@ -83,8 +83,8 @@ def test_only_whole_and_finite_embeddings_are_quantised(spark):
 
 def test_few_repeated_and_unnamed_vectors_leave_clusters_empty(spark):
     table = [(1, [5, -3]), (1, [5, -3]), (1, [0, 0]), (None, [9, 9]), (None, [-9, 9]), (2**63 - 1, [5, -3])]
-    vectors = with_clashing_columns(spark.createDataFrame(table, VECTORS)).selectExpr("*", "0 AS cluster", "0 AS ids")
-    found = cluster(vectors, 2)
+    vectors = spark.createDataFrame([*table, (None, None), (3, [1, None]), (4, [1])], VECTORS)
+    found = cluster(with_clashing_columns(vectors).selectExpr("*", "0 AS cluster", "0 AS ids"), 2)
     assert_matches_brute_force(found, table, Lloyd())
     assert sorted(row.size for row in found.clusters.collect()) == [0, 0, 1, 1, 1, 3]
 
