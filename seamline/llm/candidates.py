@@ -1,55 +1,45 @@
 """Choosing the shingle sets that are worth comparing, by counting shared prefix shingles on posting lists."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seamline.llm.prefixes import Similarity
+from seamline.llm.shingle_counts import OCTAVE
 from seamline.operators.joins import join_skewed
-from seamline.scratch import stage, stage_alone
 
-# The sets with one anchor are a family if this share of their sketches is made of hashes that most of them have.
-MIN_AGREEMENT = 0.6
+# The sets with one anchor are a family if two of them have, on average, this share of their sketches in common.
+MIN_AGREEMENT = 0.4
 
 # Otherwise only those stay together whose sketches begin with so many of the same hashes.
 KIN_HASHES = 8
 
+# The longest posting lists are cut into this many parts, whose pairs are some 30,000 keys.
+MAX_LIST_PARTS = 256
 
-def with_families(sets: DataFrame) -> DataFrame:
-    """The sets with their ``family``, which is never negative. It changes the work, never the links. Staged.
 
-    A family is posted under the prefixes of all its members. Were those unlike, it would seem to match every other.
-    """
+def agreeing_anchors(offers: DataFrame) -> DataFrame:
+    """Each ``anchor`` whose sets have much the same ``sketch``. All those sets have its own hash, which counts them."""
+    held = offers.select("anchor", F.explode("sketch").alias("hash")).groupBy("anchor", "hash").count()
+    agrees = f"sum(double(count) * (count - 1)) > {MIN_AGREEMENT}D * (max(count) - 1) * sum(count) AS agrees"
+    return held.groupBy("anchor").agg(F.expr(agrees)).where("agrees")
 
-    def label() -> DataFrame:
-        shared = sets.select("anchor", F.explode("sketch").alias("hash")).groupBy("anchor", "hash").count()
-        sizes = sets.groupBy("anchor").agg(F.count("*").alias("n_sets"), F.sum(F.size("sketch")).alias("n_hashes"))
-        agreeing = (
-            shared.where("count > 1")
-            .join(sizes.where("n_sets > 1"), "anchor")
-            .where("2 * count > n_sets")
-            .groupBy("anchor")
-            .agg(F.expr(f"sum(count) >= {MIN_AGREEMENT} * max(n_hashes) AS agrees"))
-        )
-        family = f"if(agrees, anchor, shiftrightunsigned(xxhash64(slice(sketch, 1, {KIN_HASHES})), 1)) AS family"
-        judged = join_skewed(sets, stage(agreeing.where("agrees")), ["anchor"], "left")
-        return judged.selectExpr("* EXCEPT (agrees, sketch)", family)
 
-    return stage_alone(label)
+def with_families(sets: DataFrame, agreeing: DataFrame) -> DataFrame:
+    """The sets with their ``family``, which is never negative. It changes the work, never the links.
+
+    A family is posted under the prefixes of all its members. Were those unlike, it would seem to match every other.
+    """
+    family = f"if(agrees, anchor, shiftrightunsigned(xxhash64(slice(sketch, 1, {KIN_HASHES})), 1)) AS family"
+    return join_skewed(sets, agreeing, ["anchor"], "left").selectExpr("* EXCEPT (agrees, sketch)", family)
 
 
 def candidate_families(placed: DataFrame, similarity: Similarity, list_postings: int) -> DataFrame:
-    """Each ``family`` and greater ``other`` whose prefixes share enough shingles, with the cells of both. Staged.
+    """Each ``family`` and greater ``other`` whose prefixes share enough shingles, with the cells of both.
 
     Two sets that link share at least the ``matches`` that either chose. They also share the overlap that their sizes
-    need, less what follows either prefix. A family asks as little as any member. A list of more than
+    need, less what follows either prefix. A family asks as little as any member. A list that may have more than
     ``list_postings`` is cut into parts, and each pair of parts is a key of its own.
     """
-    return stage_alone(partial(_candidates, placed, similarity, list_postings))
-
-
-def _candidates(placed: DataFrame, similarity: Similarity, list_postings: int) -> DataFrame:
     by_sizes = f"{similarity.needed_overlap_sql('a.least', 'b.least')} - greatest(a.remainder, b.remainder)"
     return (
         _meetings(_postings(placed, similarity, list_postings))
@@ -61,25 +51,27 @@ def _candidates(placed: DataFrame, similarity: Similarity, list_postings: int) -
 
 
 def _postings(placed: DataFrame, similarity: Similarity, list_postings: int) -> DataFrame:
-    postings = stage(
-        placed.withColumn("shingle", F.explode(F.slice("shingles", 1, F.col("prefix"))))
-        .groupBy("shingle", "family", "n_cells")
+    """A list is no longer than its shingle is frequent, so its parts are known without counting it."""
+    prefix = "inline(arrays_zip(slice(shingles, 1, prefix), prefix_levels)) AS (shingle, level)"
+    n_parts = f"least(ceil(pow(2, level / {OCTAVE}) / {list_postings}), {MAX_LIST_PARTS}) AS n_parts"
+    return (
+        placed.selectExpr("*", prefix)
+        .groupBy("shingle", F.expr(n_parts), "family", "n_cells")
         .agg(
             F.expr("min(matches) AS matches"),
             F.expr("max(n_shared - prefix) AS remainder"),
             F.expr("min(n_shingles) AS least"),
             F.expr(f"max({similarity.largest_partner_sql()}) AS reach"),
         )
+        .selectExpr("*", "pmod(hash(family), n_parts) AS part", "explode(sequence(0, n_parts - 1)) AS facing")
+        .selectExpr("*", "least(part, facing) * n_parts + greatest(part, facing) AS both_parts")
     )
-    lists = postings.groupBy("shingle").count().where("count > 1")
-    lists = stage(lists.selectExpr("shingle", f"ceil(count / {list_postings}) AS n_parts"))
-    parted = join_skewed(postings, lists, ["shingle"])
-    return parted.selectExpr("*", "pmod(hash(family), n_parts) AS part", "explode(sequence(0, n_parts - 1)) AS facing")
 
 
 def _meetings(postings: DataFrame) -> DataFrame:
     """A row for every shingle that the prefixes of two families share, if their sizes allow a link."""
-    same_parts = "a.shingle = b.shingle AND a.part = b.facing AND a.facing = b.part"
+    # Both sides have the same keys, and so share one shuffle. Within a key, each part meets only the other.
+    same_parts = "a.shingle = b.shingle AND a.both_parts = b.both_parts AND a.part - b.facing = 0"
     sizes_fit = "a.reach >= b.least AND b.reach >= a.least"
     # A broadcast would leave each posting's whole list to the task that happens to read the posting.
     others = postings.hint("merge").alias("b")

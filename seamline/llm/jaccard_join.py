@@ -20,7 +20,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seamline.llm.candidates import candidate_families, with_families
+from seamline.llm.candidates import agreeing_anchors, candidate_families, with_families
 from seamline.llm.cliques import clique_links, clique_members
 from seamline.llm.components import connected_components
 from seamline.llm.documents import row_key, rows_once
@@ -81,14 +81,14 @@ def drop_near_copies(
 
 def _join(docs: DataFrame, similarity: Similarity, sizes: TaskSizes, count_links: bool) -> DataFrame:
     profiles = shingle_profiles(docs, similarity, sizes.block_bytes, sizes.direct_blocks)
-    distinct = stage(
+    agreeing = stage(agreeing_anchors(profiles.select("offer.*")))
+    distinct = (
         profiles.groupBy("digest", "n_shingles")
         .agg(F.min("doc_id").alias("node"), F.count("doc_id").alias("copies"), F.first("offer", True).alias("offer"))
         .where("offer IS NOT NULL")
         .selectExpr("digest", "n_shingles", "node", "copies", "offer.*", "size(offer.shingles) AS n_shared")
     )
-    sets = with_families(distinct)
-    release(distinct)
+    sets = stage(with_families(distinct, agreeing))
     links = _links(sets, similarity, sizes, _settle_cliques if count_links else _settle_components)
     roots = connected_components(links)
     by_set = (
@@ -104,7 +104,7 @@ def _join(docs: DataFrame, similarity: Similarity, sizes: TaskSizes, count_links
         "if(doc_id IS NULL, 0, nvl(n_links, 0)) AS n_links",
     )
     result = stage(by_row if count_links else by_row.drop("n_links"))
-    release(profiles, sets, links, roots)
+    release(profiles, agreeing, sets, links, roots)
     return result
 
 
@@ -130,7 +130,6 @@ def _links(sets: DataFrame, similarity: Similarity, sizes: TaskSizes, settle: Ca
         placed = _placed(sets, large)
         pairs = candidate_families(placed, similarity, sizes.list_postings)
         links = stage(_compare(placed, union_by_name(_own_tiles(large), _tiles_between(pairs)), similarity))
-        release(pairs)
     release(large)
     return links
 

@@ -17,6 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_128_digest
 
 from seamline.llm.documents import keyed_texts
@@ -30,6 +31,17 @@ BLOCK_BYTES = 4 << 20
 ROW_BYTES = 128
 SKETCH_SIZE = 16
 
+_OFFER = pa.struct(
+    {
+        "shingles": pa.list_(pa.int64()),
+        "prefix": pa.int32(),
+        "prefix_levels": pa.list_(pa.int32()),
+        "matches": pa.int32(),
+        "anchor": pa.int64(),
+        "sketch": pa.list_(pa.int64()),
+    }
+)
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -105,7 +117,7 @@ def _profiles(blocks: GroupedData, similarity: Similarity, census: Census) -> Da
     return blocks.cogroup(answers).applyInArrow(
         lambda block, levels: _profile_block(block, levels, similarity, census),
         "row_key string, doc_id long, n_shingles long, digest binary,"
-        "offer struct<shingles: array<long>, prefix: int, matches: int, anchor: long, sketch: array<long>>",
+        f"offer {from_arrow_type(_OFFER).simpleString()}",
     )
 
 
@@ -135,15 +147,13 @@ def _profile_block(block: pa.Table, answers: pa.Table, similarity: Similarity, c
     offers = [None] * len(sets)
     for row in {digests[row]: row for row in np.flatnonzero(could_link)}.values():
         offers[row] = _offer(sets[row], levels[row], similarity)
-    hashes = pa.list_(pa.int64())
-    kind = {"shingles": hashes, "prefix": pa.int32(), "matches": pa.int32(), "anchor": pa.int64(), "sketch": hashes}
     return pa.table(
         {
             "row_key": block["row_key"],
             "doc_id": block["doc_id"],
             "n_shingles": sizes,
             "digest": pa.array(digests, pa.binary()),
-            "offer": pa.array(offers, pa.struct(kind)),
+            "offer": pa.array(offers, _OFFER),
         }
     )
 
@@ -159,6 +169,7 @@ def _offer(shingles: np.ndarray, levels: np.ndarray, similarity: Similarity) ->
     return {
         "shingles": shingles[order].view(np.int64),
         "prefix": prefix,
+        "prefix_levels": levels[order[:prefix]].astype(np.int32),
         "matches": matches,
         "anchor": int(sketch[0] >> 1),
         "sketch": sketch.view(np.int64),
