@@ -6,9 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seamline.functions.names import as_column
+from seamline.llm.bloom import MAX_KEYS, with_bloom_test
+from seamline.operators.joins import join_skewed, union_by_name
+from seamline.scratch import stage_alone
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
+# A row key has at most 41 characters, so this many of them and their counts stay under 25 MB.
+MAX_BROADCAST_KEYS = 250_000
+
 
 def whole_text(name: str = "text") -> Column:
     """The column, with null read as the empty text."""
@@ -36,22 +42,33 @@ def keyed_texts(docs: DataFrame, **also: Column) -> DataFrame:
     return docs.select(row_key(*also.values()), F.col("doc_id").cast("long"), whole_text(), *more)
 
 
-def rows_among(docs: DataFrame, chosen: DataFrame, key: Column) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose ``key`` is a ``row_key`` of ``chosen``."""
-    return _packed(docs, key).join(chosen, "row_key", "semi").select("row.*")
-
-
-def rows_repeated(docs: DataFrame, counts: DataFrame, key: Column) -> DataFrame:
-    """For each ``row_key`` of ``counts``, one row of ``docs`` with that ``key``, ``copies`` times over."""
-    matched = _packed(docs, key).join(counts.where("copies > 0"), "row_key").dropDuplicates(["row_key"])
-    return matched.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
-
-
-def rows_once(docs: DataFrame, chosen: DataFrame, key: Column) -> DataFrame:
-    """``rows_among``, but of rows with the same key only one."""
-    return rows_repeated(docs, chosen.select("row_key", F.lit(1).alias("copies")).distinct(), key)
-
-
-def _packed(docs: DataFrame, key: Column) -> DataFrame:
-    """Inside a struct, the caller's column names cannot clash with an operator's."""
-    return docs.select(key, F.struct("*").alias("row"))
+def with_copies(docs: DataFrame, key: Column, judge: Callable[[], DataFrame], copies: Column) -> DataFrame:
+    """The rows of ``docs``, unchanged, so that there are ``copies`` of those with each ``key``.
+
+    ``judge`` gives a row with its ``row_key`` for every row of ``docs``, and ``copies`` is an aggregate over those.
+    Only the keys whose number changes stay staged. Texts are shuffled only if these are too many to broadcast, and
+    then only those that a Bloom filter cannot rule out, as long as one of bounded size can hold the keys.
+    """
+    figures = F.count("*").alias("n_rows"), copies.alias("copies")
+    changes = stage_alone(lambda: judge().groupBy("row_key").agg(*figures).where("copies != n_rows"))
+    measured = changes.selectExpr("count(*) AS n_keys", "count_if(copies % n_rows > 0) AS n_uneven").first()
+    # Inside a struct, the caller's column names cannot clash with an operator's.
+    rows, parts = docs.select(key, F.struct("*").alias("row")), []
+    if MAX_BROADCAST_KEYS < measured["n_keys"] <= MAX_KEYS:
+        tested = with_bloom_test(rows, changes, "row_key", measured["n_keys"])
+        rows, parts = tested.where("may_be_listed"), [tested.where("NOT may_be_listed").select("row")]
+    if measured["n_keys"] <= MAX_BROADCAST_KEYS:
+        matched = rows.join(F.broadcast(changes), "row_key", "left")
+    else:
+        matched = join_skewed(rows, changes, ["row_key"], "left")
+
+    matched = matched.fillna({"n_rows": 1, "copies": 1})
+    parts.append(_repeated(matched, "if(copies % n_rows = 0, copies DIV n_rows, 0)"))
+    if measured["n_uneven"]:
+        # Repeated rows that cannot share their copies equally are merged first.
+        parts.append(_repeated(matched.where("copies % n_rows > 0").dropDuplicates(["row_key"]), "copies"))
+    return union_by_name(*parts).select("row.*")
+
+
+def _repeated(rows: DataFrame, times: str) -> DataFrame:
+    return rows.selectExpr("row", f"explode(array_repeat(0, int({times})))").select("row")

@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seamline.llm.documents import WHITE_SPACE, keyed_texts, row_key, rows_once
+from seamline.llm.documents import WHITE_SPACE, keyed_texts, row_key, with_copies
 from seamline.llm.ragged import offsets_of
 from seamline.llm.tasks import BATCH_BYTES, slices
 from seamline.llm.trie import OVERHEAD_BYTES, Entry, Terminal, Trie
@@ -49,7 +49,7 @@ def find_copies(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFrame:
 
 def drop_copies(docs: DataFrame, trie_bytes: int = TRIE_BYTES) -> DataFrame:
     """The rows that ``find_copies`` keeps, with all their columns."""
-    return rows_once(docs, _verdicts(docs, trie_bytes).where("kept"), row_key())
+    return with_copies(docs, row_key(), partial(_verdicts, docs, trie_bytes), F.count_if("kept"))
 
 
 def _verdicts(docs: DataFrame, trie_bytes: int) -> DataFrame:

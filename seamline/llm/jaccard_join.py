@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from seamline.llm.candidates import agreeing_anchors, candidate_families, with_families
 from seamline.llm.cliques import clique_links, clique_members
 from seamline.llm.components import connected_components
-from seamline.llm.documents import row_key, rows_once
+from seamline.llm.documents import row_key, with_copies
 from seamline.llm.prefixes import BLOCK_BYTES, Similarity, shingle_profiles
 from seamline.llm.shingle_counts import MAX_DIRECT_BLOCKS
 from seamline.llm.tasks import FREE_SHUFFLES
@@ -75,8 +75,8 @@ def drop_near_copies(
 ) -> DataFrame:
     """The row with the smallest id in each component, and rows without an id, once each with all their columns."""
     with configured(docs.sparkSession, FREE_SHUFFLES):
-        components = _join(docs, similarity, sizes, count_links=False)
-    return rows_once(docs, components.where("doc_id <=> component_id"), row_key())
+        components = partial(_join, docs, similarity, sizes, count_links=False)
+        return with_copies(docs, row_key(), components, F.expr("max(int(doc_id <=> component_id))"))
 
 
 def _join(docs: DataFrame, similarity: Similarity, sizes: TaskSizes, count_links: bool) -> DataFrame:

@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seamline.llm.documents import keyed_texts, row_key, rows_repeated, words
+from seamline.llm.documents import keyed_texts, row_key, with_copies, words
 from seamline.llm.running_totals import with_running_total
 from seamline.operators.joins import join_on, join_skewed
-from seamline.scratch import release, stage, stage_and_measure
+from seamline.scratch import release, stage, stage_alone, stage_and_measure
 
 # Weights by source, or a table of ``source`` and ``weight``.
 Weights = Mapping[str | None, float] | DataFrame
@@ -41,15 +41,14 @@ def plan_mix(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) -> Da
     gets nothing; null is a source like any other. A null or wordless text has size 0 and no copies.
     Ties in size are ordered by a hash, so reruns agree. Repeated rows and null ids are sampled like any
     other row. Texts of any length count whole. Other columns are ignored, and an empty table gives an
-    empty result.
+    empty result. The result is staged.
     """
-    return _plan(docs, weights, recipe).drop("row_key")
+    return stage_alone(lambda: _plan(docs, weights, recipe).drop("row_key"))
 
 
 def mix(docs: DataFrame, weights: Weights, recipe: Recipe = Recipe()) -> DataFrame:
     """The rows of ``docs``, with all their columns, as many times as ``plan_mix`` says."""
-    counts = _plan(docs, weights, recipe).groupBy("row_key").agg(F.sum("copies").alias("copies"))
-    return rows_repeated(docs, counts, row_key(F.col("source")))
+    return with_copies(docs, row_key(F.col("source")), lambda: _plan(docs, weights, recipe), F.sum("copies"))
 
 
 def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seamline.functions.names import ColumnOrName, as_column
-from seamline.llm.documents import keyed_texts, row_key, rows_among
+from seamline.llm.documents import keyed_texts, row_key, with_copies
 from seamline.llm.quality_signals import N_SIGNALS, text_signals
 from seamline.llm.ragged import Ragged
 from seamline.llm.site_priors import site_posteriors
@@ -55,8 +55,7 @@ def drop_poor(
 ) -> DataFrame:
     """The rows that ``classify`` keeps, with all their columns."""
     site = as_column(host), as_column(path)
-    verdicts = stage_alone(partial(_verdicts, docs, labels, *site, settings))
-    return rows_among(docs, verdicts.where("kept"), row_key(*site))
+    return with_copies(docs, row_key(*site), partial(_verdicts, docs, labels, *site, settings), F.count_if("kept"))
 
 
 def site_of(url: ColumnOrName) -> tuple[Column, Column]:
