@@ -5,6 +5,8 @@ the last return rows of their input with its columns unchanged, whatever those a
 accepts nulls in any column, texts of any length and an empty table, which it returns empty.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,7 @@ from seamline.llm.jaccard_join import drop_near_copies
 from seamline.llm.mixing import cycling_weights, mix
 from seamline.llm.quality_classifier import drop_poor
 from seamline.llm.queries import SITE, SOURCE_WEIGHTS, read_table, standard_vocabulary
-from seamline.scratch import release, stage
+from seamline.scratch import release, stage_alone
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -23,7 +25,10 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of texts that differ only in white space keep the longest, then the smallest id. Null counts as empty."""
+    """Of texts that differ only in white space keep the longest, then the smallest id.
+
+    Null counts as empty, and a null id comes last. Repeated rows are copies of each other, so one of them stays.
+    """
     return drop_copies(docs)
 
 
@@ -33,7 +38,10 @@ def keep_dissimilar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Return each row as often as its source's weight calls for, up to three times. Wordless rows go."""
+    """Return each row as often as its source's weight calls for, up to three times. Wordless rows go.
+
+    Repeated rows are each sampled like any other. Ties in size are ordered by a hash of the row, so reruns agree.
+    """
     return mix(docs, cycling_weights(docs, SOURCE_WEIGHTS))
 
 
@@ -53,11 +61,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read by the next."""
+    """Apply the stages to ``documents``. Each result is written to the shared folder and read by the next.
+
+    A stage's own tables are removed once its result is written, and that result once the next one is.
+    """
     (_, first), *later = STAGES
-    docs = stage(first(spark, read_table(spark, sf_dir, "documents"), sf_dir))
+    docs = stage_alone(partial(first, spark, read_table(spark, sf_dir, "documents"), sf_dir))
     for _, apply in later:
-        following = stage(apply(spark, docs, sf_dir))
+        following = stage_alone(partial(apply, spark, docs, sf_dir))
         release(docs)
         docs = following
     return docs
