@@ -5,6 +5,9 @@ import pytest
 import corpus_pipeline
 from seamline.llm.bpe import decode
 from seamline.llm.queries import standard_vocabulary
+from seamline.scratch import shared_folder
+from seamline.tasks import ship_library
+from tests.comparison import rows
 from tests.llm.corpora import DOCUMENTS, documents, odd_documents, prose
 
 
@@ -22,14 +25,58 @@ def folder(spark, tmp_path_factory):
     return str(made)
 
 
-def test_every_stage_takes_effect(spark, folder):
+def test_every_stage_takes_effect_and_only_the_result_stays_staged(spark, folder):
+    ship_library(spark)
+    before = set(shared_folder(spark).names())
     result = decode(corpus_pipeline.run(spark, folder), standard_vocabulary()).collect()
+    assert len(set(shared_folder(spark).names()) - before) == 1
     copies = Counter(row.doc_id for row in result)
     assert set(range(0, 60, 2)) < set(copies) < set(range(60))
     assert Counter(row.source for row in result) == pytest.approx({"a": 60 * 5 / 7, "b": 60 * 2 / 7}, abs=1)
     assert all(row.decoded.decode() == prose(row.doc_id, 100) and row.n_tokens == len(row.token_ids) for row in result)
 
 
+A, B, JUNK = prose("a", 100), prose("b", 100), prose("junk", 80).upper().replace(" ", "!! ### ")
+
+
+@pytest.mark.parametrize(
+    ("stage", "given", "expected"),
+    [
+        (
+            corpus_pipeline.keep_good,
+            [(0, A), (0, A), (3, B), (None, B), (60, JUNK), (60, JUNK), (63, JUNK), (7, JUNK), (8, None), (9, " ")],
+            [(None, B), (0, A), (0, A), (3, B)],
+        ),
+        (
+            corpus_pipeline.keep_distinct,
+            [(5, A), (5, A), (6, A), (None, A), (1, B), (3, f"{B} "), (2, f" {B}"), (8, None), (9, "")],
+            [(2, f" {B}"), (5, A), (8, None)],
+        ),
+        (
+            corpus_pipeline.keep_dissimilar,
+            [(5, A), (4, f"{A} more"), (4, f"{A} more"), (None, A), (None, A), (7, B), (6, B), (8, None), (9, None)],
+            [(None, A), (4, f"{A} more"), (6, B), (8, None), (9, None)],
+        ),
+    ],
+    ids=["good", "distinct", "dissimilar"],
+)
+def test_what_a_filter_does_with_ties_and_repeats(spark, folder, stage, given, expected):
+    docs = spark.createDataFrame([(*row, "en", "web") for row in given], DOCUMENTS)
+    assert rows(stage(spark, docs, folder)) == [(*row, "en", "web") for row in expected]
+
+
+def test_what_mixing_and_encoding_do_with_ties_and_repeats(spark, folder):
+    """Of 14 words, source a is due 10 and source b 4. So a's rows count 2.5 times each, and b's 0.4 times."""
+    table = [(1, "x", "en", "a")] * 2 + [(2, "y", "en", "a")] * 2
+    table += [(3, "z", "en", "b")] * 5 + [(4, "z", "en", "b")] * 5
+    mixed = corpus_pipeline.mix_sources(spark, spark.createDataFrame([*table, (5, None, "en", "a")], DOCUMENTS), folder)
+    expected = [table[0]] * 5 + [table[2]] * 5 + [table[4]] * 2 + [table[9]] * 2
+    assert rows(mixed) == expected
+    ranks = standard_vocabulary().ranks
+    encoded = [(doc_id, lang, source, [ranks[text.encode()]], 1) for doc_id, text, lang, source in expected]
+    assert rows(corpus_pipeline.encode_texts(spark, mixed, folder)) == encoded
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_stage_on_odd_rows_and_on_none(spark, folder, name, stage):
     docs = odd_documents(spark)
