@@ -5,12 +5,16 @@ import gzip
 import os
 import random
 import re
+import zlib
 from functools import partial
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from seamline import IntegrityError, Tables, current_edition, execute
+from seamline.folders import Folder
 from seamline.jobs import deliveries as delivery_jobs
 from seamline.jobs.deliveries import load_all, load_latest, take_in_deliveries
 from seamline.sinks.csv import CsvFormat
@@ -41,6 +45,10 @@ def store(folder: Path, files: dict[str, str | bytes]) -> str:
     return str(folder)
 
 
+def zstd_compress(content: bytes) -> bytes:
+    return pa.compress(content, "zstd", asbytes=True)
+
+
 def naming_themselves(*names: str) -> dict[str, str]:
     return {name: f'{HEADER}\n"{name}",1,1\n' for name in names}
 
@@ -142,6 +150,34 @@ def test_damage_is_found_wherever_it_is_and_whatever_the_size(spark, configure,
     assert dict(found.collect()) == dict.fromkeys(sound) | dict.fromkeys(damaged, "unreadable")
 
 
+@pytest.mark.parametrize(
+    ("suffix", "compress"),
+    [("bz2", bz2.compress), ("deflate", zlib.compress), ("gzip", gzip.compress), ("zst", zstd_compress)],
+)
+def test_other_codecs_are_read_and_their_damage_is_found(spark, tmp_path, suffix, compress):
+    whole = compress("\n".join([HEADER, *(f"a,{n},{random.Random(n).random()}" for n in range(3000))]).encode())
+    store(tmp_path, {f"sample/A/f.csv.{suffix}": whole, f"sample/B/f.csv.{suffix}": whole[: len(whole) // 2]})
+    deliveries = Deliveries.from_folder(spark, str(tmp_path))
+    assert rows(file_catalog(deliveries).select("region", "n_records")) == [("A", 3000)]
+    assert rows(deliveries.unread.select("name", "status")) == [(f"sample/B/f.csv.{suffix}", "unreadable")]
+
+
+@pytest.mark.parametrize("max_whole_bytes", [1 << 20, 0])
+def test_an_error_of_the_storage_stops_the_read_and_blames_no_file(spark, tmp_path, monkeypatch, max_whole_bytes):
+    monkeypatch.setattr(text_files, "MAX_WHOLE_GZIP_BYTES", max_whole_bytes)
+    # The file is sound, but no longer fits the checksum that the file system keeps for it.
+    Folder(spark, str(tmp_path / "sample" / "A")).write_note("f.csv.gz", gzip.compress(HEADER.encode(), mtime=1))
+    store(tmp_path, {"sample/A/f.csv.gz": gzip.compress(HEADER.encode(), mtime=2)})
+    with pytest.raises(Py4JJavaError, match="ChecksumException"):
+        inventory(spark, str(tmp_path))
+
+
+def test_a_file_that_the_storage_withholds_once_is_still_read(spark, tmp_path, monkeypatch):
+    trials = iter([lambda _, paths: paths, text_files._without_a_whole_text])
+    monkeypatch.setattr(text_files, "_without_a_whole_text", lambda *arguments: next(trials)(*arguments))
+    assert inventory(spark, store(tmp_path, naming_themselves("sample/A/f.csv.gz"))).first().status is None
+
+
 def test_the_intake_accounts_for_every_file_and_a_rerun_replaces_a_stopped_one(spark, tmp_path, mounted, monkeypatch):
     figures = as_csv(OUTLOOK, [figure(value=-2.5), figure(value="Inf"), figure(value=4), figure(year="soon")])
     long_file = gzip.compress(as_csv(OUTLOOK, [figure(value=n) for n in range(20_000)]).encode())
