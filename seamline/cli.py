@@ -108,7 +108,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> str:
     settings = {"strict": options.strict, "deliveries_folder": options.deliveries, "csv_parts": options.csv_parts}
-    settings |= {"basis": _basis(options), "cut_off": options.cut_off}
+    settings |= {"basis": _basis(options), "cut_off": options.cut_off, "quoted_line_breaks": options.multiline}
     execute(JOBS[options.name], _inputs(spark, options), options.output, **settings)
     return _current(spark, options)
 
@@ -186,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     run = add("run", _run, "run a batch job", JOBS)
     run.add_argument("--strict", action="store_true", help="publish nothing if any row is rejected")
     run.add_argument("--deliveries", help="read CSV files from <folder>/<kind>/<region>/ and not from csv_files")
+    run.add_argument("--multiline", action="store_true", help="let quoted fields of the deliveries hold line breaks")
     run.add_argument("--csv-parts", type=_positive, help="files per published CSV table, each written by one task")
     run.add_argument("--cut-off", type=_instant, default=CUT_OFF, help="the earlier release's time (%(default)s)")
     query = add("query", _query, "write one query's result as Parquet", QUERIES)

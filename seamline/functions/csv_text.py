@@ -34,6 +34,11 @@ def is_soundly_quoted(line: str) -> str:
     return f"""(NOT contains({line}, '"') OR {line} RLIKE r'{_SOUND_LINE}')"""
 
 
+def quote_parity(line: str) -> str:
+    """SQL: 1 if the line has an odd number of quotes, and so enters or leaves a field that holds a line break."""
+    return f"""(octet_length({line}) - octet_length(replace({line}, '"'))) % 2"""
+
+
 def split_fields(line: str) -> str:
     """SQL: the line's fields, still quoted. Most lines have no quote and skip the pattern."""
     around_quotes = f"regexp_extract_all(',' || {line}, r'{_FIELD_AFTER_COMMA}')"

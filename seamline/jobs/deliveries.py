@@ -44,7 +44,7 @@ def take_in_deliveries(run: Run) -> DataFrame:
     if not run.deliveries_folder:
         raise FileNotFoundError("the intake needs a folder of deliveries")
     listed = inventory(run.spark, run.deliveries_folder, list(LAYOUTS), only_latest=True, with_other_kinds=True)
-    parsed = _parse(run, Deliveries.from_inventory(listed), ALL_LAYOUTS)
+    parsed = _parse(run, _in_records(run, Deliveries.from_inventory(listed)), ALL_LAYOUTS)
     for layout in ALL_LAYOUTS:
         run.start(partial(run.write, layout.kind, records(parsed, layout)))
     account = listed.join(file_outcomes(parsed, ALL_LAYOUTS), "file_id", "left").selectExpr(
@@ -70,12 +70,16 @@ def _deliveries(run: Run, layouts: Sequence[Layout], only_latest: bool = False)
     if not run.deliveries_folder:
         run.tables.check("csv_files")
         deliveries = Deliveries.from_table(run.tables["csv_files"])
-        return deliveries.latest() if only_latest else deliveries
+        return _in_records(run, deliveries.latest() if only_latest else deliveries)
     kinds = [layout.kind for layout in layouts]
     deliveries = Deliveries.from_folder(run.spark, run.deliveries_folder, kinds, only_latest)
     if deliveries.files.isEmpty():
         raise FileNotFoundError(f"{run.deliveries_folder} holds no readable <{'|'.join(kinds)}>/<region>/<file>")
-    return deliveries
+    return _in_records(run, deliveries)
+
+
+def _in_records(run: Run, deliveries: Deliveries) -> Deliveries:
+    return deliveries.with_quoted_line_breaks() if run.quoted_line_breaks else deliveries
 
 
 def _load(run: Run, deliveries: Deliveries, layouts: Sequence[Layout]) -> list[DataFrame]:

@@ -28,6 +28,8 @@ class Run:
     ``csv_files`` table. ``csv_parts`` asks for that many files per published CSV table, in place
     of one per task. ``start`` runs an action in the background; the run waits for it before sealing.
     ``basis`` has the anchor and the dollar years, and ``cut_off`` is the time of an earlier release.
+    ``quoted_line_breaks`` lets a delivered record run over several lines. Without it, a stray quote
+    never costs more than its own line.
     """
 
     tables: Tables
@@ -38,6 +40,7 @@ class Run:
     csv_parts: int | None = None
     basis: Basis = STANDARD
     cut_off: datetime = CUT_OFF
+    quoted_line_breaks: bool = False
 
     @property
     def spark(self) -> SparkSession:

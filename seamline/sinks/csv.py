@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seamline.folders import Folder
-from seamline.functions.csv_text import format_record, type_letters
+from seamline.functions.csv_text import format_record, quote_parity, type_letters
 from seamline.scratch import stage
 
 # An object store renames by copying, on its own servers, so many renames are kept in flight.
@@ -25,7 +25,7 @@ PARALLEL_RENAMES = 64
 
 # monotonically_increasing_id() counts a partition's rows in its low 33 bits.
 _FIRST_IN_PARTITION = f"monotonically_increasing_id() % {1 << 33} = 0"
-_ODD_QUOTES = """(octet_length(line_text) - octet_length(replace(line_text, '"'))) % 2"""
+_ODD_QUOTES = quote_parity("line_text")
 
 
 @dataclass(frozen=True)

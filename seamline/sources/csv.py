@@ -27,8 +27,9 @@ def read_csv(
 
     Without ``fields``, every column is read under its header, with the narrowest type that fits.
     With ``any_case``, the fields' lower-case headers match in whatever case the files spell them.
+    A quoted field may hold line breaks, which are read as line feeds.
     """
-    deliveries = Deliveries.from_path(spark, path, kind="table")
+    deliveries = Deliveries.from_path(spark, path, kind="table").with_quoted_line_breaks()
     parsed = stage(parse(deliveries, [Layout("table", fields or _inferred_fields(deliveries), any_case=any_case)]))
     stop_on(quarantine(parsed, deliveries).select("line_no", "reason", "line_text"), f"{path} cannot be read in full")
     return parsed.select("table_record.*")

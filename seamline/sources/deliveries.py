@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from seamline.operators.merges import latest_per_key
 from seamline.scratch import stage
+from seamline.sources.line_breaks import MAX_RECORD_LINES, join_broken_records
 from seamline.sources.listing import inventory, inventory_of_one_kind
 from seamline.sources.text_files import path_key, read_runs
 
@@ -109,6 +110,10 @@ class Deliveries:
         files = latest_per_key(self.files, ["region", "kind"], ["received_at", "file_id"])
         return replace(self, files=files, pieces=self.pieces.join(files.select("file_id"), "file_id", "semi"))
 
+    def with_quoted_line_breaks(self, max_lines: int = MAX_RECORD_LINES) -> Deliveries:
+        """Let a quoted field run over line ends, for up to ``max_lines`` lines per record. A header stays one line."""
+        return replace(self, pieces=join_broken_records(self.pieces, max_lines))
+
     def spread_pieces(self) -> DataFrame:
         """Parsing costs far more than moving the text, so deal the pieces of large files to all tasks."""
         return self.pieces if self.is_spread else self.pieces.repartition("file_id", "first_line_no")
