@@ -60,6 +60,11 @@ class Containment:
             raise ValueError(f"unusable settings: {self}")
 
 
+def plain_words(text: str) -> list[bytes]:
+    """The words of a template as the scan compares them, in UTF-8."""
+    return text.encode().translate(_PLAIN).split()
+
+
 def scan_licenses(
     docs: DataFrame, templates: Sequence[Template] = STANDARD_TEMPLATES, containment: Containment = Containment()
 ) -> DataFrame:
@@ -104,7 +109,7 @@ class _Catalogue:
 
     @classmethod
     def of(cls, templates: Sequence[Template], containment: Containment) -> _Catalogue:
-        split = [template.text.encode().translate(_PLAIN).split() for template in templates]
+        split = [plain_words(template.text) for template in templates]
         lengths = list(map(len, split))
         if min(lengths, default=0) < 2 or sum(lengths) > MAX_TEMPLATE_WORDS:
             raise ValueError(f"templates need two words or more each, and at most {MAX_TEMPLATE_WORDS} in all")
