@@ -78,7 +78,11 @@ def quantised(embeddings: DataFrame, n_dimensions: int, scale: int = 256) -> Dat
 
 
 def cluster(
-    vectors: DataFrame, n_dimensions: int, lloyd: Lloyd = Lloyd(), sharding: Sharding = Sharding()
+    vectors: DataFrame,
+    n_dimensions: int,
+    lloyd: Lloyd = Lloyd(),
+    sharding: Sharding = Sharding(),
+    start: DataFrame | None = None,
 ) -> Clustering:
     """Cluster rows of ``vec_id`` and ``vector``, as from ``quantised``. After the last round they are assigned again.
 
@@ -87,19 +91,23 @@ def cluster(
     a null or has another length is left out. Repeated rows each count and each get a result; as first centroids, null
     ids come last and equal ids go by their vectors. Other columns are ignored, and an empty table gives empty results.
     Components too large for exact distances are refused, and an inertia that overflows is null. Results are staged.
+
+    ``start`` gives the first centroids, as the ``clusters`` of an earlier result. The rounds then go on from there,
+    and with no rounds the vectors are only assigned. Its clusters are all returned, also for an empty table.
     """
     if not 0 < lloyd.n_clusters * n_dimensions <= MAX_CENTROID_COMPONENTS:
         raise ValueError(f"the centroids must have between 1 and {MAX_CENTROID_COMPONENTS} components in all")
     spark = vectors.sparkSession
     vectors = vectors.selectExpr("bigint(vec_id) AS vec_id", "CAST(vector AS array<long>) AS vector")
     vectors = vectors.where(f"size(vector) = {n_dimensions} AND forall(vector, x -> x IS NOT NULL)")
+    given = None if start is None else _given_centroids(start, n_dimensions, lloyd.n_clusters)
     cuts = list(range(sharding.width, n_dimensions, sharding.width))
     row_cells = max(n_dimensions, lloyd.n_clusters)
     blocks, n_rows = _store_blocks(vectors, n_dimensions, cuts, max(sharding.block_cells // row_cells, 1))
     n_parts = max(math.ceil(n_rows * row_cells / sharding.task_cells), spark.sparkContext.defaultParallelism // 2, 1)
     shards = [_tiles(blocks, shard, n_parts) for shard in range(len(cuts) + 1)]
 
-    centroids = _first_centroids(vectors, n_rows, n_dimensions, lloyd)
+    centroids = _first_centroids(vectors, n_rows, n_dimensions, lloyd) if given is None else given
     for _ in range(lloyd.rounds if n_rows else 0):
         before, centroids = centroids, np.hstack(_moved_slices(spark, shards, np.hsplit(centroids, cuts)))
         if np.array_equal(before, centroids):
@@ -160,11 +168,15 @@ def _store_blocks(vectors: DataFrame, n_dimensions: int, cuts: list[int], block_
         n_rows="nvl(sum(size(ids)), 0)",
         reach="nvl(max(reach), 0)",
     )
-    if n_dimensions * (2 * measured["reach"]) ** 2 >= 2**63:
-        raise ValueError(f"a component of size {measured['reach']:g} would overflow the distances; use a lower scale")
+    _require_exact_distances(measured["reach"], n_dimensions)
     return blocks, measured["n_rows"]
 
 
+def _require_exact_distances(reach: float, n_dimensions: int) -> None:
+    if n_dimensions * (2 * reach) ** 2 >= 2**63:
+        raise ValueError(f"a component of size {reach:g} would overflow the distances; use a lower scale")
+
+
 def _pack(n_dimensions: int, cuts: list[int], block_rows: int, batches: Batches) -> Batches:
     for batch in tasks.slices(batches, "vector", block_rows * n_dimensions):
         matrix = batch["vector"].flatten().to_numpy().reshape(batch.num_rows, n_dimensions)
@@ -194,6 +206,17 @@ def _first_centroids(vectors: DataFrame, n_rows: int, n_dimensions: int, lloyd:
     return np.array([row.vector for row in first], np.int64).reshape(-1, n_dimensions)
 
 
+def _given_centroids(clusters: DataFrame, n_dimensions: int, n_clusters: int) -> np.ndarray:
+    whole = f"size(centroid) = {n_dimensions} AND forall(centroid, x -> x IS NOT NULL)"
+    checked = clusters.selectExpr("cluster", f"if({whole}, centroid, NULL) AS centroid")
+    given = checked.orderBy("cluster").take(n_clusters + 1)
+    if [row.cluster for row in given] != list(range(n_clusters)) or not all(row.centroid for row in given):
+        raise ValueError(f"the start needs the clusters 0 to {n_clusters - 1}, each with {n_dimensions} components")
+    centroids = np.array([row.centroid for row in given], np.int64)
+    _require_exact_distances(np.abs(centroids, dtype=float).max(), n_dimensions)
+    return centroids
+
+
 def _partial_distances(own: Broadcast, pair: tuple) -> tuple[int, np.ndarray]:
     (block, tile), centroids = pair, own.value
     columns = _unpacked(tile, centroids.shape[1])

@@ -64,6 +64,27 @@ def test_rounds_survive_the_loss_of_all_that_executors_hold(spark, monkeypatch):
     assert_matches_brute_force(cluster(spark.createDataFrame(table, VECTORS), 4, lloyd, Sharding(2)), table, lloyd)
 
 
+def test_stored_centroids_resume_the_rounds_and_take_new_vectors(spark):
+    chance = random.Random(3)
+    table = [(n, [chance.randint(-99, 99) for _ in range(4)]) for n in range(200)]
+    vectors = spark.createDataFrame(table, VECTORS)
+    resumed = cluster(vectors, 4, Lloyd(5, rounds=1), start=cluster(vectors, 4, Lloyd(5, rounds=1)).clusters)
+    assert_matches_brute_force(resumed, table, Lloyd(5, rounds=2))
+
+    nearby = resumed.clusters.selectExpr("cluster AS vec_id", "transform(centroid, x -> x + 1) AS vector")
+    assigned = cluster(nearby, 4, Lloyd(5, rounds=0), start=resumed.clusters)
+    assert rows(assigned.members) == [(n, n, 4) for n in range(5)]
+    unused = cluster(nearby.limit(0), 4, Lloyd(5), start=assigned.clusters)
+    assert rows(unused.clusters) == [(*row[:2], 0, 0) for row in rows(resumed.clusters)]
+
+
+@pytest.mark.parametrize("second", [[], [(2, [1])], [(1, [None])], [(1, [1, 1])], [(1, [1])] * 2, [(1, [2**40])]])
+def test_an_unusable_start_is_refused(spark, second):
+    start = spark.createDataFrame([(0, [0]), *second], "cluster int, centroid array<long>")
+    with pytest.raises(ValueError, match="the start needs|overflow"):
+        cluster(spark.createDataFrame([(1, [1])], VECTORS), 1, Lloyd(2), start=start)
+
+
 def test_the_query_matches_brute_force(spark, sample_folder):
     stored = pq.read_table(f"{sample_folder}/embeddings.parquet").to_pylist()
     table = [(row["vec_id"], [math.floor(256 * x) for x in row["embedding"]]) for row in stored]
