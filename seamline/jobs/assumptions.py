@@ -41,14 +41,14 @@ def publish_assumptions(
     A table that will be ``read_again`` is staged, and its reader then sees the very rows that were published.
     """
     spliced = assumptions.spliced_by_year(study.aligned, study.basis)
-    by_year, counts = stage_and_measure(spliced, doubled="count_if(doubled)")
-    if counts["doubled"]:
+    by_year, measured = stage_and_measure(spliced, doubled="count_if(doubled)", key_bytes=assumptions.new_key_bytes())
+    if measured["doubled"]:
         require_single_cells(by_year, V.SERIES_KEYS)
     run.reject(unanchored_series=baseline.unanchored_series(by_year))
     if study.basis.indexed:
         old_rows, without_factor = assumptions.on_basis(old_rows, study.basis)
         run.start(partial(run.write, "money_rows_without_factor", without_factor))
-    updated = upsert(old_rows, assumptions.new_rows(by_year, study.basis), V.ASSUMPTION_LABELS)
+    updated = upsert(old_rows, assumptions.new_rows(by_year, study.basis), V.ASSUMPTION_LABELS, measured["key_bytes"])
     updated = stage(updated) if read_again else updated
     order = [F.asc_nulls_last(name) for name in (*ordinals, *V.SERIES_KEYS)]
     run.start(partial(run.write_csv, "assumptions", updated, ASSUMPTIONS_CSV, order))

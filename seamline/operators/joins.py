@@ -68,21 +68,29 @@ def join_skewed(
     return (join_on if will_be_broadcast(right) else _join_salted)(left, right, on, how, suffixes)
 
 
-def join_measured(left: DataFrame, right: DataFrame, on: JoinKeys, how: str = "inner") -> DataFrame:
+def join_measured(
+    left: DataFrame, right: DataFrame, on: JoinKeys, how: str = "inner", max_bytes: int | None = None
+) -> DataFrame:
     """``join_skewed`` for a ``right`` side of flat columns whose rows may be generated.
 
     The planner's estimate ignores generated rows, and would let it broadcast many times its threshold.
-    So such a side is measured, and the strategy is then fixed either way.
+    So such a side is measured, unless the caller knows its ``max_bytes``, and the strategy is then fixed either way.
     """
     if "Generate " not in right._jdf.queryExecution().analyzed().treeString():
         return join_skewed(left, right, on, how)
-    lengths = [f"nvl(octet_length({quoted(name)}), 0)" for name, kind in right.dtypes if kind in ("string", "binary")]
-    n_bytes = right.selectExpr(f"sum({' + '.join([f'{16 * len(right.columns)}L', *lengths])})").first()[0] or 0
-    if n_bytes <= _broadcast_threshold(right):
+    if max_bytes is None:
+        texts = [name for name, kind in right.dtypes if kind in ("string", "binary")]
+        max_bytes = right.selectExpr(f"sum({row_bytes(len(right.columns), texts)})").first()[0] or 0
+    if max_bytes <= _broadcast_threshold(right):
         return join_on(left, F.broadcast(right), on, how)
     return _join_salted(left, right.hint("merge"), on, how, SUFFIXES)
 
 
+def row_bytes(n_columns: int, texts: Iterable[str]) -> str:
+    """SQL: a bound on the size of a row with so many flat columns, of which those named ``texts`` vary in length."""
+    return " + ".join([f"{16 * n_columns}L", *(f"nvl(octet_length({quoted(name)}), 0)" for name in texts)])
+
+
 def _join_salted(left: DataFrame, right: DataFrame, on: JoinKeys, how: str, suffixes: tuple[str, str]) -> DataFrame:
     pairs = key_pairs(on)
     hot_buckets = _parts_per_hot_bucket(left, map(quoted, pairs))

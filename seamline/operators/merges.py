@@ -9,9 +9,12 @@ from seamline.functions.names import quoted, quoted_list
 from seamline.operators.joins import join_measured, join_on, union_by_name
 
 
-def upsert(base: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace whole rows that share a key with an update, and insert the updates for new keys."""
-    return union_by_name(join_measured(base, updates.select(*map(quoted, keys)), keys, "anti"), updates)
+def upsert(base: DataFrame, updates: DataFrame, keys: Sequence[str], max_key_bytes: int | None = None) -> DataFrame:
+    """Replace whole rows that share a key with an update, and insert the updates for new keys.
+
+    A known bound on the size of all the updates' keys saves the job that would measure them.
+    """
+    return union_by_name(join_measured(base, updates.select(*map(quoted, keys)), keys, "anti", max_key_bytes), updates)
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from seamline.functions.numeric import divide, nan_to_null
 from seamline.operators.crosswalk import rollup_by_mapping
 from seamline.operators.currency import rebase_currency
 from seamline.operators.integrity import Screened
-from seamline.operators.joins import join_on, join_skewed
+from seamline.operators.joins import join_on, join_skewed, row_bytes
 from seamline.operators.lookups import lookup, strict_lookup
 from seamline.operators.merges import latest_per_key, upsert
 from seamline.operators.ordering import with_neighbours
@@ -25,6 +25,9 @@ REVISED_CELLS = list(V.REVISED_YEAR_COLUMNS.values())
 REVISION_ORDER = ["issued_at", "revision_id"]
 REVISED_TABLE_COLUMNS = ["row_id", "revision_id", *V.ASSUMPTION_LABELS, *CELLS]
 
+# A new row's region and technology come from the data. Its six other labels together are never longer than this.
+_FIXED_LABEL_BYTES = 96
+
 TECHNOLOGY_KEYS = ["sector", "mode", "size_class", "technology", "fuel"]
 MODEL_NAMES = ["supplysector", "model_subsector", "model_technology", "energy_input"]
 
@@ -46,6 +49,13 @@ def new_rows(by_year: DataFrame, basis: Basis = STANDARD) -> DataFrame:
     return with_model_labels(rows, basis).selectExpr(*V.ASSUMPTION_LABELS, *CELLS)
 
 
+def new_key_bytes() -> str:
+    """SQL: an aggregate of ``spliced_by_year`` that bounds the size of the labels of all its ``new_rows``."""
+    copies = f"if(size_class <=> '{V.LARGE_CAR}', 2, 1) * if(variable <=> '{V.PURCHASE_COST}', 2, 1)"
+    each = f"{row_bytes(len(V.ASSUMPTION_LABELS), ['region', 'technology'])} + {_FIXED_LABEL_BYTES}"
+    return f"nvl(sum(if(anchored, {copies} * ({each}), 0)), 0)"
+
+
 def change_report(assumptions: DataFrame, updates: DataFrame) -> DataFrame:
     """Every cell that upserting ``updates`` would add, replace or lose.
 
