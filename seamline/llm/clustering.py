@@ -1,12 +1,14 @@
 """Lloyd's k-means on whole numbers, with the dimensions divided among shards.
 
-The vectors are stored once, in blocks of rows with one column per shard, so a task reads a single shard's
-columns and needs only that shard's slice of the centroids. In each round:
+The vectors are stored once, in blocks of rows with one column per shard, so a task that measures distances reads a
+single shard's columns and needs only that shard's slice of the centroids. In each round:
 
 1. Every tile, the part of a block in one shard, yields its partial squared distances to the slice.
-2. ``reduceByKey`` adds a block's tiles, and the smallest sum assigns each vector.
-3. The assignments return to the tiles, which are partitioned alike and do not move. Each shard adds up
-   its own columns per cluster and replaces its own slice.
+2. ``reduceByKey`` adds a block's partial distances, and the smallest sum assigns each vector.
+3. Each shard's tiles are added up per cluster, and these sums replace that shard's slice.
+
+A tile travels with its partial distances, and so meets its assignments where they are made. A round thus takes one
+shuffle. Sending the assignments back would take a second one and a join per shard, each with a task per partition.
 
 All arithmetic is exact, so the result depends on neither the shards, the blocks nor the partitions. A round
 derives from the stored vectors and the slices alone, and can be repeated if an executor is lost.
@@ -24,7 +26,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seamline.llm import tasks
-from seamline.parallel import together
 from seamline.scratch import release, stage, stage_and_measure
 from seamline.tasks import Batches, map_partitions
 
@@ -119,27 +120,28 @@ def cluster(
     return Clustering(members, stage(_describe_clusters(members, centroids)))
 
 
-def _nearest(shards: Sequence[RDD], slices: Sequence[Broadcast]) -> RDD:
-    """For each block, its vectors' nearest centroids and their distances."""
-    partials = [tiles.map(partial(_partial_distances, own)) for tiles, own in zip(shards, slices)]
-    add = partial(np.add, dtype=np.int64)
-    summed = shards[0].context.union(partials).reduceByKey(add, shards[0].getNumPartitions())
-    return summed.map(lambda pair: (pair[0], _narrowed(pair[1].argmin(axis=1)), pair[1].min(axis=1)))
+def _nearest(shards: Sequence[RDD], slices: Sequence[Broadcast], with_tiles: bool = False) -> RDD:
+    """For each block, its vectors' nearest centroids, their distances, and if asked its tiles by shard."""
+    partials = [
+        tiles.mapValues(partial(_partial_distances, shard, own, with_tiles))
+        for shard, (tiles, own) in enumerate(zip(shards, slices))
+    ]
+    summed = shards[0].context.union(partials).reduceByKey(_add_distances, max(shards[0].getNumPartitions(), 1))
+    return summed.map(_assigned)
 
 
 def _moved_slices(spark: SparkSession, shards: Sequence[RDD], centroids: Sequence[np.ndarray]) -> list[np.ndarray]:
     """One round. Its broadcasts and shuffled distances are freed when it ends."""
     slices, n_parts = list(map(spark.sparkContext.broadcast, centroids)), shards[0].getNumPartitions()
-    chosen = _nearest(shards, slices).map(lambda found: found[:2]).partitionBy(n_parts)
-    totals = [tiles.join(chosen, n_parts).map(partial(_totals, own.shape)) for tiles, own in zip(shards, centroids)]
+    totals = _nearest(shards, slices, with_tiles=True).map(partial(_totals, [own.shape for own in centroids]))
+    added = totals.treeReduce(_add_totals, depth=math.ceil(math.log(n_parts + 1, FAN_IN)))
 
     def move(shard: int) -> np.ndarray:
-        added = totals[shard].treeReduce(np.add, depth=math.ceil(math.log(n_parts + 1, FAN_IN)))
-        sums, counts = added[:, :-1], added[:, -1:]
+        sums, counts = added[shard][:, :-1], added[shard][:, -1:]
         return np.where(counts > 0, sums // np.maximum(counts, 1), centroids[shard])
 
-    moved = together(spark, *(partial(move, shard) for shard in range(len(shards))))
-    chosen.cleanShuffleDependencies()
+    moved = list(map(move, range(len(shards))))
+    totals.cleanShuffleDependencies()
     for own in slices:
         own.destroy()
     return moved
@@ -156,8 +158,8 @@ def _members(blocks: DataFrame, shards: Sequence[RDD], centroids: Sequence[np.nd
 
 def _tiles(blocks: DataFrame, shard: int, n_parts: int) -> RDD:
     """One shard's tiles by block. The executors keep them, and lost ones are read from ``blocks`` again."""
-    stored = blocks.select("block", F.size("ids"), f"shard_{shard}").rdd
-    return stored.map(lambda row: (row[0], row[1:])).partitionBy(n_parts).persist(StorageLevel.MEMORY_AND_DISK)
+    stored = blocks.select("block", F.size("ids"), f"shard_{shard}").repartition(n_parts).rdd
+    return stored.map(lambda row: (row[0], row[1:])).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def _store_blocks(vectors: DataFrame, n_dimensions: int, cuts: list[int], block_rows: int) -> tuple[DataFrame, int]:
@@ -217,21 +219,35 @@ def _given_centroids(clusters: DataFrame, n_dimensions: int, n_clusters: int) ->
     return centroids
 
 
-def _partial_distances(own: Broadcast, pair: tuple) -> tuple[int, np.ndarray]:
-    (block, tile), centroids = pair, own.value
+def _partial_distances(shard: int, own: Broadcast, with_tile: bool, tile: tuple[int, bytes]) -> tuple[np.ndarray, dict]:
+    centroids = own.value
     columns = _unpacked(tile, centroids.shape[1])
     squares = np.square(columns).sum(axis=1)[:, None] + np.square(centroids).sum(axis=1)
-    return block, _narrowed(squares - 2 * (columns @ centroids.T))
+    return _narrowed(squares - 2 * (columns @ centroids.T)), {shard: tile} if with_tile else {}
+
+
+def _add_distances(ours: tuple[np.ndarray, dict], theirs: tuple[np.ndarray, dict]) -> tuple[np.ndarray, dict]:
+    return np.add(ours[0], theirs[0], dtype=np.int64), ours[1] | theirs[1]
+
 
+def _assigned(summed: tuple) -> tuple[int, np.ndarray, np.ndarray, dict]:
+    block, (distances, tiles) = summed
+    return block, _narrowed(distances.argmin(axis=1)), distances.min(axis=1), tiles
 
-def _totals(slice_shape: tuple[int, int], pair: tuple) -> np.ndarray:
-    """Per cluster, the sums of a tile's columns and then the number of its rows."""
-    (_, (tile, chosen)), (n_clusters, width) = pair, slice_shape
-    totals = np.zeros((n_clusters, width + 1), np.int64)
-    np.add.at(totals, chosen, np.pad(_unpacked(tile, width), [(0, 0), (0, 1)], constant_values=1))
+
+def _totals(slice_shapes: Sequence[tuple[int, int]], found: tuple) -> list[np.ndarray]:
+    """For each tile of a block, per cluster, the sums of its columns and then the number of its rows."""
+    _, chosen, _, tiles = found
+    totals = [np.zeros((n_clusters, width + 1), np.int64) for n_clusters, width in slice_shapes]
+    for shard, (_, width) in enumerate(slice_shapes):
+        np.add.at(totals[shard], chosen, np.pad(_unpacked(tiles[shard], width), [(0, 0), (0, 1)], constant_values=1))
     return totals
 
 
+def _add_totals(ours: Sequence[np.ndarray], theirs: Sequence[np.ndarray]) -> list[np.ndarray]:
+    return list(map(np.add, ours, theirs))
+
+
 def _describe_clusters(members: DataFrame, centroids: np.ndarray) -> DataFrame:
     listed = members.sparkSession.createDataFrame(enumerate(centroids.tolist()), "cluster int, centroid array<long>")
     filled = members.groupBy("cluster").agg(F.count("*").alias("size"), F.try_sum("distance").alias("inertia"))

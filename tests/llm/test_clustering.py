@@ -4,6 +4,7 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark import RDD
 
 from seamline.llm import clustering, queries
 from seamline.llm.clustering import Lloyd, Sharding, cluster, quantised
@@ -64,6 +65,14 @@ def test_rounds_survive_the_loss_of_all_that_executors_hold(spark, monkeypatch):
     assert_matches_brute_force(cluster(spark.createDataFrame(table, VECTORS), 4, lloyd, Sharding(2)), table, lloyd)
 
 
+def test_a_pass_over_the_vectors_takes_one_shuffle(spark, monkeypatch):
+    chance, lloyd, shuffle, shuffled = random.Random(1), Lloyd(n_clusters=4, rounds=2), RDD.partitionBy, []
+    table = [(n, [chance.randint(-99, 99) for _ in range(6)]) for n in range(100)]
+    monkeypatch.setattr(RDD, "partitionBy", lambda rdd, *options: shuffled.append(rdd) or shuffle(rdd, *options))
+    assert_matches_brute_force(cluster(spark.createDataFrame(table, VECTORS), 6, lloyd, Sharding(2)), table, lloyd)
+    assert len(shuffled) == lloyd.rounds + 1
+
+
 def test_stored_centroids_resume_the_rounds_and_take_new_vectors(spark):
     chance = random.Random(3)
     table = [(n, [chance.randint(-99, 99) for _ in range(4)]) for n in range(200)]
