@@ -1,27 +1,5 @@
-"""A Bloom filter that is a table of 64-bit words, so that Spark expressions alone build and apply it."""
+"""The Bloom filter that the corpus operators share with the table operators."""
 
-import math
+from seamline.operators.bloom import MAX_KEYS, with_bloom_test
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from seamline.functions.names import quoted
-
-# The filter is broadcast, so it has at most this many words.
-MAX_WORDS = 1 << 20
-
-# With so many keys in a word, one other key in 200 passes. With four times as many, one in six does.
-KEYS_PER_WORD = 4
-MAX_KEYS = 4 * KEYS_PER_WORD * MAX_WORDS
-
-BITS_PER_KEY = 4
-
-
-def with_bloom_test(rows: DataFrame, listed: DataFrame, key: str, n_keys: int) -> DataFrame:
-    """Add ``may_be_listed``, which is true for every ``key`` among the ``n_keys`` of ``listed``, and for few others."""
-    n_words = min(math.ceil(max(n_keys, 1) / KEYS_PER_WORD), MAX_WORDS)
-    word = F.expr(f"pmod(xxhash64({quoted(key)}), {n_words})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, hash({quoted(key)}) >> {6 * n} & 63)" for n in range(BITS_PER_KEY)))
-    words = listed.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_set"))
-    looked_up = rows.withColumns({"_word": word, "_bits": bits}).join(F.broadcast(words), "_word", "left")
-    return looked_up.selectExpr(*map(quoted, rows.columns), "nvl(_set & _bits = _bits, false) AS may_be_listed")
+__all__ = ["MAX_KEYS", "with_bloom_test"]

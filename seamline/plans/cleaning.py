@@ -1,4 +1,8 @@
-"""Repairing what the audits in ``quality`` find in the two sources, with a record of every change."""
+"""Repairing what the audits in ``quality`` find in the two sources, with a record of every change.
+
+Most rows need nothing from any other row. Those that may are found by shuffling keys alone, and only they are
+shuffled whole. The rest go straight from the source to the outputs.
+"""
 
 from typing import NamedTuple
 
@@ -8,6 +12,7 @@ from pyspark.sql import functions as F
 from seamline import vocabulary as V
 from seamline.functions.numeric import is_positive_finite
 from seamline.operators.joins import join_skewed, union_by_name
+from seamline.operators.sieves import count_copies, join_sparse, split_listed, split_repeated
 from seamline.plans.quality import run_outliers, unmapped_labels
 from seamline.scratch import stage, stage_alone
 
@@ -42,16 +47,13 @@ def clean_runs(runs: DataFrame, corrections: DataFrame) -> Cleaned:
     A measure that is not a positive finite number becomes the mean of those that are among the runs of the same
     ``CONFIGURATION``, or null if there are none. Repairs are logged by ``run_id``.
     """
+    counted = count_copies(runs, F.col("run_id"))
+    given = counted.withColumn("given", F.struct(*_RUN_LABELS, *FILLED_MEASURES))
+    labelled = _with_labels_corrected(given, corrections, _RUN_LABELS)
+    outliers = stage_alone(lambda: run_outliers(labelled).selectExpr("run_id", "true AS is_outlier").dropna())
+    priced = join_sparse(labelled, outliers, ["run_id"]).withColumn("msrp", F.expr("if(is_outlier, NULL, msrp)"))
+    repaired = _with_measures_filled(priced.withColumn("plausible_msrp", F.col("msrp")))
 
-    def repair() -> DataFrame:
-        counted = runs.groupBy(*runs.columns).agg(F.count("*").alias("n_rows"))
-        given = counted.withColumn("given", F.struct(*_RUN_LABELS, *FILLED_MEASURES))
-        labelled = stage(_with_labels_corrected(given, corrections, _RUN_LABELS))
-        outliers = run_outliers(labelled).selectExpr("run_id", "true AS is_outlier")
-        priced = labelled.join(outliers, "run_id", "left").withColumn("msrp", F.expr("if(is_outlier, NULL, msrp)"))
-        return _with_measures_filled(stage(priced.withColumn("plausible_msrp", F.col("msrp"))))
-
-    repaired = stage_alone(repair)
     before_filling = {name: f"given.{name}" for name in FILLED_MEASURES} | {"msrp": "plausible_msrp"}
     changes = [
         *(_change("'replaced_label'", name, f"given.{name}", name) for name in _RUN_LABELS),
@@ -61,10 +63,9 @@ def clean_runs(runs: DataFrame, corrections: DataFrame) -> Cleaned:
             for name, old in before_filling.items()
         ),
     ]
-    as_given = [f"given.{name}" if name in (*_RUN_LABELS, *FILLED_MEASURES) else name for name in runs.columns]
     return Cleaned(
         rows=repaired.select(*runs.columns),
-        dropped=repaired.where("n_rows > 1").selectExpr(*as_given, "'copy' AS reason", "n_rows - 1 AS n_rows"),
+        dropped=counted.where("n_rows > 1").selectExpr(*runs.columns, "'copy' AS reason", "n_rows - 1 AS n_rows"),
         repairs=repaired.select("run_id", F.inline(F.array_compact(F.array(*changes)))),
     )
 
@@ -75,23 +76,26 @@ def clean_outlook(outlook: DataFrame, corrections: DataFrame) -> Cleaned:
     That is the latest, and of several at one instant the greatest. The reasons for dropping a row are
     ``bad_value``, ``superseded`` and ``copy``. The outlook has no ids, so repairs are logged beside the whole row.
     """
-    counted = outlook.groupBy(*outlook.columns).agg(F.count("*").alias("n_rows"))
-    given = counted.selectExpr("*", "vehicle_detail AS given")
+    given = outlook.selectExpr("*", "vehicle_detail AS given")
     labelled = _with_labels_corrected(given, corrections, ["vehicle_detail"])
+    reissued, single = split_repeated(labelled, F.xxhash64(*_FIGURE))
     # Rows that only the correction has made equal still differ in the label that they were given.
     issue = F.when(is_positive_finite("value"), F.struct("received_at", "value", "given"))
-    labelled = stage(labelled.withColumn("issue", issue))
-    latest = stage(labelled.where("issue IS NOT NULL").groupBy(*_FIGURE).agg(F.max("issue").alias("latest")))
+    single = single.selectExpr("*", "1L AS n_rows").withColumn("issue", issue)
+    reissued = stage(reissued.groupBy(*labelled.columns).agg(F.count("*").alias("n_rows")).withColumn("issue", issue))
+    latest = stage(reissued.where("issue IS NOT NULL").groupBy(*_FIGURE).agg(F.max("issue").alias("latest")))
+    kept = union_by_name(single.where("issue IS NOT NULL"), latest.select(*_FIGURE, "latest.*"))
 
     is_latest = "received_at = latest.received_at AND value = latest.value"
     reason = f"CASE WHEN issue IS NULL THEN 'bad_value' WHEN {is_latest} THEN 'copy' ELSE 'superseded' END AS reason"
     as_given = ["given AS vehicle_detail" if name == "vehicle_detail" else name for name in outlook.columns]
-    judged = join_skewed(labelled, latest, _FIGURE, "left")
+    judged = union_by_name(single.selectExpr("*", "issue AS latest"), join_skewed(reissued, latest, _FIGURE, "left"))
+    counted = union_by_name(single, reissued)
     change = _change("'replaced_label'", "vehicle_detail", "given", "vehicle_detail")
     return Cleaned(
-        rows=latest.select("*", "latest.*").select(*outlook.columns),
+        rows=kept.select(*outlook.columns),
         dropped=judged.selectExpr(*as_given, reason, "n_rows - if(issue = latest, 1, 0) AS n_rows").where("n_rows > 0"),
-        repairs=labelled.select(*map(F.expr, as_given), "n_rows", F.inline(F.array_compact(F.array(change)))),
+        repairs=counted.select(*map(F.expr, as_given), "n_rows", F.inline(F.array_compact(F.array(change)))),
     )
 
 
@@ -107,16 +111,33 @@ def baseline_changes(raw_baseline: DataFrame, clean_baseline: DataFrame) -> Data
 def _with_labels_corrected(table: DataFrame, corrections: DataFrame, fields: list[str]) -> DataFrame:
     for name in fields:
         own = corrections.where(F.col("field_name") == name).drop("field_name")
-        table = join_skewed(table, own, {name: "label"}, "left").withColumn(name, F.nvl("suggestion", name))
+        table = join_sparse(table, own, {name: "label"}).withColumn(name, F.nvl("suggestion", name))
         table = table.drop("suggestion")
     return table
 
 
 def _with_measures_filled(runs: DataFrame) -> DataFrame:
     good = {name: F.when(is_positive_finite(name), F.col(name)) for name in FILLED_MEASURES}
-    means = runs.groupBy(*CONFIGURATION).agg(*(F.avg(value).alias(f"mean_{name}") for name, value in good.items()))
-    filled = {name: F.nvl(value, F.col(f"mean_{name}")) for name, value in good.items()}
-    return join_skewed(runs, means, CONFIGURATION).withColumns(filled).select(*runs.columns)
+    configuration = F.xxhash64(*CONFIGURATION)
+    mixed, uniform = split_listed(runs, configuration, _partly_good(runs, configuration))
+
+    def fill() -> DataFrame:
+        held = stage(mixed)
+        means = held.groupBy(*CONFIGURATION).agg(*(F.avg(value).alias(f"mean_{name}") for name, value in good.items()))
+        filled = {name: F.nvl(value, F.col(f"mean_{name}")) for name, value in good.items()}
+        return join_skewed(held, means, CONFIGURATION).withColumns(filled).select(*runs.columns)
+
+    return uniform.withColumns(good).unionByName(stage_alone(fill))
+
+
+def _partly_good(runs: DataFrame, key: Column) -> DataFrame:
+    """Each ``key`` with a measure that is good in some of its runs, but not in all. Only these have any to fill in.
+
+    A run sets one of two bits per measure, which keeps the shuffle narrow.
+    """
+    marks = [F.when(is_positive_finite(name), 1).otherwise(2) * 4**slot for slot, name in enumerate(FILLED_MEASURES)]
+    seen = runs.groupBy(key).agg(F.bit_or(sum(marks)).alias("marks"))
+    return seen.where(F.bit_count("marks") > len(FILLED_MEASURES)).drop("marks")
 
 
 def _change(repair: str, field_name: str, old: str, new: str) -> Column:

@@ -5,10 +5,11 @@ from datetime import timedelta
 
 import pytest
 
-from seamline import Tables, current_edition, execute
+from seamline import Tables, current_edition, execute, scratch
 from seamline.jobs.cleaning import clean_sources
-from tests.comparison import rows
-from tests.inputs import JANUARY, PETROL_CAR, clean_tables, figure, run, write_tables
+from seamline.plans.cleaning import clean_outlook, clean_runs
+from tests.comparison import plan_text, rows
+from tests.inputs import JANUARY, PETROL_CAR, clean_tables, figure, frame, run, write_tables
 
 LATER = JANUARY + timedelta(days=9)
 MISSPELT_CAR = PETROL_CAR.lower() + " "
@@ -85,3 +86,19 @@ def test_cleaning_restores_a_series_that_the_raw_sources_lose(edition):
     at_anchor = 200 * 91.988 / 133.636
     changes = edition.read("baseline_changes").select("year", "raw_value", "clean_value")
     assert rows(changes) == [(year, None, pytest.approx(at_anchor * 55 / 110)) for year in (2005, 2010, 2015, 2020)]
+
+
+@pytest.mark.parametrize(("name", "clean"), [("sim_runs", clean_runs), ("outlook", clean_outlook)])
+def test_rows_that_need_no_other_row_are_neither_shuffled_nor_staged(spark, tmp_path, monkeypatch, name, clean):
+    runs = [run(n, region=f"R{n // 2}", mpgge=30.0 if n else None, wh_per_mile=0.0) for n in [1, *range(1000)]]
+    figures = [figure(region=f"R{n}") for n in [1, *range(1000)]]
+    source = Tables(spark, write_tables(tmp_path, {"sim_runs": runs, "outlook": figures}))[name]
+    corrections = scratch.stage(frame(spark, "field_name string, label string, suggestion string", []))
+    staged, write = [], scratch.write_table
+    monkeypatch.setattr(scratch, "write_table", lambda *arguments: staged.append(write(*arguments)) or staged[-1])
+    monkeypatch.setattr(scratch.Folder, "remove", lambda folder: None)
+
+    cleaned = clean(source, corrections)
+    assert (cleaned.rows.count(), cleaned.dropped.count()) == (1000, 1)
+    assert sum(table.count() for table in staged if "region" in table.columns) < 100
+    assert "SortMergeJoin" not in plan_text(cleaned.rows)
