@@ -5,6 +5,8 @@ import re
 import pytest
 
 from seamline import Study, Tables
+from seamline import vocabulary as V
+from seamline.operators import series
 from seamline.operators.merges import upsert
 from seamline.plans import assumptions, baseline, quality, review, simulation
 from seamline.queries import estimates, harmonization, tables
@@ -56,6 +58,23 @@ def test_raw_runs_are_aggregated_before_they_are_shuffled(study):
     assert "partial_avg" in plan.split("Exchange hashpartitioning")[-1].splitlines()[1]
 
 
+@pytest.mark.parametrize(
+    "plan",
+    [
+        lambda outlook: series.interpolate(outlook, V.RAW_OUTLOOK_KEYS, "year", "value", V.GRID),
+    ],
+)
+def test_raw_series_are_dealt_to_as_many_tasks_as_their_rows_need(study, monkeypatch, plan):
+    outlook = study.tables["outlook"].where("year IS NOT NULL AND value BETWEEN 1 AND 1e9")
+    expected = plan(outlook).toArrow()
+    monkeypatch.setattr(series, "ROWS_PER_TASK", outlook.count() // 20, raising=False)
+    dealt = plan(outlook)
+    n_tasks = re.findall(r"Exchange hashpartitioning\(region.*, (\d+)\)", plan_text(dealt))
+    assert len(n_tasks) == 2 and min(map(int, n_tasks)) >= 20
+    assert "Aggregate" not in plan_text(dealt).rpartition("Exchange")[2]
+    assert_same_table(dealt, expected)
+
+
 @pytest.mark.parametrize(
     "query", [
         harmonization.simulation_translate,
