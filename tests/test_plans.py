@@ -62,6 +62,8 @@ def test_raw_runs_are_aggregated_before_they_are_shuffled(study):
     "plan",
     [
         lambda outlook: series.interpolate(outlook, V.RAW_OUTLOOK_KEYS, "year", "value", V.GRID),
+        quality.interpolation_errors,
+        quality.series_gaps,
     ],
 )
 def test_raw_series_are_dealt_to_as_many_tasks_as_their_rows_need(study, monkeypatch, plan):
